@@ -1,0 +1,149 @@
+"""Decoding baseline JPEG files (ITU-T T.81) with the JFIF colour conversion.
+
+Spark's image source reads only whole files, so it cannot decode bytes that lie in a table column.
+"""
+
+import itertools
+import re
+from collections.abc import Iterator
+
+import numpy as np
+
+from gradeflow.imaging.colour import to_bytes
+
+START_OF_IMAGE = b"\xff\xd8"
+END_OF_IMAGE = b"\xff\xd9"
+
+_FRAME, _HUFFMAN, _SCAN, _QUANTIZATION, _RESTART_INTERVAL = 0xC0, 0xC4, 0xDA, 0xDB, 0xDD
+_MARKER = re.compile(rb"\xff([^\x00\xd0-\xd7\xff])")
+_RESTART_MARKER = re.compile(rb"\xff[\xd0-\xd7]")
+
+# JFIF: red, green and blue from Y, Cb - 128 and Cr - 128.
+_YCBCR_TO_RGB = np.array([[1, 0, 1.402], [1, -0.344136, -0.714136], [1, 1.772, 0]])
+
+
+def _cosine_patterns() -> np.ndarray:
+    """The 64 pixels that each coefficient of a block stands for, in the file's zigzag order."""
+    waves = np.cos(np.outer(np.arange(8), np.arange(8) + 0.5) * np.pi / 8) / 2
+    waves[0] /= np.sqrt(2)
+    down, across = np.divmod(np.arange(64), 8)
+    zigzag = np.lexsort((np.where((down + across) % 2, down, across), down + across))
+    return np.kron(waves, waves)[zigzag]
+
+
+def _segments(content: bytes) -> Iterator[tuple[int, bytes, bytes]]:
+    """The marker and payload of each segment, and the coded data that follows it."""
+    marker = _MARKER.search(content, len(START_OF_IMAGE))
+    while marker[0] != END_OF_IMAGE:
+        start = marker.end()
+        end = start + int.from_bytes(content[start : start + 2])
+        kind, marker = marker[1][0], _MARKER.search(content, end)
+        if marker is None or (kind != _SCAN and content[end : marker.start()].strip(b"\xff")):
+            raise ValueError("a segment has the wrong length")
+        yield kind, content[start + 2 : end], content[end : marker.start()]
+
+
+def _huffman_tables(payload: bytes) -> Iterator[tuple[int, dict[int, int]]]:
+    """Each table's id, and its symbols by code. A code carries a leading 1 bit, which fixes its length."""
+    while payload:
+        lengths = [length for length in range(1, 17) for _ in range(payload[length])]
+        table, next_code = {}, 1 << 16
+        for place, length in enumerate(lengths):
+            table[next_code >> (16 - length)] = payload[17 + place]
+            next_code += 1 << (16 - length)
+        yield payload[0], table
+        payload = payload[17 + len(lengths) :]
+
+
+def _read_value(bits: Iterator[int], table: dict[int, int]) -> tuple[int, int]:
+    """The next run of zeros, and the coefficient after it."""
+    code = 1
+    for bit in itertools.islice(bits, 16):
+        code = 2 * code + bit
+        if code in table:
+            break
+    zeros, size = divmod(table[code], 16)
+    value = 0
+    for _ in range(size):
+        value = 2 * value + next(bits)
+    return zeros, value if 2 * value >= 1 << size else value + 1 - (1 << size)
+
+
+def _read_units(coded: bytes, n_units: int, interval: int, layout: list[tuple[int, dict, dict]]) -> np.ndarray:
+    """The coefficients of a scan, by unit and block. `layout` has the component and tables of a unit's blocks."""
+    if n_units * len(layout) > 4 * len(coded):
+        raise ValueError("the scan is cut short")
+    units = np.zeros((n_units, len(layout), 64))
+    stretches = iter(_RESTART_MARKER.split(coded))
+    for start in range(0, n_units, interval):
+        bits = iter(np.unpackbits(np.frombuffer(next(stretches).replace(b"\xff\x00", b"\xff"), np.uint8)).tobytes())
+        levels = {name: 0 for name, _, _ in layout}
+        blocks = units[start : start + interval].reshape(-1, 64)
+        for block, (name, level_table, detail_table) in zip(blocks, itertools.cycle(layout)):
+            levels[name] += _read_value(bits, level_table)[1]
+            block[0], place = levels[name], 0
+            while place < 63 and (entry := _read_value(bits, detail_table)) != (0, 0):
+                place += entry[0] + 1
+                block[place] = entry[1]
+    return units
+
+
+class _Decoder:
+    """The tables and planes that the segments of one file build up. Sizes are pairs of (down, across)."""
+
+    def __init__(self):
+        self.size, self.interval = (0, 0), 0
+        self.sampling, self.quantization_id, self.planes = {}, {}, {}
+        self.quantization, self.huffman = {}, {}
+
+    def read_segment(self, kind: int, payload: bytes, coded: bytes) -> None:
+        if kind == _FRAME and payload[0] == 8:
+            self.size = (int.from_bytes(payload[1:3]), int.from_bytes(payload[3:5]))
+            for name, factors, table in zip(payload[6::3], payload[7::3], payload[8::3]):
+                self.sampling[name], self.quantization_id[name] = np.array([factors % 16, factors // 16]), table
+            if not all(0 < factor <= 4 for factors in self.sampling.values() for factor in factors):
+                raise ValueError("impossible sampling factors")
+        elif kind == _QUANTIZATION:
+            self.quantization.update((row[0], row[1:]) for row in np.frombuffer(payload, np.uint8).reshape(-1, 65))
+        elif kind == _HUFFMAN:
+            self.huffman.update(_huffman_tables(payload))
+        elif kind == _RESTART_INTERVAL:
+            self.interval = int.from_bytes(payload)
+        elif kind == _SCAN:
+            self._read_scan(dict(zip(payload[1:-3:2], payload[2:-3:2])), coded)
+
+    def _read_scan(self, selectors: dict[int, int], coded: bytes) -> None:
+        finest, first = np.max(list(self.sampling.values()), axis=0), next(iter(selectors))
+        unit_blocks = self.sampling if len(selectors) > 1 else {first: np.ones(2, int)}
+        grid = -(-self.sampling[first] * self.size // (8 * finest * unit_blocks[first]))
+        layout = [
+            (name, self.huffman[selector // 16], self.huffman[16 + selector % 16])
+            for name, selector in selectors.items()
+            for _ in range(unit_blocks[name].prod())
+        ]
+        units = _read_units(coded, grid.prod(), self.interval or grid.prod(), layout)
+        patterns = _cosine_patterns()
+        for name in selectors:
+            own = units[:, [owner == name for owner, _, _ in layout]]
+            pixels = (own * self.quantization[self.quantization_id[name]]).reshape(-1, 64) @ patterns
+            plane = pixels.reshape(*grid, *unit_blocks[name], 8, 8).transpose(0, 2, 4, 1, 3, 5)
+            rows, columns = (np.arange(self.size[axis]) * self.sampling[name][axis] // finest[axis] for axis in (0, 1))
+            self.planes[name] = plane.reshape(8 * grid * unit_blocks[name])[np.ix_(rows, columns)]
+
+    def picture(self) -> np.ndarray:
+        planes = np.dstack([self.planes[name] for name in self.sampling]).clip(-128, 127)
+        is_gray = len(self.sampling) == 1
+        return to_bytes(128 + (planes.repeat(3, axis=2) if is_gray else planes @ _YCBCR_TO_RGB.T))
+
+
+def decode(content: bytes) -> np.ndarray:
+    """The RGB picture in a baseline JPEG file. Raises `ValueError` if it is damaged or of another kind."""
+    if not (content.startswith(START_OF_IMAGE) and content.endswith(END_OF_IMAGE)):
+        raise ValueError("the file is cut short")
+    decoder = _Decoder()
+    try:
+        for segment in _segments(content):
+            decoder.read_segment(*segment)
+        return decoder.picture()
+    except (LookupError, StopIteration, ValueError) as error:
+        raise ValueError("not a valid baseline JPEG") from error

@@ -1,0 +1,90 @@
+"""Decoding 8-bit, non-interlaced PNG files (ISO/IEC 15948).
+
+Spark's image source reads only whole files, so it cannot decode bytes that lie in a table column.
+"""
+
+import struct
+import zlib
+from collections import defaultdict
+
+import numpy as np
+
+SIGNATURE = b"\x89PNG\r\n\x1a\n"
+END_CHUNK = b"\x00\x00\x00\x00IEND\xaeB`\x82"
+
+_PALETTE = 3
+_SAMPLES_BY_COLOUR_TYPE = {0: 1, 2: 3, _PALETTE: 1, 4: 2, 6: 4}
+_CRITICAL_CHUNKS = (b"IHDR", b"PLTE", b"IDAT", b"IEND")
+
+
+def _read_chunks(content: bytes) -> dict[bytes, bytes]:
+    """The joined payloads of each kind of chunk, up to the end chunk."""
+    payloads = defaultdict(list)
+    position = len(SIGNATURE)
+    while b"IEND" not in payloads:
+        end = position + 8 + int.from_bytes(content[position : position + 4])
+        kind = content[position + 4 : position + 8]
+        if zlib.crc32(content[position + 4 : end]).to_bytes(4) != content[end : end + 4]:
+            raise ValueError("a chunk is cut short or fails its checksum")
+        if (kind == b"IHDR") == bool(payloads) or (kind[:1].isupper() and kind not in _CRITICAL_CHUNKS):
+            raise ValueError(f"unexpected chunk {kind!r}")
+        payloads[kind].append(content[position + 8 : end])
+        position = end + 4
+    return {kind: b"".join(parts) for kind, parts in payloads.items()}
+
+
+def _inflate(data: bytes, size: int) -> np.ndarray:
+    inflater = zlib.decompressobj()
+    try:
+        inflated = inflater.decompress(data, size + 1)
+    except (zlib.error, OverflowError) as error:
+        raise ValueError("the image data is damaged") from error
+    if len(inflated) != size or not inflater.eof:
+        raise ValueError("the image data does not match the declared size")
+    return np.frombuffer(inflated, np.uint8)
+
+
+def _unfilter(residuals: np.ndarray, filters: np.ndarray) -> np.ndarray:
+    """Undo the row filters: 0 none, 1 left, 2 above, 3 their mean, 4 Paeth.
+
+    A pixel depends on its left, upper and upper left neighbours, so one anti-diagonal can be done
+    at a time. In a flat picture with a frame of zeros, each is a strided slice.
+    """
+    height, width, samples = residuals.shape
+    framed = np.zeros((height + 1, width + 1, samples), np.int16)
+    framed[1:, 1:] = residuals
+    flat = framed.reshape(-1, samples)
+    left_halves, above_halves = np.array([[0, 2, 0, 1, 0], [0, 0, 2, 1, 0]], np.int16)[:, filters, None]
+    is_paeth = (filters == 4)[:, None]
+    for diagonal in range(height + width - 1):
+        rows = slice(max(0, diagonal - width + 1), min(diagonal + 1, height))
+        start, stop = rows.start * width + diagonal, (rows.stop - 1) * width + diagonal + 1
+        corner, above, left, own = (flat[start + step : stop + step : width] for step in (0, 1, width + 1, width + 2))
+        to_left, to_above, to_corner = abs(above - corner), abs(left - corner), abs(left + above - 2 * corner)
+        nearest = np.where(
+            to_left <= np.minimum(to_above, to_corner), left, np.where(to_above <= to_corner, above, corner)
+        )
+        own += np.where(is_paeth[rows], nearest, (left * left_halves[rows] + above * above_halves[rows]) >> 1)
+        own &= 0xFF
+    return framed[1:, 1:].astype(np.uint8)
+
+
+def decode(content: bytes) -> np.ndarray:
+    """The RGB picture in a PNG file, with alpha dropped. Raises `ValueError` if it is damaged or of another kind."""
+    chunks = _read_chunks(content)
+    if not content.startswith(SIGNATURE) or len(chunks[b"IHDR"]) != 13:
+        raise ValueError("the header is damaged")
+    width, height, depth, colour_type, *methods = struct.unpack(">IIBBBBB", chunks[b"IHDR"])
+    if depth != 8 or any(methods) or colour_type not in _SAMPLES_BY_COLOUR_TYPE or not width * height:
+        raise ValueError("not an 8-bit, non-interlaced picture")
+    samples = _SAMPLES_BY_COLOUR_TYPE[colour_type]
+    lines = _inflate(chunks.get(b"IDAT", b""), height * (1 + width * samples)).reshape(height, -1)
+    if lines[:, 0].max() > 4:
+        raise ValueError("unknown row filter")
+    values = _unfilter(lines[:, 1:].reshape(height, width, samples), lines[:, 0])
+    if colour_type != _PALETTE:
+        return values[..., :3] if samples >= 3 else values[..., [0, 0, 0]]
+    palette = chunks.get(b"PLTE", b"")
+    if len(palette) % 3 or values.max() >= len(palette) // 3:
+        raise ValueError("the palette is missing or too short")
+    return np.frombuffer(palette, np.uint8).reshape(-1, 3)[values[..., 0]]

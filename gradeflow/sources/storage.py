@@ -1,0 +1,126 @@
+"""The shared working folder, and small files (checkpoints, manifests) on Hadoop file systems."""
+
+import json
+import tempfile
+import uuid
+from typing import Any
+
+from pyspark.sql import DataFrame, SparkSession
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+def join_path(folder: str, *names: str) -> str:
+    """A path or URI below a folder."""
+    return "/".join([str(folder).rstrip("/"), *names])
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that every machine can reach, as the session names it.
+
+    Only a session on a single machine may go without the setting; it gets a temporary folder.
+    """
+    context = spark.sparkContext
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if folder is None:
+        if context.master.partition("[")[0] != "local":
+            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+        folder = tempfile.mkdtemp(prefix="gradeflow-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return folder
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute rows once and keep them in the shared folder, where they outlive any executor."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+class SmallFiles:
+    """Whole-file access through the session's Hadoop configuration, without starting a Spark job."""
+
+    def __init__(self, spark: SparkSession):
+        self._path_class = spark._jvm.org.apache.hadoop.fs.Path
+        self._configuration = spark._jsparkSession.sessionState().newHadoopConf()
+
+    def _locate(self, path: str):
+        location = self._path_class(path)
+        return location.getFileSystem(self._configuration), location
+
+    def absolute(self, path: str) -> str:
+        """A path from the root of its file system, without scheme and host."""
+        file_system, location = self._locate(path)
+        return file_system.makeQualified(location).toUri().getPath()
+
+    def names(self, folder: str) -> list[str]:
+        """The sorted names in a folder, hidden ones left out; none if the folder does not exist."""
+        file_system, location = self._locate(folder)
+        if not file_system.exists(location):
+            return []
+        names = (status.getPath().getName() for status in file_system.listStatus(location))
+        return sorted(name for name in names if not name.startswith("."))
+
+    def is_file(self, path: str) -> bool:
+        """Whether the path names a file, and not a folder or nothing."""
+        file_system, location = self._locate(path)
+        return file_system.isFile(location)
+
+    def size(self, path: str) -> int:
+        """The length of a file in bytes."""
+        file_system, location = self._locate(path)
+        return file_system.getFileStatus(location).getLen()
+
+    def read_bytes(self, path: str) -> bytes:
+        """The content of a file."""
+        file_system, location = self._locate(path)
+        stream = file_system.open(location)
+        try:
+            return bytes(stream.readAllBytes())
+        finally:
+            stream.close()
+
+    def read_json(self, path: str) -> Any:
+        """The value stored in a JSON file."""
+        return json.loads(self.read_bytes(path))
+
+    def write_json(self, path: str, value: Any) -> None:
+        """Write a JSON file in place."""
+        file_system, location = self._locate(path)
+        stream = file_system.create(location)
+        try:
+            stream.write(json.dumps(value).encode())
+        finally:
+            stream.close()
+
+    def publish_json(self, path: str, value: Any) -> None:
+        """Write a new JSON file that appears whole or not at all."""
+        folder, _, name = path.rpartition("/")
+        draft = join_path(folder, f".{name}.{uuid.uuid4().hex}")
+        self.write_json(draft, value)
+        file_system, location = self._locate(path)
+        if not file_system.rename(self._path_class(draft), location):
+            raise OSError(f"could not publish {path}; is another job writing to the same folder?")
+
+
+class Journal:
+    """A folder of numbered JSON records, each written once and atomically."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._files = SmallFiles(spark)
+        self._folder = folder
+
+    def _path(self, number: int) -> str:
+        return join_path(self._folder, f"{number:08d}.json")
+
+    def numbers(self) -> list[int]:
+        """The numbers of the records, ascending."""
+        return sorted(int(name.removesuffix(".json")) for name in self._files.names(self._folder))
+
+    def read(self, number: int) -> Any:
+        """The record with this number."""
+        return self._files.read_json(self._path(number))
+
+    def append(self, number: int, record: Any) -> None:
+        """Add a record."""
+        self._files.publish_json(self._path(number), record)
