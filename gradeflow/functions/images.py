@@ -1,5 +1,7 @@
 """What can be said about photos, image files and tensors without leaving the JVM."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -59,15 +61,18 @@ def restore_value(normalized: Column, channel: Column) -> Column:
     return F.when(restored < 0, 0.0).when(restored > 1, 1.0).otherwise(restored)
 
 
-def _channel_at(tensor: Column, place: Column) -> Column:
-    return F.floor(place / (F.array_size(tensor) / len(CHANNEL_NAMES))).cast("int")
+def _map_channels(tensor: Column, change: Callable[[Column, Column], Column]) -> Column:
+    """The tensor stays outside the lambda, where Spark would compute it anew for every value."""
+    size = (F.array_size(tensor) / len(CHANNEL_NAMES)).cast("int")
+    channels = F.concat(*[F.array_repeat(F.lit(channel), size) for channel in range(len(CHANNEL_NAMES))])
+    return F.zip_with(tensor, channels, change)
 
 
 def normalize_tensor(tensor: Column) -> Column:
     """Normalize a flat array of any size that holds all red, then all green, then all blue values."""
-    return F.transform(tensor, lambda value, place: normalize_value(value, _channel_at(tensor, place)))
+    return _map_channels(tensor, normalize_value)
 
 
 def restore_tensor(tensor: Column) -> Column:
     """Undo `normalize_tensor` for display."""
-    return F.transform(tensor, lambda value, place: restore_value(value, _channel_at(tensor, place)))
+    return _map_channels(tensor, restore_value)

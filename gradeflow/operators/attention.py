@@ -12,7 +12,8 @@ from gradeflow.imaging.colour import luma, to_bytes
 from gradeflow.imaging.geometry import block_means, grid_cells, resize, resize_planes
 from gradeflow.operators.arrow import map_rows
 from gradeflow.operators.joins import lookup
-from gradeflow.operators.photos import map_pictures, readable
+from gradeflow.operators.photos import PHOTO_KEY, map_pictures, readable
+from gradeflow.operators.ranking import earliest
 from gradeflow.operators.tensors import POOL_BLOCK, THUMBNAIL_SCHEMA, from_thumbnail, to_thumbnail
 
 CAPTURE_KEY = ("capture_id", "model_id", *IMAGE_KEY)
@@ -84,8 +85,7 @@ def _with_first_photo(captures: DataFrame, digests: DataFrame) -> DataFrame:
 
     Captures shrink to their raw heat and photos to a digest before the join, so neither is shuffled whole.
     """
-    columns = [column for column in digests.columns if column not in (*IMAGE_KEY, "file_path")]
-    first_photos = digests.groupBy(*IMAGE_KEY).agg(*[F.min_by(column, "file_path").alias(column) for column in columns])
+    first_photos = earliest(digests, IMAGE_KEY, "file_path")
     heat = map_rows(
         captures,
         lambda *captured: {"raw_heat": _raw_heat(*captured)},
@@ -108,8 +108,7 @@ def _border_shares(side: int, raw_heat: np.ndarray, height: int, width: int, bor
 
 def border_attention(captures: DataFrame, photos: DataFrame) -> DataFrame:
     """Per well-formed capture with a photo and some heat: the `heat_share` and `area_share` of the dark border."""
-    keep = ["file_path", *IMAGE_KEY, "height", "width"]
-    borders = map_pictures(readable(photos), _pack_border, "border binary", keep=keep)
+    borders = map_pictures(readable(photos), _pack_border, "border binary", keep=[*PHOTO_KEY, "height", "width"])
     shares = map_rows(
         _with_first_photo(captures, borders),
         _border_shares,
@@ -130,6 +129,6 @@ def _overlay(side: int, raw_heat: np.ndarray, height: int, thumbnail: bytes) ->
 
 def overlays(captures: DataFrame, photos: DataFrame) -> DataFrame:
     """Per well-formed capture with a photo: 224 x 224 `rgb` bytes of that photo, tinted by the heat map."""
-    thumbnails = map_pictures(readable(photos), to_thumbnail, THUMBNAIL_SCHEMA, keep=["file_path", *IMAGE_KEY])
+    thumbnails = map_pictures(readable(photos), to_thumbnail, THUMBNAIL_SCHEMA, keep=PHOTO_KEY)
     arguments = ["side", "raw_heat", "thumbnail_height", "thumbnail"]
     return map_rows(_with_first_photo(captures, thumbnails), _overlay, arguments, "rgb binary", CAPTURE_KEY)

@@ -28,6 +28,11 @@ class Head:
     model_id: int
     coefficients: np.ndarray
 
+    def to_record(self) -> dict:
+        """The head as fields of the `saved_models` table."""
+        weights, bias = self.coefficients[:, :-1].tolist(), self.coefficients[:, -1].tolist()
+        return {"model_id": self.model_id, "head_weights": weights, "head_bias": bias}
+
 
 def with_ones(features: np.ndarray) -> np.ndarray:
     """A feature matrix with a last column of ones, which multiplies a head's bias."""
@@ -85,13 +90,13 @@ def head_pages(models: DataFrame) -> Iterator[list[Head]]:
         remaining = models.where(F.col("model_id") > page[-1].model_id)
 
 
-def apply_heads(vectors: DataFrame, heads: Sequence[Head]) -> DataFrame:
-    """One row per head and usable vector: `features` give way to `model_id`, `logits` and `prediction`.
+def apply_heads(vectors: DataFrame, heads: Sequence[Head], keep: Sequence[str]) -> DataFrame:
+    """One row per head and usable vector: its `keep` columns, `model_id`, `logits` and `prediction`.
 
     The heads travel with the tasks, and each batch of vectors takes one matrix product per head.
     Nothing is joined or shuffled.
     """
-    kept = vectors.drop("features").schema
+    kept = vectors.select(*keep).schema
     schema = StructType([*kept, StructField("model_id", LongType()), StructField("logits", ArrayType(DoubleType()))])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -101,10 +106,11 @@ def apply_heads(vectors: DataFrame, heads: Sequence[Head]) -> DataFrame:
                 scores = [pa.array(np.full(len(inputs), head.model_id)), as_lists(inputs @ head.coefficients.T)]
                 yield pa.record_batch([*batch.select(kept.names).columns, *scores], names=schema.names)
 
-    return vectors.mapInArrow(score, schema).withColumn("prediction", prediction(F.col("logits")))
+    narrow = vectors.select(*dict.fromkeys([*keep, "features"]))
+    return narrow.mapInArrow(score, schema).withColumn("prediction", prediction(F.col("logits")))
 
 
-def score_with_models(vectors: DataFrame, models: DataFrame) -> DataFrame:
+def score_with_models(vectors: DataFrame, models: DataFrame, keep: Sequence[str]) -> DataFrame:
     """`apply_heads` with every one of the given `models_with_head`, however many they are."""
-    passes = [apply_heads(vectors, page) for page in head_pages(models)]
-    return reduce(DataFrame.unionByName, passes) if passes else apply_heads(vectors.limit(0), [])
+    passes = [apply_heads(vectors, page, keep) for page in head_pages(models)]
+    return reduce(DataFrame.unionByName, passes) if passes else apply_heads(vectors.limit(0), [], keep)

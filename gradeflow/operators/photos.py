@@ -10,11 +10,12 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gradeflow.constants import BORDER_LUMA, CHANNEL_NAMES
+from gradeflow.constants import BORDER_LUMA, CHANNEL_NAMES, IMAGE_KEY
 from gradeflow.functions.images import is_readable_photo, normalize_spread, normalize_value, restore_value
 from gradeflow.imaging.colour import luma
 from gradeflow.operators.arrow import map_rows
 
+PHOTO_KEY = ("file_path", *IMAGE_KEY)
 PICTURE_COLUMNS = ("height", "width", "channels", "pixels")
 STATS = ("brightness", "contrast", "r_mean", "g_mean", "b_mean")
 

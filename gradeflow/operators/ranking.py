@@ -22,6 +22,12 @@ def latest(rows: DataFrame, key: Sequence[str], order_by: Column | str) -> DataF
     return rows.groupBy(*key).agg(*values)
 
 
+def earliest(rows: DataFrame, key: Sequence[str], order_by: Column | str) -> DataFrame:
+    """As `latest`, but the row that is lowest in `order_by`."""
+    values = [F.min_by(column, order_by).alias(column) for column in rows.columns if column not in key]
+    return rows.groupBy(*key).agg(*values)
+
+
 def first_rows(
     rows: DataFrame, group_by: Sequence[str], order_by: Sequence[Column | str], count: int, place: str = "place"
 ) -> DataFrame:

@@ -50,7 +50,7 @@ def roll_up_steps(step_log: DataFrame) -> DataFrame:
     the last batch is short. Steps without images or without a finite loss are left out.
     """
     n_images, loss = F.col("n_images"), F.col("loss")
-    n_judged = F.when(F.col("n_correct").isNotNull(), n_images)
+    n_checked = F.when(F.col("n_correct").isNotNull(), n_images)
     return (
         latest(step_log, ["run_id", "epoch", "phase", "step"], "entry_id")
         .where(is_finite(loss) & (n_images > 0))
@@ -60,7 +60,7 @@ def roll_up_steps(step_log: DataFrame) -> DataFrame:
             F.sum(n_images).alias("n_images"),
             (F.sum(loss * n_images) / F.sum(n_images)).alias("loss_by_image"),
             F.avg(loss).alias("loss_by_batch"),
-            F.try_divide(F.sum("n_correct"), F.sum(n_judged)).alias("accuracy"),
+            F.try_divide(F.sum("n_correct"), F.sum(n_checked)).alias("accuracy"),
         )
     )
 
@@ -126,7 +126,7 @@ def find_resume_points(epochs: DataFrame) -> DataFrame:
         F.when(~finished, last_epoch + 1).alias("next_epoch"),
         F.col("history.train_loss").alias("train_losses"),
         F.col("history.val_loss").alias("val_losses"),
-        F.array_max("history.val_loss").alias("best_val_loss"),
+        F.array_min("history.val_loss").alias("best_val_loss"),
     )
 
 

@@ -37,7 +37,7 @@ def _score_test_sets(
     matched = materialize(reject_where(attach_vectors(labels, features), F.col("features").isNull(), "no_vector"))
     predictions = output.save(
         "predictions",
-        score_with_models(accepted(matched).withColumnRenamed("diagnosis", "true_grade"), models),
+        score_with_models(accepted(matched), models, _LABEL_COLUMNS).withColumnRenamed("diagnosis", "true_grade"),
         "dataset",
         unscored_labels=set_aside(screened_a).unionByName(set_aside(screened_b)).unionByName(set_aside(matched)),
     )

@@ -23,12 +23,12 @@ def score_features(spark: SparkSession, data_dir: str, output_dir: str | None =
     Writes `predictions` (divided by dataset), `rejected_heads` and `rejected_vectors`.
     """
     features, models = read_table(spark, data_dir, "image_features"), read_table(spark, data_dir, "saved_models")
-    vectors = heads.usable_vectors(features).select("feature_id", *IMAGE_KEY, "features")
-    scored = heads.score_with_models(vectors, heads.models_with_head(models))
+    keep = ["feature_id", *IMAGE_KEY]
+    scored = heads.score_with_models(heads.usable_vectors(features), heads.models_with_head(models), keep)
     problems = models.select("model_id", heads.head_problem().alias("reason"))
     return OutputFolder(spark, output_dir, "score_features").save(
         "predictions",
-        scored.select("model_id", "feature_id", *IMAGE_KEY, "logits", "prediction"),
+        scored.select("model_id", *keep, "logits", "prediction"),
         "dataset",
         rejected_heads=problems.where(F.col("reason").isNotNull()),
         rejected_vectors=heads.rejected_vectors(features),

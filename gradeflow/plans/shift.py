@@ -11,7 +11,15 @@ from gradeflow.operators.confusion import error_distance, in_dataset
 from gradeflow.operators.distributions import HISTOGRAM_BINS, density_histogram, distribution_gaps
 from gradeflow.operators.heads import latest_vectors
 from gradeflow.operators.joins import join_summary
-from gradeflow.operators.photos import STATS, border_profile, measure, normalization_profile, readable, stat_values
+from gradeflow.operators.photos import (
+    PHOTO_KEY,
+    STATS,
+    border_profile,
+    measure,
+    normalization_profile,
+    readable,
+    stat_values,
+)
 from gradeflow.operators.ranking import first_rows
 from gradeflow.operators.uploads import UNKNOWN_CAMERA
 from gradeflow.sources.output import OutputFolder, small_table
@@ -54,7 +62,7 @@ def domain_shift_report(spark: SparkSession, data_dir: str, output_dir: str | No
     Writes `report`, `histograms` and `quarantine`.
     """
     photos = read_table(spark, data_dir, "photos").withColumn("reason", photo_problem())
-    measured = materialize(measure(photos, ["file_path", *IMAGE_KEY, "reason"]))
+    measured = materialize(measure(photos, [*PHOTO_KEY, "reason"]))
     values = stat_values(measured)
     report = _for_every_stat(values.groupBy("stat").agg(*_side_by_side()))
     return OutputFolder(spark, output_dir, "domain_shift_report").save(
@@ -125,7 +133,7 @@ def accuracy_by_contrast(spark: SparkSession, data_dir: str) -> DataFrame:
     Photos and outputs are each reduced to one row per image first, so the join is one to one.
     """
     contrasts = (
-        measure(readable(read_table(spark, data_dir, "photos")), ["file_path", *IMAGE_KEY])
+        measure(readable(read_table(spark, data_dir, "photos")), PHOTO_KEY)
         .groupBy(*IMAGE_KEY)
         .agg(F.min_by("contrast", "file_path").alias("contrast"))
     )

@@ -1,10 +1,13 @@
 """The shared working folder, and small files (checkpoints, manifests) on Hadoop file systems."""
 
 import json
+import os
+import re
 import tempfile
 import uuid
 from typing import Any
 
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -15,6 +18,12 @@ def join_path(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
+def arrow_location(path: str) -> tuple[fs.FileSystem, str]:
+    """The Arrow file system of a path or URI, and the path within it. This is how tasks reach files."""
+    uri = re.sub("^s3a:", "s3:", path) if ":/" in path else os.path.abspath(path)
+    return fs.FileSystem.from_uri(uri)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every machine can reach, as the session names it.
 
@@ -66,24 +75,15 @@ class SmallFiles:
         file_system, location = self._locate(path)
         return file_system.isFile(location)
 
-    def size(self, path: str) -> int:
-        """The length of a file in bytes."""
-        file_system, location = self._locate(path)
-        return file_system.getFileStatus(location).getLen()
-
-    def read_bytes(self, path: str) -> bytes:
-        """The content of a file."""
+    def read_json(self, path: str) -> Any:
+        """The value stored in a JSON file."""
         file_system, location = self._locate(path)
         stream = file_system.open(location)
         try:
-            return bytes(stream.readAllBytes())
+            return json.loads(stream.readAllBytes())
         finally:
             stream.close()
 
-    def read_json(self, path: str) -> Any:
-        """The value stored in a JSON file."""
-        return json.loads(self.read_bytes(path))
-
     def write_json(self, path: str, value: Any) -> None:
         """Write a JSON file in place."""
         file_system, location = self._locate(path)

@@ -1,0 +1,6 @@
+"""Streaming jobs. Each follows the files of an input table and keeps stored tables current.
+
+By default a job works through what has arrived, stops, and returns its table. Run again on the same
+`output_dir`, it goes on where it left off, without losing or doubling a row. Late rows count, and no
+result depends on the order of arrival or on how the stream is cut into batches.
+"""

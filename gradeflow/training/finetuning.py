@@ -1,0 +1,135 @@
+"""Fine-tuning a `PatchNetwork` end to end on augmented photos.
+
+In an epoch, every task runs mini-batch Adam over its own photos from the same starting point, and
+the tasks' weights are then averaged (local SGD; McMahan et al., 2017).
+"""
+
+from collections.abc import Iterator
+from dataclasses import asdict
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from gradeflow.constants import BATCH_SIZE, WEIGHT_DECAY
+from gradeflow.functions.draws import Draws
+from gradeflow.operators.balance import class_weights, threshold_weights
+from gradeflow.operators.runs import PlateauSchedule
+from gradeflow.operators.sampling import TRAIN, VAL
+from gradeflow.operators.tensors import augmentation_draws, from_thumbnail, network_input
+from gradeflow.sources.output import OutputFolder
+from gradeflow.training.blocks import Blocks, Sums, add_up, rows_of
+from gradeflow.training.epochs import State, log_entry, record_epoch, run_epochs, split_sums
+from gradeflow.training.losses import OrdinalLoss
+from gradeflow.training.networks import PatchNetwork, patch_moments, to_patches
+
+# A thumbnail takes up to 150 kB, so a block takes up to 20 MB.
+PHOTOS_PER_BLOCK = 128
+
+_MOMENTUM_DECAY, _SCALE_DECAY, _MIN_SCALE = 0.9, 0.999, 1e-8
+
+
+class _Adam:
+    """Adam (Kingma and Ba, 2015) with weight decay, changing the given arrays in place."""
+
+    def __init__(self, parameters: list[np.ndarray], rates: list[float]):
+        self._slots = [(values, rate, *np.zeros((2, *values.shape))) for values, rate in zip(parameters, rates)]
+        self._steps = 0
+
+    def step(self, gradients: list[np.ndarray]) -> None:
+        self._steps += 1
+        for (values, rate, momentum, scale), gradient in zip(self._slots, gradients):
+            decayed = gradient + WEIGHT_DECAY * values
+            momentum += (1 - _MOMENTUM_DECAY) * (decayed - momentum)
+            scale += (1 - _SCALE_DECAY) * (decayed**2 - scale)
+            spread = np.sqrt(scale / (1 - _SCALE_DECAY**self._steps)) + _MIN_SCALE
+            values -= rate * momentum / (1 - _MOMENTUM_DECAY**self._steps) / spread
+
+
+def _tensors(photos: pa.Table, epoch: int | None = None) -> Iterator[np.ndarray]:
+    """The photos as network input, augmented as drawn for the epoch if there is one."""
+    for photo in photos.to_pylist():
+        picture = from_thumbnail(photo["thumbnail_height"], photo["thumbnail"])
+        yield network_input(picture, None if epoch is None else photo["draws"][epoch - 1])
+
+
+class _Passes:
+    """What tasks do with their photos: an epoch of training, or measuring the held-out ones."""
+
+    def __init__(self, counts: dict[str, dict[int, int]], seed: int):
+        self._loss = OrdinalLoss(threshold_weights(counts[TRAIN]) if counts[TRAIN] else 1.0)
+        self._grade_weights = {split: class_weights(by_grade) for split, by_grade in counts.items()}
+        self._seed = seed
+
+    def _batch(self, network: PatchNetwork, photos: pa.Table, split: str, epoch: int | None) -> tuple[Sums, list]:
+        patches, grades = np.stack(list(map(to_patches, _tensors(photos, epoch)))), photos["grade"].to_numpy()
+        maps, weights = network.maps(patches), self._grade_weights[split][grades]
+        logits = network.logits(maps)
+        terms = self._loss.terms(logits, self._loss.targets(grades))
+        n_correct = (self._loss.predict(logits) == grades).sum()
+        sums = split_sums(split, weights @ terms.cost.sum(axis=1), weights.sum(), n_correct, len(grades))
+        return sums, network.gradients(patches, maps, terms.slope * weights[:, None] / weights.sum())
+
+    def train(self, record: dict, rates: list[float], epoch: int, blocks: Iterator[pa.Table]) -> Sums:
+        network, measured = PatchNetwork.from_record(record), []
+        optimizer = _Adam([network.filters, network.head], rates)
+        for block in blocks:
+            photos = rows_of(block, TRAIN)
+            order = np.random.default_rng([self._seed, epoch, block["block_no"][0].as_py()]).permutation(len(photos))
+            for start in range(0, len(order), BATCH_SIZE):
+                sums, gradients = self._batch(network, photos.take(order[start : start + BATCH_SIZE]), TRAIN, epoch)
+                optimizer.step(gradients)
+                measured.append(sums)
+        sums = add_up(measured)
+        n = sums.get("train_n", 0)
+        return sums | {"filters": n * network.filters, "head": n * network.head}
+
+    def validate(self, network: PatchNetwork, block: pa.Table) -> Sums:
+        photos = rows_of(block, VAL)
+        return self._batch(network, photos, VAL, None)[0] if photos else {}
+
+
+def finetune(
+    examples: DataFrame,
+    output: OutputFolder,
+    *,
+    epochs: int,
+    head_rate: float,
+    filter_rate: float,
+    seed: int,
+    pretrained: dict | None = None,
+) -> State:
+    """Train on the thumbnails and `diagnosis` of a `stratified_split`; returns the last checkpoint's state.
+
+    Starts from the `pretrained` record, or else pretrains on the training photos. Grades have equal
+    total weight, both rates are halved on a plateau, and the lowest held-out loss picks the best model.
+    """
+    rows = examples.select("row_no", "split", F.col("diagnosis").alias("grade"), "thumbnail_height", "thumbnail")
+    all_epochs = F.sequence(F.lit(1), F.lit(epochs))
+    draws = F.transform(all_epochs, lambda epoch: augmentation_draws(Draws(seed, epoch, "row_no")))
+    blocks = Blocks(rows, "row_no", PHOTOS_PER_BLOCK, draws=draws)
+    if not blocks.census:
+        return {"history": []}
+    passes = _Passes({split: blocks.grade_counts(split) for split in (TRAIN, VAL)}, seed)
+
+    def start() -> State:
+        if pretrained is None:
+            network = PatchNetwork.pretrained(blocks.sum(lambda block: patch_moments(_tensors(rows_of(block, TRAIN)))))
+        else:
+            network = PatchNetwork.from_record(pretrained)
+        return {"network": network.to_record(), "schedule": asdict(PlateauSchedule(head_rate))}
+
+    def advance(state: State, epoch: int) -> State:
+        network, schedule = PatchNetwork.from_record(state["network"]), PlateauSchedule(**state["schedule"])
+        rates = [schedule.rate * filter_rate / head_rate, schedule.rate]
+        sums = blocks.sum_by_task(partial(passes.train, state["network"], rates, epoch))
+        if sums.get("train_n"):
+            network = PatchNetwork(sums["filters"] / sums["train_n"], sums["head"] / sums["train_n"])
+        entry = log_entry(epoch, sums | blocks.sum(partial(passes.validate, network)))
+        schedule.observe(entry["val_loss"])
+        reached = {"network": network.to_record(), "schedule": asdict(schedule)}
+        return reached | record_epoch(output, state, entry, reached["network"], "val_loss")
+
+    return run_epochs(output, [head_rate, filter_rate, seed, pretrained, blocks.census], epochs, start, advance)

@@ -1,0 +1,120 @@
+"""Image networks: a compact trainable one, and exported ones of any size for inference."""
+
+import json
+from collections.abc import Iterable
+from dataclasses import dataclass
+from functools import cached_property
+
+import numpy as np
+
+from gradeflow.constants import FEATURE_WIDTH, INPUT_SIDE, THRESHOLDS
+from gradeflow.imaging.geometry import block_means
+from gradeflow.operators.heads import with_ones
+from gradeflow.sources.storage import arrow_location
+from gradeflow.training.blocks import Sums, add_up
+
+# The compact network averages 4x4 pixels, and convolves the result on a grid of 7x7 patches.
+STEM_POOLING = 4
+GRID = 7
+_PATCH_SIDE = INPUT_SIDE // STEM_POOLING // GRID
+_PATCH_VALUES = 3 * _PATCH_SIDE**2
+
+# Pretraining does not amplify a direction in which patches vary less than this.
+_MIN_VARIANCE = 0.1
+
+
+def to_patches(tensor: np.ndarray) -> np.ndarray:
+    """The patches of a network input as rows, each followed by a 1 for the bias."""
+    grid = block_means(tensor, STEM_POOLING).reshape(3, GRID, _PATCH_SIDE, GRID, _PATCH_SIDE)
+    return with_ones(grid.transpose(1, 3, 0, 2, 4).reshape(GRID**2, _PATCH_VALUES))
+
+
+def patch_moments(tensors: Iterable[np.ndarray]) -> Sums:
+    """What `PatchNetwork.pretrained` needs to know about some network inputs."""
+    return add_up({"moments": patches.T @ patches} for patches in map(to_patches, tensors))
+
+
+@dataclass(frozen=True)
+class PatchNetwork:
+    """One strided convolution with ReLU, global average pooling, and an ordinal head.
+
+    `filters` and `head` have one row per output, with its bias last.
+    """
+
+    filters: np.ndarray
+    head: np.ndarray
+
+    @classmethod
+    def pretrained(cls, sums: Sums) -> "PatchNetwork":
+        """A network learned without labels from added `patch_moments`, with a head of zeros.
+
+        Its filters are the patches' leading principal components, whitened, each with both signs.
+        """
+        moments = sums.get("moments", np.eye(_PATCH_VALUES + 1))
+        mean = moments[-1, :-1] / moments[-1, -1]
+        variances, directions = np.linalg.eigh(moments[:-1, :-1] / moments[-1, -1] - np.outer(mean, mean))
+        leading = (directions / np.sqrt(variances + _MIN_VARIANCE)).T[::-1][: FEATURE_WIDTH // 2]
+        # An eigenvector's sign is arbitrary; settling it makes the order of the features repeatable.
+        leading *= np.copysign(1, leading @ np.sqrt(np.arange(_PATCH_VALUES)))[:, None]
+        centred = np.column_stack([leading, -leading @ mean])
+        return cls(np.vstack([centred, -centred]), np.zeros((len(THRESHOLDS), FEATURE_WIDTH + 1)))
+
+    @classmethod
+    def from_record(cls, record: dict) -> "PatchNetwork":
+        """The network in a checkpoint or saved model."""
+        return cls(np.array(record["filters"]), np.array(record["head"]))
+
+    def to_record(self) -> dict:
+        """The network in types that JSON can hold."""
+        return {"filters": self.filters.tolist(), "head": self.head.tolist()}
+
+    def maps(self, patches: np.ndarray) -> np.ndarray:
+        """The activation of each filter on each patch."""
+        return np.maximum(patches @ self.filters.T, 0)
+
+    def features(self, tensor: np.ndarray) -> np.ndarray:
+        """The feature vector of one network input."""
+        return self.maps(to_patches(tensor)).mean(axis=0)
+
+    def logits(self, maps: np.ndarray) -> np.ndarray:
+        """The logits of a batch of images, from their `maps`."""
+        return with_ones(maps.mean(axis=1)) @ self.head.T
+
+    def gradients(self, patches: np.ndarray, maps: np.ndarray, slopes: np.ndarray) -> list[np.ndarray]:
+        """The gradients of filters and head for a batch, given the loss's derivative by each logit."""
+        by_activation = (slopes @ self.head[:, :-1])[:, None, :] * (maps > 0) / GRID**2
+        return [np.tensordot(by_activation, patches, axes=([0, 1], [0, 1])), slopes.T @ with_ones(maps.mean(axis=1))]
+
+
+class SavedBackbone:
+    """The network in a file, which each task loads for itself, so that its size is of no concern.
+
+    A '.onnx' file must map a batch of network inputs to feature vectors, and needs `onnxruntime` on
+    the executors. Any other file is a saved `PatchNetwork`.
+    """
+
+    def __init__(self, path: str):
+        self._path = path
+
+    @cached_property
+    def _run(self):
+        file_system, location = arrow_location(self._path)
+        with file_system.open_input_stream(location) as stream:
+            content = stream.read()
+        if not self._path.endswith(".onnx"):
+            return PatchNetwork.from_record(json.loads(content)).features
+
+        import onnxruntime
+
+        options = onnxruntime.SessionOptions()
+        options.intra_op_num_threads = 1
+        session = onnxruntime.InferenceSession(content, options)
+        (graph_input,) = session.get_inputs()
+        return lambda tensor: session.run(None, {graph_input.name: tensor[None].astype(np.float32)})[0].ravel()
+
+    def features(self, tensor: np.ndarray) -> np.ndarray:
+        """The feature vector of one network input."""
+        values = self._run(tensor)
+        if len(values) != FEATURE_WIDTH:
+            raise ValueError(f"{self._path} gives {len(values)} features, but heads take {FEATURE_WIDTH}")
+        return values
