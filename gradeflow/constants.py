@@ -36,8 +36,8 @@ BORDER_LUMA = 10
 EQUALIZE_TILES = 8
 EQUALIZE_CLIP_LIMIT = 2
 
-# Ranges from which augmentation draws uniformly.
-ROTATION_DEGREES = (-10.0, 10.0)
+# Augmentation: the largest rotation in degrees, and the ranges of the colour factors and the blur.
+MAX_ANGLE = 10.0
 BRIGHTNESS_FACTORS = (0.7, 1.3)
 CONTRAST_FACTORS = (0.7, 1.3)
 SATURATION_FACTORS = (0.8, 1.2)

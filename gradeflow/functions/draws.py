@@ -17,12 +17,12 @@ class Draws:
     """The random numbers of one key. Draws with different names are independent."""
 
     def __init__(self, seed: int, *key: Column | str):
-        self._seed = F.lit(seed).cast("bigint")
+        self._seed = seed
         self._key = key
 
     def order(self, name: str) -> Column:
         """A value to sort by for a uniform shuffle."""
-        return F.xxhash64(self._seed, F.lit(name), *self._key)
+        return F.xxhash64(F.xxhash64(F.lit(f"{self._seed}:{name}")), *self._key)
 
     def uniform(self, name: str, low: float = 0.0, high: float = 1.0) -> Column:
         """A number between `low` and `high`; the unit draw behind it is never exactly 0 or 1."""

@@ -15,7 +15,7 @@ LUMA_WEIGHTS = (299, 587, 114)
 
 # Linear sRGB to CIE XYZ. Dividing each row by its sum makes XYZ relative to the D65 white point.
 _SRGB_TO_XYZ = np.array(
-    [[0.412453, 0.357580, 0.180423], [0.212671, 0.715160, 0.072169], [0.019334, 0.119193, 0.950227]]
+    [[0.412453, 0.357580, 0.180423], [0.212671, 0.715160, 0.072169], [0.019334, 0.119193, 0.950227]], np.float32
 )
 _TO_RELATIVE_XYZ = _SRGB_TO_XYZ / _SRGB_TO_XYZ.sum(axis=1, keepdims=True)
 _LAB_KNEE = 6 / 29
@@ -36,10 +36,11 @@ def to_bytes(picture: np.ndarray) -> np.ndarray:
 
 
 def to_tensor(picture: np.ndarray) -> np.ndarray:
-    """Network input: channels first, each scaled to 0-1 and standardized."""
-    means, stds = np.array([CHANNEL_MEANS, CHANNEL_STDS], np.result_type(picture, np.float32))[..., None, None]
-    tensor = picture.transpose(2, 0, 1) * (1 / (255 * stds))
-    tensor -= means / stds
+    """Turn a picture of floats into network input, in place: channels first, each scaled to 0-1 and standardized."""
+    tensor = picture.transpose(2, 0, 1)
+    for channel, mean, std in zip(tensor, CHANNEL_MEANS, CHANNEL_STDS):
+        channel -= 255 * mean
+        channel *= 1 / (255 * std)
     return tensor
 
 
@@ -79,20 +80,21 @@ def _tile_curves(levels: np.ndarray, tiles: np.ndarray) -> np.ndarray:
     sizes = counts.sum(axis=1, keepdims=True).clip(min=1)
     kept = np.minimum(counts, (EQUALIZE_CLIP_LIMIT * sizes // LEVELS).clip(min=1)).cumsum(axis=1)
     refilled = kept * LEVELS + (sizes - kept[:, -1:]) * np.arange(1, LEVELS + 1)
-    return (2 * 255 * refilled + sizes * LEVELS) // (2 * sizes * LEVELS)
+    return ((2 * 255 * refilled + sizes * LEVELS) // (2 * sizes * LEVELS)).astype(np.uint8)
 
 
 def equalize_tiles(levels: np.ndarray) -> np.ndarray:
     """Clip-limited histogram equalization of each tile on its own."""
     tiles = grid_cells(*levels.shape, EQUALIZE_TILES)
-    return _tile_curves(levels, tiles)[tiles, levels].astype(np.uint8)
+    return _tile_curves(levels, tiles)[tiles, levels]
 
 
 def _nearest_tiles(length: int, padded_length: int) -> list[tuple[np.ndarray, np.ndarray]]:
     """Along one axis, the two tiles whose centres enclose each pixel, with their weights."""
     place = ((np.arange(length) + 0.5) * EQUALIZE_TILES / padded_length - 0.5).clip(0, EQUALIZE_TILES - 1)
     lower = np.minimum(place.astype(np.intp), EQUALIZE_TILES - 2)
-    return [(lower, 1 - (place - lower)), (lower + 1, place - lower)]
+    upper_weight = (place - lower).astype(np.float32)
+    return [(lower, 1 - upper_weight), (lower + 1, upper_weight)]
 
 
 def equalize_blended(levels: np.ndarray) -> np.ndarray:
@@ -109,14 +111,14 @@ def equalize_blended(levels: np.ndarray) -> np.ndarray:
 
 def _to_lab_axes(picture: np.ndarray) -> np.ndarray:
     """The three compressed XYZ values of which L, a and b are linear combinations."""
-    levels = np.arange(LEVELS) / 255
+    levels = np.arange(LEVELS, dtype=np.float32) / 255
     linear = np.where(levels > 0.04045, ((levels + 0.055) / 1.055) ** 2.4, levels / 12.92)
     xyz = linear[picture] @ _TO_RELATIVE_XYZ.T
     return np.where(xyz > _LAB_KNEE**3, np.cbrt(xyz), xyz / (3 * _LAB_KNEE**2) + 4 / 29)
 
 
 def _from_lab_axes(axes: np.ndarray) -> np.ndarray:
-    xyz = np.where(axes > _LAB_KNEE, axes**3, 3 * _LAB_KNEE**2 * (axes - 4 / 29))
+    xyz = np.where(axes > _LAB_KNEE, axes * axes * axes, 3 * _LAB_KNEE**2 * (axes - 4 / 29))
     linear = (xyz @ np.linalg.inv(_TO_RELATIVE_XYZ).T).clip(0, 1)
     return to_bytes(255 * np.where(linear > 0.0031308, 1.055 * linear ** (1 / 2.4) - 0.055, 12.92 * linear))
 
@@ -128,5 +130,5 @@ def map_lightness(picture: np.ndarray, change: Callable[[np.ndarray], np.ndarray
     """
     axes = _to_lab_axes(picture)
     lightness = to_bytes((116 * axes[..., 1] - 16) * 2.55)
-    shift = (change(lightness) - lightness.astype(np.float64)) / (116 * 2.55)
-    return _from_lab_axes(axes + shift[..., None])
+    axes += (change(lightness) - lightness.astype(np.float32))[..., None] / (116 * 2.55)
+    return _from_lab_axes(axes)

@@ -4,13 +4,15 @@ import math
 
 import numpy as np
 
+_ROWS_PER_STRIP = 64
+
 
 def pad_to_square(picture: np.ndarray) -> np.ndarray:
     """Centre a picture on the smallest black square; an odd remainder goes right or below."""
     height, width = picture.shape[:2]
     side = max(height, width)
     top, left = (side - height) // 2, (side - width) // 2
-    square = np.zeros((side, side, 3), picture.dtype)
+    square = np.zeros_like(picture, shape=(side, side, 3))
     square[top : top + height, left : left + width] = picture
     return square
 
@@ -24,11 +26,21 @@ def _triangle_weights(source: int, target: int, antialias: bool) -> np.ndarray:
     return weights / weights.sum(axis=1, keepdims=True)
 
 
+def _resample_rows(planes: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """`weights @ planes`. A large photo is taken strip by strip, each with only the rows that it draws on."""
+    strips = []
+    for strip in np.array_split(weights, min(math.ceil(planes.shape[-2] / _ROWS_PER_STRIP), len(weights))):
+        first, last = np.flatnonzero(strip.any(axis=0))[[0, -1]]
+        strips.append(strip[:, first : last + 1] @ np.ascontiguousarray(planes[..., first : last + 1, :], np.float64))
+    return np.concatenate(strips, axis=-2)
+
+
 def resize_planes(planes: np.ndarray, side: int, *, antialias: bool = True) -> np.ndarray:
     """Resize the last two axes to a square, bilinearly and unrounded. `antialias` widens the filter to shrink."""
     height, width = planes.shape[-2:]
-    values = np.ascontiguousarray(planes, dtype=np.float64)
-    return _triangle_weights(height, side, antialias) @ values @ _triangle_weights(width, side, antialias).T
+    down = _triangle_weights(height, side, antialias)
+    across = down if width == height else _triangle_weights(width, side, antialias)
+    return _resample_rows(planes, down) @ across.T
 
 
 def resize(picture: np.ndarray, side: int) -> np.ndarray:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gradeflow.functions.numeric import sum_where
@@ -100,6 +100,11 @@ def distribution_gaps(rows: DataFrame, series: str, value: str, in_first: Column
     )
 
 
+def _running(window: WindowSpec) -> WindowSpec:
+    """All rows up to the current one. Where no two rows tie, this equals the default frame and is faster."""
+    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
 def _score_band(score: Column) -> Column:
     """A whole number that never falls as the score rises."""
     magnitude = F.floor((F.log2(F.abs(score)) - _SMALLEST_EXPONENT) * BANDS_PER_DOUBLING)
@@ -114,7 +119,7 @@ def roc_summary(rows: DataFrame, group_by: Sequence[str], score: str, is_positiv
     inside it, and the bands' totals give the pairs across bands.
     """
     positives, negatives = F.col("positives"), F.col("negatives")
-    in_band = Window.partitionBy(*group_by, "band").orderBy(score)
+    in_band = _running(Window.partitionBy("band", *group_by).orderBy(score))
     by_band = Window.partitionBy(*group_by).orderBy("band")
     bands = (
         rows.groupBy(*group_by, score)

@@ -35,9 +35,10 @@ def lookup(
     key_hash = F.xxhash64(*on)
     keys = (rows if keys_like is None else keys_like).select(key_hash.alias("key"))
     (hot_hashes,) = keys.freqItems(["key"], 1 / spread).first()
-    salts = F.when(key_hash.isin(hot_hashes), spread).otherwise(1)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), salts))
-    replicated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    is_hot = key_hash.isin(hot_hashes)
+    # A salt that might be null would be computed a second time, for the join's null filter.
+    salted = rows.withColumn("_salt", F.coalesce(F.when(is_hot, F.pmod(F.hash(*spread_by), F.lit(spread))), F.lit(0)))
+    replicated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, spread - 1).otherwise(0))))
     return salted.join(replicated, [*on, "_salt"], how).drop("_salt")
 
 

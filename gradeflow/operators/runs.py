@@ -89,6 +89,14 @@ def with_running_best(epochs: DataFrame) -> DataFrame:
     )
 
 
+def with_durations(epochs: DataFrame) -> DataFrame:
+    """Add to `counted_epochs` the `minutes` since the epoch before; null if that one is missing or was logged later."""
+    in_order = Window.partitionBy("run_id").orderBy("epoch")
+    micros = F.unix_micros("logged_at") - F.unix_micros(F.lag("logged_at").over(in_order))
+    follows = (F.lag("epoch").over(in_order) == F.col("epoch") - 1) & (micros >= 0)
+    return epochs.withColumn("minutes", F.when(follows, micros / MICROS_PER_MINUTE))
+
+
 def lowest(value: Column, *details: str) -> Column:
     """Aggregate: a struct of the lowest non-null `value` and the `details` of its row, which also break ties."""
     return F.min(F.when(value.isNotNull(), F.struct(value.alias("value"), *details)))

@@ -1,11 +1,12 @@
 """Stratified splits, balanced resampling, batches and mixup. All are exact in size and repeatable."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gradeflow.constants import BATCH_SIZE, HELD_OUT_PERCENT, MIXUP_ALPHA, MIXUP_PROBABILITY, SEED
+from gradeflow.constants import BATCH_SIZE, GRADES, HELD_OUT_PERCENT, MIXUP_ALPHA, MIXUP_PROBABILITY, SEED
 from gradeflow.functions.draws import Draws
 from gradeflow.operators.joins import lookup
 from gradeflow.operators.ranking import number_rows
@@ -35,7 +36,7 @@ def separate_quotas(sizes: Mapping, percent: int = HELD_OUT_PERCENT) -> dict:
 
 def _value_for(key: str, values: Mapping) -> Column:
     """The whole number that a handful of literal entries give to a key column."""
-    return F.coalesce(*[F.when(F.col(key) == entry, value) for entry, value in values.items()], F.lit(0))
+    return F.create_map(*map(F.lit, chain(*values.items())))[F.col(key)] if values else F.lit(0)
 
 
 def stratified_split(
@@ -45,7 +46,7 @@ def stratified_split(
     *,
     percent: int = HELD_OUT_PERCENT,
     seed: int = SEED,
-    quotas=proportional_quotas,
+    quotas: Callable[[Mapping, int], dict] = proportional_quotas,
 ) -> DataFrame:
     """Set `split` to 'val' for an exact share of each stratum and to 'train' for the rest.
 
@@ -76,16 +77,19 @@ def balanced_draws(labels: DataFrame, epochs: int, *, seed: int = SEED) -> DataF
     pool = number_rows(labels, ["diagnosis"], ["row_no"])
     sizes = pool.group_sizes()
     per_epoch = sum(sizes.values())
-    numbers = labels.sparkSession.range(epochs * per_epoch).select(
-        F.expr(f"cast(id div {max(per_epoch, 1)} + 1 as int)").alias("epoch"),
-        (F.col("id") % max(per_epoch, 1)).alias("draw_no"),
+    random = Draws(seed, "draw")
+
+    def first_draws(count: int) -> DataFrame:
+        numbers = labels.sparkSession.range(count).toDF("draw")
+        grades = numbers.withColumn("diagnosis", random.choice("grade", list(sizes or GRADES)))
+        return grades.withColumn("position", random.index("place", _value_for("diagnosis", sizes)))
+
+    draws, one_epoch = first_draws(epochs * per_epoch), first_draws(per_epoch)
+    return lookup(draws, pool.rows, ["diagnosis", "position"], "left", spread_by=["draw"], keys_like=one_epoch).select(
+        (batch_of(F.col("draw"), per_epoch) + 1).cast("int").alias("epoch"),
+        (F.col("draw") % per_epoch).alias("draw_no"),
+        *labels.columns,
     )
-    random = Draws(seed, "epoch", "draw_no")
-    draws = numbers.withColumn("diagnosis", random.choice("grade", list(sizes) or [0])).withColumn(
-        "position", random.index("place", _value_for("diagnosis", sizes))
-    )
-    drawn = lookup(draws, pool.rows, ["diagnosis", "position"], spread_by=["epoch", "draw_no"])
-    return drawn.select("epoch", "draw_no", *labels.columns)
 
 
 def batch_of(position: Column, size: int) -> Column:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from gradeflow.constants import IMAGE_KEY
 from gradeflow.functions.grades import is_grade
 from gradeflow.functions.text import csv_fields, csv_lines, csv_value, strip
+from gradeflow.operators.arrow import use_all_cores
 from gradeflow.operators.labels import has_id
 from gradeflow.operators.ranking import latest
 
@@ -43,11 +44,10 @@ def parse_sheets(sheets: DataFrame) -> DataFrame:
     )
     understood = F.col("id_place").isNotNull() & F.col("grade_place").isNotNull()
     is_header = F.col("index") == 0
-    records = (
-        located.select("*", F.posexplode("lines").alias("index", "raw_text"))
-        .where(F.when(understood, ~is_header & (F.col("raw_text") != "")).otherwise(is_header))
-        .withColumn("fields", F.when(understood, csv_fields(F.col("raw_text"))))
-    )
+    is_reported = F.when(understood, ~is_header & (F.col("raw_text") != "")).otherwise(is_header)
+    texts = located.select("*", F.posexplode("lines").alias("index", "raw_text")).drop("lines", "headers")
+    fields = F.when(understood, csv_fields(F.col("raw_text")))
+    records = use_all_cores(texts.where(is_reported), sheets).withColumn("fields", fields)
     id_text, grade_text = (csv_value(F.get("fields", F.col(place))) for place in ("id_place", "grade_place"))
     status = (
         F.when(~understood, "bad_header")

@@ -20,11 +20,12 @@ weighted AS (
     )
 ),
 cells AS (SELECT capture_id, cell, greatest(sum(heat), 0) AS heat FROM weighted GROUP BY ALL),
+first_photos AS (FROM readable QUALIFY file_path = min(file_path) OVER (PARTITION BY dataset, id_code)),
 covered AS (
     SELECT capture_id, model_id, dataset, 299 * r + 587 * g + 114 * b < 10500 AS dark,
            side * (pixel_no // width) // height * side + side * (pixel_no % width) // width AS cell
     FROM captures
-    JOIN (FROM readable QUALIFY file_path = min(file_path) OVER (PARTITION BY dataset, id_code)) USING (dataset, id_code)
+    JOIN first_photos USING (dataset, id_code)
     JOIN rgb USING (file_path)
 ),
 shares AS (

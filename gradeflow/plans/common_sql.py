@@ -121,7 +121,8 @@ scores AS (
 PIXELS = """
 readable AS (
     FROM photos
-    WHERE height > 0 AND width > 0 AND channels IN (1, 3, 4) AND octet_length(pixels) = height::HUGEINT * width * channels
+    WHERE height > 0 AND width > 0 AND channels IN (1, 3, 4)
+      AND octet_length(pixels) = height::HUGEINT * width * channels
 ),
 pixel_digits AS (
     SELECT file_path, unnest(range(height * width)) AS pixel_no,
@@ -148,7 +149,19 @@ per_grade AS (
     SELECT {group}, grade, count(*) FILTER (WHERE true_grade = grade) AS support,
            count(*) FILTER (WHERE prediction = grade) AS n_predicted,
            count(*) FILTER (WHERE true_grade = grade AND prediction = grade) AS n_correct,
-           coalesce(n_correct / nullif(n_predicted, 0), 0) AS prec, coalesce(n_correct / nullif(support, 0), 0) AS recall,
+           coalesce(n_correct / nullif(n_predicted, 0), 0) AS prec,
+           coalesce(n_correct / nullif(support, 0), 0) AS recall,
            coalesce(2 * prec * recall / nullif(prec + recall, 0), 0) AS f1
     FROM (SELECT *, unnest(range(5))::INT AS grade FROM {source}) GROUP BY {group}, grade
 )"""
+
+
+def side_by_side(models: str, in_a: str, in_b: str) -> str:
+    """The end of a statement: two parts of `per_grade` beside each other, for every grade of the given models."""
+    return f"""
+SELECT model_id, grade, coalesce(a.support, 0) AS n_a, coalesce(a.recall, 0) AS sens_a, coalesce(a.prec, 0) AS prec_a,
+       coalesce(b.support, 0) AS n_b, coalesce(b.recall, 0) AS sens_b, coalesce(b.prec, 0) AS prec_b,
+       100 * (sens_a - sens_b) AS sens_drop_pct
+FROM (SELECT DISTINCT model_id, unnest(range(5))::INT AS grade FROM {models})
+LEFT JOIN (FROM per_grade WHERE {in_a}) a USING (model_id, grade)
+LEFT JOIN (FROM per_grade WHERE {in_b}) b USING (model_id, grade)"""

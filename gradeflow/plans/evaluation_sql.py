@@ -1,6 +1,6 @@
 """What the jobs in `evaluation` compute, as DuckDB SQL."""
 
-from gradeflow.plans.common_sql import SCORES, SPLIT_A, kappa, per_grade
+from gradeflow.plans.common_sql import SCORES, SPLIT_A, kappa, per_grade, side_by_side
 
 _PREDICTIONS = f"""{SPLIT_A}, {SCORES},
 ordinal_heads AS (SELECT model_id FROM heads WHERE len(head_bias) = 4),
@@ -16,12 +16,7 @@ predictions AS (
 
 EVALUATE_CROSS_DOMAIN = f"""
 WITH {_PREDICTIONS}, {per_grade("predictions", "model_id, split")}
-SELECT model_id, grade, coalesce(a.support, 0) AS n_a, coalesce(a.recall, 0) AS sens_a, coalesce(a.prec, 0) AS prec_a,
-       coalesce(b.support, 0) AS n_b, coalesce(b.recall, 0) AS sens_b, coalesce(b.prec, 0) AS prec_b,
-       100 * (sens_a - sens_b) AS sens_drop_pct
-FROM (SELECT model_id, unnest(range(5))::INT AS grade FROM ordinal_heads)
-LEFT JOIN (FROM per_grade WHERE split = 'val') a USING (model_id, grade)
-LEFT JOIN (FROM per_grade WHERE split = 'test') b USING (model_id, grade)"""
+{side_by_side("ordinal_heads", "split = 'val'", "split = 'test'")}"""
 
 EVALUATE_FULL_EXTERNAL = f"""
 WITH {_PREDICTIONS}

@@ -55,13 +55,22 @@ def fit_ordinal_head(
     if counts:
         positive_weights = threshold_weights(counts)
         coefficients, objectives = fit_to_convergence(blocks, OrdinalLoss(positive_weights), weight_decay)
-        for threshold, weight, objective, (*weights, bias) in zip(THRESHOLDS, positive_weights, objectives, coefficients):
-            fit = {"pos_weight": weight, "objective": objective, "weights": weights, "bias": bias}
-            fits.append({"threshold": threshold, "n": sum(counts.values()), **fit})
+        fits = [
+            {
+                "threshold": threshold,
+                "n": sum(counts.values()),
+                "pos_weight": positive_weights[place],
+                "objective": objectives[place],
+                "weights": coefficients[place, :-1],
+                "bias": coefficients[place, -1],
+            }
+            for place, threshold in enumerate(THRESHOLDS)
+        ]
         recipe = {"model_name": f"{backbone}_{prep}", "backbone": backbone, "prep": prep, "mixup": False}
-        models.append({**Head(model_id, coefficients).to_record(), **recipe, "saved_at": datetime.now(UTC)})
+        models = [{**Head(model_id, coefficients).to_record(), **recipe, "saved_at": datetime.now(UTC)}]
+    output = OutputFolder(spark, output_dir, "fit_ordinal_head")
     saved = {"saved_models.parquet": small_table(spark, models, SCHEMAS["saved_models"])}
-    return OutputFolder(spark, output_dir, "fit_ordinal_head").save("fit", small_table(spark, fits, _FIT_SCHEMA), **saved)
+    return output.save("fit", small_table(spark, fits, _FIT_SCHEMA), **saved)
 
 
 def adapt_heads_to_external(
@@ -103,7 +112,7 @@ def domain_classifier(
     """
     features = read_table(spark, data_dir, "image_features").where(F.col("dataset").isin(DATASET_A, DATASET_B))
     images = stratified_split(latest_vectors(features), "dataset", "feature_id", seed=seed, quotas=separate_quotas)
-    images = images.withColumns({"features": array_to_vector("features"), "label": in_dataset(DATASET_B).cast("double")})
+    images = images.withColumns({"features": array_to_vector("features"), "label": in_dataset(DATASET_B).cast("int")})
     training = images.where(F.col("split") == TRAIN)
     if training.where(F.col("split_position") == 0).count() == 2:
         model = LogisticRegression(regParam=regularization, family="binomial").fit(training)

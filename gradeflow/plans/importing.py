@@ -30,7 +30,8 @@ def import_store(spark: SparkSession, store_folder: str, output_dir: str | None
         )
 
     def photos_in(folder: str) -> DataFrame:
-        photos = read_photo_folder(spark, join_path(store_folder, folder), DATASET_A if folder == A_FOLDER else DATASET_B)
+        dataset = DATASET_A if folder == A_FOLDER else DATASET_B
+        photos = read_photo_folder(spark, join_path(store_folder, folder), dataset)
         return photos.withColumn("file_path", F.concat(F.lit(f"{folder}/"), "file_path"))
 
     tables = {

@@ -10,14 +10,15 @@ _UNQUOTED = """CASE WHEN starts_with(f, '"')
 
 _SHEET_LINES = rf"""
 texts AS (
-    SELECT *, regexp_split_to_array(regexp_replace(coalesce(csv_text, ''), '^\x{{FEFF}}', ''), '\r?\n') AS parts
+    SELECT sheet_id, dataset, graded_at,
+           regexp_split_to_array(regexp_replace(coalesce(csv_text, ''), '^\x{{FEFF}}', ''), '\r?\n') AS parts
     FROM label_sheets
 ),
 records AS (
     SELECT *, list_transform(
         regexp_extract_all(',' || line, ',((?:"(?:[^"]|"")*"?)?[^,]*)', 1), lambda f: {stripped(_UNQUOTED)}
     ) AS fields
-    FROM (SELECT sheet_id, dataset, graded_at, unnest(parts) AS line, generate_subscripts(parts, 1) AS line_no FROM texts)
+    FROM (SELECT * EXCLUDE (parts), unnest(parts) AS line, generate_subscripts(parts, 1) AS line_no FROM texts)
 ),
 headers AS (
     SELECT sheet_id, least(list_position(fields, 'id_code'), list_position(fields, 'Image name')) AS id_at,

@@ -52,6 +52,11 @@ def grade_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def cross_domain_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set each model's sensitivity and precision per grade on A beside those on B, with the drop in sensitivity."""
+    return confusion.compare_grades(_cells(spark, data_dir))
+
+
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each model's full 5x5 confusion matrix per dataset, as counts and as shares of each true grade."""
     return confusion.full_matrix(_cells(spark, data_dir), SLICE_KEY)

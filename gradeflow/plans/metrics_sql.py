@@ -1,6 +1,15 @@
 """What the jobs in `metrics` compute, as DuckDB SQL."""
 
-from gradeflow.plans.common_sql import EXPONENTIALS, GRADE_NAMES, LABELS, OUTPUTS, kappa, per_grade, utc_day
+from gradeflow.plans.common_sql import (
+    EXPONENTIALS,
+    GRADE_NAMES,
+    LABELS,
+    OUTPUTS,
+    kappa,
+    per_grade,
+    side_by_side,
+    utc_day,
+)
 
 _THRESHOLD_SCORES = f"""{OUTPUTS},
 answers AS (
@@ -26,6 +35,10 @@ SELECT model_id, dataset, grade, {GRADE_NAMES}[grade + 1] AS grade_name, support
        recall AS sensitivity, prec, f1
 FROM per_grade"""
 
+CROSS_DOMAIN_COMPARISON = f"""
+WITH {OUTPUTS}, {per_grade("graded", "model_id, dataset")}
+{side_by_side("graded", "dataset = 'A'", "dataset = 'B'")}"""
+
 CONFUSION_MATRIX = f"""
 WITH {OUTPUTS},
 grid AS (FROM (SELECT DISTINCT model_id, dataset FROM graded), range(5) t(true_grade), range(5) p(prediction))
@@ -60,7 +73,8 @@ FROM (SELECT *, abs(true_grade - prediction) AS miss, unnest(range(5))::INT AS d
 
 TOP_CONFUSIONS = f"""
 WITH matrix AS ({CONFUSION_MATRIX})
-SELECT model_id, row_number() OVER (PARTITION BY model_id ORDER BY b.row_share DESC, true_grade, prediction)::INT AS place,
+SELECT model_id,
+       row_number() OVER (PARTITION BY model_id ORDER BY b.row_share DESC, true_grade, prediction)::INT AS place,
        true_grade, prediction, b.n AS n_b, b.row_share AS share_b, a.row_share AS share_a
 FROM (FROM matrix WHERE dataset = 'B' AND n > 0 AND true_grade <> prediction) b
 LEFT JOIN (FROM matrix WHERE dataset = 'A') a USING (model_id, true_grade, prediction)

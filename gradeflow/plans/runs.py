@@ -21,6 +21,11 @@ def running_best(spark: SparkSession, data_dir: str) -> DataFrame:
     return curves.select("run_id", "epoch", "train_loss", "val_loss", "best_val_loss", "improved")
 
 
+def epoch_durations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the minutes that each epoch took, by its distance from the one before, to size a training job's time."""
+    return runs.with_durations(_epochs(spark, data_dir)).select("run_id", "epoch", "model_id", "minutes")
+
+
 def best_epochs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pick each run's best epoch by lowest validation loss and by highest validation accuracy."""
     return runs.pick_best_epochs(_epochs(spark, data_dir))

@@ -26,6 +26,11 @@ SELECT run_id, epoch, train_loss, val_loss, min(val_loss) OVER (PARTITION BY run
        ) AS improved
 FROM epochs e"""
 
+EPOCH_DURATIONS = f"""
+WITH {_EPOCHS}
+SELECT e.run_id, e.epoch, e.model_id, (epoch_us(e.logged_at) - epoch_us(p.logged_at)) / 60e6 AS minutes
+FROM epochs e LEFT JOIN epochs p ON p.run_id = e.run_id AND p.epoch = e.epoch - 1 AND p.logged_at <= e.logged_at"""
+
 BEST_EPOCHS = f"""
 WITH {_EPOCHS}
 SELECT run_id, count(*) AS n_epochs,

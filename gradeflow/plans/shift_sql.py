@@ -19,7 +19,9 @@ FROM photos LEFT JOIN measured USING (file_path, dataset)"""
 
 DOMAIN_SHIFT_REPORT = f"""
 WITH {_STAT_VALUES},
-sides AS (SELECT stat, dataset, count(*) AS n, avg(value) AS mean, stddev_pop(value) AS std FROM stat_values GROUP BY ALL)
+sides AS (
+    SELECT stat, dataset, count(*) AS n, avg(value) AS mean, stddev_pop(value) AS std FROM stat_values GROUP BY ALL
+)
 SELECT stat, coalesce(a.n, 0) AS n_a, a.mean AS mean_a, a.std AS std_a, coalesce(b.n, 0) AS n_b, b.mean AS mean_b,
        b.std AS std_b, 100 * (b.mean - a.mean) / nullif(a.mean, 0) AS gap_pct
 FROM stat_names

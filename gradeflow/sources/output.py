@@ -11,7 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StringType, StructType
 
-from gradeflow.sources.storage import join_path, shared_folder
+from gradeflow.sources.storage import SmallFiles, join_path, shared_folder
+
+# The folder with a note for each table that was saved.
+_CLAIMS = "_saved"
 
 
 def small_table(spark: SparkSession, records: Sequence[dict], schema: str) -> DataFrame:
@@ -21,7 +24,10 @@ def small_table(spark: SparkSession, records: Sequence[dict], schema: str) -> Da
 
 
 class OutputFolder:
-    """Named tables below one folder. Saving a table again replaces that table and nothing else.
+    """Named tables below one folder.
+
+    Saving a table again replaces it. Anything in the folder that was not saved this way is never
+    replaced, so pointing a job at a folder of valuable data cannot destroy it.
 
     Without a `path`, the job gets a new folder of its own in the session's shared folder.
     """
@@ -29,6 +35,7 @@ class OutputFolder:
     def __init__(self, spark: SparkSession, path: str | None, job: str):
         self.spark = spark
         self.root = path or join_path(shared_folder(spark), "gradeflow", f"{job}-{uuid.uuid4().hex}")
+        self._files = SmallFiles(spark) if path else None
 
     def path(self, *names: str) -> str:
         """Where the named output lies."""
@@ -41,6 +48,8 @@ class OutputFolder:
         written at the same time, so that small reports do not leave the cluster idle.
         """
         tables = [(name, rows, partition_by), *((other, table, None) for other, table in others.items())]
+        for table_name, _, _ in tables:
+            self._claim(table_name)
         with ThreadPoolExecutor(len(tables)) as pool:
             writes = [pool.submit(inheritable_thread_target(self.spark)(self._write), *table) for table in tables]
         for write in writes:
@@ -60,9 +69,17 @@ class OutputFolder:
         self.save("quarantine", stored.where(~F.col("accepted")).select(*key, "reason"))
         return stored
 
-    def _write(self, name: str, rows: DataFrame, partition_by: str | None) -> None:
-        rows.write.parquet(self.path(name), mode="overwrite", partitionBy=partition_by)
-
     def save_csv(self, name: str, report: DataFrame, order_by: Sequence[str]) -> None:
         """Write a report as sorted CSV with a header. A small report ends up in a single file."""
+        self._claim(name)
         report.orderBy(*order_by).write.csv(self.path(name), mode="overwrite", header=True)
+
+    def _claim(self, name: str) -> None:
+        if self._files is None or self._files.exists(self.path(_CLAIMS, name)):
+            return
+        if self._files.exists(self.path(name)):
+            raise FileExistsError(f"{self.path(name)} was not written by gradeflow and will not be replaced")
+        self._files.write_json(self.path(_CLAIMS, name), {})
+
+    def _write(self, name: str, rows: DataFrame, partition_by: str | None) -> None:
+        rows.write.parquet(self.path(name), mode="overwrite", partitionBy=partition_by)

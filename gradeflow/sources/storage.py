@@ -70,6 +70,11 @@ class SmallFiles:
         names = (status.getPath().getName() for status in file_system.listStatus(location))
         return sorted(name for name in names if not name.startswith("."))
 
+    def exists(self, path: str) -> bool:
+        """Whether there is a file or folder at the path."""
+        file_system, location = self._locate(path)
+        return file_system.exists(location)
+
     def is_file(self, path: str) -> bool:
         """Whether the path names a file, and not a folder or nothing."""
         file_system, location = self._locate(path)

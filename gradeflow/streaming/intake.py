@@ -25,10 +25,11 @@ DAILY_CONTRAST_SCHEMA = "dataset string, taken_on date, n bigint, mean_contrast
 def _not_stored_in(files: DataFrame, path: str, batch_id: int, days: list) -> DataFrame:
     """The files that no earlier batch put into a table. Copies share their day, so only those days' ids are read."""
     spark = files.sparkSession
-    if not SmallFiles(spark).names(path):
+    if not SmallFiles(spark).exists(path):
         return files
     stored = spark.read.schema("upload_id bigint, sent_on date, batch_id bigint").parquet(path)
-    return files.join(stored.where(F.col("sent_on").isin(days) & (F.col("batch_id") < batch_id)), "upload_id", "left_anti")
+    earlier = stored.where(F.col("sent_on").isin(days) & (F.col("batch_id") < batch_id))
+    return files.join(earlier, "upload_id", "left_anti")
 
 
 def stream_upload_intake(

@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 from gradeflow.sources.keyed_table import KeyedTable
 from gradeflow.sources.output import OutputFolder
 
-# State goes to disk, and a batch saves only its changes. A session's own choice takes precedence.
+# State goes to disk, a batch saves only its changes, and a write needs no read for the sake of metrics.
+# A session's own choice takes precedence.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 

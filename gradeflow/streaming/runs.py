@@ -29,9 +29,10 @@ def stream_best_checkpoint(
     output = OutputFolder(spark, output_dir, "stream_best_checkpoint")
     table = KeyedTable(spark, output.path("best_checkpoints"), BEST_CHECKPOINTS_SCHEMA, ["run_id"])
     log = stream_table(spark, data_dir, "epoch_log", options.files_per_batch)
+    entries = log.select("entry_id", "run_id", "epoch", "val_loss", "logged_at")
     best = lowest(finite_or_null(F.col("val_loss")), "entry_id", "epoch")
     runs = (
-        without_copies(log.select("entry_id", "run_id", "epoch", "val_loss", "logged_at"), "entry_id", "logged_at", options)
+        without_copies(entries, "entry_id", "logged_at", options)
         .groupBy("run_id")
         .agg(
             F.count("*").alias("n_entries"),

@@ -176,7 +176,8 @@ def jittered_and_blurred(picture: np.ndarray, draws: dict) -> np.ndarray:
     kernel = {
         (y, x): math.exp(-((y - 1) ** 2 + (x - 1) ** 2) / (2 * draws["sigma"] ** 2)) for y in range(3) for x in range(3)
     }
-    return sum(weight * framed[y : y + height, x : x + width] for (y, x), weight in kernel.items()) / sum(kernel.values())
+    blurred = sum(weight * framed[y : y + height, x : x + width] for (y, x), weight in kernel.items())
+    return blurred / sum(kernel.values())
 
 
 def raw_heat(capture: dict) -> np.ndarray | None:

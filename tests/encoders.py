@@ -80,7 +80,7 @@ def encode_jpeg(picture: np.ndarray, subsampling: tuple[int, int] = (1, 1), rest
     for number, stretch in enumerate(itertools.batched(units, restart_interval or len(units))):
         bits, levels = "", [0] * len(planes)
         for (row, column), (place, (plane, tall, wide)) in itertools.product(stretch, enumerate(planes)):
-            for y, x in itertools.product(range(row * tall, (row + 1) * tall), range(column * wide, (column + 1) * wide)):
+            for y, x in itertools.product(row * tall + np.arange(tall), column * wide + np.arange(wide)):
                 block, levels[place] = _coded_block(plane[8 * y : 8 * y + 8, 8 * x : 8 * x + 8], levels[place])
                 bits += block
         bits += "1" * (-len(bits) % 8)

@@ -49,7 +49,8 @@ def read_rows(data_dir: str, name: str) -> list[dict]:
 
 def photo_row(path: str, stored: np.ndarray, dataset="A", id_code=None, camera="cam", taken_at=START) -> tuple:
     """A row of `photos` with pixels as stored, which is blue first."""
-    return (path, dataset, id_code or Path(path).stem, camera, taken_at, *stored.shape, stored.astype(np.uint8).tobytes())
+    pixels = stored.astype(np.uint8).tobytes()
+    return (path, dataset, id_code or Path(path).stem, camera, taken_at, *stored.shape, pixels)
 
 
 class _Awkward:
@@ -105,7 +106,7 @@ class _Awkward:
     def label_sheets(self):
         def field(value) -> str:
             text = "" if value is None else str(value)
-            return self.sometimes(text, f'"{text}"', f'" {text}" ', f'"{text}""x"', f' "{text}"', f'"{text}', f"{text}.0")
+            return self.sometimes("{}", '"{}"', '" {}" ', '"{}""x"', ' "{}"', '"{}', "{}.0").format(text)
 
         def sheet(header: str, pattern: str) -> str:
             notes = ["", '"a, ""b"", c"', 'say "hi"', '"' + 'long ""quoted"" note, ' * 3000 + '"']
@@ -149,8 +150,9 @@ class _Awkward:
 
         rows = [described(f"p/{number}.png", self.picture()) for number in range(70)]
         rows.append(described("p/large.png", self.numbers.integers(0, 256, (30, 250, 3))))
-        broken = [(-1, -1, -1, b""), (None, 2, 3, bytes(6)), (2, 2, 3, None), (2, 2, 3, bytes(11)), (1, 1, 2, bytes(2))]
-        broken += [(0, 5, 3, b""), (-1, -1, 3, bytes(3)), (2**16, 2**16, 1, b""), (2, 2, None, bytes(4))]
+        broken = [(-1, -1, -1, b""), (None, 2, 3, bytes(6)), (2, 2, 3, None), (2, 2, 3, bytes(11))]
+        broken += [(0, 5, 3, b""), (-1, -1, 3, bytes(3)), (2**16, 2**16, 1, b"")]
+        broken += [(1, 1, None, b"0"), (1, 1, 2, b"00")]
         return rows + [(f"broken/{key}.png", "A", "hot", "cam", START, *rest) for key, rest in enumerate(broken)]
 
     def uploads(self):
@@ -218,7 +220,8 @@ class _Awkward:
     def step_log(self):
         rows = []
         for key in self.ids(400):
-            place = (self.random.choice([1, 1, 2, 3, 4]), self.random.randint(1, 3), self.sometimes("train", "val", "Val"))
+            run_id = self.random.choice([1, 1, 2, 3, 4])
+            place = (run_id, self.random.randint(1, 3), self.sometimes("train", "val", "Val"))
             batch = (self.random.randint(1, 6), self.sometimes(32, 7, 0, -1), self.loss(), self.sometimes(5, None))
             since = timedelta(minutes=5 * self.random.randrange(150), microseconds=self.sometimes(0, 1))
             rows.append((key, *place, *batch, START + since))

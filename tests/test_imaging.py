@@ -14,6 +14,7 @@ from tests.encoders import encode_jpeg, encode_png, png_chunk
 
 thorough = settings(max_examples=300, deadline=None, database=None, derandomize=True)
 sides = st.integers(1, 12)
+row_filters = st.lists(st.integers(0, 4), min_size=1)
 
 
 def lit(*rows: str) -> np.ndarray:
@@ -80,7 +81,7 @@ def test_blending_agrees_with_plain_tiles_at_their_centres_and_hides_their_seams
 
 
 @thorough
-@given(st.sampled_from([(0, 1), (2, 3), (4, 2), (6, 4)]), sides, sides, st.lists(st.integers(0, 4), min_size=1), st.data())
+@given(st.sampled_from([(0, 1), (2, 3), (4, 2), (6, 4)]), sides, sides, row_filters, st.data())
 def test_png_gives_back_the_encoded_pixels(kind, height, width, filters, data):
     colour_type, n_samples = kind
     samples = data.draw(arrays(np.uint8, (height, width, n_samples)))

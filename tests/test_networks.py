@@ -21,8 +21,10 @@ def protobuf(*fields: tuple[int, int | str | bytes]) -> bytes:
     encoded = b""
     for number, value in fields:
         payload = value.encode() if isinstance(value, str) else value
-        is_number = isinstance(payload, int)
-        encoded += varint(8 * number) + varint(payload) if is_number else varint(8 * number + 2) + varint(len(payload)) + payload
+        if isinstance(payload, int):
+            encoded += varint(8 * number) + varint(payload)
+        else:
+            encoded += varint(8 * number + 2) + varint(len(payload)) + payload
     return encoded
 
 
@@ -100,7 +102,7 @@ def test_an_onnx_backbone_sees_each_photo_as_its_head_was_trained(spark, awkward
     for (model_id, path), row in rows.items():
         model = models[model_id]
         assert row["prep"] == model["prep"]
-        assert_allclose(row["logits"], np.array(model["head_weights"]) @ row["features"] + model["head_bias"], atol=1e-9)
+        assert_allclose(row["logits"], np.dot(model["head_weights"], row["features"]) + model["head_bias"], atol=1e-9)
         if model["prep"] != "equalize":
             square = brute.padded(brute.cropped(pictures[path]) if model["prep"] == "crop_pad" else pictures[path])
             means = brute.normalized(brute.resized(square)).mean(axis=(1, 2))
@@ -109,6 +111,7 @@ def test_an_onnx_backbone_sees_each_photo_as_its_head_was_trained(spark, awkward
 
 def test_the_stand_in_backbone_tells_photos_apart(spark, tinted_dir):
     rows = records(networks.grade_photos_with_network(spark, tinted_dir))
-    features, grades = np.array([row["features"] for row in rows]), np.array([int(row["id_code"][3:]) % 5 for row in rows])
+    features = np.array([row["features"] for row in rows])
+    grades = np.array([int(row["id_code"][3:]) % 5 for row in rows])
     means = np.array([features[grades == grade].mean(axis=0) for grade in range(5)])
     assert (((features[:, None] - means) ** 2).sum(axis=2).argmin(axis=1) == grades).mean() > 0.95

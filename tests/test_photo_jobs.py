@@ -115,7 +115,8 @@ def test_jitter_and_blur(spark, data_dir):
     pairs = paired(preprocessing.jitter_blur_photos(spark, data_dir), data_dir)
     for row, picture in pairs:
         assert_allclose(as_picture(row["rgb"], picture), brute.jittered_and_blurred(picture, row), atol=0.501)
-    for draw, low, high in [("brightness", 0.7, 1.3), ("contrast", 0.7, 1.3), ("saturation", 0.8, 1.2), ("sigma", 0.1, 1)]:
+    ranges = {"brightness": (0.7, 1.3), "contrast": (0.7, 1.3), "saturation": (0.8, 1.2), "sigma": (0.1, 1)}
+    for draw, (low, high) in ranges.items():
         assert_uniform([row[draw] for row, _ in pairs], low, high)
     assert len({row["jitter_order"] for row, _ in pairs}) == 6
 
@@ -129,20 +130,29 @@ def test_augmented_tensors_follow_their_draws_and_any_epoch_can_be_made_alone(sp
         row = rows[path, 1]
         resized = brute.resized(brute.padded(brute.cropped(picture)))
         turned = brute.flipped_and_rotated(resized, row["flip_h"], row["flip_v"], row["angle"])
-        assert_allclose(row["pooled"], brute.pooled(brute.normalized(brute.jittered_and_blurred(turned, row))), atol=1e-4)
-    assert_same_rows(preprocessing.augment_training_photos(spark, awkward_dir, first_epoch=2), result.where("epoch = 2"))
+        tensor = brute.normalized(brute.jittered_and_blurred(turned, row))
+        assert_allclose(row["pooled"], brute.pooled(tensor), atol=1e-4)
+    alone = preprocessing.augment_training_photos(spark, awkward_dir, first_epoch=2)
+    assert_same_rows(alone, result.where("epoch = 2"))
+
+
+def test_augmentation_can_turn_further_and_keep_the_colours(spark, awkward_dir):
+    rows = records(preprocessing.augment_training_photos(spark, awkward_dir, max_angle=15, keep_colours=True))
+    assert_uniform([row["angle"] for row in rows], -15, 15)
+    assert {(row["brightness"], row["contrast"], row["saturation"]) for row in rows} == {(1, 1, 1)}
 
 
 def test_a_callers_transform_sees_rgb_pictures(spark, awkward_dir):
-    result = preprocessing.map_photos(spark, awkward_dir, lambda rgb: {"corner": rgb[0, 0].tolist()}, "corner array<int>")
+    result = preprocessing.map_photos(spark, awkward_dir, lambda rgb: {"top": rgb[0, 0].tolist()}, "top array<int>")
     for row, picture in paired(result, awkward_dir):
-        assert row["corner"] == picture[0, 0].tolist()
+        assert row["top"] == picture[0, 0].tolist()
 
 
 def test_the_default_transform_cuts_out_even_a_small_disc(spark, awkward_dir):
     for row, picture in paired(preprocessing.map_photos(spark, awkward_dir), awkward_dir):
         box = brute.crop_box(picture)
-        assert (row["height"], row["width"]) == ((box["box_h"], box["box_w"]) if box["n_regions"] else picture.shape[:2])
+        expected = (box["box_h"], box["box_w"]) if box["n_regions"] else picture.shape[:2]
+        assert (row["height"], row["width"]) == expected
 
 
 def test_heat_maps(spark, data_dir, tmp_path):
@@ -189,7 +199,8 @@ def test_uploads_decode_as_sparks_own_image_source_decodes_them(spark, sample_di
 @pytest.mark.parametrize("job", [files.decode_png_uploads, files.decode_jpeg_uploads])
 def test_damaged_uploads_are_set_aside_and_copies_count_once(spark, awkward_dir, tmp_path, job):
     rows = keyed(job(spark, awkward_dir, str(tmp_path)), "upload_id")
-    assert sorted((row["status"], row["width"]) for row in rows.values()) == [("ok", 12)] * 6 + [("unreadable", None)] * 6
+    outcomes = sorted((row["status"], row["width"]) for row in rows.values())
+    assert outcomes == [("ok", 12)] * 6 + [("unreadable", None)] * 6
     quarantined = keyed(spark.read.parquet(str(tmp_path / "quarantine")), "upload_id")
     assert quarantined.keys() == {key for key, row in rows.items() if row["status"] != "ok"}
     pixels = records(spark.read.parquet(str(tmp_path / "pixels/accepted=true")))

@@ -64,8 +64,9 @@ def test_a_cluster_must_name_its_shared_folder():
 def test_an_imported_store_feeds_the_other_jobs(spark, store, tmp_path):
     tables = str(tmp_path / "tables")
     assert importing.import_store(spark, store, tables).count() == 10
-    assert sorted(read_table(spark, tables, "labels_a").collect()) == [(0, "007", 2), (1, "odd +name%", None), (2, "absent", 3)]
-    assert sorted(read_table(spark, tables, "labels_b").collect()) == [(0, "train", " Eye_1 ", 4), (1, "test", "Eye_2", 7)]
+    labels_a, labels_b = (sorted(read_table(spark, tables, name).collect()) for name in ("labels_a", "labels_b"))
+    assert labels_a == [(0, "007", 2), (1, "odd +name%", None), (2, "absent", 3)]
+    assert labels_b == [(0, "train", " Eye_1 ", 4), (1, "test", "Eye_2", 7)]
     matches = {row.id_code: row.matched_by for row in files.resolve_image_paths(spark, tables).collect()}
     assert matches == {"007": "png", "odd +name%": "png", "absent": "missing", "Eye_1": "jpg", "Eye_2": "png"}
     stats = keyed(shift.photo_stats(spark, tables), "file_path")
@@ -93,7 +94,8 @@ def test_sheets_in_a_folder_apply_in_the_order_of_their_times(spark, tmp_path, e
     sheets = {"A/z.csv": "id_code,diagnosis\nx,1\ny,9\n", "A/a.csv": "diagnosis,id_code\n2,x\n", "A/notes.txt": "x"}
     folder, output = write_files(tmp_path / "sheets", sheets), str(tmp_path / "out")
     lines = labels.ingest_label_sheets(spark, empty_dir, output, sheet_folder=folder)
-    assert sorted(lines.select("sheet_id", "line_no", "status").collect()) == [(1, 2, "ok"), (1, 3, "bad_grade"), (2, 2, "ok")]
+    statuses = sorted(lines.select("sheet_id", "line_no", "status").collect())
+    assert statuses == [(1, 2, "ok"), (1, 3, "bad_grade"), (2, 2, "ok")]
     assert spark.read.parquet(f"{output}/labels/dataset=A").count() == 2
     assert [row.raw_text for row in spark.read.parquet(f"{output}/quarantine").collect()] == ["y,9"]
     assert labels.merge_label_sheets(spark, empty_dir, sheet_folder=folder).collect() == [("A", "x", 2, 2, "inserted")]
@@ -146,6 +148,12 @@ def test_a_rerun_replaces_the_training_set_and_nothing_else(spark, awkward_dir,
     assert (tmp_path / "out/notes.txt").read_text() == "mine"
 
 
+def test_a_table_that_no_job_wrote_is_not_replaced(spark, empty_dir, tmp_path):
+    with pytest.raises(FileExistsError):
+        labels.label_audit(spark, empty_dir, write_files(tmp_path, {"audit/findings.txt": "mine"}))
+    assert (tmp_path / "audit/findings.txt").read_text() == "mine"
+
+
 def test_evaluation_writes_its_reports(spark, awkward_dir, tmp_path):
     comparison = evaluation.evaluate_cross_domain(spark, awkward_dir, str(tmp_path))
     (text,) = (path.read_text() for path in (tmp_path / "comparison_csv").glob("*.csv"))
@@ -162,13 +170,15 @@ def test_evaluation_writes_its_reports(spark, awkward_dir, tmp_path):
 def test_scoring_reports_what_it_could_not_use(spark, awkward_dir, tmp_path):
     scored = scoring.score_features(spark, awkward_dir, str(tmp_path))
     problems = dict(spark.read.parquet(str(tmp_path / "rejected_heads")).collect())
-    assert problems == {8: "no_head", 12: "not_finite", 13: "not_finite"} | dict.fromkeys([6, 7, 9, 10, 11], "wrong_shape")
+    misshapen = dict.fromkeys([6, 7, 9, 10, 11], "wrong_shape")
+    assert problems == {8: "no_head", 12: "not_finite", 13: "not_finite", **misshapen}
     n_rejected = spark.read.parquet(str(tmp_path / "rejected_vectors")).count()
     assert n_rejected + scored.where("model_id = 1").count() == len(read_rows(awkward_dir, "image_features"))
 
 
 def test_every_output_is_decoded_or_quarantined(spark, awkward_dir, tmp_path):
-    decoded = [job(spark, awkward_dir, str(tmp_path / job.__name__)) for job in (scoring.decode_ordinal_outputs, scoring.decode_class_outputs)]
+    jobs = (scoring.decode_ordinal_outputs, scoring.decode_class_outputs)
+    decoded = [job(spark, awkward_dir, str(tmp_path / job.__name__)) for job in jobs]
     quarantine = spark.read.parquet(str(tmp_path / "decode_class_outputs/quarantine"))
     ids = [row.output_id for table in (*decoded, quarantine) for row in table.select("output_id").distinct().collect()]
     assert sorted(ids) == sorted({row["output_id"] for row in read_rows(awkward_dir, "model_outputs")})

@@ -41,6 +41,10 @@ def labelled_vectors(data_dir: str) -> dict[tuple, dict]:
     return found
 
 
+def columns(rows: dict, *names: str) -> list[np.ndarray]:
+    return [np.array([row[name] for row in rows.values()]) for name in names]
+
+
 def sigmoid(logits: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(logits / 2)) / 2
 
@@ -74,7 +78,8 @@ def test_slopes_are_the_derivatives_of_the_cost(loss):
 def test_known_losses():
     logits, targets = np.array([[2, -1, 0.5, -3]]), np.array([[1, 1, 0, 0]])
     assert OrdinalLoss().terms(logits, targets).cost.sum() == pytest.approx(0.615714, abs=1e-6)
-    assert OrdinalLoss(np.array([0.5, 0.5, 1, 1])).terms(logits, targets).cost.sum() == pytest.approx(0.435690, abs=1e-6)
+    weighted = OrdinalLoss(np.array([0.5, 0.5, 1, 1]))
+    assert weighted.terms(logits, targets).cost.sum() == pytest.approx(0.435690, abs=1e-6)
     cost = SoftmaxLoss().terms(np.array([[1, 2, 0, -1, 0.5]]), np.eye(5)[[1]]).cost
     assert cost.sum() == pytest.approx(0.574438, abs=1e-6)
 
@@ -106,7 +111,7 @@ def test_grader_is_about_as_good_as_the_nearest_grade_mean(spark, sample_dir, tm
     assert rows.keys() == labels.keys()
 
     inputs, grades = (np.array([labels[key][name] for key in rows]) for name in ("inputs", "grade"))
-    splits, logits, predicted = (np.array([row[name] for row in rows.values()]) for name in ("split", "logits", "prediction"))
+    splits, logits, predicted = columns(rows, "split", "logits", "prediction")
     train, val = splits == "train", splits == "val"
     assert val.sum() == math.ceil((train | val).sum() / 5)
     assert all(abs((val & (grades == g)).sum() - ((train | val) & (grades == g)).sum() / 5) < 1.5 for g in range(5))
@@ -126,8 +131,9 @@ def test_grader_is_about_as_good_as_the_nearest_grade_mean(spark, sample_dir, tm
     assert spark.read.parquet(str(tmp_path / "quarantine")).count() == n_labels - len(rows)
 
 
-@pytest.mark.parametrize("job", [graders.train_mixup_grader, graders.train_ordinal_grader, heads.adapt_heads_to_external])
-def test_training_resumes_after_a_stop_with_the_same_result(spark, awkward_dir, tmp_path, stop_at_third_checkpoint, job):
+@pytest.mark.usefixtures("stop_at_third_checkpoint")
+@pytest.mark.parametrize("job", [*GRADERS[:2], heads.adapt_heads_to_external])
+def test_training_resumes_after_a_stop_with_the_same_result(spark, awkward_dir, tmp_path, job):
     with pytest.raises(InterruptedError):
         job(spark, awkward_dir, str(tmp_path), epochs=5)
     early = {path: path.stat().st_mtime_ns for path in tmp_path.glob("checkpoints/**/0*.json")}
@@ -149,7 +155,7 @@ def test_neither_held_out_nor_external_rows_move_the_weights(spark, tmp_path):
     vectors = {image: random.normal(image[1] % 5, 2, 32).tolist() for image in images}
 
     def train(folder: str):
-        features = [(n, dataset, f"eye{key}", None, vectors[dataset, key], START) for n, (dataset, key) in enumerate(images)]
+        features = [(n, image[0], f"eye{image[1]}", None, vectors[image], START) for n, image in enumerate(images)]
         data_dir = write_tables(tmp_path / folder, labels_a=labels_a, labels_b=labels_b, image_features=features)
         return graders.train_and_test_across_domains(spark, data_dir, epochs=1)
 
@@ -204,7 +210,8 @@ def test_adaptation_matches_plain_gradient_descent(spark, data_dir, tmp_path):
     expected, final = [], {}
     for model in read_rows(data_dir, "saved_models"):
         rows = model["head_weights"] or []
-        if brute.is_finite_list(model["head_bias"], 4) and [brute.is_finite_list(row, 32) for row in rows] == [True] * 4:
+        sound = [brute.is_finite_list(row, 32) for row in rows] == [True] * 4
+        if sound and brute.is_finite_list(model["head_bias"], 4):
             head = np.column_stack([rows, model["head_bias"]])
             for epoch in range(16):
                 final[model["model_id"]], entry = head, {"model_id": model["model_id"], "epoch": epoch}
@@ -225,7 +232,8 @@ def test_domain_classifier_is_about_as_good_as_the_difference_of_means(spark, sa
     rows = keyed(heads.domain_classifier(spark, sample_dir, str(tmp_path)), "dataset", "id_code")
     assert {key: row["feature_id"] for key, row in rows.items()} == {key: v["feature_id"] for key, v in vectors.items()}
     inputs, in_b = np.array([vectors[key]["features"] for key in rows]), np.array([key[0] == "B" for key in rows])
-    val, scores = np.array([row["split"] == "val" for row in rows.values()]), np.array([r["prob_b"] for r in rows.values()])
+    splits, scores = columns(rows, "split", "prob_b")
+    val = splits == "val"
     assert [(val & side).sum() for side in (in_b, ~in_b)] == [math.ceil(side.sum() / 5) for side in (in_b, ~in_b)]
     direction = inputs[~val & in_b].mean(axis=0) - inputs[~val & ~in_b].mean(axis=0)
     area = brute.auc(scores[val], in_b[val])
