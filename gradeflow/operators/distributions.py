@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gradeflow.functions.numeric import sum_where
 from gradeflow.operators.joins import join_summary
-from gradeflow.sources.storage import materialize
+from gradeflow.storage import materialize
 
 HISTOGRAM_BINS = 30
 

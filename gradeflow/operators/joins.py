@@ -31,7 +31,7 @@ def lookup(
     `how` is 'inner', 'left', 'left_semi' or 'left_anti'. If `rows` are costly to compute, the sketch
     can read `keys_like` instead: something cheaper with about the same keys.
     """
-    spread = min(2 * rows.sparkSession.sparkContext.defaultParallelism, MAX_SPREAD)
+    spread = min(2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_SPREAD)
     key_hash = F.xxhash64(*on)
     keys = (rows if keys_like is None else keys_like).select(key_hash.alias("key"))
     (hot_hashes,) = keys.freqItems(["key"], 1 / spread).first()

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gradeflow.operators.joins import fetch_if_small
-from gradeflow.sources.storage import materialize
+from gradeflow.storage import materialize
 
 # Number of tasks among which `first_rows` shares the candidates of one group.
 PRESELECTIONS = 256

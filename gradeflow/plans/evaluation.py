@@ -1,4 +1,7 @@
-"""Jobs that test the saved ordinal heads on dataset A's held-out split and on dataset B."""
+"""Jobs that test the saved ordinal heads on dataset A's held-out split and on dataset B.
+
+The heads come from the input folder, or from `models_dir`, such as the output folder of a training job.
+"""
 
 from collections.abc import Sequence
 
@@ -6,17 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradeflow.constants import SEED
-from gradeflow.functions.logits import ORDINAL_WIDTH
 from gradeflow.functions.numeric import sum_where
 from gradeflow.operators import confusion
-from gradeflow.operators.heads import attach_vectors, models_with_head, score_with_models
+from gradeflow.operators.heads import attach_vectors, score_with_models
 from gradeflow.operators.labels import B_SPLITS
 from gradeflow.operators.outputs import SLICE_KEY
 from gradeflow.operators.sampling import VAL, stratified_split
 from gradeflow.plans.inputs import accepted, read_labels_a, read_labels_b, reject_where, screen, set_aside
+from gradeflow.sources.models import read_ordinal_models
 from gradeflow.sources.output import OutputFolder
-from gradeflow.sources.storage import materialize
 from gradeflow.sources.tables import read_table
+from gradeflow.storage import materialize
 
 _LABEL_COLUMNS = ("dataset", "split", "row_no", "id_code", "diagnosis")
 
@@ -50,7 +53,12 @@ def _for_every_model(cells: DataFrame, models: DataFrame) -> DataFrame:
 
 
 def evaluate_cross_domain(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, seed: int = SEED
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    models_dir: str | None = None,
+    seed: int = SEED,
 ) -> DataFrame:
     """Compare each ordinal head's sensitivity and precision per grade on A's held-out split and on B's test split.
 
@@ -58,7 +66,7 @@ def evaluate_cross_domain(
     `predictions` (divided by dataset) and `unscored_labels`.
     """
     output = OutputFolder(spark, output_dir, "evaluate_cross_domain")
-    models = models_with_head(read_table(spark, data_dir, "saved_models"), [ORDINAL_WIDTH])
+    models = read_ordinal_models(spark, models_dir or data_dir)
     cells = _score_test_sets(spark, data_dir, output, models, ["test"], seed)
     comparison = output.save(
         "comparison",
@@ -72,7 +80,12 @@ def evaluate_cross_domain(
 
 
 def evaluate_full_external(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, seed: int = SEED
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    models_dir: str | None = None,
+    seed: int = SEED,
 ) -> DataFrame:
     """Sum up how much of its kappa on A's held-out split each ordinal head retains on all of dataset B.
 
@@ -80,7 +93,7 @@ def evaluate_full_external(
     (divided by dataset) and `unscored_labels`.
     """
     output = OutputFolder(spark, output_dir, "evaluate_full_external")
-    models = models_with_head(read_table(spark, data_dir, "saved_models"), [ORDINAL_WIDTH])
+    models = read_ordinal_models(spark, models_dir or data_dir)
     by_split = _score_test_sets(spark, data_dir, output, models, B_SPLITS, seed)
     cells = confusion.count_cells(by_split, SLICE_KEY, "n")
     split_sizes = [sum_where(F.col("split") == split, F.col("n")).alias(f"n_b_{split}") for split in B_SPLITS]

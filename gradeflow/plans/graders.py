@@ -2,7 +2,8 @@
 
 Each holds out a stratified fifth of the usable labels and returns the best model's logits and
 prediction for every one of them. Each writes `predictions`, `epoch_log`, `quarantine`, a checkpoint
-per epoch in `checkpoints`, and `best_model.json`. Run again on the same folder, it resumes.
+per epoch in `checkpoints`, and the best model so far as `best_model.json`. At the end that model
+also becomes the table `saved_models`, for the scoring jobs. Run again on the same folder, a job resumes.
 """
 
 import numpy as np
@@ -14,9 +15,10 @@ from gradeflow.operators import confusion
 from gradeflow.operators.heads import Head, apply_heads, attach_vectors
 from gradeflow.operators.sampling import VAL, stratified_split
 from gradeflow.plans.inputs import accepted, read_labels, read_labels_a, reject_where, screen, set_aside
+from gradeflow.sources.models import NEW_MODEL_ID, save_model
 from gradeflow.sources.output import OutputFolder
-from gradeflow.sources.storage import materialize
 from gradeflow.sources.tables import read_table
+from gradeflow.storage import materialize
 from gradeflow.training.epochs import epoch_log, load_best_model
 from gradeflow.training.graders import Recipe, train_grader
 
@@ -32,7 +34,8 @@ def _train_and_predict(screened: DataFrame, features: DataFrame, recipe: Recipe,
     examples = stratified_split(accepted(matched).where(in_domain), seed=recipe.seed)
     state = train_grader(examples, recipe, output)
 
-    best = Head(model_id=0, coefficients=np.array(load_best_model(output)["coefficients"]))
+    best = Head(NEW_MODEL_ID, np.array(load_best_model(output)["coefficients"]))
+    save_model(output, best, mixup=recipe.mixup)
     external = accepted(matched).where(~in_domain).withColumn("split", F.lit(EXTERNAL))
     everything = examples.select(*external.columns).unionByName(external)
     return output.save(
@@ -65,7 +68,10 @@ def _report_on(predictions: DataFrame, split: str, output: OutputFolder) -> None
 def train_ordinal_grader(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, epochs: int = 10, seed: int = SEED
 ) -> DataFrame:
-    """Train the stage-weighted ordinal grader on labels with an image file, keeping the lowest held-out loss."""
+    """Train the stage-weighted ordinal grader on labels with an image file, keeping the lowest held-out loss.
+
+    Writes predictions, the epoch log, checkpoints and the best model. Run again on the same folder, it resumes.
+    """
     recipe = Recipe(epochs, "val_loss", stage_weighted=True, weight_decay=WEIGHT_DECAY, seed=seed)
     return _train_on_a(spark, data_dir, recipe, OutputFolder(spark, output_dir, "train_ordinal_grader"), need_file=True)
 
@@ -75,7 +81,8 @@ def train_mixup_grader(
 ) -> DataFrame:
     """Train the stage-weighted ordinal grader on balanced batches with mixup, and report its held-out quality.
 
-    Also writes `metrics`, `by_grade`, `classification_report`, `confusion_matrix` and `error_distances`.
+    Writes the outputs of `train_ordinal_grader`, and `metrics`, `by_grade`, `classification_report`,
+    `confusion_matrix` and `error_distances`.
     """
     output = OutputFolder(spark, output_dir, "train_mixup_grader")
     recipe = Recipe(epochs, "val_loss", stage_weighted=True, mixup=True, weight_decay=WEIGHT_DECAY, seed=seed)
@@ -87,7 +94,10 @@ def train_mixup_grader(
 def train_softmax_grader(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, epochs: int = 15, seed: int = SEED
 ) -> DataFrame:
-    """Train the five-class grader with balanced grades, keeping the epoch with the best held-out accuracy."""
+    """Train the five-class grader with balanced grades, keeping the epoch with the best held-out accuracy.
+
+    Writes the same outputs as `train_ordinal_grader`.
+    """
     output = OutputFolder(spark, output_dir, "train_softmax_grader")
     return _train_on_a(spark, data_dir, Recipe(epochs, "val_acc", ordinal=False, seed=seed), output, need_file=False)
 

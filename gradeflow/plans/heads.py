@@ -1,6 +1,5 @@
 """Jobs that fit or adapt linear models on feature vectors."""
 
-from datetime import UTC, datetime
 from functools import reduce
 
 from pyspark.ml.classification import LogisticRegression
@@ -10,18 +9,17 @@ from pyspark.sql import functions as F
 
 from gradeflow.constants import DATASET_A, DATASET_B, IMAGE_KEY, SEED, THRESHOLDS, WEIGHT_DECAY
 from gradeflow.functions.grades import is_grade
-from gradeflow.functions.logits import ORDINAL_WIDTH
 from gradeflow.operators.balance import threshold_weights
 from gradeflow.operators.confusion import in_dataset
 from gradeflow.operators.distributions import roc_summary
-from gradeflow.operators.heads import Head, attach_vectors, head_pages, latest_vectors, models_with_head, usable_vectors
+from gradeflow.operators.heads import Head, attach_vectors, head_pages, latest_vectors, usable_vectors
 from gradeflow.operators.labels import B_SPLITS
 from gradeflow.operators.sampling import TRAIN, VAL, separate_quotas, stratified_split
-from gradeflow.operators.tensors import PAD
 from gradeflow.plans.inputs import accepted, read_labels_b, screen
+from gradeflow.sources.models import NEW_MODEL_ID, read_ordinal_models, save_model
 from gradeflow.sources.output import OutputFolder, small_table
-from gradeflow.sources.storage import materialize
-from gradeflow.sources.tables import SCHEMAS, read_table
+from gradeflow.sources.tables import read_table
+from gradeflow.storage import materialize
 from gradeflow.training.blocks import Blocks
 from gradeflow.training.heads import adapt_heads, fit_to_convergence
 from gradeflow.training.losses import OrdinalLoss
@@ -32,49 +30,47 @@ _HEAD_SCHEMA = "model_id bigint, head_weights array<array<float>>, head_bias arr
 
 
 def fit_ordinal_head(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    *,
-    weight_decay: float = WEIGHT_DECAY,
-    model_id: int = 0,
-    backbone: str = "frozen",
-    prep: str = PAD,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, weight_decay: float = WEIGHT_DECAY
 ) -> DataFrame:
     """Fit the stage-weighted ordinal head to convergence on all of dataset A's graded feature vectors.
 
-    Writes the row per threshold as `fit`, and the head as `saved_models.parquet`, under the given id,
-    backbone and preparation, so that the scoring jobs can read it.
+    Writes its row per threshold as `fit`, and the head as a `saved_models` table for the scoring jobs.
     """
+    output = OutputFolder(spark, output_dir, "fit_ordinal_head")
     vectors = usable_vectors(read_table(spark, data_dir, "image_features"))
     rows = vectors.where(in_dataset(DATASET_A) & is_grade(F.col("true_grade"))).select(
         "feature_id", F.lit(TRAIN).alias("split"), F.col("true_grade").alias("grade"), "features"
     )
     blocks = Blocks(rows, "feature_id")
-    counts, fits, models = blocks.grade_counts(TRAIN), [], []
-    if counts:
-        positive_weights = threshold_weights(counts)
-        coefficients, objectives = fit_to_convergence(blocks, OrdinalLoss(positive_weights), weight_decay)
-        fits = [
-            {
-                "threshold": threshold,
-                "n": sum(counts.values()),
-                "pos_weight": positive_weights[place],
-                "objective": objectives[place],
-                "weights": coefficients[place, :-1],
-                "bias": coefficients[place, -1],
-            }
-            for place, threshold in enumerate(THRESHOLDS)
-        ]
-        recipe = {"model_name": f"{backbone}_{prep}", "backbone": backbone, "prep": prep, "mixup": False}
-        models = [{**Head(model_id, coefficients).to_record(), **recipe, "saved_at": datetime.now(UTC)}]
-    output = OutputFolder(spark, output_dir, "fit_ordinal_head")
-    saved = {"saved_models.parquet": small_table(spark, models, SCHEMAS["saved_models"])}
-    return output.save("fit", small_table(spark, fits, _FIT_SCHEMA), **saved)
+    counts = blocks.grade_counts(TRAIN)
+    if not counts:
+        return output.save("fit", small_table(spark, [], _FIT_SCHEMA))
+
+    positive_weights = threshold_weights(counts)
+    coefficients, objectives = fit_to_convergence(blocks, OrdinalLoss(positive_weights), weight_decay)
+    save_model(output, Head(NEW_MODEL_ID, coefficients))
+    fits = [
+        {
+            "threshold": threshold,
+            "n": sum(counts.values()),
+            "pos_weight": positive_weights[place],
+            "objective": objectives[place],
+            "weights": coefficients[place, :-1],
+            "bias": coefficients[place, -1],
+        }
+        for place, threshold in enumerate(THRESHOLDS)
+    ]
+    return output.save("fit", small_table(spark, fits, _FIT_SCHEMA))
 
 
 def adapt_heads_to_external(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, epochs: int = 15, step_size: float = 1.0
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    models_dir: str | None = None,
+    epochs: int = 15,
+    step_size: float = 1.0,
 ) -> DataFrame:
     """Continue training each saved ordinal head on B's training split, and track what it gains on B's test split.
 
@@ -82,17 +78,18 @@ def adapt_heads_to_external(
     of `saved_models`. Run again on the same folder, it resumes.
     """
     output = OutputFolder(spark, output_dir, "adapt_heads_to_external")
-    models = models_with_head(read_table(spark, data_dir, "saved_models"), [ORDINAL_WIDTH])
+    models = read_ordinal_models(spark, models_dir or data_dir)
     features = read_table(spark, data_dir, "image_features").where(in_dataset(DATASET_B))
     matched = attach_vectors(accepted(screen(read_labels_b(spark, data_dir, B_SPLITS))), features)
     rows = matched.dropna(subset="features").select("row_no", "split", F.col("diagnosis").alias("grade"), "features")
     blocks = Blocks(materialize(rows), "row_no")
 
     logs, heads = [small_table(spark, [], _ADAPTATION_SCHEMA)], [small_table(spark, [], _HEAD_SCHEMA)]
-    for page in head_pages(models) if blocks.grade_counts(TRAIN) else ():
-        adapted, history = adapt_heads(blocks, page, epochs, step_size, output)
-        logs.append(small_table(spark, history, _ADAPTATION_SCHEMA))
-        heads.append(small_table(spark, [head.to_record() for head in adapted], _HEAD_SCHEMA))
+    if blocks.grade_counts(TRAIN):
+        for page in head_pages(models):
+            adapted, history = adapt_heads(blocks, page, epochs, step_size, output)
+            logs.append(small_table(spark, history, _ADAPTATION_SCHEMA))
+            heads.append(small_table(spark, [head.to_record() for head in adapted], _HEAD_SCHEMA))
     adapted_models = (
         models.drop("head_weights", "head_bias")
         .join(reduce(DataFrame.unionByName, heads), "model_id")
@@ -114,7 +111,7 @@ def domain_classifier(
     images = stratified_split(latest_vectors(features), "dataset", "feature_id", seed=seed, quotas=separate_quotas)
     images = images.withColumns({"features": array_to_vector("features"), "label": in_dataset(DATASET_B).cast("int")})
     training = images.where(F.col("split") == TRAIN)
-    if training.where(F.col("split_position") == 0).count() == 2:
+    if training.select("dataset").distinct().count() == 2:
         model = LogisticRegression(regParam=regularization, family="binomial").fit(training)
         images = model.transform(images).withColumn("prob_b", vector_to_array("probability")[1])
     else:

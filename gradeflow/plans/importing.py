@@ -9,7 +9,7 @@ from gradeflow.constants import DATASET_A, DATASET_B
 from gradeflow.operators.labels import A_FOLDER, B_FOLDER, B_SPLITS, IMAGE_FOLDERS
 from gradeflow.sources.folders import list_folder, read_label_csv, read_photo_folder
 from gradeflow.sources.output import OutputFolder
-from gradeflow.sources.storage import join_path
+from gradeflow.storage import join_path
 
 A_LABEL_FILE = "a/train.csv"
 

@@ -15,8 +15,8 @@ from gradeflow.plans.inputs import accepted, read_labels, read_labels_a, read_la
 from gradeflow.sources.folders import read_sheet_folder
 from gradeflow.sources.keyed_table import KeyedTable
 from gradeflow.sources.output import OutputFolder
-from gradeflow.sources.storage import materialize
 from gradeflow.sources.tables import read_table
+from gradeflow.storage import materialize
 
 
 def prepare_training_set(

@@ -18,8 +18,8 @@ from gradeflow.operators.distributions import roc_summary
 from gradeflow.operators.outputs import SLICE_KEY
 from gradeflow.plans.inputs import read_labels_b
 from gradeflow.sources.output import OutputFolder
-from gradeflow.sources.storage import materialize
 from gradeflow.sources.tables import read_table
+from gradeflow.storage import materialize
 
 ALL_DATASETS = "all"
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from gradeflow.constants import DATASET_A, IMAGE_KEY, SEED
 from gradeflow.operators.arrow import use_all_cores
 from gradeflow.operators.confusion import in_dataset
-from gradeflow.operators.heads import models_with_head, score_with_models
+from gradeflow.operators.heads import head_problem, models_with_head, score_with_models
 from gradeflow.operators.joins import lookup
 from gradeflow.operators.photos import PHOTO_KEY, PICTURE_COLUMNS, map_pictures, readable, stored_picture
 from gradeflow.operators.ranking import earliest
@@ -27,11 +27,11 @@ from gradeflow.operators.tensors import (
 )
 from gradeflow.plans.inputs import accepted, read_labels_a, reject_where, screen, set_aside
 from gradeflow.sources.output import OutputFolder
-from gradeflow.sources.storage import SmallFiles, materialize
 from gradeflow.sources.tables import read_table
+from gradeflow.storage import SmallFiles, materialize
 from gradeflow.training.blocks import Sums, tree_sum
 from gradeflow.training.epochs import epoch_log
-from gradeflow.training.finetuning import finetune
+from gradeflow.training.finetuning import Settings, finetune
 from gradeflow.training.networks import PatchNetwork, SavedBackbone, patch_moments
 
 
@@ -45,6 +45,7 @@ def finetune_backbone(
     epochs: int = 5,
     head_rate: float = 0.05,
     filter_rate: float = 0.005,
+    mixup: bool = False,
     seed: int = SEED,
 ) -> DataFrame:
     """Fine-tune the compact image network end to end on augmented dataset A photos, and return its epoch log.
@@ -61,15 +62,9 @@ def finetune_backbone(
     first_photos = earliest(thumbnails, IMAGE_KEY, "file_path").drop("file_path")
     matched = lookup(screen(read_labels_a(spark, data_dir)), first_photos, IMAGE_KEY, "left", spread_by=["row_no"])
     matched = materialize(reject_where(matched, F.col("thumbnail").isNull(), "no_photo"))
-    state = finetune(
-        stratified_split(accepted(matched), seed=seed),
-        output,
-        epochs=epochs,
-        head_rate=head_rate,
-        filter_rate=filter_rate,
-        seed=seed,
-        pretrained=SmallFiles(spark).read_json(pretrained_path) if pretrained_path else None,
-    )
+    pretrained = SmallFiles(spark).read_json(pretrained_path) if pretrained_path else None
+    settings = Settings(head_rate, filter_rate, mixup, seed)
+    state = finetune(stratified_split(accepted(matched), seed=seed), settings, epochs, output, pretrained)
     return output.save("epoch_log", epoch_log(spark, state), quarantine=set_aside(matched))
 
 
@@ -87,11 +82,11 @@ def grade_photos_with_network(
     that the heads were trained on. Without it, a stand-in is pretrained on the photos: its features
     describe them, but grades from heads that never saw those features only serve as a dry run.
 
-    Writes `features`, one row per photo and preparation, and `logits`, one per photo and model.
+    Writes `features` (a row per photo and preparation), `logits` (per photo and model) and `rejected_heads`.
     """
     output = OutputFolder(spark, output_dir, "grade_photos_with_network")
     photos = use_all_cores(readable(read_table(spark, data_dir, "photos")))
-    models = models_with_head(read_table(spark, data_dir, "saved_models"))
+    saved_models = read_table(spark, data_dir, "saved_models")
     if backbone_path:
         backbone = SavedBackbone(backbone_path)
     else:
@@ -103,7 +98,11 @@ def grade_photos_with_network(
 
     views = map_pictures(photos, extract, "views array<struct<prep: string, features: array<float>>>", keep=PHOTO_KEY)
     features = output.save("features", views.select(*PHOTO_KEY, F.inline("views")), "prep")
+
+    models = models_with_head(saved_models)
     prepared_alike = [F.col("prep") == prep for prep in PREPARATIONS]
     scored = [score_with_models(features.where(same), models.where(same), features.columns) for same in prepared_alike]
     columns = ["model_id", *PHOTO_KEY, "prep", "features", "logits", "prediction"]
-    return output.save("logits", reduce(DataFrame.unionByName, scored).select(*columns))
+    reason = F.coalesce(head_problem(), F.when(~F.col("prep").isin(*PREPARATIONS), "unknown_prep"))
+    rejected = saved_models.select("model_id", reason.alias("reason")).dropna()
+    return output.save("logits", reduce(DataFrame.unionByName, scored).select(*columns), rejected_heads=rejected)

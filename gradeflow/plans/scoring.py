@@ -17,12 +17,16 @@ from gradeflow.sources.tables import read_table
 SKETCH_LOG_REGISTERS = 14
 
 
-def score_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def score_features(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, models_dir: str | None = None
+) -> DataFrame:
     """Score every usable feature vector with every sound saved head, and decode the grade.
 
-    Writes `predictions` (divided by dataset), `rejected_heads` and `rejected_vectors`.
+    The heads come from the input folder, or from `models_dir`. Writes `predictions` (divided by
+    dataset), `rejected_heads` and `rejected_vectors`.
     """
-    features, models = read_table(spark, data_dir, "image_features"), read_table(spark, data_dir, "saved_models")
+    features = read_table(spark, data_dir, "image_features")
+    models = read_table(spark, models_dir or data_dir, "saved_models")
     keep = ["feature_id", *IMAGE_KEY]
     scored = heads.score_with_models(heads.usable_vectors(features), heads.models_with_head(models), keep)
     problems = models.select("model_id", heads.head_problem().alias("reason"))

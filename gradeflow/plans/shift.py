@@ -23,8 +23,8 @@ from gradeflow.operators.photos import (
 from gradeflow.operators.ranking import first_rows
 from gradeflow.operators.uploads import UNKNOWN_CAMERA
 from gradeflow.sources.output import OutputFolder, small_table
-from gradeflow.sources.storage import materialize
 from gradeflow.sources.tables import read_table
+from gradeflow.storage import materialize
 
 CONTRAST_BAND = 10
 

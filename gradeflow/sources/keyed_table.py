@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from gradeflow.operators.ranking import latest
 from gradeflow.sources.output import small_table
-from gradeflow.sources.storage import Journal, join_path
+from gradeflow.storage import Journal, join_path
 
 # Readers merge at most this many parts; the commit after that folds them into one.
 MAX_PARTS = 16

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StringType, StructType
 
-from gradeflow.sources.storage import SmallFiles, join_path, shared_folder
+from gradeflow.storage import SmallFiles, join_path, shared_folder
 
 # The folder with a note for each table that was saved.
 _CLAIMS = "_saved"
@@ -20,7 +20,7 @@ _CLAIMS = "_saved"
 def small_table(spark: SparkSession, records: Sequence[dict], schema: str) -> DataFrame:
     """A few records, such as an epoch log, as a DataFrame. Going through Arrow starts no Python worker."""
     struct = StructType.fromDDL(schema)
-    return spark.createDataFrame(pa.Table.from_pylist(list(records), to_arrow_schema(struct)), struct)
+    return spark.createDataFrame(pa.Table.from_pylist(list(records), to_arrow_schema(struct)), struct).coalesce(1)
 
 
 class OutputFolder:
@@ -34,6 +34,7 @@ class OutputFolder:
 
     def __init__(self, spark: SparkSession, path: str | None, job: str):
         self.spark = spark
+        self.job = job
         self.root = path or join_path(shared_folder(spark), "gradeflow", f"{job}-{uuid.uuid4().hex}")
         self._files = SmallFiles(spark) if path else None
 

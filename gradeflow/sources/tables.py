@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from gradeflow.sources.storage import SmallFiles, join_path
+from gradeflow.storage import SmallFiles, join_path
 
 SCHEMAS = {
     "labels_a": "row_no bigint, id_code string, diagnosis int",

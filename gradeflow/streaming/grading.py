@@ -4,15 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradeflow.constants import IMAGE_KEY
-from gradeflow.functions.logits import ORDINAL_WIDTH, prediction
+from gradeflow.functions.logits import prediction
 from gradeflow.functions.times import utc_day
 from gradeflow.operators import confusion, heads, outputs
 from gradeflow.operators.confusion import CELL_KEY
 from gradeflow.operators.outputs import SCORING_KEY, SLICE_KEY
 from gradeflow.operators.ranking import latest
 from gradeflow.sources.keyed_table import KeyedTable
+from gradeflow.sources.models import read_ordinal_models
 from gradeflow.sources.output import OutputFolder
-from gradeflow.sources.tables import read_table, stream_table
+from gradeflow.sources.tables import stream_table
 from gradeflow.streaming.runner import (
     StreamOptions,
     add_counts,
@@ -105,7 +106,7 @@ def stream_grade_images(
     """
     output = OutputFolder(spark, output_dir, "stream_grade_images")
     table = KeyedTable(spark, output.path("grades"), GRADES_SCHEMA, IMAGE_KEY, newest_by=["feature_id"])
-    models = heads.models_with_head(read_table(spark, data_dir, "saved_models"), [ORDINAL_WIDTH])
+    models = read_ordinal_models(spark, data_dir)
     newest = next(heads.head_pages(models.orderBy(F.desc("saved_at"), F.desc("model_id")).limit(1)), None)
 
     def apply(features: DataFrame, batch_id: int) -> None:

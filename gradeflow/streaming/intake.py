@@ -12,8 +12,8 @@ from gradeflow.operators.photos import PHOTO_KEY, measure
 from gradeflow.operators.uploads import count_intake
 from gradeflow.sources.keyed_table import KeyedTable
 from gradeflow.sources.output import OutputFolder
-from gradeflow.sources.storage import SmallFiles
 from gradeflow.sources.tables import read_table, stream_table
+from gradeflow.storage import SmallFiles
 from gradeflow.streaming.runner import StreamOptions, add_counts, append_batch, computed_once, run_stream
 
 INTAKE_SCHEMA = (

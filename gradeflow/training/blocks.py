@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gradeflow.sources.storage import materialize
+from gradeflow.storage import materialize
 
 # Named arrays that can be added up across tasks, such as a loss and its gradient.
 Sums = dict[str, np.ndarray | float]
@@ -58,6 +58,11 @@ def rows_of(block: pa.Table, split: str) -> pa.Table:
     return block.filter(pc.equal(block["split"], split))
 
 
+def random_of(block: pa.Table, seed: int, epoch: int) -> np.random.Generator:
+    """The random numbers of a block in an epoch, the same wherever and however often it is run."""
+    return np.random.default_rng([seed, epoch, block["block_no"][0].as_py()])
+
+
 class Blocks:
     """Rows with a `split` and a `grade`, packed once into Arrow blocks that every epoch reads as they are.
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gradeflow.operators.sampling import TRAIN, VAL
 from gradeflow.sources.output import OutputFolder, small_table
-from gradeflow.sources.storage import Journal, SmallFiles
+from gradeflow.storage import Journal, SmallFiles
 from gradeflow.training.blocks import Sums
 
 # All that the next epoch needs, in types that JSON can hold.
@@ -47,13 +47,8 @@ def run_epochs(
     return state
 
 
-def split_sums(split: str, loss: float, weight: float, n_correct: int, n: int) -> Sums:
-    """A block's part in an epoch's log entry: its summed loss and weight, and its right and total rows."""
-    return {f"{split}_loss": loss, f"{split}_weight": weight, f"{split}_correct": n_correct, f"{split}_n": n}
-
-
 def log_entry(epoch: int, sums: Sums) -> dict:
-    """Loss and accuracy of both splits from their added `split_sums`; None for a split without rows."""
+    """Loss and accuracy of both splits from the added sums of `Examples.assess`; None for a split without rows."""
     entry = {"epoch": epoch}
     for split in (TRAIN, VAL):
         present = bool(sums.get(f"{split}_n"))

@@ -5,7 +5,7 @@ the tasks' weights are then averaged (local SGD; McMahan et al., 2017).
 """
 
 from collections.abc import Iterator
-from dataclasses import asdict
+from dataclasses import asdict, dataclass
 from functools import partial
 
 import numpy as np
@@ -20,8 +20,9 @@ from gradeflow.operators.runs import PlateauSchedule
 from gradeflow.operators.sampling import TRAIN, VAL
 from gradeflow.operators.tensors import augmentation_draws, from_thumbnail, network_input
 from gradeflow.sources.output import OutputFolder
-from gradeflow.training.blocks import Blocks, Sums, add_up, rows_of
-from gradeflow.training.epochs import State, log_entry, record_epoch, run_epochs, split_sums
+from gradeflow.training.blocks import Blocks, Sums, add_up, random_of, rows_of
+from gradeflow.training.epochs import State, log_entry, record_epoch, run_epochs
+from gradeflow.training.examples import Examples
 from gradeflow.training.losses import OrdinalLoss
 from gradeflow.training.networks import PatchNetwork, patch_moments, to_patches
 
@@ -31,6 +32,16 @@ PHOTOS_PER_BLOCK = 128
 _MOMENTUM_DECAY, _SCALE_DECAY, _MIN_SCALE = 0.9, 0.999, 1e-8
 
 
+@dataclass(frozen=True)
+class Settings:
+    """Adam's rates for the new head and for the pretrained filters, whether to use mixup, and the seed."""
+
+    head_rate: float
+    filter_rate: float
+    mixup: bool
+    seed: int
+
+
 class _Adam:
     """Adam (Kingma and Ba, 2015) with weight decay, changing the given arrays in place."""
 
@@ -58,29 +69,31 @@ def _tensors(photos: pa.Table, epoch: int | None = None) -> Iterator[np.ndarray]
 class _Passes:
     """What tasks do with their photos: an epoch of training, or measuring the held-out ones."""
 
-    def __init__(self, counts: dict[str, dict[int, int]], seed: int):
+    def __init__(self, settings: Settings, counts: dict[str, dict[int, int]]):
+        self._settings = settings
         self._loss = OrdinalLoss(threshold_weights(counts[TRAIN]) if counts[TRAIN] else 1.0)
         self._grade_weights = {split: class_weights(by_grade) for split, by_grade in counts.items()}
-        self._seed = seed
 
-    def _batch(self, network: PatchNetwork, photos: pa.Table, split: str, epoch: int | None) -> tuple[Sums, list]:
+    def _examples(self, photos: pa.Table, split: str, epoch: int | None = None) -> Examples:
         patches, grades = np.stack(list(map(to_patches, _tensors(photos, epoch)))), photos["grade"].to_numpy()
-        maps, weights = network.maps(patches), self._grade_weights[split][grades]
-        logits = network.logits(maps)
-        terms = self._loss.terms(logits, self._loss.targets(grades))
-        n_correct = (self._loss.predict(logits) == grades).sum()
-        sums = split_sums(split, weights @ terms.cost.sum(axis=1), weights.sum(), n_correct, len(grades))
-        return sums, network.gradients(patches, maps, terms.slope * weights[:, None] / weights.sum())
+        return Examples(patches, self._loss.targets(grades), grades, self._grade_weights[split][grades])
+
+    def _training_batches(self, block: pa.Table, epoch: int) -> Iterator[Examples]:
+        photos, random = rows_of(block, TRAIN), random_of(block, self._settings.seed, epoch)
+        order = random.permutation(len(photos))
+        for start in range(0, len(order), BATCH_SIZE):
+            batch = self._examples(photos.take(order[start : start + BATCH_SIZE]), TRAIN, epoch)
+            yield batch.mixed(np.arange(len(batch.grades))[None], random) if self._settings.mixup else batch
 
     def train(self, record: dict, rates: list[float], epoch: int, blocks: Iterator[pa.Table]) -> Sums:
         network, measured = PatchNetwork.from_record(record), []
         optimizer = _Adam([network.filters, network.head], rates)
         for block in blocks:
-            photos = rows_of(block, TRAIN)
-            order = np.random.default_rng([self._seed, epoch, block["block_no"][0].as_py()]).permutation(len(photos))
-            for start in range(0, len(order), BATCH_SIZE):
-                sums, gradients = self._batch(network, photos.take(order[start : start + BATCH_SIZE]), TRAIN, epoch)
-                optimizer.step(gradients)
+            for batch in self._training_batches(block, epoch):
+                maps = network.maps(batch.inputs)
+                sums, terms = batch.assess(self._loss, network.logits(maps), TRAIN)
+                slopes = terms.slope * batch.weights[:, None] / batch.weights.sum()
+                optimizer.step(network.gradients(batch.inputs, maps, slopes))
                 measured.append(sums)
         sums = add_up(measured)
         n = sums.get("train_n", 0)
@@ -88,18 +101,14 @@ class _Passes:
 
     def validate(self, network: PatchNetwork, block: pa.Table) -> Sums:
         photos = rows_of(block, VAL)
-        return self._batch(network, photos, VAL, None)[0] if photos else {}
+        if not photos:
+            return {}
+        examples = self._examples(photos, VAL)
+        return examples.assess(self._loss, network.logits(network.maps(examples.inputs)), VAL)[0]
 
 
 def finetune(
-    examples: DataFrame,
-    output: OutputFolder,
-    *,
-    epochs: int,
-    head_rate: float,
-    filter_rate: float,
-    seed: int,
-    pretrained: dict | None = None,
+    examples: DataFrame, settings: Settings, epochs: int, output: OutputFolder, pretrained: dict | None = None
 ) -> State:
     """Train on the thumbnails and `diagnosis` of a `stratified_split`; returns the last checkpoint's state.
 
@@ -108,22 +117,22 @@ def finetune(
     """
     rows = examples.select("row_no", "split", F.col("diagnosis").alias("grade"), "thumbnail_height", "thumbnail")
     all_epochs = F.sequence(F.lit(1), F.lit(epochs))
-    draws = F.transform(all_epochs, lambda epoch: augmentation_draws(Draws(seed, epoch, "row_no")))
+    draws = F.transform(all_epochs, lambda epoch: augmentation_draws(Draws(settings.seed, epoch, "row_no")))
     blocks = Blocks(rows, "row_no", PHOTOS_PER_BLOCK, draws=draws)
     if not blocks.census:
         return {"history": []}
-    passes = _Passes({split: blocks.grade_counts(split) for split in (TRAIN, VAL)}, seed)
+    passes = _Passes(settings, {split: blocks.grade_counts(split) for split in (TRAIN, VAL)})
 
     def start() -> State:
         if pretrained is None:
             network = PatchNetwork.pretrained(blocks.sum(lambda block: patch_moments(_tensors(rows_of(block, TRAIN)))))
         else:
             network = PatchNetwork.from_record(pretrained)
-        return {"network": network.to_record(), "schedule": asdict(PlateauSchedule(head_rate))}
+        return {"network": network.to_record(), "schedule": asdict(PlateauSchedule(rate=1.0))}
 
     def advance(state: State, epoch: int) -> State:
         network, schedule = PatchNetwork.from_record(state["network"]), PlateauSchedule(**state["schedule"])
-        rates = [schedule.rate * filter_rate / head_rate, schedule.rate]
+        rates = [schedule.rate * settings.filter_rate, schedule.rate * settings.head_rate]
         sums = blocks.sum_by_task(partial(passes.train, state["network"], rates, epoch))
         if sums.get("train_n"):
             network = PatchNetwork(sums["filters"] / sums["train_n"], sums["head"] / sums["train_n"])
@@ -132,4 +141,4 @@ def finetune(
         reached = {"network": network.to_record(), "schedule": asdict(schedule)}
         return reached | record_epoch(output, state, entry, reached["network"], "val_loss")
 
-    return run_epochs(output, [head_rate, filter_rate, seed, pretrained, blocks.census], epochs, start, advance)
+    return run_epochs(output, [asdict(settings), pretrained, blocks.census], epochs, start, advance)

@@ -14,14 +14,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gradeflow.constants import BATCH_SIZE, FEATURE_WIDTH, MIXUP_ALPHA, MIXUP_PROBABILITY, SEED
+from gradeflow.constants import FEATURE_WIDTH, SEED
 from gradeflow.operators.arrow import as_matrix
 from gradeflow.operators.balance import class_weights, threshold_weights
 from gradeflow.operators.heads import with_ones
 from gradeflow.operators.sampling import TRAIN, VAL
 from gradeflow.sources.output import OutputFolder
-from gradeflow.training.blocks import Blocks, Sums, rows_of
-from gradeflow.training.epochs import State, log_entry, record_epoch, run_epochs, split_sums
+from gradeflow.training.blocks import Blocks, Sums, random_of, rows_of
+from gradeflow.training.epochs import State, log_entry, record_epoch, run_epochs
+from gradeflow.training.examples import Examples
 from gradeflow.training.losses import OrdinalLoss, SoftmaxLoss, newton_sums, solve_each
 
 # Marquardt damping, in multiples of a feature's own curvature. It slows the fit along directions that
@@ -43,16 +44,6 @@ class Recipe:
     seed: int = SEED
 
 
-def draw_mixed_batches(grades: np.ndarray, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """An epoch of mixup batches with balanced grades: per draw, its row, its partner's row and its own share."""
-    n_batches = math.ceil(len(grades) / BATCH_SIZE)
-    chances = 1 / np.bincount(grades)[grades]
-    drawn = random.choice(len(grades), (n_batches, BATCH_SIZE), p=chances / chances.sum())
-    mixed = random.random(n_batches) < MIXUP_PROBABILITY
-    shares = np.where(mixed, random.beta(MIXUP_ALPHA, MIXUP_ALPHA, n_batches), 1.0)
-    return drawn.ravel(), random.permuted(drawn, axis=1).ravel(), shares.repeat(BATCH_SIZE)
-
-
 @dataclass(frozen=True)
 class Objective:
     """A recipe's loss, with the weights that follow from the grade counts of both splits."""
@@ -76,19 +67,14 @@ class Objective:
             if not rows:
                 continue
             grades = rows["grade"].to_numpy()
-            inputs, targets = with_ones(as_matrix(rows["features"])), self.loss.targets(grades)
-            weights = grade_weights[grades]
+            inputs = with_ones(as_matrix(rows["features"]))
+            examples = Examples(inputs, self.loss.targets(grades), grades, grade_weights[grades])
             if split == TRAIN and self.recipe.mixup:
-                random = np.random.default_rng([self.recipe.seed, epoch, rows["block_no"][0].as_py()])
-                own, other, share = draw_mixed_batches(grades, random)
-                inputs, targets = (v[other] + share[:, None] * (v[own] - v[other]) for v in (inputs, targets))
-                grades, weights = grades[np.where(share > 0.5, own, other)], np.ones(len(own))
-            logits = inputs @ coefficients.T
-            terms = self.loss.terms(logits, targets)
-            n_correct = (self.loss.predict(logits) == grades).sum()
-            sums |= split_sums(split, weights @ terms.cost.sum(axis=1), weights.sum(), n_correct, len(grades))
+                examples = examples.balanced_and_mixed(random_of(block, self.recipe.seed, epoch))
+            assessed, terms = examples.assess(self.loss, examples.inputs @ coefficients.T, split)
+            sums |= assessed
             if split == TRAIN:
-                sums |= newton_sums(inputs, terms, weights)
+                sums |= newton_sums(examples.inputs, terms, examples.weights)
         return sums
 
     def step(self, coefficients: np.ndarray, sums: Sums) -> np.ndarray:

@@ -10,7 +10,7 @@ import numpy as np
 from gradeflow.constants import FEATURE_WIDTH, INPUT_SIDE, THRESHOLDS
 from gradeflow.imaging.geometry import block_means
 from gradeflow.operators.heads import with_ones
-from gradeflow.sources.storage import arrow_location
+from gradeflow.storage import arrow_location
 from gradeflow.training.blocks import Sums, add_up
 
 # The compact network averages 4x4 pixels, and convolves the result on a grid of 7x7 patches.

@@ -87,9 +87,9 @@ def test_finetuning_learns_held_out_grades_and_its_best_model_can_be_run(spark,
 
 
 def test_finetuning_goes_on_from_its_checkpoints_with_the_same_result(spark, awkward_dir, tmp_path):
-    networks.finetune_backbone(spark, awkward_dir, str(tmp_path), epochs=1)
-    resumed = networks.finetune_backbone(spark, awkward_dir, str(tmp_path), epochs=2)
-    assert_same_rows(resumed, networks.finetune_backbone(spark, awkward_dir, epochs=2))
+    networks.finetune_backbone(spark, awkward_dir, str(tmp_path), epochs=1, mixup=True)
+    resumed = networks.finetune_backbone(spark, awkward_dir, str(tmp_path), epochs=2, mixup=True)
+    assert_same_rows(resumed, networks.finetune_backbone(spark, awkward_dir, epochs=2, mixup=True))
 
 
 def test_an_onnx_backbone_sees_each_photo_as_its_head_was_trained(spark, awkward_dir, tmp_path):

@@ -13,8 +13,8 @@ from gradeflow.plans import evaluation, files, importing, labels, metrics, scori
 from gradeflow.sources import keyed_table
 from gradeflow.sources.folders import list_folder, read_label_csv
 from gradeflow.sources.keyed_table import KeyedTable
-from gradeflow.sources.storage import shared_folder
 from gradeflow.sources.tables import MissingColumnError, read_table
+from gradeflow.storage import shared_folder
 from tests.compare import assert_same_rows, keyed, records, run_sql, sql_of
 from tests.encoders import encode_jpeg, encode_png
 from tests.tables import BYTE_ORDER_MARK, START, as_arrow, awkward_tables, read_rows, write_tables

@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from gradeflow.jobs import JOBS
 from gradeflow.sources import keyed_table
-from gradeflow.sources.storage import Journal
+from gradeflow.storage import Journal
 from gradeflow.streaming.runner import StreamOptions
 from tests.compare import assert_same_rows, keyed, run_sql, sql_of
 from tests.tables import START, as_arrow, awkward_tables

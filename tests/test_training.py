@@ -9,12 +9,12 @@ import pytest
 from numpy.testing import assert_allclose
 
 from gradeflow.operators.heads import head_pages, models_with_head
-from gradeflow.plans import graders, heads
-from gradeflow.sources.storage import Journal
+from gradeflow.plans import evaluation, graders, heads
 from gradeflow.sources.tables import read_table
+from gradeflow.storage import Journal
 from gradeflow.training import blocks
 from gradeflow.training.epochs import CheckpointMismatchError
-from gradeflow.training.graders import draw_mixed_batches
+from gradeflow.training.examples import Examples
 from gradeflow.training.losses import OrdinalLoss, SoftmaxLoss
 from tests import brute
 from tests.compare import assert_same_rows, keyed, records
@@ -86,11 +86,15 @@ def test_known_losses():
 
 def test_mixup_batches_balance_grades_and_mix_half_of_the_time():
     grades = np.repeat([0, 1, 4], [30_000, 1990, 10])
-    own, partners, shares = (draws.reshape(-1, 32) for draws in draw_mixed_batches(grades, np.random.default_rng(0)))
-    assert_allclose(np.bincount(grades[own].ravel()) / own.size, [1 / 3, 1 / 3, 0, 0, 1 / 3], atol=0.01)
-    assert np.array_equal(np.sort(own), np.sort(partners))
-    assert not np.ptp(shares, axis=1).any()
-    assert (shares < 1).mean() == pytest.approx(0.5, abs=0.05)
+    one_hot = np.eye(5)[grades]
+    mixed = Examples(2 * one_hot, one_hot, grades, grades).balanced_and_mixed(np.random.default_rng(0))
+    assert_allclose(mixed.targets.mean(axis=0), [1 / 3, 1 / 3, 0, 0, 1 / 3], atol=0.01)
+    assert_allclose(mixed.inputs, 2 * mixed.targets)
+    assert_allclose(mixed.weights, 1)
+    assert np.array_equal(mixed.grades, mixed.targets.argmax(axis=1))
+    batches = mixed.targets.reshape(-1, 32, 5)
+    assert_allclose(batches.sum(axis=1), np.rint(batches.sum(axis=1)), atol=1e-9)
+    assert (batches % 1).any(axis=(1, 2)).mean() == pytest.approx(0.5, abs=0.05)
 
 
 def test_sums_of_many_tasks_are_added_level_by_level(spark, monkeypatch):
@@ -141,6 +145,14 @@ def test_training_resumes_after_a_stop_with_the_same_result(spark, awkward_dir,
     assert len(early) == 2 and all(path.stat().st_mtime_ns == written for path, written in early.items())
 
 
+def test_a_trained_grader_can_be_evaluated_from_its_output_folder(spark, awkward_dir, tmp_path):
+    predictions = graders.train_and_test_across_domains(spark, awkward_dir, str(tmp_path), epochs=2)
+    (summary,) = records(evaluation.evaluate_full_external(spark, awkward_dir, models_dir=str(tmp_path)))
+    tested = {key for key, label in labelled_vectors(awkward_dir).items() if label["split"] in ("train", "test")}
+    rows = {key: row for key, row in keyed(predictions, "dataset", "row_no").items() if key in tested}
+    assert summary["qwk_b"] == pytest.approx(brute.kappa(*columns(rows, "diagnosis", "prediction")))
+
+
 def test_checkpoints_of_other_data_are_refused(spark, awkward_dir, tmp_path):
     graders.train_softmax_grader(spark, awkward_dir, str(tmp_path / "out"), epochs=1)
     with pytest.raises(CheckpointMismatchError):
