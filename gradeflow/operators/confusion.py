@@ -56,6 +56,11 @@ def kappa(where: Column | None = None) -> Column:
     return quadratic_kappa(F.col("true_grade"), F.col("prediction"), _count(where))
 
 
+def count_matrix(truth: np.ndarray, predicted: np.ndarray, counts: np.ndarray | None = None) -> np.ndarray:
+    """The 5x5 confusion matrix of the rows at hand in a task. With `counts`, a row stands for that many."""
+    return np.bincount(truth * len(GRADES) + predicted, counts, len(GRADES) ** 2).reshape(len(GRADES), -1)
+
+
 def matrix_kappa(matrices: np.ndarray) -> np.ndarray:
     """Quadratic weighted kappa of any stack of 5x5 count matrices; NaN where it is undefined."""
     counts = np.asarray(matrices, dtype=np.float64)

@@ -5,7 +5,7 @@ summary of fixed size per model.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -14,10 +14,10 @@ from numpy.polynomial import Chebyshev
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gradeflow.constants import DATASET_A, DATASET_B, GRADES
+from gradeflow.constants import DATASET_A, DATASET_B
 from gradeflow.functions.logits import ORDINAL_WIDTH, class_prediction
 from gradeflow.operators.arrow import as_matrix
-from gradeflow.operators.confusion import matrix_kappa
+from gradeflow.operators.confusion import count_matrix, matrix_kappa
 
 # The cutoffs to try run from -CUTOFF_STEPS to +CUTOFF_STEPS times CUTOFF_STEP.
 CUTOFF_STEP = 0.5
@@ -39,16 +39,10 @@ def _level(logit: Column) -> Column:
     return F.ceil(steps).cast("tinyint")
 
 
-def _kappa_at(cells: pd.DataFrame):
+def _kappa_at(cells: pd.DataFrame) -> Callable[[list[int]], float]:
     """The function from four cutoffs, given in steps, to the kappa of these cells."""
-    levels, counts = cells[_LEVELS].to_numpy(), cells["n"].to_numpy()
-    row_starts = cells["true_grade"].to_numpy() * len(GRADES)
-
-    def kappa(cutoffs: list[int]) -> float:
-        matrix = np.bincount(row_starts + (levels > cutoffs).sum(axis=1), counts, len(GRADES) ** 2)
-        return float(matrix_kappa(matrix.reshape(len(GRADES), -1)))
-
-    return kappa
+    truth, levels, counts = cells["true_grade"].to_numpy(), cells[_LEVELS].to_numpy(), cells["n"].to_numpy()
+    return lambda cutoffs: float(matrix_kappa(count_matrix(truth, (levels > cutoffs).sum(axis=1), counts)))
 
 
 def _search_cutoffs(cells: pd.DataFrame) -> pd.DataFrame:
@@ -132,7 +126,7 @@ def _probe_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             yield pa.record_batch({**columns, "probe": np.arange(_PROBES), **_probe(logits[rows], grades[rows])})
 
 
-def _mean_curve(probes: pd.DataFrame, measure: str):
+def _mean_curve(probes: pd.DataFrame, measure: str) -> Callable[[float], float]:
     """The mean of a measure as a function of the log temperature; exact at the probed points."""
     means = (probes[measure] / probes["n"]).to_numpy()
     probed, between = dict(zip(_LOG_TEMPERATURES, means)), Chebyshev.fit(_LOG_TEMPERATURES, means, _PROBES - 1)

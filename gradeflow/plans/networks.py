@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from gradeflow.constants import DATASET_A, IMAGE_KEY, SEED
 from gradeflow.operators.arrow import use_all_cores
 from gradeflow.operators.confusion import in_dataset
-from gradeflow.operators.heads import head_problem, models_with_head, score_with_models
+from gradeflow.operators.heads import Head, head_problem, models_with_head, score_with_models
 from gradeflow.operators.joins import lookup
 from gradeflow.operators.photos import PHOTO_KEY, PICTURE_COLUMNS, map_pictures, readable, stored_picture
 from gradeflow.operators.ranking import earliest
@@ -26,11 +26,12 @@ from gradeflow.operators.tensors import (
     to_thumbnail,
 )
 from gradeflow.plans.inputs import accepted, read_labels_a, reject_where, screen, set_aside
+from gradeflow.sources.models import NEW_MODEL_ID, save_model
 from gradeflow.sources.output import OutputFolder
 from gradeflow.sources.tables import read_table
 from gradeflow.storage import SmallFiles, materialize
 from gradeflow.training.blocks import Sums, tree_sum
-from gradeflow.training.epochs import epoch_log
+from gradeflow.training.epochs import BEST_MODEL_FILE, epoch_log, load_best_model
 from gradeflow.training.finetuning import Settings, finetune
 from gradeflow.training.networks import PatchNetwork, SavedBackbone, patch_moments
 
@@ -51,8 +52,9 @@ def finetune_backbone(
     """Fine-tune the compact image network end to end on augmented dataset A photos, and return its epoch log.
 
     It starts from the saved model at `pretrained_path`, or else from filters learned on the training
-    photos without labels. Writes `epoch_log`, `quarantine`, `checkpoints` and `best_model.json`, which
-    `grade_photos_with_network` can run. Run again on the same folder, it resumes.
+    photos without labels. Writes `epoch_log`, `quarantine`, `checkpoints`, and the best model as
+    `best_model.json` and `saved_models`, which `grade_photos_with_network` can run. Run again on the
+    same folder, it resumes.
     """
     output = OutputFolder(spark, output_dir, "finetune_backbone")
     photos = use_all_cores(readable(read_table(spark, data_dir, "photos")).where(in_dataset(DATASET_A)))
@@ -65,6 +67,9 @@ def finetune_backbone(
     pretrained = SmallFiles(spark).read_json(pretrained_path) if pretrained_path else None
     settings = Settings(head_rate, filter_rate, mixup, seed)
     state = finetune(stratified_split(accepted(matched), seed=seed), settings, epochs, output, pretrained)
+    if state["history"]:
+        head = Head(NEW_MODEL_ID, np.array(load_best_model(output)["head"]))
+        save_model(output, head, backbone=output.path(BEST_MODEL_FILE), prep=prep, mixup=mixup)
     return output.save("epoch_log", epoch_log(spark, state), quarantine=set_aside(matched))
 
 
@@ -74,19 +79,25 @@ def _photo_moments(batches: Iterator[pa.RecordBatch]) -> Sums:
 
 
 def grade_photos_with_network(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, backbone_path: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    backbone_path: str | None = None,
+    models_dir: str | None = None,
 ) -> DataFrame:
     """Run a backbone over all readable photos, and grade them with every saved head under the head's own preparation.
 
     `backbone_path` is an ONNX export or a model saved by `finetune_backbone`, and should be the network
-    that the heads were trained on. Without it, a stand-in is pretrained on the photos: its features
-    describe them, but grades from heads that never saw those features only serve as a dry run.
+    that the heads, from the input folder or `models_dir`, were trained on. Without it, a stand-in is
+    pretrained on the photos. Its features describe them, but grades from heads that never saw those
+    features only serve as a dry run.
 
     Writes `features` (a row per photo and preparation), `logits` (per photo and model) and `rejected_heads`.
     """
     output = OutputFolder(spark, output_dir, "grade_photos_with_network")
     photos = use_all_cores(readable(read_table(spark, data_dir, "photos")))
-    saved_models = read_table(spark, data_dir, "saved_models")
+    saved_models = read_table(spark, models_dir or data_dir, "saved_models")
     if backbone_path:
         backbone = SavedBackbone(backbone_path)
     else:

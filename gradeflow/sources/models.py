@@ -12,7 +12,7 @@ from gradeflow.sources.tables import SCHEMAS, read_table
 # The id of a freshly trained model, until it is entered into a registry with others.
 NEW_MODEL_ID = 0
 
-# A head is trained on feature vectors, which do not tell their backbone or photo preparation.
+# Feature vectors do not tell which backbone and photo preparation they come from.
 UNKNOWN = "unknown"
 
 
@@ -21,8 +21,10 @@ def read_ordinal_models(spark: SparkSession, folder: str) -> DataFrame:
     return models_with_head(read_table(spark, folder, "saved_models"), [ORDINAL_WIDTH])
 
 
-def save_model(output: OutputFolder, head: Head, *, mixup: bool = False) -> None:
+def save_model(
+    output: OutputFolder, head: Head, *, backbone: str = UNKNOWN, prep: str = UNKNOWN, mixup: bool = False
+) -> None:
     """Write a head as a `saved_models` table, named after its job. The output folder then serves as a `models_dir`."""
-    recipe = {"model_name": output.job, "backbone": UNKNOWN, "prep": UNKNOWN, "mixup": mixup}
+    recipe = {"model_name": output.job, "backbone": backbone, "prep": prep, "mixup": mixup}
     record = {**head.to_record(), **recipe, "saved_at": datetime.now(UTC)}
     output.save("saved_models.parquet", small_table(output.spark, [record], SCHEMAS["saved_models"]))

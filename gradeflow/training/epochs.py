@@ -1,11 +1,13 @@
 """The epoch loop: a checkpoint after each epoch, resuming from the last one, and the best model so far."""
 
 import json
+import math
 from collections.abc import Callable
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gradeflow.operators.confusion import matrix_kappa
 from gradeflow.operators.sampling import TRAIN, VAL
 from gradeflow.sources.output import OutputFolder, small_table
 from gradeflow.storage import Journal, SmallFiles
@@ -15,7 +17,10 @@ from gradeflow.training.blocks import Sums
 State = dict[str, Any]
 
 BEST_MODEL_FILE = "best_model.json"
-EPOCH_LOG_SCHEMA = "epoch int, train_loss double, train_acc double, val_loss double, val_acc double, improved boolean"
+EPOCH_LOG_SCHEMA = (
+    "epoch int, train_loss double, train_acc double, train_qwk double, val_loss double, val_acc double, "
+    "val_qwk double, improved boolean"
+)
 
 
 class CheckpointMismatchError(RuntimeError):
@@ -48,12 +53,16 @@ def run_epochs(
 
 
 def log_entry(epoch: int, sums: Sums) -> dict:
-    """Loss and accuracy of both splits from the added sums of `Examples.assess`; None for a split without rows."""
+    """Loss, accuracy and kappa of both splits from the added sums of `Examples.assess`; None where undefined."""
     entry = {"epoch": epoch}
     for split in (TRAIN, VAL):
-        present = bool(sums.get(f"{split}_n"))
-        entry[f"{split}_loss"] = float(sums[f"{split}_loss"] / sums[f"{split}_weight"]) if present else None
-        entry[f"{split}_acc"] = float(sums[f"{split}_correct"] / sums[f"{split}_n"]) if present else None
+        loss = accuracy = kappa = math.nan
+        if f"{split}_n" in sums:
+            matrix = sums[f"{split}_confusion"]
+            loss = sums[f"{split}_loss"] / sums[f"{split}_weight"]
+            accuracy, kappa = matrix.trace() / matrix.sum(), matrix_kappa(matrix)
+        for name, value in (("loss", loss), ("acc", accuracy), ("qwk", kappa)):
+            entry[f"{split}_{name}"] = None if math.isnan(value) else float(value)
     return entry
 
 

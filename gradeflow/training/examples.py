@@ -6,6 +6,7 @@ from dataclasses import dataclass, replace
 import numpy as np
 
 from gradeflow.constants import BATCH_SIZE, MIXUP_ALPHA, MIXUP_PROBABILITY
+from gradeflow.operators.confusion import count_matrix
 from gradeflow.training.blocks import Sums
 from gradeflow.training.losses import OrdinalLoss, SoftmaxLoss, Terms
 
@@ -39,12 +40,12 @@ class Examples:
         return replace(self, weights=np.ones(n_rows)).mixed(batches, random)
 
     def assess(self, loss: OrdinalLoss | SoftmaxLoss, logits: np.ndarray, split: str) -> tuple[Sums, Terms]:
-        """These rows' part in a split's loss and accuracy, and the terms of that loss."""
+        """These rows' part in a split's loss and confusion matrix, and the terms of that loss."""
         terms = loss.terms(logits, self.targets)
         sums = {
             f"{split}_loss": self.weights @ terms.cost.sum(axis=1),
             f"{split}_weight": self.weights.sum(),
-            f"{split}_correct": (loss.predict(logits) == self.grades).sum(),
+            f"{split}_confusion": count_matrix(self.grades, loss.predict(logits)),
             f"{split}_n": len(self.grades),
         }
         return sums, terms

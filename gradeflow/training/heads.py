@@ -7,10 +7,11 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 
-from gradeflow.constants import FEATURE_WIDTH, GRADES
+from gradeflow.constants import FEATURE_WIDTH
 from gradeflow.operators.arrow import as_matrix
-from gradeflow.operators.confusion import matrix_kappa
+from gradeflow.operators.confusion import count_matrix, matrix_kappa
 from gradeflow.operators.heads import Head, with_ones
+from gradeflow.operators.labels import B_SPLITS
 from gradeflow.sources.output import OutputFolder
 from gradeflow.training.blocks import Blocks, Sums, rows_of
 from gradeflow.training.epochs import State, run_epochs
@@ -53,25 +54,20 @@ def fit_to_convergence(blocks: Blocks, loss: OrdinalLoss, weight_decay: float) -
 
 
 def _adaptation_sums(coefficients: np.ndarray, block: pa.Table) -> Sums:
-    """Per head: loss on both splits, gradient on the training rows, and confusion counts on the test rows."""
+    """Per split of dataset B: its number of rows, and each head's summed loss, gradient and confusion matrix."""
     loss, sums = OrdinalLoss(), {}
-    for split in ("train", "test"):
+    for split in B_SPLITS:
         rows = rows_of(block, split)
         if not rows:
             continue
         inputs, grades = with_ones(as_matrix(rows["features"])), rows["grade"].to_numpy()
-        targets, costs, details = loss.targets(grades), [], []
+        targets, per_head = loss.targets(grades), []
         for head in coefficients:
             logits = inputs @ head.T
             terms = loss.terms(logits, targets)
-            costs.append(terms.cost.sum())
-            if split == "train":
-                details.append(terms.slope.T @ inputs)
-            else:
-                cells = np.bincount(grades * len(GRADES) + loss.predict(logits), minlength=len(GRADES) ** 2)
-                details.append(cells.reshape(len(GRADES), -1))
-        detail = "gradient" if split == "train" else "confusion"
-        sums |= {f"{split}_n": len(grades), f"{split}_loss": np.array(costs), detail: np.stack(details)}
+            per_head.append((terms.cost.sum(), terms.slope.T @ inputs, count_matrix(grades, loss.predict(logits))))
+        sums[f"{split}_n"] = len(grades)
+        sums[f"{split}_loss"], sums[f"{split}_gradient"], sums[f"{split}_confusion"] = map(np.stack, zip(*per_head))
     return sums
 
 
@@ -87,13 +83,14 @@ def adapt_heads(
         sums = blocks.sum(partial(_adaptation_sums, coefficients))
         measures = {"train_loss": sums["train_loss"] / sums["train_n"]}
         if "test_n" in sums:
-            measures |= {"test_loss": sums["test_loss"] / sums["test_n"], "test_qwk": matrix_kappa(sums["confusion"])}
+            measures["test_loss"] = sums["test_loss"] / sums["test_n"]
+            measures["test_qwk"] = matrix_kappa(sums["test_confusion"])
         entries = [
             {"model_id": head.model_id, "epoch": epoch}
             | {name: float(values[place]) for name, values in measures.items() if not np.isnan(values[place])}
             for place, head in enumerate(heads)
         ]
-        gradient = sums["gradient"] / sums["train_n"]
+        gradient = sums["train_gradient"] / sums["train_n"]
         return {"coefficients": coefficients.tolist(), "gradient": gradient.tolist(), "history": history + entries}
 
     def advance(state: State, epoch: int) -> State:

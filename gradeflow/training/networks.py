@@ -13,12 +13,17 @@ from gradeflow.operators.heads import with_ones
 from gradeflow.storage import arrow_location
 from gradeflow.training.blocks import Sums, add_up
 
-# The compact network averages 4x4 pixels, and convolves the result on a grid of 7x7 patches.
+# The compact network averages 4x4 pixels, and convolves the result on a grid of 14x14 patches.
 STEM_POOLING = 4
-GRID = 7
+GRID = 14
+N_FILTERS = FEATURE_WIDTH // 2
 _PATCH_SIDE = INPUT_SIDE // STEM_POOLING // GRID
 _PATCH_VALUES = 3 * _PATCH_SIDE**2
 
+# Which patches lie well inside a disc that fills the photo.
+_OFFSETS = (np.arange(GRID) + 0.5) / GRID - 0.5
+_IS_INNER = (np.hypot.outer(_OFFSETS, _OFFSETS) < 0.4).reshape(-1, 1)
+
 # Pretraining does not amplify a direction in which patches vary less than this.
 _MIN_VARIANCE = 0.1
 
@@ -34,10 +39,17 @@ def patch_moments(tensors: Iterable[np.ndarray]) -> Sums:
     return add_up({"moments": patches.T @ patches} for patches in map(to_patches, tensors))
 
 
+def _pool(maps: np.ndarray) -> np.ndarray:
+    return np.concatenate([maps.mean(axis=-2), (maps * _IS_INNER).max(axis=-2)], axis=-1)
+
+
 @dataclass(frozen=True)
 class PatchNetwork:
-    """One strided convolution with ReLU, global average pooling, and an ordinal head.
+    """One strided convolution with ReLU, global pooling, and an ordinal head.
 
+    Each filter gives two features: its mean over the photo, which sees overall colour, and its
+    maximum, which sees a lesion that covers only a patch or two. The maximum leaves out the outer
+    patches, where the rim of the disc and the corners left by rotation would always win.
     `filters` and `head` have one row per output, with its bias last.
     """
 
@@ -53,7 +65,7 @@ class PatchNetwork:
         moments = sums.get("moments", np.eye(_PATCH_VALUES + 1))
         mean = moments[-1, :-1] / moments[-1, -1]
         variances, directions = np.linalg.eigh(moments[:-1, :-1] / moments[-1, -1] - np.outer(mean, mean))
-        leading = (directions / np.sqrt(variances + _MIN_VARIANCE)).T[::-1][: FEATURE_WIDTH // 2]
+        leading = (directions / np.sqrt(variances + _MIN_VARIANCE)).T[::-1][: N_FILTERS // 2]
         # An eigenvector's sign is arbitrary; settling it makes the order of the features repeatable.
         leading *= np.copysign(1, leading @ np.sqrt(np.arange(_PATCH_VALUES)))[:, None]
         centred = np.column_stack([leading, -leading @ mean])
@@ -74,16 +86,18 @@ class PatchNetwork:
 
     def features(self, tensor: np.ndarray) -> np.ndarray:
         """The feature vector of one network input."""
-        return self.maps(to_patches(tensor)).mean(axis=0)
+        return _pool(self.maps(to_patches(tensor)))
 
     def logits(self, maps: np.ndarray) -> np.ndarray:
         """The logits of a batch of images, from their `maps`."""
-        return with_ones(maps.mean(axis=1)) @ self.head.T
+        return with_ones(_pool(maps)) @ self.head.T
 
     def gradients(self, patches: np.ndarray, maps: np.ndarray, slopes: np.ndarray) -> list[np.ndarray]:
         """The gradients of filters and head for a batch, given the loss's derivative by each logit."""
-        by_activation = (slopes @ self.head[:, :-1])[:, None, :] * (maps > 0) / GRID**2
-        return [np.tensordot(by_activation, patches, axes=([0, 1], [0, 1])), slopes.T @ with_ones(maps.mean(axis=1))]
+        by_mean, by_maximum = np.split((slopes @ self.head[:, :-1])[:, None], 2, axis=-1)
+        is_maximum = _IS_INNER & (np.arange(GRID**2)[:, None] == (maps * _IS_INNER).argmax(axis=1, keepdims=True))
+        by_activation = (by_mean / GRID**2 + by_maximum * is_maximum) * (maps > 0)
+        return [np.tensordot(by_activation, patches, axes=([0, 1], [0, 1])), slopes.T @ with_ones(_pool(maps))]
 
 
 class SavedBackbone:

@@ -49,7 +49,7 @@ def empty_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.fixture(params=["sample_dir", "awkward_dir"])
+@pytest.fixture(params=[pytest.param("sample_dir", marks=pytest.mark.exhaustive), "awkward_dir"])
 def data_dir(request) -> str:
     """Each of the two filled sets of tables in turn."""
     return request.getfixturevalue(request.param)

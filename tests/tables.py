@@ -125,7 +125,8 @@ class _Awkward:
             ("", "{id},{grade}"),
         ]
         texts = [None, "", "id_code,diagnosis\n", "id_code", *(sheet(*layout) for layout in layouts * 4)]
-        return [(key, self.random.choice(["A", "B", "", "a/1"]), self.instant(), text) for key, text in enumerate(texts)]
+        datasets = ["A", "B", "", "a/1"]
+        return [(key, self.random.choice(datasets), self.instant(), text) for key, text in enumerate(texts)]
 
     def file_listing(self):
         paths = ["top.pth", "checkpoints/x/best.pth", "checkpoints/a.PTH", "checkpoints/a.pth.tmp", "a/images/.png"]
@@ -150,9 +151,9 @@ class _Awkward:
 
         rows = [described(f"p/{number}.png", self.picture()) for number in range(70)]
         rows.append(described("p/large.png", self.numbers.integers(0, 256, (30, 250, 3))))
-        broken = [(-1, -1, -1, b""), (None, 2, 3, bytes(6)), (2, 2, 3, None), (2, 2, 3, bytes(11))]
+        broken = [(-1, -1, -1, b""), (None, 2, 3, bytes(6)), (2, 2, 3, None)]
         broken += [(0, 5, 3, b""), (-1, -1, 3, bytes(3)), (2**16, 2**16, 1, b"")]
-        broken += [(1, 1, None, b"0"), (1, 1, 2, b"00")]
+        broken += [(2, 2, 3, bytes(11)), (1, 1, None, b"0"), (1, 1, 2, b"00")]
         return rows + [(f"broken/{key}.png", "A", "hot", "cam", START, *rest) for key, rest in enumerate(broken)]
 
     def uploads(self):

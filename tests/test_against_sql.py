@@ -15,6 +15,7 @@ def test_job_matches_its_sql(spark, data_dir, name):
     assert_same_rows(JOBS[name](spark, data_dir), expected)
 
 
+@pytest.mark.exhaustive
 @pytest.mark.parametrize("name", STATED_JOBS)
 def test_job_matches_its_sql_on_empty_tables(spark, empty_dir, name):
     assert_same_rows(JOBS[name](spark, empty_dir), run_sql(sql_of(name), empty_dir))

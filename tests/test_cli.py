@@ -14,6 +14,7 @@ def test_every_job_explains_itself(capsys, name):
     assert JOBS[name].__doc__.split()[0] in capsys.readouterr().out
 
 
+@pytest.mark.exhaustive
 @pytest.mark.parametrize("name", [name for name in JOBS if not sql_of(name) and name != "import_store"])
 def test_jobs_without_sql_give_no_rows_for_empty_tables(spark, empty_dir, name):
     assert JOBS[name](spark, empty_dir).isEmpty()

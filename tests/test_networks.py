@@ -1,6 +1,8 @@
 """Fine-tuning the compact network, and running saved networks over photos."""
 
 import json
+import os
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -59,8 +61,8 @@ def tinted_dir(tmp_path_factory) -> str:
 
 def test_gradients_are_the_derivatives_of_the_loss():
     random, loss = np.random.default_rng(0), OrdinalLoss()
-    network = PatchNetwork(random.normal(size=(32, 193)) / 10, random.normal(size=(4, 33)))
-    patches, targets = random.normal(size=(3, 49, 193)), loss.targets(np.array([0, 2, 4]))
+    network = PatchNetwork(random.normal(size=(16, 49)) / 10, random.normal(size=(4, 33)))
+    patches, targets = random.normal(size=(3, 196, 49)), loss.targets(np.array([0, 2, 4]))
     maps = network.maps(patches)
     gradients = network.gradients(patches, maps, loss.terms(network.logits(maps), targets).slope)
     nudges = [1e-7 * random.normal(size=gradient.shape) for gradient in gradients]
@@ -80,10 +82,15 @@ def test_finetuning_learns_held_out_grades_and_its_best_model_can_be_run(spark,
     quarantined = records(spark.read.parquet(str(tmp_path / "quarantine")))
     assert sorted(row["reason"] for row in quarantined) == ["bad_grade", "no_photo"]
 
-    result = networks.grade_photos_with_network(spark, tinted_dir, backbone_path=str(tmp_path / "best_model.json"))
-    rows = records(result)
-    predicted = [(np.array(best["head"]) @ [*row["features"], 1] > 0).sum() for row in rows]
-    assert np.mean([grade == int(row["id_code"][3:]) % 5 for grade, row in zip(predicted, rows)]) > 0.9
+    saved = {"backbone_path": str(tmp_path / "best_model.json"), "models_dir": str(tmp_path)}
+    rows = records(networks.grade_photos_with_network(spark, tinted_dir, **saved))
+    assert np.mean([row["prediction"] == int(row["id_code"][3:]) % 5 for row in rows]) > 0.9
+
+
+@pytest.mark.exhaustive
+def test_finetuning_finds_the_lesions_in_generated_photos(spark):
+    log = records(networks.finetune_backbone(spark, str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")))
+    assert min(log, key=lambda entry: entry["val_loss"])["val_qwk"] > 0.5
 
 
 def test_finetuning_goes_on_from_its_checkpoints_with_the_same_result(spark, awkward_dir, tmp_path):
