@@ -46,8 +46,9 @@ def usable_vectors(features: DataFrame) -> DataFrame:
 
 def rejected_vectors(features: DataFrame) -> DataFrame:
     """The other rows, with the `reason`."""
-    reason = F.concat(F.lit("features_"), vector_problem(F.col("features"), FEATURE_WIDTH))
-    return features.withColumn("reason", reason).where(F.col("reason").isNotNull())
+    vector = F.col("features")
+    reason = F.concat(F.lit("features_"), vector_problem(vector, FEATURE_WIDTH))
+    return features.where(~is_finite_vector(vector, FEATURE_WIDTH)).withColumn("reason", reason)
 
 
 def latest_vectors(features: DataFrame) -> DataFrame:

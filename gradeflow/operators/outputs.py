@@ -32,10 +32,12 @@ def graded(outputs: DataFrame, widths: Sequence[int] = LOGIT_WIDTHS) -> DataFram
 
 def rejected(outputs: DataFrame, *, need_grade: bool) -> DataFrame:
     """The outputs that no kind of model can have produced, or that lack a needed grade, with the `reason`."""
-    reason = F.concat(F.lit("logits_"), vector_problem(F.col("logits"), *LOGIT_WIDTHS))
+    logits = F.col("logits")
+    is_sound = is_finite_vector(logits, *LOGIT_WIDTHS)
     if need_grade:
-        reason = F.coalesce(reason, F.when(~is_grade(F.col("true_grade")), "bad_grade"))
-    return outputs.withColumn("reason", reason).where(F.col("reason").isNotNull())
+        is_sound &= is_grade(F.col("true_grade"))
+    reason = F.coalesce(F.concat(F.lit("logits_"), vector_problem(logits, *LOGIT_WIDTHS)), F.lit("bad_grade"))
+    return outputs.where(~is_sound).withColumn("reason", reason)
 
 
 def distinct_logits(outputs: DataFrame, width: int, *columns: str) -> DataFrame:

@@ -47,14 +47,14 @@ def first_rows(
 
 @dataclass(frozen=True)
 class Numbering:
-    """Rows with two more columns: their 0-based `position` in their group, and its `group_size`."""
+    """The `rows` with their 0-based `position` in their group and its `group_size`, and those `sizes` on their own."""
 
     rows: DataFrame
-    _sizes: DataFrame
+    sizes: DataFrame
 
     def group_sizes(self) -> dict:
         """The size of each group, for numberings by one column with few values, such as the grade."""
-        return dict(sorted(self._sizes.collect()))
+        return dict(sorted(self.sizes.collect()))
 
 
 def number_rows(rows: DataFrame, group_by: Sequence[str], order_by: Sequence[Column | str]) -> Numbering:
@@ -77,10 +77,10 @@ def number_rows(rows: DataFrame, group_by: Sequence[str], order_by: Sequence[Col
         .withColumn("group_size", F.sum("_rows").over(group))
     )
     fetched = fetch_if_small(starts)
-    starts = starts if fetched is None else fetched
-    numbered = ranged.join(starts if fetched is None else F.broadcast(starts), [*group_by, "_range"])
+    numbered = ranged.join(starts if fetched is None else F.broadcast(fetched), [*group_by, "_range"])
+    first_ranges = (starts if fetched is None else fetched).where(F.col("_start") == 0)
     position = F.col("_start") + F.col("_serial") - F.col("_first_serial")
     return Numbering(
         numbered.select(*rows.columns, position.alias("position"), "group_size"),
-        starts.where(F.col("_start") == 0).select(*group_by, "group_size"),
+        first_ranges.select(*group_by, "group_size"),
     )

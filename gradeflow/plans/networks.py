@@ -16,15 +16,7 @@ from gradeflow.operators.joins import lookup
 from gradeflow.operators.photos import PHOTO_KEY, PICTURE_COLUMNS, map_pictures, readable, stored_picture
 from gradeflow.operators.ranking import earliest
 from gradeflow.operators.sampling import stratified_split
-from gradeflow.operators.tensors import (
-    CROP_PAD,
-    PAD,
-    PREPARATIONS,
-    THUMBNAIL_SCHEMA,
-    network_input,
-    prepare,
-    to_thumbnail,
-)
+from gradeflow.operators.tensors import CROP_PAD, PAD, PREPARATIONS, THUMBNAIL_SCHEMA, prepare, to_thumbnail
 from gradeflow.plans.inputs import accepted, read_labels_a, reject_where, screen, set_aside
 from gradeflow.sources.models import NEW_MODEL_ID, save_model
 from gradeflow.sources.output import OutputFolder
@@ -75,7 +67,7 @@ def finetune_backbone(
 
 def _photo_moments(batches: Iterator[pa.RecordBatch]) -> Sums:
     pictures = (stored_picture(**photo) for batch in batches for photo in batch.to_pylist())
-    return patch_moments(network_input(prepare(picture, PAD)[0]) for picture in pictures)
+    return patch_moments(prepare(picture, PAD)[0] for picture in pictures)
 
 
 def grade_photos_with_network(
@@ -104,7 +96,7 @@ def grade_photos_with_network(
         backbone = PatchNetwork.pretrained(tree_sum(photos.select(*PICTURE_COLUMNS), _photo_moments))
 
     def extract(picture: np.ndarray) -> dict:
-        vectors = [backbone.features(network_input(prepare(picture, prep)[0])).tolist() for prep in PREPARATIONS]
+        vectors = [backbone.features(prepare(picture, prep)[0]).tolist() for prep in PREPARATIONS]
         return {"views": list(zip(PREPARATIONS, vectors))}
 
     views = map_pictures(photos, extract, "views array<struct<prep: string, features: array<float>>>", keep=PHOTO_KEY)

@@ -13,7 +13,7 @@ from gradeflow.operators.uploads import count_intake
 from gradeflow.sources.keyed_table import KeyedTable
 from gradeflow.sources.output import OutputFolder
 from gradeflow.sources.tables import read_table, stream_table
-from gradeflow.storage import SmallFiles
+from gradeflow.storage import SmallFiles, materialize
 from gradeflow.streaming.runner import StreamOptions, add_counts, append_batch, computed_once, run_stream
 
 INTAKE_SCHEMA = (
@@ -86,19 +86,19 @@ def stream_contrast_drift(
     (baseline,) = measure(training_photos, []).agg(F.avg("contrast")).first()
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        with computed_once(batch) as photos:
-            append_batch(photos.where(F.col("reason").isNotNull()), output.path("quarantine"), batch_id)
-            days = (
-                photos.where(F.col("reason").isNull())
-                .groupBy(*table.key)
-                .agg(
-                    F.count("*").alias("n"),
-                    F.avg("contrast").alias("mean_contrast"),
-                    population_std(F.col("contrast")).alias("std_contrast"),
-                )
+        photos = materialize(batch)
+        append_batch(photos.where(F.col("reason").isNotNull()), output.path("quarantine"), batch_id)
+        days = (
+            photos.where(F.col("reason").isNull())
+            .groupBy(*table.key)
+            .agg(
+                F.count("*").alias("n"),
+                F.avg("contrast").alias("mean_contrast"),
+                population_std(F.col("contrast")).alias("std_contrast"),
             )
-            stored = table.read(before=batch_id, matching=days.select(*table.key))
-            table.upsert(_pooled_days(days, stored, table.key), batch_id)
+        )
+        stored = table.read(before=batch_id, matching=days.select(*table.key))
+        table.upsert(_pooled_days(days, stored, table.key), batch_id)
 
     reason = F.coalesce(photo_problem(), F.when(F.col("taken_at").isNull(), "undated"))
     incoming = stream_table(spark, data_dir, "photos", options.files_per_batch)

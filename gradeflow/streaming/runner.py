@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from gradeflow.sources.keyed_table import KeyedTable
 from gradeflow.sources.output import OutputFolder
+from gradeflow.storage import materialize
 
 # State goes to disk, a batch saves only its changes, and a write needs no read for the sake of metrics.
 # A session's own choice takes precedence.
@@ -51,10 +52,11 @@ def _default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator
 
 @contextmanager
 def computed_once(batch: DataFrame) -> Iterator[DataFrame]:
-    """A batch that is computed in full, once, however often it is used.
+    """A batch that is computed in full, once, for any number of writes.
 
-    A stateful stream needs this even for a single use: it must commit its state also when a repeated
-    batch has nothing left to write.
+    A stateful stream needs this even for a single write: it must commit its state also when a repeated
+    batch has nothing left to do. Rows that are joined with themselves need `materialize` instead,
+    because Spark does not find a batch in its cache the second time that one plan uses it.
     """
     batch.persist().count()
     try:
@@ -112,6 +114,7 @@ def append_batch(rows: DataFrame, path: str, batch_id: int, partition_by: Sequen
 
 def add_counts(table: KeyedTable, changes: DataFrame, batch_id: int, delete_where: Column | None = None) -> None:
     """Add a batch's changes to the counts that the table held before that batch."""
+    changes = materialize(changes)
     stored = table.read(before=batch_id, matching=changes.select(*table.key))
     sums = [F.sum(column).alias(column) for column in table.columns if column not in table.key]
     table.upsert(stored.unionByName(changes).groupBy(*table.key).agg(*sums), batch_id, delete_where)

@@ -8,7 +8,8 @@ from gradeflow.operators.runs import lowest, merge_sessions, work_stretches
 from gradeflow.sources.keyed_table import KeyedTable
 from gradeflow.sources.output import OutputFolder
 from gradeflow.sources.tables import stream_table
-from gradeflow.streaming.runner import StreamOptions, computed_once, run_stream, upsert_stream, without_copies
+from gradeflow.storage import materialize
+from gradeflow.streaming.runner import StreamOptions, run_stream, upsert_stream, without_copies
 
 BEST_CHECKPOINTS_SCHEMA = (
     "run_id bigint, n_entries bigint, last_epoch int, best_val_loss double, best_entry_id bigint, best_epoch int"
@@ -58,12 +59,12 @@ def stream_training_sessions(
     table = KeyedTable(spark, output.path("sessions"), SESSIONS_SCHEMA, ["run_id", "started_at"])
 
     def apply(steps: DataFrame, batch_id: int) -> None:
-        with computed_once(work_stretches(steps)) as stretches:
-            stored = table.read(before=batch_id, matching=stretches.select("run_id").distinct())
-            merged = merge_sessions(stored.unionByName(stretches))
-            absorbed = stored.select(*table.key).join(merged, table.key, "left_anti")
-            changes = merged.unionByName(absorbed, allowMissingColumns=True)
-            table.upsert(changes, batch_id, delete_where=F.col("n_steps").isNull())
+        stretches = materialize(work_stretches(steps))
+        stored = table.read(before=batch_id, matching=stretches.select("run_id").distinct())
+        merged = merge_sessions(stored.unionByName(stretches))
+        absorbed = stored.select(*table.key).join(merged, table.key, "left_anti")
+        changes = merged.unionByName(absorbed, allowMissingColumns=True)
+        table.upsert(changes, batch_id, delete_where=F.col("n_steps").isNull())
 
     log = stream_table(spark, data_dir, "step_log", options.files_per_batch).drop("phase", "step", "n_correct")
     run_stream(without_copies(log, "entry_id", "logged_at", options), apply, output, options)

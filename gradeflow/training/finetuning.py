@@ -7,9 +7,11 @@ the tasks' weights are then averaged (local SGD; McMahan et al., 2017).
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
 from functools import partial
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ from gradeflow.functions.draws import Draws
 from gradeflow.operators.balance import class_weights, threshold_weights
 from gradeflow.operators.runs import PlateauSchedule
 from gradeflow.operators.sampling import TRAIN, VAL
-from gradeflow.operators.tensors import augmentation_draws, from_thumbnail, network_input
+from gradeflow.operators.tensors import augmentation_draws, from_thumbnail
 from gradeflow.sources.output import OutputFolder
 from gradeflow.training.blocks import Blocks, Sums, add_up, random_of, rows_of
 from gradeflow.training.epochs import State, log_entry, record_epoch, run_epochs
@@ -59,11 +61,8 @@ class _Adam:
             values -= rate * momentum / (1 - _MOMENTUM_DECAY**self._steps) / spread
 
 
-def _tensors(photos: pa.Table, epoch: int | None = None) -> Iterator[np.ndarray]:
-    """The photos as network input, augmented as drawn for the epoch if there is one."""
-    for photo in photos.to_pylist():
-        picture = from_thumbnail(photo["thumbnail_height"], photo["thumbnail"])
-        yield network_input(picture, None if epoch is None else photo["draws"][epoch - 1])
+def _pictures(photos: pa.Table) -> Iterator[np.ndarray]:
+    return map(from_thumbnail, photos["thumbnail_height"].to_pylist(), photos["thumbnail"].to_pylist())
 
 
 class _Passes:
@@ -75,7 +74,9 @@ class _Passes:
         self._grade_weights = {split: class_weights(by_grade) for split, by_grade in counts.items()}
 
     def _examples(self, photos: pa.Table, split: str, epoch: int | None = None) -> Examples:
-        patches, grades = np.stack(list(map(to_patches, _tensors(photos, epoch)))), photos["grade"].to_numpy()
+        """The photos as patches, augmented as drawn for the epoch if there is one."""
+        draws = repeat(None) if epoch is None else pc.list_element(photos["draws"], epoch - 1).to_pylist()
+        patches, grades = np.stack(list(map(to_patches, _pictures(photos), draws))), photos["grade"].to_numpy()
         return Examples(patches, self._loss.targets(grades), grades, self._grade_weights[split][grades])
 
     def _training_batches(self, block: pa.Table, epoch: int) -> Iterator[Examples]:
@@ -125,7 +126,8 @@ def finetune(
 
     def start() -> State:
         if pretrained is None:
-            network = PatchNetwork.pretrained(blocks.sum(lambda block: patch_moments(_tensors(rows_of(block, TRAIN)))))
+            moments = blocks.sum(lambda block: patch_moments(_pictures(rows_of(block, TRAIN))))
+            network = PatchNetwork.pretrained(moments)
         else:
             network = PatchNetwork.from_record(pretrained)
         return {"network": network.to_record(), "schedule": asdict(PlateauSchedule(rate=1.0))}

@@ -1,23 +1,23 @@
 """Image networks: a compact trainable one, and exported ones of any size for inference."""
 
 import json
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
 
 from gradeflow.constants import FEATURE_WIDTH, INPUT_SIDE, THRESHOLDS
-from gradeflow.imaging.geometry import block_means
 from gradeflow.operators.heads import with_ones
+from gradeflow.operators.tensors import network_input
 from gradeflow.storage import arrow_location
 from gradeflow.training.blocks import Sums, add_up
 
-# The compact network averages 4x4 pixels, and convolves the result on a grid of 14x14 patches.
-STEM_POOLING = 4
+# The compact network sees a photo at a quarter of the usual side, as a grid of 14x14 patches.
+COMPACT_SIDE = INPUT_SIDE // 4
 GRID = 14
 N_FILTERS = FEATURE_WIDTH // 2
-_PATCH_SIDE = INPUT_SIDE // STEM_POOLING // GRID
+_PATCH_SIDE = COMPACT_SIDE // GRID
 _PATCH_VALUES = 3 * _PATCH_SIDE**2
 
 # Which patches lie well inside a disc that fills the photo.
@@ -28,15 +28,15 @@ _IS_INNER = (np.hypot.outer(_OFFSETS, _OFFSETS) < 0.4).reshape(-1, 1)
 _MIN_VARIANCE = 0.1
 
 
-def to_patches(tensor: np.ndarray) -> np.ndarray:
-    """The patches of a network input as rows, each followed by a 1 for the bias."""
-    grid = block_means(tensor, STEM_POOLING).reshape(3, GRID, _PATCH_SIDE, GRID, _PATCH_SIDE)
+def to_patches(prepared: np.ndarray, draws: dict | None = None) -> np.ndarray:
+    """The compact network's input: a row per patch of a prepared picture, each followed by a 1 for the bias."""
+    grid = network_input(prepared, draws, COMPACT_SIDE).reshape(3, GRID, _PATCH_SIDE, GRID, _PATCH_SIDE)
     return with_ones(grid.transpose(1, 3, 0, 2, 4).reshape(GRID**2, _PATCH_VALUES))
 
 
-def patch_moments(tensors: Iterable[np.ndarray]) -> Sums:
-    """What `PatchNetwork.pretrained` needs to know about some network inputs."""
-    return add_up({"moments": patches.T @ patches} for patches in map(to_patches, tensors))
+def patch_moments(pictures: Iterable[np.ndarray]) -> Sums:
+    """What `PatchNetwork.pretrained` needs to know about some prepared pictures."""
+    return add_up({"moments": patches.T @ patches} for patches in map(to_patches, pictures))
 
 
 def _pool(maps: np.ndarray) -> np.ndarray:
@@ -84,9 +84,9 @@ class PatchNetwork:
         """The activation of each filter on each patch."""
         return np.maximum(patches @ self.filters.T, 0)
 
-    def features(self, tensor: np.ndarray) -> np.ndarray:
-        """The feature vector of one network input."""
-        return _pool(self.maps(to_patches(tensor)))
+    def features(self, prepared: np.ndarray) -> np.ndarray:
+        """The feature vector of one prepared picture."""
+        return _pool(self.maps(to_patches(prepared)))
 
     def logits(self, maps: np.ndarray) -> np.ndarray:
         """The logits of a batch of images, from their `maps`."""
@@ -111,7 +111,7 @@ class SavedBackbone:
         self._path = path
 
     @cached_property
-    def _run(self):
+    def _run(self) -> Callable[[np.ndarray], np.ndarray]:
         file_system, location = arrow_location(self._path)
         with file_system.open_input_stream(location) as stream:
             content = stream.read()
@@ -124,11 +124,16 @@ class SavedBackbone:
         options.intra_op_num_threads = 1
         session = onnxruntime.InferenceSession(content, options)
         (graph_input,) = session.get_inputs()
-        return lambda tensor: session.run(None, {graph_input.name: tensor[None].astype(np.float32)})[0].ravel()
 
-    def features(self, tensor: np.ndarray) -> np.ndarray:
-        """The feature vector of one network input."""
-        values = self._run(tensor)
+        def run(prepared: np.ndarray) -> np.ndarray:
+            batch = network_input(prepared)[None].astype(np.float32)
+            return session.run(None, {graph_input.name: batch})[0].ravel()
+
+        return run
+
+    def features(self, prepared: np.ndarray) -> np.ndarray:
+        """The feature vector of one prepared picture."""
+        values = self._run(prepared)
         if len(values) != FEATURE_WIDTH:
             raise ValueError(f"{self._path} gives {len(values)} features, but heads take {FEATURE_WIDTH}")
         return values

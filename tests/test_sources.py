@@ -92,12 +92,12 @@ def test_a_real_folder_is_decoded_by_content(spark, store, empty_dir):
 
 def test_sheets_in_a_folder_apply_in_the_order_of_their_times(spark, tmp_path, empty_dir):
     sheets = {"A/z.csv": "id_code,diagnosis\nx,1\ny,9\n", "A/a.csv": "diagnosis,id_code\n2,x\n", "A/notes.txt": "x"}
-    folder, output = write_files(tmp_path / "sheets", sheets), str(tmp_path / "out")
+    folder, output = write_files(tmp_path / "sheets", sheets | {"B/empty.csv": ""}), str(tmp_path / "out")
     lines = labels.ingest_label_sheets(spark, empty_dir, output, sheet_folder=folder)
     statuses = sorted(lines.select("sheet_id", "line_no", "status").collect())
-    assert statuses == [(1, 2, "ok"), (1, 3, "bad_grade"), (2, 2, "ok")]
+    assert statuses == [(1, 2, "ok"), (1, 3, "bad_grade"), (2, 2, "ok"), (3, 1, "bad_header")]
     assert spark.read.parquet(f"{output}/labels/dataset=A").count() == 2
-    assert [row.raw_text for row in spark.read.parquet(f"{output}/quarantine").collect()] == ["y,9"]
+    assert sorted(row.raw_text for row in spark.read.parquet(f"{output}/quarantine").collect()) == ["", "y,9"]
     assert labels.merge_label_sheets(spark, empty_dir, sheet_folder=folder).collect() == [("A", "x", 2, 2, "inserted")]
 
 

@@ -1,6 +1,8 @@
 """Streams give the batch answer however they are cut, stopped and resumed."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 from pathlib import Path
 
@@ -27,10 +29,11 @@ SOURCES = {
 
 
 def deliver(folder: Path, table: str, rows: list[tuple]) -> None:
-    """Let one more file arrive in a table."""
+    """Let one more file arrive in a table, whole."""
     parts = folder / f"{table}.parquet"
     parts.mkdir(parents=True, exist_ok=True)
-    pq.write_table(as_arrow(table, rows), parts / f"{len(list(parts.iterdir()))}.parquet")
+    pq.write_table(as_arrow(table, rows), parts / ".arriving")
+    (parts / ".arriving").rename(parts / f"{len(list(parts.iterdir()))}.parquet")
 
 
 @pytest.fixture
@@ -101,6 +104,34 @@ def test_a_late_step_joins_two_sessions(spark, tmp_path, max_lateness):
     assert session_sizes() == [3, 1]
 
 
+@pytest.mark.parametrize("name", ["stream_best_checkpoint", "stream_daily_quality"])
+def test_a_lateness_bound_that_holds_changes_nothing(spark, awkward_dir, name):
+    result = JOBS[name](spark, awkward_dir, options=StreamOptions(max_lateness="30 days"))
+    assert_same_rows(result, run_sql(sql_of(name), awkward_dir))
+
+
+def test_with_an_interval_a_stream_keeps_taking_in_files(spark, tmp_path):
+    def wait_for_commit(number: int) -> None:
+        deadline = time.monotonic() + 120
+        while not list(tmp_path.glob(f"out/sessions/commits/0*{number}.json")):
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.1)
+
+    deliver(tmp_path, "step_log", [step(1, 0)])
+    with ThreadPoolExecutor(1) as pool:
+        job, options = JOBS["stream_training_sessions"], StreamOptions(interval="1 second")
+        running = pool.submit(job, spark, str(tmp_path), str(tmp_path / "out"), options=options)
+        try:
+            wait_for_commit(0)
+            deliver(tmp_path, "step_log", [step(2, 5)])
+            wait_for_commit(1)
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    assert [row.n_steps for row in running.result().collect()] == [2]
+
+
 def test_the_sessions_settings_are_left_as_they_were(spark, awkward_dir):
     before = spark.conf.getAll
     JOBS["stream_best_checkpoint"](spark, awkward_dir)
