@@ -60,15 +60,23 @@ def jitter(picture: np.ndarray, brightness: float, contrast: float, saturation:
     return values
 
 
+def _smooth_first_axis(values: np.ndarray, outer_weight: float) -> np.ndarray:
+    smooth = np.empty_like(values)
+    np.add(values[:-2], values[2:], out=smooth[1:-1])
+    smooth[0], smooth[-1] = 2 * values[1], 2 * values[-2]
+    smooth *= outer_weight
+    smooth += values
+    smooth *= 1 / (1 + 2 * outer_weight)
+    return smooth
+
+
 def blur(picture: np.ndarray, sigma: float) -> np.ndarray:
-    """A 3x3 Gaussian blur that mirrors about the edge pixels. A picture one pixel thin stays as it is."""
+    """A 3x3 Gaussian blur of a picture of floats, mirroring about the edge pixels. One a pixel thin stays as it is."""
     if min(picture.shape[:2]) == 1:
         return picture
-    outer = math.exp(-0.5 / sigma**2)
-    planes = np.pad(picture.transpose(2, 0, 1).astype(np.float32, copy=False), ((0, 0), (1, 1), (1, 1)), "reflect")
-    planes = planes[:, 1:-1] + outer * (planes[:, :-2] + planes[:, 2:])
-    planes = planes[:, :, 1:-1] + outer * (planes[:, :, :-2] + planes[:, :, 2:])
-    return (planes / (1 + 2 * outer) ** 2).transpose(1, 2, 0)
+    outer_weight = math.exp(-0.5 / sigma**2)
+    smooth_down = _smooth_first_axis(picture, outer_weight)
+    return _smooth_first_axis(smooth_down.swapaxes(0, 1), outer_weight).swapaxes(0, 1)
 
 
 def _tile_curves(levels: np.ndarray, tiles: np.ndarray) -> np.ndarray:

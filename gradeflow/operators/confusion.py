@@ -142,12 +142,16 @@ def classification_report(cells: DataFrame, group_by: Sequence[str]) -> DataFram
     )
 
 
+def _cell_no(true_grade: Column, prediction: Column) -> Column:
+    return true_grade * len(GRADES) + prediction
+
+
 def _counts_by_cell() -> Column:
-    return F.map_from_entries(F.collect_list(F.struct(F.array(*CELL_KEY), "n")))
+    return F.map_from_entries(F.collect_list(F.struct(_cell_no(*map(F.col, CELL_KEY)), "n")))
 
 
 def _count_at(counts: str, true_grade: Column, prediction: Column) -> Column:
-    return F.coalesce(F.try_element_at(counts, F.array(true_grade, prediction)), F.lit(0))
+    return F.coalesce(F.try_element_at(counts, _cell_no(true_grade, prediction)), F.lit(0))
 
 
 def full_matrix(cells: DataFrame, group_by: Sequence[str]) -> DataFrame:

@@ -5,7 +5,7 @@ logs, a window or list over it has no more rows than the run has epochs or stret
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -16,6 +16,9 @@ from gradeflow.functions.numeric import finite_or_null, is_finite
 from gradeflow.functions.times import MICROS_PER_MINUTE
 from gradeflow.operators.ranking import latest
 
+# The most epochs of one run that a task takes in order to trace its best loss.
+EPOCHS_PER_LEG = 1 << 16
+
 # A pause longer than this ends a work session.
 SESSION_GAP_MICROS = 10 * MICROS_PER_MINUTE
 
@@ -77,24 +80,38 @@ def counted_epochs(epoch_log: DataFrame) -> DataFrame:
     )
 
 
+def _lowest_before(value: str, within: Sequence[str], order_by: str) -> Column:
+    return F.min(value).over(Window.partitionBy(*within).orderBy(order_by).rowsBetween(Window.unboundedPreceding, -1))
+
+
 def with_running_best(epochs: DataFrame) -> DataFrame:
-    """Add to `counted_epochs` the `best_val_loss` so far, and whether the epoch strictly `improved` on it."""
+    """Add to `counted_epochs` the `best_val_loss` so far, and whether the epoch strictly `improved` on it.
+
+    A long run is cut into legs, each of which needs only the lowest loss of the legs before it.
+    """
     loss, earlier_best = F.col("val_loss"), F.col("earlier_best")
-    earlier = Window.partitionBy("run_id").orderBy("epoch").rowsBetween(Window.unboundedPreceding, -1)
+    in_legs = epochs.withColumn("leg", F.floor(F.col("epoch") / EPOCHS_PER_LEG))
+    carried = (
+        in_legs.groupBy("run_id", "leg")
+        .agg(F.min(loss).alias("leg_best"))
+        .select("run_id", "leg", _lowest_before("leg_best", ["run_id"], "leg").alias("carried"))
+        .dropna()
+    )
     return (
-        epochs.withColumn("earlier_best", F.min(loss).over(earlier))
+        in_legs.join(carried, ["run_id", "leg"], "left")
+        .withColumn("earlier_best", F.least("carried", _lowest_before("val_loss", ["run_id", "leg"], "epoch")))
         .withColumn("best_val_loss", F.least(loss, earlier_best))
         .withColumn("improved", F.coalesce(loss < earlier_best, loss.isNotNull()))
-        .drop("earlier_best")
+        .drop("leg", "carried", "earlier_best")
     )
 
 
 def with_durations(epochs: DataFrame) -> DataFrame:
     """Add to `counted_epochs` the `minutes` since the epoch before; null if that one is missing or was logged later."""
-    in_order = Window.partitionBy("run_id").orderBy("epoch")
-    micros = F.unix_micros("logged_at") - F.unix_micros(F.lag("logged_at").over(in_order))
-    follows = (F.lag("epoch").over(in_order) == F.col("epoch") - 1) & (micros >= 0)
-    return epochs.withColumn("minutes", F.when(follows, micros / MICROS_PER_MINUTE))
+    starts = epochs.select("run_id", F.try_add("epoch", F.lit(1)).alias("epoch"), F.col("logged_at").alias("start"))
+    micros = F.unix_micros("logged_at") - F.unix_micros("start")
+    timed = epochs.join(starts, ["run_id", "epoch"], "left")
+    return timed.withColumn("minutes", F.when(micros >= 0, micros / MICROS_PER_MINUTE)).drop("start")
 
 
 def lowest(value: Column, *details: str) -> Column:

@@ -3,6 +3,7 @@
 import uuid
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
+from typing import Any
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -36,7 +37,8 @@ class OutputFolder:
         self.spark = spark
         self.job = job
         self.root = path or join_path(shared_folder(spark), "gradeflow", f"{job}-{uuid.uuid4().hex}")
-        self._files = SmallFiles(spark) if path else None
+        self._is_new = not path
+        self._files = SmallFiles(spark)
 
     def path(self, *names: str) -> str:
         """Where the named output lies."""
@@ -50,7 +52,7 @@ class OutputFolder:
         """
         tables = [(name, rows, partition_by), *((other, table, None) for other, table in others.items())]
         for table_name, _, _ in tables:
-            self._claim(table_name)
+            self.claim(table_name)
         with ThreadPoolExecutor(len(tables)) as pool:
             writes = [pool.submit(inheritable_thread_target(self.spark)(self._write), *table) for table in tables]
         for write in writes:
@@ -72,15 +74,19 @@ class OutputFolder:
 
     def save_csv(self, name: str, report: DataFrame, order_by: Sequence[str]) -> None:
         """Write a report as sorted CSV with a header. A small report ends up in a single file."""
-        self._claim(name)
-        report.orderBy(*order_by).write.csv(self.path(name), mode="overwrite", header=True)
-
-    def _claim(self, name: str) -> None:
-        if self._files is None or self._files.exists(self.path(_CLAIMS, name)):
-            return
-        if self._files.exists(self.path(name)):
-            raise FileExistsError(f"{self.path(name)} was not written by gradeflow and will not be replaced")
-        self._files.write_json(self.path(_CLAIMS, name), {})
+        report.orderBy(*order_by).write.csv(self.claim(name), mode="overwrite", header=True)
+
+    def save_json(self, name: str, value: Any) -> None:
+        """Write a small JSON file."""
+        self._files.write_json(self.claim(name), value)
+
+    def claim(self, name: str) -> str:
+        """The path of an output that may be written or replaced. Raises `FileExistsError` if it is not ours."""
+        if not self._is_new and not self._files.exists(self.path(_CLAIMS, name)):
+            if self._files.exists(self.path(name)):
+                raise FileExistsError(f"{self.path(name)} was not written by gradeflow and will not be replaced")
+            self._files.write_json(self.path(_CLAIMS, name), {"job": self.job})
+        return self.path(name)
 
     def _write(self, name: str, rows: DataFrame, partition_by: str | None) -> None:
         rows.write.parquet(self.path(name), mode="overwrite", partitionBy=partition_by)

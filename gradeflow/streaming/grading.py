@@ -60,7 +60,7 @@ def stream_confusion_counts(
     counts = KeyedTable(spark, output.path("counts"), COUNTS_SCHEMA, [*SLICE_KEY, *CELL_KEY])
 
     def apply(logged: DataFrame, batch_id: int) -> None:
-        append_batch(outputs.rejected(logged, need_grade=True), output.path("quarantine"), batch_id)
+        append_batch(outputs.rejected(logged, need_grade=True), output.claim("quarantine"), batch_id)
         arrived = outputs.latest_predictions(outputs.graded(logged))
         stored = scorings.read(before=batch_id, matching=arrived.select(*SCORING_KEY))
         with computed_once(_newer_scorings(arrived, stored)) as newer:
@@ -110,7 +110,7 @@ def stream_grade_images(
     newest = next(heads.head_pages(models.orderBy(F.desc("saved_at"), F.desc("model_id")).limit(1)), None)
 
     def apply(features: DataFrame, batch_id: int) -> None:
-        append_batch(heads.rejected_vectors(features), output.path("quarantine"), batch_id)
+        append_batch(heads.rejected_vectors(features), output.claim("quarantine"), batch_id)
         graded = heads.apply_heads(heads.usable_vectors(features), newest, ["feature_id", *IMAGE_KEY])
         table.upsert(latest(graded.drop("logits"), IMAGE_KEY, "feature_id"), batch_id)
 

@@ -43,7 +43,7 @@ def stream_upload_intake(
     """
     output = OutputFolder(spark, output_dir, "stream_upload_intake")
     counts = KeyedTable(spark, output.path("counts"), INTAKE_SCHEMA, ["camera", "sent_on"])
-    stores = {output.path("files"): F.col("format").isNotNull(), output.path("quarantine"): F.col("format").isNull()}
+    stores = {output.claim("files"): F.col("format").isNotNull(), output.claim("quarantine"): F.col("format").isNull()}
 
     def apply(uploads: DataFrame, batch_id: int) -> None:
         dated = uploads.withColumn("sent_on", utc_day(F.col("sent_at")))
@@ -87,7 +87,7 @@ def stream_contrast_drift(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         photos = materialize(batch)
-        append_batch(photos.where(F.col("reason").isNotNull()), output.path("quarantine"), batch_id)
+        append_batch(photos.where(F.col("reason").isNotNull()), output.claim("quarantine"), batch_id)
         days = (
             photos.where(F.col("reason").isNull())
             .groupBy(*table.key)

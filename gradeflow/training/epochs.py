@@ -76,7 +76,7 @@ def record_epoch(output: OutputFolder, state: State, entry: dict, model: dict, s
     best, score = state.get("best"), entry[select_by]
     improved = best is None or (score is not None and sign * score > sign * best[select_by])
     if improved:
-        SmallFiles(output.spark).write_json(output.path(BEST_MODEL_FILE), {**entry, **model})
+        output.save_json(BEST_MODEL_FILE, {**entry, **model})
     return {"best": entry if improved else best, "history": [*state.get("history", []), entry | {"improved": improved}]}
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gradeflow.jobs import JOBS
-from gradeflow.operators import heads, joins
+from gradeflow.operators import heads, joins, runs
 from gradeflow.operators.confusion import kappa
 from gradeflow.operators.ranking import first_rows, number_rows
 from tests.compare import assert_same_rows, run_sql, sql_of
@@ -91,6 +91,7 @@ def test_kappa_holds_for_trillions_of_rows(spark):
         "shift_distances",
         "score_features",
         "model_agreement",
+        "running_best",
         "learning_rate_history",
         "background_attention",
     ],
@@ -98,6 +99,7 @@ def test_kappa_holds_for_trillions_of_rows(spark):
 def test_results_hold_when_nothing_is_small(spark, awkward_dir, like_a_cluster, monkeypatch, name):
     monkeypatch.setattr(joins, "BROADCAST_ROWS", 1)
     monkeypatch.setattr(heads, "HEADS_PER_PASS", 2)
+    monkeypatch.setattr(runs, "EPOCHS_PER_LEG", 3)
     with settings(spark, execution_arrow_maxRecordsPerBatch=3):
         assert_same_rows(JOBS[name](spark, awkward_dir), run_sql(sql_of(name), awkward_dir))
 

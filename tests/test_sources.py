@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from gradeflow.plans import evaluation, files, importing, labels, metrics, scoring, shift
+from gradeflow.plans import evaluation, files, graders, importing, labels, metrics, scoring, shift
 from gradeflow.sources import keyed_table
 from gradeflow.sources.folders import list_folder, read_label_csv
 from gradeflow.sources.keyed_table import KeyedTable
@@ -148,10 +148,13 @@ def test_a_rerun_replaces_the_training_set_and_nothing_else(spark, awkward_dir,
     assert (tmp_path / "out/notes.txt").read_text() == "mine"
 
 
-def test_a_table_that_no_job_wrote_is_not_replaced(spark, empty_dir, tmp_path):
+@pytest.mark.parametrize(
+    ("job", "path"), [(labels.label_audit, "audit/findings.txt"), (graders.train_softmax_grader, "best_model.json")]
+)
+def test_what_no_job_wrote_is_not_replaced(spark, empty_dir, tmp_path, job, path):
     with pytest.raises(FileExistsError):
-        labels.label_audit(spark, empty_dir, write_files(tmp_path, {"audit/findings.txt": "mine"}))
-    assert (tmp_path / "audit/findings.txt").read_text() == "mine"
+        job(spark, empty_dir, write_files(tmp_path, {path: "mine"}))
+    assert (tmp_path / path).read_text() == "mine"
 
 
 def test_evaluation_writes_its_reports(spark, awkward_dir, tmp_path):
