@@ -8,6 +8,8 @@ import numpy as np
 from gradeflow.constants import GRADES, THRESHOLDS
 from gradeflow.training.blocks import Sums
 
+_ROUNDING_ERROR = 1e-13
+
 
 class Terms(NamedTuple):
     """Per row and logit: its part in the row's loss, and that loss's first and second derivative by it."""
@@ -74,6 +76,11 @@ def newton_sums(inputs: np.ndarray, terms: Terms, weights: np.ndarray) -> Sums:
     return {"gradient": terms.slope.T @ weighted, "hessian": np.stack(hessians)}
 
 
-def solve_each(matrices: np.ndarray, vectors: np.ndarray) -> np.ndarray:
-    """Solve one linear system per logit."""
-    return np.linalg.solve(matrices, vectors[..., None])[..., 0]
+def solve_each(hessians: np.ndarray, gradients: np.ndarray) -> np.ndarray:
+    """Solve one Newton system per logit.
+
+    One huge feature vector can drown all other curvature in rounding errors. A ridge of that size
+    keeps the step pointing downhill.
+    """
+    ridge = _ROUNDING_ERROR * hessians * np.eye(hessians.shape[-1])
+    return np.linalg.solve(hessians + ridge, gradients[..., None])[..., 0]

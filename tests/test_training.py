@@ -213,6 +213,17 @@ def test_fitted_head_has_a_vanishing_gradient_and_is_saved_for_scoring(spark, da
     assert_allclose(saved.coefficients[:, -1], [fits[threshold]["bias"] for threshold in (1, 2, 3, 4)], rtol=1e-6)
 
 
+def test_the_fit_does_not_depend_on_how_huge_an_outlier_is(spark, tmp_path):
+    def objectives(scale: float) -> list[float]:
+        vectors = np.random.default_rng(0).normal(0.2 * (np.arange(400)[:, None] % 5), 1, (400, 32))
+        vectors[0] *= scale
+        features = [(key, "A", f"eye{key}", key % 5, vector.tolist(), START) for key, vector in enumerate(vectors)]
+        fits = heads.fit_ordinal_head(spark, write_tables(tmp_path / str(scale), image_features=features))
+        return [fit.objective for fit in fits.orderBy("threshold").collect()]
+
+    assert objectives(1e12) == pytest.approx(objectives(1e6), abs=1e-5)
+
+
 def test_adaptation_matches_plain_gradient_descent(spark, data_dir, tmp_path):
     labels = [label for (dataset, _), label in labelled_vectors(data_dir).items() if dataset == "B"]
     (train, train_grades), (test, test_grades) = (
