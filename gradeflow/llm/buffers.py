@@ -21,7 +21,7 @@ def cut_bytes(data: np.ndarray, limits: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(limits) - 1, buffers)
 
 
-def slices_by_size(texts: pa.Array, max_bytes: int, max_rows: int = 4096) -> Iterator[slice]:
+def slices_by_size(texts: pa.Array, max_bytes: int, max_rows: int) -> Iterator[slice]:
     """Consecutive slices that cover a column, each within both limits or else a single value."""
     ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64)
     start = 0

@@ -75,7 +75,7 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, *, end_id: int, max_tokens:
                 }
             )
 
-    texts = spread_small(docs).select(F.col("doc_id").cast("long"), "text")
+    texts = spread_small(docs).select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
     return texts.mapInArrow(cut, "doc_id bigint, piece int, start bigint, length bigint, ids binary")
 
 

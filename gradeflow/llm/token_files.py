@@ -139,6 +139,7 @@ def write_token_files(
         docs.select(ranges.index_of(F.col("doc_id")).alias("shard"), F.col("doc_id").cast("long"), "text")
         .repartitionById(ranges.count, "shard")
         .sortWithinPartitions("doc_id", "text")
+        .withColumn("text", F.make_valid_utf8("text"))
         .mapInArrow(write_shard, _MANIFEST)
     )
     # One row per file, so at most MAX_RANGES rows meet in this window.

@@ -1,7 +1,9 @@
 """Encoding texts with a `tokenizers` vocabulary inside Spark tasks."""
 
+import itertools
 import json
 import os
+import string
 from collections.abc import Iterable, Iterator
 from functools import cached_property
 from pathlib import Path
@@ -9,15 +11,16 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from gradeflow.llm.buffers import cut_bytes, flatten_bytes, slices_by_size
 
-# A worker remembers the ids of at most this many words of at most this length, which takes about 150 MB.
-CACHED_WORDS = 1_000_000
-CACHED_WORD_BYTES = 24
+# A worker remembers the ids of the first words that it meets, up to this many bytes of them.
+REMEMBERED_BYTES = 8 << 20
 
-_TEXT_BYTES_AT_ONCE = 4 << 20
-_WORDS_AT_ONCE = 2048
+_TEXT_BYTES_AT_ONCE = 8 << 20
+# The tokenizer is fastest on strings of a few words.
+_WORDS_PER_STRING = 16
 
 # The first bytes of the UTF-8 forms of white space beyond ASCII.
 _WHITE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
@@ -28,81 +31,120 @@ def vocabulary_path(file_name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], file_name)
 
 
-def _word_openers(definition: dict) -> np.ndarray:
-    """For each byte, whether a space before it is sure to begin a token, whatever came earlier.
+def _is_plain_byte_level(definition: dict) -> bool:
+    """Whether a tokenizer splits texts by the usual byte-level pattern, and its tokens spell out every byte."""
+    splitter, model = definition["pre_tokenizer"] or {}, definition["model"]
+    extras = [definition["normalizer"], splitter.get("add_prefix_space")]
+    extras += [model.get(option) for option in ("dropout", "continuing_subword_prefix", "end_of_word_suffix")]
+    extras += [token[option] for token in definition["added_tokens"] for option in ("lstrip", "rstrip", "single_word")]
+    kind = splitter.get("type"), splitter.get("use_regex", True), model.get("type")
+    return kind == ("ByteLevel", True, "BPE") and not any(extras) and set(ByteLevel.alphabet()) <= model["vocab"].keys()
+
+
+class _WordCutter:
+    """Finds places that no token of a plain byte-level tokenizer can cross, whatever stands around them."""
+
+    def __init__(self, added_tokens: list[bytes]):
+        is_letter = np.isin(np.arange(256), list(string.ascii_letters.encode()))
+        is_visible = np.arange(256) > ord(" ")
+        is_visible[[*_WHITE_SPACE_LEADS, *(token[0] for token in added_tokens)]] = False
+        is_blank = np.isin(np.arange(256), list(set(b" \n") - set(b"".join(added_tokens))))
+        # By two bytes in a row: whether a word begins with the first, and whether one ends with it.
+        self._begins = np.outer(is_blank, is_visible).ravel()
+        self._ends = np.outer(is_letter, ~is_letter & (np.arange(256) < 128)).ravel()
+        for token in added_tokens:
+            self._ends[[first << 8 | second for first, second in itertools.pairwise(token)]] = False
+
+    def word_limits(self, data: np.ndarray, text_limits: np.ndarray) -> np.ndarray:
+        """The limits of the words of texts that lie end to end."""
+        pairs = data[:-1].astype(np.uint16) << 8 | data[1:]
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[: len(pairs)] = self._begins[pairs]
+        # What follows a text's last byte belongs to the next text.
+        is_cut[text_limits - 1] = False
+        is_cut[1:-1] |= self._ends[pairs]
+        is_cut[text_limits] = True
+        return np.flatnonzero(is_cut)
 
-    That holds for byte-level BPE and any byte that begins neither white space nor an added token. For
-    other tokenizers it is assumed for no byte, and so they get whole texts.
-    """
-    splitter, added = definition["pre_tokenizer"] or {}, definition["added_tokens"]
-    splits_at_spaces = (
-        splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
-        and not (splitter["add_prefix_space"] or definition["normalizer"] or definition["model"].get("dropout"))
-        and not any(" " in token["content"] or token["lstrip"] or token["rstrip"] for token in added)
-    )
-    opens = (np.arange(256) > ord(" ")) & splits_at_spaces
-    opens[[*_WHITE_SPACE_LEADS, *(token["content"].encode()[0] for token in added)]] = False
-    return opens
+    def string_limits(self, data: np.ndarray, word_limits: np.ndarray) -> np.ndarray:
+        """The limits of short strings of unrelated words, in which each word still gets its own tokens."""
+        starts = word_limits[:-1]
+        first_pairs = data[starts].astype(np.uint16) << 8 | data.take(starts + 1, mode="clip")
+        may_follow = self._begins[first_pairs] & (np.diff(word_limits) > 1)
+        may_follow[::_WORDS_PER_STRING] = False
+        return np.append(starts[~may_follow], word_limits[-1])
 
 
 class TextEncoder:
     """Gives the ids that the tokenizer gives each whole text without special tokens, followed by `end_id`.
 
-    Most of a corpus is the same words over and over. Texts are therefore cut where no token can cross,
-    and only words that this worker has not met before reach the tokenizer.
+    Most of a corpus is the same words over and over. For a byte-level BPE, texts are therefore cut where
+    no token can cross, and only words that this worker does not remember reach the tokenizer. Other
+    tokenizers get whole texts.
     """
 
     def __init__(self, path: str, end_id: int):
         self._definition = Path(path).read_text(encoding="utf-8")
-        self._opens_word = _word_openers(json.loads(self._definition))
-        self._known: dict[bytes, bytes] = {}
+        definition = json.loads(self._definition)
+        self._added = {token["id"]: token["content"].encode() for token in definition["added_tokens"]}
+        self._cutter = _WordCutter(list(self._added.values())) if _is_plain_byte_level(definition) else None
+        self._known_words = self._known_ids = pa.array([], pa.large_binary())
         self._end_id = end_id
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
+        # Spark runs one task on every core already.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
         return tokenizer
 
+    @cached_property
+    def _token_sizes(self) -> np.ndarray:
+        """By id, the bytes of text that a byte-level token stands for."""
+        tokens = {number: token for token, number in self._tokenizer.get_vocab().items()} | self._added
+        return np.array([len(tokens.get(number, "")) for number in range(max(tokens) + 1)])
+
     @cached_property
     def id_type(self) -> np.dtype:
         """The narrower of 16 and 32 unsigned bits that holds every id."""
-        return np.dtype("<u2" if max(self._end_id, *self._tokenizer.get_vocab().values()) < 1 << 16 else "<u4")
+        return np.dtype("<u2" if max(self._end_id + 1, len(self._token_sizes)) <= 1 << 16 else "<u4")
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, end to end, and the n + 1 limits between them. A null text is empty."""
         data, limits = flatten_bytes(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        spaces = np.flatnonzero(data[:-1] == ord(" "))
-        is_cut[spaces] = self._opens_word[data[spaces + 1]]
-        # What follows a text's last byte belongs to the next text.
-        is_cut[limits - 1] = False
-        is_cut[limits] = True
-        cuts = np.flatnonzero(is_cut)
-        words = cut_bytes(data, cuts).dictionary_encode()
-        id_bytes, word_limits = flatten_bytes(self._encode_words(words.dictionary.to_pylist()).take(words.indices))
-        id_limits = word_limits[np.searchsorted(cuts, limits)] // self.id_type.itemsize
-        return np.insert(id_bytes.view(self.id_type), id_limits[1:], self._end_id), id_limits + np.arange(len(limits))
+        ids, id_limits = self._encode_by_word(data, limits) if self._cutter else self._encode_strings(data, limits)
+        return np.insert(ids, id_limits[1:], self._end_id), id_limits + np.arange(len(limits))
 
     def encode_batches(
         self, batches: Iterable[pa.RecordBatch]
     ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
         """Slices of bounded size of batches with a column `text`, each with its ids and their limits."""
         for batch in batches:
-            for rows in slices_by_size(batch["text"], _TEXT_BYTES_AT_ONCE):
+            for rows in slices_by_size(batch["text"], _TEXT_BYTES_AT_ONCE, batch.num_rows):
                 yield batch[rows], *self.encode(batch["text"][rows])
 
-    def _encode_words(self, words: list[bytes]) -> pa.Array:
-        encoded = list(map(self._known.get, words))
-        missing = [place for place, ids in enumerate(encoded) if ids is None]
-        for start in range(0, len(missing), _WORDS_AT_ONCE):
-            places = missing[start : start + _WORDS_AT_ONCE]
-            unknown = [words[place].decode(errors="replace") for place in places]
-            for place, encoding in zip(places, self._tokenizer.encode_batch_fast(unknown, add_special_tokens=False)):
-                encoded[place] = np.array(encoding.ids, self.id_type).tobytes()
-        for place in missing[: CACHED_WORDS - len(self._known)]:
-            if len(words[place]) <= CACHED_WORD_BYTES:
-                self._known[words[place]] = encoded[place]
-        return pa.array(encoded, pa.large_binary())
+    def _encode_strings(self, data: np.ndarray, limits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        content, ids, id_limits = data.tobytes(), [], [0]
+        for start, stop in itertools.pairwise(limits.tolist()):
+            text = content[start:stop].decode()
+            ids += self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+            id_limits.append(len(ids))
+        return np.array(ids, self.id_type), np.array(id_limits)
+
+    def _encode_by_word(self, data: np.ndarray, limits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        word_limits, n_known = self._cutter.word_limits(data, limits), len(self._known_words)
+        # Words are numbered in order of appearance, so the known ones keep their numbers.
+        words = pa.concat_arrays([self._known_words, cut_bytes(data, word_limits)]).dictionary_encode()
+        ids_by_word = pa.concat_arrays([self._known_ids, self._encode_new(words.dictionary[n_known:])])
+        n_remembered = np.searchsorted(flatten_bytes(words.dictionary)[1][1:], REMEMBERED_BYTES)
+        self._known_words, self._known_ids = words.dictionary[:n_remembered], ids_by_word[:n_remembered]
+        id_bytes, byte_limits = flatten_bytes(ids_by_word.take(words.indices[n_known:]))
+        return id_bytes.view(self.id_type), byte_limits[np.searchsorted(word_limits, limits)] // self.id_type.itemsize
+
+    def _encode_new(self, words: pa.Array) -> pa.Array:
+        """The ids of each word, as bytes. Words are encoded several at a time and told apart by their lengths."""
+        data, limits = flatten_bytes(words)
+        ids, _ = self._encode_strings(data, self._cutter.string_limits(data, limits))
+        return cut_bytes(ids, np.searchsorted(np.cumsum(self._token_sizes[ids]), limits, side="right"))
