@@ -1,7 +1,8 @@
 """Values that define the grading task and the standard training recipe."""
 
-# Names of the retinopathy grades 0 to 4.
+# Names of the retinopathy grades 0 to 4, in reports and in captions.
 GRADE_NAMES = ("No DR", "Mild", "Moderate", "Severe", "Proliferative")
+SHORT_GRADE_NAMES = ("Normal", "Mild", "Moderate", "Severe", "Prolif")
 GRADES = tuple(range(len(GRADE_NAMES)))
 
 # An ordinal model answers "is the grade at least t?" once for each of these.
@@ -14,11 +15,13 @@ DATASET_B = "B"
 # The columns that identify an image in every table.
 IMAGE_KEY = ("dataset", "id_code")
 
-# Length of a backbone's feature vector.
+# Length of a backbone's feature vector, unless a job is given another `feature_width`.
 FEATURE_WIDTH = 32
 
 # The training recipe.
 SEED = 78
+AUGMENTED_EPOCHS = 15
+LEARNING_RATE = 1e-4
 BATCH_SIZE = 32
 HELD_OUT_PERCENT = 20
 WEIGHT_DECAY = 1e-5

@@ -1,6 +1,6 @@
 """The bridge to NumPy, for work on pixels and matrices that Spark has no functions for."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-# One result may be a tensor of 600 kB, so results leave a task in small batches.
-ROWS_PER_RESULT_BATCH = 128
+# One result may be a whole picture, so results leave a task as soon as they reach either limit.
+RESULT_BATCH_ROWS = 1024
+RESULT_BATCH_BYTES = 16 << 20
 
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -33,16 +34,39 @@ def use_all_cores(rows: DataFrame, scan: DataFrame | None = None) -> DataFrame:
     return rows.repartition(cores) if splits < cores else rows
 
 
-def _values(column: pa.Array) -> list:
+def _values(column: pa.Array) -> Iterable:
     if pa.types.is_list(column.type) and pa.types.is_floating(column.type.value_type):
-        return list(column.to_numpy(zero_copy_only=False))
-    return column.to_pylist()
-
-
-def map_rows(
-    rows: DataFrame, function: Callable[..., dict], arguments: Sequence[Column | str], schema: str, keep: Sequence[str]
+        return column.to_numpy(zero_copy_only=False)
+    return (value.as_py() for value in column)
+
+
+def _size_of(value: object) -> int:
+    """Roughly the bytes of a result or of a part of it."""
+    if isinstance(value, (dict, list, tuple)):
+        return sum(map(_size_of, value.values() if isinstance(value, dict) else value))
+    return len(value) if isinstance(value, (bytes, bytearray, str)) else getattr(value, "nbytes", 8)
+
+
+def _in_bounded_lists(results: Iterable[tuple[int, dict]]) -> Iterator[list[tuple[int, dict]]]:
+    pending, size = [], 0
+    for result in results:
+        pending.append(result)
+        size += _size_of(result)
+        if len(pending) == RESULT_BATCH_ROWS or size >= RESULT_BATCH_BYTES:
+            yield pending
+            pending, size = [], 0
+    if pending:
+        yield pending
+
+
+def flat_map_rows(
+    rows: DataFrame,
+    function: Callable[..., Iterable[dict]],
+    arguments: Sequence[Column | str],
+    schema: str,
+    keep: Sequence[str],
 ) -> DataFrame:
-    """The `keep` columns of each row, followed by the fields of `schema` that `function` returns for it.
+    """For each record that `function` yields for a row: the row's `keep` columns and the record's fields of `schema`.
 
     The function gets the row's `arguments`, arrays of floats as NumPy arrays. A field that it leaves
     out is null. This is meant for rows that each hold a whole picture or tensor.
@@ -53,12 +77,20 @@ def map_rows(
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, ROWS_PER_RESULT_BATCH):
-                columns = batch.slice(start, ROWS_PER_RESULT_BATCH).columns
-                records = [function(*values) for values in zip(*map(_values, columns[kept:]))]
+            calls = enumerate(zip(*map(_values, batch.columns[kept:])))
+            for results in _in_bounded_lists((row, record) for row, values in calls for record in function(*values)):
+                sources, records = zip(*results)
+                own = batch.select(range(kept)).take(pa.array(sources))
                 computed = pa.RecordBatch.from_pylist(records, result_schema)
-                yield pa.record_batch([*columns[:kept], *computed.columns], names=[*keep, *result.names])
+                yield pa.record_batch([*own.columns, *computed.columns], names=[*keep, *result.names])
 
     inputs = [F.col(argument) if isinstance(argument, str) else argument for argument in arguments]
     narrow = rows.select(*keep, *[column.alias(f"_{place}") for place, column in enumerate(inputs)])
     return narrow.mapInArrow(apply, StructType([*narrow.schema.fields[:kept], *result.fields]))
+
+
+def map_rows(
+    rows: DataFrame, function: Callable[..., dict], arguments: Sequence[Column | str], schema: str, keep: Sequence[str]
+) -> DataFrame:
+    """As `flat_map_rows`, for a function that returns one record per row."""
+    return flat_map_rows(rows, lambda *values: [function(*values)], arguments, schema, keep)

@@ -12,6 +12,9 @@ BROADCAST_BYTES = 32 << 20
 # At most this many keys are treated as hot, and each is spread over at most this many tasks.
 MAX_SPREAD = 1000
 
+# The 64-bit words of a key filter. With its number, a word takes 16 bytes, so a filter fits in a broadcast.
+FILTER_WORDS = BROADCAST_BYTES // 16
+
 
 def lookup(
     rows: DataFrame,
@@ -56,3 +59,17 @@ def join_summary(rows: DataFrame, summary: DataFrame, on: Sequence[str], how: st
     if fetched is None:
         return lookup(rows, summary, on, how, spread_by=rows.columns)
     return rows.join(F.broadcast(fetched), list(on), how)
+
+
+def probably_in(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The rows whose key is among the `wanted` ones, and a few others, without shuffling the rows.
+
+    This thins out heavy rows ahead of an exact join. The keys are hashed into a bitmap of bounded size,
+    which lets more other rows through the more keys there are: about one in a hundred for a million.
+    """
+    key_hash = F.xxhash64(*on)
+    word = F.pmod(key_hash, F.lit(FILTER_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.shiftrightunsigned(key_hash, 58).cast("int"))
+    bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
+    return rows.join(F.broadcast(bitmap), is_set, "left_semi")

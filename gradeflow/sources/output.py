@@ -44,13 +44,13 @@ class OutputFolder:
         """Where the named output lies."""
         return join_path(self.root, *names)
 
-    def save(self, name: str, rows: DataFrame, partition_by: str | None = None, **others: DataFrame) -> DataFrame:
+    def save(self, name: str, rows: DataFrame, *partition_by: str, **others: DataFrame) -> DataFrame:
         """Write a Parquet table and return it as stored, so that later steps do not compute it again.
 
-        The column `partition_by` must hold no nulls. `others` are further tables by name. They are
+        The columns `partition_by` must hold no nulls. `others` are further tables by name. They are
         written at the same time, so that small reports do not leave the cluster idle.
         """
-        tables = [(name, rows, partition_by), *((other, table, None) for other, table in others.items())]
+        tables = [(name, rows, partition_by), *((other, table, ()) for other, table in others.items())]
         for table_name, _, _ in tables:
             self.claim(table_name)
         with ThreadPoolExecutor(len(tables)) as pool:
@@ -58,10 +58,9 @@ class OutputFolder:
         for write in writes:
             write.result()
         stored = self.spark.read.schema(rows.schema).parquet(self.path(name))
-        if partition_by and rows.schema[partition_by].dataType == StringType():
-            # Spark reads the partition of the empty string back as null.
-            stored = stored.withColumn(partition_by, F.coalesce(partition_by, F.lit("")))
-        return stored.select(*rows.columns)
+        # Spark reads the partition of the empty string back as null.
+        texts = [column for column in partition_by if rows.schema[column].dataType == StringType()]
+        return stored.withColumns({column: F.coalesce(column, F.lit("")) for column in texts}).select(*rows.columns)
 
     def save_screened(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Save rows divided by `accepted`, which is whether their `reason` is null, and list the others' keys.
@@ -88,5 +87,5 @@ class OutputFolder:
             self._files.write_json(self.path(_CLAIMS, name), {"job": self.job})
         return self.path(name)
 
-    def _write(self, name: str, rows: DataFrame, partition_by: str | None) -> None:
-        rows.write.parquet(self.path(name), mode="overwrite", partitionBy=partition_by)
+    def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str]) -> None:
+        rows.write.parquet(self.path(name), mode="overwrite", partitionBy=list(partition_by))

@@ -75,3 +75,8 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     path = table_path(data_dir, name)
     # A file stream follows a folder or a pattern, so a table that is one file is named by a pattern.
     return reader.parquet(join_path(data_dir, f"{{{name}}}.parquet") if SmallFiles(spark).is_file(path) else path)
+
+
+def in_layout(rows: DataFrame, name: str) -> DataFrame:
+    """The columns that an input table declares, in its order and types, so that jobs can read the rows."""
+    return rows.select(*[rows[field.name].cast(field.dataType) for field in StructType.fromDDL(SCHEMAS[name])])
