@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from gradeflow.constants import CHANNEL_MEANS, CHANNEL_NAMES, CHANNEL_STDS
-from gradeflow.imaging import jpeg, png
+from gradeflow.imaging import framing
 
 
 def photo_problem() -> Column:
@@ -20,6 +20,11 @@ def photo_problem() -> Column:
     return F.coalesce(*[F.when(~passed.eqNullSafe(True), problem) for problem, passed in checks.items()])
 
 
+def has_picture_size() -> Column:
+    """Whether a row's sizes are those of a picture. This needs no pixels, and is simple enough to reach the scan."""
+    return (F.col("height") > 0) & (F.col("width") > 0) & F.col("channels").isin(1, 3, 4)
+
+
 def is_readable_photo() -> Column:
     """Whether a row of the photos table holds a whole picture. Never null."""
     return photo_problem().isNull()
@@ -36,8 +41,8 @@ def _is_framed_by(content: Column, prefix: bytes, suffix: bytes) -> Column:
 
 def file_format(content: Column) -> Column:
     """'png' or 'jpg' for a file that both starts and ends like one; else null."""
-    is_png = _is_framed_by(content, png.SIGNATURE, png.END_CHUNK)
-    is_jpeg = _is_framed_by(content, jpeg.START_OF_IMAGE, jpeg.END_OF_IMAGE)
+    is_png = _is_framed_by(content, framing.PNG_SIGNATURE, framing.PNG_END)
+    is_jpeg = _is_framed_by(content, framing.JPEG_START, framing.JPEG_END)
     return F.when(is_png, "png").when(is_jpeg, "jpg")
 
 

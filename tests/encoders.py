@@ -87,13 +87,13 @@ def encode_jpeg(picture: np.ndarray, subsampling: tuple[int, int] = (1, 1), rest
         scan += bytes([0xFF, 0xD0 + (number - 1) % 8]) if number else b""
         scan += int(bits, 2).to_bytes(len(bits) // 8).replace(b"\xff", b"\xff\x00")
 
-    table = bytes([0] * 7 + [len(_SYMBOLS)] + [0] * 8 + _SYMBOLS)
+    levels_table, table = (bytes([0] * 7 + [len(own)] + [0] * 8 + own) for own in (_SYMBOLS[:12], _SYMBOLS))
     frame = [value for name, (_, tall, wide) in enumerate(planes, 1) for value in (name, 16 * wide + tall, 0)]
     selectors = [value for name in range(1, len(planes) + 1) for value in (name, 0)]
     segments = [
         (0xDB, bytes([0] + [1] * 64)),
         (0xC0, struct.pack(">BHHB", 8, height, width, len(planes)) + bytes(frame)),
-        (0xC4, b"\x00" + table + b"\x10" + table),
+        (0xC4, b"\x00" + levels_table + b"\x10" + table),
         (0xDD, struct.pack(">H", restart_interval)),
         (0xDA, bytes([len(planes), *selectors, 0, 63, 0])),
     ]

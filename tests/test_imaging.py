@@ -4,17 +4,13 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from hypothesis.extra.numpy import arrays
 
-from gradeflow.imaging import colour, jpeg, png
+from gradeflow.imaging import colour
 from gradeflow.imaging.disc import find_disc
 from gradeflow.imaging.geometry import flip_and_rotate, pad_to_square
 from tests import brute
-from tests.encoders import encode_jpeg, encode_png, png_chunk
 
 thorough = settings(max_examples=300, deadline=None, database=None, derandomize=True)
-sides = st.integers(1, 12)
-row_filters = st.lists(st.integers(0, 4), min_size=1)
 
 
 def lit(*rows: str) -> np.ndarray:
@@ -78,62 +74,3 @@ def test_blending_agrees_with_plain_tiles_at_their_centres_and_hides_their_seams
     blended, tiled = colour.equalize_blended(levels), colour.equalize_tiles(levels).astype(float)
     assert blended[10::21, 10::21] == pytest.approx(tiled[10::21, 10::21])
     assert np.abs(np.diff(blended)).max() < np.abs(np.diff(tiled)).max() / 3
-
-
-@thorough
-@given(st.sampled_from([(0, 1), (2, 3), (4, 2), (6, 4)]), sides, sides, row_filters, st.data())
-def test_png_gives_back_the_encoded_pixels(kind, height, width, filters, data):
-    colour_type, n_samples = kind
-    samples = data.draw(arrays(np.uint8, (height, width, n_samples)))
-    expected = samples[..., :3] if n_samples > 2 else samples[..., :1].repeat(3, axis=2)
-    assert np.array_equal(png.decode(encode_png(samples, colour_type, filters)), expected)
-
-
-def test_png_palette_is_looked_up_and_must_cover_all_pixels():
-    indices = np.array([[[1], [0]]])
-    assert png.decode(encode_png(indices, 3, palette=bytes(range(6)))).tolist() == [[[3, 4, 5], [0, 1, 2]]]
-    for palette in (None, bytes(3)):
-        with pytest.raises(ValueError, match="palette"):
-            png.decode(encode_png(indices, 3, palette=palette))
-
-
-def test_png_refuses_every_cut_and_every_flipped_byte():
-    content = encode_png(smooth_picture(4, 5))
-    # The damage is made up for the test.
-    for place in range(len(content)):
-        for damaged in (content[:place], content[:place] + bytes([content[place] ^ 4]) + content[place + 1 :]):
-            with pytest.raises(ValueError):
-                png.decode(damaged)
-
-
-def test_png_with_an_absurd_size_is_refused_without_allocating_it():
-    content = encode_png(smooth_picture(4, 5))
-    with pytest.raises(ValueError):
-        png.decode(content[:8] + png_chunk(b"IHDR", b"\xff" * 8 + bytes([8, 2, 0, 0, 0])) + content[33:])
-
-
-@pytest.mark.parametrize("restart_interval", [0, 1, 2])
-@pytest.mark.parametrize("subsampling", [(1, 1), (1, 2), (2, 2)])
-def test_jpeg_gives_back_about_the_encoded_pixels(subsampling, restart_interval):
-    picture = smooth_picture(27, 41)
-    decoded = jpeg.decode(encode_jpeg(picture, subsampling, restart_interval))
-    assert np.abs(decoded.astype(int) - picture).max() <= (2 if subsampling == (1, 1) else 5)
-
-
-def test_jpeg_keeps_fine_detail_and_repeats_gray():
-    noise = np.random.default_rng(1).integers(0, 256, (19, 9))
-    assert np.abs(jpeg.decode(encode_jpeg(noise)) - noise[..., None]).max() <= 1
-
-
-def test_damaged_jpeg_raises_nothing_but_value_error():
-    content = encode_jpeg(smooth_picture(9, 10))
-    # The damage is made up for the test.
-    with pytest.raises(ValueError):
-        jpeg.decode(content[:-40] + jpeg.END_OF_IMAGE)
-    for place in range(len(content)):
-        for value in (0x00, 0x7F, 0xFF):
-            try:
-                picture = jpeg.decode(content[:place] + bytes([value]) + content[place + 1 :])
-            except ValueError:
-                continue
-            assert picture.size and picture.shape[2] == 3
