@@ -27,7 +27,9 @@ def _add_option(parser: argparse.ArgumentParser, name: str, annotation: type, de
     else:
         value_type, *_ = typing.get_args(annotation) or [annotation]
         nargs = "+" if typing.get_origin(annotation) is Sequence else None
-        parser.add_argument(flag, type=value_type, nargs=nargs, default=default, help="default: %(default)s")
+        optional = {"default": default, "help": "default: %(default)s"}
+        usage = {"required": True} if default is inspect.Parameter.empty else optional
+        parser.add_argument(flag, type=value_type, nargs=nargs, **usage)
 
 
 def _value(arguments: argparse.Namespace, name: str, annotation: type) -> object:

@@ -17,7 +17,7 @@ from gradeflow.operators.arrow import as_lists, as_matrix
 from gradeflow.operators.joins import lookup
 from gradeflow.operators.ranking import latest
 
-# This many heads take about 1 MB. A larger model registry is worked through in several passes.
+# This many heads of 32 features take about 1 MB. A larger model registry is worked through in several passes.
 HEADS_PER_PASS = 1000
 
 
@@ -39,35 +39,44 @@ def with_ones(features: np.ndarray) -> np.ndarray:
     return np.column_stack([features, np.ones(len(features))])
 
 
-def usable_vectors(features: DataFrame) -> DataFrame:
-    """The rows whose `features` are complete and finite."""
-    return features.where(is_finite_vector(F.col("features"), FEATURE_WIDTH))
+def usable_vectors(features: DataFrame, width: int = FEATURE_WIDTH) -> DataFrame:
+    """The rows whose `features` are `width` finite values."""
+    return features.where(is_finite_vector(F.col("features"), width))
 
 
-def rejected_vectors(features: DataFrame) -> DataFrame:
+def rejected_vectors(features: DataFrame, width: int = FEATURE_WIDTH) -> DataFrame:
     """The other rows, with the `reason`."""
     vector = F.col("features")
-    reason = F.concat(F.lit("features_"), vector_problem(vector, FEATURE_WIDTH))
-    return features.where(~is_finite_vector(vector, FEATURE_WIDTH)).withColumn("reason", reason)
+    reason = F.concat(F.lit("features_"), vector_problem(vector, width))
+    return features.where(~is_finite_vector(vector, width)).withColumn("reason", reason)
 
 
-def latest_vectors(features: DataFrame) -> DataFrame:
+def latest_vectors(features: DataFrame, width: int = FEATURE_WIDTH) -> DataFrame:
     """The `feature_id` and `features` of each image's last usable extraction."""
-    return latest(usable_vectors(features).select(*IMAGE_KEY, "feature_id", "features"), IMAGE_KEY, "feature_id")
+    return latest(usable_vectors(features, width).select(*IMAGE_KEY, "feature_id", "features"), IMAGE_KEY, "feature_id")
 
 
-def attach_vectors(labels: DataFrame, features: DataFrame) -> DataFrame:
-    """Add to each label the latest `features` of its image, null if there are none."""
-    return lookup(labels, latest_vectors(features).drop("feature_id"), IMAGE_KEY, "left", spread_by=["row_no"])
+def attach_vectors(
+    labels: DataFrame, features: DataFrame, width: int = FEATURE_WIDTH, keys_like: DataFrame | None = None
+) -> DataFrame:
+    """Add to each label the latest `features` of its image, null if there are none. See `lookup`."""
+    vectors = latest_vectors(features, width).drop("feature_id")
+    return lookup(labels, vectors, IMAGE_KEY, "left", spread_by=["row_no"], keys_like=keys_like)
 
 
-def head_problem() -> Column:
+def mark_vectors(labels: DataFrame, features: DataFrame, width: int = FEATURE_WIDTH) -> DataFrame:
+    """Add to each label whether its image `has_vector`. Only keys are shuffled."""
+    images = usable_vectors(features, width).select(*IMAGE_KEY, F.lit(True).alias("has_vector")).distinct()
+    return lookup(labels, images, IMAGE_KEY, "left", spread_by=["row_no"]).fillna(False, "has_vector")
+
+
+def head_problem(feature_width: int = FEATURE_WIDTH) -> Column:
     """Why a saved model cannot score feature vectors: 'no_head', 'wrong_shape' or 'not_finite'; else null."""
     weights, bias = F.col("head_weights"), F.col("head_bias")
     fits = (
         F.array_size(weights).isin(*LOGIT_WIDTHS)
         & (F.array_size(bias) == F.array_size(weights))
-        & F.forall(weights, lambda row: F.array_size(row) == FEATURE_WIDTH)
+        & F.forall(weights, lambda row: F.array_size(row) == feature_width)
     )
     return (
         F.when(weights.isNull() & bias.isNull(), "no_head")
@@ -76,9 +85,11 @@ def head_problem() -> Column:
     )
 
 
-def models_with_head(saved_models: DataFrame, widths: Sequence[int] = LOGIT_WIDTHS) -> DataFrame:
+def models_with_head(
+    saved_models: DataFrame, widths: Sequence[int] = LOGIT_WIDTHS, feature_width: int = FEATURE_WIDTH
+) -> DataFrame:
     """The saved models with a sound head whose number of logits is one of `widths`."""
-    return saved_models.where(head_problem().isNull() & F.array_size("head_bias").isin(*widths))
+    return saved_models.where(head_problem(feature_width).isNull() & F.array_size("head_bias").isin(*widths))
 
 
 def head_pages(models: DataFrame) -> Iterator[list[Head]]:

@@ -11,7 +11,8 @@ from gradeflow.functions.draws import Draws
 from gradeflow.operators.joins import lookup
 from gradeflow.operators.ranking import number_rows
 
-TRAIN, VAL = "train", "val"
+# The splits. External rows play no part in training.
+TRAIN, VAL, EXTERNAL = "train", "val", "external"
 
 
 def _held_out_count(size: int, percent: int) -> int:
@@ -111,11 +112,18 @@ def cut_batches(
     )
 
 
+def blend(own: str, partner: str) -> Column:
+    """`lam` times one array plus 1 - `lam` times another."""
+    return F.zip_with(own, partner, lambda value, other: F.col("lam") * value + (1 - F.col("lam")) * other)
+
+
 def mixup(
     batched: DataFrame,
     key: str,
     vectors: Sequence[str],
     *,
+    batch: Sequence[str] = ("batch_no",),
+    carry: Sequence[str] = (),
     alpha: float = MIXUP_ALPHA,
     probability: float = MIXUP_PROBABILITY,
     seed: int = SEED,
@@ -125,29 +133,31 @@ def mixup(
     A batch is `mixed` with the given probability. It then draws one factor `lam` from
     Beta(alpha, alpha) and a uniform permutation of its rows, whose keys become `partner_id`. In other
     batches `lam` is 1 and rows partner themselves. A group here is one batch, so it is small.
+
+    The columns `batch` identify a batch. Each `carry` column is kept, and the partner's is `partner_<name>`.
     """
-    random = Draws(seed, "batch_no")
+    random = Draws(seed, *batch)
     mixed, lam, members = F.col("mixed"), F.col("lam"), F.col("members")
-    by_luck = F.transform(
-        members, lambda member: F.struct(Draws(seed, member[key]).order("partner").alias("luck"), member.alias("row"))
-    )
+
+    def with_luck(member: Column) -> Column:
+        return F.struct(Draws(seed, *batch, member[key]).order("partner").alias("luck"), member.alias("row"))
+
+    by_luck = F.transform(members, with_luck)
     pairs = (
-        batched.groupBy("batch_no")
-        .agg(F.sort_array(F.collect_list(F.struct(key, *vectors))).alias("members"))
+        batched.groupBy(*batch)
+        .agg(F.sort_array(F.collect_list(F.struct(key, *carry, *vectors))).alias("members"))
         .withColumn("mixed", random.chance("mixed", probability))
         .withColumn("lam", F.when(mixed, random.symmetric_beta("lam", alpha)).otherwise(1.0))
         .withColumn("partners", F.when(mixed, F.sort_array(by_luck)["row"]).otherwise(members))
-        .select("batch_no", "mixed", "lam", F.inline(F.arrays_zip("members", "partners")).alias("own", "partner"))
+        .select(*batch, "mixed", "lam", F.inline(F.arrays_zip("members", "partners")).alias("own", "partner"))
     )
-
-    def blend(vector: str) -> Column:
-        return F.zip_with(f"own.{vector}", f"partner.{vector}", lambda own, other: lam * own + (1 - lam) * other)
-
     return pairs.select(
         F.col("own")[key].alias(key),
-        "batch_no",
+        *batch,
         "mixed",
         "lam",
         F.col("partner")[key].alias("partner_id"),
-        *[blend(vector).alias(vector) for vector in vectors],
+        *[F.col("own")[column].alias(column) for column in carry],
+        *[F.col("partner")[column].alias(f"partner_{column}") for column in carry],
+        *[blend(f"own.{vector}", f"partner.{vector}").alias(vector) for vector in vectors],
     )

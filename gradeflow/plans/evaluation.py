@@ -8,10 +8,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gradeflow.constants import SEED
+from gradeflow.constants import FEATURE_WIDTH, IMAGE_KEY, SEED
 from gradeflow.functions.numeric import sum_where
 from gradeflow.operators import confusion
 from gradeflow.operators.heads import attach_vectors, score_with_models
+from gradeflow.operators.joins import probably_in
 from gradeflow.operators.labels import B_SPLITS
 from gradeflow.operators.outputs import SLICE_KEY
 from gradeflow.operators.sampling import VAL, stratified_split
@@ -25,19 +26,22 @@ _LABEL_COLUMNS = ("dataset", "split", "row_no", "id_code", "diagnosis")
 
 
 def _score_test_sets(
-    spark: SparkSession, data_dir: str, output: OutputFolder, models: DataFrame, b_splits: Sequence[str], seed: int
+    data_dir: str, output: OutputFolder, models: DataFrame, b_splits: Sequence[str], seed: int, feature_width: int
 ) -> DataFrame:
     """Write `predictions` and `unscored_labels`, and return the confusion cells per model, dataset and split.
 
     A's held-out split is rebuilt from the labels, as `prepare_training_set` made it. Only then are
-    labels without a feature vector dropped, so that they cannot move the split.
+    labels without a feature vector dropped, so that they cannot move the split. Most of A's vectors
+    are not needed, and are dropped as they are read.
     """
-    features = read_table(spark, data_dir, "image_features")
+    spark = output.spark
     screened_b = screen(read_labels_b(spark, data_dir, b_splits))
     screened_a = materialize(screen(read_labels_a(spark, data_dir), read_table(spark, data_dir, "file_listing")))
     held_out = stratified_split(accepted(screened_a), seed=seed).where(F.col("split") == VAL)
     labels = held_out.select(*_LABEL_COLUMNS).unionByName(accepted(screened_b).select(*_LABEL_COLUMNS))
-    matched = materialize(reject_where(attach_vectors(labels, features), F.col("features").isNull(), "no_vector"))
+    features = probably_in(read_table(spark, data_dir, "image_features"), labels, IMAGE_KEY)
+    matched = attach_vectors(labels, features, feature_width, keys_like=screened_a.unionByName(screened_b))
+    matched = materialize(reject_where(matched, F.col("features").isNull(), "no_vector"))
     predictions = output.save(
         "predictions",
         score_with_models(accepted(matched), models, _LABEL_COLUMNS).withColumnRenamed("diagnosis", "true_grade"),
@@ -59,6 +63,7 @@ def evaluate_cross_domain(
     *,
     models_dir: str | None = None,
     seed: int = SEED,
+    feature_width: int = FEATURE_WIDTH,
 ) -> DataFrame:
     """Compare each ordinal head's sensitivity and precision per grade on A's held-out split and on B's test split.
 
@@ -66,8 +71,8 @@ def evaluate_cross_domain(
     `predictions` (divided by dataset) and `unscored_labels`.
     """
     output = OutputFolder(spark, output_dir, "evaluate_cross_domain")
-    models = read_ordinal_models(spark, models_dir or data_dir)
-    cells = _score_test_sets(spark, data_dir, output, models, ["test"], seed)
+    models = read_ordinal_models(spark, models_dir or data_dir, feature_width)
+    cells = _score_test_sets(data_dir, output, models, ["test"], seed, feature_width)
     comparison = output.save(
         "comparison",
         confusion.compare_grades(_for_every_model(cells, models)),
@@ -86,6 +91,7 @@ def evaluate_full_external(
     *,
     models_dir: str | None = None,
     seed: int = SEED,
+    feature_width: int = FEATURE_WIDTH,
 ) -> DataFrame:
     """Sum up how much of its kappa on A's held-out split each ordinal head retains on all of dataset B.
 
@@ -93,8 +99,8 @@ def evaluate_full_external(
     (divided by dataset) and `unscored_labels`.
     """
     output = OutputFolder(spark, output_dir, "evaluate_full_external")
-    models = read_ordinal_models(spark, models_dir or data_dir)
-    by_split = _score_test_sets(spark, data_dir, output, models, B_SPLITS, seed)
+    models = read_ordinal_models(spark, models_dir or data_dir, feature_width)
+    by_split = _score_test_sets(data_dir, output, models, B_SPLITS, seed, feature_width)
     cells = confusion.count_cells(by_split, SLICE_KEY, "n")
     split_sizes = [sum_where(F.col("split") == split, F.col("n")).alias(f"n_b_{split}") for split in B_SPLITS]
     return output.save(

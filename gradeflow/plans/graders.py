@@ -1,19 +1,22 @@
 """Jobs that train a grader on dataset A's feature vectors, from label file to saved best model.
 
-Each holds out a stratified fifth of the usable labels and returns the best model's logits and
-prediction for every one of them. Each writes `predictions`, `epoch_log`, `quarantine`, a checkpoint
+Each holds out a stratified fifth of the labels and returns the best model's logits and
+prediction for every usable one. Each writes `predictions`, `epoch_log`, `quarantine`, a checkpoint
 per epoch in `checkpoints`, and the best model so far as `best_model.json`. At the end that model
 also becomes the table `saved_models`, for the scoring jobs. Run again on the same folder, a job resumes.
+The vectors, of `feature_width` values, come from the input folder or from `features_dir`.
 """
 
+from dataclasses import replace
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gradeflow.constants import DATASET_A, SEED, WEIGHT_DECAY
+from gradeflow.constants import DATASET_A, FEATURE_WIDTH, SEED, WEIGHT_DECAY
 from gradeflow.operators import confusion
-from gradeflow.operators.heads import Head, apply_heads, attach_vectors
-from gradeflow.operators.sampling import VAL, stratified_split
+from gradeflow.operators.heads import Head, apply_heads, attach_vectors, mark_vectors
+from gradeflow.operators.sampling import EXTERNAL, VAL, stratified_split
 from gradeflow.plans.inputs import accepted, read_labels, read_labels_a, reject_where, screen, set_aside
 from gradeflow.sources.models import NEW_MODEL_ID, save_model
 from gradeflow.sources.output import OutputFolder
@@ -22,34 +25,42 @@ from gradeflow.storage import materialize
 from gradeflow.training.epochs import epoch_log, load_best_model
 from gradeflow.training.graders import Recipe, train_grader
 
-# The split of labels that play no part in training.
-EXTERNAL = "external"
-
 _LABEL_COLUMNS = ("dataset", "row_no", "diagnosis", "split")
+_STAGE_WEIGHTED = Recipe(10, "val_loss", stage_weighted=True, weight_decay=WEIGHT_DECAY)
 
 
 def _train_and_predict(screened: DataFrame, features: DataFrame, recipe: Recipe, output: OutputFolder) -> DataFrame:
-    matched = materialize(reject_where(attach_vectors(screened, features), F.col("features").isNull(), "no_vector"))
-    in_domain = confusion.in_dataset(DATASET_A)
-    examples = stratified_split(accepted(matched).where(in_domain), seed=recipe.seed)
-    state = train_grader(examples, recipe, output)
+    """The labels are split by their keys alone. Then the vectors are attached, and labels without one set aside."""
+    in_domain, screened = confusion.in_dataset(DATASET_A), materialize(screened)
+    external = accepted(screened).where(~in_domain).withColumn("split", F.lit(EXTERNAL))
+    split = stratified_split(accepted(screened).where(in_domain), seed=recipe.seed).select(*external.columns)
+    labels = split.unionByName(external).select(*_LABEL_COLUMNS, "id_code")
+    matched = attach_vectors(labels, features, recipe.feature_width, keys_like=screened)
+    matched = materialize(reject_where(matched, F.col("features").isNull(), "no_vector"))
+    state = train_grader(accepted(matched).where(in_domain), recipe, output)
 
     best = Head(NEW_MODEL_ID, np.array(load_best_model(output)["coefficients"]))
     save_model(output, best, mixup=recipe.mixup)
-    external = accepted(matched).where(~in_domain).withColumn("split", F.lit(EXTERNAL))
-    everything = examples.select(*external.columns).unionByName(external)
     return output.save(
         "predictions",
-        apply_heads(everything, [best], _LABEL_COLUMNS).drop("model_id"),
+        apply_heads(accepted(matched), [best], _LABEL_COLUMNS).drop("model_id"),
         epoch_log=epoch_log(output.spark, state),
-        quarantine=set_aside(matched),
+        quarantine=set_aside(screened).unionByName(set_aside(matched)),
     )
 
 
-def _train_on_a(spark: SparkSession, data_dir: str, recipe: Recipe, output: OutputFolder, need_file: bool) -> DataFrame:
-    listing = read_table(spark, data_dir, "file_listing") if need_file else None
-    features = read_table(spark, data_dir, "image_features").where(confusion.in_dataset(DATASET_A))
-    return _train_and_predict(screen(read_labels_a(spark, data_dir), listing), features, recipe, output).drop("dataset")
+def _require_vector(screened: DataFrame, features: DataFrame, width: int) -> DataFrame:
+    """Set the labels without a vector aside ahead of the split, so that a fifth of the others is held out."""
+    marked = mark_vectors(screened, features, width)
+    return reject_where(marked, ~F.col("has_vector"), "no_vector").drop("has_vector")
+
+
+def _features_of_a(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "image_features").where(confusion.in_dataset(DATASET_A))
+
+
+def _listed_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return screen(read_labels_a(spark, data_dir), read_table(spark, data_dir, "file_listing"))
 
 
 def _report_on(predictions: DataFrame, split: str, output: OutputFolder) -> None:
@@ -66,18 +77,35 @@ def _report_on(predictions: DataFrame, split: str, output: OutputFolder) -> None
 
 
 def train_ordinal_grader(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, epochs: int = 10, seed: int = SEED
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    epochs: int = 10,
+    seed: int = SEED,
+    feature_width: int = FEATURE_WIDTH,
+    features_dir: str | None = None,
 ) -> DataFrame:
     """Train the stage-weighted ordinal grader on labels with an image file, keeping the lowest held-out loss.
 
+    The split is that of `prepare_training_set` and the evaluation jobs, so none of their rows is trained on.
     Writes predictions, the epoch log, checkpoints and the best model. Run again on the same folder, it resumes.
     """
-    recipe = Recipe(epochs, "val_loss", stage_weighted=True, weight_decay=WEIGHT_DECAY, seed=seed)
-    return _train_on_a(spark, data_dir, recipe, OutputFolder(spark, output_dir, "train_ordinal_grader"), need_file=True)
+    output = OutputFolder(spark, output_dir, "train_ordinal_grader")
+    recipe = replace(_STAGE_WEIGHTED, epochs=epochs, seed=seed, feature_width=feature_width)
+    features = _features_of_a(spark, features_dir or data_dir)
+    return _train_and_predict(_listed_labels(spark, data_dir), features, recipe, output).drop("dataset")
 
 
 def train_mixup_grader(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, epochs: int = 15, seed: int = SEED
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    epochs: int = 15,
+    seed: int = SEED,
+    feature_width: int = FEATURE_WIDTH,
+    features_dir: str | None = None,
 ) -> DataFrame:
     """Train the stage-weighted ordinal grader on balanced batches with mixup, and report its held-out quality.
 
@@ -85,25 +113,44 @@ def train_mixup_grader(
     `confusion_matrix` and `error_distances`.
     """
     output = OutputFolder(spark, output_dir, "train_mixup_grader")
-    recipe = Recipe(epochs, "val_loss", stage_weighted=True, mixup=True, weight_decay=WEIGHT_DECAY, seed=seed)
-    predictions = _train_on_a(spark, data_dir, recipe, output, need_file=True)
+    recipe = replace(_STAGE_WEIGHTED, epochs=epochs, mixup=True, seed=seed, feature_width=feature_width)
+    features = _features_of_a(spark, features_dir or data_dir)
+    screened = _require_vector(_listed_labels(spark, data_dir), features, feature_width)
+    predictions = _train_and_predict(screened, features, recipe, output).drop("dataset")
     _report_on(predictions, VAL, output)
     return predictions
 
 
 def train_softmax_grader(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, epochs: int = 15, seed: int = SEED
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    epochs: int = 15,
+    seed: int = SEED,
+    feature_width: int = FEATURE_WIDTH,
+    features_dir: str | None = None,
 ) -> DataFrame:
     """Train the five-class grader with balanced grades, keeping the epoch with the best held-out accuracy.
 
     Writes the same outputs as `train_ordinal_grader`.
     """
     output = OutputFolder(spark, output_dir, "train_softmax_grader")
-    return _train_on_a(spark, data_dir, Recipe(epochs, "val_acc", ordinal=False, seed=seed), output, need_file=False)
+    recipe = Recipe(epochs, "val_acc", ordinal=False, seed=seed, feature_width=feature_width)
+    features = _features_of_a(spark, features_dir or data_dir)
+    screened = _require_vector(screen(read_labels_a(spark, data_dir)), features, feature_width)
+    return _train_and_predict(screened, features, recipe, output).drop("dataset")
 
 
 def train_and_test_across_domains(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, epochs: int = 15, seed: int = SEED
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    epochs: int = 15,
+    seed: int = SEED,
+    feature_width: int = FEATURE_WIDTH,
+    features_dir: str | None = None,
 ) -> DataFrame:
     """Train an ordinal grader with plain loss on A, keep its most accurate epoch, and grade all of B with it.
 
@@ -111,7 +158,9 @@ def train_and_test_across_domains(
     `classification_report`, `confusion_matrix` and `error_distances`.
     """
     output = OutputFolder(spark, output_dir, "train_and_test_across_domains")
-    screened, features = screen(read_labels(spark, data_dir)), read_table(spark, data_dir, "image_features")
-    predictions = _train_and_predict(screened, features, Recipe(epochs, "val_acc", seed=seed), output)
+    recipe = Recipe(epochs, "val_acc", seed=seed, feature_width=feature_width)
+    features = read_table(spark, features_dir or data_dir, "image_features")
+    screened = _require_vector(screen(read_labels(spark, data_dir)), features, feature_width)
+    predictions = _train_and_predict(screened, features, recipe, output)
     _report_on(predictions, EXTERNAL, output)
     return predictions

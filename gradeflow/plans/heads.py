@@ -7,7 +7,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gradeflow.constants import DATASET_A, DATASET_B, IMAGE_KEY, SEED, THRESHOLDS, WEIGHT_DECAY
+from gradeflow.constants import DATASET_A, DATASET_B, FEATURE_WIDTH, IMAGE_KEY, SEED, THRESHOLDS, WEIGHT_DECAY
 from gradeflow.functions.grades import is_grade
 from gradeflow.operators.balance import threshold_weights
 from gradeflow.operators.confusion import in_dataset
@@ -30,19 +30,24 @@ _HEAD_SCHEMA = "model_id bigint, head_weights array<array<float>>, head_bias arr
 
 
 def fit_ordinal_head(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, weight_decay: float = WEIGHT_DECAY
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    weight_decay: float = WEIGHT_DECAY,
+    feature_width: int = FEATURE_WIDTH,
 ) -> DataFrame:
     """Fit the stage-weighted ordinal head to convergence on all of dataset A's graded feature vectors.
 
     Writes its row per threshold as `fit`, and the head as a `saved_models` table for the scoring jobs.
     """
     output = OutputFolder(spark, output_dir, "fit_ordinal_head")
-    vectors = usable_vectors(read_table(spark, data_dir, "image_features"))
+    vectors = usable_vectors(read_table(spark, data_dir, "image_features"), feature_width)
     rows = vectors.where(in_dataset(DATASET_A) & is_grade(F.col("true_grade"))).select(
         "feature_id", F.lit(TRAIN).alias("split"), F.col("true_grade").alias("grade"), "features"
     )
-    blocks = Blocks(rows, "feature_id")
-    counts = blocks.grade_counts(TRAIN)
+    blocks = Blocks(rows, "feature_id", feature_width)
+    counts = blocks.census.grade_counts(TRAIN)
     if not counts:
         return output.save("fit", small_table(spark, [], _FIT_SCHEMA))
 
@@ -71,6 +76,7 @@ def adapt_heads_to_external(
     models_dir: str | None = None,
     epochs: int = 15,
     step_size: float = 1.0,
+    feature_width: int = FEATURE_WIDTH,
 ) -> DataFrame:
     """Continue training each saved ordinal head on B's training split, and track what it gains on B's test split.
 
@@ -78,14 +84,14 @@ def adapt_heads_to_external(
     of `saved_models`. Run again on the same folder, it resumes.
     """
     output = OutputFolder(spark, output_dir, "adapt_heads_to_external")
-    models = read_ordinal_models(spark, models_dir or data_dir)
+    models = read_ordinal_models(spark, models_dir or data_dir, feature_width)
     features = read_table(spark, data_dir, "image_features").where(in_dataset(DATASET_B))
-    matched = attach_vectors(accepted(screen(read_labels_b(spark, data_dir, B_SPLITS))), features)
+    matched = attach_vectors(accepted(screen(read_labels_b(spark, data_dir, B_SPLITS))), features, feature_width)
     rows = matched.dropna(subset="features").select("row_no", "split", F.col("diagnosis").alias("grade"), "features")
-    blocks = Blocks(materialize(rows), "row_no")
+    blocks = Blocks(materialize(rows), "row_no", feature_width)
 
     logs, heads = [small_table(spark, [], _ADAPTATION_SCHEMA)], [small_table(spark, [], _HEAD_SCHEMA)]
-    if blocks.grade_counts(TRAIN):
+    if blocks.census.grade_counts(TRAIN):
         for page in head_pages(models):
             adapted, history = adapt_heads(blocks, page, epochs, step_size, output)
             logs.append(small_table(spark, history, _ADAPTATION_SCHEMA))
@@ -100,7 +106,13 @@ def adapt_heads_to_external(
 
 
 def domain_classifier(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, regularization: float = 0.03, seed: int = SEED
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    regularization: float = 0.03,
+    seed: int = SEED,
+    feature_width: int = FEATURE_WIDTH,
 ) -> DataFrame:
     """Learn to tell the datasets apart from image features, as a measure of domain shift and a score per image.
 
@@ -108,7 +120,8 @@ def domain_classifier(
     an area of 0.5 means that the features show no shift, and 1 that they give the dataset away.
     """
     features = read_table(spark, data_dir, "image_features").where(F.col("dataset").isin(DATASET_A, DATASET_B))
-    images = stratified_split(latest_vectors(features), "dataset", "feature_id", seed=seed, quotas=separate_quotas)
+    vectors = latest_vectors(features, feature_width)
+    images = stratified_split(vectors, "dataset", "feature_id", seed=seed, quotas=separate_quotas)
     images = images.withColumns({"features": array_to_vector("features"), "label": in_dataset(DATASET_B).cast("int")})
     training = images.where(F.col("split") == TRAIN)
     if training.select("dataset").distinct().count() == 2:

@@ -1,111 +1,156 @@
-"""Jobs that train and run image networks on the photos themselves."""
+"""Jobs that lead from the photos themselves to feature vectors, grades and metrics.
+
+They write `image_features` and `model_outputs` tables, so their output folder serves as the input folder
+of the training and metric jobs.
+"""
 
-from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gradeflow.constants import DATASET_A, IMAGE_KEY, SEED
+from gradeflow.constants import DATASET_A, SEED, WEIGHT_DECAY
+from gradeflow.functions.numeric import all_finite
+from gradeflow.imaging.spots import DESCRIPTOR_WIDTH
+from gradeflow.operators import confusion
 from gradeflow.operators.arrow import use_all_cores
-from gradeflow.operators.confusion import in_dataset
-from gradeflow.operators.heads import Head, head_problem, models_with_head, score_with_models
-from gradeflow.operators.joins import lookup
-from gradeflow.operators.photos import PHOTO_KEY, PICTURE_COLUMNS, map_pictures, readable, stored_picture
-from gradeflow.operators.ranking import earliest
-from gradeflow.operators.sampling import stratified_split
-from gradeflow.operators.tensors import CROP_PAD, PAD, PREPARATIONS, THUMBNAIL_SCHEMA, prepare, to_thumbnail
-from gradeflow.plans.inputs import accepted, read_labels_a, reject_where, screen, set_aside
+from gradeflow.operators.extraction import network_features, spot_features
+from gradeflow.operators.heads import Head, apply_heads, head_problem, models_with_head, score_with_models
+from gradeflow.operators.joins import lookup, probably_in
+from gradeflow.operators.photos import PHOTO_KEY
+from gradeflow.operators.ranking import latest
+from gradeflow.operators.sampling import EXTERNAL, TRAIN, stratified_split
+from gradeflow.operators.tensors import PAD, PREPARATIONS
+from gradeflow.plans.inputs import accepted, read_labels, read_labels_a, read_labels_b, reject_where, screen, set_aside
 from gradeflow.sources.models import NEW_MODEL_ID, save_model
 from gradeflow.sources.output import OutputFolder
-from gradeflow.sources.tables import read_table
-from gradeflow.storage import SmallFiles, materialize
-from gradeflow.training.blocks import Sums, tree_sum
-from gradeflow.training.epochs import BEST_MODEL_FILE, epoch_log, load_best_model
-from gradeflow.training.finetuning import Settings, finetune
-from gradeflow.training.networks import PatchNetwork, SavedBackbone, patch_moments
+from gradeflow.sources.tables import in_layout, read_table
+from gradeflow.storage import materialize
+from gradeflow.training.epochs import epoch_log, load_best_model
+from gradeflow.training.graders import Recipe, train_grader
+
+# The backbone and the preparation that are recorded for the built-in features, which take a photo as it is.
+SPOT_DESCRIPTOR, UNPREPARED = "spot_descriptor", "none"
+
+
+def _as_image_features(vectors: DataFrame, *identity: str) -> DataFrame:
+    stamped = vectors.withColumns({"feature_id": F.xxhash64(*identity), "extracted_at": F.current_timestamp()})
+    return in_layout(stamped, "image_features")
+
+
+def _as_model_outputs(scored: DataFrame, *identity: str) -> DataFrame:
+    stamped = scored.withColumns({"output_id": F.xxhash64("model_id", *identity), "scored_at": F.current_timestamp()})
+    return in_layout(stamped, "model_outputs")
+
 
+def _width_of(vectors: DataFrame) -> int:
+    return vectors.agg(F.max(F.array_size("features"))).first()[0] or DESCRIPTOR_WIDTH
 
-def finetune_backbone(
+
+def grade_photos_with_network(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
     *,
-    pretrained_path: str | None = None,
-    prep: str = CROP_PAD,
-    epochs: int = 5,
-    head_rate: float = 0.05,
-    filter_rate: float = 0.005,
-    mixup: bool = False,
-    seed: int = SEED,
+    backbone_path: str,
+    models_dir: str | None = None,
 ) -> DataFrame:
-    """Fine-tune the compact image network end to end on augmented dataset A photos, and return its epoch log.
+    """Run a saved image network over all readable photos, and grade them with every saved head that fits it.
 
-    It starts from the saved model at `pretrained_path`, or else from filters learned on the training
-    photos without labels. Writes `epoch_log`, `quarantine`, `checkpoints`, and the best model as
-    `best_model.json` and `saved_models`, which `grade_photos_with_network` can run. Run again on the
-    same folder, it resumes.
+    `backbone_path` is the ONNX export of the network that the heads, from the input folder or
+    `models_dir`, were trained on. A photo is prepared only in the ways that those heads need. Writes
+    `logits`, `model_outputs` with the grade of each photo's last label, `rejected_heads`, and per
+    preparation `<prep>/image_features`.
     """
-    output = OutputFolder(spark, output_dir, "finetune_backbone")
-    photos = use_all_cores(readable(read_table(spark, data_dir, "photos")).where(in_dataset(DATASET_A)))
-    thumbnails = map_pictures(
-        photos, lambda picture: to_thumbnail(prepare(picture, prep)[0]), THUMBNAIL_SCHEMA, keep=PHOTO_KEY
-    )
-    first_photos = earliest(thumbnails, IMAGE_KEY, "file_path").drop("file_path")
-    matched = lookup(screen(read_labels_a(spark, data_dir)), first_photos, IMAGE_KEY, "left", spread_by=["row_no"])
-    matched = materialize(reject_where(matched, F.col("thumbnail").isNull(), "no_photo"))
-    pretrained = SmallFiles(spark).read_json(pretrained_path) if pretrained_path else None
-    settings = Settings(head_rate, filter_rate, mixup, seed)
-    state = finetune(stratified_split(accepted(matched), seed=seed), settings, epochs, output, pretrained)
-    if state["history"]:
-        head = Head(NEW_MODEL_ID, np.array(load_best_model(output)["head"]))
-        save_model(output, head, backbone=output.path(BEST_MODEL_FILE), prep=prep, mixup=mixup)
-    return output.save("epoch_log", epoch_log(spark, state), quarantine=set_aside(matched))
+    output = OutputFolder(spark, output_dir, "grade_photos_with_network")
+    saved_models = read_table(spark, models_dir or data_dir, "saved_models")
+    is_known_prep = F.col("prep").isin(*PREPARATIONS)
+    (preps,) = saved_models.where(is_known_prep & F.col("head_weights").isNotNull()).agg(F.collect_set("prep")).first()
+    preps = sorted(preps) or [PAD]
+
+    labels = accepted(screen(read_labels(spark, data_dir))).withColumnRenamed("diagnosis", "true_grade")
+    grades = latest(labels.select("file_path", "row_no", "true_grade"), ["file_path"], "row_no").drop("row_no")
+    extracted = network_features(use_all_cores(read_table(spark, data_dir, "photos")), backbone_path, preps)
+    vectors = materialize(extracted.join(grades, "file_path", "left"))
+    width = _width_of(vectors)
 
+    def scored_under(prep: str) -> DataFrame:
+        models = models_with_head(saved_models, feature_width=width).where(F.col("prep") == prep)
+        usable = vectors.where((F.col("prep") == prep) & all_finite(F.col("features")))
+        return score_with_models(usable, models, vectors.columns)
 
-def _photo_moments(batches: Iterator[pa.RecordBatch]) -> Sums:
-    pictures = (stored_picture(**photo) for batch in batches for photo in batch.to_pylist())
-    return patch_moments(prepare(picture, PAD)[0] for picture in pictures)
+    scored = reduce(DataFrame.unionByName, map(scored_under, preps))
+    reason = F.coalesce(head_problem(width), F.when(~is_known_prep, "unknown_prep"))
+    logits = output.save(
+        "logits",
+        scored.select("model_id", *PHOTO_KEY, "prep", "true_grade", "features", "logits", "prediction"),
+        rejected_heads=saved_models.select("model_id", reason.alias("reason")).dropna(),
+        **{
+            f"{prep}/image_features.parquet": _as_image_features(vectors.where(F.col("prep") == prep), "file_path")
+            for prep in preps
+        },
+    )
+    output.save("model_outputs.parquet", _as_model_outputs(logits, "file_path"))
+    return logits
 
 
-def grade_photos_with_network(
+def evaluate_from_photos(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
     *,
     backbone_path: str | None = None,
-    models_dir: str | None = None,
+    prep: str = PAD,
+    epochs: int = 15,
+    seed: int = SEED,
 ) -> DataFrame:
-    """Run a backbone over all readable photos, and grade them with every saved head under the head's own preparation.
+    """Extract features from the photos, learn an ordinal head on dataset A, and evaluate held-out A and all of B.
 
-    `backbone_path` is an ONNX export or a model saved by `finetune_backbone`, and should be the network
-    that the heads, from the input folder or `models_dir`, were trained on. Without it, a stand-in is
-    pretrained on the photos. Its features describe them, but grades from heads that never saw those
-    features only serve as a dry run.
+    The features, of any width, come from the ONNX network at `backbone_path`, which gets photos prepared
+    by `prep`. Without one they are counts of small spots and colour statistics. A is split as by
+    `prepare_training_set`, and B plays no part in training.
 
-    Writes `features` (a row per photo and preparation), `logits` (per photo and model) and `rejected_heads`.
+    Writes `predictions`, `quarantine`, `epoch_log`, `metrics`, `confusion_matrices`, `kappa_retention`, and
+    the tables `image_features`, `saved_models` and `model_outputs`, which leaves out the training rows so
+    that they flatter no metric. Run again on the same folder, it resumes.
     """
-    output = OutputFolder(spark, output_dir, "grade_photos_with_network")
-    photos = use_all_cores(readable(read_table(spark, data_dir, "photos")))
-    saved_models = read_table(spark, models_dir or data_dir, "saved_models")
-    if backbone_path:
-        backbone = SavedBackbone(backbone_path)
-    else:
-        backbone = PatchNetwork.pretrained(tree_sum(photos.select(*PICTURE_COLUMNS), _photo_moments))
-
-    def extract(picture: np.ndarray) -> dict:
-        vectors = [backbone.features(prepare(picture, prep)[0]).tolist() for prep in PREPARATIONS]
-        return {"views": list(zip(PREPARATIONS, vectors))}
-
-    views = map_pictures(photos, extract, "views array<struct<prep: string, features: array<float>>>", keep=PHOTO_KEY)
-    features = output.save("features", views.select(*PHOTO_KEY, F.inline("views")), "prep")
-
-    models = models_with_head(saved_models)
-    prepared_alike = [F.col("prep") == prep for prep in PREPARATIONS]
-    scored = [score_with_models(features.where(same), models.where(same), features.columns) for same in prepared_alike]
-    columns = ["model_id", *PHOTO_KEY, "prep", "features", "logits", "prediction"]
-    reason = F.coalesce(head_problem(), F.when(~F.col("prep").isin(*PREPARATIONS), "unknown_prep"))
-    rejected = saved_models.select("model_id", reason.alias("reason")).dropna()
-    return output.save("logits", reduce(DataFrame.unionByName, scored).select(*columns), rejected_heads=rejected)
+    output = OutputFolder(spark, output_dir, "evaluate_from_photos")
+    columns = ["dataset", "row_no", "id_code", "file_path", "diagnosis", "split"]
+    screened_a = materialize(screen(read_labels_a(spark, data_dir), read_table(spark, data_dir, "file_listing")))
+    screened_b = screen(read_labels_b(spark, data_dir)).withColumn("split", F.lit(EXTERNAL))
+    split_a = stratified_split(accepted(screened_a), seed=seed)
+    labels = materialize(split_a.select(*columns).unionByName(accepted(screened_b).select(*columns)))
+
+    photos = probably_in(use_all_cores(read_table(spark, data_dir, "photos")), labels, ["file_path"])
+    vectors = network_features(photos, backbone_path, [prep]) if backbone_path else spot_features(photos)
+    matched = lookup(labels, vectors.select("file_path", "features"), ["file_path"], "left", spread_by=["row_no"])
+    matched = reject_where(matched, F.col("features").isNull(), "no_photo")
+    matched = materialize(reject_where(matched, ~all_finite(F.col("features")), "features_not_finite"))
+    examples = accepted(matched).withColumn("true_grade", F.col("diagnosis"))
+
+    recipe = Recipe(epochs, "val_loss", weight_decay=WEIGHT_DECAY, seed=seed, feature_width=_width_of(examples))
+    state = train_grader(examples.where(confusion.in_dataset(DATASET_A)), recipe, output)
+    head = Head(NEW_MODEL_ID, np.array(load_best_model(output)["coefficients"]))
+    prep = prep if backbone_path else UNPREPARED
+    save_model(output, head, backbone=backbone_path or SPOT_DESCRIPTOR, prep=prep)
+
+    predictions = output.save(
+        "predictions",
+        apply_heads(examples, [head], [*columns, "true_grade"]).withColumn("prep", F.lit(prep)),
+        quarantine=set_aside(screened_a).unionByName(set_aside(screened_b)).unionByName(set_aside(matched)),
+        epoch_log=epoch_log(spark, state),
+        **{"image_features.parquet": _as_image_features(examples, "dataset", "row_no")},
+    )
+    cells = materialize(confusion.count_cells(predictions, ["model_id", "dataset", "split"]))
+    tested = cells.where(F.col("split") != TRAIN)
+    metrics = output.save(
+        "metrics",
+        confusion.summarize(cells, ["split"]),
+        confusion_matrices=confusion.full_matrix(tested, ["split"]),
+        kappa_retention=confusion.compare_kappa(tested),
+        **{"model_outputs.parquet": _as_model_outputs(predictions.where(F.col("split") != TRAIN), "dataset", "row_no")},
+    )
+    # One row for each of the three splits.
+    kappas = F.broadcast(metrics.select("split", "qwk"))
+    return predictions.join(kappas, "split").select(*columns, "logits", "prediction", "qwk").drop("id_code")

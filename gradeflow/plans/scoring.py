@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gradeflow.constants import IMAGE_KEY
+from gradeflow.constants import FEATURE_WIDTH, IMAGE_KEY
 from gradeflow.functions import logits
 from gradeflow.functions.grades import grade_name, is_grade
 from gradeflow.functions.logits import CLASS_WIDTH, ORDINAL_WIDTH
@@ -18,7 +18,12 @@ SKETCH_LOG_REGISTERS = 14
 
 
 def score_features(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, models_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    models_dir: str | None = None,
+    feature_width: int = FEATURE_WIDTH,
 ) -> DataFrame:
     """Score every usable feature vector with every sound saved head, and decode the grade.
 
@@ -28,14 +33,15 @@ def score_features(
     features = read_table(spark, data_dir, "image_features")
     models = read_table(spark, models_dir or data_dir, "saved_models")
     keep = ["feature_id", *IMAGE_KEY]
-    scored = heads.score_with_models(heads.usable_vectors(features), heads.models_with_head(models), keep)
-    problems = models.select("model_id", heads.head_problem().alias("reason"))
+    sound_models = heads.models_with_head(models, feature_width=feature_width)
+    scored = heads.score_with_models(heads.usable_vectors(features, feature_width), sound_models, keep)
+    problems = models.select("model_id", heads.head_problem(feature_width).alias("reason"))
     return OutputFolder(spark, output_dir, "score_features").save(
         "predictions",
         scored.select("model_id", *keep, "logits", "prediction"),
         "dataset",
         rejected_heads=problems.where(F.col("reason").isNotNull()),
-        rejected_vectors=heads.rejected_vectors(features),
+        rejected_vectors=heads.rejected_vectors(features, feature_width),
     )
 
 

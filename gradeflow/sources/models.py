@@ -4,6 +4,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gradeflow.constants import FEATURE_WIDTH
 from gradeflow.functions.logits import ORDINAL_WIDTH
 from gradeflow.operators.heads import Head, models_with_head
 from gradeflow.sources.output import OutputFolder, small_table
@@ -16,9 +17,9 @@ NEW_MODEL_ID = 0
 UNKNOWN = "unknown"
 
 
-def read_ordinal_models(spark: SparkSession, folder: str) -> DataFrame:
+def read_ordinal_models(spark: SparkSession, folder: str, feature_width: int = FEATURE_WIDTH) -> DataFrame:
     """The saved models in a folder that have a sound ordinal head."""
-    return models_with_head(read_table(spark, folder, "saved_models"), [ORDINAL_WIDTH])
+    return models_with_head(read_table(spark, folder, "saved_models"), [ORDINAL_WIDTH], feature_width)
 
 
 def save_model(

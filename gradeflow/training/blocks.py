@@ -3,11 +3,12 @@
 import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gradeflow.storage import materialize
@@ -15,7 +16,7 @@ from gradeflow.storage import materialize
 # Named arrays that can be added up across tasks, such as a loss and its gradient.
 Sums = dict[str, np.ndarray | float]
 
-# Rows of feature vectors per block: about half a megabyte.
+# Rows of feature vectors per block: about half a megabyte for 32 features.
 ROWS_PER_BLOCK = 4096
 
 # Blocks are shared among at least so many tasks, and a task gets at most so many.
@@ -25,6 +26,10 @@ BLOCKS_PER_TASK = 64
 # No single place adds up more partial sums than this.
 FAN_IN = 64
 
+# Sums hold curvature matrices, which grow with the square of the feature width. Partial sums are fetched
+# side by side only while a matrix of each makes at most this many values together.
+FETCHED_VALUES = 1 << 20
+
 
 def add_up(parts: Iterable[Sums]) -> Sums:
     """The sum of each name over the parts that have it."""
@@ -43,11 +48,11 @@ def _add_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return _as_row(add_up(pickle.loads(sums) for batch in batches for sums in batch["sums"].to_pylist()))
 
 
-def tree_sum(rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Sums]) -> Sums:
-    """Add up what `function` makes of each task's batches. With many tasks, executors do so level by level."""
+def tree_sum(rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Sums], width: int = 1) -> Sums:
+    """Add up what `function` makes of each task's batches of vectors. Executors do so level by level, if need be."""
     n_parts = rows.rdd.getNumPartitions()
     parts = rows.mapInArrow(lambda batches: _as_row(function(batches)), "sums binary")
-    while n_parts > FAN_IN:
+    while n_parts > max(1, min(FAN_IN, FETCHED_VALUES // width**2)):
         n_parts = math.ceil(n_parts / FAN_IN)
         parts = parts.repartition(n_parts).mapInArrow(_add_rows, "sums binary")
     return add_up(pickle.loads(part.sums) for part in parts.collect())
@@ -58,53 +63,45 @@ def rows_of(block: pa.Table, split: str) -> pa.Table:
     return block.filter(pc.equal(block["split"], split))
 
 
-def random_of(block: pa.Table, seed: int, epoch: int) -> np.random.Generator:
-    """The random numbers of a block in an epoch, the same wherever and however often it is run."""
-    return np.random.default_rng([seed, epoch, block["block_no"][0].as_py()])
+@dataclass(frozen=True)
+class Census:
+    """One [split, grade, rows, digest of their content] each. A checkpoint is only resumed on equal data."""
+
+    groups: list[list]
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> "Census":
+        """Count rows that have a `split` and a `grade`."""
+        digest = F.bit_xor(F.xxhash64(*rows.columns))
+        return cls(sorted(map(list, rows.groupBy("split", "grade").agg(F.count("*"), digest).collect())))
+
+    def grade_counts(self, split: str) -> dict[int, int]:
+        """The number of rows of each grade that occurs in a split."""
+        return {grade: n for own_split, grade, n, _ in self.groups if own_split == split}
 
 
 class Blocks:
-    """Rows with a `split` and a `grade`, packed once into Arrow blocks that every epoch reads as they are.
+    """Rows with a `split`, a `grade` and `width` features, packed once into Arrow blocks that every epoch reads.
 
-    What a block holds, in which order, and which blocks share a task all follow from the rows alone.
+    What a block holds, in which order, and which blocks share a task all follow from the rows' `key`.
     So training gives the same result on any cluster. The blocks lie in the shared folder, and a lost
     executor costs one task's work.
-
-    `deal` turns the number of blocks into an expression for a row's block; by default, a hash of `key`.
-    `derived` columns are packed along with the rows, but do not count as their content.
     """
 
-    def __init__(
-        self,
-        rows: DataFrame,
-        key: str,
-        size: int = ROWS_PER_BLOCK,
-        deal: Callable[[int], Column] | None = None,
-        **derived: Column,
-    ):
+    def __init__(self, rows: DataFrame, key: str, width: int):
         def pack(block: pa.Table) -> pa.Table:
             return pa.table({"block": [pickle.dumps(block.sort_by(key).combine_chunks())]})
 
-        digest = F.bit_xor(F.xxhash64(*rows.columns))
-        # One [split, grade, rows, digest of their content] each; a checkpoint is only resumed on equal data.
-        self.census = sorted(map(list, rows.groupBy("split", "grade").agg(F.count("*"), digest).collect()))
-        n_blocks = max(math.ceil(sum(n for _, _, n, _ in self.census) / size), 1)
+        self.census, self.width = Census.of(rows), width
+        n_blocks = max(math.ceil(sum(n for _, _, n, _ in self.census.groups) / ROWS_PER_BLOCK), 1)
         n_tasks = min(n_blocks, max(MIN_TASKS, math.ceil(n_blocks / BLOCKS_PER_TASK)))
-        block_no = F.pmod(F.hash(key), F.lit(n_blocks)) if deal is None else deal(n_blocks)
-        dealt = rows.withColumn("block_no", block_no).withColumns(derived).repartitionById(n_tasks, "block_no")
+        dealt = rows.withColumn("block_no", F.pmod(F.hash(key), F.lit(n_blocks))).repartitionById(n_tasks, "block_no")
         self._packed = materialize(dealt.groupBy("block_no").applyInArrow(pack, "block binary"))
 
-    def grade_counts(self, split: str) -> dict[int, int]:
-        """The number of rows of each grade that occurs in a split."""
-        return {grade: n for own_split, grade, n, _ in self.census if own_split == split}
-
-    def sum_by_task(self, function: Callable[[Iterator[pa.Table]], Sums]) -> Sums:
-        """Add up what `function` makes of the blocks of each task."""
-        return tree_sum(
-            self._packed,
-            lambda batches: function(pickle.loads(block.as_buffer()) for batch in batches for block in batch["block"]),
-        )
-
     def sum(self, function: Callable[[pa.Table], Sums]) -> Sums:
         """Add up what `function` makes of each block."""
-        return self.sum_by_task(lambda blocks: add_up(map(function, blocks)))
+
+        def add_blocks(batches: Iterator[pa.RecordBatch]) -> Sums:
+            return add_up(function(pickle.loads(block.as_buffer())) for batch in batches for block in batch["block"])
+
+        return tree_sum(self._packed, add_blocks, self.width)

@@ -1,11 +1,9 @@
-"""The rows that one task trains on at a time: balanced batches, mixup, and their loss."""
+"""The rows that one task trains on at a time, and their loss."""
 
-import math
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 
-from gradeflow.constants import BATCH_SIZE, MIXUP_ALPHA, MIXUP_PROBABILITY
 from gradeflow.operators.confusion import count_matrix
 from gradeflow.training.blocks import Sums
 from gradeflow.training.losses import OrdinalLoss, SoftmaxLoss, Terms
@@ -20,25 +18,6 @@ class Examples:
     grades: np.ndarray
     weights: np.ndarray
 
-    def mixed(self, batches: np.ndarray, random: np.random.Generator) -> "Examples":
-        """Mixup of batches, given as a matrix of row numbers: some are blended with a shuffled copy of themselves."""
-        is_mixed = random.random(len(batches)) < MIXUP_PROBABILITY
-        shares = np.where(is_mixed, random.beta(MIXUP_ALPHA, MIXUP_ALPHA, len(batches)), 1.0).repeat(batches.shape[1])
-        own, other = batches.ravel(), random.permuted(batches, axis=1).ravel()
-
-        def blend(values: np.ndarray) -> np.ndarray:
-            return (shares * values[own].T + (1 - shares) * values[other].T).T
-
-        leading = np.where(shares > 0.5, own, other)
-        return Examples(blend(self.inputs), blend(self.targets), self.grades[leading], blend(self.weights))
-
-    def balanced_and_mixed(self, random: np.random.Generator) -> "Examples":
-        """An epoch of `mixed` batches that draw all grades equally often, and so need no weights."""
-        n_rows = len(self.grades)
-        chances = 1 / np.bincount(self.grades)[self.grades]
-        batches = random.choice(n_rows, (math.ceil(n_rows / BATCH_SIZE), BATCH_SIZE), p=chances / chances.sum())
-        return replace(self, weights=np.ones(n_rows)).mixed(batches, random)
-
     def assess(self, loss: OrdinalLoss | SoftmaxLoss, logits: np.ndarray, split: str) -> tuple[Sums, Terms]:
         """These rows' part in a split's loss and confusion matrix, and the terms of that loss."""
         terms = loss.terms(logits, self.targets)

@@ -11,7 +11,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gradeflow.constants import FEATURE_WIDTH, SEED
@@ -20,10 +20,11 @@ from gradeflow.operators.balance import class_weights, threshold_weights
 from gradeflow.operators.heads import with_ones
 from gradeflow.operators.sampling import TRAIN, VAL
 from gradeflow.sources.output import OutputFolder
-from gradeflow.training.blocks import Blocks, Sums, random_of, rows_of
+from gradeflow.training.blocks import Blocks, Census, Sums, rows_of
 from gradeflow.training.epochs import State, log_entry, record_epoch, run_epochs
 from gradeflow.training.examples import Examples
 from gradeflow.training.losses import OrdinalLoss, SoftmaxLoss, newton_sums, solve_each
+from gradeflow.training.mixed_epochs import MixedEpochs
 
 # Marquardt damping, in multiples of a feature's own curvature. It slows the fit along directions that
 # the data hardly supports, which keeps a small training set from being learned by heart.
@@ -42,6 +43,7 @@ class Recipe:
     mixup: bool = False
     weight_decay: float = 0.0
     seed: int = SEED
+    feature_width: int = FEATURE_WIDTH
 
 
 @dataclass(frozen=True)
@@ -59,7 +61,7 @@ class Objective:
         loss = OrdinalLoss(positive_weights) if recipe.ordinal else SoftmaxLoss()
         return cls(recipe, loss, {split: class_weights(by_grade) for split, by_grade in counts.items()})
 
-    def measure(self, coefficients: np.ndarray, epoch: int, block: pa.Table) -> Sums:
+    def measure(self, coefficients: np.ndarray, block: pa.Table) -> Sums:
         """A block's loss and accuracy in each split, and its training rows' gradient and curvature."""
         sums = {}
         for split, grade_weights in self.grade_weights.items():
@@ -68,9 +70,10 @@ class Objective:
                 continue
             grades = rows["grade"].to_numpy()
             inputs = with_ones(as_matrix(rows["features"]))
-            examples = Examples(inputs, self.loss.targets(grades), grades, grade_weights[grades])
             if split == TRAIN and self.recipe.mixup:
-                examples = examples.balanced_and_mixed(random_of(block, self.recipe.seed, epoch))
+                examples = Examples(inputs, as_matrix(rows["targets"]), grades, np.ones(len(grades)))
+            else:
+                examples = Examples(inputs, self.loss.targets(grades), grades, grade_weights[grades])
             assessed, terms = examples.assess(self.loss, examples.inputs @ coefficients.T, split)
             sums |= assessed
             if split == TRAIN:
@@ -90,27 +93,24 @@ class Objective:
         return -solve_each(damped, gradient + self.recipe.weight_decay * coefficients)
 
 
-def _deal_every_grade(n_blocks: int) -> Column:
-    """Deal each grade's rows to the blocks in turn. A rare grade's training rows repeat until every block has one."""
-    first = (F.col("split_position") % n_blocks).cast("int")
-    stride = F.when(F.col("split") == TRAIN, F.least("split_size", F.lit(n_blocks))).otherwise(n_blocks)
-    return F.explode(F.sequence(first, F.lit(n_blocks - 1), stride.cast("int")))
-
-
 def train_grader(examples: DataFrame, recipe: Recipe, output: OutputFolder) -> State:
     """Train on the `features` and `diagnosis` of a `stratified_split`; returns the last checkpoint's state.
 
     Checkpoints and the best model go to `output`. The step size starts at 1 and is halved whenever
     the training loss rises, which also lets the noise of mixup die down.
     """
-    rows = examples.select(
-        "row_no", "split", "split_position", "split_size", F.col("diagnosis").alias("grade"), "features"
-    )
-    blocks = Blocks(rows, "row_no", deal=_deal_every_grade if recipe.mixup else None)
-    objective = Objective.of(recipe, {split: blocks.grade_counts(split) for split in (TRAIN, VAL)})
+    rows = examples.select("row_no", "split", F.col("diagnosis").alias("grade"), "features")
+    if recipe.mixup:
+        source, census = MixedEpochs(rows, recipe.feature_width, recipe.epochs + 1, recipe.seed), Census.of(rows)
+    else:
+        source = Blocks(rows, "row_no", recipe.feature_width)
+        census = source.census
+    objective = Objective.of(recipe, {split: census.grade_counts(split) for split in (TRAIN, VAL)})
 
     def visit(coefficients: np.ndarray, epoch: int, earlier: dict) -> tuple[dict, State]:
-        sums = blocks.sum(partial(objective.measure, coefficients, epoch))
+        measure = partial(objective.measure, coefficients)
+        # The pass after an epoch gathers the step of the next one.
+        sums = source.sum(measure, epoch + 1) if recipe.mixup else source.sum(measure)
         entry = log_entry(epoch, sums)
         loss = entry["train_loss"] or 0.0
         optimizer = {
@@ -121,7 +121,8 @@ def train_grader(examples: DataFrame, recipe: Recipe, output: OutputFolder) -> S
         return entry, {"coefficients": coefficients.tolist(), "optimizer": optimizer}
 
     def start() -> State:
-        return visit(np.zeros((objective.loss.width, FEATURE_WIDTH + 1)), 0, {"step_size": 1.0, "loss": math.inf})[1]
+        zeros = np.zeros((objective.loss.width, recipe.feature_width + 1))
+        return visit(zeros, 0, {"step_size": 1.0, "loss": math.inf})[1]
 
     def advance(state: State, epoch: int) -> State:
         optimizer = state["optimizer"]
@@ -130,4 +131,4 @@ def train_grader(examples: DataFrame, recipe: Recipe, output: OutputFolder) -> S
         return reached | record_epoch(output, state, entry, {"coefficients": reached["coefficients"]}, recipe.select_by)
 
     settings = {name: value for name, value in asdict(recipe).items() if name != "epochs"}
-    return run_epochs(output, [settings, blocks.census], recipe.epochs, start, advance)
+    return run_epochs(output, [settings, census.groups], recipe.epochs, start, advance)

@@ -7,7 +7,6 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 
-from gradeflow.constants import FEATURE_WIDTH
 from gradeflow.operators.arrow import as_matrix
 from gradeflow.operators.confusion import count_matrix, matrix_kappa
 from gradeflow.operators.heads import Head, with_ones
@@ -36,14 +35,14 @@ def fit_to_convergence(blocks: Blocks, loss: OrdinalLoss, weight_decay: float) -
     This is Newton's method on all four thresholds at once, at one pass over the rows per trial. A
     step that fails to lower a threshold's objective is halved and tried again.
     """
-    coefficients, step = np.zeros((2, loss.width, FEATURE_WIDTH + 1))
+    coefficients, step = np.zeros((2, loss.width, blocks.width + 1))
     objective, gain = np.full((2, loss.width), math.inf)
     for _ in range(MAX_PASSES):
         trial = coefficients + step
         sums = blocks.sum(partial(_fit_sums, loss, trial))
         value = sums["cost"] / sums["n"] + weight_decay / 2 * (trial**2).sum(axis=1)
         gradient = sums["gradient"] / sums["n"] + weight_decay * trial
-        newton = -solve_each(sums["hessian"] / sums["n"] + weight_decay * np.eye(FEATURE_WIDTH + 1), gradient)
+        newton = -solve_each(sums["hessian"] / sums["n"] + weight_decay * np.eye(blocks.width + 1), gradient)
         better = value < objective
         coefficients[better], objective[better] = trial[better], value[better]
         step = np.where(better[:, None], newton, step / 2)
@@ -97,7 +96,7 @@ def adapt_heads(
         return visit(np.array(state["coefficients"]) - step_size * np.array(state["gradient"]), epoch, state["history"])
 
     originals = np.stack([head.coefficients for head in heads])
-    signature = [step_size, [head.model_id for head in heads], originals.tolist(), blocks.census]
+    signature = [step_size, [head.model_id for head in heads], originals.tolist(), blocks.census.groups]
     name = f"checkpoints/from_model_{heads[0].model_id}"
     state = run_epochs(output, signature, epochs, lambda: visit(originals, 0, []), advance, name)
     adapted = [Head(head.model_id, np.array(values)) for head, values in zip(heads, state["coefficients"])]

@@ -6,6 +6,8 @@ from gradeflow.cli import build_parser, main
 from gradeflow.jobs import JOBS
 from tests.compare import sql_of
 
+NEED_OTHER_INPUTS = ("import_store", "grade_photos_with_network")
+
 
 @pytest.mark.parametrize("name", JOBS)
 def test_every_job_explains_itself(capsys, name):
@@ -15,7 +17,7 @@ def test_every_job_explains_itself(capsys, name):
 
 
 @pytest.mark.exhaustive
-@pytest.mark.parametrize("name", [name for name in JOBS if not sql_of(name) and name != "import_store"])
+@pytest.mark.parametrize("name", [name for name in JOBS if not sql_of(name) and name not in NEED_OTHER_INPUTS])
 def test_jobs_without_sql_give_no_rows_for_empty_tables(spark, empty_dir, name):
     assert JOBS[name](spark, empty_dir).isEmpty()
 
@@ -38,3 +40,9 @@ def test_options_reach_a_job_that_writes_its_own_outputs(spark, awkward_dir, tmp
 def test_stream_options_are_flags_of_their_own(spark, awkward_dir, tmp_path):
     main(["stream_best_checkpoint", "--input", awkward_dir, "--output", str(tmp_path), "--files-per-batch", "1"])
     assert list((tmp_path / "best_checkpoints/commits").glob("0*.json"))
+
+
+def test_a_network_is_not_run_without_its_file(capsys):
+    with pytest.raises(SystemExit):
+        main(["grade_photos_with_network", "--input", "in", "--output", "out"])
+    assert "--backbone-path" in capsys.readouterr().err

@@ -1,18 +1,15 @@
-"""Fine-tuning the compact network, and running saved networks over photos."""
+"""From photos to features, grades and metrics, with a saved network and with the spot descriptor."""
 
-import json
-import os
 from pathlib import Path
 
 import numpy as np
 import pytest
 from numpy.testing import assert_allclose
 
-from gradeflow.plans import networks
-from gradeflow.training.losses import OrdinalLoss
-from gradeflow.training.networks import PatchNetwork
+from gradeflow.imaging.spots import DESCRIPTOR_WIDTH, describe_spots
+from gradeflow.plans import graders, labels, metrics, networks, scoring
 from tests import brute
-from tests.compare import assert_same_rows, keyed, records
+from tests.compare import keyed, records
 from tests.tables import START, photo_row, read_rows, write_tables
 
 
@@ -31,72 +28,34 @@ def protobuf(*fields: tuple[int, int | str | bytes]) -> bytes:
 
 
 def onnx_backbone(weights: np.ndarray) -> bytes:
-    """An ONNX model that multiplies an image's channel means by a 3 x 32 matrix."""
+    """An ONNX model that multiplies an image's channel means by a matrix of three rows."""
     steps = [
         [(1, "image"), (2, "means"), (4, "GlobalAveragePool")],
         [(1, "means"), (2, "flat"), (4, "Flatten")],
         [(1, "flat"), (1, "weights"), (2, "features"), (4, "MatMul")],
     ]
-    matrix = protobuf((1, 3), (1, 32), (2, 1), (8, "weights"), (9, weights.astype("<f4").tobytes()))
+    matrix = protobuf((1, 3), (1, weights.shape[1]), (2, 1), (8, "weights"), (9, weights.astype("<f4").tobytes()))
     floats = protobuf((1, protobuf((1, 1))))
     ends = [(11, protobuf((1, "image"), (2, floats))), (12, protobuf((1, "features"), (2, floats)))]
     graph = protobuf(*[(1, protobuf(*step)) for step in steps], (2, "backbone"), (5, matrix), *ends)
     return protobuf((1, 8), (7, graph), (8, protobuf((2, 13))))
 
 
-@pytest.fixture(scope="module")
-def tinted_dir(tmp_path_factory) -> str:
-    """Noisy photos that get redder with their grade."""
+@pytest.fixture
+def tinted_dir(tmp_path) -> str:
+    """Noisy photos of both datasets that get redder with their grade."""
     random = np.random.default_rng(0)
-    labels = [(key, f"eye{key}", key % 5) for key in range(400)]
+    labels_a = [(key, f"eye{key}", key % 5) for key in range(100)]
+    labels_b = [(key, "test", f"eye{key}", key % 5) for key in range(20)]
+    files = [("A", f"a/images/{name}.png", grade) for _, name, grade in labels_a]
+    files += [("B", f"b/test/{name}.jpg", grade) for _, _, name, grade in labels_b]
     photos = [
-        photo_row(f"{name}.png", random.normal([60, 90, 40 + 45 * grade], 8, (12, 12, 3)).clip(0, 255))
-        for _, name, grade in labels
+        photo_row(path, random.normal([60, 90, 40 + 45 * grade], 8, (12, 12, 3)).clip(0, 255), dataset)
+        for dataset, path, grade in files[1:]
     ]
-    head = (random.normal(size=(4, 32)).tolist(), [0.5] * 4)
-    models = [(1, "model", "compact", "pad", False, *head, START)]
-    labels += [(400, "without_photo", 1), (401, "eye0", None)]
-    return write_tables(tmp_path_factory.mktemp("tinted"), labels_a=labels, photos=photos, saved_models=models)
-
-
-def test_gradients_are_the_derivatives_of_the_loss():
-    random, loss = np.random.default_rng(0), OrdinalLoss()
-    network = PatchNetwork(random.normal(size=(16, 49)) / 10, random.normal(size=(4, 33)))
-    patches, targets = random.normal(size=(3, 196, 49)), loss.targets(np.array([0, 2, 4]))
-    maps = network.maps(patches)
-    gradients = network.gradients(patches, maps, loss.terms(network.logits(maps), targets).slope)
-    nudges = [1e-7 * random.normal(size=gradient.shape) for gradient in gradients]
-
-    def cost(sign: int) -> float:
-        moved = PatchNetwork(network.filters + sign * nudges[0], network.head + sign * nudges[1])
-        return loss.terms(moved.logits(moved.maps(patches)), targets).cost.sum()
-
-    assert (cost(1) - cost(-1)) / 2 == pytest.approx(sum(map(np.vdot, gradients, nudges)), rel=1e-5)
-
-
-def test_finetuning_learns_held_out_grades_and_its_best_model_can_be_run(spark, tinted_dir, tmp_path):
-    log = keyed(networks.finetune_backbone(spark, tinted_dir, str(tmp_path), epochs=8), "epoch")
-    best = json.loads((tmp_path / "best_model.json").read_text())
-    assert best["val_loss"] == min(entry["val_loss"] for entry in log.values())
-    assert best["val_acc"] > 0.9
-    quarantined = records(spark.read.parquet(str(tmp_path / "quarantine")))
-    assert sorted(row["reason"] for row in quarantined) == ["bad_grade", "no_photo"]
-
-    saved = {"backbone_path": str(tmp_path / "best_model.json"), "models_dir": str(tmp_path)}
-    rows = records(networks.grade_photos_with_network(spark, tinted_dir, **saved))
-    assert np.mean([row["prediction"] == int(row["id_code"][3:]) % 5 for row in rows]) > 0.9
-
-
-@pytest.mark.exhaustive
-def test_finetuning_finds_the_lesions_in_generated_photos(spark):
-    log = records(networks.finetune_backbone(spark, str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")))
-    assert min(log, key=lambda entry: entry["val_loss"])["val_qwk"] > 0.5
-
-
-def test_finetuning_goes_on_from_its_checkpoints_with_the_same_result(spark, awkward_dir, tmp_path):
-    networks.finetune_backbone(spark, awkward_dir, str(tmp_path), epochs=1, mixup=True)
-    resumed = networks.finetune_backbone(spark, awkward_dir, str(tmp_path), epochs=2, mixup=True)
-    assert_same_rows(resumed, networks.finetune_backbone(spark, awkward_dir, epochs=2, mixup=True))
+    listing = [(path, 1, START) for _, path, _ in files]
+    labels_a.append((400, "eye1", None))
+    return write_tables(tmp_path / "in", labels_a=labels_a, labels_b=labels_b, photos=photos, file_listing=listing)
 
 
 def test_an_onnx_backbone_sees_each_photo_as_its_head_was_trained(spark, awkward_dir, tmp_path):
@@ -110,15 +69,53 @@ def test_an_onnx_backbone_sees_each_photo_as_its_head_was_trained(spark, awkward
         model = models[model_id]
         assert row["prep"] == model["prep"]
         assert_allclose(row["logits"], np.dot(model["head_weights"], row["features"]) + model["head_bias"], atol=1e-9)
+        logits = np.array(row["logits"])
+        assert row["prediction"] == (logits.argmax() if len(logits) == 5 else (logits > 0).sum())
         if model["prep"] != "equalize":
             square = brute.padded(brute.cropped(pictures[path]) if model["prep"] == "crop_pad" else pictures[path])
             means = brute.normalized(brute.resized(square)).mean(axis=(1, 2))
             assert_allclose(row["features"], means @ weights, atol=5e-3)
 
 
-def test_the_stand_in_backbone_tells_photos_apart(spark, tinted_dir):
-    rows = records(networks.grade_photos_with_network(spark, tinted_dir))
-    features = np.array([row["features"] for row in rows])
-    grades = np.array([int(row["id_code"][3:]) % 5 for row in rows])
-    means = np.array([features[grades == grade].mean(axis=0) for grade in range(5)])
-    assert (((features[:, None] - means) ** 2).sum(axis=2).argmin(axis=1) == grades).mean() > 0.95
+def test_a_network_of_another_width_leads_from_photos_to_the_metric_and_training_jobs(spark, tinted_dir, tmp_path):
+    backbone, out, regraded = (str(tmp_path / name) for name in ("backbone.onnx", "out", "regraded"))
+    Path(backbone).write_bytes(onnx_backbone(np.random.default_rng(0).normal(size=(3, 768))))
+    rows = keyed(networks.evaluate_from_photos(spark, tinted_dir, out, backbone_path=backbone, epochs=5), "file_path")
+    assert len(rows) == 119 and all(row["prediction"] == row["diagnosis"] and row["qwk"] == 1 for row in rows.values())
+    assert sorted(row.reason for row in spark.read.parquet(f"{out}/quarantine").collect()) == ["bad_grade", "no_photo"]
+    n_held_out = sum(row["split"] == "val" for row in rows.values())
+    overall = metrics.overall_metrics(spark, out).select("dataset", "n", "qwk").collect()
+    assert sorted(overall) == [("A", n_held_out, 1), ("B", 20, 1), ("all", n_held_out + 20, 1)]
+
+    networks.grade_photos_with_network(spark, tinted_dir, regraded, backbone_path=backbone, models_dir=out)
+    assert metrics.overall_metrics(spark, regraded).where("dataset = 'all'").select("n", "qwk").first() == (119, 1)
+    assert scoring.score_features(spark, out, feature_width=768).count() == 119
+    retrained = graders.train_ordinal_grader(spark, tinted_dir, epochs=1, feature_width=768, features_dir=out)
+    assert retrained.count() == 99
+
+
+def spot_count(picture: np.ndarray) -> int:
+    green = picture[..., 1].astype(int)
+    height, width = green.shape
+    around = [green[y : height - 2 + y, x : width - 2 + x] for y in range(3) for x in range(3)]
+    return int((np.abs(around[4] - np.median(around, axis=0)) > 25).sum()) if min(height, width) > 2 else 0
+
+
+def test_spots_are_counted_by_contrast_and_sign():
+    picture = np.full((9, 9, 3), 100, np.uint8)
+    picture[[0, 2, 2, 6], [0, 2, 6, 4], 1] = [255, 70, 30, 120]
+    assert np.expm1(describe_spots(picture)[:9]) == pytest.approx([2, 1, 3, 2, 0, 2, 1, 0, 1])
+    assert describe_spots(picture[:1]).shape == (DESCRIPTOR_WIDTH,)
+
+
+def test_the_spot_descriptor_grades_about_as_well_as_the_nearest_mean_spot_count(spark, sample_dir):
+    data_dir = str(Path(sample_dir).with_name("sf0.1"))
+    rows, pictures = records(networks.evaluate_from_photos(spark, data_dir)), brute.pictures(data_dir)
+    splits = dict(labels.prepare_training_set(spark, data_dir).select("row_no", "split").collect())
+    assert all(row["split"] == (splits[row["row_no"]] if row["dataset"] == "A" else "external") for row in rows)
+    split, grades, predicted = (np.array([row[name] for row in rows]) for name in ("split", "diagnosis", "prediction"))
+    counts, val = np.array([spot_count(pictures[row["file_path"]]) for row in rows]), split == "val"
+    means = [counts[(split == "train") & (grades == grade)].mean() for grade in range(5)]
+    reached = brute.kappa(grades[val], predicted[val])
+    assert reached > brute.kappa(grades[val], np.abs(counts[val, None] - means).argmin(axis=1)) - 0.1
+    assert rows[val.argmax()]["qwk"] == pytest.approx(reached)

@@ -7,15 +7,17 @@ from collections import Counter
 import numpy as np
 import pytest
 from numpy.testing import assert_allclose
+from pyspark.sql import functions as F
 
 from gradeflow.operators.heads import head_pages, models_with_head
 from gradeflow.plans import evaluation, graders, heads
+from gradeflow.plans.labels import prepare_training_set
 from gradeflow.sources.tables import read_table
 from gradeflow.storage import Journal
 from gradeflow.training import blocks
 from gradeflow.training.epochs import CheckpointMismatchError
-from gradeflow.training.examples import Examples
 from gradeflow.training.losses import OrdinalLoss, SoftmaxLoss
+from gradeflow.training.mixed_epochs import mixed_batches
 from tests import brute
 from tests.compare import assert_same_rows, keyed, records
 from tests.tables import START, awkward_tables, read_rows, write_tables
@@ -53,6 +55,23 @@ def reached(grades) -> np.ndarray:
     return np.array([[grade >= threshold for threshold in (1, 2, 3, 4)] for grade in grades])
 
 
+def exact_minimizer(inputs: np.ndarray, grades: np.ndarray) -> np.ndarray:
+    """The head with the least class-balanced, stage-weighted loss, by plain Newton steps."""
+    inverse = 1 / np.bincount(grades)
+    row_weights = inverse[grades] / inverse[grades].sum() / 4
+    head = np.zeros((4, inputs.shape[1]))
+    for threshold, coefficients in enumerate(head, start=1):
+        positive = grades >= threshold
+        weights = row_weights * np.where(positive, inverse[threshold:].sum() / inverse.sum(), 1)
+        for _ in range(100):
+            chances = sigmoid(inputs @ coefficients)
+            gradient = (weights * (chances - positive)) @ inputs + 1e-5 * coefficients
+            hessian = (inputs.T * weights * chances * (1 - chances)) @ inputs + 1e-5 * np.eye(len(coefficients))
+            coefficients -= np.linalg.solve(hessian, gradient)
+        assert np.abs(gradient).max() < 1e-10
+    return head
+
+
 @pytest.fixture
 def stop_at_third_checkpoint(monkeypatch):
     append, stopped = Journal.append, []
@@ -84,15 +103,15 @@ def test_known_losses():
     assert cost.sum() == pytest.approx(0.574438, abs=1e-6)
 
 
-def test_mixup_batches_balance_grades_and_mix_half_of_the_time():
-    grades = np.repeat([0, 1, 4], [30_000, 1990, 10])
-    one_hot = np.eye(5)[grades]
-    mixed = Examples(2 * one_hot, one_hot, grades, grades).balanced_and_mixed(np.random.default_rng(0))
-    assert_allclose(mixed.targets.mean(axis=0), [1 / 3, 1 / 3, 0, 0, 1 / 3], atol=0.01)
-    assert_allclose(mixed.inputs, 2 * mixed.targets)
-    assert_allclose(mixed.weights, 1)
-    assert np.array_equal(mixed.grades, mixed.targets.argmax(axis=1))
-    batches = mixed.targets.reshape(-1, 32, 5)
+def test_mixup_draws_every_row_of_a_rare_grade_equally_often_from_a_pool_of_many_blocks(spark):
+    grade = F.when(F.col("id") < 3, 4).when(F.col("id") < 2000, 1).otherwise(0)
+    pool = spark.range(32_000).select("id", grade, F.array(grade)).toDF("row_no", "grade", "features")
+    mixed = mixed_batches(pool, 1, seed=0).orderBy("draw_no").toPandas()
+    assert_allclose(np.bincount(mixed["row_no"])[:3], 32_000 / 9, rtol=0.06)
+    targets = np.stack(mixed["targets"])
+    assert_allclose(targets.mean(axis=0), [2 / 3, 1 / 3, 1 / 3, 1 / 3], atol=0.01)
+    assert_allclose(np.concatenate(mixed["features"]), targets.sum(axis=1))
+    batches = targets.reshape(-1, 32, 4)
     assert_allclose(batches.sum(axis=1), np.rint(batches.sum(axis=1)), atol=1e-9)
     assert (batches % 1).any(axis=(1, 2)).mean() == pytest.approx(0.5, abs=0.05)
 
@@ -117,8 +136,14 @@ def test_grader_is_about_as_good_as_the_nearest_grade_mean(spark, sample_dir, tm
     inputs, grades = (np.array([labels[key][name] for key in rows]) for name in ("inputs", "grade"))
     splits, logits, predicted = columns(rows, "split", "logits", "prediction")
     train, val = splits == "train", splits == "val"
-    assert val.sum() == math.ceil((train | val).sum() / 5)
-    assert all(abs((val & (grades == g)).sum() - ((train | val) & (grades == g)).sum() / 5) < 1.5 for g in range(5))
+    if job is graders.train_ordinal_grader:
+        prepared = dict(prepare_training_set(spark, sample_dir).select("row_no", "split").collect())
+        assert list(splits) == [prepared[row_no] for _, row_no in rows]
+        exact = (inputs[val] @ exact_minimizer(inputs[train], grades[train]).T > 0).sum(axis=1)
+        assert brute.kappa(grades[val], predicted[val]) > brute.kappa(grades[val], exact) - 0.05
+    else:
+        assert val.sum() == math.ceil((train | val).sum() / 5)
+        assert all(abs((val & (grades == g)).sum() - ((train | val) & (grades == g)).sum() / 5) < 1.5 for g in range(5))
     assert np.array_equal(splits == "external", [dataset == "B" for dataset, _ in rows])
     means = np.array([inputs[train & (grades == grade)].mean(axis=0) for grade in range(5)])
     nearest = ((inputs[val, None] - means) ** 2).sum(axis=2).argmin(axis=1)
