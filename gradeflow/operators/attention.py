@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 from gradeflow.constants import BORDER_LUMA, IMAGE_KEY, INPUT_SIDE
 from gradeflow.functions.numeric import all_finite
 from gradeflow.imaging.colour import luma, to_bytes
-from gradeflow.imaging.geometry import block_means, grid_cells, resize, resize_planes
+from gradeflow.imaging.geometry import block_means, grid_cells, resize_planes
 from gradeflow.operators.arrow import map_rows
-from gradeflow.operators.joins import lookup
+from gradeflow.operators.joins import lookup, probably_in
 from gradeflow.operators.photos import PHOTO_KEY, map_pictures, readable
 from gradeflow.operators.ranking import earliest
-from gradeflow.operators.tensors import POOL_BLOCK, THUMBNAIL_SCHEMA, from_thumbnail, to_thumbnail
+from gradeflow.operators.tensors import POOL_BLOCK, from_input_size, to_input_size
 
 CAPTURE_KEY = ("capture_id", "model_id", *IMAGE_KEY)
 _CAPTURED = ("side", "activations", "gradients")
@@ -22,8 +22,12 @@ _CAPTURED = ("side", "activations", "gradients")
 # Added to a heat map's range, so that a flat map rescales to zeros.
 _FLAT_MAP_GUARD = 1e-8
 
-# The share of the heat colour in an overlay.
+# The share of the heat colour in an overlay, and in one that is shown beside its plain photo.
 OVERLAY_OPACITY = 0.5
+PANEL_OPACITY = 0.45
+
+# A model attends to the pixels whose heat is above this.
+HOT = 0.6
 
 
 def _capture_problem() -> Column:
@@ -80,6 +84,20 @@ def heat_maps(captures: DataFrame, *, full: bool = True) -> DataFrame:
     return map_rows(captures, describe, _CAPTURED, schema, CAPTURE_KEY)
 
 
+def hot_areas(captures: DataFrame) -> DataFrame:
+    """Per well-formed capture: its `hot_area`, the share of its heat map that is `HOT`."""
+
+    def measure(side: int, activations: np.ndarray, gradients: np.ndarray) -> dict:
+        return {"hot_area": (_heat_map(side, _raw_heat(side, activations, gradients)) > HOT).mean()}
+
+    return map_rows(captures, measure, _CAPTURED, "hot_area double", CAPTURE_KEY)
+
+
+def captured_photos(captures: DataFrame, photos: DataFrame) -> DataFrame:
+    """The readable photos of the captured images, and hardly any others. They stay in the task that read them."""
+    return readable(probably_in(photos, captures, IMAGE_KEY))
+
+
 def _with_first_photo(captures: DataFrame, digests: DataFrame) -> DataFrame:
     """Each capture's `raw_heat`, beside the digest of its image's photo with the lowest path.
 
@@ -108,7 +126,8 @@ def _border_shares(side: int, raw_heat: np.ndarray, height: int, width: int, bor
 
 def border_attention(captures: DataFrame, photos: DataFrame) -> DataFrame:
     """Per well-formed capture with a photo and some heat: the `heat_share` and `area_share` of the dark border."""
-    borders = map_pictures(readable(photos), _pack_border, "border binary", keep=[*PHOTO_KEY, "height", "width"])
+    keep = [*PHOTO_KEY, "height", "width"]
+    borders = map_pictures(captured_photos(captures, photos), _pack_border, "border binary", keep=keep)
     shares = map_rows(
         _with_first_photo(captures, borders),
         _border_shares,
@@ -119,16 +138,17 @@ def border_attention(captures: DataFrame, photos: DataFrame) -> DataFrame:
     return shares.where(F.col("heat_share").isNotNull())
 
 
-def _overlay(side: int, raw_heat: np.ndarray, height: int, thumbnail: bytes) -> dict:
-    picture = resize(from_thumbnail(height, thumbnail), INPUT_SIDE)
-    # The "jet" colour scale: red, green and blue peak at three quarters, one half and a quarter of the heat.
-    peaks = np.array([3, 2, 1])[:, None, None]
-    colours = 255 * (1.5 - np.abs(4 * _heat_map(side, raw_heat) - peaks)).clip(0, 1).transpose(1, 2, 0)
-    return {"rgb": to_bytes(picture + OVERLAY_OPACITY * (colours - picture)).tobytes()}
+def overlays(captures: DataFrame, photos: DataFrame, opacity: float = OVERLAY_OPACITY) -> DataFrame:
+    """Per well-formed capture with a photo: its `file_path`, the input-sized `photo`, and that tinted, as `rgb`."""
 
+    def tint(side: int, raw_heat: np.ndarray, photo: bytes) -> dict:
+        picture = from_input_size(photo)
+        # The "jet" colour scale: red, green and blue peak at three quarters, one half and a quarter of the heat.
+        peaks = np.array([3, 2, 1])[:, None, None]
+        colours = 255 * (1.5 - np.abs(4 * _heat_map(side, raw_heat) - peaks)).clip(0, 1).transpose(1, 2, 0)
+        return {"rgb": to_bytes(picture + opacity * (colours - picture)).tobytes()}
 
-def overlays(captures: DataFrame, photos: DataFrame) -> DataFrame:
-    """Per well-formed capture with a photo: 224 x 224 `rgb` bytes of that photo, tinted by the heat map."""
-    thumbnails = map_pictures(readable(photos), to_thumbnail, THUMBNAIL_SCHEMA, keep=PHOTO_KEY)
-    arguments = ["side", "raw_heat", "thumbnail_height", "thumbnail"]
-    return map_rows(_with_first_photo(captures, thumbnails), _overlay, arguments, "rgb binary", CAPTURE_KEY)
+    wanted = captured_photos(captures, photos)
+    resized = map_pictures(wanted, lambda picture: {"photo": to_input_size(picture)}, "photo binary", keep=PHOTO_KEY)
+    keep = [*CAPTURE_KEY, "file_path", "photo"]
+    return map_rows(_with_first_photo(captures, resized), tint, ["side", "raw_heat", "photo"], "rgb binary", keep)

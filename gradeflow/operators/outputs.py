@@ -13,12 +13,14 @@ from gradeflow.functions.grades import is_grade
 from gradeflow.functions.logits import CLASS_WIDTH, LOGIT_WIDTHS, class_prediction, confidence, prediction
 from gradeflow.functions.numeric import is_finite_vector, sum_where, total, vector_problem
 from gradeflow.operators.labels import has_id
-from gradeflow.operators.ranking import latest
+from gradeflow.operators.ranking import first_rows, latest
 
 # Most reports have one slice per model and dataset; a scoring is one model's view of one image.
 SLICE_KEY = ("model_id", "dataset")
 SCORING_KEY = ("model_id", *IMAGE_KEY)
 
+PICK_COLUMNS = ("model_id", "split", "correct", "pick_no", "row_no", "id_code", "truth", "prediction")
+
 
 def usable(outputs: DataFrame, widths: Sequence[int] = LOGIT_WIDTHS) -> DataFrame:
     """The outputs whose logits are all finite and as many as one of `widths`."""
@@ -135,3 +137,15 @@ def reconcile(outputs: DataFrame, labels: DataFrame) -> DataFrame:
         n_unscored.alias("n_unscored"),
         "n_stale",
     )
+
+
+def first_right_and_wrong(predicted: DataFrame, labels: DataFrame, count: int) -> DataFrame:
+    """Per model, `split` and `correct`: the first `count` graded labels with a prediction, numbered by `pick_no`.
+
+    Labels that agree in id, split and grade are right or wrong together, so only the first `count`
+    of them can be picked. Leaving out the others keeps a much repeated id from multiplying the join.
+    """
+    truths = labels.select("row_no", "id_code", "split", F.col("diagnosis").alias("truth"))
+    candidates = first_rows(truths.where(is_grade(F.col("truth"))), ["id_code", "split", "truth"], ["row_no"], count)
+    matches = candidates.join(predicted, "id_code").withColumn("correct", F.col("prediction") == F.col("truth"))
+    return first_rows(matches, ["model_id", "split", "correct"], ["row_no"], count, "pick_no")

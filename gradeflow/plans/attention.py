@@ -3,10 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gradeflow.operators import attention
-from gradeflow.operators.outputs import SLICE_KEY
+from gradeflow.constants import DATASET_B, IMAGE_KEY, SHORT_GRADE_NAMES
+from gradeflow.operators import attention, outputs
+from gradeflow.operators.confusion import in_dataset
+from gradeflow.operators.joins import lookup, probably_in
+from gradeflow.operators.outputs import PICK_COLUMNS, SCORING_KEY, SLICE_KEY
+from gradeflow.plans.inputs import read_labels_b
 from gradeflow.sources.output import OutputFolder
 from gradeflow.sources.tables import read_table
+from gradeflow.storage import materialize
 
 
 def gradcam_heatmaps(
@@ -26,7 +31,7 @@ def gradcam_heatmaps(
 def gradcam_overlays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lay each heat map over its photo, from blue (ignored) to red (decisive), as a 224x224 RGB picture."""
     captures = attention.well_formed(read_table(spark, data_dir, "layer_captures"))
-    return attention.overlays(captures, read_table(spark, data_dir, "photos"))
+    return attention.overlays(captures, read_table(spark, data_dir, "photos")).drop("file_path", "photo")
 
 
 def background_attention(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,3 +41,46 @@ def background_attention(spark: SparkSession, data_dir: str) -> DataFrame:
     return shares.groupBy(*SLICE_KEY).agg(
         F.count("*").alias("n"), F.avg("heat_share").alias("heat_share"), F.avg("area_share").alias("area_share")
     )
+
+
+def attention_panel(spark: SparkSession, data_dir: str, output_dir: str | None = None, *, count: int = 3) -> DataFrame:
+    """Show where each model looked on its first few right and wrong dataset B images per split, with both grades.
+
+    Only images with a capture and a photo are picked, and only the picks are drawn. Writes `panels`,
+    divided by model and split, which has each plain `photo` beside its overlay.
+    """
+    captures, photos, logged = (
+        read_table(spark, data_dir, name).where(in_dataset(DATASET_B))
+        for name in ("layer_captures", "photos", "model_outputs")
+    )
+    last_captures = attention.well_formed(captures).groupBy(*SCORING_KEY).agg(F.max("capture_id").alias("capture_id"))
+    pictured = attention.captured_photos(captures, photos).select(*IMAGE_KEY).distinct()
+    drawable = last_captures.join(pictured, list(IMAGE_KEY))
+    predicted = outputs.latest_predictions(outputs.usable(probably_in(logged, captures, SCORING_KEY)))
+    candidates = predicted.join(drawable, list(SCORING_KEY))
+    picks = materialize(outputs.first_right_and_wrong(candidates, read_labels_b(spark, data_dir), count))
+
+    picked = materialize(probably_in(captures, picks, ["capture_id"]).join(picks, "capture_id", "left_semi"))
+    pictures = attention.overlays(picked, photos, attention.PANEL_OPACITY).drop(*SCORING_KEY)
+    truth, predicted_name = (F.get(F.lit(list(SHORT_GRADE_NAMES)), F.col(grade)) for grade in ("truth", "prediction"))
+    caption = F.format_string("True: %s | Pred: %s", truth, predicted_name).alias("caption")
+    drawn = picks.join(pictures, "capture_id")
+    panels = drawn.select(*PICK_COLUMNS, "capture_id", "file_path", caption, "rgb", "photo")
+    return OutputFolder(spark, output_dir, "attention_panel").save("panels", panels, "model_id", "split").drop("photo")
+
+
+def attention_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure whether each model attends to broad regions or small spots, for right and wrong grades, per dataset.
+
+    A capture's `outcome` is that of its model's last graded output for the image, or 'unknown'.
+    """
+    captures = read_table(spark, data_dir, "layer_captures")
+    logged = probably_in(read_table(spark, data_dir, "model_outputs"), captures, SCORING_KEY)
+    predicted = outputs.latest_predictions(outputs.graded(logged))
+    areas = attention.hot_areas(attention.well_formed(captures))
+    is_right = F.col("prediction") == F.col("true_grade")
+    return (
+        lookup(areas, predicted, SCORING_KEY, "left", spread_by=["capture_id"], keys_like=captures)
+        .groupBy(*SLICE_KEY, F.when(is_right, "right").when(~is_right, "wrong").otherwise("unknown").alias("outcome"))
+        .agg(F.count("*").alias("n"), F.avg("hot_area").alias("mean_hot_area"), F.max("hot_area").alias("max_hot_area"))
+    )

@@ -5,7 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gradeflow.constants import BATCH_SIZE, DATASET_A, DATASET_B, GRADES, MIXUP_ALPHA, MIXUP_PROBABILITY, SEED
+from gradeflow.constants import (
+    BATCH_SIZE,
+    DATASET_A,
+    DATASET_B,
+    FEATURE_WIDTH,
+    GRADES,
+    MIXUP_ALPHA,
+    MIXUP_PROBABILITY,
+    SEED,
+)
 from gradeflow.functions.draws import Draws
 from gradeflow.functions.grades import decode_thresholds, encode_thresholds, grade_name, is_grade
 from gradeflow.operators import outputs
@@ -96,10 +105,11 @@ def mixup_batches(
     alpha: float = MIXUP_ALPHA,
     probability: float = MIXUP_PROBABILITY,
     seed: int = SEED,
+    feature_width: int = FEATURE_WIDTH,
 ) -> DataFrame:
     """Blend dataset A's graded feature vectors and their ordinal labels with random partners from the same batch."""
     grade = F.col("true_grade")
-    vectors = usable_vectors(read_table(spark, data_dir, "image_features"))
+    vectors = usable_vectors(read_table(spark, data_dir, "image_features"), feature_width)
     rows = vectors.where(in_dataset(DATASET_A) & is_grade(grade)).select(
         "feature_id", F.col("features").alias("mixed_features"), encode_thresholds(grade).alias("soft_thresholds")
     )
@@ -125,19 +135,10 @@ def sample_for_review(
 
 
 def pick_right_and_wrong(spark: SparkSession, data_dir: str, *, count: int = 3) -> DataFrame:
-    """Pick each model's first few right and first few wrong dataset B images per split, for attention maps.
-
-    Labels that agree in id, split and grade are right or wrong together, so only the first `count`
-    of them can be picked. Leaving out the others keeps a much repeated id from multiplying the join.
-    """
+    """Pick each model's first few right and first few wrong dataset B images per split, for attention maps."""
     logged = read_table(spark, data_dir, "model_outputs").where(in_dataset(DATASET_B))
     predicted = outputs.latest_predictions(outputs.usable(logged)).select("model_id", "id_code", "prediction")
-    labels = read_labels_b(spark, data_dir).withColumnRenamed("diagnosis", "truth").where(is_grade(F.col("truth")))
-    candidates = first_rows(labels, ["id_code", "split", "truth"], ["row_no"], count)
-    matches = candidates.join(predicted, "id_code").withColumn("correct", F.col("prediction") == F.col("truth"))
-    group = ["model_id", "split", "correct"]
-    picks = first_rows(matches, group, ["row_no"], count, "pick_no")
-    return picks.select(*group, "pick_no", "row_no", "id_code", "truth", "prediction")
+    return outputs.first_right_and_wrong(predicted, read_labels_b(spark, data_dir), count).select(*outputs.PICK_COLUMNS)
 
 
 def pick_by_position(spark: SparkSession, data_dir: str, *, positions: Sequence[int] = PANEL_POSITIONS) -> DataFrame:

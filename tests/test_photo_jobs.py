@@ -1,7 +1,6 @@
-"""Photo preparation, augmentation, decoding and attention maps, against brute-force versions."""
+"""Photo preparation, augmentation, mixup and attention maps, against brute-force versions."""
 
-import hashlib
-from pathlib import Path
+import itertools
 
 import numpy as np
 import pytest
@@ -9,8 +8,8 @@ from numpy.testing import assert_allclose
 from pyspark.sql import functions as F
 
 from gradeflow.functions.images import normalize_tensor, restore_tensor
-from gradeflow.plans import attention, files, preprocessing
-from gradeflow.sources.folders import read_photo_folder
+from gradeflow.operators.tensors import with_tensor
+from gradeflow.plans import attention, labels, preprocessing
 from tests import brute
 from tests.compare import assert_same_rows, keyed, records
 from tests.tables import START, photo_row, read_rows, write_tables
@@ -122,7 +121,7 @@ def test_jitter_and_blur(spark, data_dir):
 
 
 def test_augmented_tensors_follow_their_draws_and_any_epoch_can_be_made_alone(spark, awkward_dir):
-    result = preprocessing.augment_training_photos(spark, awkward_dir)
+    result = preprocessing.augment_training_photos(spark, awkward_dir, last_epoch=2)
     rows, pictures = keyed(result, "file_path", "epoch"), brute.pictures(awkward_dir)
     assert rows.keys() == {(path, epoch) for path in pictures for epoch in (1, 2)}
     assert len({row["angle"] for row in rows.values()}) == len(rows)
@@ -132,12 +131,23 @@ def test_augmented_tensors_follow_their_draws_and_any_epoch_can_be_made_alone(sp
         turned = brute.flipped_and_rotated(resized, row["flip_h"], row["flip_v"], row["angle"])
         tensor = brute.normalized(brute.jittered_and_blurred(turned, row))
         assert_allclose(row["pooled"], brute.pooled(tensor), atol=1e-4)
-    alone = preprocessing.augment_training_photos(spark, awkward_dir, first_epoch=2)
+    alone = preprocessing.augment_training_photos(spark, awkward_dir, first_epoch=2, last_epoch=2)
     assert_same_rows(alone, result.where("epoch = 2"))
 
 
+def test_every_epoch_of_the_recipe_is_stored_and_can_be_read_as_tensors(spark, tmp_path):
+    stored = np.random.default_rng(0).integers(0, 256, (9, 9, 3))
+    data_dir = write_tables(tmp_path, photos=[photo_row("eye.png", stored)])
+    assert preprocessing.augment_training_photos(spark, data_dir, str(tmp_path / "out")).count() == 15
+    rows = keyed(with_tensor(spark.read.parquet(str(tmp_path / "out/tensors"))), "epoch")
+    assert sorted(rows) == list(range(1, 16))
+    for row in rows.values():
+        assert_allclose(brute.pooled(np.array(row["tensor"])), row["pooled"], atol=0.5 / 255 / 0.224)
+
+
 def test_augmentation_can_turn_further_and_keep_the_colours(spark, awkward_dir):
-    rows = records(preprocessing.augment_training_photos(spark, awkward_dir, max_angle=15, keep_colours=True))
+    result = preprocessing.augment_training_photos(spark, awkward_dir, last_epoch=2, max_angle=15, keep_colours=True)
+    rows = records(result)
     assert_uniform([row["angle"] for row in rows], -15, 15)
     assert {(row["brightness"], row["contrast"], row["saturation"]) for row in rows} == {(1, 1, 1)}
 
@@ -176,32 +186,31 @@ def test_an_overlay_is_red_where_the_model_looked_and_blue_elsewhere(spark, tmp_
     assert picture[-1, -1].tolist() == [50, 50, 114]
 
 
-def test_uploads_decode_as_sparks_own_image_source_decodes_them(spark, sample_dir, tmp_path):
-    pngs = keyed(files.decode_png_uploads(spark, sample_dir), "upload_id")
-    jpegs = keyed(files.decode_jpeg_uploads(spark, sample_dir), "upload_id")
-    decoded = {key: row for key, row in (pngs | jpegs).items() if row["status"] == "ok"}
-    assert len(decoded) > 0.8 * len(pngs | jpegs)
-    for upload in read_rows(sample_dir, "uploads"):
-        if upload["upload_id"] in decoded:
-            (tmp_path / f"{upload['upload_id']}.img").write_bytes(upload["file_bytes"])
-    read_photo_folder(spark, str(tmp_path), "A").write.parquet(str(tmp_path / "photos.parquet"))
-    pictures = brute.pictures(str(tmp_path))
-    assert len(pictures) == len(decoded)
-    for path, picture in pictures.items():
-        row = decoded[int(Path(path).stem)]
-        assert (row["height"], row["width"]) == picture.shape[:2]
-        if "rgb_md5" in row:
-            assert row["rgb_md5"] == hashlib.md5(picture.astype(np.uint8).tobytes()).hexdigest()
-        else:
-            assert_allclose([row["r_mean"], row["g_mean"], row["b_mean"]], picture.mean(axis=(0, 1)), atol=0.5)
-
-
-@pytest.mark.parametrize("job", [files.decode_png_uploads, files.decode_jpeg_uploads])
-def test_damaged_uploads_are_set_aside_and_copies_count_once(spark, awkward_dir, tmp_path, job):
-    rows = keyed(job(spark, awkward_dir, str(tmp_path)), "upload_id")
-    outcomes = sorted((row["status"], row["width"]) for row in rows.values())
-    assert outcomes == [("ok", 12)] * 6 + [("unreadable", None)] * 6
-    quarantined = keyed(spark.read.parquet(str(tmp_path / "quarantine")), "upload_id")
-    assert quarantined.keys() == {key for key, row in rows.items() if row["status"] != "ok"}
-    pixels = records(spark.read.parquet(str(tmp_path / "pixels/accepted=true")))
-    assert [len(row["rgb"]) for row in pixels] == [9 * 12 * 3] * 6
+def test_photo_mixup_blends_whole_batches_of_the_training_pool(spark, sample_dir, tmp_path):
+    pooled = keyed(preprocessing.preprocess_cropped_photos(spark, sample_dir), "file_path")
+    training = keyed(labels.prepare_training_set(spark, sample_dir).where("split = 'train'"), "row_no")
+    pool = {key: row | pooled[row["file_path"]] for key, row in training.items() if row["file_path"] in pooled}
+    rows = keyed(preprocessing.mixup_training_photos(spark, sample_dir, str(tmp_path)), "epoch", "draw_no")
+    assert rows.keys() == set(itertools.product(range(1, 16), range(len(pool))))
+    assert {(row["epoch"], row["partner_draw_no"]) for row in rows.values()} == rows.keys()
+    for (epoch, draw_no), row in rows.items():
+        partner, lam = rows[epoch, row["partner_draw_no"]], row["lam"]
+        assert (partner["batch_no"], partner["lam"]) == (draw_no // 32, lam)
+        assert row["mixed"] or (partner is row and lam == 1)
+        own, other = pool[row["row_no"]], pool[partner["row_no"]]
+        for name, source in (("pooled", "pooled"), ("soft_thresholds", "thresholds")):
+            assert np.allclose(row[name], lam * np.array(own[source]) + (1 - lam) * np.array(other[source]))
+    assert_allclose(np.bincount([row["diagnosis"] for row in rows.values()]) / len(rows), 0.2, atol=0.04)
+    assert spark.read.parquet(str(tmp_path / "quarantine")).count() == len(training) - len(pool)
+
+
+def test_photo_mixup_delivers_blended_tensors(spark, tmp_path):
+    graded = [(key, f"eye{key}", key % 2) for key in range(5)]
+    paths = [f"a/images/{name}.png" for _, name, _ in graded]
+    photos = [photo_row(path, np.full((4, 4, 1), 255 * (key % 2))) for key, path in enumerate(paths)]
+    data_dir = write_tables(tmp_path, labels_a=graded, file_listing=[(path, 1, START) for path in paths], photos=photos)
+    rows = records(preprocessing.mixup_training_photos(spark, data_dir, epochs=4, keep_tensors=True))
+    assert any(0 < row["soft_thresholds"][0] < 1 for row in rows)
+    for row in rows:
+        blended = np.full((224, 224, 3), 255 * row["soft_thresholds"][0])
+        assert_allclose(row["tensor"], brute.normalized(blended).ravel(), atol=1e-5)
