@@ -1,7 +1,7 @@
 """Upserts on plain Parquet."""
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,23 +9,39 @@ from pyspark.sql.types import StructType
 
 from gradeflow.operators.ranking import latest
 from gradeflow.sources.output import small_table
-from gradeflow.storage import Journal, join_path
+from gradeflow.storage import Journal, SmallFiles, join_path, materialize
 
-# Readers merge at most this many parts; the commit after that folds them into one.
+# Readers merge at most this many parts of a bucket; the next commit that touches it folds them into one.
 MAX_PARTS = 16
 
+_BUCKET = "bucket"
+
+# The names of the parts that hold rows of each bucket, oldest first.
+Parts = dict[str, list[str]]
+
 
 class KeyedTable:
     """A stored table with one current row per key, changed by numbered commits from a single writer.
 
-    A commit writes only its changed rows, as a new Parquet part, and then publishes the list of
-    parts that make up the table. So a stop in between leaves the table as it was, and no file is
-    ever rewritten. Of the rows of a key, the one highest in `newest_by` is current, and among
-    equals the one committed last.
+    Rows are divided into `buckets` by a hash of `divide_by`, by default the whole key. A commit writes
+    only its changed rows, as a new Parquet part, and then publishes the parts of every bucket. So a stop
+    in between leaves the table as it was, and a commit neither reads nor rewrites buckets that it does
+    not change. Of the rows of a key, the one highest in `newest_by` is current, and among equals the one
+    committed last.
+
+    The number of buckets is fixed by the first commit; by default it is that of the shuffle partitions.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, key: Sequence[str], newest_by: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        key: Sequence[str],
+        newest_by: Sequence[str] = (),
+        *,
+        divide_by: Sequence[str] | None = None,
+        buckets: int | None = None,
     ):
         self.key = list(key)
         self.columns = StructType.fromDDL(schema).names
@@ -35,6 +51,9 @@ class KeyedTable:
         self._newest_by = newest_by
         self._journal = Journal(spark, join_path(path, "commits"))
         self._commits = self._journal.numbers()
+        buckets = self._journal.read(self._commits[0])["buckets"] if self._commits else buckets
+        self._buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self._bucket = F.pmod(F.xxhash64(*(divide_by or key)), F.lit(self._buckets)).cast("string")
 
     @property
     def next_commit(self) -> int:
@@ -44,40 +63,54 @@ class KeyedTable:
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or those that were current before the given commit.
 
-        `matching` holds some of the key columns and narrows the table before its parts are merged.
+        `matching` holds the `divide_by` columns and maybe more of the key. Only its buckets are read.
         """
         parts = self._parts(self.next_commit if before is None else before)
-        rows = self._load(parts)
-        if matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi")
-        current = self._merge(rows) if len(parts) > 1 else rows.where(~F.col("_deleted"))
-        return current.select(*self.columns)
+        if matching is None or not parts:
+            buckets, rows = parts.keys(), self._load(parts, parts)
+        else:
+            buckets = self._buckets_of(matching) & parts.keys()
+            rows = self._load(parts, buckets).join(matching, matching.columns, "left_semi")
+        has_versions = any(len(parts[bucket]) > 1 for bucket in buckets)
+        return (self._merge(rows) if has_versions else rows).where(~F.col("_deleted")).select(*self.columns)
 
     def upsert(self, rows: DataFrame, commit: int, delete_where: Column | None = None) -> None:
         """Insert or replace rows, at most one per key. Repeating a commit number changes nothing."""
         if commit < self.next_commit:
             return
         deleted = F.lit(False) if delete_where is None else delete_where
-        changes = rows.select(
-            *self.columns, F.lit(commit).cast("bigint").alias("_commit"), deleted.alias("_deleted")
-        )
+        changes = rows.select(*self.columns, F.lit(commit).cast("bigint").alias("_commit"), deleted.alias("_deleted"))
         parts = self._parts(commit)
-        if len(parts) >= MAX_PARTS:
-            changes, parts = self._merge(changes.unionByName(self._load(parts))), []
+        if full := {bucket for bucket, names in parts.items() if len(names) >= MAX_PARTS}:
+            changes = materialize(changes)
+            full &= self._buckets_of(changes)
+            folded = self._merge(changes.unionByName(self._load(parts, full)))
+            changes = folded.where(~(F.col("_deleted") & self._bucket.isin(*full)))
+            parts = {bucket: names for bucket, names in parts.items() if bucket not in full}
         part = f"{commit:08d}-{uuid.uuid4().hex}"
-        changes.write.parquet(join_path(self._path, "parts", part))
-        self._journal.append(commit, [*parts, part])
+        for bucket in self._write(changes, part):
+            parts[bucket] = [*parts.get(bucket, []), part]
+        self._journal.append(commit, {"buckets": self._buckets, "parts": parts})
         self._commits.append(commit)
 
-    def _parts(self, before: int) -> list[str]:
+    def _buckets_of(self, rows: DataFrame) -> set[str]:
+        return {"0"} if self._buckets == 1 else set(rows.agg(F.collect_set(self._bucket)).first()[0])
+
+    def _write(self, rows: DataFrame, part: str) -> list[str]:
+        """Store a part, and return the buckets that it has rows of."""
+        folder = join_path(self._path, "parts", part)
+        rows.withColumn(_BUCKET, self._bucket).hint("rebalance", _BUCKET).write.parquet(folder, partitionBy=_BUCKET)
+        return [name.partition("=")[2] for name in SmallFiles(self._spark).names(folder) if name.startswith(_BUCKET)]
+
+    def _parts(self, before: int) -> Parts:
         earlier = next((commit for commit in reversed(self._commits) if commit < before), None)
-        return [] if earlier is None else self._journal.read(earlier)
+        return {} if earlier is None else self._journal.read(earlier)["parts"]
 
-    def _load(self, parts: list[str]) -> DataFrame:
-        if not parts:
+    def _load(self, parts: Parts, buckets: Iterable[str]) -> DataFrame:
+        paths = [join_path(self._path, "parts", part, f"{_BUCKET}={one}") for one in buckets for part in parts[one]]
+        if not paths:
             return small_table(self._spark, [], self._stored_schema)
-        paths = [join_path(self._path, "parts", part) for part in parts]
         return self._spark.read.schema(self._stored_schema).parquet(*paths)
 
     def _merge(self, rows: DataFrame) -> DataFrame:
-        return latest(rows, self.key, F.struct(*self._newest_by, "_commit")).where(~F.col("_deleted"))
+        return latest(rows, self.key, F.struct(*self._newest_by, "_commit"))

@@ -1,9 +1,11 @@
 """Following model outputs and feature vectors live."""
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gradeflow.constants import IMAGE_KEY
+from gradeflow.constants import FEATURE_WIDTH, IMAGE_KEY
 from gradeflow.functions.logits import prediction
 from gradeflow.functions.times import utc_day
 from gradeflow.operators import confusion, heads, outputs
@@ -12,22 +14,22 @@ from gradeflow.operators.outputs import SCORING_KEY, SLICE_KEY
 from gradeflow.operators.ranking import latest
 from gradeflow.sources.keyed_table import KeyedTable
 from gradeflow.sources.models import read_ordinal_models
-from gradeflow.sources.output import OutputFolder
+from gradeflow.sources.output import OutputFolder, small_table
 from gradeflow.sources.tables import stream_table
 from gradeflow.streaming.runner import (
     StreamOptions,
     add_counts,
     append_batch,
     computed_once,
+    first_sightings,
     run_stream,
-    upsert_stream,
-    without_copies,
 )
 
 SCORINGS_SCHEMA = "model_id bigint, dataset string, id_code string, output_id bigint, true_grade int, prediction int"
 COUNTS_SCHEMA = "model_id bigint, dataset string, true_grade int, prediction int, n_images bigint"
 DAILY_QUALITY_SCHEMA = (
-    "model_id bigint, dataset string, scored_on date, n bigint, accuracy double, within_one double, qwk double"
+    "model_id bigint, dataset string, scored_on date, n bigint, accuracy double, within_one double, qwk double, "
+    "cells array<struct<true_grade: int, prediction: int, n: bigint>>"
 )
 GRADES_SCHEMA = "dataset string, id_code string, feature_id bigint, model_id bigint, prediction int"
 
@@ -56,8 +58,8 @@ def stream_confusion_counts(
     of the keyed table `counts` without recounting. Unusable outputs go to `quarantine`.
     """
     output = OutputFolder(spark, output_dir, "stream_confusion_counts")
-    scorings = KeyedTable(spark, output.path("scorings"), SCORINGS_SCHEMA, SCORING_KEY)
-    counts = KeyedTable(spark, output.path("counts"), COUNTS_SCHEMA, [*SLICE_KEY, *CELL_KEY])
+    scorings = KeyedTable(spark, output.path("scorings"), SCORINGS_SCHEMA, SCORING_KEY, buckets=options.buckets)
+    counts = KeyedTable(spark, output.path("counts"), COUNTS_SCHEMA, [*SLICE_KEY, *CELL_KEY], buckets=1)
 
     def apply(logged: DataFrame, batch_id: int) -> None:
         append_batch(outputs.rejected(logged, need_grade=True), output.claim("quarantine"), batch_id)
@@ -74,46 +76,67 @@ def stream_confusion_counts(
 def stream_daily_quality(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, options: StreamOptions = StreamOptions()
 ) -> DataFrame:
-    """Watch each model's accuracy and kappa per dataset and UTC day, in the keyed table `daily_quality`."""
+    """Watch each model's accuracy and kappa per dataset and UTC day, in the keyed table `daily_quality`.
+
+    The table also holds each day's confusion `cells`, to which late rows are added.
+    """
     output = OutputFolder(spark, output_dir, "stream_daily_quality")
-    table = KeyedTable(spark, output.path("daily_quality"), DAILY_QUALITY_SCHEMA, [*SLICE_KEY, "scored_on"])
-    predicted = outputs.graded(stream_table(spark, data_dir, "model_outputs", options.files_per_batch)).select(
-        "output_id", *SLICE_KEY, "scored_at", "true_grade", prediction(F.col("logits")).alias("prediction")
-    )
-    days = (
-        without_copies(predicted, "output_id", "scored_at", options)
-        .withColumn("n", F.lit(1))
-        .groupBy(*SLICE_KEY, utc_day(F.col("scored_at")).alias("scored_on"))
-        .agg(
+    table = KeyedTable(spark, output.path("daily_quality"), DAILY_QUALITY_SCHEMA, [*SLICE_KEY, "scored_on"], buckets=1)
+
+    def apply(predicted: DataFrame, batch_id: int) -> None:
+        fresh = first_sightings(predicted, "output_id", "scored_on", output, batch_id)
+        arrived = confusion.count_cells(fresh, table.key)
+        stored = table.read(before=batch_id, matching=arrived.select(*table.key)).select(*table.key, F.inline("cells"))
+        days = confusion.count_cells(stored.unionByName(arrived), table.key, "n").groupBy(*table.key)
+        quality = days.agg(
             F.sum("n").alias("n"),
             confusion.accuracy().alias("accuracy"),
             confusion.share_within(1).alias("within_one"),
             confusion.kappa().alias("qwk"),
+            F.collect_list(F.struct(*CELL_KEY, "n")).alias("cells"),
         )
+        table.upsert(quality, batch_id)
+
+    predictions = outputs.graded(stream_table(spark, data_dir, "model_outputs", options.files_per_batch)).select(
+        "output_id",
+        *SLICE_KEY,
+        utc_day(F.col("scored_at")).alias("scored_on"),
+        "true_grade",
+        prediction(F.col("logits")).alias("prediction"),
     )
-    upsert_stream(days, table, output, options)
-    return table.read()
+    run_stream(predictions, apply, output, options)
+    return table.read().drop("cells")
 
 
 def stream_grade_images(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, options: StreamOptions = StreamOptions()
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    options: StreamOptions = StreamOptions(),
+    feature_width: int = FEATURE_WIDTH,
 ) -> DataFrame:
     """Grade feature vectors as they arrive with the newest saved ordinal head, keeping one grade per image.
 
-    In the keyed table `grades` the highest `feature_id` is current, so a batch is written without
-    reading the table and an older vector never replaces a newer one. Unusable vectors go to
-    `quarantine`. Without a head, nothing is read and the vectors wait for a later run.
+    Each head has a folder of its own, which `current.json` names, so a run that finds a newer head
+    grades all images anew. There, the highest `feature_id` is current in the keyed table `grades`, so a
+    batch is written without reading the table and an older vector never replaces a newer one. Unusable
+    vectors go to `quarantine`. Without a head, nothing is read and the vectors wait for a later run.
     """
-    output = OutputFolder(spark, output_dir, "stream_grade_images")
-    table = KeyedTable(spark, output.path("grades"), GRADES_SCHEMA, IMAGE_KEY, newest_by=["feature_id"])
-    models = read_ordinal_models(spark, data_dir)
+    models = read_ordinal_models(spark, data_dir, feature_width)
     newest = next(heads.head_pages(models.orderBy(F.desc("saved_at"), F.desc("model_id")).limit(1)), None)
+    if newest is None:
+        return small_table(spark, [], GRADES_SCHEMA)
+    root = OutputFolder(spark, output_dir, "stream_grade_images")
+    folder = f"model_{newest[0].model_id}_{hashlib.sha256(newest[0].coefficients.tobytes()).hexdigest()[:12]}"
+    root.save_json("current.json", {"folder": folder})
+    output = OutputFolder(spark, root.path(folder), root.job)
+    table = KeyedTable(spark, output.path("grades"), GRADES_SCHEMA, IMAGE_KEY, ["feature_id"], buckets=options.buckets)
 
     def apply(features: DataFrame, batch_id: int) -> None:
-        append_batch(heads.rejected_vectors(features), output.claim("quarantine"), batch_id)
-        graded = heads.apply_heads(heads.usable_vectors(features), newest, ["feature_id", *IMAGE_KEY])
+        append_batch(heads.rejected_vectors(features, feature_width), output.claim("quarantine"), batch_id)
+        graded = heads.apply_heads(heads.usable_vectors(features, feature_width), newest, ["feature_id", *IMAGE_KEY])
         table.upsert(latest(graded.drop("logits"), IMAGE_KEY, "feature_id"), batch_id)
 
-    if newest is not None:
-        run_stream(stream_table(spark, data_dir, "image_features", options.files_per_batch), apply, output, options)
+    run_stream(stream_table(spark, data_dir, "image_features", options.files_per_batch), apply, output, options)
     return table.read()

@@ -13,23 +13,16 @@ from gradeflow.operators.uploads import count_intake
 from gradeflow.sources.keyed_table import KeyedTable
 from gradeflow.sources.output import OutputFolder
 from gradeflow.sources.tables import read_table, stream_table
-from gradeflow.storage import SmallFiles, materialize
-from gradeflow.streaming.runner import StreamOptions, add_counts, append_batch, computed_once, run_stream
+from gradeflow.storage import materialize
+from gradeflow.streaming.runner import StreamOptions, add_counts, append_batch, computed_once, not_stored_in, run_stream
 
 INTAKE_SCHEMA = (
     "camera string, sent_on date, n_png bigint, n_jpeg bigint, n_rejected bigint, n_misnamed bigint, total_bytes bigint"
 )
-DAILY_CONTRAST_SCHEMA = "dataset string, taken_on date, n bigint, mean_contrast double, std_contrast double"
-
-
-def _not_stored_in(files: DataFrame, path: str, batch_id: int, days: list) -> DataFrame:
-    """The files that no earlier batch put into a table. Copies share their day, so only those days' ids are read."""
-    spark = files.sparkSession
-    if not SmallFiles(spark).exists(path):
-        return files
-    stored = spark.read.schema("upload_id bigint, sent_on date, batch_id bigint").parquet(path)
-    earlier = stored.where(F.col("sent_on").isin(days) & (F.col("batch_id") < batch_id))
-    return files.join(earlier, "upload_id", "left_anti")
+DAILY_CONTRAST_SCHEMA = (
+    "dataset string, taken_on date, n bigint, mean_contrast double, std_contrast double, gap_pct double, "
+    "baseline double"
+)
 
 
 def stream_upload_intake(
@@ -42,16 +35,12 @@ def stream_upload_intake(
     counts are the keyed table `counts`.
     """
     output = OutputFolder(spark, output_dir, "stream_upload_intake")
-    counts = KeyedTable(spark, output.path("counts"), INTAKE_SCHEMA, ["camera", "sent_on"])
+    counts = KeyedTable(spark, output.path("counts"), INTAKE_SCHEMA, ["camera", "sent_on"], buckets=options.buckets)
     stores = {output.claim("files"): F.col("format").isNotNull(), output.claim("quarantine"): F.col("format").isNull()}
 
     def apply(uploads: DataFrame, batch_id: int) -> None:
         dated = uploads.withColumn("sent_on", utc_day(F.col("sent_at")))
-        fresh = dated.dropDuplicates(["upload_id"])
-        if batch_id > 0:
-            (days,) = dated.agg(F.collect_set("sent_on")).first()
-            for path in stores:
-                fresh = _not_stored_in(fresh, path, batch_id, days)
+        fresh = not_stored_in(dated, list(stores), "upload_id", "sent_on", batch_id)
         with computed_once(fresh.withColumn("format", file_format(F.col("file_bytes")))) as files:
             for path, belongs in stores.items():
                 append_batch(files.where(belongs), path, batch_id, ["sent_on"])
@@ -78,12 +67,15 @@ def stream_contrast_drift(
 ) -> DataFrame:
     """Watch the contrast of incoming photos per dataset and UTC day, against the mean of dataset A's stored photos.
 
-    The days are the keyed table `daily_contrast`. Unreadable and undated photos go to `quarantine`.
+    The days are the keyed table `daily_contrast`, each with its gap and the `baseline`. That is measured
+    when the job starts, and earlier days are brought up to it. Unreadable and undated photos go to `quarantine`.
     """
     output = OutputFolder(spark, output_dir, "stream_contrast_drift")
-    table = KeyedTable(spark, output.path("daily_contrast"), DAILY_CONTRAST_SCHEMA, ["dataset", "taken_on"])
+    table = KeyedTable(spark, output.path("daily_contrast"), DAILY_CONTRAST_SCHEMA, ["dataset", "taken_on"], buckets=1)
     training_photos = read_table(spark, data_dir, "photos").where(in_dataset(DATASET_A))
-    (baseline,) = measure(training_photos, []).agg(F.avg("contrast")).first()
+    (mean_contrast,) = measure(training_photos, []).agg(F.avg("contrast")).first()
+    baseline = F.lit(mean_contrast).cast("double")
+    against_baseline = {"gap_pct": gap_percent(F.col("mean_contrast"), baseline), "baseline": baseline}
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         photos = materialize(batch)
@@ -97,12 +89,14 @@ def stream_contrast_drift(
                 population_std(F.col("contrast")).alias("std_contrast"),
             )
         )
-        stored = table.read(before=batch_id, matching=days.select(*table.key))
-        table.upsert(_pooled_days(days, stored, table.key), batch_id)
+        stored = table.read(before=batch_id)
+        outdated = stored.where(~F.col("baseline").eqNullSafe(baseline)).join(days, table.key, "left_anti")
+        changed = _pooled_days(days, stored, table.key).unionByName(outdated, allowMissingColumns=True)
+        table.upsert(changed.withColumns(against_baseline), batch_id)
 
     reason = F.coalesce(photo_problem(), F.when(F.col("taken_at").isNull(), "undated"))
     incoming = stream_table(spark, data_dir, "photos", options.files_per_batch)
     keep = [*PHOTO_KEY, "taken_on", "reason"]
     measured = measure(incoming.withColumns({"taken_on": utc_day(F.col("taken_at")), "reason": reason}), keep)
     run_stream(measured.select(*keep, "contrast"), apply, output, options)
-    return table.read().withColumn("gap_pct", gap_percent(F.col("mean_contrast"), F.lit(baseline).cast("double")))
+    return table.read().withColumns(against_baseline).drop("baseline")

@@ -4,24 +4,12 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradeflow.sources.keyed_table import KeyedTable
 from gradeflow.sources.output import OutputFolder
-from gradeflow.storage import materialize
-
-# State goes to disk, a batch saves only its changes, and a write needs no read for the sake of metrics.
-# A session's own choice takes precedence.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
+from gradeflow.storage import SmallFiles, join_path, materialize
 
 
 @dataclass(frozen=True)
@@ -29,34 +17,21 @@ class StreamOptions:
     """How a stream is run.
 
     `files_per_batch` limits the size of a batch. With an `interval` such as '1 minute', the job keeps
-    running. To recognize a repeated row however late it comes, the log jobs remember every id. If
-    your source guarantees a `max_lateness` such as '14 days', they forget ids older than that.
+    running. A new keyed table with a row per image or run is divided into `buckets`, by default as many
+    as there are shuffle partitions; the more, the less of it a small batch reads.
     """
 
     files_per_batch: int | None = None
     interval: str | None = None
-    max_lateness: str | None = None
-
-
-@contextmanager
-def _default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+    buckets: int | None = None
 
 
 @contextmanager
 def computed_once(batch: DataFrame) -> Iterator[DataFrame]:
     """A batch that is computed in full, once, for any number of writes.
 
-    A stateful stream needs this even for a single write: it must commit its state also when a repeated
-    batch has nothing left to do. Rows that are joined with themselves need `materialize` instead,
-    because Spark does not find a batch in its cache the second time that one plan uses it.
+    Rows that are joined with themselves need `materialize` instead, because Spark does not find a batch
+    in its cache the second time that one plan uses it.
     """
     batch.persist().count()
     try:
@@ -68,42 +43,40 @@ def computed_once(batch: DataFrame) -> Iterator[DataFrame]:
 def run_stream(
     stream: DataFrame, apply: Callable[[DataFrame, int], None], output: OutputFolder, options: StreamOptions
 ) -> None:
-    """Hand each batch of new or changed rows to `apply`, with its number. A batch is repeated after a stop."""
+    """Hand each batch of new rows to `apply`, with its number. A batch is repeated after a stop."""
     trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
-    writer = stream.writeStream.outputMode("update").foreachBatch(apply).trigger(**trigger)
-    with _default_settings(output.spark, _STATE_SETTINGS):
-        query = writer.start(checkpointLocation=output.path("stream_checkpoint"))
+    writer = stream.writeStream.foreachBatch(apply).trigger(**trigger)
+    query = writer.start(checkpointLocation=output.path("stream_checkpoint"))
     try:
         query.awaitTermination()
     finally:
         query.stop()
 
 
-def upsert_stream(changes: DataFrame, table: KeyedTable, output: OutputFolder, options: StreamOptions) -> None:
-    """Run a streaming aggregate, upserting its changed rows into a table."""
+def not_stored_in(rows: DataFrame, paths: Sequence[str], id_column: str, day_column: str, batch_id: int) -> DataFrame:
+    """The distinct rows whose id no earlier batch appended to one of the tables.
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        with computed_once(batch):
-            table.upsert(batch, batch_id)
-
-    run_stream(changes, apply, output, options)
-
-
-def without_copies(stream: DataFrame, id_column: str, event_time: str, options: StreamOptions) -> DataFrame:
-    """Each id's first row.
-
-    A streaming `dropDuplicates` combines nothing before its shuffle, so a row that is sent over and
-    over would flood one task. Tasks therefore first drop the copies within their own batches.
+    Copies share their day, so only the ids of the batch's own days are read, however late they are.
     """
-
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(np.unique(batch[id_column].to_numpy(), return_index=True)[1])
-
-    thinned = stream.mapInArrow(thin_out, stream.schema)
-    if options.max_lateness is None:
-        return thinned.dropDuplicates([id_column])
-    return thinned.withWatermark(event_time, options.max_lateness).dropDuplicates([id_column, event_time])
+    spark, fresh = rows.sparkSession, rows.distinct()
+    if batch_id == 0:
+        return fresh
+    (days,) = rows.agg(F.collect_set(F.col(day_column).cast("string"))).first()
+    for path in paths:
+        stored_days = {f"{day_column}={day}" for day in days}.intersection(SmallFiles(spark).names(path))
+        if stored_days:
+            reader = spark.read.schema(f"{id_column} bigint, {day_column} date, batch_id bigint")
+            stored = reader.option("basePath", path).parquet(*[join_path(path, day) for day in stored_days])
+            fresh = fresh.join(stored.where(F.col("batch_id") < batch_id), id_column, "left_anti")
+    return fresh
+
+
+def first_sightings(rows: DataFrame, id_column: str, day_column: str, output: OutputFolder, batch_id: int) -> DataFrame:
+    """The rows of a batch that are no copies of others or of earlier ones. Their ids join the table `seen_ids`."""
+    path = output.claim("seen_ids")
+    fresh = materialize(not_stored_in(rows, [path], id_column, day_column, batch_id))
+    append_batch(fresh.select(id_column, day_column).hint("rebalance", day_column), path, batch_id, [day_column])
+    return fresh
 
 
 def append_batch(rows: DataFrame, path: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:

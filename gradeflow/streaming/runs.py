@@ -4,15 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradeflow.functions.numeric import finite_or_null
+from gradeflow.functions.times import utc_day
 from gradeflow.operators.runs import lowest, merge_sessions, work_stretches
 from gradeflow.sources.keyed_table import KeyedTable
 from gradeflow.sources.output import OutputFolder
 from gradeflow.sources.tables import stream_table
 from gradeflow.storage import materialize
-from gradeflow.streaming.runner import StreamOptions, run_stream, upsert_stream, without_copies
+from gradeflow.streaming.runner import StreamOptions, first_sightings, run_stream
 
 BEST_CHECKPOINTS_SCHEMA = (
-    "run_id bigint, n_entries bigint, last_epoch int, best_val_loss double, best_entry_id bigint, best_epoch int"
+    "run_id bigint, n_entries bigint, last_epoch int, best_val_loss double, best_entry_id bigint, best_epoch int, "
+    "last_entry_id bigint"
 )
 SESSIONS_SCHEMA = (
     "run_id bigint, started_at timestamp, ended_at timestamp, n_steps bigint, n_images bigint, first_epoch int, "
@@ -20,6 +22,11 @@ SESSIONS_SCHEMA = (
 )
 
 
+def _new_entries(log: DataFrame, output: OutputFolder, batch_id: int) -> DataFrame:
+    dated = log.withColumn("logged_on", utc_day(F.col("logged_at")))
+    return first_sightings(dated, "entry_id", "logged_on", output, batch_id)
+
+
 def stream_best_checkpoint(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, options: StreamOptions = StreamOptions()
 ) -> DataFrame:
@@ -28,23 +35,32 @@ def stream_best_checkpoint(
     An entry stays a candidate when its epoch is logged again later, since its model was saved at the time.
     """
     output = OutputFolder(spark, output_dir, "stream_best_checkpoint")
-    table = KeyedTable(spark, output.path("best_checkpoints"), BEST_CHECKPOINTS_SCHEMA, ["run_id"])
-    log = stream_table(spark, data_dir, "epoch_log", options.files_per_batch)
-    entries = log.select("entry_id", "run_id", "epoch", "val_loss", "logged_at")
-    best = lowest(finite_or_null(F.col("val_loss")), "entry_id", "epoch")
-    runs = (
-        without_copies(entries, "entry_id", "logged_at", options)
-        .groupBy("run_id")
-        .agg(
-            F.count("*").alias("n_entries"),
-            F.max_by("epoch", "entry_id").alias("last_epoch"),
+    path = output.path("best_checkpoints")
+    table = KeyedTable(spark, path, BEST_CHECKPOINTS_SCHEMA, ["run_id"], buckets=options.buckets)
+
+    def apply(entries: DataFrame, batch_id: int) -> None:
+        as_runs = _new_entries(entries, output, batch_id).select(
+            "run_id",
+            F.lit(1).alias("n_entries"),
+            finite_or_null(F.col("val_loss")).alias("best_val_loss"),
+            *[F.col(name).alias(f"{role}_{name}") for role in ("best", "last") for name in ("entry_id", "epoch")],
+        )
+        stored = table.read(before=batch_id, matching=as_runs.select("run_id").distinct())
+        best = lowest(F.col("best_val_loss"), "best_entry_id", "best_epoch")
+        runs = stored.unionByName(as_runs).groupBy("run_id")
+        merged = runs.agg(
+            F.sum("n_entries").alias("n_entries"),
+            F.max("last_entry_id").alias("last_entry_id"),
+            F.max_by("last_epoch", "last_entry_id").alias("last_epoch"),
             best["value"].alias("best_val_loss"),
-            best["entry_id"].alias("best_entry_id"),
-            best["epoch"].alias("best_epoch"),
+            best["best_entry_id"].alias("best_entry_id"),
+            best["best_epoch"].alias("best_epoch"),
         )
-    )
-    upsert_stream(runs, table, output, options)
-    return table.read()
+        table.upsert(merged, batch_id)
+
+    log = stream_table(spark, data_dir, "epoch_log", options.files_per_batch)
+    run_stream(log.select("entry_id", "run_id", "epoch", "val_loss", "logged_at"), apply, output, options)
+    return table.read().drop("last_entry_id")
 
 
 def stream_training_sessions(
@@ -56,10 +72,11 @@ def stream_training_sessions(
     sessions of its runs, so a row may join two of them however late it is.
     """
     output = OutputFolder(spark, output_dir, "stream_training_sessions")
-    table = KeyedTable(spark, output.path("sessions"), SESSIONS_SCHEMA, ["run_id", "started_at"])
+    path, key = output.path("sessions"), ["run_id", "started_at"]
+    table = KeyedTable(spark, path, SESSIONS_SCHEMA, key, divide_by=["run_id"], buckets=options.buckets)
 
     def apply(steps: DataFrame, batch_id: int) -> None:
-        stretches = materialize(work_stretches(steps))
+        stretches = materialize(work_stretches(_new_entries(steps, output, batch_id)))
         stored = table.read(before=batch_id, matching=stretches.select("run_id").distinct())
         merged = merge_sessions(stored.unionByName(stretches))
         absorbed = stored.select(*table.key).join(merged, table.key, "left_anti")
@@ -67,5 +84,5 @@ def stream_training_sessions(
         table.upsert(changes, batch_id, delete_where=F.col("n_steps").isNull())
 
     log = stream_table(spark, data_dir, "step_log", options.files_per_batch).drop("phase", "step", "n_correct")
-    run_stream(without_copies(log, "entry_id", "logged_at", options), apply, output, options)
+    run_stream(log, apply, output, options)
     return table.read()

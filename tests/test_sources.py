@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gradeflow.plans import evaluation, files, graders, importing, labels, metrics, scoring, shift
-from gradeflow.sources import keyed_table
+from gradeflow.sources import folders, keyed_table
 from gradeflow.sources.folders import list_folder, read_label_csv
 from gradeflow.sources.keyed_table import KeyedTable
 from gradeflow.sources.tables import MissingColumnError, read_table
@@ -78,7 +78,8 @@ def test_an_imported_store_feeds_the_other_jobs(spark, store, tmp_path):
         files.resolve_image_paths(spark, tables, strict=True)
 
 
-def test_a_real_folder_is_listed_with_its_empty_files(spark, store, empty_dir):
+def test_a_real_folder_is_listed_with_its_empty_files(spark, store, empty_dir, monkeypatch):
+    monkeypatch.setattr(folders, "ENTRIES_PER_BATCH", 3)
     assert keyed(list_folder(spark, store), "file_path")["a/train.csv"]["modified_at"] == START
     inventory = keyed(files.image_folder_inventory(spark, empty_dir, store_folder=store), "folder", "extension")
     assert (inventory["a/images", "png"]["n_files"], inventory["a/images", "png"]["n_empty"]) == (4, 1)
@@ -118,7 +119,7 @@ def test_sheets_may_be_merged_in_any_order_and_again(spark, awkward_dir, tmp_pat
         merged = labels.merge_label_sheets(spark, data_dir, str(tmp_path / "out"))
     assert_same_rows(merged, run_sql(sql_of("merge_label_sheets"), awkward_dir))
     last_part = max((tmp_path / "out/current_labels/parts").iterdir())
-    assert spark.read.parquet(str(last_part)).isEmpty()
+    assert not list(last_part.rglob("*.parquet"))
 
 
 def test_keyed_table_upserts_deletes_and_ignores_repeated_commits(spark, tmp_path, monkeypatch):
@@ -135,6 +136,23 @@ def test_keyed_table_upserts_deletes_and_ignores_repeated_commits(spark, tmp_pat
     assert states == [{}, {"a": 3, "b": 2, "c": 4}, {"a": 3, "c": 4}, {"a": 3, "b": 5}]
 
 
+def test_a_small_commit_neither_reads_nor_rewrites_other_buckets(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "MAX_PARTS", 1)
+    table = KeyedTable(spark, str(tmp_path), "id bigint, value int", ["id"], buckets=4)
+    table.upsert(spark.range(40).withColumn("value", F.lit(1)), 0)
+    stored = {path: path.read_bytes() for path in tmp_path.glob("parts/*/*/*.parquet")}
+    others = {path: content for path, content in stored.items() if 7 not in pq.read_table(path)["id"].to_pylist()}
+    # The damage is made up for the test: reading another bucket would fail.
+    for path in others:
+        path.write_bytes(b"damaged")
+    table.upsert(spark.range(7, 8).withColumn("value", F.lit(2)), 1)
+    assert table.read(matching=spark.range(7, 8)).collect() == [(7, 2)]
+    assert len(others) == 3 and len(list(tmp_path.glob("parts/00000001-*/bucket=*"))) == 1
+    for path, content in others.items():
+        path.write_bytes(content)
+    assert dict(table.read().collect()) == dict.fromkeys(range(40), 1) | {7: 2}
+
+
 def test_a_rerun_replaces_the_training_set_and_nothing_else(spark, awkward_dir, tmp_path):
     output = write_files(tmp_path / "out", {"notes.txt": "mine"})
     labels.prepare_training_set(spark, awkward_dir, output)

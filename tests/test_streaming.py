@@ -6,6 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 from pathlib import Path
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -13,9 +14,10 @@ from pyspark.errors import StreamingQueryException
 from gradeflow.jobs import JOBS
 from gradeflow.sources import keyed_table
 from gradeflow.storage import Journal
+from gradeflow.streaming.intake import DAILY_CONTRAST_SCHEMA
 from gradeflow.streaming.runner import StreamOptions
 from tests.compare import assert_same_rows, keyed, run_sql, sql_of
-from tests.tables import START, as_arrow, awkward_tables
+from tests.tables import START, as_arrow, awkward_tables, photo_row
 
 SOURCES = {
     "stream_best_checkpoint": "epoch_log",
@@ -71,7 +73,8 @@ def test_shuffled_stream_with_stops_gives_the_batch_answer(spark, awkward_dir, t
         deliver(tmp_path / "in", source, rows[part::4])
     assert_same_rows(run(), run_sql(sql_of(name), awkward_dir))
 
-    appended = [table for table in ("quarantine", "files") if (tmp_path / "cut" / table).exists()]
+    found = [*tmp_path.glob("cut/**/quarantine/"), *tmp_path.glob("cut/files/")]
+    appended = [path.relative_to(tmp_path / "cut") for path in found]
     if appended:
         JOBS[name](spark, awkward_dir, str(tmp_path / "whole"))
     for table in appended:
@@ -91,23 +94,50 @@ def step(entry_id: int, minutes: float) -> tuple:
     return (entry_id, 1, 1, "train", entry_id, 32, 0.5, 20, START + timedelta(minutes=minutes))
 
 
-@pytest.mark.parametrize("max_lateness", [None, "1 day"])
-def test_a_late_step_joins_two_sessions(spark, tmp_path, max_lateness):
+def test_a_step_that_is_a_week_late_joins_two_sessions_and_reads_only_its_day(spark, tmp_path):
     def session_sizes() -> list[int]:
-        options = StreamOptions(max_lateness=max_lateness)
-        sessions = JOBS["stream_training_sessions"](spark, str(tmp_path), str(tmp_path / "out"), options=options)
+        sessions = JOBS["stream_training_sessions"](spark, str(tmp_path), str(tmp_path / "out"))
         return [row.n_steps for row in sessions.orderBy("started_at").collect()]
 
-    deliver(tmp_path, "step_log", [step(1, 0), step(3, 20), step(4, 30.001)])
-    assert session_sizes() == [1, 1, 1]
+    deliver(tmp_path, "step_log", [step(1, 0), step(3, 20), step(4, 30.001), step(5, 7 * 24 * 60)])
+    assert session_sizes() == [1, 1, 1, 1]
+    # The damage is made up for the test: reading the other day's ids would fail.
+    (other_day,) = tmp_path.glob("out/seen_ids/logged_on=2025-03-08/*/*.parquet")
+    other_day.write_bytes(b"damaged")
     deliver(tmp_path, "step_log", [step(2, 10), step(1, 0)])
-    assert session_sizes() == [3, 1]
+    assert session_sizes() == [3, 1, 1]
 
 
-@pytest.mark.parametrize("name", ["stream_best_checkpoint", "stream_daily_quality"])
-def test_a_lateness_bound_that_holds_changes_nothing(spark, awkward_dir, name):
-    result = JOBS[name](spark, awkward_dir, options=StreamOptions(max_lateness="30 days"))
-    assert_same_rows(result, run_sql(sql_of(name), awkward_dir))
+def test_a_newer_head_grades_all_images_anew(spark, tmp_path):
+    def model(model_id: int, bias: float) -> tuple:
+        return (model_id, "model", "net", "pad", False, [[0.0] * 32] * 4, [bias] * 4, START + timedelta(model_id))
+
+    def grades(folder: str) -> list[tuple]:
+        result = JOBS["stream_grade_images"](spark, str(tmp_path), str(tmp_path / folder))
+        return sorted(result.select("id_code", "model_id", "prediction").collect())
+
+    deliver(tmp_path, "saved_models", [model(1, -1.0)])
+    deliver(tmp_path, "image_features", [(1, "A", "early", None, [0.0] * 32, START)])
+    assert grades("resumed") == [("early", 1, 0)]
+    deliver(tmp_path, "saved_models", [model(2, 1.0)])
+    deliver(tmp_path, "image_features", [(2, "A", "late", None, [0.0] * 32, START)])
+    assert grades("resumed") == grades("fresh") == [("early", 2, 4), ("late", 2, 4)]
+
+
+def test_the_stored_days_show_their_gap_to_the_current_baseline(spark, tmp_path):
+    def photo(dataset: str, contrast: int) -> tuple:
+        return photo_row(f"{dataset}{contrast}.png", np.array([[[0], [2 * contrast]]]), dataset)
+
+    def stored_gaps() -> dict:
+        JOBS["stream_contrast_drift"](spark, str(tmp_path), str(tmp_path / "out"))
+        path = str(tmp_path / "out/daily_contrast")
+        table = keyed_table.KeyedTable(spark, path, DAILY_CONTRAST_SCHEMA, ["dataset", "taken_on"])
+        return dict(table.read().select("dataset", "gap_pct").collect())
+
+    deliver(tmp_path, "photos", [photo("A", 10), photo("B", 15)])
+    assert stored_gaps() == {"A": 0, "B": 50}
+    deliver(tmp_path, "photos", [photo("A", 30)])
+    assert stored_gaps() == {"A": 0, "B": -25}
 
 
 def test_with_an_interval_a_stream_keeps_taking_in_files(spark, tmp_path):
@@ -130,9 +160,3 @@ def test_with_an_interval_a_stream_keeps_taking_in_files(spark, tmp_path):
                 query.processAllAvailable()
                 query.stop()
     assert [row.n_steps for row in running.result().collect()] == [2]
-
-
-def test_the_sessions_settings_are_left_as_they_were(spark, awkward_dir):
-    before = spark.conf.getAll
-    JOBS["stream_best_checkpoint"](spark, awkward_dir)
-    assert spark.conf.getAll == before
