@@ -5,45 +5,26 @@ logs, a window or list over it has no more rows than the run has epochs or stret
 """
 
 import math
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gradeflow.constants import LEARNING_RATE
 from gradeflow.functions.numeric import finite_or_null, is_finite
 from gradeflow.functions.times import MICROS_PER_MINUTE
 from gradeflow.operators.ranking import latest
 
-# The most epochs of one run that a task takes in order to trace its best loss.
-EPOCHS_PER_LEG = 1 << 16
-
 # A pause longer than this ends a work session.
 SESSION_GAP_MICROS = 10 * MICROS_PER_MINUTE
 
+# The plateau schedule halves the rate when the validation loss has not fallen below this share of its
+# best for more than so many epochs, unless the change would be as small as this.
+PLATEAU_IMPROVEMENT = 0.9999
+PLATEAU_PATIENCE = 3
+SMALLEST_RATE_CHANGE = 1e-8
 
-@dataclass
-class PlateauSchedule:
-    """A learning rate that is halved when the validation loss has stalled for more than `patience` epochs."""
-
-    rate: float = 1e-4
-    patience: int = 3
-    improvement: float = 0.9999
-    smallest_change: float = 1e-8
-    best: float = math.inf
-    bad_epochs: int = 0
-
-    def observe(self, loss: float | None) -> bool:
-        """Take note of an epoch's finite or missing loss. Returns whether that halved the rate."""
-        if loss is not None and loss < self.improvement * self.best:
-            self.best, self.bad_epochs = loss, 0
-            return False
-        self.bad_epochs = (self.bad_epochs + 1) % (self.patience + 1)
-        halved = self.bad_epochs == 0 and self.rate / 2 > self.smallest_change
-        if halved:
-            self.rate /= 2
-        return halved
+# The cosine schedule reaches 0 after this many epochs.
+COSINE_EPOCHS = 15
 
 
 def roll_up_steps(step_log: DataFrame) -> DataFrame:
@@ -80,29 +61,12 @@ def counted_epochs(epoch_log: DataFrame) -> DataFrame:
     )
 
 
-def _lowest_before(value: str, within: Sequence[str], order_by: str) -> Column:
-    return F.min(value).over(Window.partitionBy(*within).orderBy(order_by).rowsBetween(Window.unboundedPreceding, -1))
-
-
 def with_running_best(epochs: DataFrame) -> DataFrame:
-    """Add to `counted_epochs` the `best_val_loss` so far, and whether the epoch strictly `improved` on it.
-
-    A long run is cut into legs, each of which needs only the lowest loss of the legs before it.
-    """
-    loss, earlier_best = F.col("val_loss"), F.col("earlier_best")
-    in_legs = epochs.withColumn("leg", F.floor(F.col("epoch") / EPOCHS_PER_LEG))
-    carried = (
-        in_legs.groupBy("run_id", "leg")
-        .agg(F.min(loss).alias("leg_best"))
-        .select("run_id", "leg", _lowest_before("leg_best", ["run_id"], "leg").alias("carried"))
-        .dropna()
-    )
-    return (
-        in_legs.join(carried, ["run_id", "leg"], "left")
-        .withColumn("earlier_best", F.least("carried", _lowest_before("val_loss", ["run_id", "leg"], "epoch")))
-        .withColumn("best_val_loss", F.least(loss, earlier_best))
-        .withColumn("improved", F.coalesce(loss < earlier_best, loss.isNotNull()))
-        .drop("leg", "carried", "earlier_best")
+    """Add to `counted_epochs` the `best_val_loss` so far, and whether the epoch strictly `improved` on it."""
+    earlier = Window.partitionBy("run_id").orderBy("epoch").rowsBetween(Window.unboundedPreceding, -1)
+    loss, earlier_best = F.col("val_loss"), F.min("val_loss").over(earlier)
+    return epochs.withColumns(
+        {"best_val_loss": F.least(loss, earlier_best), "improved": F.coalesce(loss < earlier_best, loss.isNotNull())}
     )
 
 
@@ -155,30 +119,39 @@ def find_resume_points(epochs: DataFrame) -> DataFrame:
     )
 
 
-def _replay_schedules(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    current_run = schedule = None
-    for batch in batches:
-        rates, bad_epochs, halvings = [], [], []
-        for run_id, loss in zip(batch["run_id"].to_pylist(), batch["val_loss"].to_pylist()):
-            if run_id != current_run:
-                current_run, schedule = run_id, PlateauSchedule()
-            rates.append(schedule.rate)
-            halvings.append(schedule.observe(loss))
-            bad_epochs.append(schedule.bad_epochs)
-        replayed = {"learning_rate": rates, "bad_epochs": pa.array(bad_epochs, pa.int32()), "halved": halvings}
-        yield pa.record_batch({"run_id": batch["run_id"], "epoch": batch["epoch"], **replayed})
+def _schedule(best: Column, bad_epochs: Column, rate: Column, history: Column) -> Column:
+    return F.struct(best.alias("best"), bad_epochs.alias("bad_epochs"), rate.alias("rate"), history.alias("history"))
+
+
+def _judge_epoch(schedule: Column, entry: Column) -> Column:
+    improved, rate = entry["val_loss"] < PLATEAU_IMPROVEMENT * schedule["best"], schedule["rate"]
+    stalled = F.when(improved, 0).otherwise(schedule["bad_epochs"] + 1)
+    bad_epochs = stalled % (PLATEAU_PATIENCE + 1)
+    halved = (stalled > PLATEAU_PATIENCE) & (rate / 2 > SMALLEST_RATE_CHANGE)
+    verdict = {"epoch": entry["epoch"], "learning_rate": rate, "bad_epochs": bad_epochs, "halved": halved}
+    return _schedule(
+        F.when(improved, entry["val_loss"]).otherwise(schedule["best"]),
+        bad_epochs,
+        F.when(halved, rate / 2).otherwise(rate),
+        F.array_append(schedule["history"], F.struct(*[value.alias(name) for name, value in verdict.items()])),
+    )
 
 
 def replay_learning_rates(epochs: DataFrame) -> DataFrame:
-    """For each of the `counted_epochs`: the rate it ran with, and the state of the `PlateauSchedule` after it.
+    """For each of the `counted_epochs`: the rate it ran with, and the state of the plateau schedule after it.
 
     What counts as an improvement depends on all earlier verdicts, which no window function can
-    express. Tasks walk their sorted epochs batch by batch and hold one schedule at a time.
+    express. So each run's sorted epochs are folded.
     """
-    ordered = epochs.select("run_id", "epoch", "val_loss").repartition("run_id").sortWithinPartitions("run_id", "epoch")
-    return ordered.mapInArrow(
-        _replay_schedules, "run_id bigint, epoch int, learning_rate double, bad_epochs int, halved boolean"
-    )
+    no_history = F.array().cast("array<struct<epoch: int, learning_rate: double, bad_epochs: int, halved: boolean>>")
+    start = _schedule(F.lit(math.inf), F.lit(0), F.lit(LEARNING_RATE), no_history)
+    runs = epochs.groupBy("run_id").agg(F.sort_array(F.collect_list(F.struct("epoch", "val_loss"))).alias("logged"))
+    return runs.select("run_id", F.inline(F.aggregate("logged", start, _judge_epoch)["history"]))
+
+
+def cosine_rate(finished_epochs: Column, start_rate: float = LEARNING_RATE) -> Column:
+    """The rate of the cosine schedule after so many epochs. Past its end it rises again."""
+    return start_rate * (1 + F.cos(math.pi * finished_epochs / COSINE_EPOCHS)) / 2
 
 
 def _combined_stretch() -> list[Column]:

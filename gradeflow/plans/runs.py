@@ -1,7 +1,9 @@
 """Jobs on the logs of training runs. Work that was redone after a stop replaces the earlier attempt."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from gradeflow.constants import LEARNING_RATE
 from gradeflow.operators import runs
 from gradeflow.sources.tables import read_table
 
@@ -39,3 +41,17 @@ def resume_points(spark: SparkSession, data_dir: str) -> DataFrame:
 def learning_rate_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover from the logged validation losses when each run hit a plateau and had its learning rate halved."""
     return runs.replay_learning_rates(_epochs(spark, data_dir))
+
+
+def cosine_rate_history(spark: SparkSession, data_dir: str, *, start_rate: float = LEARNING_RATE) -> DataFrame:
+    """Give the learning rate of every logged epoch under the cosine schedule, beside the losses reached with it."""
+    epoch = F.col("epoch").cast("double")
+    return _epochs(spark, data_dir).select(
+        "run_id",
+        "epoch",
+        "model_id",
+        runs.cosine_rate(epoch - 1, start_rate).alias("learning_rate"),
+        runs.cosine_rate(epoch, start_rate).alias("next_rate"),
+        "train_loss",
+        "val_loss",
+    )

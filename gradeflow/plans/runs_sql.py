@@ -64,3 +64,9 @@ walk(run_id, place, epoch, learning_rate, best, bad_epochs, next_rate) AS (
     )
 )
 SELECT run_id, epoch, learning_rate, bad_epochs, next_rate < learning_rate AS halved FROM walk WHERE place > 0"""
+
+COSINE_RATE_HISTORY = f"""
+WITH {_EPOCHS}
+SELECT run_id, epoch, model_id, 1e-4 * cos(pi() * (epoch - 1) / 30) ** 2 AS learning_rate,
+       1e-4 * cos(pi() * epoch / 30) ** 2 AS next_rate, train_loss, val_loss
+FROM epochs"""

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradeflow.constants import DATASET_A, DATASET_B, FEATURE_WIDTH, IMAGE_KEY
-from gradeflow.functions.images import is_readable_photo, photo_problem
+from gradeflow.functions.images import has_picture_size, is_readable_photo, photo_problem
 from gradeflow.functions.numeric import gap_percent, population_std
 from gradeflow.operators import outputs
 from gradeflow.operators.confusion import error_distance, in_dataset
@@ -79,14 +79,31 @@ def photo_stat_histograms(spark: SparkSession, data_dir: str, *, bins: int = HIS
     return density_histogram(stat_values(measured), ["dataset", "stat"], "value", bins=bins)
 
 
+def _measure_first(photos: DataFrame, count: int) -> DataFrame:
+    """The statistics of each dataset's first `count` photos by path. The last paths of A and B reach the scan."""
+    first = first_rows(photos.select("dataset", "file_path"), ["dataset"], ["file_path"], count)
+    last_paths = materialize(first.groupBy("dataset").agg(F.max("file_path").alias("last_path")))
+    for dataset, last_path in last_paths.where(F.col("dataset").isin(*_SIDES.values())).collect():
+        photos = photos.where(~in_dataset(dataset) | (F.col("file_path") <= last_path))
+    candidates = join_summary(photos, last_paths, ["dataset"]).where(F.col("file_path") <= F.col("last_path"))
+    return measure(candidates, ["dataset", "file_path"])
+
+
 def quick_shift_check(spark: SparkSession, data_dir: str, *, count: int = 200) -> DataFrame:
     """Preview each dataset's brightness, contrast and colour from its first readable photos by path.
 
-    The photos are chosen by their paths alone and fetched afterwards, so no pixels are sorted.
+    Candidates are chosen by path and sizes alone, and only their pixels are read. If too many of them
+    turn out to be unreadable, the search widens.
     """
-    photos = readable(read_table(spark, data_dir, "photos"))
-    chosen = first_rows(photos.select("dataset", "file_path"), ["dataset"], ["file_path"], count).select("file_path")
-    values = stat_values(measure(join_summary(photos, chosen, ["file_path"]), ["dataset"]))
+    photos = read_table(spark, data_dir, "photos").where(has_picture_size())
+    n_candidates = count
+    while True:
+        n_candidates *= 2
+        measured = materialize(_measure_first(photos, n_candidates))
+        is_short = (F.count("*") == n_candidates) & (F.count(STATS[0]) < count)
+        if measured.groupBy("dataset").agg(is_short.alias("is_short")).where("is_short").isEmpty():
+            break
+    values = stat_values(first_rows(measured.dropna(), ["dataset"], ["file_path"], count))
     return values.groupBy("dataset", "stat").agg(
         F.count("*").alias("n"), F.avg("value").alias("mean"), population_std(F.col("value")).alias("std")
     )
@@ -113,12 +130,12 @@ def camera_border_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return border_profile(photos, ["dataset", "camera"])
 
 
-def feature_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_shift(spark: SparkSession, data_dir: str, *, feature_width: int = FEATURE_WIDTH) -> DataFrame:
     """Find the backbone features that move most between the datasets, by their standardized mean difference."""
-    values = latest_vectors(read_table(spark, data_dir, "image_features")).select(
+    values = latest_vectors(read_table(spark, data_dir, "image_features"), feature_width).select(
         "dataset", F.posexplode("features").alias("feature_no", "value")
     )
-    every_feature = spark.range(0, FEATURE_WIDTH, numPartitions=1).select(F.col("id").cast("int").alias("feature_no"))
+    every_feature = spark.range(0, feature_width, numPartitions=1).select(F.col("id").cast("int").alias("feature_no"))
     pooled_std = F.sqrt((F.col("std_a") ** 2 + F.col("std_b") ** 2) / 2)
     return (
         every_feature.join(values.groupBy("feature_no").agg(*_side_by_side()), "feature_no", "left")

@@ -3,14 +3,17 @@
 import re
 from contextlib import contextmanager
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gradeflow.jobs import JOBS
-from gradeflow.operators import heads, joins, runs
+from gradeflow.operators import arrow, heads, joins
 from gradeflow.operators.confusion import kappa
 from gradeflow.operators.ranking import first_rows, number_rows
+from gradeflow.plans import shift
+from gradeflow.sources.tables import read_table
 from tests.compare import assert_same_rows, run_sql, sql_of
 
 
@@ -99,7 +102,6 @@ def test_kappa_holds_for_trillions_of_rows(spark):
 def test_results_hold_when_nothing_is_small(spark, awkward_dir, like_a_cluster, monkeypatch, name):
     monkeypatch.setattr(joins, "BROADCAST_ROWS", 1)
     monkeypatch.setattr(heads, "HEADS_PER_PASS", 2)
-    monkeypatch.setattr(runs, "EPOCHS_PER_LEG", 3)
     with settings(spark, execution_arrow_maxRecordsPerBatch=3):
         assert_same_rows(JOBS[name](spark, awkward_dir), run_sql(sql_of(name), awkward_dir))
 
@@ -114,3 +116,42 @@ def test_metrics_read_only_their_columns_and_push_the_grade_filter_down(spark, s
 @pytest.mark.parametrize("name", ["model_agreement", "threshold_auc", "confusion_matrix", "hardest_images"])
 def test_pairwise_and_ranked_measures_need_no_join_and_no_single_task(spark, sample_dir, capsys, name):
     assert not re.search("Join|Cartesian|SinglePartition", plan_of(JOBS[name](spark, sample_dir), capsys))
+
+
+def test_the_key_filter_loses_no_row_and_lets_few_others_through(spark, skewed, monkeypatch):
+    monkeypatch.setattr(joins, "FILTER_WORDS", 512)
+    wanted = spark.range(0, 40_000, 40)
+    kept = {row.id for row in joins.probably_in(skewed, wanted, ["id"]).collect()}
+    assert kept >= set(range(0, 40_000, 40)) and len(kept) < 2500
+
+
+def input_of_python(result: DataFrame, column: str) -> str:
+    """The plan below the Python step that reads a column straight from its table."""
+    lines = result._jdf.queryExecution().executedPlan().toString().splitlines()
+    scan = next(place for place, line in enumerate(lines) if "FileScan" in line and f"{column}#" in line)
+    python = max(place for place, line in enumerate(lines[:scan]) if "MapInArrow" in line)
+    return "\n".join(lines[python:scan])
+
+
+@pytest.mark.parametrize("name", ["gradcam_overlays", "background_attention"])
+def test_photos_without_a_capture_reach_neither_python_nor_a_shuffle(spark, sample_dir, name):
+    steps = input_of_python(JOBS[name](spark, sample_dir), "pixels")
+    assert "BroadcastHashJoin" in steps and "LeftSemi" in steps and "Exchange" not in steps
+
+
+def test_the_preview_pushes_its_last_paths_into_the_pixel_scan(spark, sample_dir, capsys):
+    plan = plan_of(shift._measure_first(read_table(spark, sample_dir, "photos"), 5), capsys)
+    assert plan.count("pixels:binary") == 1 and "LessThanOrEqual(file_path," in plan
+
+
+def test_the_rate_history_needs_no_python(spark, sample_dir, capsys):
+    assert not re.search("Arrow|Python", plan_of(JOBS["learning_rate_history"](spark, sample_dir), capsys))
+
+
+def test_large_results_leave_a_task_in_several_batches(spark, monkeypatch):
+    monkeypatch.setattr(arrow, "RESULT_BATCH_BYTES", 2500)
+    monkeypatch.setattr(type(spark.range(1)), "mapInArrow", lambda rows, function, schema: function)
+    task = arrow.map_rows(spark.range(7), lambda number: {"rgb": bytes([number]) * 1000}, ["id"], "rgb binary", ["id"])
+    batches = [batch.to_pylist() for batch in task([pa.record_batch({"id": range(7), "_0": range(7)})])]
+    assert list(map(len, batches)) == [3, 3, 1]
+    assert sum(batches, []) == [{"id": number, "rgb": bytes([number]) * 1000} for number in range(7)]
