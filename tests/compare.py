@@ -2,12 +2,12 @@
 
 import importlib.util
 import math
+from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
 
 from gradeflow.jobs import JOBS
-from gradeflow.sources.tables import SCHEMAS
 
 
 def sql_of(name: str) -> str | None:
@@ -18,8 +18,8 @@ def sql_of(name: str) -> str | None:
 
 def run_sql(statement: str, data_dir: str) -> list[dict]:
     with duckdb.connect() as database:
-        for table in SCHEMAS:
-            database.sql(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
+        for table in Path(data_dir).glob("*.parquet"):
+            database.sql(f"CREATE VIEW {table.stem} AS FROM '{table}'")
         return database.sql(statement).to_arrow_table().to_pylist()
 
 
