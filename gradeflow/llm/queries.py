@@ -87,14 +87,14 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return neighbours.nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 20 == 0), 20)
 
 
-def packing_plan(docs: DataFrame) -> DataFrame:
-    """The place of every piece in sequences of 1,024 tokens. A checksum stands for its ids, which are not shuffled."""
+def pack_documents(docs: DataFrame, *, keep_ids: bool) -> DataFrame:
+    """The place and checksum of every piece in sequences of 1,024 tokens. Its `ids` are shuffled only if kept."""
     capacity = packing.Capacity()
     pieces = packing.cut_pieces(docs, vocabulary_path(VOCABULARY), end_id=END_ID, max_tokens=capacity.longest_piece)
-    digests = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return packing.pack_pieces(digests, packing.pools_for(docs.count()), capacity)
+    pieces = pieces.withColumn("ids_crc32", F.crc32("ids"))
+    return packing.pack_pieces(pieces if keep_ids else pieces.drop("ids"), packing.pools_for(docs.count()), capacity)
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack the corpus into as few training sequences as best-fit finds."""
-    return packing_plan(_texts(spark, data_dir))
+    return pack_documents(_texts(spark, data_dir), keep_ids=False)

@@ -3,7 +3,6 @@
 import itertools
 import zlib
 
-import duckdb
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
@@ -12,7 +11,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from gradeflow.llm import queries, queries_sql
 from gradeflow.llm.tables import read_corpus_table, stored
-from tests.compare import assert_same_rows, keyed, records
+from tests.compare import assert_same_rows, keyed, records, run_sql
 from tests.llm.corpus import ODD_TEXTS, token_ids
 
 
@@ -22,9 +21,7 @@ def column_of(data_dir: str, table: str, column: str) -> dict:
 
 
 def test_deduplicated_lines_equal_their_sql(spark, sample_dir):
-    with duckdb.connect() as database:
-        database.sql(f"CREATE VIEW documents AS FROM '{sample_dir}/documents.parquet'")
-        expected = database.sql(queries_sql.DEDUPLICATED_LINES).to_arrow_table().to_pylist()
+    expected = run_sql(queries_sql.DEDUPLICATED_LINES, sample_dir)
     assert any(row["n_dropped"] for row in expected)
     assert_same_rows(queries.deduplicated_lines(spark, sample_dir), expected)
 
