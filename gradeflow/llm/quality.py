@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gradeflow.llm.buffers import slices_by_size
+from gradeflow.llm.buffers import cut_bytes, flatten_bytes, slices_by_size
 from gradeflow.llm.shared import Shared
 from gradeflow.llm.tables import spread_small
 from gradeflow.llm.terms import FAMILIES, TERM_COUNT, count_terms
@@ -67,7 +67,11 @@ class NeighbourVoter:
 
 
 def _count_blocks(texts: pa.Array) -> Iterator[np.ndarray]:
-    return (count_terms(texts[rows]) for rows in slices_by_size(texts, _BLOCK_BYTES, _BLOCK_ROWS))
+    """The term counts of texts, block by block. A text that is longer than a block is the sum of its parts."""
+    for rows in slices_by_size(texts, _BLOCK_BYTES, _BLOCK_ROWS):
+        data, limits = flatten_bytes(texts[rows])
+        starts = range(0, max(len(data), 1), _BLOCK_BYTES)
+        yield sum(count_terms(cut_bytes(data, limits.clip(start, start + _BLOCK_BYTES))) for start in starts)
 
 
 def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> tuple[np.ndarray, np.ndarray]:

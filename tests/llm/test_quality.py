@@ -32,6 +32,9 @@ def test_held_out_junk_is_rejected_and_prose_is_kept(spark):
     assert len(rows) == odd.count() and all(0 <= row.score == alone[row.text or ""] <= 1 for row in rows)
     assert score_documents(documents(spark, {}), voter).isEmpty()
 
+    huge = {1: prose(1, 200_000), 0: f"{prose(1, 80_000)} {junk(6) * 20_000}"}
+    assert all((row.score >= 0.7) == row.doc_id for row in score_documents(documents(spark, huge), voter).collect())
+
 
 def test_terms_of_a_text_do_not_depend_on_its_batch():
     together = count_terms(pa.array(ODD_TEXTS))
