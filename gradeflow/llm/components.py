@@ -28,7 +28,7 @@ def as_stars(left: np.ndarray, right: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"node": nodes[is_leaf], "root": nodes[roots[is_leaf]]})
 
 
-def _contract(links: pa.Table) -> pa.Table:
+def _reduce_share(links: pa.Table) -> pa.Table:
     return pa.table(as_stars(links["node"].to_numpy(), links["root"].to_numpy()))
 
 
@@ -56,7 +56,7 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     shares = max(1, math.ceil(links.count() / links_per_task))
     while True:
         dealt = links.withColumn("share", F.pmod(F.xxhash64(F.greatest("node", "root")), F.lit(shares)))
-        stars = stored(dealt.groupBy("share").applyInArrow(_contract, LINK_SCHEMA), "links")
+        stars = stored(dealt.groupBy("share").applyInArrow(_reduce_share, LINK_SCHEMA), "links")
         if _are_disjoint_stars(stars):
             return stars
         links = _skip_to_grandparents(stars)

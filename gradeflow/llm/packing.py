@@ -37,7 +37,7 @@ class Capacity:
     tokens: int = 1024
     documents: int | None = None
     attention: int | None = None
-    weights: tuple[float, float, float] = (1.0, 1e-4, 1e-4)
+    weights: tuple[float, float, float] = (1.0, 0.1, 0.1)
 
     @property
     def limits(self) -> tuple[int, int, int]:
