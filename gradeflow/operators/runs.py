@@ -128,19 +128,19 @@ def _judge_epoch(schedule: Column, entry: Column) -> Column:
     stalled = F.when(improved, 0).otherwise(schedule["bad_epochs"] + 1)
     bad_epochs = stalled % (PLATEAU_PATIENCE + 1)
     halved = (stalled > PLATEAU_PATIENCE) & (rate / 2 > SMALLEST_RATE_CHANGE)
-    verdict = {"epoch": entry["epoch"], "learning_rate": rate, "bad_epochs": bad_epochs, "halved": halved}
+    outcome = {"epoch": entry["epoch"], "learning_rate": rate, "bad_epochs": bad_epochs, "halved": halved}
     return _schedule(
         F.when(improved, entry["val_loss"]).otherwise(schedule["best"]),
         bad_epochs,
         F.when(halved, rate / 2).otherwise(rate),
-        F.array_append(schedule["history"], F.struct(*[value.alias(name) for name, value in verdict.items()])),
+        F.array_append(schedule["history"], F.struct(*[value.alias(name) for name, value in outcome.items()])),
     )
 
 
 def replay_learning_rates(epochs: DataFrame) -> DataFrame:
     """For each of the `counted_epochs`: the rate it ran with, and the state of the plateau schedule after it.
 
-    What counts as an improvement depends on all earlier verdicts, which no window function can
+    What counts as an improvement depends on all earlier outcomes, which no window function can
     express. So each run's sorted epochs are folded.
     """
     no_history = F.array().cast("array<struct<epoch: int, learning_rate: double, bad_epochs: int, halved: boolean>>")

@@ -58,7 +58,7 @@ def not_stored_in(rows: DataFrame, paths: Sequence[str], id_column: str, day_col
 
     Copies share their day, so only the ids of the batch's own days are read, however late they are.
     """
-    spark, fresh = rows.sparkSession, rows.distinct()
+    spark, fresh = rows.sparkSession, rows.dropDuplicates([id_column])
     if batch_id == 0:
         return fresh
     (days,) = rows.agg(F.collect_set(F.col(day_column).cast("string"))).first()
