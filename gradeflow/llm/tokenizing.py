@@ -16,9 +16,9 @@ from tokenizers.pre_tokenizers import ByteLevel
 from gradeflow.llm.buffers import cut_bytes, flatten_bytes, slices_by_size
 
 # A worker remembers the ids of the first words that it meets, up to this many bytes of them.
-REMEMBERED_BYTES = 8 << 20
+REMEMBERED_BYTES = 2 << 20
 
-_TEXT_BYTES_AT_ONCE = 8 << 20
+_TEXT_BYTES_AT_ONCE = 2 << 20
 # The tokenizer is fastest on strings of a few words.
 _WORDS_PER_STRING = 16
 
@@ -124,6 +124,7 @@ class TextEncoder:
         for batch in batches:
             for rows in slices_by_size(batch["text"], _TEXT_BYTES_AT_ONCE, batch.num_rows):
                 yield batch[rows], *self.encode(batch["text"][rows])
+            pa.default_memory_pool().release_unused()
 
     def _encode_strings(self, data: np.ndarray, limits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         content, ids, id_limits = data.tobytes(), [], [0]
