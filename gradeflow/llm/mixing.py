@@ -10,6 +10,7 @@ import math
 import warnings
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -81,11 +82,25 @@ def _margin(cells: DataFrame, column: str, target: Target) -> _Margin:
     return _Margin(column, list(target), [0.0, *(float(weight > 0) for weight in target.values())])
 
 
-def _expected_tokens(cells: DataFrame, margins: Sequence[_Margin], margin: _Margin) -> list[float]:
-    """The tokens that each code of one margin would have in the sample, with the factors as they are."""
-    probability = F.least(_weight(margins, [F.col(other.column) for other in margins]), F.lit(1.0))
-    totals = dict(cells.groupBy(margin.column).agg(F.sum(F.col("tokens") * probability)).collect())
-    return [totals.get(code, 0.0) for code in range(len(margin.factors))]
+class _Expected(NamedTuple):
+    """The `tokens` that a value would have in the sample, and how many are from cells that could give more."""
+
+    tokens: float = 0.0
+    from_open_cells: float = 0.0
+
+    def scale_to(self, quota: float) -> float:
+        """The multiple of the value's factor that meets the quota. Cells that are kept whole cannot add to it."""
+        if quota < self.tokens:
+            return quota / self.tokens
+        return 1 + (quota - self.tokens) / self.from_open_cells if self.from_open_cells else 1.0
+
+
+def _expected(cells: DataFrame, margins: Sequence[_Margin], margin: _Margin) -> list[_Expected]:
+    """What each code of one margin would have in the sample, with the factors as they are."""
+    weight, tokens = _weight(margins, [F.col(other.column) for other in margins]), F.col("tokens")
+    sums = F.sum(tokens * F.least(weight, F.lit(1.0))), F.sum(F.when(weight < 1, tokens * weight).otherwise(0.0))
+    totals = {code: _Expected(*own) for code, *own in cells.groupBy(margin.column).agg(*sums).collect()}
+    return [totals.get(code, _Expected()) for code in range(len(margin.factors))]
 
 
 def _allot(budget: float, target: Target, supply: Sequence[float]) -> list[float]:
@@ -109,17 +124,16 @@ def _rake(
     tasks = count // _CELLS_PER_TASK + 1
     coded = materialize(coded.coalesce(tasks)).coalesce(tasks)
 
-    supplies = [_expected_tokens(coded, margins, margin) for margin in margins]
+    supplies = [[own.tokens for own in _expected(coded, margins, margin)] for margin in margins]
     budget = min(keep_share * total, sum(supplies[0]))
     quotas = [_allot(budget, target, supply) for target, supply in zip(targets.values(), supplies)]
     error = math.inf
     for _ in range(max_sweeps):
         error, last_error = 0.0, error
         for margin, wanted in reversed(list(zip(margins, quotas))):
-            expected = _expected_tokens(coded, margins, margin)
-            ratios = [quota / tokens if tokens else 1.0 for quota, tokens in zip(wanted, expected)]
-            margin.factors = [factor * ratio for factor, ratio in zip(margin.factors, ratios)]
-            error = max(error, *(abs(ratio - 1) for ratio in ratios))
+            for code, (quota, expected) in enumerate(zip(wanted, _expected(coded, margins, margin))):
+                margin.factors[code] *= expected.scale_to(quota)
+                error = max(error, abs(quota / expected.tokens - 1) if expected.tokens else 0.0)
         if error <= tolerance:
             return margins
         if math.isclose(error, last_error, rel_tol=0.01):
