@@ -4,6 +4,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
+from gradeflow.llm.matrices import unit_rows
+
 # A centroid links to at most this many others, chosen among four times as many of its nearest.
 DEGREE = 16
 # The search also expands this many centroids beyond those that it would return.
@@ -14,10 +16,6 @@ _REFINEMENTS = 4
 _ROWS_AT_ONCE = 1024
 
 
-def _unit_rows(points: np.ndarray) -> np.ndarray:
-    return points / np.maximum(np.linalg.norm(points, axis=-1, keepdims=True), np.finfo(float).tiny)
-
-
 def lift_vectors(vectors: np.ndarray, max_norm: float) -> np.ndarray:
     """Vectors as points on a sphere, where nearer to a lifted query means a larger inner product (Bachrach, 2014)."""
     scaled = vectors / max_norm
@@ -26,7 +24,7 @@ def lift_vectors(vectors: np.ndarray, max_norm: float) -> np.ndarray:
 
 def lift_queries(queries: np.ndarray) -> np.ndarray:
     """Queries as points on the sphere of `lift_vectors`."""
-    return np.column_stack([_unit_rows(queries), np.zeros(len(queries))])
+    return np.column_stack([unit_rows(queries), np.zeros(len(queries))])
 
 
 def _nearest(points: np.ndarray, centroids: np.ndarray, count: int) -> np.ndarray:
@@ -72,11 +70,11 @@ class CentroidGraph:
     @classmethod
     def fit(cls, points: np.ndarray, count: int) -> "CentroidGraph":
         """Cluster a sample of lifted vectors into `count` even parts, and let the centroids settle."""
-        centroids = _unit_rows(np.array(_bisect(points, min(count, len(points)))))
+        centroids = unit_rows(np.array(_bisect(points, min(count, len(points)))))
         for _ in range(_REFINEMENTS):
             sums = centroids.copy()
             np.add.at(sums, _nearest(points, centroids, 1)[:, 0], points)
-            centroids = _unit_rows(sums)
+            centroids = unit_rows(sums)
         return cls(centroids, _links(centroids))
 
     def assign(self, points: np.ndarray, max_replicas: int, boundary_ratio: float) -> tuple[np.ndarray, np.ndarray]:

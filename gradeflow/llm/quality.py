@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gradeflow.llm.buffers import cut_bytes, flatten_bytes, slices_by_size
+from gradeflow.llm.matrices import unit_rows
 from gradeflow.llm.shared import Shared
 from gradeflow.llm.tables import spread_small
 from gradeflow.llm.terms import FAMILIES, TERM_COUNT, count_terms
@@ -27,16 +28,11 @@ _BLOCK_BYTES, _BLOCK_ROWS = 1 << 19, 256
 _DIGITS = 9
 
 
-def _unit_rows(matrix: np.ndarray) -> np.ndarray:
-    norms = np.linalg.norm(matrix, axis=1, keepdims=True)
-    return matrix / np.where(norms > 0, norms, 1)
-
-
 def _weigh(counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
     """Damped counts times IDF, scaled so that each family of terms has its weight as its norm."""
     sizes, weights = zip(*FAMILIES.values())
     families = np.split(np.sqrt(counts, dtype=np.float64) * idf, np.cumsum(sizes)[:-1], axis=1)
-    return np.hstack([weight * _unit_rows(family) for family, weight in zip(families, weights)])
+    return np.hstack([weight * unit_rows(family) for family, weight in zip(families, weights)])
 
 
 @dataclass(frozen=True)
@@ -51,7 +47,7 @@ class NeighbourVoter:
 
     def embed(self, counts: np.ndarray) -> np.ndarray:
         """Term counts as unit vectors in the latent space."""
-        return _unit_rows(_weigh(counts, self.idf) @ self.axes)
+        return unit_rows(_weigh(counts, self.idf) @ self.axes)
 
     def vote(self, vectors: np.ndarray) -> np.ndarray:
         """The mean label of each vector's nearest examples, weighted by cosine. All that tie for last place vote."""
@@ -110,7 +106,7 @@ def fit_voter(
     weighted = _weigh(counts, idf)
     strengths, directions = np.linalg.eigh(weighted.T @ weighted)
     axes = directions[:, strengths > 10.0**-_DIGITS][:, -dimensions:].copy()
-    return NeighbourVoter(idf, axes, _unit_rows(weighted @ axes), example_labels, neighbours)
+    return NeighbourVoter(idf, axes, unit_rows(weighted @ axes), example_labels, neighbours)
 
 
 def score_documents(docs: DataFrame, voter: NeighbourVoter) -> DataFrame:

@@ -22,7 +22,7 @@ from gradeflow.llm.buffers import cut_bytes
 from gradeflow.llm.ranges import id_ranges
 from gradeflow.llm.shared import Shared
 from gradeflow.llm.tokenizing import TextEncoder
-from gradeflow.storage import arrow_location, join_path
+from gradeflow.storage import SmallFiles, arrow_location, join_path
 
 _MANIFEST = "shard int, file string, n_documents bigint, n_sequences bigint, n_tokens bigint"
 
@@ -120,6 +120,8 @@ def write_token_files(
     are ignored. No rows give an empty manifest.
     """
     spark = docs.sparkSession
+    if SmallFiles(spark).exists(join_path(folder, "manifest")):
+        raise FileExistsError(f"{folder} already holds token files")
     encoder = Shared(spark, TextEncoder(tokenizer_path, end_id))
     ranges = id_ranges(docs, min_files, docs_per_file)
 

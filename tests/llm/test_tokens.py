@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.errors import AnalysisException, PythonException
+from pyspark.errors import PythonException
 
 from gradeflow.llm.packing import Capacity, assemble_sequences, cut_pieces, pack_pieces
 from gradeflow.llm.token_files import SequenceFile, read_token_files, write_token_files
@@ -68,7 +68,7 @@ def test_token_files_round_trip_in_order_of_doc_id(spark, tmp_path):
     assert pa.total_allocated_bytes() <= allocated
     assert len(files) == 8 and {len(ids) for ids, _ in sequences} == {24}
     assert [token for ids, mask in sequences for token in ids.filter(mask).to_pylist()] == sum(expected, [])
-    with pytest.raises(AnalysisException, match="already exists"):
+    with pytest.raises(FileExistsError):
         write_token_files(docs, str(tmp_path), VOCABULARY, end_id=2)
 
 
