@@ -52,8 +52,8 @@ def stratified_split(
     """Set `split` to 'val' for an exact share of each stratum and to 'train' for the rest.
 
     A stratum holds out the rows with the lowest MD5 of '<seed>:<id_code>', so any later job, in any
-    engine, can rebuild the split from the ids. Also adds `split_size` and `split_position`: how many
-    rows the stratum has in the row's split, and the row's 0-based, random place among them.
+    engine, can rebuild the split from the ids. Also adds `split_size`: how many rows the stratum has in
+    the row's split.
     """
     shuffled = rows.withColumn("_digest", F.md5(F.concat(F.lit(f"{seed}:"), "id_code")))
     numbering = number_rows(shuffled, [stratum], ["_digest", tie_break])
@@ -63,7 +63,6 @@ def stratified_split(
         {
             "split": F.when(held_out, VAL).otherwise(TRAIN),
             "split_size": F.when(held_out, quota).otherwise(F.col("group_size") - quota),
-            "split_position": F.when(held_out, F.col("position")).otherwise(F.col("position") - quota),
         }
     ).drop("_digest", "position", "group_size")
 

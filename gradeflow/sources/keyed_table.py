@@ -99,7 +99,9 @@ class KeyedTable:
     def _write(self, rows: DataFrame, part: str) -> list[str]:
         """Store a part, and return the buckets that it has rows of."""
         folder = join_path(self._path, "parts", part)
-        rows.withColumn(_BUCKET, self._bucket).hint("rebalance", _BUCKET).write.parquet(folder, partitionBy=_BUCKET)
+        divided = rows.withColumn(_BUCKET, self._bucket)
+        gathered = divided.hint("rebalance", _BUCKET) if self._buckets > 1 else divided
+        gathered.write.parquet(folder, partitionBy=_BUCKET)
         return [name.partition("=")[2] for name in SmallFiles(self._spark).names(folder) if name.startswith(_BUCKET)]
 
     def _parts(self, before: int) -> Parts:

@@ -75,7 +75,9 @@ def first_sightings(rows: DataFrame, id_column: str, day_column: str, output: Ou
     """The rows of a batch that are no copies of others or of earlier ones. Their ids join the table `seen_ids`."""
     path = output.claim("seen_ids")
     fresh = materialize(not_stored_in(rows, [path], id_column, day_column, batch_id))
-    append_batch(fresh.select(id_column, day_column).hint("rebalance", day_column), path, batch_id, [day_column])
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ids = fresh.select(id_column, day_column).repartitionByRange(tasks, day_column, id_column)
+    append_batch(ids, path, batch_id, [day_column])
     return fresh
 
 
