@@ -51,25 +51,22 @@ def table_path(data_dir: str, name: str) -> str:
     return join_path(data_dir, f"{name}.parquet")
 
 
-def _checked_schema(spark: SparkSession, data_dir: str, name: str) -> StructType:
-    """The declared schema, once it is clear that Spark will not fill in an absent column with nulls."""
-    schema = StructType.fromDDL(SCHEMAS[name])
-    path = table_path(data_dir, name)
-    stored = spark.read.parquet(path).columns
-    missing = [column for column in schema.names if column not in stored]
-    if missing:
-        raise MissingColumnError(f"{path} lacks the column(s) {', '.join(missing)}")
-    return schema
-
-
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The declared columns of an input table. Fails if one of them is missing."""
-    return spark.read.schema(_checked_schema(spark, data_dir, name)).parquet(table_path(data_dir, name))
+    """The declared columns of an input table. Fails if one is missing, which Spark would fill in with nulls."""
+    path = table_path(data_dir, name)
+    table = spark.read.schema(SCHEMAS[name]).parquet(path)
+    files = table._jdf.inputFiles()
+    # One footer usually settles it. Inferring the schema lists the table again and starts a job.
+    if not (len(files) and SmallFiles(spark).parquet_columns(files[0]).issuperset(table.columns)):
+        stored = spark.read.parquet(path).columns
+        if missing := [column for column in table.columns if column not in stored]:
+            raise MissingColumnError(f"{path} lacks the column(s) {', '.join(missing)}")
+    return table
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """An input table as the stream of the files that arrive in it."""
-    reader = spark.readStream.schema(_checked_schema(spark, data_dir, name))
+    reader = spark.readStream.schema(read_table(spark, data_dir, name).schema)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     path = table_path(data_dir, name)

@@ -50,6 +50,7 @@ class SmallFiles:
     """Whole-file access through the session's Hadoop configuration, without starting a Spark job."""
 
     def __init__(self, spark: SparkSession):
+        self._jvm = spark._jvm
         self._path_class = spark._jvm.org.apache.hadoop.fs.Path
         self._configuration = spark._jsparkSession.sessionState().newHadoopConf()
 
@@ -80,6 +81,15 @@ class SmallFiles:
         file_system, location = self._locate(path)
         return file_system.isFile(location)
 
+    def parquet_columns(self, uri: str) -> set[str]:
+        """The names of the columns in a Parquet file, as its footer has them."""
+        parquet, location = self._jvm.org.apache.parquet.hadoop, self._path_class(self._jvm.java.net.URI(uri))
+        reader = parquet.ParquetFileReader.open(parquet.util.HadoopInputFile.fromPath(location, self._configuration))
+        try:
+            return {field.getName() for field in reader.getFileMetaData().getSchema().getFields().toArray()}
+        finally:
+            reader.close()
+
     def read_json(self, path: str) -> Any:
         """The value stored in a JSON file."""
         file_system, location = self._locate(path)

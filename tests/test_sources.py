@@ -55,6 +55,12 @@ def test_a_missing_column_fails_the_read(spark, tmp_path):
         read_label_csv(spark, write_files(tmp_path, {"labels.csv": "id_code,grade\nx,1\n"}) + "/labels.csv")
 
 
+def test_a_table_may_keep_a_column_in_its_folder_names(spark, tmp_path):
+    folder = tmp_path / "100% odd name"
+    pq.write_to_dataset(as_arrow("labels_a", [(1, "x", 3)]), folder / "labels_a.parquet", partition_cols=["diagnosis"])
+    assert read_table(spark, str(folder), "labels_a").collect() == [(1, "x", 3)]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
