@@ -105,9 +105,10 @@ def format_chats(
     Rendered records can be joined end to end, so a very long conversation may come as several rows.
 
     A record that is null, is not JSON or fits no layout keeps its row and fingerprint, with nulls for the
-    rest; grouping those by fingerprint shows which mappings are missing. A null role or text is empty,
-    and unmapped fields are ignored. Repeated rows are each formatted. Other columns pass through unless
-    the result has their name. No rows give no rows.
+    rest; grouping those by fingerprint shows which mappings are missing. So does one with a text of over
+    20 million characters, which Spark's JSON parser refuses. A null role or text is empty, and unmapped
+    fields are ignored. Repeated rows are each formatted. Other columns pass through unless the result
+    has their name. No rows give no rows.
     """
     selector = LayoutSelector(layouts)
 
