@@ -12,6 +12,7 @@ from dataclasses import dataclass
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, VariantType
 
 from gradeflow.llm.chat_layouts import LAYOUTS, Layout, LayoutSelector
 from gradeflow.llm.columns import bind, or_empty, unpack
@@ -97,18 +98,26 @@ class ChatTemplate:
         return F.transform(loss_spans, lambda span: self._unescape(F.substr(text, span["start"] + 1, span["length"])))
 
 
+def _parsed_record(records: DataFrame) -> Column:
+    (field,) = records.select("record").schema
+    if isinstance(field.dataType, VariantType):
+        return F.col("record")
+    return F.try_parse_json("record") if isinstance(field.dataType, StringType) else F.to_variant_object("record")
+
+
 def format_chats(
     records: DataFrame, template: ChatTemplate = ChatTemplate(), layouts: Mapping[str, Layout] = LAYOUTS
 ) -> DataFrame:
-    """Every row with the `schema_fingerprint`, `layout`, `turns`, `text` and `loss_spans` of its JSON `record`.
+    """Every row with the `schema_fingerprint`, `layout`, `turns`, `text` and `loss_spans` of its `record`.
 
-    Rendered records can be joined end to end, so a very long conversation may come as several rows.
+    Records are JSON texts, variants or structs. Rendered records can be joined end to end, so a very long
+    conversation may come as several rows, as it does from `chat_turns.gather_turns`.
 
     A record that is null, is not JSON or fits no layout keeps its row and fingerprint, with nulls for the
-    rest; grouping those by fingerprint shows which mappings are missing. So does one with a text of over
-    20 million characters, which Spark's JSON parser refuses. A null role or text is empty, and unmapped
-    fields are ignored. Repeated rows are each formatted. Other columns pass through unless the result
-    has their name. No rows give no rows.
+    rest; grouping those by fingerprint shows which mappings are missing. So does JSON with a text of over
+    20 million characters, which Spark's parser refuses; a variant or struct may hold 128 MB. A null role or
+    text is empty, and unmapped fields are ignored. Repeated rows are each formatted. Other columns pass
+    through unless the result has their name. No rows give no rows.
     """
     selector = LayoutSelector(layouts)
 
@@ -124,7 +133,7 @@ def format_chats(
         for name, parts in layouts.items()
     ]
     formatted = (
-        records.select(F.struct("*").alias("row"), F.try_parse_json("record").alias("parsed"))
+        records.select(F.struct("*").alias("row"), _parsed_record(records).alias("parsed"))
         .withColumn("choice", select_layout(or_empty(F.schema_of_variant("parsed"))))
         .withColumn("turns", F.coalesce(*conversions))
         .withColumn("rendered", template.render(F.col("turns")))

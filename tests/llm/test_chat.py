@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from gradeflow.llm.chat import ChatTemplate, format_chats
 from gradeflow.llm.chat_layouts import FixedTurn, field_paths
+from gradeflow.llm.chat_turns import gather_turns
 from tests.compare import records
 from tests.llm.corpus import ODD_TEXTS
 
@@ -71,6 +72,31 @@ def test_unusable_records_keep_their_row(spark):
     assert format_chats(table.limit(0)).isEmpty()
 
 
+def test_turn_rows_are_cut_into_bounded_parts_whatever_their_numbers(spark):
+    chats = {
+        1: [(0, "user", "hi"), (10**6, "assistant", None)],
+        2: [(7, "user", text) for text in "aaaaaabcde"],
+        None: [(-3, None, "first"), (5, "user", "next"), *[(None, "user", text) for text in "xyz"]],
+    }
+    rows = [(conv_id, *turn, "mine") for conv_id, turns in chats.items() for turn in turns]
+    table = spark.createDataFrame(rows[::-1], "conv_id long, turn int, role string, text string, count string")
+    parts = records(format_chats(gather_turns(table, turns_per_part=4)).orderBy("part"))
+    for conv_id, lengths in {1: [2], 2: [4, 4, 2], None: [4, 1]}.items():
+        own = [row for row in parts if row["conv_id"] == conv_id]
+        assert [(row["part"], len(row["turns"])) for row in own] == list(enumerate(lengths))
+        assert {row["n_parts"] for row in own} == {len(lengths)}
+        written = [f"<turn>{role or ''}\n{text or ''}</turn>\n" for _, role, text in chats[conv_id]]
+        assert "".join(row["text"] for row in own) == "".join(written)
+    assert gather_turns(table.limit(0)).isEmpty()
+
+
+def test_a_struct_may_hold_a_text_too_long_for_json(spark):
+    answer = F.repeat(F.col("id").cast("string"), 21_000_000)
+    record = F.struct(F.lit("Count").alias("prompt"), answer.alias("completion"))
+    (row,) = records(format_chats(spark.range(1, numPartitions=1).select(record.alias("record"))).select("loss_spans"))
+    assert row["loss_spans"] == [{"start": 40, "length": 21_000_000}]
+
+
 def test_a_caller_can_declare_a_layout(spark):
     layouts = {"ticket": (FixedTurn("system", "rules", optional=True), FixedTurn("user", "ticket.body"))}
     table = table_of(spark, [{"ticket": {"body": "Help"}, "rules": "Be brief"}])
