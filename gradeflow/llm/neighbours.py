@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -28,15 +28,20 @@ from gradeflow.operators.arrow import as_matrix
 
 SAMPLED_VECTORS_PER_LIST = 48
 CALIBRATION_QUERIES = 256
+# A task searches vectors with about this many components in all, and queries with at most as many: 32 MB each.
+TILE_COMPONENTS = 1 << 22
 
 _RATIOS = 1 + np.geomspace(1e-12, 1e7, 1024)
 
 
+def _usable_rows(vectors: DataFrame) -> DataFrame:
+    is_finite = F.forall("embedding", lambda value: F.abs(value) < math.inf)
+    return vectors.where(F.col("vec_id").isNotNull() & is_finite & F.exists("embedding", lambda value: value != 0))
+
+
 def usable_vectors(vectors: DataFrame) -> DataFrame:
     """One `vec_id` and `embedding` per id, the greatest, of the vectors that are finite throughout and not zero."""
-    is_finite = F.forall("embedding", lambda value: F.abs(value) < math.inf)
-    usable = vectors.where(F.col("vec_id").isNotNull() & is_finite & F.exists("embedding", lambda value: value != 0))
-    return usable.groupBy("vec_id").agg(F.max("embedding").alias("embedding"))
+    return _usable_rows(vectors).groupBy("vec_id").agg(F.max("embedding").alias("embedding"))
 
 
 def _with_width(vectors: DataFrame, width: int) -> DataFrame:
@@ -51,9 +56,10 @@ def _sample(vectors: DataFrame, total: int, size: int) -> pa.Table:
     return thinned.orderBy(F.xxhash64("vec_id"), "vec_id").limit(size).toArrow()
 
 
-def _count_per_list(rows: DataFrame, lists: Column, n_lists: int) -> np.ndarray:
-    counts = dict(rows.select(F.explode(lists)).groupBy("col").count().collect())
-    return np.array([counts.get(number, 0) for number in range(n_lists)])
+def _histogram(rows: DataFrame, numbers: Column, size: int) -> np.ndarray:
+    """How often each number below `size` is in the arrays `numbers`."""
+    counts = dict(rows.select(F.explode(numbers)).groupBy("col").count().collect())
+    return np.array([counts.get(number, 0) for number in range(size)])
 
 
 @dataclass(frozen=True)
@@ -84,13 +90,14 @@ class PostingIndex:
 
     def brute_force(self, queries: pa.Table, count: int) -> DataFrame:
         """The exact neighbours of a few queries, from one scan of all vectors."""
-        shared = Shared(self.entries.sparkSession, queries)
+        in_one_list = pa.array([[0]] * queries.num_rows)
+        shared = Shared(self.entries.sparkSession, queries.append_column("lists", in_one_list))
 
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 yield top_hits(shared.value, batch, count, TaskContext.get().partitionId())
 
-        vectors = self.entries.drop("lists")
+        vectors = self.entries.withColumn("lists", F.lit([0]))
         return merge_hits(vectors.mapInArrow(scan, HITS_SCHEMA), vectors.rdd.getNumPartitions(), count)
 
     def calibrate(self, queries: DataFrame, count: int, recall: float) -> Pruning:
@@ -114,25 +121,39 @@ class PostingIndex:
         return Pruning(float(ratio), recall_at(ratio))
 
     def search(
-        self, queries: DataFrame, count: int, ratio: float, *, max_list_size: int = 4096, max_queries: int = 2048
+        self,
+        queries: DataFrame,
+        count: int,
+        ratio: float,
+        *,
+        part_size: int | None = None,
+        max_queries: int | None = None,
     ) -> DataFrame:
         """The `count` best vectors of each query in the lists within `ratio`: `query_id`, `rank`, `vec_id`, `score`.
 
-        A list longer than `max_list_size` is dealt into even parts, and the queries that probe a list into
-        blocks of `max_queries`. A task holds one part and one block at a time, however skewed the data.
+        Consecutive lists, which lie near each other, form shards of about `part_size` entries. A query or vector
+        travels once to a shard, however many of its lists are there, and a query's hits leave it merged.
+        A longer shard is dealt into even parts, and the queries that probe it into blocks of `max_queries`.
+        A task holds one part and one block at a time, however skewed the data. Both sizes default to as
+        many vectors as have `TILE_COMPONENTS`, and neither changes the result.
         """
+        part_size, max_queries = (size or math.ceil(TILE_COMPONENTS / self.width) for size in (part_size, max_queries))
         probes = stored(self._with_probes(_with_width(usable_vectors(queries), self.width), count, ratio), "probes")
-        part_counts = -(-self.sizes // max_list_size)
-        block_counts = -(-_count_per_list(probes, F.col("lists"), len(self.sizes)) // max_queries)
+        _, shard_of_list = np.unique((np.cumsum(self.sizes) - self.sizes) // part_size, return_inverse=True)
+        shard_of = constant(shard_of_list.tolist(), "array<int>")
+        shards = F.array_distinct(F.transform("lists", lambda number: shard_of[number]))
+        part_counts = np.maximum(np.bincount(shard_of_list, self.sizes) / part_size, 1).round().astype(int)
+        block_counts = -(-_histogram(probes, shards, len(part_counts)) // max_queries)
         parts, blocks, first_slot = (
-            constant(per_list.tolist(), "array<int>")[F.col("list")]
-            for per_list in (part_counts, block_counts, np.cumsum(part_counts) - part_counts)
+            constant(per_shard.tolist(), "array<int>")[F.col("shard")]
+            for per_shard in (part_counts, block_counts, np.cumsum(part_counts) - part_counts)
         )
 
-        def tiles(rows: DataFrame, part: Column, block: Column):
-            listed = rows.select("vec_id", "embedding", F.explode("lists").alias("list"))
-            placed = listed.withColumn("part", part).withColumn("block", block)
-            tiled = placed.select((first_slot + F.col("part")).alias("slot"), "block", "vec_id", "embedding")
+        def tiles(rows: DataFrame, part: Column, block: Column) -> GroupedData:
+            own_lists = F.filter("lists", lambda number: shard_of[number] == F.col("shard"))
+            sharded = rows.withColumn("shard", F.explode(shards)).withColumn("lists", own_lists)
+            placed = sharded.withColumn("part", part).withColumn("block", block)
+            tiled = placed.select((first_slot + F.col("part")).alias("slot"), "block", "vec_id", "embedding", "lists")
             return tiled.groupBy("slot", "block")
 
         no_hits = to_arrow_schema(StructType.fromDDL(HITS_SCHEMA)).empty_table()
@@ -166,12 +187,12 @@ def build_index(
     There are as many lists as the square root of the number of vectors, up to `max_lists`. Only the
     centroids are fitted on a sample, of `SAMPLED_VECTORS_PER_LIST` vectors a list.
     """
-    usable = stored(usable_vectors(vectors), "vectors")
     squared_norm = F.aggregate("embedding", F.lit(0.0), lambda total, value: total + F.pow(value, 2))
-    total, width, max_norm = usable.agg(F.count("*"), F.max(F.size("embedding")), F.sqrt(F.max(squared_norm))).first()
+    extent = F.count_distinct("vec_id"), F.max(F.size("embedding")), F.sqrt(F.max(squared_norm))
+    total, width, max_norm = _usable_rows(vectors).agg(*extent).first()
     if not total:
         return None
-    padded = _with_width(usable, width)
+    padded = _with_width(usable_vectors(vectors), width)
     n_lists = min(math.isqrt(total), max_lists)
     sample = as_matrix(_sample(padded, total, n_lists * SAMPLED_VECTORS_PER_LIST)["embedding"])
     graph = CentroidGraph.fit(lift_vectors(sample, max_norm), n_lists)
@@ -183,7 +204,7 @@ def build_index(
         return pa.ListArray.from_arrays(np.append(0, np.cumsum(counts)).astype(np.int32), lists.astype(np.int32))
 
     entries = stored(padded.withColumn("lists", assign("embedding")), "posting-lists")
-    sizes, home_sizes = (_count_per_list(entries, lists, n_lists) for lists in (F.col("lists"), F.slice("lists", 1, 1)))
+    sizes, home_sizes = (_histogram(entries, lists, n_lists) for lists in (F.col("lists"), F.slice("lists", 1, 1)))
     return PostingIndex(entries, graph, sizes, home_sizes, max_replicas)
 
 

@@ -4,6 +4,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,44 +15,99 @@ HITS_SCHEMA = "query_id bigint, slot int, hits array<struct<negated_score: doubl
 # No group of a merge holds the hits of more slots than this.
 MERGE_FAN_IN = 1024
 
+_QUERIES_AT_ONCE, _VECTORS_AT_ONCE = 1024, 2048
+
 
 def _rank_within(groups: np.ndarray) -> np.ndarray:
     """For sorted group numbers, how many of the same group come before each."""
     return np.arange(len(groups)) - np.searchsorted(groups, groups)
 
 
-def _contenders(vectors: pa.Table | pa.RecordBatch, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ids and vectors of a block, each id once. Of equal vectors only the first few ids can ever be hits."""
-    ids, rows = np.unique(vectors["vec_id"].to_numpy(), return_index=True)
-    matrix = as_matrix(vectors["embedding"])[rows]
+def _contenders(ids: np.ndarray, matrix: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ids and vectors that can be hits at all. Of equal vectors, those are the first few ids."""
     _, copies = np.unique(matrix.view(f"V{matrix.strides[0]}").ravel(), return_inverse=True)
-    order = np.argsort(copies, kind="stable")
+    order = np.lexsort((ids, copies))
     kept = order[_rank_within(copies[order]) <= count]
     return ids[kept], matrix[kept]
 
 
+def _rows_by_list(block: pa.Table | pa.RecordBatch) -> dict[int, np.ndarray]:
+    """For each number in the column `lists`, the rows that have it."""
+    lists = pc.list_flatten(block["lists"]).to_numpy()
+    rows = np.repeat(np.arange(block.num_rows), pc.list_value_length(block["lists"]).to_numpy())
+    order = np.argsort(lists, kind="stable")
+    numbers, starts = np.unique(lists[order], return_index=True)
+    return dict(zip(numbers.tolist(), np.split(rows[order], starts[1:])))
+
+
+class _Leaders:
+    """The `count` best vectors so far of each query of a block. The last of them is a floor for further ones."""
+
+    def __init__(self, queries: pa.Table, count: int):
+        self._ids, self._matrix, self._count = queries["vec_id"].to_numpy(), as_matrix(queries["embedding"]), count
+        self._floors = np.full(len(self._ids), -np.inf)
+        self._hits = [(np.empty(0, np.int64), np.empty(0), np.empty(0, np.int64))]
+        self._unsorted = 0
+
+    def offer(self, query_rows: np.ndarray, ids: np.ndarray, matrix: np.ndarray) -> None:
+        """Score some of the queries against vectors.
+
+        A matrix product finds the contenders. Its last bits depend on the block, so they are scored again
+        component by component, which gives a pair the same score wherever it meets.
+        """
+        queries = self._matrix[query_rows]
+        rough = queries @ matrix.T
+        slack = 1e-12 * np.linalg.norm(queries, axis=1) * np.linalg.norm(matrix, axis=1).max()
+        least = self._floors[query_rows] - slack
+        # One more than is wanted, since a query may meet itself.
+        places = min(self._count + 1, len(ids))
+        is_crowded = np.count_nonzero(rough >= least[:, None], axis=1) > places
+        least[is_crowded] = np.partition(rough[is_crowded], -places, axis=1)[:, -places] - slack[is_crowded]
+        rows, columns = np.divmod(np.flatnonzero(rough >= least[:, None]), len(ids))
+        negated = np.zeros(len(rows))
+        for query_component, component in zip(queries.T, matrix.T):
+            negated -= query_component[rows] * component[columns]
+        self._hits.append((query_rows[rows], negated, ids[columns]))
+        self._unsorted += len(rows)
+        if self._unsorted > len(self._ids) * self._count:
+            self._keep_best()
+
+    def as_batch(self, slot: int) -> pa.RecordBatch:
+        """One row of `HITS_SCHEMA` per query."""
+        self._keep_best()
+        ((rows, negated, ids),) = self._hits
+        limits = np.searchsorted(rows, np.arange(len(self._ids) + 1)).astype(np.int32)
+        hits = pa.ListArray.from_arrays(limits, pa.StructArray.from_arrays([negated, ids], ["negated_score", "vec_id"]))
+        return pa.record_batch({"query_id": self._ids, "slot": np.full(len(self._ids), slot, np.int32), "hits": hits})
+
+    def _keep_best(self) -> None:
+        rows, negated, ids = map(np.concatenate, zip(*self._hits))
+        order = np.lexsort((ids, negated, rows))
+        is_wanted = ids[order] != self._ids[rows[order]]
+        is_wanted[1:] &= (np.diff(rows[order]) != 0) | (np.diff(ids[order]) != 0)
+        order = order[is_wanted]
+        ranks = _rank_within(rows[order])
+        best, last = order[ranks < self._count], order[ranks == self._count - 1]
+        self._floors[rows[last]] = -negated[last]
+        self._hits, self._unsorted = [(rows[best], negated[best], ids[best])], 0
+
+
 def top_hits(queries: pa.Table, vectors: pa.Table | pa.RecordBatch, count: int, slot: int) -> pa.RecordBatch:
-    """Each query's `count` best vectors other than itself, as rows of `HITS_SCHEMA`. Neither block may be empty.
+    """Each query's `count` best other vectors among those that share a list with it, as rows of `HITS_SCHEMA`.
 
-    A matrix product finds the contenders. Its last bits depend on the block, so they are scored again
-    component by component, which gives a pair the same score wherever it meets.
+    Both blocks have `vec_id`, `embedding` and `lists`, with each id once. Neither may be empty.
     """
-    query_ids, query_matrix = queries["vec_id"].to_numpy(), as_matrix(queries["embedding"])
-    ids, matrix = _contenders(vectors, count)
-    is_other = query_ids[:, None] != ids
-    rough = np.where(is_other, query_matrix @ matrix.T, -np.inf)
-    last = max(len(ids) - count, 0)
-    slack = 1e-12 * np.linalg.norm(query_matrix, axis=1) * np.linalg.norm(matrix, axis=1).max()
-    rows, columns = np.nonzero(is_other & (rough >= (np.partition(rough, last, axis=1)[:, last] - slack)[:, None]))
-    negated = np.zeros(len(rows))
-    for query_component, component in zip(query_matrix.T.copy(), matrix.T.copy()):
-        negated -= query_component[rows] * component[columns]
-    order = np.lexsort((ids[columns], negated, rows))
-    best = order[_rank_within(rows[order]) < count]
-    hits = pa.StructArray.from_arrays([negated[best], ids[columns[best]]], ["negated_score", "vec_id"])
-    limits = np.searchsorted(rows[best], np.arange(len(query_ids) + 1)).astype(np.int32)
-    slots = np.full(len(query_ids), slot, np.int32)
-    return pa.record_batch({"query_id": query_ids, "slot": slots, "hits": pa.ListArray.from_arrays(limits, hits)})
+    ids, matrix = vectors["vec_id"].to_numpy(), as_matrix(vectors["embedding"])
+    leaders, members = _Leaders(queries, count), _rows_by_list(vectors)
+    for number, query_rows in _rows_by_list(queries).items():
+        if number not in members:
+            continue
+        own_ids, own_matrix = _contenders(ids[members[number]], matrix[members[number]], count)
+        for start in range(0, len(own_ids), _VECTORS_AT_ONCE):
+            some = slice(start, start + _VECTORS_AT_ONCE)
+            for first in range(0, len(query_rows), _QUERIES_AT_ONCE):
+                leaders.offer(query_rows[first : first + _QUERIES_AT_ONCE], own_ids[some], own_matrix[some])
+    return leaders.as_batch(slot)
 
 
 def merge_hits(hits: DataFrame, slots: int, count: int, repeats: int = 1) -> DataFrame:

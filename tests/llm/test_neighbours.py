@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from gradeflow.llm import top_products
@@ -44,10 +45,34 @@ def test_a_hot_vector_is_searched_in_small_tiles_without_loss(spark, monkeypatch
     vectors = table_of(spark, matrix)
     index = build_index(vectors)
     assert index.home_sizes.sum() == 300 < index.sizes.sum()
-    found = index.search(vectors.where("vec_id % 10 = 0"), 5, math.inf, max_list_size=16, max_queries=12)
+    found = index.search(vectors.where("vec_id % 10 = 0"), 5, math.inf, part_size=16, max_queries=12)
     assert sorted(found.collect()) == [row for query in range(0, 300, 10) for row in brute_force(matrix, query, 5)]
 
 
+def test_the_sizes_of_shards_and_blocks_do_not_change_a_pruned_search(spark):
+    matrix = clustered(600)
+    vectors = table_of(spark, matrix)
+    index, queries = build_index(vectors), vectors.where("vec_id % 10 = 0")
+    whole = sorted(index.search(queries, 20, 1.0).collect())
+    assert whole != [row for query in range(0, 600, 10) for row in brute_force(matrix, query, 20)]
+    assert len(whole) == 60 * 20
+    assert sorted(index.search(queries, 20, 1.0, part_size=150, max_queries=7).collect()) == whole
+
+
+def test_a_tile_scores_the_vectors_that_share_a_list_with_the_query(monkeypatch):
+    monkeypatch.setattr(top_products, "_QUERIES_AT_ONCE", 5)
+    monkeypatch.setattr(top_products, "_VECTORS_AT_ONCE", 17)
+    rng = np.random.default_rng(0)
+    # Small whole numbers give many equal vectors and tied scores.
+    matrix = rng.integers(-1, 2, (400, 3)).astype(np.float32)
+    lists = [rng.choice(8, rng.integers(1, 4), replace=False).tolist() for _ in matrix]
+    block = pa.table({"vec_id": range(400), "embedding": matrix.tolist(), "lists": lists})
+    found = top_products.top_hits(block[:40], block.take(rng.permutation(400)), 6, 0)
+    for query, hits in enumerate(found["hits"].to_pylist()):
+        ranked = [row[2] for row in brute_force(matrix, query, 400) if set(lists[row[2]]) & set(lists[query])]
+        assert [hit["vec_id"] for hit in hits] == ranked[:6]
+
+
 def test_lists_are_balanced_and_the_graph_finds_the_lists_within_the_ratio():
     matrix = clustered(6000).astype(float)
     points = lift_vectors(matrix, np.linalg.norm(matrix, axis=1).max())
