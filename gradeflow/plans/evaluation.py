@@ -1,6 +1,8 @@
 """Jobs that test the saved ordinal heads on dataset A's held-out split and on dataset B.
 
 The heads come from the input folder, or from `models_dir`, such as the output folder of a training job.
+Some training jobs split A a little differently. So with such a folder, a job also writes `training_overlap`:
+how many labels of A it scored, and how many of those the head was trained on.
 """
 
 from collections.abc import Sequence
@@ -15,18 +17,35 @@ from gradeflow.operators.heads import attach_vectors, score_with_models
 from gradeflow.operators.joins import probably_in
 from gradeflow.operators.labels import B_SPLITS
 from gradeflow.operators.outputs import SLICE_KEY
-from gradeflow.operators.sampling import VAL, stratified_split
+from gradeflow.operators.sampling import TRAIN, VAL, stratified_split
 from gradeflow.plans.inputs import accepted, read_labels_a, read_labels_b, reject_where, screen, set_aside
 from gradeflow.sources.models import read_ordinal_models
 from gradeflow.sources.output import OutputFolder
 from gradeflow.sources.tables import read_table
-from gradeflow.storage import materialize
+from gradeflow.storage import SmallFiles, join_path, materialize
 
 _LABEL_COLUMNS = ("dataset", "split", "row_no", "id_code", "diagnosis")
 
 
+def _report_training_overlap(scored: DataFrame, models_dir: str, output: OutputFolder) -> None:
+    path = join_path(models_dir, "predictions")
+    if not SmallFiles(output.spark).exists(path):
+        return
+    in_training = output.spark.read.schema("row_no bigint, split string").parquet(path)
+    trained_on = in_training.where(F.col("split") == TRAIN)
+    held_out = scored.where(F.col("split") == VAL).select("row_no").join(trained_on, "row_no", "left")
+    counts = F.count("*").alias("n_held_out"), F.count("split").alias("n_trained_on")
+    output.save("training_overlap", held_out.agg(*counts))
+
+
 def _score_test_sets(
-    data_dir: str, output: OutputFolder, models: DataFrame, b_splits: Sequence[str], seed: int, feature_width: int
+    data_dir: str,
+    output: OutputFolder,
+    models: DataFrame,
+    models_dir: str | None,
+    b_splits: Sequence[str],
+    seed: int,
+    feature_width: int,
 ) -> DataFrame:
     """Write `predictions` and `unscored_labels`, and return the confusion cells per model, dataset and split.
 
@@ -48,6 +67,8 @@ def _score_test_sets(
         "dataset",
         unscored_labels=set_aside(screened_a).unionByName(set_aside(screened_b)).unionByName(set_aside(matched)),
     )
+    if models_dir:
+        _report_training_overlap(accepted(matched), models_dir, output)
     return materialize(confusion.count_cells(predictions, [*SLICE_KEY, "split"]))
 
 
@@ -72,7 +93,7 @@ def evaluate_cross_domain(
     """
     output = OutputFolder(spark, output_dir, "evaluate_cross_domain")
     models = read_ordinal_models(spark, models_dir or data_dir, feature_width)
-    cells = _score_test_sets(data_dir, output, models, ["test"], seed, feature_width)
+    cells = _score_test_sets(data_dir, output, models, models_dir, ["test"], seed, feature_width)
     comparison = output.save(
         "comparison",
         confusion.compare_grades(_for_every_model(cells, models)),
@@ -100,7 +121,7 @@ def evaluate_full_external(
     """
     output = OutputFolder(spark, output_dir, "evaluate_full_external")
     models = read_ordinal_models(spark, models_dir or data_dir, feature_width)
-    by_split = _score_test_sets(data_dir, output, models, B_SPLITS, seed, feature_width)
+    by_split = _score_test_sets(data_dir, output, models, models_dir, B_SPLITS, seed, feature_width)
     cells = confusion.count_cells(by_split, SLICE_KEY, "n")
     split_sizes = [sum_where(F.col("split") == split, F.col("n")).alias(f"n_b_{split}") for split in B_SPLITS]
     return output.save(
