@@ -137,6 +137,7 @@ def drop_lines(docs: DataFrame, lines: DataFrame, shared: DataFrame) -> DataFram
     """The documents without the `shared` lines that others keep. `lines` are their `hash_lines`.
 
     The numbers of the lines to drop are found on hashes alone, so each text is shuffled once and whole.
+    A task holds only those numbers, and the texts stream past them unsorted.
     """
     drops = (
         lookup(lines, shared, ["line_hash"], spread_by=["doc_id", "line_no"])
@@ -155,7 +156,7 @@ def drop_lines(docs: DataFrame, lines: DataFrame, shared: DataFrame) -> DataFram
         )
 
     keyed = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.struct("*").alias("row"))
-    joined = keyed.join(drops, ["doc_id", "text_hash"], "left")
+    joined = keyed.join(drops.hint("shuffle_hash"), ["doc_id", "text_hash"], "left")
     return unpack(joined.select("row", bind(_lines(F.col("row.text")), rewrite).alias("result")))
 
 
