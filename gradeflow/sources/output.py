@@ -1,8 +1,9 @@
 """The folder in which a job keeps its tables and reports."""
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from datetime import UTC, datetime
 from typing import Any
 
 import pyarrow as pa
@@ -16,6 +17,8 @@ from gradeflow.storage import SmallFiles, join_path, shared_folder
 
 # The folder with a note for each table that was saved.
 _CLAIMS = "_saved"
+# The folder that keeps the earlier versions of each table, named by the time at which they were replaced.
+_VERSIONS = "_versions"
 
 
 def small_table(spark: SparkSession, records: Sequence[dict], schema: str) -> DataFrame:
@@ -27,8 +30,9 @@ def small_table(spark: SparkSession, records: Sequence[dict], schema: str) -> Da
 class OutputFolder:
     """Named tables below one folder.
 
-    Saving a table again replaces it. Anything in the folder that was not saved this way is never
-    replaced, so pointing a job at a folder of valuable data cannot destroy it.
+    Saving a table again replaces it once the new one is complete, and keeps the earlier one in `_versions`.
+    Anything in the folder that was not saved this way is never replaced. So neither a failed rerun nor
+    pointing a job at a folder of valuable data can destroy a table.
 
     Without a `path`, the job gets a new folder of its own in the session's shared folder.
     """
@@ -73,7 +77,8 @@ class OutputFolder:
 
     def save_csv(self, name: str, report: DataFrame, order_by: Sequence[str]) -> None:
         """Write a report as sorted CSV with a header. A small report ends up in a single file."""
-        report.orderBy(*order_by).write.csv(self.claim(name), mode="overwrite", header=True)
+        self.claim(name)
+        self._publish(name, report.orderBy(*order_by).write.option("header", True).csv)
 
     def save_json(self, name: str, value: Any) -> None:
         """Write a small JSON file."""
@@ -88,4 +93,17 @@ class OutputFolder:
         return self.path(name)
 
     def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str]) -> None:
-        rows.write.parquet(self.path(name), mode="overwrite", partitionBy=list(partition_by))
+        self._publish(name, rows.write.partitionBy(*partition_by).parquet)
+
+    def _publish(self, name: str, write_to: Callable[[str], None]) -> None:
+        """Write a table. Spark's overwrite mode would delete the earlier one before computing a single row."""
+        path = self.path(name)
+        if not self._files.exists(path):
+            write_to(path)
+            return
+        version = self.path(_VERSIONS, name, f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex}")
+        draft = f"{version}.draft"
+        write_to(draft)
+        self._files.rename(path, version)
+        self._files.rename(draft, path)
+        self.spark.catalog.refreshByPath(path)

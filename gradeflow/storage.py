@@ -113,9 +113,13 @@ class SmallFiles:
         folder, _, name = path.rpartition("/")
         draft = join_path(folder, f".{name}.{uuid.uuid4().hex}")
         self.write_json(draft, value)
-        file_system, location = self._locate(path)
-        if not file_system.rename(self._path_class(draft), location):
-            raise OSError(f"could not publish {path}; is another job writing to the same folder?")
+        self.rename(draft, path)
+
+    def rename(self, path: str, new_path: str) -> None:
+        """Give a file or folder a path that is still free."""
+        file_system, location = self._locate(new_path)
+        if not file_system.rename(self._path_class(path), location):
+            raise OSError(f"could not publish {new_path}; is another job writing to the same folder?")
 
 
 class Journal:
