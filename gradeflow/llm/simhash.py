@@ -150,7 +150,12 @@ def group_near_duplicates(docs: DataFrame, *, shingle_words: int = 3, max_distan
 
 
 def drop_near_duplicates(docs: DataFrame, *, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
-    """One row of each group of `group_near_duplicates`, one with the smallest doc_id, with all its columns."""
+    """The row with the smallest doc_id of each group of `group_near_duplicates`, with all its columns.
+
+    Of several rows with that doc_id, one with the greatest text stays, in whatever order they come; a null
+    text is the smallest. Rows without a doc_id go.
+    """
     groups = group_near_duplicates(docs, shingle_words=shingle_words, max_distance=max_distance)
     keepers = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    return docs.join(keepers, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    kept = docs.select("doc_id", F.struct("*").alias("row")).join(keepers, "doc_id", "left_semi")
+    return kept.groupBy("doc_id").agg(F.max_by("row", F.struct("row.text")).alias("row")).select("row.*")

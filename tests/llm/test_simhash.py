@@ -73,5 +73,13 @@ def test_one_row_of_each_group_stays(spark):
     assert sorted(map(tuple, kept.collect())) == [(1, "other", "mine"), (3, "a B  c\td", "mine"), (8, None, "mine")]
 
 
+@pytest.mark.parametrize("step", [1, -1])
+def test_the_row_that_stays_for_a_repeated_id_does_not_depend_on_the_order(spark, step):
+    pairs = [(1, "apple"), (1, None), (1, "zebra"), (1, "mango")][::step]
+    docs = documents(spark, pairs, **{"row": ["mine"] * 4, "a.b": [7] * 4}).select("text", "doc_id", "row", "`a.b`")
+    kept = simhash.drop_near_duplicates(docs)
+    assert kept.columns == docs.columns and kept.collect() == [("zebra", 1, "mine", 7)]
+
+
 def test_no_rows(spark):
     assert simhash.group_near_duplicates(documents(spark, {})).isEmpty()
