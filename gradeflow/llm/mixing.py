@@ -3,35 +3,31 @@
 Tokens are summed per cell, a cell being one source, language and topic, say. Every value of every column
 has a factor, and a cell's weight is the product of its factors. Column by column, the factors are scaled
 until the expected sample meets all targets. The weight, at most 1, is then a document's probability.
-All of it is DataFrame code; only one total per target is ever collected.
+Quotas and factors are tables that are joined to the cells, so a column may have any number of values.
 """
 
 import math
 import warnings
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradeflow.functions.draws import Draws
-from gradeflow.llm.columns import bind, constant, or_empty, with_fields
+from gradeflow.llm.columns import bind, or_empty, unpack, with_fields
 from gradeflow.llm.tables import spread_small, stored
-from gradeflow.storage import materialize
+from gradeflow.operators.joins import fetch_if_small, lookup
+from gradeflow.sources.output import small_table
 
 _CELLS_PER_TASK = 1_000_000
 
 
 @dataclass(frozen=True)
 class Smoothed:
-    """Targets in proportion to each value's tokens to the power `exponent`: 1 keeps the mix, 0 evens it out.
-
-    The `max_values` largest values get a target each. All smaller ones share one, and keep their mix.
-    """
+    """Targets in proportion to each value's tokens to the power `exponent`: 1 keeps the mix, 0 evens it out."""
 
     exponent: float
-    max_values: int = 1000
 
 
 # Weights by value, in any unit, or a rule that derives them. Values that weights do not name get none.
@@ -52,94 +48,111 @@ def describe_documents(docs: DataFrame, topics: int = 8) -> DataFrame:
     return with_fields(spread_small(docs), bind(F.array_remove(F.split(or_empty("text"), r"\s"), ""), describe))
 
 
-@dataclass
-class _Margin:
-    """The `values` of one column that have targets of their own. Code 0 stands for all others."""
+class _Summary:
+    """A table with one row per `key`, computed once. It is broadcast if it proves small, and else stored."""
+
+    def __init__(self, rows: DataFrame, *key: str):
+        fetched = fetch_if_small(rows)
+        self._key, self._is_small = list(key), fetched is not None
+        self.rows = fetched if self._is_small else stored(rows, "mixing-summary")
 
-    column: str
-    values: list[str]
-    factors: list[float]
+    def attach(self, rows: DataFrame, name: str, spread_by: Sequence[str]) -> DataFrame:
+        """The rows, each with its row of this table as the struct `name`; null if there is none."""
+        table = self.rows.select(*self._key, F.struct(*self.rows.drop(*self._key).columns).alias(name))
+        if self._is_small:
+            return rows.join(F.broadcast(table), self._key, "left")
+        return lookup(rows, table, self._key, "left", spread_by=spread_by)
 
-    def code(self, value: Column) -> Column:
-        return F.array_position(constant(self.values, "array<string>"), value).cast("int")
+
+# By column, the `quota` of tokens and the `factor` of each of its values.
+_Margins = dict[str, _Summary]
 
 
 def _value_of(column: str) -> Column:
     return or_empty(F.col(column).cast("string"))
 
 
-def _weight(margins: Sequence[_Margin], codes: Sequence[Column]) -> Column:
-    return math.prod(constant(margin.factors, "array<double>")[code] for margin, code in zip(margins, codes))
+def _with_margins(cells: DataFrame, margins: _Margins) -> DataFrame:
+    for column, margin in margins.items():
+        cells = margin.attach(cells, f"of_{column}", list(margins))
+    return cells
+
+
+def _weight(margins: _Margins) -> Column:
+    return math.prod(F.col(f"of_{column}.factor") for column in margins)
 
 
-def _margin(cells: DataFrame, column: str, target: Target) -> _Margin:
+def _wanted_cells(cells: DataFrame, column: str, target: Target) -> DataFrame:
+    """The cells that a target admits. Given weights are added as `share_of_` the column."""
     if isinstance(target, Smoothed):
-        totals = cells.groupBy(column).agg(F.sum("tokens").alias("tokens"))
-        values = [row[0] for row in totals.orderBy(F.desc("tokens"), column).limit(target.max_values).collect()]
-        return _Margin(column, values, [1.0] * (len(values) + 1))
+        return cells
     if not all(0 <= weight < math.inf for weight in target.values()):
         raise ValueError("target weights must be finite and not negative")
-    return _Margin(column, list(target), [0.0, *(float(weight > 0) for weight in target.values())])
+    records = [{"value": str(value), "share": float(weight)} for value, weight in target.items() if weight]
+    shares = small_table(cells.sparkSession, records, "value string, share double")
+    return cells.join(F.broadcast(shares.toDF(column, f"share_of_{column}")), column)
 
 
-class _Expected(NamedTuple):
-    """The `tokens` that a value would have in the sample, and how many are from cells that could give more."""
-
-    tokens: float = 0.0
-    from_open_cells: float = 0.0
-
-    def scale_to(self, quota: float) -> float:
-        """The multiple of the value's factor that meets the quota. Cells that are kept whole cannot add to it."""
-        if quota < self.tokens:
-            return quota / self.tokens
-        return 1 + (quota - self.tokens) / self.from_open_cells if self.from_open_cells else 1.0
+def _allot(cells: DataFrame, column: str, target: Target, budget: float) -> _Summary:
+    """The budget divided by the target's weights. What a value cannot supply goes to the others."""
+    supply, share = F.col("supply"), F.col("share")
+    weight = F.sum("tokens") ** target.exponent if isinstance(target, Smoothed) else F.max(f"share_of_{column}")
+    values = cells.groupBy(column).agg(F.sum("tokens").alias("supply"), weight.alias("share"))
+    # The tokens per unit of weight rise until no further value runs out.
+    level, n_exhausted = 0.0, None
+    while True:
+        is_exhausted = supply <= share * level
+        sums = F.sum(F.when(is_exhausted, supply).otherwise(0)), F.sum(F.when(~is_exhausted, share))
+        count, supplied, unserved = values.agg(F.count_if(is_exhausted), *sums).first()
+        if count == n_exhausted or not unserved:
+            break
+        level, n_exhausted = max(level, (budget - supplied) / unserved), count
+    quota = F.least(supply, share * level)
+    return _Summary(values.select(column, quota.alias("quota"), F.lit(1.0).alias("factor")), column)
 
 
-def _expected(cells: DataFrame, margins: Sequence[_Margin], margin: _Margin) -> list[_Expected]:
-    """What each code of one margin would have in the sample, with the factors as they are."""
-    weight, tokens = _weight(margins, [F.col(other.column) for other in margins]), F.col("tokens")
-    sums = F.sum(tokens * F.least(weight, F.lit(1.0))), F.sum(F.when(weight < 1, tokens * weight).otherwise(0.0))
-    totals = {code: _Expected(*own) for code, *own in cells.groupBy(margin.column).agg(*sums).collect()}
-    return [totals.get(code, _Expected()) for code in range(len(margin.factors))]
+def _expected(cells: DataFrame, margins: _Margins, column: str) -> DataFrame:
+    """Per value, the tokens `expected` in the sample, those `from_open_cells`, and the relative `miss` of its quota."""
+    weight, tokens = _weight(margins), F.col("tokens")
+    totals = _with_margins(cells, margins).groupBy(column).agg(
+        *(F.first(f"of_{column}.{name}").alias(name) for name in ("quota", "factor")),
+        F.sum(tokens * F.least(weight, F.lit(1.0))).alias("expected"),
+        F.sum(F.when(weight < 1, tokens * weight)).alias("from_open_cells"),
+    )
+    return totals.withColumn("miss", F.zeroifnull(F.abs(F.try_divide("quota", "expected") - 1)))
 
 
-def _allot(budget: float, target: Target, supply: Sequence[float]) -> list[float]:
-    """The budget divided by the target's weights. What a value cannot supply goes to the others."""
-    weights = [tokens**target.exponent for tokens in supply] if isinstance(target, Smoothed) else [0, *target.values()]
-    wanted = [code for code, weight in enumerate(weights) if weight]
-    quotas, unserved = [0.0] * len(supply), sum(weights)
-    for code in sorted(wanted, key=lambda code: supply[code] / weights[code]):
-        quotas[code] = min(supply[code], budget * weights[code] / max(unserved, weights[code]))
-        budget, unserved = budget - quotas[code], unserved - weights[code]
-    return quotas
+def _fit(cells: DataFrame, margins: _Margins, column: str) -> _Summary:
+    """One margin with its factors scaled to meet the quotas. Cells that are kept whole cannot add to them."""
+    quota, expected = F.col("quota"), F.col("expected")
+    raised = 1 + F.zeroifnull(F.try_divide(quota - expected, "from_open_cells"))
+    factor = F.col("factor") * F.when(quota < expected, quota / expected).otherwise(raised)
+    fitted = _expected(cells, margins, column).select(column, "quota", "miss", factor.alias("factor"))
+    return _Summary(fitted, column)
 
 
 def _rake(
     cells: DataFrame, targets: Mapping[str, Target], keep_share: float, tolerance: float, max_sweeps: int
-) -> list[_Margin]:
-    margins = [_margin(cells, column, target) for column, target in targets.items()]
-    codes = [margin.code(F.col(margin.column)).alias(margin.column) for margin in margins]
+) -> DataFrame:
+    """The `weight` of every cell that the targets admit."""
     count, total = cells.agg(F.count("*"), F.zeroifnull(F.sum("tokens"))).first()
-    coded = cells.groupBy(*codes).agg(F.sum("tokens").alias("tokens"))
-    tasks = count // _CELLS_PER_TASK + 1
-    coded = materialize(coded.coalesce(tasks)).coalesce(tasks)
+    cells = cells.coalesce(count // _CELLS_PER_TASK + 1)
+    for column, target in targets.items():
+        cells = _wanted_cells(cells, column, target)
+    budget = min(keep_share * total, cells.agg(F.zeroifnull(F.sum("tokens"))).first()[0])
+    margins = {column: _allot(cells, column, target, budget) for column, target in targets.items()}
 
-    supplies = [[own.tokens for own in _expected(coded, margins, margin)] for margin in margins]
-    budget = min(keep_share * total, sum(supplies[0]))
-    quotas = [_allot(budget, target, supply) for target, supply in zip(targets.values(), supplies)]
+    worst_miss = F.array_max(F.array(*(f"of_{column}.miss" for column in margins)))
     error = math.inf
     for _ in range(max_sweeps):
-        error, last_error = 0.0, error
-        for margin, wanted in reversed(list(zip(margins, quotas))):
-            for code, (quota, expected) in enumerate(zip(wanted, _expected(coded, margins, margin))):
-                margin.factors[code] *= expected.scale_to(quota)
-                error = max(error, abs(quota / expected.tokens - 1) if expected.tokens else 0.0)
-        if error <= tolerance:
-            return margins
-        if math.isclose(error, last_error, rel_tol=0.01):
+        for column in reversed(list(margins)):
+            margins[column] = _fit(cells, margins, column)
+        last_error, (error,) = error, _with_margins(cells, margins).agg(F.zeroifnull(F.max(worst_miss))).first()
+        if error <= tolerance or math.isclose(error, last_error, rel_tol=0.01):
             break
-    warnings.warn(f"a target is still missed by {error:.1%}; the targets may contradict each other", stacklevel=3)
-    return margins
+    if error > tolerance:
+        warnings.warn(f"a target is still missed by {error:.1%}; the targets may contradict each other", stacklevel=3)
+    return _with_margins(cells, margins).select(*margins, _weight(margins).alias("weight"))
 
 
 def mix_documents(
@@ -168,9 +181,11 @@ def mix_documents(
     tokens = F.greatest("n_tokens", F.lit(0)).cast("long")
     rows = docs.select(*(value.alias(name) for name, value in values.items()), tokens.alias("tokens"))
     cells = stored(rows.groupBy(*values).agg(F.sum("tokens").alias("tokens")), "cells")
-    margins = _rake(cells, dict(zip(values, targets.values())), keep_share, tolerance, max_sweeps)
+    weights = _rake(cells, dict(zip(values, targets.values())), keep_share, tolerance, max_sweeps)
 
-    weight = _weight(margins, [margin.code(value) for margin, value in zip(margins, values.values())])
+    keyed = docs.select(F.struct("*").alias("row"), *(value.alias(name) for name, value in values.items()))
+    weighted = _Summary(weights, *values).attach(keyed, "cell", ["row.doc_id", "row.n_tokens"])
+    result = F.struct(F.zeroifnull("cell.weight").alias("weight"))
     probability = F.least("weight", F.lit(1.0))
     selected = Draws(seed, "doc_id").uniform("mix") < probability
-    return docs.withColumn("weight", weight).withColumns({"probability": probability, "selected": selected})
+    return unpack(weighted.withColumn("result", result)).withColumns({"probability": probability, "selected": selected})

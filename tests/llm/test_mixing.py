@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gradeflow.llm.mixing import Smoothed, describe_documents, mix_documents
+from gradeflow.operators import joins
 from tests.compare import keyed
 from tests.llm.corpus import ODD_TEXTS, documents, runs_python
 
@@ -50,10 +51,28 @@ def test_a_scarce_source_is_kept_whole_and_an_unnamed_one_left_out(corpus):
     assert (mixed["n_tokens"] * mixed["probability"]).sum() == pytest.approx(mixed["n_tokens"].sum() / 2)
 
 
-def test_small_values_share_one_smoothed_target_and_draws_repeat(corpus):
-    targets = {"source": Smoothed(0, max_values=1)}
+@pytest.mark.parametrize("broadcast_rows", [joins.BROADCAST_ROWS, 100], ids=["broadcast", "salted"])
+def test_thousands_of_sources_equal_classic_raking(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", broadcast_rows)
+    rng = np.random.default_rng(1)
+    source = ["hot"] * 5000 + [f"site {number % 2500}" for number in range(10_000)]
+    columns = {"source": source, "lang": rng.choice(["en", "de"], 15_000, p=[0.7, 0.3])}
+    docs = pd.DataFrame({**columns, "n_tokens": rng.integers(20, 99, 15_000)}).reset_index(names="doc_id")
+    targets = {"source": Smoothed(0.5), "lang": Smoothed(0.7)}
+    mixed = mix_documents(spark.createDataFrame(docs), targets, keep_share=0.1).toPandas()
+    weights = pd.Series(1.0, mixed.index)
+    for column, target in list(targets.items()) * 20:
+        smoothed = mixed.groupby(column)["n_tokens"].sum() ** target.exponent
+        quota = mixed[column].map(smoothed / smoothed.sum()) * 0.1 * mixed["n_tokens"].sum()
+        weights *= quota / (weights * mixed["n_tokens"]).groupby(mixed[column]).transform("sum")
+    assert sorted(mixed["doc_id"]) == list(docs["doc_id"])
+    assert np.allclose(mixed["probability"], weights, rtol=1e-3)
+
+
+def test_every_value_has_its_own_smoothed_target_and_draws_repeat(corpus):
+    targets = {"source": Smoothed(0)}
     mixed = mix_documents(corpus, targets, keep_share=0.3).toPandas()
-    assert shares(mixed, "source", "probability")["web"] == pytest.approx(0.5)
+    assert shares(mixed, "source", "probability") == pytest.approx(dict.fromkeys(["web", "books", "code"], 1 / 3))
     again = mix_documents(corpus.orderBy(F.desc("doc_id")), targets, keep_share=0.3).where("selected")
     assert set(keyed(again, "doc_id")) == set(mixed["doc_id"][mixed["selected"]])
 
