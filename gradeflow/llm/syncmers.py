@@ -104,9 +104,10 @@ def shared_passages(docs: DataFrame, pairs: DataFrame, scheme: Syncmers = Syncme
     """Where the two documents of each pair (`left_id`, `right_id`) hold the same passage.
 
     Equal anchors at the same shift that touch or overlap form a passage: `left_start`, `right_start` and
-    `length`, in symbols. The nth occurrence of an anchor is matched to the nth only, so repetitive texts
-    cost no more than others. A repeated pair counts once, and of rows with the same doc_id the greatest
-    text counts. Pairs with a null or unknown id give nothing. Other columns are ignored.
+    `length`, in symbols. A passage is reported at all its places, unless it lies within a longer passage in
+    both documents. Only the ends of runs of equal anchors are paired, so the cost grows with the number of
+    runs and not with their length. A repeated pair counts once, and of rows with the same doc_id the
+    greatest text counts. Pairs with a null or unknown id give nothing. Other columns are ignored.
     """
     pair = ["left_id", "right_id"]
     pairs = pairs.select(*pair).distinct()
@@ -114,16 +115,30 @@ def shared_passages(docs: DataFrame, pairs: DataFrame, scheme: Syncmers = Syncme
     texts = docs.join(wanted, "doc_id", "left_semi").groupBy("doc_id").agg(F.max("text").alias("text"))
 
     def anchors_of(side: str) -> DataFrame:
+        """The places of each anchor, by the neighbour before it (`is_start`) and by the one after it."""
         with_text = lookup(pairs, texts.toDF(f"{side}_id", "text"), [f"{side}_id"], spread_by=pair)
-        occurrence = F.row_number().over(Window.partitionBy(*pair, "hash").orderBy("position"))
         anchors = with_text.select(*pair, F.inline(scheme.anchors(F.col("text"))))
-        return anchors.select(*pair, "hash", occurrence.alias("occurrence"), F.col("position").alias(side))
+        anchor, in_order = F.struct("position", "hash"), Window.partitionBy(*pair).orderBy("position")
+        beside = F.when(F.col("is_start"), F.col("before")).otherwise(F.col("after"))
+        step = F.struct(beside["hash"].alias("hash"), (beside["position"] - F.col("position")).alias("distance"))
+        return (
+            anchors.withColumns({"before": F.lag(anchor).over(in_order), "after": F.lead(anchor).over(in_order)})
+            .withColumn("is_start", F.explode(F.lit([True, False])))
+            .groupBy(*pair, "hash", "is_start", F.when(beside.isNotNull(), step).alias(f"{side}_neighbour"))
+            .agg(F.collect_list("position").alias(side))
+        )
 
-    matches = anchors_of("left").join(anchors_of("right"), [*pair, "hash", "occurrence"])
-    diagonal = Window.partitionBy(*pair, "shift").orderBy("left")
-    return (
-        matches.withColumn("shift", F.col("right") - F.col("left"))
-        .withColumn("after_gap", F.col("left") - F.lag("left").over(diagonal) > scheme.k)
+    run_ends = (
+        anchors_of("left")
+        .join(anchors_of("right"), [*pair, "hash", "is_start"])
+        .where(F.coalesce(F.col("left_neighbour") != F.col("right_neighbour"), F.lit(True)))
+        .withColumn("left", F.explode("left"))
+        .withColumn("right", F.explode("right"))
+    )
+    diagonal = Window.partitionBy(*pair, "shift").orderBy("left", F.desc("is_start"))
+    passages = (
+        run_ends.withColumn("shift", F.col("right") - F.col("left"))
+        .withColumn("after_gap", F.col("is_start") & (F.col("left") - F.lag("left").over(diagonal) > scheme.k))
         .withColumn("passage", F.count_if("after_gap").over(diagonal))
         .groupBy(*pair, "shift", "passage")
         .agg(
@@ -133,3 +148,11 @@ def shared_passages(docs: DataFrame, pairs: DataFrame, scheme: Syncmers = Syncme
         )
         .drop("shift", "passage")
     )
+    is_nested = _lies_within_longer(pair, "left_start") & _lies_within_longer(pair, "right_start")
+    return passages.withColumn("is_nested", is_nested).where(~F.col("is_nested")).drop("is_nested")
+
+
+def _lies_within_longer(pair: list[str], start: str) -> Column:
+    end, in_order = F.col(start) + F.col("length"), Window.partitionBy(*pair).orderBy(start)
+    before, so_far = (F.max(end).over(in_order.rangeBetween(Window.unboundedPreceding, last)) for last in (-1, 0))
+    return (F.zeroifnull(before) >= end) | (so_far > end)

@@ -1,5 +1,7 @@
 """Closed syncmers against a plain version, and what they are for."""
 
+import itertools
+import random
 import struct
 
 import pytest
@@ -76,3 +78,37 @@ def test_a_moved_passage_is_located(spark):
     moved, repetitive = shared_passages(documents(spark, texts), pairs).orderBy("left_id").collect()
     assert moved.right_start - moved.left_start == 170 and 30 <= moved.left_start <= 32 and 76 <= moved.length <= 80
     assert tuple(repetitive) == (3, 4, 0, 0, 500)
+
+
+def test_a_passage_is_found_whole_at_each_of_its_places(spark):
+    passage = prose(9, 80)
+    texts = {1: passage, 2: f"{passage} {prose(2, 100)} {passage}", 3: f"{prose(9, 40)} {prose(3, 100)} {passage}"}
+    pairs = spark.createDataFrame([(1, 2), (2, 1), (1, 3)], "left_id long, right_id long")
+    found = shared_passages(documents(spark, texts), pairs).where("length >= 76").collect()
+    shifts = sorted((row.left_id, row.right_id, row.right_start - row.left_start) for row in found)
+    assert shifts == [(1, 2, 0), (1, 2, 180), (1, 3, 140), (2, 1, -180), (2, 1, 0)]
+
+
+def passages_of_all_pairs(left: str, right: str, k: int = 5, s: int = 2) -> list[list[int]]:
+    anchors = itertools.product(*(brute_force(text.encode().split(), k, s) for text in (left, right)))
+    found = []
+    for shift, start in sorted((b - a, a) for (a, code), (b, other) in anchors if code == other):
+        if found and found[-1][1] - found[-1][0] == shift and start <= found[-1][0] + found[-1][2]:
+            found[-1][2] = start + k - found[-1][0]
+        else:
+            found.append([start, start + shift, k])
+
+    def is_nested(own: list[int], side: int) -> bool:
+        return any(other[2] > own[2] and 0 <= own[side] - other[side] <= other[2] - own[2] for other in found)
+
+    return [own for own in found if not (is_nested(own, 0) and is_nested(own, 1))]
+
+
+def test_passages_of_repetitive_texts_equal_those_of_all_pairs_of_anchors(spark):
+    rng = random.Random(0)
+    phrases = ["x", "x y", "x x x x x x", prose(1, 7), prose(2, 12)]
+    texts = {doc_id: " ".join(rng.choices(phrases, k=25)) for doc_id in range(6)}
+    pairs = list(itertools.product(texts, repeat=2))
+    found = shared_passages(documents(spark, texts), spark.createDataFrame(pairs, "left_id long, right_id long"))
+    expected = [(a, b, *passage) for a, b in pairs for passage in passages_of_all_pairs(texts[a], texts[b])]
+    assert sorted(map(tuple, found.collect())) == sorted(expected)
