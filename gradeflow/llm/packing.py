@@ -23,6 +23,8 @@ from gradeflow.llm.tokenizing import TextEncoder
 
 # The pieces of about this many documents are packed together. More would gain little and search longer.
 DOCS_PER_POOL = 16_384
+# Long documents fill a pool sooner: this much text makes about as many pieces of 1,024 tokens.
+BYTES_PER_POOL = 64 << 20
 _POOL_SHIFT = 32
 
 
@@ -116,9 +118,9 @@ class _OpenSequences:
         return self._next_id - 1
 
 
-def pools_for(n_documents: int) -> int:
-    """The number of pools in which to pack so many documents."""
-    return max(1, math.ceil(n_documents / DOCS_PER_POOL))
+def pools_for(n_documents: int, text_bytes: int) -> int:
+    """The number of pools in which to pack so many documents, with so much text in all."""
+    return max(1, math.ceil(n_documents / DOCS_PER_POOL), math.ceil(text_bytes / BYTES_PER_POOL))
 
 
 def pack_pieces(pieces: DataFrame, pools: int, capacity: Capacity = Capacity()) -> DataFrame:

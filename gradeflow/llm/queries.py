@@ -92,7 +92,8 @@ def pack_documents(docs: DataFrame, *, keep_ids: bool) -> DataFrame:
     capacity = packing.Capacity()
     pieces = packing.cut_pieces(docs, vocabulary_path(VOCABULARY), end_id=END_ID, max_tokens=capacity.longest_piece)
     pieces = pieces.withColumn("ids_crc32", F.crc32("ids"))
-    return packing.pack_pieces(pieces if keep_ids else pieces.drop("ids"), packing.pools_for(docs.count()), capacity)
+    pools = packing.pools_for(*docs.agg(F.count("*"), F.zeroifnull(F.sum(F.octet_length("text")))).first())
+    return packing.pack_pieces(pieces if keep_ids else pieces.drop("ids"), pools, capacity)
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:

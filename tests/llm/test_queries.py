@@ -9,10 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from gradeflow.llm import queries, queries_sql
+from gradeflow.llm import packing, queries, queries_sql
 from gradeflow.llm.tables import read_corpus_table, stored
 from tests.compare import assert_same_rows, keyed, records, run_sql
-from tests.llm.corpus import ODD_TEXTS, token_ids
+from tests.llm.corpus import ODD_TEXTS, documents, prose, token_ids
 
 
 def column_of(data_dir: str, table: str, column: str) -> dict:
@@ -39,6 +39,16 @@ def test_checksums_of_exported_and_packed_tokens(spark, sample_dir):
     assert len({row.sequence_id for row in pieces}) < 1.02 * total / 1024
 
 
+def test_a_few_long_documents_are_packed_by_several_tasks(spark, monkeypatch):
+    texts = {seed: prose(seed, 20_000) for seed in range(3)}
+    monkeypatch.setattr(packing, "BYTES_PER_POOL", len("".join(texts.values()).encode()) // 4 + 1)
+    packed = queries.pack_documents(documents(spark, texts), keep_ids=True)
+    pieces = packed.withColumn("task", F.spark_partition_id()).collect()
+    assert len({row.task for row in pieces}) == 4
+    in_order = b"".join(row.ids for row in sorted(pieces, key=lambda row: (row.doc_id, row.piece)))
+    assert np.array_equal(np.frombuffer(in_order, "<u4"), np.concatenate(token_ids(list(texts.values()))))
+
+
 def test_quality_on_held_out_labels(spark, sample_dir):
     scores = keyed(queries.quality_scores(spark, sample_dir), "doc_id")
     assert all(row["held_out"] == (zlib.crc32(str(doc_id).encode()) % 4 == 2) for doc_id, row in scores.items())
