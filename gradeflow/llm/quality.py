@@ -13,11 +13,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gradeflow.llm.buffers import cut_bytes, flatten_bytes, slices_by_size
+from gradeflow.llm.buffers import flatten_bytes, slices_by_size
 from gradeflow.llm.matrices import unit_rows
 from gradeflow.llm.shared import Shared
 from gradeflow.llm.tables import spread_small
-from gradeflow.llm.terms import FAMILIES, TERM_COUNT, count_terms
+from gradeflow.llm.terms import FAMILIES, TERM_COUNT, count_terms, count_terms_in_parts
 from gradeflow.operators.arrow import as_lists, as_matrix
 
 # The score of a text about which no labelled document says anything.
@@ -63,11 +63,10 @@ class NeighbourVoter:
 
 
 def _count_blocks(texts: pa.Array) -> Iterator[np.ndarray]:
-    """The term counts of texts, block by block. A text that is longer than a block is the sum of its parts."""
+    """The term counts of texts, block by block. A text that is longer than a block comes alone."""
     for rows in slices_by_size(texts, _BLOCK_BYTES, _BLOCK_ROWS):
-        data, limits = flatten_bytes(texts[rows])
-        starts = range(0, max(len(data), 1), _BLOCK_BYTES)
-        yield sum(count_terms(cut_bytes(data, limits.clip(start, start + _BLOCK_BYTES))) for start in starts)
+        data, _ = flatten_bytes(texts[rows])
+        yield count_terms(texts[rows]) if len(data) <= _BLOCK_BYTES else count_terms_in_parts(data, _BLOCK_BYTES)
 
 
 def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> tuple[np.ndarray, np.ndarray]:

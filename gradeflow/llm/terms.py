@@ -73,6 +73,20 @@ def _distances_back(owners: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return distances
 
 
+def _pair_hashes(data: np.ndarray, in_word: np.ndarray) -> np.ndarray:
+    """What each byte after the first adds to the hash of its word."""
+    letters = data.astype(np.uint16) * in_word
+    return _PAIR_HASHES[letters[:-1] << 8 | letters[1:]] * in_word[1:]
+
+
+def _triple_hashes(words: np.ndarray) -> np.ndarray:
+    return words[:-2] * 961 + words[1:-1] * 31 + words[2:]
+
+
+def _kind_runs(kinds: np.ndarray) -> np.ndarray:
+    return (kinds[:-2] * _CHARACTER_KINDS + kinds[1:-1]) * _CHARACTER_KINDS + kinds[2:]
+
+
 def count_terms(texts: pa.Array) -> np.ndarray:
     """How often each term is in each whole text, one row per text. A null text is empty."""
     data, limits = flatten_bytes(texts)
@@ -82,14 +96,13 @@ def count_terms(texts: pa.Array) -> np.ndarray:
     kinds = _KINDS[data]
     in_word = kinds >= _FIRST_KIND_IN_WORDS
     before_word, last_byte = np.flatnonzero(in_word[1:] != in_word[:-1]).reshape(-1, 2).T
-    letters = data.astype(np.uint16) * in_word
-    pairs = _PAIR_HASHES[letters[:-1] << 8 | letters[1:]] * in_word[1:]
+    pairs = _pair_hashes(data, in_word)
     words, word_owners = np.add.reduceat(pairs, before_word, dtype=np.uint32), owners[before_word]
     is_whole = word_owners[:-2] == word_owners[2:]
-    triples, triple_owners = (words[:-2] * 961 + words[1:-1] * 31 + words[2:])[is_whole], word_owners[2:][is_whole]
+    triples, triple_owners = _triple_hashes(words)[is_whole], word_owners[2:][is_whole]
     families = [
         (word_owners, words % _WORD_BUCKETS),
-        (owners, (kinds[:-2] * _CHARACTER_KINDS + kinds[1:-1]) * _CHARACTER_KINDS + kinds[2:]),
+        (owners, _kind_runs(kinds)),
         (word_owners, np.minimum(last_byte - before_word, _BANDS) - 1),
         (word_owners, _band(_distances_back(word_owners, words))),
         (triple_owners, _band(_distances_back(triple_owners, triples))),
@@ -100,3 +113,54 @@ def count_terms(texts: pa.Array) -> np.ndarray:
         for (rows, terms), (size, _) in zip(families, FAMILIES.values(), strict=True)
     ]
     return np.hstack(counts, dtype=np.float32)
+
+
+class _LastPlaces:
+    """Where each hash last stood, among the `count` hashes of one text that were read so far."""
+
+    def __init__(self):
+        self.count = 0
+        self._hashes, self._places = np.empty(0, np.uint32), np.empty(0, np.int64)
+
+    def read(self, hashes: np.ndarray) -> np.ndarray:
+        """Take in the next hashes, and return how many places earlier each last stood; 0 if it is new."""
+        distances = _distances_back(np.zeros(len(hashes), np.int64), hashes)
+        distinct, first = np.unique(hashes, return_index=True)
+        last = self.count + len(hashes) - 1 - np.unique(hashes[::-1], return_index=True)[1]
+        slots = np.searchsorted(self._hashes, distinct)
+        known = np.searchsorted(self._hashes, distinct, side="right") > slots
+        distances[first[known]] = self.count + first[known] - self._places[slots[known]]
+        self._places[slots[known]] = last[known]
+        self._hashes = np.insert(self._hashes, slots[~known], distinct[~known])
+        self._places = np.insert(self._places, slots[~known], last[~known])
+        self.count += len(hashes)
+        return distances
+
+
+def count_terms_in_parts(text: np.ndarray, part_bytes: int) -> np.ndarray:
+    """What `count_terms` gives for the bytes of one text, with working arrays for only `part_bytes` at a time."""
+    data = np.pad(text, 2, constant_values=ord("\n"))
+    counts = [np.zeros(size, np.int64) for size, _ in FAMILIES.values()]
+    word_places, triple_places = _LastPlaces(), _LastPlaces()
+    # A part hands on the hash and length of its unfinished word, and its last words for the next triples.
+    unfinished, recent = np.zeros((2, 1), np.int64), np.empty(0, np.uint32)
+    for start in range(0, len(data) - 2, part_bytes):
+        part = data[start : start + part_bytes + 2]
+        kinds = _KINDS[part]
+        in_word = kinds >= _FIRST_KIND_IN_WORDS
+        running = unfinished + np.cumsum([_pair_hashes(part, in_word)[:-1], in_word[1:-1]], axis=1, dtype=np.int64)
+        word_ends = np.flatnonzero(in_word[1:-1] & ~in_word[2:])
+        sums = np.diff(running[:, np.append(word_ends, -1)], prepend=0)
+        words, lengths, unfinished = sums[0, :-1].astype(np.uint32), sums[1, :-1], sums[:, -1:]
+        recent = np.append(recent[-2:], words)
+        families = [
+            words % _WORD_BUCKETS,
+            _kind_runs(kinds),
+            np.minimum(lengths, _BANDS) - 1,
+            _band(word_places.read(words)),
+            _band(triple_places.read(_triple_hashes(recent))),
+        ]
+        for own, terms in zip(counts[:-1], families, strict=True):
+            own += np.bincount(terms, minlength=len(own))
+    counts[-1][_band(word_places.count)] = 1
+    return np.hstack(counts, dtype=np.float32)[None]

@@ -4,8 +4,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from gradeflow.llm.quality import UNDECIDED, NeighbourVoter, fit_voter, score_documents
-from gradeflow.llm.terms import count_terms
+from gradeflow.llm.quality import UNDECIDED, NeighbourVoter, _count_blocks, fit_voter, score_documents
+from gradeflow.llm.terms import count_terms, count_terms_in_parts
 from tests.compare import keyed
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 
@@ -41,6 +41,18 @@ def test_terms_of_a_text_do_not_depend_on_its_batch():
     assert np.array_equal(together, np.vstack([count_terms(pa.array([text], pa.string())) for text in ODD_TEXTS]))
 
 
+def test_texts_longer_than_a_block_have_the_terms_of_the_whole_text():
+    texts = pa.array(["short", prose(1, 90_000) * 2, None, "x" * 1_200_000, " " * 600_000, "ab " * 174_763])
+    assert np.array_equal(np.vstack(list(_count_blocks(texts))), count_terms(texts))
+
+
+@pytest.mark.parametrize("part_bytes", [1, 2, 7, 100])
+def test_terms_do_not_depend_on_where_a_text_is_cut(part_bytes):
+    for text in ((text or "")[:500] for text in ODD_TEXTS):
+        in_parts = count_terms_in_parts(np.frombuffer(text.encode(), np.uint8), part_bytes)
+        assert np.array_equal(in_parts, count_terms(pa.array([text])))
+
+
 def test_the_vote_equals_brute_force():
     rng = np.random.default_rng(0)
     vectors = rng.normal(size=(250, 6))
