@@ -10,17 +10,21 @@ import math
 import warnings
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradeflow.functions.draws import Draws
 from gradeflow.llm.columns import bind, or_empty, unpack, with_fields
-from gradeflow.llm.tables import spread_small, stored
+from gradeflow.llm.tables import scratch_folder, spread_small, stored
 from gradeflow.operators.joins import fetch_if_small, lookup
 from gradeflow.sources.output import small_table
 
 _CELLS_PER_TASK = 1_000_000
+# The probabilities are at rest once a sweep changes none by more than this share of the tolerance.
+_AT_REST = 0.01
+_NAMED_MISSES = 10
 
 
 @dataclass(frozen=True)
@@ -78,8 +82,8 @@ def _with_margins(cells: DataFrame, margins: _Margins) -> DataFrame:
     return cells
 
 
-def _weight(margins: _Margins) -> Column:
-    return math.prod(F.col(f"of_{column}.factor") for column in margins)
+def _weight(margins: _Margins, factor: str = "factor") -> Column:
+    return math.prod(F.col(f"of_{column}.{factor}") for column in margins)
 
 
 def _wanted_cells(cells: DataFrame, column: str, target: Target) -> DataFrame:
@@ -127,14 +131,48 @@ def _fit(cells: DataFrame, margins: _Margins, column: str) -> _Summary:
     quota, expected = F.col("quota"), F.col("expected")
     raised = 1 + F.zeroifnull(F.try_divide(quota - expected, "from_open_cells"))
     factor = F.col("factor") * F.when(quota < expected, quota / expected).otherwise(raised)
-    fitted = _expected(cells, margins, column).select(column, "quota", "miss", factor.alias("factor"))
-    return _Summary(fitted, column)
+    factors = factor.alias("factor"), F.col("factor").alias("last_factor")
+    return _Summary(_expected(cells, margins, column).select(column, "quota", "miss", *factors), column)
+
+
+def _progress(cells: DataFrame, margins: _Margins) -> tuple[float, float]:
+    """The largest miss of a quota in the last sweep, and the largest relative change of a cell's probability."""
+    now, before = (F.least(_weight(margins, factor), F.lit(1.0)) for factor in ("factor", "last_factor"))
+    miss = F.array_max(F.array(*(f"of_{column}.miss" for column in margins)))
+    change = F.abs(F.try_divide(now, before) - 1)
+    return _with_margins(cells, margins).agg(F.zeroifnull(F.max(miss)), F.zeroifnull(F.max(change))).first()
+
+
+def _warn_of_misses(cells: DataFrame, margins: _Margins, names: Sequence[str], tolerance: float) -> None:
+    """Store all values that miss their quota as a table, and name it and the worst of them in a warning."""
+    totals = (
+        _expected(cells, margins, column).select(
+            F.lit(name).alias("column"), F.col(column).alias("value"), "quota", "expected", "miss"
+        )
+        for column, name in zip(margins, names)
+    )
+    missed = reduce(DataFrame.union, totals).where(F.col("miss") > tolerance)
+    path = scratch_folder(cells.sparkSession, "missed-targets")
+    missed.write.parquet(path)
+    missed = cells.sparkSession.read.schema(missed.schema).parquet(path)
+    if worst := missed.orderBy(F.desc("miss"), "column", "value").take(_NAMED_MISSES):
+        named = "; ".join(f"{row.column} {row.value!r} gets {row.expected:g} of {row.quota:g} tokens" for row in worst)
+        warnings.warn(
+            f"{missed.count()} targets are still missed; they may contradict each other or need more sweeps. "
+            f"All are listed in {path}. The worst: {named}",
+            stacklevel=4,
+        )
 
 
 def _rake(
-    cells: DataFrame, targets: Mapping[str, Target], keep_share: float, tolerance: float, max_sweeps: int
+    cells: DataFrame,
+    targets: Mapping[str, Target],
+    names: Sequence[str],
+    keep_share: float,
+    tolerance: float,
+    max_sweeps: int,
 ) -> DataFrame:
-    """The `weight` of every cell that the targets admit."""
+    """The `weight` of every cell that the targets admit. A warning calls the columns by their `names`."""
     count, total = cells.agg(F.count("*"), F.zeroifnull(F.sum("tokens"))).first()
     cells = cells.coalesce(count // _CELLS_PER_TASK + 1)
     for column, target in targets.items():
@@ -142,16 +180,15 @@ def _rake(
     budget = min(keep_share * total, cells.agg(F.zeroifnull(F.sum("tokens"))).first()[0])
     margins = {column: _allot(cells, column, target, budget) for column, target in targets.items()}
 
-    worst_miss = F.array_max(F.array(*(f"of_{column}.miss" for column in margins)))
     error = math.inf
     for _ in range(max_sweeps):
         for column in reversed(list(margins)):
             margins[column] = _fit(cells, margins, column)
-        last_error, (error,) = error, _with_margins(cells, margins).agg(F.zeroifnull(F.max(worst_miss))).first()
-        if error <= tolerance or math.isclose(error, last_error, rel_tol=0.01):
+        error, change = _progress(cells, margins)
+        if error <= tolerance or change <= _AT_REST * tolerance:
             break
     if error > tolerance:
-        warnings.warn(f"a target is still missed by {error:.1%}; the targets may contradict each other", stacklevel=3)
+        _warn_of_misses(cells, margins, names, tolerance)
     return _with_margins(cells, margins).select(*margins, _weight(margins).alias("weight"))
 
 
@@ -169,7 +206,8 @@ def mix_documents(
     `targets` names the columns to balance. The sample is expected to hold `keep_share` of all `n_tokens`,
     with every target met within the relative `tolerance`. No document is drawn twice, so a value with too
     few tokens is kept whole and the others make up for it. Targets that contradict each other give a
-    warning, and the first column's are met best. The draw is a hash of `seed` and `doc_id`.
+    warning with the values that miss theirs, and the first column's are met best. The draw is a hash of
+    `seed` and `doc_id`.
 
     A null value is the empty string, and a null or negative count is 0. Rows without tokens are drawn
     like the others of their cell. Repeated rows all count and share one draw, as do rows without doc_id.
@@ -181,7 +219,7 @@ def mix_documents(
     tokens = F.greatest("n_tokens", F.lit(0)).cast("long")
     rows = docs.select(*(value.alias(name) for name, value in values.items()), tokens.alias("tokens"))
     cells = stored(rows.groupBy(*values).agg(F.sum("tokens").alias("tokens")), "cells")
-    weights = _rake(cells, dict(zip(values, targets.values())), keep_share, tolerance, max_sweeps)
+    weights = _rake(cells, dict(zip(values, targets.values())), list(targets), keep_share, tolerance, max_sweeps)
 
     keyed = docs.select(F.struct("*").alias("row"), *(value.alias(name) for name, value in values.items()))
     weighted = _Summary(weights, *values).attach(keyed, "cell", ["row.doc_id", "row.n_tokens"])

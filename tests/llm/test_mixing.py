@@ -84,6 +84,19 @@ def test_contradictory_targets_warn_and_favour_the_first(spark):
     assert [row.probability for row in mixed.collect()] == pytest.approx([0.6, 0.2])
 
 
+def test_a_contradiction_is_named_and_does_not_stop_the_other_values(spark):
+    cells = [("a", "fi", 1000), ("b", "hu", 1000)]
+    cells += [("c", "en", 850), ("c", "de", 150), ("d", "en", 150), ("d", "de", 850)]
+    docs = spark.createDataFrame([(doc_id, *cell) for doc_id, cell in enumerate(cells)], SCHEMA)
+    targets = {"source": {"a": 9, "b": 1, "c": 5, "d": 5}, "lang": {"fi": 1, "hu": 9, "en": 7, "de": 3}}
+    with pytest.warns(UserWarning, match="contradict") as caught:
+        mixed = mix_documents(docs, targets, keep_share=0.1).toPandas()
+    expected = {"fi": 0.45, "hu": 0.05, "en": 0.35, "de": 0.15}
+    assert shares(mixed, "lang", "probability") == pytest.approx(expected, rel=1e-3)
+    message = str(caught.pop(UserWarning).message)
+    assert message.startswith("2 targets") and "lang 'hu' gets 20 of 180" in message and "lang 'fi'" in message
+
+
 def test_odd_rows(spark):
     rows = [(1, None, None, 30), (1, "", None, 30), (None, "a", "en", 20), (3, "a", "en", None), (4, "a", "en", -5)]
     docs = spark.createDataFrame(rows, SCHEMA).withColumns(dict.fromkeys(["weight", "margin_0"], F.lit("mine")))
