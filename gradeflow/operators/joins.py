@@ -1,21 +1,39 @@
 """Many-to-one joins that stay balanced when one key holds much of the input."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A table is broadcast only within both limits.
 BROADCAST_ROWS = 200_000
 BROADCAST_BYTES = 32 << 20
 
-# At most this many keys are treated as hot, and each is spread over at most this many tasks.
-MAX_SPREAD = 1000
+# A hot key is cut into pieces. An even share of the rows makes so many of them, and all rows at most so many.
+PIECES_PER_TASK = 4
+MAX_PIECES = 1 << 13
+# Every piece costs a copy of the key's partner, so none is smaller than this.
+MIN_PIECE_ROWS = 1000
 
 # The 64-bit words of a key filter. With its number, a word takes 16 bytes, so a filter fits in a broadcast.
 FILTER_WORDS = BROADCAST_BYTES // 16
 
 
+def fan_outs(rows: DataFrame, on: Sequence[str]) -> dict[int, int]:
+    """By their `xxhash64`, the keys that hold more than two pieces of the rows, and how many pieces each makes.
+
+    One pass of a frequent-items sketch counts them. It tracks four items per piece, so it overrates no
+    key by as much as a piece, and a rare key is never taken for a hot one.
+    """
+    pieces = min(PIECES_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_PIECES)
+    sketch = F.call_function("approx_top_k", F.xxhash64(*on), F.lit(pieces), F.lit(4 * pieces))
+    total, frequent = rows.agg(F.count("*"), sketch).first()
+    piece_rows = max(total / pieces, MIN_PIECE_ROWS)
+    return {key: math.ceil(count / piece_rows) for key, count in frequent if count > 2 * piece_rows}
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -27,21 +45,23 @@ def lookup(
 ) -> DataFrame:
     """Join rows to a table with one row per key, salting the keys that would overload a task.
 
-    One pass of a fixed-size frequent-items sketch finds the hot keys. Their rows are dealt out by a
-    hash of `spread_by`, and only their partners in `table` are replicated. Spark's adaptive skew
-    join cannot stand in for this, because it passes over joins whose side was just aggregated.
+    A hot key's rows are dealt out by a hash of `spread_by`, and its partner in `table` is copied once for
+    each of its `fan_outs`. Without a hot key this is a plain join. Spark's adaptive skew join cannot stand
+    in for it, because it passes over joins whose side was just aggregated.
 
-    `how` is 'inner', 'left', 'left_semi' or 'left_anti'. If `rows` are costly to compute, the sketch
-    can read `keys_like` instead: something cheaper with about the same keys.
+    `how` is 'inner', 'left', 'left_semi' or 'left_anti'. If `rows` are costly to compute, the keys can
+    be counted in `keys_like` instead: something cheaper with about the same keys.
     """
-    spread = min(2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_SPREAD)
+    hot = fan_outs(rows if keys_like is None else keys_like, on)
+    if not hot:
+        return rows.join(table, list(on), how)
     key_hash = F.xxhash64(*on)
-    keys = (rows if keys_like is None else keys_like).select(key_hash.alias("key"))
-    (hot_hashes,) = keys.freqItems(["key"], 1 / spread).first()
-    is_hot = key_hash.isin(hot_hashes)
-    # A salt that might be null would be computed a second time, for the join's null filter.
-    salted = rows.withColumn("_salt", F.coalesce(F.when(is_hot, F.pmod(F.hash(*spread_by), F.lit(spread))), F.lit(0)))
-    replicated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, spread - 1).otherwise(0))))
+    by_hash = F.map_from_arrays(F.lit(np.array(list(hot), np.int64)), F.lit(np.array(list(hot.values()), np.int32)))
+    # A map is searched entry by entry, so only hot rows consult it. A salt that might be null would be
+    # computed a second time, for the join's null filter.
+    fan_out = F.coalesce(F.when(key_hash.isin(list(hot)), by_hash[key_hash]), F.lit(1))
+    salted = rows.withColumn("_salt", F.coalesce(F.pmod(F.hash(*spread_by), fan_out), F.lit(0)))
+    replicated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), fan_out - 1)))
     return salted.join(replicated, [*on, "_salt"], how).drop("_salt")
 
 
@@ -61,15 +81,25 @@ def join_summary(rows: DataFrame, summary: DataFrame, on: Sequence[str], how: st
     return rows.join(F.broadcast(fetched), list(on), how)
 
 
+def _key_filter(wanted: DataFrame, on: Sequence[str]) -> tuple[DataFrame, Column]:
+    """A bitmap of the wanted keys, and the join condition under which a row's bit is set in it."""
+    key_hash = F.xxhash64(*on)
+    word = F.pmod(key_hash, F.lit(FILTER_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.shiftrightunsigned(key_hash, 58).cast("int"))
+    bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    return F.broadcast(bitmap), (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
+
+
 def probably_in(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
     """The rows whose key is among the `wanted` ones, and a few others, without shuffling the rows.
 
     This thins out heavy rows ahead of an exact join. The keys are hashed into a bitmap of bounded size,
     which lets more other rows through the more keys there are: about one in a hundred for a million.
     """
-    key_hash = F.xxhash64(*on)
-    word = F.pmod(key_hash, F.lit(FILTER_WORDS))
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.shiftrightunsigned(key_hash, 58).cast("int"))
-    bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
-    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
-    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
+    return rows.join(*_key_filter(wanted, on), "left_semi")
+
+
+def mark_probably_in(rows: DataFrame, wanted: DataFrame, on: Sequence[str], flag: str) -> DataFrame:
+    """All rows, with the column `flag` telling whether `probably_in` would keep them."""
+    marked = rows.join(*_key_filter(wanted, on), "left")
+    return marked.withColumn(flag, F.col("_bits").isNotNull()).drop("_word", "_bits")

@@ -17,7 +17,8 @@ def sql_of(name: str) -> str | None:
 
 
 def run_sql(statement: str, data_dir: str) -> list[dict]:
-    with duckdb.connect() as database:
+    # Without a folder to spill to, a statement that outgrows its memory fails and does not fill the disk.
+    with duckdb.connect(config={"memory_limit": "4GB", "temp_directory": ""}) as database:
         for table in Path(data_dir).glob("*.parquet"):
             database.sql(f"CREATE VIEW {table.stem} AS FROM '{table}'")
         return database.sql(statement).to_arrow_table().to_pylist()

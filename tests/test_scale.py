@@ -61,6 +61,28 @@ def test_lookup_spreads_a_hot_key_and_joins_exactly(spark, like_a_cluster, skewe
     assert largest_task_share(joined) < 0.25
 
 
+@pytest.mark.parametrize(("n_rows", "n_keys"), [(0, 1), (56, 50), (400_000, 400_000), (400_000, 5000)])
+def test_uniform_keys_replicate_no_row(spark, like_a_cluster, capsys, n_rows, n_keys):
+    rows = spark.range(n_rows).withColumn("key", F.col("id") % n_keys)
+    with settings(spark, shuffle_partitions=200):
+        assert joins.fan_outs(rows, ["key"]) == {}
+        joined = joins.lookup(rows, spark.range(n_keys).toDF("key"), ["key"], spread_by=["id"])
+    assert "Generate" not in plan_of(joined, capsys)
+
+
+def test_each_hot_key_fans_out_by_its_own_count(spark):
+    key = F.when(F.col("id") % 2 == 0, -1).when(F.col("id") % 8 == 1, -2).when(F.col("id") % 64 == 3, -3)
+    rows = spark.range(320_000).select(key.otherwise(F.col("id")).alias("key"))
+    hashes = dict(rows.where("key < 0").distinct().select("key", F.xxhash64("key")).collect())
+    found = joins.fan_outs(rows, ["key"])
+    assert found == {hashes[-1]: pytest.approx(16.5, abs=0.5), hashes[-2]: pytest.approx(4.5, abs=0.5)}
+
+
+def test_overlays_copy_no_photo(spark, sample_dir, like_a_cluster, capsys):
+    with settings(spark, shuffle_partitions=200):
+        assert "_salt" not in plan_of(JOBS["gradcam_overlays"](spark, sample_dir), capsys)
+
+
 def test_numbering_spreads_a_hot_group_and_counts_exactly(like_a_cluster, skewed):
     numbered = number_rows(skewed, ["key"], [F.desc("id")]).rows
     group = Window.partitionBy("key")
@@ -123,6 +145,8 @@ def test_the_key_filter_loses_no_row_and_lets_few_others_through(spark, skewed,
     wanted = spark.range(0, 40_000, 40)
     kept = {row.id for row in joins.probably_in(skewed, wanted, ["id"]).collect()}
     assert kept >= set(range(0, 40_000, 40)) and len(kept) < 2500
+    marked = joins.mark_probably_in(skewed, wanted, ["id"], "maybe").collect()
+    assert len(marked) == 40_000 and {row.id for row in marked if row.maybe} == kept
 
 
 def input_of_python(result: DataFrame, column: str) -> str:
