@@ -3,10 +3,24 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gradeflow.llm import licenses, line_dedup, mixing, neighbours, packing, quality, simhash, token_files
+from gradeflow.llm import (
+    collocations,
+    licenses,
+    line_dedup,
+    mixing,
+    neighbours,
+    packing,
+    prefix_trie,
+    quality,
+    simhash,
+    token_files,
+)
+from gradeflow.llm.digests import digest_members
 from gradeflow.llm.license_templates import NAMES, TEMPLATES
 from gradeflow.llm.tables import read_corpus_table, scratch_folder, stored
 from gradeflow.llm.tokenizing import vocabulary_path
+from gradeflow.llm.url_filters import ALLOW, BLOCK, UrlRules
+from gradeflow.sources.output import small_table
 
 VOCABULARY = "byte_bpe_50k.json"
 END_ID = 2
@@ -16,6 +30,15 @@ MIN_QUALITY = 0.7
 MIX_TARGETS = {"source": mixing.Smoothed(0.5), "lang": mixing.Smoothed(0.7), "topic": mixing.Smoothed(0.7)}
 MIX_KEEP_SHARE = 0.5
 
+# The crawl's rules: verdict, host and path.
+URL_RULES = (
+    (ALLOW, "org", "/"),
+    (BLOCK, "example.org", "/es/"),
+    (BLOCK, "example.org", "/en/1"),
+    (ALLOW, "com", "/fr/"),
+    (BLOCK, "com", "/de/"),
+)
+
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
@@ -99,3 +122,23 @@ def pack_documents(docs: DataFrame, *, keep_ids: bool) -> DataFrame:
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack the corpus into as few training sequences as best-fit finds."""
     return pack_documents(_texts(spark, data_dir), keep_ids=False)
+
+
+def trie_report(steps: DataFrame) -> DataFrame:
+    """Every node of the trie of `prefix_trie.encode_turns` steps, with a digest of the conversations that end there."""
+    trie = prefix_trie.build_trie(steps)
+    nodes = trie.nodes.join(digest_members(trie.ends, "node_id", "conv_id"), "node_id", "left")
+    ends_sha256 = F.coalesce("sha256", F.sha2(F.lit(""), 256))
+    return nodes.withColumn("ends_sha256", ends_sha256).drop("node_id", "parent_id", "sha256")
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's host and path, the longest of `URL_RULES` that fits it, and its verdict. Other pages are allowed."""
+    records = [dict(zip(("verdict", "host", "path"), rule)) for rule in URL_RULES]
+    rules = UrlRules(small_table(spark, records, "verdict string, host string, path string"))
+    return rules.judge(read_corpus_table(spark, data_dir, "pages").select("page_id", "url")).drop("url")
+
+
+def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 most cohesive phrases of two to four words, among those that occur at least 30 times."""
+    return collocations.mine_collocations(read_corpus_table(spark, data_dir, "documents"))

@@ -15,3 +15,60 @@ SELECT doc_id, count(*) AS n_lines, count(*) FILTER (dropped) AS n_dropped,
        sha256(coalesce(string_agg(line, chr(10) ORDER BY line_no) FILTER (NOT dropped), '')) AS kept_sha256
 FROM judged GROUP BY doc_id
 """
+
+URL_VERDICTS = r"""
+WITH rules(verdict, rule_host, rule_path) AS (
+    VALUES ('allow', 'org', '/'), ('block', 'example.org', '/es/'), ('block', 'example.org', '/en/1'),
+           ('allow', 'com', '/fr/'), ('block', 'com', '/de/')
+), urls AS (
+    SELECT page_id,
+           translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1),
+                     'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host,
+           regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
+    FROM pages
+)
+SELECT page_id, host, path, rule_host || rule_path AS rule, coalesce(verdict, 'allow') AS verdict
+FROM urls LEFT JOIN rules ON ends_with('.' || host, '.' || rule_host) AND starts_with(path, rule_path)
+QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule_host || rule_path) DESC) = 1
+"""
+
+TOP_COLLOCATIONS = r"""
+WITH pieces AS (
+    SELECT coalesce(lang, 'und') AS lang,
+           unnest(regexp_split_to_array(
+               translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+               '[.,;:!?\x0A-\x0D]')) AS piece
+    FROM documents
+), windows AS (
+    SELECT lang, unnest(words) AS w1, unnest(words[2:]) AS w2, unnest(words[3:]) AS w3, unnest(words[4:]) AS w4
+    FROM (SELECT lang, regexp_extract_all(piece, '[^\x20\x09]+') AS words FROM pieces)
+), runs AS (
+    SELECT lang, unnest([1, 2, 3, 4]) AS size, unnest([w1, two, three, three || ' ' || w4]) AS phrase
+    FROM (SELECT *, w1 || ' ' || w2 AS two, two || ' ' || w3 AS three FROM windows)
+), counts AS (
+    SELECT lang, size, phrase, count(*) AS a FROM runs WHERE phrase IS NOT NULL GROUP BY ALL
+), totals AS (
+    SELECT lang, sum(a)::BIGINT AS n FROM counts WHERE size = 1 GROUP BY lang
+), candidates AS (
+    SELECT *, string_split(phrase, ' ') AS words FROM counts WHERE size > 1 AND a >= 30
+), cuts AS (
+    SELECT *, array_to_string(words[1:cut], ' ') AS first_part, array_to_string(words[cut + 1:], ' ') AS rest
+    FROM (SELECT *, unnest(range(1, size)) AS cut FROM candidates)
+), scored AS (
+    SELECT cuts.lang, cuts.phrase, cuts.a, one.a AS l, other.a AS r,
+           (2000000::HUGEINT * cuts.a // (one.a + other.a))::BIGINT AS score
+    FROM cuts
+    JOIN counts one ON one.lang = cuts.lang AND one.phrase = first_part
+    JOIN counts other ON other.lang = cuts.lang AND other.phrase = rest
+    QUALIFY row_number() OVER (PARTITION BY cuts.lang, cuts.phrase ORDER BY score, cut) = 1
+), enclosed AS (
+    SELECT lang, array_to_string(part, ' ') AS phrase, max(a) AS longer
+    FROM (SELECT *, unnest([words[1:2], words[2:3], words[3:4], words[1:3], words[2:4]]) AS part FROM candidates)
+    WHERE len(part) < size GROUP BY ALL
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+       phrase, a, l, r, n, score
+FROM scored JOIN totals USING (lang) LEFT JOIN enclosed USING (lang, phrase)
+WHERE 100 * coalesce(longer, 0) < 80 * a
+QUALIFY rank <= 2000
+"""

@@ -1,9 +1,12 @@
 """The corpus tables, and scratch tables in the shared folder."""
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from gradeflow.operators.joins import fetch_if_small, lookup
 from gradeflow.sources.tables import table_path
 from gradeflow.storage import join_path, shared_folder
 
@@ -12,7 +15,7 @@ _SMALLEST_SPLIT_BYTES = 4 << 20
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of `documents`, `labels`, `conversations` and `embeddings`."""
+    """One of `documents`, `labels`, `pages`, `conversations` and `embeddings`."""
     return spark.read.parquet(table_path(data_dir, name))
 
 
@@ -33,3 +36,22 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
     path = scratch_folder(rows.sparkSession, purpose)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+class Summary:
+    """A table with one row per `key`, stored once for any number of joins. It is broadcast if it proves small."""
+
+    def __init__(self, rows: DataFrame, *key: str):
+        self._key, self.rows = key, stored(rows, "summary")
+        self._fetched = fetch_if_small(self.rows)
+
+    def attach(self, rows: DataFrame, name: str, spread_by: Sequence[str], on: Sequence[str] = ()) -> DataFrame:
+        """The rows, each with the row of this table whose key equals its columns `on` as the struct `name`, or null.
+
+        By default those columns are named like the key. Hot keys are dealt out by `spread_by`.
+        """
+        table, on = self.rows if self._fetched is None else self._fetched, list(on or self._key)
+        table = table.select(*self._key, F.struct(*table.drop(*self._key).columns)).toDF(*on, name)
+        if self._fetched is None:
+            return lookup(rows, table, on, "left", spread_by=spread_by)
+        return rows.join(F.broadcast(table), on, "left")

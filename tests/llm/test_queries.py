@@ -26,6 +26,18 @@ def test_deduplicated_lines_equal_their_sql(spark, sample_dir):
     assert_same_rows(queries.deduplicated_lines(spark, sample_dir), expected)
 
 
+def test_url_verdicts_equal_their_sql(spark, sample_dir):
+    expected = run_sql(queries_sql.URL_VERDICTS, sample_dir)
+    assert len({row["rule"] for row in expected}) == len(queries.URL_RULES) + 1
+    assert_same_rows(queries.url_verdicts(spark, sample_dir), expected)
+
+
+def test_top_collocations_equal_their_sql(spark, sample_dir):
+    expected = run_sql(queries_sql.TOP_COLLOCATIONS, sample_dir)
+    assert len(expected) > 100
+    assert_same_rows(queries.top_collocations(spark, sample_dir), expected)
+
+
 def test_checksums_of_exported_and_packed_tokens(spark, sample_dir):
     texts = column_of(sample_dir, "documents", "text")
     ids = {doc_id: np.array(own, "<u4") for doc_id, own in zip(texts, token_ids(list(texts.values())))}
