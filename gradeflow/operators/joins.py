@@ -103,3 +103,14 @@ def mark_probably_in(rows: DataFrame, wanted: DataFrame, on: Sequence[str], flag
     """All rows, with the column `flag` telling whether `probably_in` would keep them."""
     marked = rows.join(*_key_filter(wanted, on), "left")
     return marked.withColumn(flag, F.col("_bits").isNotNull()).drop("_word", "_bits")
+
+
+def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that match none of a table of keys. At most the rows that may match one are shuffled."""
+    fetched = fetch_if_small(keys)
+    packed = rows.select(*keys.columns, F.struct("*").alias("_row"))
+    if fetched is not None:
+        return packed.join(F.broadcast(fetched), keys.columns, "left_anti").select("_row.*")
+    marked = mark_probably_in(packed, keys, keys.columns, "_may_match")
+    cleared = marked.where("_may_match").join(keys, keys.columns, "left_anti")
+    return marked.where(~F.col("_may_match")).unionByName(cleared).select("_row.*")
