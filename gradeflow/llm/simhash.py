@@ -22,7 +22,7 @@ from gradeflow.llm.buffers import whole_groups
 from gradeflow.llm.columns import constant
 from gradeflow.llm.components import LINK_SCHEMA, as_stars, connected_components
 from gradeflow.llm.tables import spread_small, stored
-from gradeflow.operators.joins import lookup
+from gradeflow.operators.joins import lookup, mark_probably_in, without_keys
 
 SEED = 42
 PIVOTS = np.array([xxhash.xxh64_intdigest(b"pivot", number) for number in range(32)], np.uint64)
@@ -132,16 +132,19 @@ def link_fingerprints(fingerprints: DataFrame, max_distance: int = 2, bucket_siz
     return members.repartition(*_BUCKET).sortWithinPartitions(*_BUCKET).mapInArrow(link, LINK_SCHEMA)
 
 
-def group_near_duplicates(docs: DataFrame, *, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
-    """Per document: `doc_id`, `fingerprint`, and `component_id`, the smallest doc_id that links lead to.
+def _one_row_per_id(docs: DataFrame) -> DataFrame:
+    """Of the rows of each doc_id, one with the greatest text. Only rows whose id may repeat are shuffled."""
+    docs = docs.where(F.col("doc_id").isNotNull())
+    repeated = stored(docs.groupBy("doc_id").count().where("count > 1"), "repeated-ids")
+    if repeated.isEmpty():
+        return docs
+    marked = mark_probably_in(docs.select("doc_id", F.struct("*").alias("row")), repeated, ["doc_id"], "may_repeat")
+    greatest = marked.where("may_repeat").groupBy("doc_id").agg(F.max_by("row", F.struct("row.text")).alias("row"))
+    return marked.where(~F.col("may_repeat")).select("row.*").union(greatest.select("row.*"))
 
-    Documents with equal fingerprints are reduced to one before the search, so a group of copies costs
-    the same whatever its size. Null and empty texts have the fingerprint 0 and link like any other.
-    Rows with the same doc_id are one document, with the smallest of their fingerprints. Rows without a
-    doc_id and all other columns are ignored. No rows give no rows.
-    """
-    rows = fingerprint_documents(docs.where(F.col("doc_id").isNotNull()), shingle_words)
-    documents = stored(rows.groupBy("doc_id").agg(F.min("fingerprint").alias("fingerprint")), "fingerprints")
+
+def _groups(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
+    documents = stored(fingerprint_documents(docs, shingle_words), "fingerprints")
     different = stored(documents.groupBy("fingerprint").agg(F.min("doc_id").alias("node")), "fingerprints")
     roots = connected_components(link_fingerprints(different, max_distance))
     component_id = F.coalesce("root", "node").alias("component_id")
@@ -149,13 +152,23 @@ def group_near_duplicates(docs: DataFrame, *, shingle_words: int = 3, max_distan
     return lookup(documents, classes, ["fingerprint"], spread_by=["doc_id"]).select(*documents.columns, "component_id")
 
 
+def group_near_duplicates(docs: DataFrame, *, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
+    """Per document: `doc_id`, `fingerprint`, and `component_id`, the smallest doc_id that links lead to.
+
+    Documents with equal fingerprints are reduced to one before the search, so a group of copies costs
+    the same whatever its size. A text of any length is hashed whole. Null and empty texts have the
+    fingerprint 0 and link like any other. Rows with the same doc_id are one document, with the greatest of
+    their texts. Rows without a doc_id and all other columns are ignored. No rows give no rows.
+    """
+    return _groups(_one_row_per_id(docs.select("doc_id", "text")), shingle_words, max_distance)
+
+
 def drop_near_duplicates(docs: DataFrame, *, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
     """The row with the smallest doc_id of each group of `group_near_duplicates`, with all its columns.
 
-    Of several rows with that doc_id, one with the greatest text stays, in whatever order they come; a null
-    text is the smallest. Rows without a doc_id go.
+    Of several rows with one doc_id, the one with the greatest text is both fingerprinted and kept, in whatever
+    order they come; a null text is the smallest. Rows without a doc_id go. Hardly any text that stays is shuffled.
     """
-    groups = group_near_duplicates(docs, shingle_words=shingle_words, max_distance=max_distance)
-    keepers = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    kept = docs.select("doc_id", F.struct("*").alias("row")).join(keepers, "doc_id", "left_semi")
-    return kept.groupBy("doc_id").agg(F.max_by("row", F.struct("row.text")).alias("row")).select("row.*")
+    docs = _one_row_per_id(docs)
+    later_copies = _groups(docs, shingle_words, max_distance).where(F.col("doc_id") != F.col("component_id"))
+    return without_keys(docs, stored(later_copies.select("doc_id"), "near-duplicates"))

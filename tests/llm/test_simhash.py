@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from gradeflow.llm import simhash
 from gradeflow.llm.components import LINK_SCHEMA, connected_components
+from gradeflow.operators import joins
 from tests.compare import keyed
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 
@@ -81,5 +82,13 @@ def test_the_row_that_stays_for_a_repeated_id_does_not_depend_on_the_order(spark
     assert kept.columns == docs.columns and kept.collect() == [("zebra", 1, "mine", 7)]
 
 
+@pytest.mark.parametrize("broadcast_rows", [joins.BROADCAST_ROWS, 0], ids=["broadcast", "filtered"])
+def test_a_repeated_id_is_linked_by_the_text_that_it_keeps(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", broadcast_rows)
+    first, last = f"a {prose(1, 50)}", f"z {prose(2, 50)}"
+    kept = simhash.drop_near_duplicates(documents(spark, [(1, first), (1, last), (2, first), (3, last)]))
+    assert sorted(kept.collect()) == [(1, last), (2, first)]
+
+
 def test_no_rows(spark):
     assert simhash.group_near_duplicates(documents(spark, {})).isEmpty()
