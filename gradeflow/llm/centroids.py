@@ -77,6 +77,12 @@ class CentroidGraph:
             centroids = unit_rows(sums)
         return cls(centroids, _links(centroids))
 
+    def boundary_ratio(self, points: np.ndarray, share: float) -> float:
+        """The ratio of the distances to their two nearest centroids that the given share of the points stays within."""
+        near = _nearest(points, self.centroids, 2)
+        nearest, second = (np.linalg.norm(self.centroids[near[:, rank]] - points, axis=1) for rank in (0, -1))
+        return max(float(np.quantile(second / np.maximum(nearest, 1e-12), share)), 1.0)
+
     def assign(self, points: np.ndarray, max_replicas: int, boundary_ratio: float) -> tuple[np.ndarray, np.ndarray]:
         """The lists of all points, end to end and each point's nearest first, and how many each point has.
 

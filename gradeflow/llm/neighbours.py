@@ -26,7 +26,8 @@ from gradeflow.llm.tables import stored
 from gradeflow.llm.top_products import HITS_SCHEMA, merge_hits, top_hits
 from gradeflow.operators.arrow import as_matrix
 
-SAMPLED_VECTORS_PER_LIST = 48
+LISTS_PER_ROOT = 4
+SAMPLED_VECTORS_PER_LIST = 32
 CALIBRATION_QUERIES = 256
 # A task searches vectors with about this many components in all, and queries with at most as many: 32 MB each.
 TILE_COMPONENTS = 1 << 22
@@ -64,10 +65,11 @@ def _histogram(rows: DataFrame, numbers: Column, size: int) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Pruning:
-    """A distance `ratio`, and the `recall` that it had on the sampled queries."""
+    """A distance `ratio`, and on the sampled queries its `recall` and its `work`: products per those of brute force."""
 
     ratio: float
     recall: float
+    work: float
 
 
 @dataclass(frozen=True)
@@ -105,20 +107,22 @@ class PostingIndex:
         queries = _with_width(usable_vectors(queries), self.width)
         sample = _sample(queries, queries.count(), CALIBRATION_QUERIES)
         if not sample.num_rows:
-            return Pruning(1.0, 1.0)
+            return Pruning(1.0, 1.0, 0.0)
         exact = F.broadcast(self.brute_force(sample, count))
         truth = self.entries.join(exact, "vec_id").select("query_id", "lists").collect()
         points = dict(zip(sample["vec_id"].to_pylist(), lift_queries(as_matrix(sample["embedding"]))))
 
-        def recall_at(ratio: float) -> float:
+        def pruning_at(ratio: float) -> Pruning:
             probed = {
                 query: set(self.graph.probe(point, ratio, self.home_sizes, count + 1).tolist())
                 for query, point in points.items()
             }
-            return 1 - sum(probed[query].isdisjoint(lists) for query, lists in truth) / max(len(truth), 1)
+            found = 1 - sum(probed[query].isdisjoint(lists) for query, lists in truth) / max(len(truth), 1)
+            products = np.mean([self.sizes[list(lists)].sum() for lists in probed.values()])
+            return Pruning(float(ratio), found, float(products / self.home_sizes.sum()))
 
-        ratio = _RATIOS[bisect.bisect_left(_RATIOS, recall, hi=len(_RATIOS) - 1, key=recall_at)]
-        return Pruning(float(ratio), recall_at(ratio))
+        tightest = bisect.bisect_left(_RATIOS, recall, hi=len(_RATIOS) - 1, key=lambda ratio: pruning_at(ratio).recall)
+        return pruning_at(_RATIOS[tightest])
 
     def search(
         self,
@@ -180,12 +184,14 @@ class PostingIndex:
 
 
 def build_index(
-    vectors: DataFrame, *, max_lists: int = 4096, max_replicas: int = 4, boundary_ratio: float = 1.1
+    vectors: DataFrame, *, max_lists: int = 8192, max_replicas: int = 4, boundary_share: float = 0.2
 ) -> PostingIndex | None:
     """Index all `usable_vectors`; None if there is none. Shorter vectors are padded with zeros.
 
-    There are as many lists as the square root of the number of vectors, up to `max_lists`. Only the
-    centroids are fitted on a sample, of `SAMPLED_VECTORS_PER_LIST` vectors a list.
+    There are `LISTS_PER_ROOT` times as many lists as the square root of the number of vectors, up to `max_lists`.
+    A replica is scored again in every probed list that holds it, so only the `boundary_share` of the vectors that
+    lie nearest to a boundary get any. Only the centroids and the ratio that gives this share are fitted on a
+    sample, of `SAMPLED_VECTORS_PER_LIST` vectors a list.
     """
     squared_norm = F.aggregate("embedding", F.lit(0.0), lambda total, value: total + F.pow(value, 2))
     extent = F.count_distinct("vec_id"), F.max(F.size("embedding")), F.sqrt(F.max(squared_norm))
@@ -193,9 +199,10 @@ def build_index(
     if not total:
         return None
     padded = _with_width(usable_vectors(vectors), width)
-    n_lists = min(math.isqrt(total), max_lists)
-    sample = as_matrix(_sample(padded, total, n_lists * SAMPLED_VECTORS_PER_LIST)["embedding"])
-    graph = CentroidGraph.fit(lift_vectors(sample, max_norm), n_lists)
+    n_lists = min(LISTS_PER_ROOT * math.isqrt(total), max_lists, total)
+    sample = lift_vectors(as_matrix(_sample(padded, total, n_lists * SAMPLED_VECTORS_PER_LIST)["embedding"]), max_norm)
+    graph = CentroidGraph.fit(sample, n_lists)
+    boundary_ratio = graph.boundary_ratio(sample, boundary_share)
     shared = Shared(vectors.sparkSession, graph)
 
     @F.arrow_udf("array<int>")

@@ -38,6 +38,20 @@ def test_recall_on_vectors_of_unequal_length(spark):
     assert sum((row.query_id, row.vec_id, row.score) in exact for row in found) >= 0.92 * len(exact)
 
 
+def test_even_uniform_vectors_take_fewer_products_than_brute_force(spark):
+    matrix = np.random.default_rng(1).normal(size=(4000, 64)).astype(np.float32)
+    vectors = table_of(spark, matrix)
+    index = build_index(vectors)
+    pruning = index.calibrate(vectors.where("vec_id % 20 = 0"), 20, 0.96)
+    others = range(1, 4000, 20)
+    found = index.search(vectors.where("vec_id % 20 = 1"), 20, pruning.ratio).collect()
+    exact = {(query, hit[2]) for query in others for hit in brute_force(matrix, query, 20)}
+    assert sum((row.query_id, row.vec_id) in exact for row in found) >= 0.9 * len(exact)
+    probed = (index.graph.probe(point, pruning.ratio, index.home_sizes, 21) for point in lift_queries(matrix[others]))
+    work = sum(index.sizes[lists].sum() for lists in probed) / (len(others) * len(matrix))
+    assert work == pytest.approx(pruning.work, abs=0.05) and work < 0.9
+
+
 def test_a_hot_vector_is_searched_in_small_tiles_without_loss(spark, monkeypatch):
     monkeypatch.setattr(top_products, "MERGE_FAN_IN", 4)
     matrix = clustered(300)
