@@ -20,6 +20,10 @@ from gradeflow.llm.columns import bind, or_empty, unpack
 _ESCAPE = "\\"
 _SPANS = "array<struct<start: int, length: int>>"
 
+# Spark's own limits: on the characters of one text in `parse_json`, and on the bytes of a variant.
+_LONGEST_PARSED_TEXT = 20_000_000
+MAX_RECORD_BYTES = 128 << 20
+
 
 @dataclass(frozen=True)
 class ChatTemplate:
@@ -102,22 +106,34 @@ def _parsed_record(records: DataFrame) -> Column:
     (field,) = records.select("record").schema
     if isinstance(field.dataType, VariantType):
         return F.col("record")
-    return F.try_parse_json("record") if isinstance(field.dataType, StringType) else F.to_variant_object("record")
+    if not isinstance(field.dataType, StringType):
+        return F.to_variant_object("record")
+    # The JSON reader is slower, but its limit can be lifted.
+    options = {"maxStringLen": str(2**31 - 1), "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    is_long = F.octet_length("record") > _LONGEST_PARSED_TEXT
+    return F.when(is_long, F.from_json("record", "variant", options)).otherwise(F.try_parse_json("record"))
+
+
+def _problem(records: DataFrame) -> Column:
+    is_json = isinstance(records.schema["record"].dataType, StringType)
+    size = F.octet_length("row.record") if is_json else F.lit(0)
+    unparsed = F.when(size > MAX_RECORD_BYTES, "too_large").otherwise("unreadable")
+    return F.when(F.col("parsed").isNull(), unparsed).when(F.col("choice.layout").isNull(), "unknown_layout")
 
 
 def format_chats(
     records: DataFrame, template: ChatTemplate = ChatTemplate(), layouts: Mapping[str, Layout] = LAYOUTS
 ) -> DataFrame:
-    """Every row with the `schema_fingerprint`, `layout`, `turns`, `text` and `loss_spans` of its `record`.
+    """Every row with the `schema_fingerprint`, `layout`, `turns`, `text`, `loss_spans` and `problem` of its `record`.
 
     Records are JSON texts, variants or structs. Rendered records can be joined end to end, so a very long
     conversation may come as several rows, as it does from `chat_turns.gather_turns`.
 
-    A record that is null, is not JSON or fits no layout keeps its row and fingerprint, with nulls for the
-    rest; grouping those by fingerprint shows which mappings are missing. So does JSON with a text of over
-    20 million characters, which Spark's parser refuses; a variant or struct may hold 128 MB. A null role or
-    text is empty, and unmapped fields are ignored. Repeated rows are each formatted. Other columns pass
-    through unless the result has their name. No rows give no rows.
+    A record that cannot be formatted keeps its row and fingerprint, with nulls for the rest but the `problem`.
+    That is 'unreadable' if it is null or not JSON, and 'too_large' for JSON beyond the 128 MB that Spark allows
+    any record. It is 'unknown_layout' if no mapping fits; grouping those by fingerprint shows which are missing.
+    A null role or text is empty, and unmapped fields are ignored. Repeated rows are each formatted. Other
+    columns pass through unless the result has their name. No rows give no rows.
     """
     selector = LayoutSelector(layouts)
 
@@ -138,4 +154,5 @@ def format_chats(
         .withColumn("turns", F.coalesce(*conversions))
         .withColumn("rendered", template.render(F.col("turns")))
     )
-    return unpack(formatted.select("row", F.struct("choice.*", "turns", "rendered.*").alias("result")))
+    result = F.struct("choice.*", "turns", "rendered.*", _problem(records).alias("problem"))
+    return unpack(formatted.select("row", result.alias("result")))

@@ -17,11 +17,12 @@ def _as_records(turns: DataFrame) -> DataFrame:
     return parts.select("conversation.conv_id", "part", "n_parts", "record")
 
 
-def gather_turns(rows: DataFrame, turns_per_part: int = 256) -> DataFrame:
+def gather_turns(rows: DataFrame, turns_per_part: int = 256, bytes_per_part: int = 4 << 20) -> DataFrame:
     """Rows of `conv_id`, `turn`, `role` and `text` as `conv_id`, `part` (from 0), `n_parts` and a `record` of messages.
 
-    A conversation of more than `turns_per_part` rows is sorted by many tasks and cut by position, so no
-    record holds more, whatever the turn numbers are. All others are shuffled once.
+    No record holds more than `turns_per_part` turns, nor more than `bytes_per_part` unless it is a single turn.
+    A conversation beyond either limit is sorted by many tasks and cut by position, whatever its turn numbers
+    are. All others are shuffled once.
 
     Turns without a number come last, and ties go by role and text. A null role or text is empty. Repeated
     rows are all kept. Rows without conv_id are one conversation. Other columns are ignored. No rows give no rows.
@@ -34,11 +35,16 @@ def gather_turns(rows: DataFrame, turns_per_part: int = 256) -> DataFrame:
         or_empty("role").alias("role"),
         or_empty("text").alias("content"),
     )
-    long_ones = rows.groupBy("conv_id").count().where(F.col("count") > turns_per_part)
-    long_ones = long_ones.select(F.struct("conv_id").alias("conversation"), "count")
+    size, count, per_part = F.octet_length("role") + F.octet_length("content"), F.col("count"), F.col("per_part")
+    fitting = F.least(F.lit(turns_per_part), F.floor(F.try_divide(F.lit(bytes_per_part), F.max(size))))
+    long_ones = (
+        turns.groupBy("conversation")
+        .agg(F.count("*").alias("count"), F.sum(size).alias("bytes"), F.greatest(fitting, F.lit(1)).alias("per_part"))
+        .where((count > turns_per_part) | (F.col("bytes") > bytes_per_part))
+    )
     marked = join_summary(turns, long_ones, ["conversation"], "left")
-    whole = marked.where(F.col("count").isNull()).withColumns({"part": F.lit(0), "n_parts": F.lit(1)})
-    divided = number_rows(marked.where(F.col("count").isNotNull()), ["conversation"], _ORDER).rows.withColumns(
-        {"part": F.floor(F.col("position") / turns_per_part), "n_parts": F.ceil(F.col("count") / turns_per_part)}
+    whole = marked.where(count.isNull()).withColumns({"part": F.lit(0), "n_parts": F.lit(1)})
+    divided = number_rows(marked.where(count.isNotNull()), ["conversation"], _ORDER).rows.withColumns(
+        {"part": F.floor(F.col("position") / per_part), "n_parts": F.ceil(count / per_part)}
     )
     return _as_records(whole).unionByName(_as_records(divided))

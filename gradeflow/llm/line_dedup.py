@@ -168,9 +168,12 @@ def dedup_lines(
     The corpus enters new `LineRuns` in `batches` ranges of doc_id, largest first, and the result does not
     depend on their number. Returns every row with its new `text`, `n_lines` (before) and `n_dropped`.
 
-    A null or empty text is one empty line. Rows with the same doc_id count as one document, and each is
-    returned. A row without doc_id counts for nothing and loses nothing. The keeper keeps all its repeats
-    of a line. Other columns pass through unless the result has their name. No rows give no rows.
+    A null or empty text is one empty line, and texts and lines of any length are read whole. Rows with the same
+    doc_id count as one document, and each is returned. A row without doc_id counts for nothing and loses nothing.
+    The keeper keeps all its repeats of a line. Other columns pass through unless the result has their name. No
+    rows give no rows.
+
+    Runs are declared as bucketed tables while they are written or read, so the current database must be writable.
     """
     spark = docs.sparkSession
     ranges = id_ranges(docs, batches)

@@ -1,9 +1,9 @@
 """Sampling a corpus to target shares of several columns at once, by raking (Deming and Stephan, 1940).
 
-Tokens are summed per cell, a cell being one source, language and topic, say. Every value of every column
-has a factor, and a cell's weight is the product of its factors. Column by column, the factors are scaled
-until the expected sample meets all targets. The weight, at most 1, is then a document's probability.
-Quotas and factors are tables that are joined to the cells, so a column may have any number of values.
+Tokens are summed per cell, a cell being one source, language and topic, say. Each cell has a weight. Column by
+column, the weights of a value's cells are scaled until the expected sample meets all targets. The weight, at
+most 1, is then a document's probability. Quotas and weights are columns of the cell table, so a column may have
+any number of values, and a sweep over all columns is one query.
 """
 
 import math
@@ -12,218 +12,207 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from gradeflow.functions.draws import Draws
-from gradeflow.llm.columns import bind, or_empty, unpack, with_fields
-from gradeflow.llm.tables import scratch_folder, spread_small, stored
-from gradeflow.operators.joins import fetch_if_small, lookup
+from gradeflow.llm.columns import or_empty, unpack
+from gradeflow.llm.tables import Summary, scratch_folder, stored
+from gradeflow.operators import joins
 from gradeflow.sources.output import small_table
 
-_CELLS_PER_TASK = 1_000_000
-# The probabilities are at rest once a sweep changes none by more than this share of the tolerance.
+# The probabilities are at rest once a sweep raises none by more than this share of the tolerance.
 _AT_REST = 0.01
 _NAMED_MISSES = 10
+_WHOLE = "whole"
 
 
 @dataclass(frozen=True)
 class Smoothed:
-    """Targets in proportion to each value's tokens to the power `exponent`: 1 keeps the mix, 0 evens it out."""
+    """Targets in proportion to each value's tokens to the power `exponent`: 1 keeps the mix, 0 evens it out.
+
+    `within` names an earlier column. Each of its quotas is then divided among the values that occur with it,
+    so that the two targets cannot contradict each other, however closely the columns go together.
+    """
 
     exponent: float
+    within: str | None = None
 
 
 # Weights by value, in any unit, or a rule that derives them. Values that weights do not name get none.
 Target = Mapping[str, float] | Smoothed
 
 
-def describe_documents(docs: DataFrame, topics: int = 8) -> DataFrame:
-    """Every row with `n_tokens`, its count of words, and a lexical `topic`, for corpora that come without them.
-
-    The topic is a bucket of the text's smallest word hash. Two texts share it at least as often as they
-    share their words, but it has no name or meaning. A null or empty text has no tokens and a null topic.
-    """
-
-    def describe(words: Column) -> Column:
-        topic = F.pmod(F.array_min(F.transform(words, lambda word: F.xxhash64(word))), F.lit(topics))
-        return F.struct(F.size(words).cast("long").alias("n_tokens"), topic.cast("int").alias("topic"))
-
-    return with_fields(spread_small(docs), bind(F.array_remove(F.split(or_empty("text"), r"\s"), ""), describe))
-
-
-class _Summary:
-    """A table with one row per `key`, computed once. It is broadcast if it proves small, and else stored."""
-
-    def __init__(self, rows: DataFrame, *key: str):
-        fetched = fetch_if_small(rows)
-        self._key, self._is_small = list(key), fetched is not None
-        self.rows = fetched if self._is_small else stored(rows, "mixing-summary")
-
-    def attach(self, rows: DataFrame, name: str, spread_by: Sequence[str]) -> DataFrame:
-        """The rows, each with its row of this table as the struct `name`; null if there is none."""
-        table = self.rows.select(*self._key, F.struct(*self.rows.drop(*self._key).columns).alias(name))
-        if self._is_small:
-            return rows.join(F.broadcast(table), self._key, "left")
-        return lookup(rows, table, self._key, "left", spread_by=spread_by)
-
-
-# By column, the `quota` of tokens and the `factor` of each of its values.
-_Margins = dict[str, _Summary]
-
-
-def _value_of(column: str) -> Column:
-    return or_empty(F.col(column).cast("string"))
-
+@dataclass(frozen=True)
+class _Margin:
+    """The cells' column `key` for the documents' column `name`, and the key of the margin whose quotas it divides."""
 
-def _with_margins(cells: DataFrame, margins: _Margins) -> DataFrame:
-    for column, margin in margins.items():
-        cells = margin.attach(cells, f"of_{column}", list(margins))
-    return cells
+    name: str
+    key: str
+    target: Target
+    parent: str
 
 
-def _weight(margins: _Margins, factor: str = "factor") -> Column:
-    return math.prod(F.col(f"of_{column}.{factor}") for column in margins)
+def _quota(key: str) -> Column:
+    return F.col(f"quota_of_{key}")
 
 
-def _wanted_cells(cells: DataFrame, column: str, target: Target) -> DataFrame:
-    """The cells that a target admits. Given weights are added as `share_of_` the column."""
-    if isinstance(target, Smoothed):
+def _wanted_cells(cells: DataFrame, margin: _Margin) -> DataFrame:
+    """The cells that a target admits. Given weights are added as `share_of_` the margin."""
+    if isinstance(margin.target, Smoothed):
         return cells
-    if not all(0 <= weight < math.inf for weight in target.values()):
+    if not all(0 <= weight < math.inf for weight in margin.target.values()):
         raise ValueError("target weights must be finite and not negative")
-    records = [{"value": str(value), "share": float(weight)} for value, weight in target.items() if weight]
+    records = [{"value": str(value), "share": float(weight)} for value, weight in margin.target.items() if weight]
     shares = small_table(cells.sparkSession, records, "value string, share double")
-    return cells.join(F.broadcast(shares.toDF(column, f"share_of_{column}")), column)
+    return cells.join(F.broadcast(shares.toDF(margin.key, f"share_of_{margin.key}")), margin.key)
+
+
+class _Cells:
+    """The stored cell table. Totals over it are windows while it fits one task, and salted joins beyond that."""
+
+    def __init__(self, rows: DataFrame, count: int):
+        self._fits_one_task = count <= joins.BROADCAST_ROWS
+        self.rows = rows.coalesce(1) if self._fits_one_task else rows
+
+    def with_totals(self, rows: DataFrame, key: str, **totals: Column) -> DataFrame:
+        """Rows that derive from this table, with aggregates over all of them that share the column `key`."""
+        if self._fits_one_task:
+            return rows.withColumns({name: total.over(Window.partitionBy(key)) for name, total in totals.items()})
+        by_key = rows.groupBy(key).agg(*(total.alias(name) for name, total in totals.items()))
+        keys = [column for column in rows.columns if column.startswith("margin_")]
+        return joins.lookup(rows.drop(*totals), by_key, [key], spread_by=keys, keys_like=self.rows)
+
+    def replace(self, rows: DataFrame, *measures: Column) -> list:
+        """Store rows as the new table, and return aggregates that were observed as they were written."""
+        observation = Observation()
+        named = (measure.alias(str(place)) for place, measure in enumerate(measures))
+        rows = stored(rows.observe(observation, *named), "cells")
+        self.rows = rows.coalesce(1) if self._fits_one_task else rows
+        return [observation.get[str(place)] for place in range(len(measures))]
+
+
+def _allot(cells: _Cells, margin: _Margin) -> None:
+    """Add a margin's quotas: its parent's, divided by the target's weights. What a value lacks goes to the others."""
+    supply, level, is_smoothed = F.col("supply"), F.col("level"), isinstance(margin.target, Smoothed)
+    share = supply**margin.target.exponent if is_smoothed else F.col(f"share_of_{margin.key}")
+    is_exhausted = supply <= share * level
+    rows = cells.with_totals(cells.rows, margin.key, supply=F.sum("tokens"), n_cells=F.count("*"))
+    rows, runs_out = rows.withColumn("level", F.lit(0.0)), True
+    # The tokens per unit of weight rise until no further value runs out.
+    while runs_out:
+        supplied = F.sum(F.when(is_exhausted, F.col("tokens")).otherwise(0))
+        unserved = F.sum(F.when(~is_exhausted, share / F.col("n_cells")))
+        raised = F.greatest(level, (_quota(margin.parent) - F.col("supplied")) / F.col("unserved"))
+        rows = (
+            cells.with_totals(rows, margin.parent, supplied=supplied, unserved=unserved)
+            .withColumns({"was_exhausted": is_exhausted, "level": raised})
+            .withColumn(f"quota_of_{margin.key}", F.least(supply, share * level))
+        )
+        (runs_out,) = cells.replace(rows, F.count_if(is_exhausted & ~F.col("was_exhausted")))
+        rows = cells.rows
 
 
-def _allot(cells: DataFrame, column: str, target: Target, budget: float) -> _Summary:
-    """The budget divided by the target's weights. What a value cannot supply goes to the others."""
-    supply, share = F.col("supply"), F.col("share")
-    weight = F.sum("tokens") ** target.exponent if isinstance(target, Smoothed) else F.max(f"share_of_{column}")
-    values = cells.groupBy(column).agg(F.sum("tokens").alias("supply"), weight.alias("share"))
-    # The tokens per unit of weight rise until no further value runs out.
-    level, n_exhausted = 0.0, None
-    while True:
-        is_exhausted = supply <= share * level
-        sums = F.sum(F.when(is_exhausted, supply).otherwise(0)), F.sum(F.when(~is_exhausted, share))
-        count, supplied, unserved = values.agg(F.count_if(is_exhausted), *sums).first()
-        if count == n_exhausted or not unserved:
-            break
-        level, n_exhausted = max(level, (budget - supplied) / unserved), count
-    quota = F.least(supply, share * level)
-    return _Summary(values.select(column, quota.alias("quota"), F.lit(1.0).alias("factor")), column)
-
-
-def _expected(cells: DataFrame, margins: _Margins, column: str) -> DataFrame:
-    """Per value, the tokens `expected` in the sample, those `from_open_cells`, and the relative `miss` of its quota."""
-    weight, tokens = _weight(margins), F.col("tokens")
-    totals = _with_margins(cells, margins).groupBy(column).agg(
-        *(F.first(f"of_{column}.{name}").alias(name) for name in ("quota", "factor")),
-        F.sum(tokens * F.least(weight, F.lit(1.0))).alias("expected"),
-        F.sum(F.when(weight < 1, tokens * weight)).alias("from_open_cells"),
-    )
-    return totals.withColumn("miss", F.zeroifnull(F.abs(F.try_divide("quota", "expected") - 1)))
+def _probability(weight: str = "weight") -> Column:
+    return F.least(weight, F.lit(1.0))
 
 
-def _fit(cells: DataFrame, margins: _Margins, column: str) -> _Summary:
-    """One margin with its factors scaled to meet the quotas. Cells that are kept whole cannot add to them."""
-    quota, expected = F.col("quota"), F.col("expected")
-    raised = 1 + F.zeroifnull(F.try_divide(quota - expected, "from_open_cells"))
-    factor = F.col("factor") * F.when(quota < expected, quota / expected).otherwise(raised)
-    factors = factor.alias("factor"), F.col("factor").alias("last_factor")
-    return _Summary(_expected(cells, margins, column).select(column, "quota", "miss", *factors), column)
+def _miss(quota: Column) -> Column:
+    return F.zeroifnull(F.abs(F.try_divide(quota, "expected") - 1))
 
 
-def _progress(cells: DataFrame, margins: _Margins) -> tuple[float, float]:
-    """The largest miss of a quota in the last sweep, and the largest relative change of a cell's probability."""
-    now, before = (F.least(_weight(margins, factor), F.lit(1.0)) for factor in ("factor", "last_factor"))
-    miss = F.array_max(F.array(*(f"of_{column}.miss" for column in margins)))
-    change = F.abs(F.try_divide(now, before) - 1)
-    return _with_margins(cells, margins).agg(F.zeroifnull(F.max(miss)), F.zeroifnull(F.max(change))).first()
+def _sweep(cells: _Cells, margins: Sequence[_Margin]) -> list[float]:
+    """Fit each margin in turn, the first last. Returns the largest miss of a quota and rise of a probability."""
+    weight, tokens, expected = F.col("weight"), F.col("tokens"), F.col("expected")
+    # Cells that are kept whole cannot add to their value's tokens.
+    totals = {"expected": F.sum(tokens * _probability()), "from_open": F.sum(F.when(weight < 1, tokens * weight))}
+    rows = cells.rows.withColumns({"last_weight": weight, "miss": F.lit(0.0)})
+    for margin in reversed(margins):
+        quota = _quota(margin.key)
+        raised = 1 + F.zeroifnull(F.try_divide(quota - expected, "from_open"))
+        fitted = weight * F.when(quota < expected, quota / expected).otherwise(raised)
+        rows = cells.with_totals(rows, margin.key, **totals)
+        rows = rows.withColumns({"weight": fitted, "miss": F.greatest("miss", _miss(quota))})
+    rise = F.try_divide(_probability(), _probability("last_weight")) - 1
+    return cells.replace(rows, F.max("miss"), F.zeroifnull(F.max(rise)))
 
 
-def _warn_of_misses(cells: DataFrame, margins: _Margins, names: Sequence[str], tolerance: float) -> None:
+def _warn_of_misses(cells: DataFrame, margins: Sequence[_Margin], tolerance: float) -> None:
     """Store all values that miss their quota as a table, and name it and the worst of them in a warning."""
     totals = (
-        _expected(cells, margins, column).select(
-            F.lit(name).alias("column"), F.col(column).alias("value"), "quota", "expected", "miss"
+        cells.groupBy(F.lit(margin.name).alias("column"), F.col(margin.key).alias("value")).agg(
+            F.max(_quota(margin.key)).alias("quota"), F.sum(F.col("tokens") * _probability()).alias("expected")
         )
-        for column, name in zip(margins, names)
+        for margin in margins
     )
-    missed = reduce(DataFrame.union, totals).where(F.col("miss") > tolerance)
+    missed = reduce(DataFrame.union, totals).withColumn("miss", _miss(F.col("quota"))).where(F.col("miss") > tolerance)
     path = scratch_folder(cells.sparkSession, "missed-targets")
     missed.write.parquet(path)
     missed = cells.sparkSession.read.schema(missed.schema).parquet(path)
     if worst := missed.orderBy(F.desc("miss"), "column", "value").take(_NAMED_MISSES):
         named = "; ".join(f"{row.column} {row.value!r} gets {row.expected:g} of {row.quota:g} tokens" for row in worst)
         warnings.warn(
-            f"{missed.count()} targets are still missed; they may contradict each other or need more sweeps. "
+            f"{missed.count()} targets are missed, because they contradict others. "
             f"All are listed in {path}. The worst: {named}",
             stacklevel=4,
         )
 
 
-def _rake(
-    cells: DataFrame,
-    targets: Mapping[str, Target],
-    names: Sequence[str],
-    keep_share: float,
-    tolerance: float,
-    max_sweeps: int,
-) -> DataFrame:
-    """The `weight` of every cell that the targets admit. A warning calls the columns by their `names`."""
-    count, total = cells.agg(F.count("*"), F.zeroifnull(F.sum("tokens"))).first()
-    cells = cells.coalesce(count // _CELLS_PER_TASK + 1)
-    for column, target in targets.items():
-        cells = _wanted_cells(cells, column, target)
-    budget = min(keep_share * total, cells.agg(F.zeroifnull(F.sum("tokens"))).first()[0])
-    margins = {column: _allot(cells, column, target, budget) for column, target in targets.items()}
-
-    error = math.inf
-    for _ in range(max_sweeps):
-        for column in reversed(list(margins)):
-            margins[column] = _fit(cells, margins, column)
-        error, change = _progress(cells, margins)
-        if error <= tolerance or change <= _AT_REST * tolerance:
-            break
-    if error > tolerance:
-        _warn_of_misses(cells, margins, names, tolerance)
-    return _with_margins(cells, margins).select(*margins, _weight(margins).alias("weight"))
+def _rake(rows: DataFrame, margins: Sequence[_Margin], keep_share: float, tolerance: float) -> DataFrame:
+    """The `weight` of every cell that the targets admit."""
+    (total,) = rows.agg(F.zeroifnull(F.sum("tokens"))).first()
+    rows = reduce(_wanted_cells, margins, rows).withColumn("weight", F.lit(1.0))
+    count, wanted = rows.agg(F.count("*"), F.sum("tokens")).first()
+    if not count:
+        return rows
+    budget = F.lit(float(min(keep_share * total, wanted)))
+    cells = _Cells(rows.withColumn(f"quota_of_{_WHOLE}", budget), count)
+    for margin in margins:
+        _allot(cells, margin)
+    # The first sweep starts from keeping everything, so it raises no probability.
+    miss, rise = _sweep(cells, margins)[0], math.inf
+    while miss > tolerance and rise > _AT_REST * tolerance:
+        miss, rise = _sweep(cells, margins)
+    if miss > tolerance and not all(isinstance(margin.target, Smoothed) for margin in margins):
+        _warn_of_misses(cells.rows, margins, tolerance)
+    return cells.rows
 
 
 def mix_documents(
-    docs: DataFrame,
-    targets: Mapping[str, Target],
-    *,
-    keep_share: float,
-    seed: int = 0,
-    tolerance: float = 1e-3,
-    max_sweeps: int = 30,
+    docs: DataFrame, targets: Mapping[str, Target], *, keep_share: float, seed: int = 0, tolerance: float = 1e-3
 ) -> DataFrame:
     """Every row with its raked `weight`, its `probability`, and whether it is `selected` for the sample.
 
-    `targets` names the columns to balance. The sample is expected to hold `keep_share` of all `n_tokens`,
-    with every target met within the relative `tolerance`. No document is drawn twice, so a value with too
-    few tokens is kept whole and the others make up for it. Targets that contradict each other give a
-    warning with the values that miss theirs, and the first column's are met best. The draw is a hash of
-    `seed` and `doc_id`.
+    `targets` names the columns to balance. The sample is expected to hold `keep_share` of all `n_tokens`.
+    Raking goes on until every target is met within the relative `tolerance`, or until no probability moves any
+    more. No document is drawn twice, so a value with too few tokens is kept whole and the others make up for it.
+    The draw is a hash of `seed` and `doc_id`.
+
+    Targets can contradict each other, as when one source holds all of a language. The first column's are then
+    still met. If all are `Smoothed`, the later ones give way to what can be reached; if any weights were given,
+    a warning names the values that are missed.
 
     A null value is the empty string, and a null or negative count is 0. Rows without tokens are drawn
     like the others of their cell. Repeated rows all count and share one draw, as do rows without doc_id.
     Other columns pass through unless the result has their name. No rows give no rows.
     """
-    if not targets or not 0 < keep_share <= 1:
-        raise ValueError("there must be a target, and keep_share must be above 0 and at most 1")
-    values = {f"margin_{place}": _value_of(column) for place, column in enumerate(targets)}
-    tokens = F.greatest("n_tokens", F.lit(0)).cast("long")
-    rows = docs.select(*(value.alias(name) for name, value in values.items()), tokens.alias("tokens"))
+    if not targets or not 0 < keep_share <= 1 or tolerance < 1e-12:
+        raise ValueError("there must be a target, keep_share must lie in (0, 1], and tolerance be at least 1e-12")
+    keys, margins, values = {None: _WHOLE}, [], {_WHOLE: F.lit("")}
+    for place, (name, target) in enumerate(targets.items()):
+        within, value = getattr(target, "within", None), or_empty(F.col(name).cast("string"))
+        if within not in keys:
+            raise ValueError(f"{within} must have a target that comes before that of {name}")
+        keys[name] = f"margin_{place}"
+        margins.append(_Margin(name, keys[name], target, keys[within]))
+        values[keys[name]] = F.to_json(F.array(values[keys[within]], value)) if within else value
+    key_columns = [value.alias(key) for key, value in values.items()]
+    rows = docs.select(*key_columns, F.greatest("n_tokens", F.lit(0)).cast("long").alias("tokens"))
     cells = stored(rows.groupBy(*values).agg(F.sum("tokens").alias("tokens")), "cells")
-    weights = _rake(cells, dict(zip(values, targets.values())), list(targets), keep_share, tolerance, max_sweeps)
+    weights = Summary(_rake(cells, margins, keep_share, tolerance).select(*values, "weight"), *values)
 
-    keyed = docs.select(F.struct("*").alias("row"), *(value.alias(name) for name, value in values.items()))
-    weighted = _Summary(weights, *values).attach(keyed, "cell", ["row.doc_id", "row.n_tokens"])
+    keyed = docs.select(F.struct("*").alias("row"), *key_columns)
     result = F.struct(F.zeroifnull("cell.weight").alias("weight"))
-    probability = F.least("weight", F.lit(1.0))
-    selected = Draws(seed, "doc_id").uniform("mix") < probability
-    return unpack(weighted.withColumn("result", result)).withColumns({"probability": probability, "selected": selected})
+    weighted = weights.attach(keyed, "cell", ["row.doc_id", "row.n_tokens"]).withColumn("result", result)
+    selected = Draws(seed, "doc_id").uniform("mix") < _probability()
+    return unpack(weighted).withColumns({"probability": _probability(), "selected": selected})

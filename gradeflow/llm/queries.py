@@ -1,5 +1,7 @@
 """Each corpus operator applied to a whole table with production settings, reporting digests of its output."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,10 +15,14 @@ from gradeflow.llm import (
     prefix_trie,
     quality,
     simhash,
+    syncmers,
     token_files,
+    topics,
 )
-from gradeflow.llm.digests import digest_members
+from gradeflow.llm.chat import ChatTemplate, format_chats
+from gradeflow.llm.digests import digest_members, digest_parts
 from gradeflow.llm.license_templates import NAMES, TEMPLATES
+from gradeflow.llm.ranges import beside_next
 from gradeflow.llm.tables import read_corpus_table, scratch_folder, stored
 from gradeflow.llm.tokenizing import vocabulary_path
 from gradeflow.llm.url_filters import ALLOW, BLOCK, UrlRules
@@ -26,8 +32,8 @@ VOCABULARY = "byte_bpe_50k.json"
 END_ID = 2
 MIN_QUALITY = 0.7
 
-# Large sources are damped most, languages and topics less. Half of the tokens leave room to do so.
-MIX_TARGETS = {"source": mixing.Smoothed(0.5), "lang": mixing.Smoothed(0.7), "topic": mixing.Smoothed(0.7)}
+# Large sources are damped most, languages and their topics less. Half of the tokens leave room to do so.
+MIX_TARGETS = {"source": mixing.Smoothed(0.5), "lang": mixing.Smoothed(0.7), "topic": mixing.Smoothed(0.7, "lang")}
 MIX_KEEP_SHARE = 0.5
 
 # The crawl's rules: verdict, host and path.
@@ -58,6 +64,33 @@ def exported_tokens(spark: SparkSession, data_dir: str, output_dir: str | None =
     return written.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def _read_back(parts: DataFrame) -> DataFrame:
+    """Format records, and recover their turns and trained text from the formatted text and its mask alone."""
+    template = ChatTemplate()
+    formatted = format_chats(parts, template).withColumn("turns", template.parse(F.col("text")))
+    listed = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
+    return formatted.select(
+        "conv_id",
+        "part",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.array_join(listed, "").alias("turns"),
+        F.array_join(template.trained_texts(F.col("text"), F.col("loss_spans")), "").alias("loss"),
+        F.length("text").cast("long").alias("formatted_chars"),
+    ).withColumn("loss_chars", F.length("loss").cast("long"))
+
+
+def chat_report(parts: DataFrame) -> DataFrame:
+    """Per conversation of `chat_turns.gather_turns`, digests of its turns and trained text, read back once formatted.
+
+    The records may have been changed into any layout that `format_chats` knows.
+    """
+    texts, sums, is_divided = ("turns", "loss"), ("n_turns", "loss_chars", "formatted_chars"), F.col("n_parts") > 1
+    whole = _read_back(parts.where(~is_divided)).withColumns({name: F.sha2(name, 256) for name in texts}).drop("part")
+    both = whole.unionByName(digest_parts(_read_back(parts.where(is_divided)), "conv_id", "part", texts, sums))
+    digested = both.withColumnsRenamed({name: f"{name}_sha256" for name in texts})
+    return digested.select("conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars")
+
+
 def _is_held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
 
@@ -91,6 +124,31 @@ def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def fingerprint_report(docs: DataFrame, edit: Callable[[Column, Column], Column]) -> DataFrame:
+    """Each document's fingerprint, and how like it is to that of its edited text and to that of the next document.
+
+    `edit` makes the edited text of a text and the next one. Fingerprints that serve their purpose stay near
+    under the edit and far from the neighbour, so the two columns show where a threshold should lie.
+    """
+    scheme = syncmers.Syncmers()
+    derived = {"codes": scheme.fingerprint(F.col("text")), "placed": syncmers.placed_anchors(F.col("codes"))}
+    return (
+        beside_next(docs, derived)
+        .withColumn("edited", edit(F.col("text"), F.col("next_text")))
+        .withColumn("edited_codes", scheme.fingerprint(F.col("edited")))
+        .withColumn("edited_placed", syncmers.placed_anchors(F.col("edited_codes")))
+        .select(
+            "doc_id",
+            F.length("text").cast("long").alias("n_chars"),
+            F.sha2("edited", 256).alias("edited_sha256"),
+            syncmers.to_hex(F.col("codes")).alias("fingerprint"),
+            syncmers.to_hex(F.col("edited_codes")).alias("edited_fingerprint"),
+            syncmers.matched_share(F.col("placed"), F.col("edited_placed")).alias("near_edited"),
+            syncmers.matched_share(F.col("placed"), F.col("next_placed")).alias("near_next"),
+        )
+    )
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint, and the first document of its group of near duplicates."""
     groups = simhash.group_near_duplicates(_texts(spark, data_dir))
@@ -98,8 +156,12 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mixed_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's probability in a sample that is balanced by source, language and topic, and its draw."""
-    described = mixing.describe_documents(read_corpus_table(spark, data_dir, "documents"))
+    """Each document's probability in a sample that is balanced by source, language and topic, and its draw.
+
+    Topics are those of the table if it has the column `topic`, and else found by clustering.
+    """
+    docs = read_corpus_table(spark, data_dir, "documents")
+    described = topics.count_words(docs) if "topic" in docs.columns else topics.describe_documents(docs)
     narrow = stored(described.select("doc_id", *MIX_TARGETS, "n_tokens"), "described-documents")
     return mixing.mix_documents(narrow, MIX_TARGETS, keep_share=MIX_KEEP_SHARE)
 

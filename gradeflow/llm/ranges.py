@@ -1,12 +1,13 @@
 """Evenly filled ranges of document ids, for work that must follow the order of the ids."""
 
 import math
+from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gradeflow.llm.columns import constant
+from gradeflow.llm.columns import constant, or_empty
 
 # Beyond this many ranges, the ranges grow instead of their number.
 MAX_RANGES = 1 << 17
@@ -52,3 +53,26 @@ def id_ranges(docs: DataFrame, at_least: int, docs_per_range: float = math.inf)
     (sample,) = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(stride)) == 0).agg(F.collect_set("doc_id")).first()
     ids = sorted({smallest, *sample})
     return IdRanges(sorted({ids[index * len(ids) // count] for index in range(count)}))
+
+
+def beside_next(docs: DataFrame, derived: Mapping[str, Column], docs_per_range: int = 4096) -> DataFrame:
+    """Each document's `doc_id`, `text` and `derived` columns, and as `next_<name>` those of the next by doc_id.
+
+    After the last document comes the first, and a null text is empty. Texts are shuffled once, into ranges of
+    ids. The first document of a range also visits the range before it, so no task needs another's rows. The
+    derived columns are computed after that, in their order, and so never shuffled.
+    """
+    ranges = id_ranges(docs, 2 * docs.sparkSession.sparkContext.defaultParallelism, docs_per_range)
+    placed = docs.select("doc_id", or_empty("text").alias("text"), ranges.index_of(F.col("doc_id")).alias("home"))
+    is_first = F.col("doc_id").eqNullSafe(ranges.start_of(F.col("home")))
+    dealt = (
+        placed.withColumn("visits", F.explode(F.sequence(F.lit(0), is_first.cast("int"))))
+        .withColumn("range", F.pmod(F.col("home") - F.col("visits"), F.lit(ranges.count)))
+        .repartitionById(ranges.count, "range")
+        .sortWithinPartitions("range", "visits", "doc_id", "text")
+    )
+    for name, column in derived.items():
+        dealt = dealt.withColumn(name, column)
+    in_order = Window.partitionBy("range").orderBy("visits", "doc_id", "text")
+    following = {f"next_{name}": F.lead(name).over(in_order) for name in ("text", *derived)}
+    return dealt.withColumns(following).where(F.col("visits") == 0).drop("home", "visits", "range")

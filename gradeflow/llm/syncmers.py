@@ -18,6 +18,9 @@ from gradeflow.operators.joins import lookup
 # Thai, kana and Chinese characters, which are written without spaces.
 _UNSPACED = r"[\x{0E00}-\x{0E7F}\x{3040}-\x{9FFF}]"
 
+# An anchor of a fingerprint takes so many bits for its distance from the one before, and for its hash.
+_STEP_BITS, _HASH_BITS = 4, 20
+
 
 def words(text: Column) -> Column:
     """A text as its words between ASCII white space. In scripts without spaces, each character is a word."""
@@ -43,16 +46,24 @@ class Syncmers:
     symbols: Callable[[Column], Column] = words
 
     def __post_init__(self):
-        if not 0 < self.s < self.k:
-            raise ValueError("s must lie between 0 and k")
+        if not 0 < self.s < self.k < self.s + (1 << _STEP_BITS):
+            raise ValueError(f"s must lie between 0 and k, and k - s below {1 << _STEP_BITS}")
 
     def anchors(self, text: Column) -> Column:
         """The anchors in order, each as its `position` in symbols and a 64-bit `hash`."""
         return self._select(text, lambda position, code: F.struct(position.alias("position"), code.alias("hash")))
 
     def fingerprint(self, text: Column) -> Column:
-        """The different anchors, sorted, by the upper 32 bits of their hashes. That is ample to compare two texts."""
-        return F.sort_array(F.array_distinct(self._select(text, lambda _, code: F.shiftrightunsigned(code, 32))))
+        """The anchors in order, each as one number: its distance from the one before, and then 20 bits of its hash."""
+
+        def encode(anchors: Column) -> Column:
+            def code(anchor: Column, place: Column) -> Column:
+                step = anchor["position"] - F.zeroifnull(F.get(anchors, place - 1)["position"])
+                return F.shiftleft(step, _HASH_BITS) + F.shiftrightunsigned(anchor["hash"], 64 - _HASH_BITS).cast("int")
+
+            return F.transform(anchors, code)
+
+        return bind(self.anchors(text), encode)
 
     def _select(self, text: Column, describe: Callable[[Column, Column], Column]) -> Column:
         last = self.k - self.s
@@ -81,8 +92,30 @@ def _run(values: Column, start: Column, length: int) -> list[Column]:
     return [F.get(values, start + step if step else start) for step in range(length)]
 
 
-def likeness(left: Column, right: Column) -> Column:
-    """The share of anchors that two fingerprints have in common (Jaccard); 1 if neither has any."""
+def placed_anchors(fingerprint: Column) -> Column:
+    """Each anchor as a number that also says which anchor it follows, how closely, and how often it did so before."""
+
+    def number_repeats(links: Column) -> Column:
+        def numbered(link: Column, place: Column) -> Column:
+            def back(repeats: Column, step: Column) -> Column:
+                return F.when(F.get(links, place - repeats - step) == link, repeats + step).otherwise(repeats)
+
+            earlier = F.aggregate(F.lit([1 << bit for bit in reversed(range(30))]), F.lit(0), back)
+            return F.when(F.get(links, place - 1) == link, F.xxhash64(link, earlier)).otherwise(link)
+
+        return F.transform(links, numbered)
+
+    def link_up(codes: Column) -> Column:
+        def link(code: Column, place: Column) -> Column:
+            return F.xxhash64(F.get(codes, place - 1) % (1 << _HASH_BITS), code)
+
+        return F.sort_array(F.transform(codes, link))
+
+    return bind(bind(fingerprint, link_up), number_repeats)
+
+
+def matched_share(left: Column, right: Column) -> Column:
+    """The share of two texts' `placed_anchors` that match one to one (Jaccard); 1 if neither has any."""
     total = F.size(left) + F.size(right)
     return bind(
         F.size(F.array_intersect(left, right)),
@@ -90,9 +123,18 @@ def likeness(left: Column, right: Column) -> Column:
     )
 
 
+def likeness(left: Column, right: Column) -> Column:
+    """How alike two fingerprints are, from 0 to 1, by positional matching.
+
+    Two equal anchors match if the anchors before them are equal too and lie at the same shift. Each matches at
+    most one other. So a moved passage counts, scattered common phrases do not, and a repeat is new material.
+    """
+    return matched_share(placed_anchors(left), placed_anchors(right))
+
+
 def to_hex(fingerprint: Column) -> Column:
-    """A fingerprint as text, with eight hexadecimal digits per anchor."""
-    return F.array_join(F.transform(fingerprint, lambda code: F.lpad(F.hex(code), 8, "0")), "")
+    """A fingerprint as text: per anchor, one hexadecimal digit of distance and five of hash."""
+    return F.array_join(F.transform(fingerprint, lambda code: F.lpad(F.hex(code), 6, "0")), "")
 
 
 def fingerprint_documents(docs: DataFrame, scheme: Syncmers = Syncmers()) -> DataFrame:

@@ -1,5 +1,6 @@
 """Layouts, escaping and the loss mask. All chat turns are made up for the test."""
 
+import hashlib
 import json
 import random
 
@@ -9,7 +10,8 @@ from pyspark.sql import functions as F
 from gradeflow.llm.chat import ChatTemplate, format_chats
 from gradeflow.llm.chat_layouts import FixedTurn, field_paths
 from gradeflow.llm.chat_turns import gather_turns
-from tests.compare import records
+from gradeflow.llm.queries import chat_report
+from tests.compare import keyed, records
 from tests.llm.corpus import ODD_TEXTS
 
 
@@ -68,6 +70,7 @@ def test_unusable_records_keep_their_row(spark):
     table = table_of(spark, [None, "", "{broken", "[1, 2]", {"prompt": "alone"}, {"prompt": "alone"}, {"messages": []}])
     rows = records(format_chats(table.withColumns(dict.fromkeys(["text", "parsed"], F.lit("mine")))))
     assert [(row["layout"], row["turns"], row["text"]) for row in rows] == [(None, None, None)] * 7
+    assert [row["problem"] for row in rows] == ["unreadable"] * 3 + ["unknown_layout"] * 4
     assert all(row["schema_fingerprint"] and row["parsed"] == "mine" for row in rows)
     assert format_chats(table.limit(0)).isEmpty()
 
@@ -90,13 +93,33 @@ def test_turn_rows_are_cut_into_bounded_parts_whatever_their_numbers(spark):
     assert gather_turns(table.limit(0)).isEmpty()
 
 
-def test_a_struct_may_hold_a_text_too_long_for_json(spark):
+@pytest.mark.parametrize("as_json", [False, True])
+def test_a_record_may_hold_a_text_of_21_million_characters(spark, as_json):
     answer = F.repeat(F.col("id").cast("string"), 21_000_000)
     record = F.struct(F.lit("Count").alias("prompt"), answer.alias("completion"))
+    record = F.to_json(record) if as_json else record
     (row,) = records(format_chats(spark.range(1, numPartitions=1).select(record.alias("record"))).select("loss_spans"))
     assert row["loss_spans"] == [{"start": 40, "length": 21_000_000}]
 
 
+def test_short_and_huge_conversations_are_read_back_whole(spark):
+    def sha256(texts) -> str:
+        return hashlib.sha256("".join(texts).encode()).hexdigest()
+
+    role = F.when(F.col("id") % 2 == 0, "user").otherwise("assistant")
+    huge = spark.range(200).select(F.lit(1), "id", role, F.rpad(F.col("id").cast("string"), 700_000, "x"))
+    chats = {1: [(("user", "assistant")[turn % 2], str(turn).ljust(700_000, "x")) for turn in range(200)]}
+    chats[2] = [("user", "\\1 </turn>"), ("assistant", "é\n<turn>"), ("assistant", "")]
+    short = [(2, turn, *said) for turn, said in enumerate(chats[2])]
+    table = spark.createDataFrame(short, "conv_id long, turn long, role string, text string").union(huge)
+    found = keyed(chat_report(gather_turns(table)), "conv_id")
+    for conv_id, turns in chats.items():
+        trained = [text for role, text in turns if role == "assistant"]
+        listed = sha256(f"{role}\n{text}\n" for role, text in turns)
+        assert list(found[conv_id].values())[1:5] == [len(turns), listed, sum(map(len, trained)), sha256(trained)]
+    assert chat_report(gather_turns(table.limit(0))).isEmpty()
+
+
 def test_a_caller_can_declare_a_layout(spark):
     layouts = {"ticket": (FixedTurn("system", "rules", optional=True), FixedTurn("user", "ticket.body"))}
     table = table_of(spark, [{"ticket": {"body": "Help"}, "rules": "Be brief"}])

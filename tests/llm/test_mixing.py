@@ -1,11 +1,15 @@
-"""Raked sampling meets its marginals."""
+"""Raked sampling meets its marginals, and topics follow subjects."""
+
+import random
 
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from gradeflow.llm.mixing import Smoothed, describe_documents, mix_documents
+from gradeflow.llm import mixing
+from gradeflow.llm.mixing import Smoothed, mix_documents
+from gradeflow.llm.topics import describe_documents
 from gradeflow.operators import joins
 from tests.compare import keyed
 from tests.llm.corpus import ODD_TEXTS, documents, runs_python
@@ -97,6 +101,36 @@ def test_a_contradiction_is_named_and_does_not_stop_the_other_values(spark):
     assert message.startswith("2 targets") and "lang 'hu' gets 20 of 180" in message and "lang 'fi'" in message
 
 
+@pytest.mark.filterwarnings("error::UserWarning")
+def test_slow_raking_goes_on_until_the_targets_are_met_with_one_job_a_sweep(spark, monkeypatch):
+    sweep, jobs, context = mixing._sweep, [], spark.sparkContext
+
+    def counted_sweep(*arguments):
+        context.setJobGroup(f"sweep {len(jobs)}", "")
+        progress = sweep(*arguments)
+        jobs.append(len(context.statusTracker().getJobIdsForGroup(f"sweep {len(jobs)}")))
+        context.setJobGroup("after the sweep", "")
+        return progress
+
+    monkeypatch.setattr(mixing, "_sweep", counted_sweep)
+    cells = [("a", "en", 9400), ("a", "de", 600), ("b", "en", 600), ("b", "de", 9400)]
+    docs = spark.createDataFrame([(doc_id, *cell) for doc_id, cell in enumerate(cells)], SCHEMA)
+    targets = {"source": Smoothed(0), "lang": {"en": 52, "de": 48}}
+    mixed = mix_documents(docs, targets, keep_share=0.1, tolerance=1e-5).toPandas()
+    assert shares(mixed, "lang", "probability") == pytest.approx({"en": 0.52, "de": 0.48}, rel=1e-5)
+    assert len(jobs) > 30 and max(jobs) == 1
+
+
+@pytest.mark.filterwarnings("error::UserWarning")
+def test_targets_within_a_column_agree_with_it_and_derived_ones_give_way(spark):
+    cells = [("a", "en", 900), ("b", "en", 100), ("c", "de", 400)]
+    docs = spark.createDataFrame([(doc_id, *cell) for doc_id, cell in enumerate(cells)], SCHEMA)
+    nested = mix_documents(docs, {"lang": Smoothed(0), "source": Smoothed(0.5, "lang")}, keep_share=0.1).toPandas()
+    assert shares(nested, "source", "probability") == pytest.approx({"a": 3 / 8, "b": 1 / 8, "c": 1 / 2})
+    opposed = mix_documents(docs, {"source": Smoothed(0), "lang": Smoothed(0)}, keep_share=0.1).toPandas()
+    assert shares(opposed, "source", "probability") == pytest.approx(dict.fromkeys("abc", 1 / 3))
+
+
 def test_odd_rows(spark):
     rows = [(1, None, None, 30), (1, "", None, 30), (None, "a", "en", 20), (3, "a", "en", None), (4, "a", "en", -5)]
     docs = spark.createDataFrame(rows, SCHEMA).withColumns(dict.fromkeys(["weight", "margin_0"], F.lit("mine")))
@@ -108,6 +142,22 @@ def test_odd_rows(spark):
 
 def test_descriptions_depend_on_the_words_alone(spark):
     texts = dict(enumerate([*ODD_TEXTS, "b a c a", "c\nb  a"]))
-    described = keyed(describe_documents(documents(spark, texts, topic=list(texts.values()))), "doc_id")
+    docs = documents(spark, texts, topic=list(texts.values()), lang=[None, *["en"] * (len(texts) - 1)])
+    described = keyed(describe_documents(docs), "doc_id")
     assert all(described[key]["n_tokens"] == len((text or "").encode().split()) for key, text in texts.items())
     assert described[0]["topic"] is None and described[len(texts) - 1]["topic"] == described[len(texts) - 2]["topic"]
+
+
+def test_topics_recover_planted_subjects_in_each_language(spark):
+    rng, zipf = random.Random(0), [1 / rank for rank in range(1, 301)]
+
+    def text(lang: str, subject: int) -> str:
+        common = rng.choices([f"{lang}{rank}" for rank in range(300)], zipf, k=140)
+        return " ".join(common + rng.choices([f"{lang}{subject}x{rank}" for rank in range(300)], zipf, k=60))
+
+    planted = [(rng.choice(["en", "de"]), rng.choice([0, 0, 1, 2, 3])) for _ in range(1200)]
+    langs, subjects = map(list, zip(*planted))
+    result = describe_documents(documents(spark, [(None, text(*one)) for one in planted], lang=langs, subject=subjects))
+    described = result.toPandas()
+    assert (described["topic"].str[:2] == described["lang"]).all() and not runs_python(result)
+    assert pd.crosstab(described["topic"], described["subject"]).max(axis=1).sum() > 0.95 * len(planted)

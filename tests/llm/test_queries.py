@@ -4,6 +4,7 @@ import itertools
 import zlib
 
 import numpy as np
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ import corpus_pipeline
 from gradeflow.llm import packing, queries, queries_sql
 from gradeflow.llm.tables import read_corpus_table, stored
 from tests.compare import assert_same_rows, keyed, records, run_sql
+from tests.llm import test_licenses, test_simhash
 from tests.llm.corpus import ODD_TEXTS, documents, prose, token_ids
 
 
@@ -69,12 +71,51 @@ def test_quality_on_held_out_labels(spark, sample_dir):
     assert np.mean(is_right) > 0.95
 
 
-def test_base_licence_labels_are_among_all_labels(spark, sample_dir):
+def test_held_out_labels_move_no_score(spark, sample_dir, tmp_path):
+    labels = pq.read_table(f"{sample_dir}/labels.parquet").to_pandas()
+    is_held_out = labels["doc_id"].map(lambda doc_id: zlib.crc32(str(doc_id).encode()) % 4 == 2)
+    labels.assign(quality=labels["quality"] ^ is_held_out).astype(labels.dtypes).to_parquet(tmp_path / "labels.parquet")
+    pq.write_table(pq.read_table(f"{sample_dir}/documents.parquet"), tmp_path / "documents.parquet")
+    assert_same_rows(queries.quality_scores(spark, str(tmp_path)), queries.quality_scores(spark, sample_dir))
+
+
+def test_base_licence_findings_equal_a_plain_scan(spark, sample_dir):
     texts = column_of(sample_dir, "documents", "text")
+    names = {"mit": ["mit", "license"], "apache": ["apache", "license"], "gpl": ["general", "public", "license"]}
     for row in records(queries.license_findings(spark, sample_dir)):
-        assert ("mit" in row["base_labels"]) == ("mit license" in texts[row["doc_id"]].lower())
-        assert set(row["base_labels"].split(",")) <= {"", *row["labels"].split(",")}
-        assert (row["n_base"] == 0) == (row["first_word"] is None) == (row["last_word"] is None)
+        words = test_licenses.words_of(texts[row["doc_id"]])
+        starts = itertools.product(range(len(words)), names)
+        places = {at: label for at, label in starts if words[at : at + len(names[label])] == names[label]}
+        expected = len(words), len(places), min(places, default=None), max(places, default=None)
+        assert (row["n_words"], row["n_base"], row["first_word"], row["last_word"]) == expected
+        assert row["base_labels"] == ",".join(sorted(set(places.values())))
+        assert set(places.values()) <= set(row["labels"].split(","))
+
+
+def test_near_duplicate_groups_equal_brute_force(spark, sample_dir):
+    values = {key: test_simhash.fingerprint(text) for key, text in column_of(sample_dir, "documents", "text").items()}
+    expected = [(key, f"{values[key]:016x}", root) for key, root in test_simhash.brute_force(values, 2).items()]
+    assert sorted(queries.near_duplicate_groups(spark, sample_dir).collect()) == sorted(expected)
+
+
+def test_the_mixed_sample_equals_plain_raking(spark, sample_dir):
+    mixed = queries.mixed_sample(spark, sample_dir).toPandas().fillna({"topic": ""})
+    tokens = mixed["n_tokens"]
+
+    def quotas(rows, column: str, exponent: float, budget: float):
+        supply, low, high = rows.groupby(column)["n_tokens"].sum(), 0.0, budget
+        for _ in range(80):
+            quota = np.minimum(supply, (low + high) / 2 * supply**exponent)
+            low, high = ((low + high) / 2, high) if quota.sum() < budget else (low, (low + high) / 2)
+        return rows[column].map(quota)
+
+    wanted = {name: quotas(mixed, name, power, tokens.sum() / 2) for name, power in (("lang", 0.7), ("source", 0.5))}
+    by_lang = [quotas(rows, "topic", 0.7, wanted["lang"][rows.index[0]]) for _, rows in mixed.groupby("lang")]
+    weights = pd.Series(1.0, mixed.index)
+    for column, quota in [("topic", pd.concat(by_lang)), *wanted.items()] * 100:
+        weights *= quota / (weights.clip(upper=1) * tokens).groupby(mixed[column]).transform("sum")
+    assert mixed["topic"].nunique() > 16
+    assert np.allclose(mixed["probability"][tokens > 0], weights.clip(upper=1)[tokens > 0], rtol=0.01)
 
 
 def test_recall_of_nearest_embeddings(spark, sample_dir):
@@ -100,6 +141,8 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, sample_dir):
     assert sum(len(row["text"]) for row in trimmed) < sum(len(row["text"] or "") for row in good)
     assert all(row["n_chars"] == len(row["text"]) for row in trimmed)
     assert len({row["text"] for row in unique}) == len(unique)
+    before, after = (sum(len(row["text"].split()) for row in rows) for rows in (unique, mixed))
+    assert after / before == pytest.approx(queries.MIX_KEEP_SHARE, abs=0.08)
     assert {row["doc_id"] for row in pieces} == {row["doc_id"] for row in mixed} < {row["doc_id"] for row in unique}
     assert sum(row["length"] for row in pieces) == sum(map(len, token_ids([row["text"] for row in mixed])))
 
@@ -112,4 +155,11 @@ def empty_corpus(sample_dir, tmp_path) -> str:
 
 
 def test_the_pipeline_on_empty_tables(spark, empty_corpus):
-    assert corpus_pipeline.run(spark, empty_corpus).isEmpty()
+    with pytest.warns(UserWarning, match="labelled as good"):
+        assert corpus_pipeline.run(spark, empty_corpus).isEmpty()
+
+
+def test_without_labels_no_document_is_dropped_for_its_quality(spark, sample_dir, empty_corpus):
+    docs = read_corpus_table(spark, sample_dir, "documents")
+    with pytest.warns(UserWarning, match="labelled as good"):
+        assert corpus_pipeline.keep_good_documents(spark, docs, empty_corpus).count() == docs.count()

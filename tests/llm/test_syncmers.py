@@ -3,11 +3,13 @@
 import itertools
 import random
 import struct
+from collections import Counter
 
 import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+from gradeflow.llm.queries import fingerprint_report
 from gradeflow.llm.syncmers import Syncmers, characters, fingerprint_documents, likeness, shared_passages, to_hex
 from tests.llm.corpus import ODD_TEXTS, documents, prose, runs_python
 
@@ -61,11 +63,32 @@ def test_likeness_follows_the_shared_part(spark):
     assert [row[0] for row in found] == [1, 1, 0, 0, pytest.approx(0.6, abs=0.06), pytest.approx(0.6, abs=0.06)]
 
 
+def test_likeness_counts_anchors_that_agree_in_shift_and_each_only_once(spark):
+    def placed(text: str) -> Counter:
+        anchors = brute_force(text.encode().split(), 5, 2)
+        return Counter((a[1], b[0] - a[0], b[1]) for a, b in zip([(0, None), *anchors], anchors))
+
+    def plain_likeness(left: str, right: str) -> float:
+        either = (placed(left) | placed(right)).total()
+        return (placed(left) & placed(right)).total() / either if either else 1.0
+
+    phrases = [prose(seed, 5) for seed in range(100)]
+    texts = [prose(1, 400), " ".join([prose(1, 400)] * 20), " ".join(phrases), " ".join(phrases[::-1]), "", "a b"]
+    report = fingerprint_report(documents(spark, dict(enumerate(texts))), lambda own, other: F.concat_ws(" ", other, own))
+    rows = report.orderBy("doc_id").collect()
+    for row, text, following in zip(rows, texts, texts[1:] + texts[:1], strict=True):
+        expected = plain_likeness(text, f"{following} {text}"), plain_likeness(text, following)
+        assert (row.near_edited, row.near_next) == pytest.approx(expected)
+        positions = itertools.accumulate(int(digit, 16) for digit in row.fingerprint[::6])
+        assert list(positions) == [position for position, _ in brute_force(text.encode().split(), 5, 2)]
+    assert rows[0].near_next < 0.06 and rows[2].near_next == 0 and not runs_python(report)
+
+
 def test_every_row_gets_a_fingerprint(spark):
     docs = documents(spark, [(1, "a b"), (1, "a b"), (None, None)], fingerprint=["mine"] * 3)
     fingerprints = fingerprint_documents(docs).select(to_hex(F.col("fingerprint")))
     first, second, empty = [row[0] for row in fingerprints.collect()]
-    assert first == second and len(first) == 8 and empty == ""
+    assert first == second and len(first) == 6 and empty == ""
     assert not runs_python(fingerprints)
     assert fingerprint_documents(documents(spark, {})).isEmpty()
 
