@@ -73,6 +73,13 @@ def fetch_if_small(table: DataFrame) -> DataFrame | None:
     return table.sparkSession.createDataFrame(rows, table.schema)
 
 
+def is_small(stored: DataFrame) -> bool:
+    """Whether a stored table may be broadcast. Executors measure its rows as text, so none of them is fetched."""
+    sizes = stored.select(F.octet_length(F.struct("*").cast("string")).alias("size")).limit(BROADCAST_ROWS + 1)
+    n_rows, n_bytes = sizes.agg(F.count("*"), F.zeroifnull(F.sum("size"))).first()
+    return n_rows <= BROADCAST_ROWS and n_bytes <= BROADCAST_BYTES
+
+
 def join_summary(rows: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows to a summary with one row per key: by broadcast if it proves small, else by `lookup`."""
     fetched = fetch_if_small(summary)
@@ -106,11 +113,10 @@ def mark_probably_in(rows: DataFrame, wanted: DataFrame, on: Sequence[str], flag
 
 
 def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that match none of a table of keys. At most the rows that may match one are shuffled."""
-    fetched = fetch_if_small(keys)
+    """The rows that match none of a stored table of keys. At most the rows that may match one are shuffled."""
     packed = rows.select(*keys.columns, F.struct("*").alias("_row"))
-    if fetched is not None:
-        return packed.join(F.broadcast(fetched), keys.columns, "left_anti").select("_row.*")
+    if is_small(keys):
+        return packed.join(F.broadcast(keys), keys.columns, "left_anti").select("_row.*")
     marked = mark_probably_in(packed, keys, keys.columns, "_may_match")
     cleared = marked.where("_may_match").join(keys, keys.columns, "left_anti")
     return marked.where(~F.col("_may_match")).unionByName(cleared).select("_row.*")
