@@ -116,11 +116,13 @@ def resolve_paths(labels: DataFrame, listing: DataFrame) -> DataFrame:
     )
 
 
-def require_images(resolved: DataFrame) -> None:
-    """Raise `FileNotFoundError` for the first label for which `resolve_paths` found no file."""
-    missing = resolved.where(F.col("matched_by") == "missing").orderBy("dataset", "row_no").first()
-    if missing is not None:
-        raise FileNotFoundError(f"no file for image {missing.id_code!r} in folder {missing.folder}")
+def require_images(resolved: DataFrame) -> DataFrame:
+    """The rows of `resolve_paths`, which fail whatever job computes them once it meets a label without a file.
+
+    The check is a filter in that job's own pass, so it costs no second join and holds whichever columns are read.
+    """
+    message = F.format_string("no file for image '%s' in folder %s", "id_code", "folder")
+    return resolved.where(F.when(F.col("matched_by") == "missing", F.raise_error(message)).otherwise(True))
 
 
 def inventory_folders(listing: DataFrame, labels: DataFrame) -> DataFrame:

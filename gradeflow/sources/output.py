@@ -2,18 +2,17 @@
 
 import uuid
 from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
+from functools import partial
 from typing import Any
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StringType, StructType
 
-from gradeflow.storage import SmallFiles, join_path, shared_folder
+from gradeflow.storage import SmallFiles, join_path, run_together, shared_folder
 
 # The folder with a note for each table that was saved.
 _CLAIMS = "_saved"
@@ -57,10 +56,7 @@ class OutputFolder:
         tables = [(name, rows, partition_by), *((other, table, ()) for other, table in others.items())]
         for table_name, _, _ in tables:
             self.claim(table_name)
-        with ThreadPoolExecutor(len(tables)) as pool:
-            writes = [pool.submit(inheritable_thread_target(self.spark)(self._write), *table) for table in tables]
-        for write in writes:
-            write.result()
+        run_together(self.spark, [partial(self._write, *table) for table in tables], len(tables))
         stored = self.spark.read.schema(rows.schema).parquet(self.path(name))
         # Spark reads the partition of the empty string back as null.
         texts = [column for column in partition_by if rows.schema[column].dataType == StringType()]
@@ -77,8 +73,7 @@ class OutputFolder:
 
     def save_csv(self, name: str, report: DataFrame, order_by: Sequence[str]) -> None:
         """Write a report as sorted CSV with a header. A small report ends up in a single file."""
-        self.claim(name)
-        self._publish(name, report.orderBy(*order_by).write.option("header", True).csv)
+        self.publish(name, report.orderBy(*order_by).write.option("header", True).csv)
 
     def save_json(self, name: str, value: Any) -> None:
         """Write a small JSON file."""
@@ -93,11 +88,11 @@ class OutputFolder:
         return self.path(name)
 
     def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str]) -> None:
-        self._publish(name, rows.write.partitionBy(*partition_by).parquet)
+        self.publish(name, rows.write.partitionBy(*partition_by).parquet)
 
-    def _publish(self, name: str, write_to: Callable[[str], None]) -> None:
-        """Write a table. Spark's overwrite mode would delete the earlier one before computing a single row."""
-        path = self.path(name)
+    def publish(self, name: str, write_to: Callable[[str], None]) -> None:
+        """Let `write_to` make a table. Spark's overwrite mode would delete the earlier one before computing a row."""
+        path = self.claim(name)
         if not self._files.exists(path):
             write_to(path)
             return

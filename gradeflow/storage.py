@@ -5,9 +5,13 @@ import os
 import re
 import tempfile
 import uuid
+from collections import deque
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyarrow import fs
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -46,6 +50,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def run_together(spark: SparkSession, writes: Iterable[Callable[[], None]], at_once: int) -> None:
+    """Run Spark actions, `at_once` at a time, so that none leaves the cluster idle. They are taken as they are due."""
+    with ThreadPoolExecutor(at_once) as pool:
+        running = deque()
+        for write in writes:
+            if len(running) == at_once:
+                running.popleft().result()
+            running.append(pool.submit(inheritable_thread_target(spark)(write)))
+    for write in running:
+        write.result()
+
+
 class SmallFiles:
     """Whole-file access through the session's Hadoop configuration, without starting a Spark job."""
 
@@ -81,6 +97,11 @@ class SmallFiles:
         file_system, location = self._locate(path)
         return file_system.isFile(location)
 
+    def size(self, path: str) -> int:
+        """The bytes of a file, or of all files below a folder."""
+        file_system, location = self._locate(path)
+        return file_system.getContentSummary(location).getLength()
+
     def parquet_columns(self, uri: str) -> set[str]:
         """The names of the columns in a Parquet file, as its footer has them."""
         parquet, location = self._jvm.org.apache.parquet.hadoop, self._path_class(self._jvm.java.net.URI(uri))
@@ -118,6 +139,7 @@ class SmallFiles:
     def rename(self, path: str, new_path: str) -> None:
         """Give a file or folder a path that is still free."""
         file_system, location = self._locate(new_path)
+        file_system.mkdirs(location.getParent())
         if not file_system.rename(self._path_class(path), location):
             raise OSError(f"could not publish {new_path}; is another job writing to the same folder?")
 
