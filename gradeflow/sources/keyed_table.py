@@ -11,8 +11,10 @@ from gradeflow.operators.ranking import latest
 from gradeflow.sources.output import small_table
 from gradeflow.storage import Journal, SmallFiles, join_path, materialize
 
-# Readers merge at most this many parts of a bucket; the next commit that touches it folds them into one.
+# Readers merge at most this many parts of a bucket; the next commit that touches it folds the newest into one.
 MAX_PARTS = 16
+# A fold takes in an older part only if that is at most so many times as large as the newer ones together.
+TIER_RATIO = 2
 
 _BUCKET = "bucket"
 
@@ -26,7 +28,8 @@ class KeyedTable:
     Rows are divided into `buckets` by a hash of `divide_by`, by default the whole key. A commit writes
     only its changed rows, as a new Parquet part, and then publishes the parts of every bucket. So a stop
     in between leaves the table as it was, and a commit neither reads nor rewrites buckets that it does
-    not change. Of the rows of a key, the one highest in `newest_by` is current, and among equals the one
+    not change. Parts are folded by size, so a large one is rewritten only once the commits after it amount to
+    half of it. Of the rows of a key, the one highest in `newest_by` is current, and among equals the one
     committed last.
 
     The number of buckets is fixed by the first commit; by default it is that of the shuffle partitions.
@@ -83,16 +86,31 @@ class KeyedTable:
         parts = self._parts(commit)
         if full := {bucket for bucket, names in parts.items() if len(names) >= MAX_PARTS}:
             changes = materialize(changes)
-            full &= self._buckets_of(changes)
-            folded = self._merge(changes.unionByName(self._load(parts, full)))
-            changes = folded.where(~(F.col("_deleted") & self._bucket.isin(*full)))
-            parts = {bucket: names for bucket, names in parts.items() if bucket not in full}
+            tiers = {bucket: self._top_tier(bucket, parts[bucket]) for bucket in full & self._buckets_of(changes)}
+            parts |= {bucket: parts[bucket][: -len(tier)] for bucket, tier in tiers.items()}
+            folded = self._merge(changes.unionByName(self._load(tiers, tiers)))
+            # A deletion may be forgotten only where no older part is left that could hold the row.
+            rewritten = [bucket for bucket in tiers if not parts[bucket]]
+            changes = folded.where(~(F.col("_deleted") & self._bucket.isin(rewritten)))
         part = f"{commit:08d}-{uuid.uuid4().hex}"
         for bucket in self._write(changes, part):
             parts[bucket] = [*parts.get(bucket, []), part]
         self._journal.append(commit, {"buckets": self._buckets, "parts": parts})
         self._commits.append(commit)
 
+    def _top_tier(self, bucket: str, names: list[str]) -> list[str]:
+        """The newest parts of a bucket that are worth folding; at least one."""
+        files, first, size = SmallFiles(self._spark), len(names), 0
+        while first:
+            older = files.size(self._folder(names[first - 1], bucket))
+            if size and older > TIER_RATIO * size:
+                break
+            first, size = first - 1, size + older
+        return names[first:]
+
+    def _folder(self, part: str, bucket: str) -> str:
+        return join_path(self._path, "parts", part, f"{_BUCKET}={bucket}")
+
     def _buckets_of(self, rows: DataFrame) -> set[str]:
         return {"0"} if self._buckets == 1 else set(rows.agg(F.collect_set(self._bucket)).first()[0])
 
@@ -109,7 +127,7 @@ class KeyedTable:
         return {} if earlier is None else self._journal.read(earlier)["parts"]
 
     def _load(self, parts: Parts, buckets: Iterable[str]) -> DataFrame:
-        paths = [join_path(self._path, "parts", part, f"{_BUCKET}={one}") for one in buckets for part in parts[one]]
+        paths = [self._folder(part, bucket) for bucket in buckets for part in parts[bucket]]
         if not paths:
             return small_table(self._spark, [], self._stored_schema)
         return self._spark.read.schema(self._stored_schema).parquet(*paths)

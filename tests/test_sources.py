@@ -7,6 +7,7 @@ from types import SimpleNamespace
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from gradeflow.plans import evaluation, files, graders, importing, labels, metrics, scoring, shift
@@ -80,8 +81,9 @@ def test_an_imported_store_feeds_the_other_jobs(spark, store, tmp_path):
     assert stats["a/images/odd +name%.png"]["brightness"] == 200
     assert stats["b/train/Eye_1.jpg"]["dataset"] == "B"
     assert not stats["a/images/text.png"]["readable"]
-    with pytest.raises(FileNotFoundError, match="'absent' in folder a/images"):
-        files.resolve_image_paths(spark, tables, strict=True)
+    strict = files.resolve_image_paths(spark, tables, strict=True)
+    with pytest.raises(SparkRuntimeException, match="'absent' in folder a/images"):
+        strict.count()
 
 
 def test_a_real_folder_is_listed_with_its_empty_files(spark, store, empty_dir, monkeypatch):
@@ -159,6 +161,22 @@ def test_a_small_commit_neither_reads_nor_rewrites_other_buckets(spark, tmp_path
     assert dict(table.read().collect()) == dict.fromkeys(range(40), 1) | {7: 2}
 
 
+def test_small_commits_are_folded_without_reading_a_large_part(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "MAX_PARTS", 3)
+    table = KeyedTable(spark, str(tmp_path), "id bigint, value int", ["id"], buckets=1)
+    table.upsert(spark.range(50_000).withColumn("value", F.lit(1)), 0)
+    large = {path: path.read_bytes() for path in tmp_path.glob("parts/*/*/*.parquet")}
+    # The damage is made up for the test: reading the large part would fail.
+    for path, content in large.items():
+        path.write_bytes(bytes(len(content)))
+    for commit in range(1, 7):
+        table.upsert(spark.range(commit, commit + 1).withColumn("value", F.lit(2)), commit, F.col("id") == 1)
+    for path, content in large.items():
+        path.write_bytes(content)
+    assert dict(table.read().groupBy("value").count().collect()) == {1: 49_994, 2: 5}
+    assert len(table.read().inputFiles()) <= len(large) + 2
+
+
 def test_a_rerun_replaces_the_training_set_and_nothing_else(spark, awkward_dir, tmp_path):
     output = write_files(tmp_path / "out", {"notes.txt": "mine"})
     labels.prepare_training_set(spark, awkward_dir, output)
