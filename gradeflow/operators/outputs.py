@@ -12,6 +12,7 @@ from gradeflow.constants import GRADES, IMAGE_KEY
 from gradeflow.functions.grades import is_grade
 from gradeflow.functions.logits import CLASS_WIDTH, LOGIT_WIDTHS, class_prediction, confidence, prediction
 from gradeflow.functions.numeric import is_finite_vector, sum_where, total, vector_problem
+from gradeflow.operators.joins import lookup
 from gradeflow.operators.labels import has_id
 from gradeflow.operators.ranking import first_rows, latest
 
@@ -71,6 +72,19 @@ def latest_predictions(outputs: DataFrame) -> DataFrame:
     return latest(outputs.select(*SCORING_KEY, "output_id", "true_grade", predicted), SCORING_KEY, "output_id")
 
 
+def with_mean_miss(labels: DataFrame, outputs: DataFrame) -> DataFrame:
+    """Add `mean_miss`: by how many grades the models' latest predictions miss a label; null if there are none.
+
+    Predictions are counted by grade per image first, so a repeated id does not multiply the join.
+    """
+    counts = {grade: f"n_predicted_{grade}" for grade in GRADES}
+    by_image = latest_predictions(usable(outputs)).groupBy(*IMAGE_KEY)
+    votes = by_image.agg(*(F.count_if(F.col("prediction") == grade).alias(name) for grade, name in counts.items()))
+    misses = total(F.col(name) * F.abs(F.col("diagnosis") - grade) for grade, name in counts.items())
+    joined = lookup(labels, votes, IMAGE_KEY, "left", spread_by=["row_no"])
+    return joined.select(*labels.columns, (misses / total(map(F.col, counts.values()))).alias("mean_miss"))
+
+
 def logged_confidences(outputs: DataFrame) -> DataFrame:
     """`confidence` and whether it was `correct`, for every logged row of a graded five-class output."""
     logits = F.col("logits")

@@ -5,9 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gradeflow.constants import DATASET_A
 from gradeflow.functions.grades import is_grade
+from gradeflow.operators.confusion import in_dataset
 from gradeflow.operators.labels import from_dataset_a, from_dataset_b, mark_listed
+from gradeflow.operators.sampling import EXTERNAL, TRAIN, stratified_split
 from gradeflow.sources.tables import read_table
+from gradeflow.storage import materialize
 
 
 def read_labels_a(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,3 +52,21 @@ def accepted(screened: DataFrame) -> DataFrame:
 def set_aside(screened: DataFrame) -> DataFrame:
     """The other screened labels, with their reason."""
     return screened.where(F.col("reason").isNotNull()).select("dataset", "row_no", "id_code", "diagnosis", "reason")
+
+
+def listed_labels_a(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dataset A's labels, screened for a valid grade and a listed image file."""
+    return screen(read_labels_a(spark, data_dir), read_table(spark, data_dir, "file_listing"))
+
+
+def with_splits(screened: DataFrame, seed: int) -> DataFrame:
+    """The accepted labels with their `split`: 'train' or 'val' in dataset A, by their keys alone, else 'external'."""
+    in_domain = in_dataset(DATASET_A)
+    external = accepted(screened).where(~in_domain).withColumn("split", F.lit(EXTERNAL))
+    return stratified_split(accepted(screened).where(in_domain), seed=seed).select(*external.columns).union(external)
+
+
+def training_pool(spark: SparkSession, data_dir: str, seed: int) -> DataFrame:
+    """The labels of dataset A that are not held out, with the `split_size` of their grade."""
+    listed = materialize(accepted(listed_labels_a(spark, data_dir)))
+    return stratified_split(listed, seed=seed).where(F.col("split") == TRAIN)

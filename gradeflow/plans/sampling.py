@@ -24,8 +24,9 @@ from gradeflow.operators.heads import usable_vectors
 from gradeflow.operators.labels import B_SPLITS, mark_listed, united_order
 from gradeflow.operators.ranking import first_rows
 from gradeflow.operators.sampling import balanced_draws, batch_of, cut_batches, mixup
-from gradeflow.plans.inputs import read_labels, read_labels_a, read_labels_b
-from gradeflow.sources.tables import read_table
+from gradeflow.operators.weighted import weighted_draws
+from gradeflow.plans.inputs import read_labels, read_labels_a, read_labels_b, training_pool
+from gradeflow.sources.tables import read_table, table_path
 
 # The places in dataset B's united label files that make up the standard panel of examples.
 PANEL_POSITIONS = (0, 50, 100, 150, 200, 250, 300, 400)
@@ -63,6 +64,36 @@ def balanced_resample(
     )
 
 
+def resample_by_row_weight(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    weight_column: str | None = None,
+    weights_path: str | None = None,
+    epochs: int = 10,
+    batch_size: int = BATCH_SIZE,
+    seed: int = SEED,
+) -> DataFrame:
+    """Draw each epoch's training rows with replacement by a weight per row, in batches.
+
+    By default a row weighs 1 / the count of its grade, times the mean number of grades by which the models miss
+    it if any scored it; so rare grades and hard images come more often. Your own weights are the `weight_column`
+    of the Parquet table at `weights_path`, by default the label table, with one row per `row_no`. The job
+    fails on a weight that is missing, repeated, negative or not finite.
+    """
+    pool = training_pool(spark, data_dir, seed)
+    if weight_column or weights_path:
+        given = spark.read.parquet(weights_path or table_path(data_dir, "labels_a")).groupBy("row_no")
+        weight = F.when(F.count("*") == 1, F.max(F.col(weight_column or "weight").cast("double")))
+        weighted = pool.join(given.agg(weight.alias("weight")), "row_no", "left")
+    else:
+        missed = outputs.with_mean_miss(pool, read_table(spark, data_dir, "model_outputs").where(in_dataset(DATASET_A)))
+        weighted = missed.withColumn("weight", 1 / F.col("split_size") * F.coalesce("mean_miss", F.lit(1.0)))
+    return weighted_draws(weighted.select("row_no", "diagnosis", "weight"), epochs, seed=seed).select(
+        "epoch", "draw_no", batch_of(F.col("draw_no"), batch_size).alias("batch_no"), "row_no", "diagnosis", "weight"
+    )
+
+
 def _batches_in_file_order(spark: SparkSession, data_dir: str, batch_size: int) -> DataFrame:
     labels = read_labels(spark, data_dir).where(is_grade(F.col("diagnosis")))
     rows = labels.select(F.concat_ws("_", "dataset", "split").alias("loader"), "row_no", "diagnosis")
