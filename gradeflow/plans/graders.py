@@ -4,7 +4,8 @@ Each holds out a stratified fifth of the labels and returns the best model's log
 prediction for every usable one. Each writes `predictions`, `epoch_log`, `quarantine`, a checkpoint
 per epoch in `checkpoints`, and the best model so far as `best_model.json`. At the end that model
 also becomes the table `saved_models`, for the scoring jobs. Run again on the same folder, a job resumes.
-The vectors, of `feature_width` values, come from the input folder or from `features_dir`.
+The vectors, of `feature_width` values, come from the input folder or from `features_dir`. Only
+`train_wide_head` returns the heads instead of their predictions.
 """
 
 from dataclasses import replace
@@ -13,11 +14,12 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gradeflow.constants import DATASET_A, FEATURE_WIDTH, SEED, WEIGHT_DECAY
+from gradeflow.constants import DATASET_A, FEATURE_WIDTH, SEED
 from gradeflow.operators import confusion
-from gradeflow.operators.heads import Head, apply_heads, attach_vectors, mark_vectors
-from gradeflow.operators.sampling import EXTERNAL, VAL, stratified_split
-from gradeflow.plans.inputs import accepted, read_labels, read_labels_a, reject_where, screen, set_aside
+from gradeflow.operators.heads import Head, apply_heads, mark_vectors
+from gradeflow.operators.sampling import EXTERNAL, VAL
+from gradeflow.plans.inputs import listed_labels_a, read_labels, read_labels_a, reject_where, screen
+from gradeflow.plans.vectors import LABEL_COLUMNS, STAGE_WEIGHTED, LabelledVectors, features_of_a, usual_width
 from gradeflow.sources.models import NEW_MODEL_ID, save_model
 from gradeflow.sources.output import OutputFolder
 from gradeflow.sources.tables import read_table
@@ -25,27 +27,17 @@ from gradeflow.storage import materialize
 from gradeflow.training.epochs import epoch_log, load_best_model
 from gradeflow.training.graders import Recipe, train_grader
 
-_LABEL_COLUMNS = ("dataset", "row_no", "diagnosis", "split")
-_STAGE_WEIGHTED = Recipe(10, "val_loss", stage_weighted=True, weight_decay=WEIGHT_DECAY)
-
 
 def _train_and_predict(screened: DataFrame, features: DataFrame, recipe: Recipe, output: OutputFolder) -> DataFrame:
-    """The labels are split by their keys alone. Then the vectors are attached, and labels without one set aside."""
-    in_domain, screened = confusion.in_dataset(DATASET_A), materialize(screened)
-    external = accepted(screened).where(~in_domain).withColumn("split", F.lit(EXTERNAL))
-    split = stratified_split(accepted(screened).where(in_domain), seed=recipe.seed).select(*external.columns)
-    labels = split.unionByName(external).select(*_LABEL_COLUMNS, "id_code")
-    matched = attach_vectors(labels, features, recipe.feature_width, keys_like=screened)
-    matched = materialize(reject_where(matched, F.col("features").isNull(), "no_vector"))
-    state = train_grader(accepted(matched).where(in_domain), recipe, output)
-
+    vectors = LabelledVectors.of(screened, features, recipe.feature_width, recipe.seed)
+    state = train_grader(vectors.examples.where(confusion.in_dataset(DATASET_A)), recipe, output)
     best = Head(NEW_MODEL_ID, np.array(load_best_model(output)["coefficients"]))
     save_model(output, best, mixup=recipe.mixup)
     return output.save(
         "predictions",
-        apply_heads(accepted(matched), [best], _LABEL_COLUMNS).drop("model_id"),
+        apply_heads(vectors.examples, [best], LABEL_COLUMNS).drop("model_id"),
         epoch_log=epoch_log(output.spark, state),
-        quarantine=set_aside(screened).unionByName(set_aside(matched)),
+        quarantine=vectors.quarantine,
     )
 
 
@@ -55,14 +47,6 @@ def _require_vector(screened: DataFrame, features: DataFrame, width: int) -> Dat
     return reject_where(marked, ~F.col("has_vector"), "no_vector").drop("has_vector")
 
 
-def _features_of_a(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "image_features").where(confusion.in_dataset(DATASET_A))
-
-
-def _listed_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    return screen(read_labels_a(spark, data_dir), read_table(spark, data_dir, "file_listing"))
-
-
 def _report_on(predictions: DataFrame, split: str, output: OutputFolder) -> None:
     chosen = predictions.where(F.col("split") == split).withColumnRenamed("diagnosis", "true_grade")
     cells = materialize(confusion.count_cells(chosen, ["split"]))
@@ -92,9 +76,31 @@ def train_ordinal_grader(
     Writes predictions, the epoch log, checkpoints and the best model. Run again on the same folder, it resumes.
     """
     output = OutputFolder(spark, output_dir, "train_ordinal_grader")
-    recipe = replace(_STAGE_WEIGHTED, epochs=epochs, seed=seed, feature_width=feature_width)
-    features = _features_of_a(spark, features_dir or data_dir)
-    return _train_and_predict(_listed_labels(spark, data_dir), features, recipe, output).drop("dataset")
+    recipe = replace(STAGE_WEIGHTED, epochs=epochs, seed=seed, feature_width=feature_width)
+    features = features_of_a(spark, features_dir or data_dir)
+    return _train_and_predict(listed_labels_a(spark, data_dir), features, recipe, output).drop("dataset")
+
+
+def train_wide_head(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    epochs: int = 10,
+    seed: int = SEED,
+    feature_width: int | None = None,
+    features_dir: str | None = None,
+) -> DataFrame:
+    """Train the ordinal head on stored vectors of any width, such as a ResNet's 2,048, and return every epoch's head.
+
+    The width is the commonest one unless given. Split and training loss are those of `train_ordinal_grader`,
+    but held-out rows all count alike. Writes `epochs`, `quarantine` and checkpoints, and replaces the table
+    `saved_models` whenever the held-out loss is strictly lower. Run again on the same folder, it resumes.
+    """
+    features = features_of_a(spark, features_dir or data_dir)
+    width = feature_width or usual_width(features)
+    vectors = LabelledVectors.of(listed_labels_a(spark, data_dir), features, width, seed)
+    return vectors.train_by_epoch(OutputFolder(spark, output_dir, "train_wide_head"), epochs, seed)
 
 
 def train_mixup_grader(
@@ -109,14 +115,13 @@ def train_mixup_grader(
 ) -> DataFrame:
     """Train the stage-weighted ordinal grader on balanced batches with mixup, and report its held-out quality.
 
-    Writes the outputs of `train_ordinal_grader`, and `metrics`, `by_grade`, `classification_report`,
+    Has the split and the outputs of `train_ordinal_grader`, and also `metrics`, `by_grade`, `classification_report`,
     `confusion_matrix` and `error_distances`.
     """
     output = OutputFolder(spark, output_dir, "train_mixup_grader")
-    recipe = replace(_STAGE_WEIGHTED, epochs=epochs, mixup=True, seed=seed, feature_width=feature_width)
-    features = _features_of_a(spark, features_dir or data_dir)
-    screened = _require_vector(_listed_labels(spark, data_dir), features, feature_width)
-    predictions = _train_and_predict(screened, features, recipe, output).drop("dataset")
+    recipe = replace(STAGE_WEIGHTED, epochs=epochs, mixup=True, seed=seed, feature_width=feature_width)
+    features = features_of_a(spark, features_dir or data_dir)
+    predictions = _train_and_predict(listed_labels_a(spark, data_dir), features, recipe, output).drop("dataset")
     _report_on(predictions, VAL, output)
     return predictions
 
@@ -137,7 +142,7 @@ def train_softmax_grader(
     """
     output = OutputFolder(spark, output_dir, "train_softmax_grader")
     recipe = Recipe(epochs, "val_acc", ordinal=False, seed=seed, feature_width=feature_width)
-    features = _features_of_a(spark, features_dir or data_dir)
+    features = features_of_a(spark, features_dir or data_dir)
     screened = _require_vector(screen(read_labels_a(spark, data_dir)), features, feature_width)
     return _train_and_predict(screened, features, recipe, output).drop("dataset")
 

@@ -16,8 +16,9 @@ from gradeflow.storage import materialize
 # Named arrays that can be added up across tasks, such as a loss and its gradient.
 Sums = dict[str, np.ndarray | float]
 
-# Rows of feature vectors per block: about half a megabyte for 32 features.
+# A block holds so many feature vectors, or fewer if they would make more values than this.
 ROWS_PER_BLOCK = 4096
+VALUES_PER_BLOCK = 1 << 19
 
 # Blocks are shared among at least so many tasks, and a task gets at most so many.
 MIN_TASKS = 8
@@ -26,8 +27,8 @@ BLOCKS_PER_TASK = 64
 # No single place adds up more partial sums than this.
 FAN_IN = 64
 
-# Sums hold curvature matrices, which grow with the square of the feature width. Partial sums are fetched
-# side by side only while a matrix of each makes at most this many values together.
+# Sums may hold square curvature matrices. Partial sums are fetched side by side only while a matrix of
+# each makes at most this many values together.
 FETCHED_VALUES = 1 << 20
 
 
@@ -48,11 +49,14 @@ def _add_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return _as_row(add_up(pickle.loads(sums) for batch in batches for sums in batch["sums"].to_pylist()))
 
 
-def tree_sum(rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Sums], width: int = 1) -> Sums:
-    """Add up what `function` makes of each task's batches of vectors. Executors do so level by level, if need be."""
+def tree_sum(rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Sums], side: int = 1) -> Sums:
+    """Add up what `function` makes of each task's batches. Executors do so level by level, if need be.
+
+    `side` is that of the largest square matrix in the sums.
+    """
     n_parts = rows.rdd.getNumPartitions()
     parts = rows.mapInArrow(lambda batches: _as_row(function(batches)), "sums binary")
-    while n_parts > max(1, min(FAN_IN, FETCHED_VALUES // width**2)):
+    while n_parts > max(1, min(FAN_IN, FETCHED_VALUES // side**2)):
         n_parts = math.ceil(n_parts / FAN_IN)
         parts = parts.repartition(n_parts).mapInArrow(_add_rows, "sums binary")
     return add_up(pickle.loads(part.sums) for part in parts.collect())
@@ -93,15 +97,16 @@ class Blocks:
             return pa.table({"block": [pickle.dumps(block.sort_by(key).combine_chunks())]})
 
         self.census, self.width = Census.of(rows), width
-        n_blocks = max(math.ceil(sum(n for _, _, n, _ in self.census.groups) / ROWS_PER_BLOCK), 1)
+        rows_per_block = min(ROWS_PER_BLOCK, VALUES_PER_BLOCK / width)
+        n_blocks = max(math.ceil(sum(n for _, _, n, _ in self.census.groups) / rows_per_block), 1)
         n_tasks = min(n_blocks, max(MIN_TASKS, math.ceil(n_blocks / BLOCKS_PER_TASK)))
         dealt = rows.withColumn("block_no", F.pmod(F.hash(key), F.lit(n_blocks))).repartitionById(n_tasks, "block_no")
         self._packed = materialize(dealt.groupBy("block_no").applyInArrow(pack, "block binary"))
 
-    def sum(self, function: Callable[[pa.Table], Sums]) -> Sums:
-        """Add up what `function` makes of each block."""
+    def sum(self, function: Callable[[pa.Table], Sums], side: int = 1) -> Sums:
+        """Add up what `function` makes of each block. See `tree_sum`."""
 
         def add_blocks(batches: Iterator[pa.RecordBatch]) -> Sums:
             return add_up(function(pickle.loads(block.as_buffer())) for batch in batches for block in batch["block"])
 
-        return tree_sum(self._packed, add_blocks, self.width)
+        return tree_sum(self._packed, add_blocks, side)

@@ -5,6 +5,7 @@ import math
 from collections.abc import Callable
 from typing import Any
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from gradeflow.operators.confusion import matrix_kappa
@@ -16,11 +17,16 @@ from gradeflow.training.blocks import Sums
 # All that the next epoch needs, in types that JSON can hold.
 State = dict[str, Any]
 
+CHECKPOINTS = "checkpoints"
 BEST_MODEL_FILE = "best_model.json"
 EPOCH_LOG_SCHEMA = (
     "epoch int, train_loss double, train_acc double, train_qwk double, val_loss double, val_acc double, "
     "val_qwk double, improved boolean"
 )
+EPOCH_HEADS_SCHEMA = (
+    "epoch int, n_train bigint, n_val bigint, weights array<array<double>>, bias array<double>, val_loss double, "
+    "val_qwk double, best boolean"
+)
 
 
 class CheckpointMismatchError(RuntimeError):
@@ -33,7 +39,7 @@ def run_epochs(
     epochs: int,
     start: Callable[[], State],
     advance: Callable[[State, int], State],
-    name: str = "checkpoints",
+    name: str = CHECKPOINTS,
 ) -> State:
     """The state after `advance` has taken it through epochs 1 to `epochs`, picking up after any earlier stop.
 
@@ -53,9 +59,10 @@ def run_epochs(
 
 
 def log_entry(epoch: int, sums: Sums) -> dict:
-    """Loss, accuracy and kappa of both splits from the added sums of `Examples.assess`; None where undefined."""
+    """Size, loss, accuracy and kappa of both splits from the added sums of `Examples.assess`; None if undefined."""
     entry = {"epoch": epoch}
     for split in (TRAIN, VAL):
+        entry[f"n_{split}"] = int(sums.get(f"{split}_n", 0))
         loss = accuracy = kappa = math.nan
         if f"{split}_n" in sums:
             matrix = sums[f"{split}_confusion"]
@@ -66,17 +73,26 @@ def log_entry(epoch: int, sums: Sums) -> dict:
     return entry
 
 
-def record_epoch(output: OutputFolder, state: State, entry: dict, model: dict, select_by: str) -> State:
+def record_epoch(
+    output: OutputFolder,
+    state: State,
+    entry: dict,
+    model: dict,
+    select_by: str,
+    on_best: Callable[[np.ndarray], None] | None = None,
+) -> State:
     """The state's `history` and `best` entry after one more epoch. Saves the model if it is strictly the best.
 
     `select_by` is 'val_loss' or 'val_acc'. The model is saved before the epoch's checkpoint, so after a
-    stop between the two the epoch is simply done again.
+    stop between the two the epoch is simply done again. `on_best` also gets a saved model's coefficients.
     """
     sign = 1 if select_by == "val_acc" else -1
     best, score = state.get("best"), entry[select_by]
     improved = best is None or (score is not None and sign * score > sign * best[select_by])
     if improved:
         output.save_json(BEST_MODEL_FILE, {**entry, **model})
+        if on_best:
+            on_best(np.array(model["coefficients"]))
     return {"best": entry if improved else best, "history": [*state.get("history", []), entry | {"improved": improved}]}
 
 
@@ -85,6 +101,16 @@ def load_best_model(output: OutputFolder) -> dict:
     return SmallFiles(output.spark).read_json(output.path(BEST_MODEL_FILE))
 
 
-def epoch_log(spark: SparkSession, state: State) -> DataFrame:
+def epoch_log(spark: SparkSession, state: State, schema: str = EPOCH_LOG_SCHEMA) -> DataFrame:
     """The history in a state, as a table."""
-    return small_table(spark, state["history"], EPOCH_LOG_SCHEMA)
+    return small_table(spark, state["history"], schema)
+
+
+def epoch_heads(output: OutputFolder, state: State) -> DataFrame:
+    """Every epoch's head, from its checkpoint, with its held-out quality and whether it is the `best`."""
+    journal, rows = Journal(output.spark, output.path(CHECKPOINTS)), []
+    for entry in state.get("history", []):
+        head = np.array(journal.read(entry["epoch"])["state"]["coefficients"])
+        is_best = entry["epoch"] == state["best"]["epoch"]
+        rows.append(entry | {"weights": head[:, :-1].tolist(), "bias": head[:, -1].tolist(), "best": is_best})
+    return small_table(output.spark, rows, EPOCH_HEADS_SCHEMA)

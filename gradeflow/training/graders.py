@@ -5,7 +5,7 @@ measures the current weights on both splits and gathers gradient and curvature f
 step. That converges within the same ten or fifteen epochs, whatever the number of rows.
 """
 
-import math
+from collections.abc import Callable
 from dataclasses import asdict, dataclass
 from functools import partial
 
@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gradeflow.constants import FEATURE_WIDTH, SEED
+from gradeflow.constants import FEATURE_WIDTH, GRADES, SEED
 from gradeflow.operators.arrow import as_matrix
 from gradeflow.operators.balance import class_weights, threshold_weights
 from gradeflow.operators.heads import with_ones
@@ -23,18 +23,14 @@ from gradeflow.sources.output import OutputFolder
 from gradeflow.training.blocks import Blocks, Census, Sums, rows_of
 from gradeflow.training.epochs import State, log_entry, record_epoch, run_epochs
 from gradeflow.training.examples import Examples
-from gradeflow.training.losses import OrdinalLoss, SoftmaxLoss, newton_sums, solve_each
+from gradeflow.training.losses import OrdinalLoss, SoftmaxLoss
 from gradeflow.training.mixed_epochs import MixedEpochs
-
-# Marquardt damping, in multiples of a feature's own curvature. It slows the fit along directions that
-# the data hardly supports, which keeps a small training set from being learned by heart.
-DAMPING = 3.0
-_MIN_CURVATURE = 1e-9
+from gradeflow.training.newton import Optimizer, curvature_sums
 
 
 @dataclass(frozen=True)
 class Recipe:
-    """How a grader is trained. In every recipe, all grades have equal total weight."""
+    """How a grader is trained. All grades have equal total weight, in the held-out loss too unless `plain_val_loss`."""
 
     epochs: int
     select_by: str
@@ -44,6 +40,11 @@ class Recipe:
     weight_decay: float = 0.0
     seed: int = SEED
     feature_width: int = FEATURE_WIDTH
+    plain_val_loss: bool = False
+
+    def settings(self) -> dict:
+        """What must stay the same for a run to be resumed. It may be given more epochs."""
+        return {name: value for name, value in asdict(self).items() if name != "epochs"}
 
 
 @dataclass(frozen=True)
@@ -59,10 +60,11 @@ class Objective:
         """The objective for the given number of rows per split and grade."""
         positive_weights = threshold_weights(counts[TRAIN]) if recipe.stage_weighted and counts[TRAIN] else 1.0
         loss = OrdinalLoss(positive_weights) if recipe.ordinal else SoftmaxLoss()
-        return cls(recipe, loss, {split: class_weights(by_grade) for split, by_grade in counts.items()})
+        weights = {split: class_weights(by_grade) for split, by_grade in counts.items()}
+        return cls(recipe, loss, weights | ({VAL: np.ones(len(GRADES))} if recipe.plain_val_loss else {}))
 
-    def measure(self, coefficients: np.ndarray, block: pa.Table) -> Sums:
-        """A block's loss and accuracy in each split, and its training rows' gradient and curvature."""
+    def measure(self, coefficients: np.ndarray, directions: np.ndarray, block: pa.Table) -> Sums:
+        """A block's loss and accuracy in each split, and its training rows' `curvature_sums`."""
         sums = {}
         for split, grade_weights in self.grade_weights.items():
             rows = rows_of(block, split)
@@ -77,58 +79,44 @@ class Objective:
             assessed, terms = examples.assess(self.loss, examples.inputs @ coefficients.T, split)
             sums |= assessed
             if split == TRAIN:
-                sums |= newton_sums(examples.inputs, terms, examples.weights)
+                sums |= curvature_sums(examples.inputs, terms, examples.weights, directions)
         return sums
 
-    def step(self, coefficients: np.ndarray, sums: Sums) -> np.ndarray:
-        """The damped Newton step from the coefficients at which `sums` were measured."""
-        if "gradient" not in sums:
-            return np.zeros_like(coefficients)
-        gradient, hessian = sums["gradient"] / sums["train_weight"], sums["hessian"] / sums["train_weight"]
-        with_bias = hessian[:, -1]
-        # The curvature that is left once the bias has taken up a feature's mean; 0 for the bias itself.
-        own_curvature = hessian.diagonal(axis1=1, axis2=2) - with_bias**2 / (with_bias[:, -1:] + _MIN_CURVATURE)
-        added = DAMPING * own_curvature + self.recipe.weight_decay + _MIN_CURVATURE
-        damped = hessian + added[..., None] * np.eye(hessian.shape[-1])
-        return -solve_each(damped, gradient + self.recipe.weight_decay * coefficients)
 
-
-def train_grader(examples: DataFrame, recipe: Recipe, output: OutputFolder) -> State:
+def train_grader(
+    examples: DataFrame, recipe: Recipe, output: OutputFolder, on_best: Callable[[np.ndarray], None] | None = None
+) -> State:
     """Train on the `features` and `diagnosis` of a `stratified_split`; returns the last checkpoint's state.
 
-    Checkpoints and the best model go to `output`. The step size starts at 1 and is halved whenever
-    the training loss rises, which also lets the noise of mixup die down.
+    Checkpoints and the best model go to `output`, and `on_best` gets the coefficients of each new best model.
     """
     rows = examples.select("row_no", "split", F.col("diagnosis").alias("grade"), "features")
     if recipe.mixup:
-        source, census = MixedEpochs(rows, recipe.feature_width, recipe.epochs + 1, recipe.seed), Census.of(rows)
+        source, census = MixedEpochs(rows, recipe.epochs + 1, recipe.seed), Census.of(rows)
     else:
         source = Blocks(rows, "row_no", recipe.feature_width)
         census = source.census
     objective = Objective.of(recipe, {split: census.grade_counts(split) for split in (TRAIN, VAL)})
 
-    def visit(coefficients: np.ndarray, epoch: int, earlier: dict) -> tuple[dict, State]:
-        measure = partial(objective.measure, coefficients)
+    def visit(coefficients: np.ndarray, epoch: int, optimizer: Optimizer) -> tuple[dict, Optimizer]:
+        measure = partial(objective.measure, coefficients, optimizer.directions)
         # The pass after an epoch gathers the step of the next one.
         sums = source.sum(measure, epoch + 1) if recipe.mixup else source.sum(measure)
-        entry = log_entry(epoch, sums)
-        loss = entry["train_loss"] or 0.0
-        optimizer = {
-            "step": objective.step(coefficients, sums).tolist(),
-            "step_size": earlier["step_size"] / (2 if loss > earlier["loss"] else 1),
-            "loss": loss,
-        }
-        return entry, {"coefficients": coefficients.tolist(), "optimizer": optimizer}
+        return log_entry(epoch, sums), optimizer.planned(coefficients, sums, recipe.weight_decay)
 
     def start() -> State:
-        zeros = np.zeros((objective.loss.width, recipe.feature_width + 1))
-        return visit(zeros, 0, {"step_size": 1.0, "loss": math.inf})[1]
+        optimizer = Optimizer.start(objective.loss.width, recipe.feature_width)
+        zeros = np.zeros_like(optimizer.step)
+        for _ in range(1 if optimizer.spans_everything else 2):
+            _, optimizer = visit(zeros, 0, optimizer)
+        return {"coefficients": zeros.tolist(), "optimizer": optimizer.to_record()}
 
     def advance(state: State, epoch: int) -> State:
-        optimizer = state["optimizer"]
-        coefficients = np.array(state["coefficients"]) + optimizer["step_size"] * np.array(optimizer["step"])
-        entry, reached = visit(coefficients, epoch, optimizer)
-        return reached | record_epoch(output, state, entry, {"coefficients": reached["coefficients"]}, recipe.select_by)
-
-    settings = {name: value for name, value in asdict(recipe).items() if name != "epochs"}
-    return run_epochs(output, [settings, census.groups], recipe.epochs, start, advance)
+        optimizer = Optimizer.from_record(state["optimizer"])
+        coefficients = optimizer.moved(np.array(state["coefficients"]))
+        entry, optimizer = visit(coefficients, epoch, optimizer)
+        model = {"coefficients": coefficients.tolist()}
+        recorded = record_epoch(output, state, entry, model, recipe.select_by, on_best)
+        return model | {"optimizer": optimizer.to_record()} | recorded
+
+    return run_epochs(output, [recipe.settings(), census.groups], recipe.epochs, start, advance)

@@ -39,7 +39,7 @@ def fit_to_convergence(blocks: Blocks, loss: OrdinalLoss, weight_decay: float) -
     objective, gain = np.full((2, loss.width), math.inf)
     for _ in range(MAX_PASSES):
         trial = coefficients + step
-        sums = blocks.sum(partial(_fit_sums, loss, trial))
+        sums = blocks.sum(partial(_fit_sums, loss, trial), blocks.width)
         value = sums["cost"] / sums["n"] + weight_decay / 2 * (trial**2).sum(axis=1)
         gradient = sums["gradient"] / sums["n"] + weight_decay * trial
         newton = -solve_each(sums["hessian"] / sums["n"] + weight_decay * np.eye(blocks.width + 1), gradient)
@@ -79,7 +79,7 @@ def adapt_heads(
     """
 
     def visit(coefficients: np.ndarray, epoch: int, history: list[dict]) -> State:
-        sums = blocks.sum(partial(_adaptation_sums, coefficients))
+        sums = blocks.sum(partial(_adaptation_sums, coefficients), math.isqrt(coefficients.size))
         measures = {"train_loss": sums["train_loss"] / sums["train_n"]}
         if "test_n" in sums:
             measures["test_loss"] = sums["test_loss"] / sums["test_n"]

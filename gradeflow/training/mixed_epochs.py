@@ -27,7 +27,7 @@ def mixed_batches(pool: DataFrame, epochs: int, seed: int) -> DataFrame:
 class MixedEpochs:
     """The held-out rows as they are and the `mixed_batches` of the training rows, stored by epoch."""
 
-    def __init__(self, rows: DataFrame, width: int, epochs: int, seed: int):
+    def __init__(self, rows: DataFrame, epochs: int, seed: int):
         mixed = mixed_batches(rows.where(F.col("split") == TRAIN), epochs, seed).select(
             "epoch",
             F.lit(TRAIN).alias("split"),
@@ -38,9 +38,8 @@ class MixedEpochs:
         held_out = rows.where(F.col("split") != TRAIN).drop("row_no").withColumn("epoch", F.lit(_EVERY_EPOCH))
         both = mixed.unionByName(held_out, allowMissingColumns=True).hint("rebalance", "epoch")
         self._rows = OutputFolder(rows.sparkSession, None, "mixed_epochs").save("rows", both, "epoch")
-        self._width = width
 
     def sum(self, function: Callable[[pa.Table], Sums], epoch: int) -> Sums:
         """Add up what `function` makes of one epoch's rows, counted from 1, and of the held-out rows."""
         rows = self._rows.where(F.col("epoch").isin(epoch, _EVERY_EPOCH))
-        return tree_sum(rows, lambda batches: add_up(function(pa.table(batch)) for batch in batches), self._width)
+        return tree_sum(rows, lambda batches: add_up(function(pa.table(batch)) for batch in batches))

@@ -3,10 +3,12 @@
 import os
 from pathlib import Path
 
+import numpy as np
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.tables import awkward_tables, write_tables
+from gradeflow.storage import Journal
+from tests.tables import START, awkward_tables, photo_row, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -56,3 +58,34 @@ def empty_dir(tmp_path_factory) -> str:
 def data_dir(request) -> str:
     """Each of the two filled sets of tables in turn."""
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def stop_at_third_checkpoint(monkeypatch):
+    """Stops a training job once, just before it would record its third epoch."""
+    append, stopped = Journal.append, []
+
+    def fail_once(journal, number, record):
+        if number == 3 and not stopped:
+            stopped.append(number)
+            raise InterruptedError
+        append(journal, number, record)
+
+    monkeypatch.setattr(Journal, "append", fail_once)
+
+
+@pytest.fixture
+def tinted_dir(tmp_path) -> str:
+    """Noisy photos of both datasets that get redder with their grade."""
+    random = np.random.default_rng(0)
+    labels_a = [(key, f"eye{key}", key % 5) for key in range(100)]
+    labels_b = [(key, "test", f"eye{key}", key % 5) for key in range(20)]
+    files = [("A", f"a/images/{name}.png", grade) for _, name, grade in labels_a]
+    files += [("B", f"b/test/{name}.jpg", grade) for _, _, name, grade in labels_b]
+    photos = [
+        photo_row(path, random.normal([60, 90, 40 + 45 * grade], 8, (12, 12, 3)).clip(0, 255), dataset)
+        for dataset, path, grade in files[1:]
+    ]
+    listing = [(path, 1, START) for _, path, _ in files]
+    labels_a.append((400, "eye1", None))
+    return write_tables(tmp_path / "in", labels_a=labels_a, labels_b=labels_b, photos=photos, file_listing=listing)
