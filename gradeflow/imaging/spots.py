@@ -1,13 +1,25 @@
-"""A hand-made description of a retina photo: how many small spots it shows, and its overall colour."""
+"""Hand-made descriptions of a retina photo and of its tensor, mainly by how many small spots it shows."""
+
+import itertools
+import math
 
 import numpy as np
 
+from gradeflow.constants import CHANNEL_MEANS, CHANNEL_STDS
+from gradeflow.imaging.geometry import block_means
+
 # A pixel is a spot if its green differs from that of its surroundings by more than one of these.
 SPOT_CONTRASTS = (15, 25, 40)
 
 # Three counts for each contrast, and the mean and deviation of each channel.
 DESCRIPTOR_WIDTH = 3 * len(SPOT_CONTRASTS) + 6
 
+# A tensor is searched in cells of this side, for blobs of these radii in cells and these relative contrasts.
+_BLOB_CELL = 4
+BLOB_RADII = (2, 3)
+BLOB_CONTRASTS = (0.08, 0.14, 0.22)
+_DIMMEST_DISC = 0.05
+
 
 def _above_median(plane: np.ndarray) -> np.ndarray:
     """How far each pixel but those at the edge lies above the median of its 3x3 neighbourhood."""
@@ -26,3 +38,31 @@ def describe_spots(picture: np.ndarray) -> np.ndarray:
         features += [dark, bright, dark + bright]
     colours = picture.reshape(-1, 3)
     return np.concatenate([np.log1p(features), colours.mean(axis=0) / 255, colours.std(axis=0) / 255])
+
+
+def _ring(plane: np.ndarray, radius: int, margin: int) -> np.ndarray:
+    """For each cell at least `margin` from the edge, the eight cells around it at about `radius`."""
+    slant, inner = max(round(radius / math.sqrt(2)), 1), len(plane) - 2 * margin
+    steps = [(0, radius), (0, -radius), (radius, 0), (-radius, 0), *itertools.product((slant, -slant), repeat=2)]
+    return np.stack([plane[margin + down :, margin + right :][:inner, :inner] for down, right in steps])
+
+
+def describe_blobs(tensor: np.ndarray) -> np.ndarray:
+    """The features of a normalized tensor, in which resizing has spread each spot into a blob.
+
+    A blob is a local extreme of green that stands out from a whole ring around it, which vessels and the rim
+    of the disc do not. Contrast is relative to the disc's brightness, so flips, turns and jitter hardly matter.
+    """
+    green = block_means(tensor[1], _BLOB_CELL) * CHANNEL_STDS[1] + CHANNEL_MEANS[1]
+    brightness, margin = max(float(np.quantile(green, 0.75)), _DIMMEST_DISC), max(BLOB_RADII)
+    centre, beside = green[margin:-margin, margin:-margin], _ring(green, 1, margin)
+    is_lowest, is_highest = centre <= beside.min(axis=0), centre >= beside.max(axis=0)
+    counts = []
+    for radius in BLOB_RADII:
+        ring = _ring(green, radius, margin)
+        darkest, brightest = ring.min(axis=0), ring.max(axis=0)
+        in_disc = darkest > brightness / 3
+        depths, heights = (darkest - centre)[is_lowest & in_disc], (centre - brightest)[is_highest & in_disc]
+        dark, bright = (np.greater.outer(own / brightness, BLOB_CONTRASTS).sum(axis=0) for own in (depths, heights))
+        counts += [dark, bright, dark + bright]
+    return np.log1p(np.concatenate(counts))

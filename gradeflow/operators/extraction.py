@@ -1,36 +1,46 @@
-"""From photos to feature vectors, with a saved image network or with the built-in spot descriptor."""
+"""From photos to feature vectors, with a saved image network or with a built-in descriptor."""
 
 import itertools
 from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from gradeflow.constants import BATCH_SIZE
-from gradeflow.imaging.spots import describe_spots
+from gradeflow.constants import BATCH_SIZE, INPUT_SIDE
+from gradeflow.imaging.spots import DESCRIPTOR_WIDTH, describe_blobs, describe_spots
 from gradeflow.operators.arrow import as_lists
 from gradeflow.operators.photos import PHOTO_KEY, PICTURE_COLUMNS, map_pictures, readable, stored_picture
 from gradeflow.operators.tensors import network_input, prepare
 from gradeflow.storage import arrow_location
 
+# The built-in backbones. The first takes a photo as it is, and the second a tensor, like a network.
+SPOT_DESCRIPTOR, BLOB_DESCRIPTOR = "spot_descriptor", "blob_descriptor"
+UNPREPARED = "none"
 
-def spot_features(photos: DataFrame) -> DataFrame:
+# A function from a stack of 3 x 224 x 224 tensors to one vector for each.
+Network = Callable[[np.ndarray], np.ndarray]
+
+
+def spot_features(photos: DataFrame, keep: Sequence[str] = PHOTO_KEY) -> DataFrame:
     """The `features` that `describe_spots` gives each readable photo."""
     return map_pictures(
         readable(photos),
         lambda picture: {"features": describe_spots(picture).astype(np.float32)},
         "features array<float>",
-        keep=PHOTO_KEY,
+        keep=keep,
     )
 
 
-def _load_network(path: str) -> tuple[Callable[[np.ndarray], np.ndarray], int]:
-    """An ONNX network as a function from a batch of tensors to a matrix, and the batch size that it takes."""
+def load_network(backbone: str) -> Network:
+    """The blob descriptor, or the ONNX network at a path, which needs `onnxruntime`."""
+    if backbone == BLOB_DESCRIPTOR:
+        return lambda tensors: np.stack([describe_blobs(tensor) for tensor in tensors])
     import onnxruntime
 
-    file_system, location = arrow_location(path)
+    file_system, location = arrow_location(backbone)
     options = onnxruntime.SessionOptions()
     options.intra_op_num_threads = 1
     with file_system.open_input_stream(location) as stream:
@@ -42,14 +52,16 @@ def _load_network(path: str) -> tuple[Callable[[np.ndarray], np.ndarray], int]:
         filled = np.resize(tensors, (fixed_size, *tensors.shape[1:])) if fixed_size else tensors
         return session.run(None, {graph_input.name: filled})[0].reshape(len(filled), -1)[: len(tensors)]
 
-    return run, fixed_size or BATCH_SIZE
+    size = fixed_size or BATCH_SIZE
+    return lambda tensors: np.vstack([run(tensors[start : start + size]) for start in range(0, len(tensors), size)])
 
 
-def network_features(photos: DataFrame, backbone_path: str, preps: Sequence[str]) -> DataFrame:
+def network_features(
+    photos: DataFrame, backbone: str, preps: Sequence[str], keep: Sequence[str] = PHOTO_KEY
+) -> DataFrame:
     """The `features` of each readable photo under each `prep`, from one scan of the pixels.
 
-    The ONNX file must map a batch of 3 x 224 x 224 tensors to one vector each, of any width. Each task
-    reads it for itself, so its size is of no concern, and needs `onnxruntime`.
+    The network may give vectors of any width. Each task loads it for itself, so its size is of no concern.
     """
 
     def tensors_of(batch: pa.RecordBatch) -> Iterator[tuple[int, str, np.ndarray]]:
@@ -58,12 +70,32 @@ def network_features(photos: DataFrame, backbone_path: str, preps: Sequence[str]
             yield from ((row, prep, network_input(prepare(picture, prep)[0])) for prep in preps)
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        run, batch_size = _load_network(backbone_path)
+        network = load_network(backbone)
         for batch in batches:
-            for views in itertools.batched(tensors_of(batch), batch_size):
+            for views in itertools.batched(tensors_of(batch), BATCH_SIZE):
                 rows, own_preps, tensors = map(list, zip(*views))
-                features = as_lists(run(np.stack(tensors, dtype=np.float32)).astype(np.float32))
-                yield pa.record_batch([*batch.select(PHOTO_KEY).take(rows).columns, own_preps, features], schema.names)
+                features = as_lists(network(np.stack(tensors, dtype=np.float32)).astype(np.float32))
+                yield pa.record_batch([*batch.select(keep).take(rows).columns, own_preps, features], schema.names)
+
+    schema = StructType([*photos.select(*keep).schema, *StructType.fromDDL("prep string, features array<float>")])
+    return readable(photos).select(*keep, *PICTURE_COLUMNS).mapInArrow(extract, schema)
+
+
+@dataclass(frozen=True)
+class Extractor:
+    """How a model sees a photo: its `backbone`, built in or the path of an ONNX file, and its `prep`."""
+
+    backbone: str = SPOT_DESCRIPTOR
+    prep: str = UNPREPARED
+
+    def features(self, photos: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """The `keep` columns and the `features` of each readable photo."""
+        if self.backbone == SPOT_DESCRIPTOR:
+            return spot_features(photos, keep)
+        return network_features(photos, self.backbone, [self.prep], keep).drop("prep")
 
-    schema = StructType([*photos.select(*PHOTO_KEY).schema, *StructType.fromDDL("prep string, features array<float>")])
-    return readable(photos).select(*PHOTO_KEY, *PICTURE_COLUMNS).mapInArrow(extract, schema)
+    def width(self) -> int:
+        """The length of its vectors. A network is tried on one blank tensor."""
+        if self.backbone == SPOT_DESCRIPTOR:
+            return DESCRIPTOR_WIDTH
+        return load_network(self.backbone)(np.zeros((1, 3, INPUT_SIDE, INPUT_SIDE), np.float32)).shape[1]

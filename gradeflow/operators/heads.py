@@ -6,7 +6,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
 
@@ -28,6 +28,11 @@ class Head:
     model_id: int
     coefficients: np.ndarray
 
+    @classmethod
+    def of(cls, model: Row) -> "Head":
+        """The head in a row of the `saved_models` table."""
+        return cls(model.model_id, np.column_stack([model.head_weights, model.head_bias]))
+
     def to_record(self) -> dict:
         """The head as fields of the `saved_models` table."""
         weights, bias = self.coefficients[:, :-1].tolist(), self.coefficients[:, -1].tolist()
@@ -70,7 +75,7 @@ def mark_vectors(labels: DataFrame, features: DataFrame, width: int = FEATURE_WI
     return lookup(labels, images, IMAGE_KEY, "left", spread_by=["row_no"]).fillna(False, "has_vector")
 
 
-def head_problem(feature_width: int = FEATURE_WIDTH) -> Column:
+def head_problem(feature_width: Column | int = FEATURE_WIDTH) -> Column:
     """Why a saved model cannot score feature vectors: 'no_head', 'wrong_shape' or 'not_finite'; else null."""
     weights, bias = F.col("head_weights"), F.col("head_bias")
     fits = (
@@ -86,7 +91,7 @@ def head_problem(feature_width: int = FEATURE_WIDTH) -> Column:
 
 
 def models_with_head(
-    saved_models: DataFrame, widths: Sequence[int] = LOGIT_WIDTHS, feature_width: int = FEATURE_WIDTH
+    saved_models: DataFrame, widths: Sequence[int] = LOGIT_WIDTHS, feature_width: Column | int = FEATURE_WIDTH
 ) -> DataFrame:
     """The saved models with a sound head whose number of logits is one of `widths`."""
     return saved_models.where(head_problem(feature_width).isNull() & F.array_size("head_bias").isin(*widths))
@@ -96,7 +101,7 @@ def head_pages(models: DataFrame) -> Iterator[list[Head]]:
     """The heads of `models_with_head` in order of id, fetched in pages of bounded size."""
     remaining = models = models.select("model_id", "head_weights", "head_bias")
     while page := remaining.orderBy("model_id").take(HEADS_PER_PASS):
-        yield [Head(model.model_id, np.column_stack([model.head_weights, model.head_bias])) for model in page]
+        yield [Head.of(model) for model in page]
         if len(page) < HEADS_PER_PASS:
             return
         remaining = models.where(F.col("model_id") > page[-1].model_id)

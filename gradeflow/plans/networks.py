@@ -4,34 +4,34 @@ They write `image_features` and `model_outputs` tables, so their output folder s
 of the training and metric jobs.
 """
 
+from dataclasses import replace
 from functools import reduce
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gradeflow.constants import DATASET_A, SEED, WEIGHT_DECAY
+from gradeflow.constants import AUGMENTED_EPOCHS, DATASET_A, SEED
 from gradeflow.functions.numeric import all_finite
-from gradeflow.imaging.spots import DESCRIPTOR_WIDTH
 from gradeflow.operators import confusion
 from gradeflow.operators.arrow import use_all_cores
-from gradeflow.operators.extraction import network_features, spot_features
+from gradeflow.operators.extraction import BLOB_DESCRIPTOR, Extractor, network_features
 from gradeflow.operators.heads import Head, apply_heads, head_problem, models_with_head, score_with_models
-from gradeflow.operators.joins import lookup, probably_in
+from gradeflow.operators.joins import probably_in
+from gradeflow.operators.photo_batches import prepared_pictures
 from gradeflow.operators.photos import PHOTO_KEY
 from gradeflow.operators.ranking import latest
-from gradeflow.operators.sampling import EXTERNAL, TRAIN, stratified_split
-from gradeflow.operators.tensors import PAD, PREPARATIONS
-from gradeflow.plans.inputs import accepted, read_labels, read_labels_a, read_labels_b, reject_where, screen, set_aside
-from gradeflow.sources.models import NEW_MODEL_ID, save_model
+from gradeflow.operators.sampling import TRAIN
+from gradeflow.operators.tensors import CROP_PAD, PAD, PREPARATIONS
+from gradeflow.plans.inputs import accepted, listed_labels_a, read_labels, read_labels_b, screen
+from gradeflow.plans.photo_examples import PHOTO_EPOCHS, PHOTO_LABEL_COLUMNS, learn_head, photo_vectors
+from gradeflow.plans.vectors import STAGE_WEIGHTED, LabelledVectors
+from gradeflow.sources.models import NEW_MODEL_ID, load_photo_model, save_model
 from gradeflow.sources.output import OutputFolder
 from gradeflow.sources.tables import in_layout, read_table
 from gradeflow.storage import materialize
-from gradeflow.training.epochs import epoch_log, load_best_model
-from gradeflow.training.graders import Recipe, train_grader
-
-# The backbone and the preparation that are recorded for the built-in features, which take a photo as it is.
-SPOT_DESCRIPTOR, UNPREPARED = "spot_descriptor", "none"
+from gradeflow.training.epochs import epoch_log
+from gradeflow.training.photo_epochs import PHOTO_EPOCH_LOG_SCHEMA, train_on_photos
 
 
 def _as_image_features(vectors: DataFrame, *identity: str) -> DataFrame:
@@ -44,8 +44,33 @@ def _as_model_outputs(scored: DataFrame, *identity: str) -> DataFrame:
     return in_layout(stamped, "model_outputs")
 
 
-def _width_of(vectors: DataFrame) -> int:
-    return vectors.agg(F.max(F.array_size("features"))).first()[0] or DESCRIPTOR_WIDTH
+def _labelled_photos(spark: SparkSession, data_dir: str, extractor: Extractor, seed: int) -> LabelledVectors:
+    screened = listed_labels_a(spark, data_dir).unionByName(screen(read_labels_b(spark, data_dir)))
+    return photo_vectors(screened, read_table(spark, data_dir, "photos"), extractor, seed)
+
+
+def _evaluate_saved_model(vectors: LabelledVectors, output: OutputFolder) -> DataFrame:
+    """Grade all examples with the model as it was saved, write the reports, and return the rows with their kappa."""
+    extractor, head = load_photo_model(output.spark, output.root)
+    examples = vectors.examples.withColumn("true_grade", F.col("diagnosis"))
+    predictions = output.save(
+        "predictions",
+        apply_heads(examples, [head], [*PHOTO_LABEL_COLUMNS, "true_grade"]).withColumn("prep", F.lit(extractor.prep)),
+        quarantine=vectors.quarantine,
+        **{"image_features.parquet": _as_image_features(examples, "dataset", "row_no")},
+    )
+    cells = materialize(confusion.count_cells(predictions, ["model_id", "dataset", "split"]))
+    tested = cells.where(F.col("split") != TRAIN)
+    metrics = output.save(
+        "metrics",
+        confusion.summarize(cells, ["split"]),
+        confusion_matrices=confusion.full_matrix(tested, ["split"]),
+        kappa_retention=confusion.compare_kappa(tested),
+        **{"model_outputs.parquet": _as_model_outputs(predictions.where(F.col("split") != TRAIN), "dataset", "row_no")},
+    )
+    # One row for each of the three splits.
+    kappas = F.broadcast(metrics.select("split", "qwk"))
+    return predictions.join(kappas, "split").select(*PHOTO_LABEL_COLUMNS, "logits", "prediction", "qwk").drop("id_code")
 
 
 def grade_photos_with_network(
@@ -73,7 +98,7 @@ def grade_photos_with_network(
     grades = latest(labels.select("file_path", "row_no", "true_grade"), ["file_path"], "row_no").drop("row_no")
     extracted = network_features(use_all_cores(read_table(spark, data_dir, "photos")), backbone_path, preps)
     vectors = materialize(extracted.join(grades, "file_path", "left"))
-    width = _width_of(vectors)
+    width = Extractor(backbone_path).width()
 
     def scored_under(prep: str) -> DataFrame:
         models = models_with_head(saved_models, feature_width=width).where(F.col("prep") == prep)
@@ -102,7 +127,7 @@ def evaluate_from_photos(
     *,
     backbone_path: str | None = None,
     prep: str = PAD,
-    epochs: int = 15,
+    epochs: int = PHOTO_EPOCHS,
     seed: int = SEED,
 ) -> DataFrame:
     """Extract features from the photos, learn an ordinal head on dataset A, and evaluate held-out A and all of B.
@@ -116,41 +141,42 @@ def evaluate_from_photos(
     that they flatter no metric. Run again on the same folder, it resumes.
     """
     output = OutputFolder(spark, output_dir, "evaluate_from_photos")
-    columns = ["dataset", "row_no", "id_code", "file_path", "diagnosis", "split"]
-    screened_a = materialize(screen(read_labels_a(spark, data_dir), read_table(spark, data_dir, "file_listing")))
-    screened_b = screen(read_labels_b(spark, data_dir)).withColumn("split", F.lit(EXTERNAL))
-    split_a = stratified_split(accepted(screened_a), seed=seed)
-    labels = materialize(split_a.select(*columns).unionByName(accepted(screened_b).select(*columns)))
-
-    photos = probably_in(use_all_cores(read_table(spark, data_dir, "photos")), labels, ["file_path"])
-    vectors = network_features(photos, backbone_path, [prep]) if backbone_path else spot_features(photos)
-    matched = lookup(labels, vectors.select("file_path", "features"), ["file_path"], "left", spread_by=["row_no"])
-    matched = reject_where(matched, F.col("features").isNull(), "no_photo")
-    matched = materialize(reject_where(matched, ~all_finite(F.col("features")), "features_not_finite"))
-    examples = accepted(matched).withColumn("true_grade", F.col("diagnosis"))
-
-    recipe = Recipe(epochs, "val_loss", weight_decay=WEIGHT_DECAY, seed=seed, feature_width=_width_of(examples))
-    state = train_grader(examples.where(confusion.in_dataset(DATASET_A)), recipe, output)
-    head = Head(NEW_MODEL_ID, np.array(load_best_model(output)["coefficients"]))
-    prep = prep if backbone_path else UNPREPARED
-    save_model(output, head, backbone=backbone_path or SPOT_DESCRIPTOR, prep=prep)
+    extractor = Extractor(backbone_path, prep) if backbone_path else Extractor()
+    vectors = _labelled_photos(spark, data_dir, extractor, seed)
+    learn_head(vectors, extractor, output, epochs, seed)
+    return _evaluate_saved_model(vectors, output)
 
-    predictions = output.save(
-        "predictions",
-        apply_heads(examples, [head], [*columns, "true_grade"]).withColumn("prep", F.lit(prep)),
-        quarantine=set_aside(screened_a).unionByName(set_aside(screened_b)).unionByName(set_aside(matched)),
-        epoch_log=epoch_log(spark, state),
-        **{"image_features.parquet": _as_image_features(examples, "dataset", "row_no")},
-    )
-    cells = materialize(confusion.count_cells(predictions, ["model_id", "dataset", "split"]))
-    tested = cells.where(F.col("split") != TRAIN)
-    metrics = output.save(
-        "metrics",
-        confusion.summarize(cells, ["split"]),
-        confusion_matrices=confusion.full_matrix(tested, ["split"]),
-        kappa_retention=confusion.compare_kappa(tested),
-        **{"model_outputs.parquet": _as_model_outputs(predictions.where(F.col("split") != TRAIN), "dataset", "row_no")},
-    )
-    # One row for each of the three splits.
-    kappas = F.broadcast(metrics.select("split", "qwk"))
-    return predictions.join(kappas, "split").select(*columns, "logits", "prediction", "qwk").drop("id_code")
+
+def train_on_augmented_photos(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    backbone_path: str | None = None,
+    prep: str = CROP_PAD,
+    epochs: int = AUGMENTED_EPOCHS,
+    seed: int = SEED,
+) -> DataFrame:
+    """Train the ordinal grader on freshly augmented and blended dataset A photos, and evaluate held-out A and all of B.
+
+    Each epoch draws the batches of `mixup_training_photos`, and flips, turns, jitters and blurs every draw anew
+    before blending. The tensors go through the frozen ONNX network at `backbone_path`, or through a built-in
+    count of blobs. The first epoch with the lowest loss on the unchanged held-out photos is kept.
+
+    Writes the outputs of `evaluate_from_photos`. The `epoch_log` also counts draws and mixed batches, and
+    `best_model.json` has the preparation settings. Run again on the same folder, it resumes.
+    """
+    output = OutputFolder(spark, output_dir, "train_on_augmented_photos")
+    extractor = Extractor(backbone_path or BLOB_DESCRIPTOR, prep)
+    vectors = _labelled_photos(spark, data_dir, extractor, seed)
+    in_domain = vectors.examples.where(confusion.in_dataset(DATASET_A))
+    photos, pool = use_all_cores(read_table(spark, data_dir, "photos")), in_domain.where(F.col("split") == TRAIN)
+    prepared = materialize(prepared_pictures(probably_in(photos, pool, ["file_path"]), prep).drop("pooled", "settings"))
+
+    def save_best(coefficients: np.ndarray) -> None:
+        save_model(output, Head(NEW_MODEL_ID, coefficients), backbone=extractor.backbone, prep=prep, mixup=True)
+
+    recipe = replace(STAGE_WEIGHTED, epochs=epochs, seed=seed, feature_width=vectors.width)
+    state = train_on_photos(in_domain, prepared, extractor, recipe, output, save_best)
+    output.save("epoch_log", epoch_log(spark, state, PHOTO_EPOCH_LOG_SCHEMA))
+    return _evaluate_saved_model(vectors, output)

@@ -2,10 +2,12 @@
 
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gradeflow.constants import FEATURE_WIDTH
 from gradeflow.functions.logits import ORDINAL_WIDTH
+from gradeflow.operators.extraction import Extractor
 from gradeflow.operators.heads import Head, models_with_head
 from gradeflow.sources.output import OutputFolder, small_table
 from gradeflow.sources.tables import SCHEMAS, read_table
@@ -17,11 +19,24 @@ NEW_MODEL_ID = 0
 UNKNOWN = "unknown"
 
 
-def read_ordinal_models(spark: SparkSession, folder: str, feature_width: int = FEATURE_WIDTH) -> DataFrame:
+def read_ordinal_models(spark: SparkSession, folder: str, feature_width: Column | int = FEATURE_WIDTH) -> DataFrame:
     """The saved models in a folder that have a sound ordinal head."""
     return models_with_head(read_table(spark, folder, "saved_models"), [ORDINAL_WIDTH], feature_width)
 
 
+def load_photo_model(spark: SparkSession, folder: str, backbone_path: str | None = None) -> tuple[Extractor, Head]:
+    """The newest saved model in a folder with a sound ordinal head: how it sees a photo, and that head.
+
+    Its network is the recorded `backbone`, or the one at `backbone_path`; then only heads of that network's width
+    count. Raises `LookupError` if there is no such model.
+    """
+    width = Extractor(backbone_path).width() if backbone_path else F.array_size(F.get("head_weights", 0))
+    newest = read_ordinal_models(spark, folder, width).orderBy(F.desc("saved_at"), F.desc("model_id")).first()
+    if newest is None:
+        raise LookupError(f"{folder} has no saved model with a fitting ordinal head")
+    return Extractor(backbone_path or newest.backbone, newest.prep), Head.of(newest)
+
+
 def save_model(
     output: OutputFolder, head: Head, *, backbone: str = UNKNOWN, prep: str = UNKNOWN, mixup: bool = False
 ) -> None:

@@ -1,6 +1,7 @@
 """Photo preparation, augmentation, mixup and attention maps, against brute-force versions."""
 
 import itertools
+from fractions import Fraction
 
 import numpy as np
 import pytest
@@ -214,3 +215,17 @@ def test_photo_mixup_delivers_blended_tensors(spark, tmp_path):
     for row in rows:
         blended = np.full((224, 224, 3), 255 * row["soft_thresholds"][0])
         assert_allclose(row["tensor"], brute.normalized(blended).ravel(), atol=1e-5)
+
+
+def test_each_camera_is_equalized_by_the_curve_of_all_its_photos(spark, data_dir):
+    levels = {path: brute.luma(picture).ravel() for path, picture in brute.pictures(data_dir).items()}
+    cameras = {row["file_path"]: row["camera"] for row in read_rows(data_dir, "photos") if row["file_path"] in levels}
+    rows = keyed(preprocessing.equalize_by_camera(spark, data_dir), "file_path")
+    assert {path: row["camera"] for path, row in rows.items()} == cameras
+    for camera in set(cameras.values()):
+        paths = [path for path in cameras if cameras[path] == camera]
+        counts = np.bincount(np.concatenate([levels[path] for path in paths]), minlength=256).tolist()
+        kept = [min(count, max(2 * sum(counts) // 256, 1)) for count in counts]
+        refilled = itertools.accumulate(count + Fraction(sum(counts) - sum(kept), 256) for count in kept)
+        curve = [int(255 * so_far / sum(counts) + Fraction(1, 2)) for so_far in refilled]
+        assert all(rows[path]["equalized"] == bytes(curve[level] for level in levels[path]) for path in paths)
