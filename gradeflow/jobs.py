@@ -23,7 +23,7 @@ from gradeflow.plans import (
     scoring,
     shift,
 )
-from gradeflow.streaming import grading, intake
+from gradeflow.streaming import grading, intake, uploads
 from gradeflow.streaming import runs as live_runs
 
 # In the order in which data flows through them.
@@ -46,6 +46,7 @@ _MODULES = (
     attention,
     intake,
     grading,
+    uploads,
     live_runs,
 )
 

@@ -10,7 +10,7 @@ from gradeflow.functions.logits import prediction
 from gradeflow.functions.times import utc_day
 from gradeflow.operators import confusion, heads, outputs
 from gradeflow.operators.confusion import CELL_KEY
-from gradeflow.operators.outputs import SCORING_KEY, SLICE_KEY
+from gradeflow.operators.outputs import SLICE_KEY
 from gradeflow.operators.ranking import latest
 from gradeflow.sources.keyed_table import KeyedTable
 from gradeflow.sources.models import read_ordinal_models
@@ -24,8 +24,8 @@ from gradeflow.streaming.runner import (
     first_sightings,
     run_stream,
 )
+from gradeflow.streaming.scorings import cell_changes
 
-SCORINGS_SCHEMA = "model_id bigint, dataset string, id_code string, output_id bigint, true_grade int, prediction int"
 COUNTS_SCHEMA = "model_id bigint, dataset string, true_grade int, prediction int, n_images bigint"
 DAILY_QUALITY_SCHEMA = (
     "model_id bigint, dataset string, scored_on date, n bigint, accuracy double, within_one double, qwk double, "
@@ -34,42 +34,26 @@ DAILY_QUALITY_SCHEMA = (
 GRADES_SCHEMA = "dataset string, id_code string, feature_id bigint, model_id bigint, prediction int"
 
 
-def _newer_scorings(arrived: DataFrame, stored: DataFrame) -> DataFrame:
-    """The arrived scorings that are newer than the stored ones, each with the one that it `replaces`, if any."""
-    earlier = stored.select(*SCORING_KEY, F.struct("output_id", *CELL_KEY).alias("replaces"))
-    is_newer = F.col("replaces").isNull() | (F.col("output_id") > F.col("replaces.output_id"))
-    return arrived.join(earlier, list(SCORING_KEY), "left").where(is_newer)
-
-
-def _cell_changes(newer: DataFrame) -> DataFrame:
-    entering = newer.select(*SLICE_KEY, *CELL_KEY, F.lit(1).alias("change"))
-    leaving = newer.where(F.col("replaces").isNotNull()).select(
-        *SLICE_KEY, *[f"replaces.{side}" for side in CELL_KEY], F.lit(-1).alias("change")
-    )
-    return confusion.count_cells(entering.unionByName(leaving), SLICE_KEY, "change").withColumnRenamed("n", "n_images")
-
-
 def stream_confusion_counts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, options: StreamOptions = StreamOptions()
 ) -> DataFrame:
     """Keep live confusion counts per model and dataset, where a new scoring of an image replaces the older one.
 
-    The keyed table `scorings` knows each image's current cell, so a batch moves images between the cells
-    of the keyed table `counts` without recounting. Unusable outputs go to `quarantine`.
+    Spark's state store knows each image's current cells, so a batch moves its own images between the cells of
+    the keyed table `counts`, and reads nothing about any other. Unusable outputs go to `quarantine`.
     """
     output = OutputFolder(spark, output_dir, "stream_confusion_counts")
-    scorings = KeyedTable(spark, output.path("scorings"), SCORINGS_SCHEMA, SCORING_KEY, buckets=options.buckets)
     counts = KeyedTable(spark, output.path("counts"), COUNTS_SCHEMA, [*SLICE_KEY, *CELL_KEY], buckets=1)
 
-    def apply(logged: DataFrame, batch_id: int) -> None:
-        append_batch(outputs.rejected(logged, need_grade=True), output.claim("quarantine"), batch_id)
-        arrived = outputs.latest_predictions(outputs.graded(logged))
-        stored = scorings.read(before=batch_id, matching=arrived.select(*SCORING_KEY))
-        with computed_once(_newer_scorings(arrived, stored)) as newer:
-            scorings.upsert(newer, batch_id)
-            add_counts(counts, _cell_changes(newer), batch_id, delete_where=F.col("n_images") == 0)
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        with computed_once(batch) as events:
+            append_batch(events.dropna(subset="refused").select("refused.*"), output.claim("quarantine"), batch_id)
+            changes = confusion.count_cells(events.dropna(subset="change"), SLICE_KEY, "change")
+            add_counts(counts, changes.withColumnRenamed("n", "n_images"), batch_id, F.col("n_images") == 0)
 
-    run_stream(stream_table(spark, data_dir, "model_outputs", options.files_per_batch), apply, output, options)
+    logged = stream_table(spark, data_dir, "model_outputs", options.files_per_batch)
+    refused = outputs.rejected(logged, need_grade=True).select(F.struct("*").alias("refused"))
+    run_stream(cell_changes(logged).unionByName(refused, allowMissingColumns=True), apply, output, options)
     return counts.read()
 
 

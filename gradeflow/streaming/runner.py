@@ -1,16 +1,25 @@
 """What the streaming jobs share: starting a stream, dropping copies, and sinks that may safely be repeated."""
 
+import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradeflow.sources.keyed_table import KeyedTable
 from gradeflow.sources.output import OutputFolder
 from gradeflow.storage import SmallFiles, join_path, materialize
 
+# Unless the session says otherwise, keyed state lies in RocksDB and a commit uploads only its changes.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class StreamOptions:
@@ -40,13 +49,27 @@ def computed_once(batch: DataFrame) -> Iterator[DataFrame]:
         batch.unpersist()
 
 
+@contextmanager
+def _by_default(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Apply those settings that the session lacks, for as long as it takes a query to start with a copy of them."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def run_stream(
     stream: DataFrame, apply: Callable[[DataFrame, int], None], output: OutputFolder, options: StreamOptions
 ) -> None:
     """Hand each batch of new rows to `apply`, with its number. A batch is repeated after a stop."""
     trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(apply).trigger(**trigger)
-    query = writer.start(checkpointLocation=output.path("stream_checkpoint"))
+    with _by_default(stream.sparkSession, _STATE_SETTINGS):
+        query = writer.start(checkpointLocation=output.path("stream_checkpoint"))
     try:
         query.awaitTermination()
     finally:
@@ -82,9 +105,20 @@ def first_sightings(rows: DataFrame, id_column: str, day_column: str, output: Ou
 
 
 def append_batch(rows: DataFrame, path: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
-    """Add a batch's rows to a Parquet table. They get partitions of their own, which a repeat of the batch replaces."""
-    writer = rows.withColumn("batch_id", F.lit(batch_id)).write.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path, mode="overwrite", partitionBy=[*partition_by, "batch_id"])
+    """Add a batch's rows to a Parquet table, in partitions of their own.
+
+    They are written to a hidden draft and then moved into place. A repeat of the batch has the same rows, so it
+    adds only the partitions that are still missing.
+    """
+    files, draft = SmallFiles(rows.sparkSession), join_path(path, "_drafts", uuid.uuid4().hex)
+    columns, partitions = [*partition_by, "batch_id"], [()]
+    rows.withColumn("batch_id", F.lit(batch_id)).write.parquet(draft, partitionBy=columns)
+    for column in columns:
+        found = ((*above, name) for above in partitions for name in files.names(join_path(draft, *above)))
+        partitions = [names for names in found if names[-1].startswith(f"{column}=")]
+    for names in partitions:
+        if not files.exists(join_path(path, *names)):
+            files.rename(join_path(draft, *names), join_path(path, *names))
 
 
 def add_counts(table: KeyedTable, changes: DataFrame, batch_id: int, delete_where: Column | None = None) -> None:

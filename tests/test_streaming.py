@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.streaming import StreamingQuery
 
 from gradeflow.jobs import JOBS
 from gradeflow.sources import keyed_table
@@ -82,6 +83,31 @@ def test_shuffled_stream_with_stops_gives_the_batch_answer(spark, awkward_dir, t
         assert_same_rows(cut.select(cut.columns[0]), whole.select(whole.columns[0]))
 
 
+def test_a_small_batch_of_scorings_touches_only_its_own_images(spark, tmp_path, monkeypatch):
+    def scorings(keys: range, output_id: int, logit: float) -> list[tuple]:
+        return [(output_id + key, key % 20, "A", f"eye{key // 20}", "pad", 0, [logit] * 4, START) for key in keys]
+
+    def counts() -> dict:
+        result = JOBS["stream_confusion_counts"](spark, str(tmp_path), str(tmp_path / "out"))
+        return dict(result.groupBy("prediction").sum("n_images").collect())
+
+    def recording_stop(query):
+        progress.extend(query.recentProgress)
+        stop(query)
+
+    stop, progress = StreamingQuery.stop, []
+    monkeypatch.setattr(StreamingQuery, "stop", recording_stop)
+    deliver(tmp_path, "model_outputs", scorings(range(100_000), 0, -1.0))
+    assert counts() == {0: 100_000}
+    deliver(tmp_path, "model_outputs", scorings(range(0, 100_000, 100), 10**6, 1.0) + scorings(range(1, 9), -99, 1.0))
+    assert counts() == {0: 99_000, 4: 1000}
+    (state,) = progress[-1].stateOperators
+    assert (state.numRowsTotal, state.numRowsUpdated) == (5000, 1000)
+    assert state.customMetrics["rocksdbGetCount"] <= 3000
+    stored = {path.relative_to(tmp_path / "out").parts[0] for path in tmp_path.glob("out/**/*.parquet")}
+    assert stored == {"counts"} and spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
 def test_each_upload_is_stored_exactly_once_under_its_day(spark, awkward_dir, tmp_path):
     JOBS["stream_upload_intake"](spark, awkward_dir, str(tmp_path))
     files, rejected = (keyed(spark.read.parquet(str(tmp_path / name)), "upload_id") for name in ("files", "quarantine"))
