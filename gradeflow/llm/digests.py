@@ -14,7 +14,9 @@ _ROWS_AT_ONCE = 4096
 _RUN_BITS = 16
 
 
-def digest_parts(parts: DataFrame, key: str, order_by: str, texts: Sequence[str], sums: Sequence[str] = ()) -> DataFrame:
+def digest_parts(
+    parts: DataFrame, key: str, order_by: str, texts: Sequence[str], sums: Sequence[str] = ()
+) -> DataFrame:
     """Per `key`: for each of `texts` the hexadecimal SHA-256 of its parts end to end, and the total of each of `sums`.
 
     SHA-256 is sequential, so the parts of a key stream through one task in order. They are never held together.

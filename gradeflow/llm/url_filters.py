@@ -36,7 +36,7 @@ def _checked_rules(rules: DataFrame) -> DataFrame:
     host, path = ascii_lower(or_empty("host")), or_empty("path")
     is_sound = host.rlike(r"\A[^/?#]+\z") & path.rlike(r"\A(/[^?#]*)?\z") & F.col("verdict").isin(*VERDICTS)
     if unsound := rules.where(~is_sound.eqNullSafe(True)).select("host", "path", "verdict").first():
-        raise ValueError(f"a rule needs a host, a path that is empty or starts with /, and one of {VERDICTS}: {unsound}")
+        raise ValueError(f"a rule needs a host, an empty path or one from /, and one of {VERDICTS}: {unsound}")
     return rules.select(host.alias("host"), path.alias("path"), "verdict")
 
 
@@ -51,8 +51,8 @@ class UrlRules:
     def __init__(self, rules: DataFrame, prefix_bytes: int = PREFIX_BYTES):
         rules, self._prefix_bytes = _checked_rules(rules), prefix_bytes
         # Only these cuts of a URL can equal a rule. Neither list is longer than the longest rule.
-        cuts = F.collect_set(F.size(F.split("host", r"\."))), F.collect_set(F.length("path"))
-        self._label_counts, self._path_lengths = (constant(sorted(own), "array<int>") for own in rules.agg(*cuts).first())
+        cuts = rules.agg(F.collect_set(F.size(F.split("host", r"\."))), F.collect_set(F.length("path"))).first()
+        self._label_counts, self._path_lengths = (constant(sorted(own), "array<int>") for own in cuts)
         rule = F.concat("host", "path")
         entry = F.struct(
             F.struct(F.length(rule), F.col("verdict") == BLOCK, F.length("host")).alias("precedence"),
@@ -86,7 +86,7 @@ class UrlRules:
         hashed = expanded.select("url_key", _digest(F.col("expression")).alias("digest"))
         candidates = probably_in(hashed.select("*", self._prefix(F.col("digest"))), self._index.rows, ["prefix"])
         confirmed = F.filter("listed.entries", lambda entry: entry["digest"] == F.col("digest"))
-        hits = self._index.attach(candidates, "listed", ["url_key"]).select("url_key", F.explode(confirmed).alias("hit"))
+        hits = self._index.attach(candidates, "listed", ["url_key"]).withColumn("hit", F.explode(confirmed))
         return hits.groupBy("url_key").agg(F.max("hit").alias("best")).select("url_key", "best.rule", "best.verdict")
 
     def judge(self, pages: DataFrame, default: str = ALLOW) -> DataFrame:

@@ -74,7 +74,8 @@ def test_likeness_counts_anchors_that_agree_in_shift_and_each_only_once(spark):
 
     phrases = [prose(seed, 5) for seed in range(100)]
     texts = [prose(1, 400), " ".join([prose(1, 400)] * 20), " ".join(phrases), " ".join(phrases[::-1]), "", "a b"]
-    report = fingerprint_report(documents(spark, dict(enumerate(texts))), lambda own, other: F.concat_ws(" ", other, own))
+    docs = documents(spark, dict(enumerate(texts)))
+    report = fingerprint_report(docs, lambda own, other: F.concat_ws(" ", other, own))
     rows = report.orderBy("doc_id").collect()
     for row, text, following in zip(rows, texts, texts[1:] + texts[:1], strict=True):
         expected = plain_likeness(text, f"{following} {text}"), plain_likeness(text, following)
