@@ -19,7 +19,7 @@ from gradeflow.operators import confusion
 from gradeflow.operators.heads import Head, apply_heads, mark_vectors
 from gradeflow.operators.sampling import EXTERNAL, VAL
 from gradeflow.plans.inputs import listed_labels_a, read_labels, read_labels_a, reject_where, screen
-from gradeflow.plans.vectors import LABEL_COLUMNS, STAGE_WEIGHTED, LabelledVectors, features_of_a, usual_width
+from gradeflow.plans.vectors import LABEL_COLUMNS, MIXUP, STAGE_WEIGHTED, LabelledVectors, features_of_a, usual_width
 from gradeflow.sources.models import NEW_MODEL_ID, save_model
 from gradeflow.sources.output import OutputFolder
 from gradeflow.sources.tables import read_table
@@ -119,7 +119,7 @@ def train_mixup_grader(
     `confusion_matrix` and `error_distances`.
     """
     output = OutputFolder(spark, output_dir, "train_mixup_grader")
-    recipe = replace(STAGE_WEIGHTED, epochs=epochs, mixup=True, seed=seed, feature_width=feature_width)
+    recipe = replace(MIXUP, epochs=epochs, seed=seed, feature_width=feature_width)
     features = features_of_a(spark, features_dir or data_dir)
     predictions = _train_and_predict(listed_labels_a(spark, data_dir), features, recipe, output).drop("dataset")
     _report_on(predictions, VAL, output)

@@ -25,7 +25,7 @@ from gradeflow.operators.sampling import TRAIN
 from gradeflow.operators.tensors import CROP_PAD, PAD, PREPARATIONS
 from gradeflow.plans.inputs import accepted, listed_labels_a, read_labels, read_labels_b, screen
 from gradeflow.plans.photo_examples import PHOTO_EPOCHS, PHOTO_LABEL_COLUMNS, learn_head, photo_vectors
-from gradeflow.plans.vectors import STAGE_WEIGHTED, LabelledVectors
+from gradeflow.plans.vectors import MIXUP, LabelledVectors
 from gradeflow.sources.models import NEW_MODEL_ID, load_photo_model, save_model
 from gradeflow.sources.output import OutputFolder
 from gradeflow.sources.tables import in_layout, read_table
@@ -176,7 +176,7 @@ def train_on_augmented_photos(
     def save_best(coefficients: np.ndarray) -> None:
         save_model(output, Head(NEW_MODEL_ID, coefficients), backbone=extractor.backbone, prep=prep, mixup=True)
 
-    recipe = replace(STAGE_WEIGHTED, epochs=epochs, seed=seed, feature_width=vectors.width)
+    recipe = replace(MIXUP, epochs=epochs, seed=seed, feature_width=vectors.width)
     state = train_on_photos(in_domain, prepared, extractor, recipe, output, save_best)
     output.save("epoch_log", epoch_log(spark, state, PHOTO_EPOCH_LOG_SCHEMA))
     return _evaluate_saved_model(vectors, output)

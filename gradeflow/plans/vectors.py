@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gradeflow.constants import DATASET_A, FEATURE_WIDTH, SEED, WEIGHT_DECAY
+from gradeflow.constants import AUGMENTED_EPOCHS, DATASET_A, FEATURE_WIDTH, SEED, WEIGHT_DECAY
 from gradeflow.functions.numeric import all_finite
 from gradeflow.operators.confusion import in_dataset
 from gradeflow.operators.heads import Head, attach_vectors
@@ -21,6 +21,7 @@ from gradeflow.training.graders import Recipe, train_grader
 
 LABEL_COLUMNS = ("dataset", "row_no", "diagnosis", "split")
 STAGE_WEIGHTED = Recipe(10, "val_loss", stage_weighted=True, weight_decay=WEIGHT_DECAY)
+MIXUP = replace(STAGE_WEIGHTED, epochs=AUGMENTED_EPOCHS, mixup=True, plain_val_loss=True)
 
 
 def features_of_a(spark: SparkSession, data_dir: str) -> DataFrame:

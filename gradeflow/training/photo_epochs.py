@@ -5,7 +5,6 @@ head then takes its Newton step on those. No tensor is stored or shuffled.
 """
 
 from collections.abc import Callable
-from dataclasses import replace
 from functools import partial
 
 import numpy as np
@@ -77,12 +76,11 @@ def train_on_photos(
     output: OutputFolder,
     on_best: Callable[[np.ndarray], None],
 ) -> State:
-    """Train on fresh batches of the 'train' examples' `prepared_pictures`; returns the last checkpoint's state.
+    """Follow a mixup recipe on the 'train' examples' `prepared_pictures`; returns the last checkpoint's state.
 
     The examples' own `features`, of the unchanged photos, serve only for the held-out loss and to recognize the
     data on resuming. Checkpoints and the best model, with its preparation settings, go to `output`.
     """
-    recipe = replace(recipe, mixup=True)
     rows = examples.select("row_no", "split", F.col("diagnosis").alias("grade"), "features")
     census, held_out = Census.of(rows), Blocks(rows.where(F.col("split") == VAL), "row_no", recipe.feature_width)
     epochs = PhotoEpochs(examples.where(F.col("split") == TRAIN), prepared, extractor.backbone, recipe)
