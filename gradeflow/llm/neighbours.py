@@ -184,7 +184,7 @@ class PostingIndex:
 
 
 def build_index(
-    vectors: DataFrame, *, max_lists: int = 8192, max_replicas: int = 4, boundary_share: float = 0.2
+    vectors: DataFrame, *, max_lists: int = 8192, max_replicas: int = 4, boundary_share: float = 0.05
 ) -> PostingIndex | None:
     """Index all `usable_vectors`; None if there is none. Shorter vectors are padded with zeros.
 
