@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StringType, StructType
 
-from gradeflow.storage import SmallFiles, join_path, run_together, shared_folder
+from gradeflow.storage import SmallFiles, join_path, new_folder, run_together
 
 # The folder with a note for each table that was saved.
 _CLAIMS = "_saved"
@@ -39,7 +39,7 @@ class OutputFolder:
     def __init__(self, spark: SparkSession, path: str | None, job: str):
         self.spark = spark
         self.job = job
-        self.root = path or join_path(shared_folder(spark), "gradeflow", f"{job}-{uuid.uuid4().hex}")
+        self.root = path or new_folder(spark, job)
         self._is_new = not path
         self._files = SmallFiles(spark)
 

@@ -6,8 +6,9 @@ import re
 import tempfile
 import uuid
 from collections import deque
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyarrow import fs
@@ -44,6 +45,11 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """A path in the shared folder that nothing else has."""
+    return join_path(shared_folder(spark), "gradeflow", f"{purpose}-{uuid.uuid4().hex}")
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once and keep them in the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
@@ -66,7 +72,7 @@ class SmallFiles:
     """Whole-file access through the session's Hadoop configuration, without starting a Spark job."""
 
     def __init__(self, spark: SparkSession):
-        self._jvm = spark._jvm
+        self._spark, self._jvm = spark, spark._jvm
         self._path_class = spark._jvm.org.apache.hadoop.fs.Path
         self._configuration = spark._jsparkSession.sessionState().newHadoopConf()
 
@@ -143,6 +149,17 @@ class SmallFiles:
         if not file_system.rename(self._path_class(path), location):
             raise OSError(f"could not publish {new_path}; is another job writing to the same folder?")
 
+    @contextmanager
+    def temporary_folder(self) -> Iterator[str]:
+        """Make a new folder in the shared one, and remove it again with all that was put there."""
+        path = new_folder(self._spark, "temporary")
+        file_system, location = self._locate(path)
+        file_system.mkdirs(location)
+        try:
+            yield path
+        finally:
+            file_system.delete(location, True)
+
 
 class Journal:
     """A folder of numbered JSON records, each written once and atomically."""

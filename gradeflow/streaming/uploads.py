@@ -16,7 +16,7 @@ from gradeflow.sources.keyed_table import KeyedTable
 from gradeflow.sources.models import load_photo_model
 from gradeflow.sources.output import OutputFolder
 from gradeflow.sources.tables import read_table, stream_table
-from gradeflow.storage import SmallFiles
+from gradeflow.storage import SmallFiles, join_path
 from gradeflow.streaming.runner import StreamOptions, append_batch, computed_once, run_stream
 
 UPLOAD_GRADES_SCHEMA = (
@@ -37,10 +37,11 @@ def _learn_once(data_dir: str, backbone_path: str | None, output: OutputFolder)
     return model.root
 
 
-def _grade(uploads: DataFrame, extractor: Extractor, head: Head) -> DataFrame:
+def _grade(uploads: DataFrame, extractor: Extractor, head: Head, folder: str) -> DataFrame:
     """Uploads with different ids in the columns of `UPLOAD_GRADES_SCHEMA`, with `file_name` and `reason`.
 
-    A picture is reduced to its logits in the task that decodes it, so pixels are neither stored nor shuffled.
+    The files are staged in `folder`. A picture is reduced to its logits in the task that decodes it, so pixels
+    are neither stored nor shuffled.
     """
 
     def logits_of(pictures: DataFrame) -> DataFrame:
@@ -48,11 +49,10 @@ def _grade(uploads: DataFrame, extractor: Extractor, head: Head) -> DataFrame:
         scored = apply_heads(vectors.where(all_finite(F.col("features"))), [head], ["upload_id", "sides"])
         return scored.select("upload_id", "sides.*", "logits", "prediction")
 
-    scratch = OutputFolder(uploads.sparkSession, None, "staged_uploads")
-    staged = scratch.save("files", stage_files(uploads, scratch.path("staged"), ["camera", "file_name"]))
-    write_decoded(staged, logits_of, scratch.path("logits"))
+    staged, logits = stage_files(uploads, folder, ["camera", "file_name"]), join_path(folder, "logits")
+    write_decoded(staged, logits_of, logits)
     is_graded = F.col("logits").isNotNull()
-    return staged.join(scratch.spark.read.parquet(scratch.path("logits")), "upload_id", "left").withColumns(
+    return staged.join(staged.sparkSession.read.parquet(logits), "upload_id", "left").withColumns(
         {
             "status": F.when(is_graded, "graded").otherwise("unreadable"),
             "reason": F.when(~is_graded, F.coalesce("reason", F.lit("the pixels cannot be decoded in full"))),
@@ -77,13 +77,13 @@ def stream_grade_uploads(
     `evaluate_from_photos` into `model`. Either way it is loaded as saved, and pictures are prepared as it was
     trained. Spark's state store drops copies, however late they come. Unreadable files also go to `quarantine`.
     """
-    output = OutputFolder(spark, output_dir, "stream_grade_uploads")
+    output, files = OutputFolder(spark, output_dir, "stream_grade_uploads"), SmallFiles(spark)
     models_dir = models_dir or _learn_once(data_dir, backbone_path, output)
     extractor, head = load_photo_model(spark, models_dir, backbone_path)
     table = KeyedTable(spark, output.path("grades"), UPLOAD_GRADES_SCHEMA, ["upload_id"], buckets=options.buckets)
 
     def apply(fresh: DataFrame, batch_id: int) -> None:
-        with computed_once(_grade(fresh, extractor, head)) as graded:
+        with files.temporary_folder() as folder, computed_once(_grade(fresh, extractor, head, folder)) as graded:
             unreadable = graded.dropna(subset="reason").select("upload_id", "file_name", "camera", "reason")
             append_batch(unreadable, output.claim("quarantine"), batch_id)
             table.upsert(graded, batch_id)
