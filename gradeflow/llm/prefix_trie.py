@@ -57,8 +57,10 @@ def encode_turns(rows: DataFrame) -> DataFrame:
         F.when(F.col("may_tie"), F.struct("role", "text")).alias("tie_break"),
         F.unhex(F.substring(digest, 1, 32)).alias("turn_id"),
         F.octet_length("text").cast("long").alias("n_tokens"),
+        # This lets even a flood of identical rows be divided among tasks.
+        F.monotonically_increasing_id().alias("serial"),
     )
-    numbered = number_rows(stored(encoded, "turn-ids"), ["conv_id"], ["turn", "tie_break"]).rows
+    numbered = number_rows(stored(encoded, "turn-ids"), ["conv_id"], ["turn", "tie_break", "serial"]).rows
     own = F.struct((F.col("position") + 1).alias("depth"), "turn_id", "n_tokens")
     root = F.struct(F.lit(0).alias("depth"), F.lit(b"").alias("turn_id"), F.lit(0).alias("n_tokens"))
     steps = F.when(F.col("position") == 0, F.array(root, own)).otherwise(F.array(own))
