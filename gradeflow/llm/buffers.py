@@ -21,12 +21,6 @@ def cut_bytes(data: np.ndarray, limits: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(limits) - 1, buffers)
 
 
-def gather_bytes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
-    """The stretches of an array from each start to its end, as a binary column. They may overlap."""
-    limits = np.append(0, np.cumsum(ends - starts))
-    return cut_bytes(data[np.repeat(starts - limits[:-1], ends - starts) + np.arange(limits[-1])], limits)
-
-
 def joined_batches(batches: Iterable[pa.RecordBatch], min_bytes: int) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of which all but the last hold at least `min_bytes`."""
     pending = []

@@ -1,6 +1,6 @@
 """Prefix-free parsing (Boucher et al., 2019): a corpus as its distinct chunks, and how often each occurs.
 
-A window of a few words slides over each text. Where its hash is divisible by a period, the window ends one chunk
+A window of a few words slides over each text. Where its hash is among the lowest, the window ends one chunk
 and begins the next. That depends on those words alone, so a passage is cut alike wherever it stands, and copies
 and boilerplate add nothing to the dictionary but frequency.
 """
@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gradeflow.llm.buffers import gather_bytes, slices_by_size
+from gradeflow.llm.buffers import slices_by_size
 from gradeflow.llm.chunk_words import Words, scramble
 from gradeflow.llm.tables import spread_small
 
@@ -22,31 +22,34 @@ PERIOD = 32
 
 # Text without triggers, such as one word over and over, is cut after so many periods.
 _MOST_PERIODS = 16
-_BLOCK_BYTES, _CHUNKS_AT_ONCE = 1 << 21, 1 << 13
+_BLOCK_BYTES = 1 << 20
 
 
 def _chunk_starts(words: Words, window: int, period: int) -> np.ndarray:
     """The first word of every chunk: of each text, of each trigger window, and in long stretches without one."""
-    places, hashes = np.arange(len(words.ids)), words.hashes()
-    window_hashes = np.zeros_like(hashes)
-    for step in range(window):
-        window_hashes = scramble(window_hashes + np.roll(hashes, -step))
-    has_window = places + window <= words.firsts[1:][words.rows]
-    triggers = (places == words.firsts[words.rows]) | (has_window & (window_hashes % period == 0))
-    since_trigger = places - np.maximum.accumulate(np.where(triggers, places, 0))
-    return np.flatnonzero(triggers | (has_window & (since_trigger % (_MOST_PERIODS * period) == 0)))
 
+    def with_whole_window(places: np.ndarray) -> np.ndarray:
+        return places[places + window <= words.firsts[np.searchsorted(words.firsts, places, side="right")]]
 
-def _parse(block: pa.RecordBatch, window: int, period: int) -> Iterator[pa.RecordBatch]:
+    word_hashes, longest = words.hashes[words.ids], _MOST_PERIODS * period
+    hashes = scramble(word_hashes)
+    for step in range(1, window):
+        hashes = scramble(hashes[:-1] + word_hashes[step:])
+    triggers = with_whole_window(np.flatnonzero(hashes <= np.iinfo(np.uint64).max // period))
+    limits = np.union1d(words.firsts, triggers)
+    gaps = np.flatnonzero(np.diff(limits) > longest)
+    forced = [with_whole_window(np.arange(limits[gap] + longest, limits[gap + 1], longest)) for gap in gaps]
+    return np.sort(np.concatenate([limits[:-1], *forced]))
+
+
+def _parse(block: pa.RecordBatch, window: int, period: int) -> pa.RecordBatch:
     words = Words.of(block["text"])
-    firsts = _chunk_starts(words, window, period)
-    following, rows = np.append(firsts, len(words.ids))[1:], words.rows[firsts]
-    lasts = np.where(following == words.firsts[1:][rows], following, following + window) - 1
-    for start in range(0, len(firsts), _CHUNKS_AT_ONCE):
-        some = slice(start, start + _CHUNKS_AT_ONCE)
-        chunks = gather_bytes(words.data, words.starts[firsts[some]], words.ends[lasts[some]]).cast(pa.binary())
-        own_words = (following[some] - firsts[some]).astype(np.int32)
-        yield pa.record_batch({"lang": block["lang"].take(rows[some]), "chunk": chunks, "own_words": own_words})
+    firsts, data = _chunk_starts(words, window, period), words.data.tobytes()
+    following, rows = np.append(firsts, len(words.ids))[1:], np.searchsorted(words.firsts, firsts, side="right") - 1
+    lasts = np.where(following == words.firsts[rows + 1], following, following + window) - 1
+    spans = zip(words.starts[firsts].tolist(), words.ends[lasts].tolist())
+    chunks, own_words = pa.array([data[start:end] for start, end in spans], pa.binary()), following - firsts
+    return pa.record_batch({"lang": block["lang"].take(rows), "chunk": chunks, "own_words": own_words.astype(np.int32)})
 
 
 def chunk_dictionary(docs: DataFrame, window: int, period: int = PERIOD) -> DataFrame:
@@ -60,7 +63,7 @@ def chunk_dictionary(docs: DataFrame, window: int, period: int = PERIOD) -> Data
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in slices_by_size(batch["text"], _BLOCK_BYTES, len(batch)):
-                yield from _parse(batch[rows], window, period)
+                yield _parse(batch[rows], window, period)
 
     lang = F.coalesce(F.col("lang").cast("string"), F.lit(UNKNOWN_LANG)).alias("lang")
     texts = spread_small(docs).select(lang, F.col("text").cast("binary"))

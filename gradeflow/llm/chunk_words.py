@@ -1,10 +1,11 @@
-"""The words of a batch of texts as flat arrays, and the hashes of their runs."""
+"""The words of a batch of texts as flat arrays."""
 
 import string
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 
 from gradeflow.llm.buffers import cut_bytes, flatten_bytes
@@ -23,45 +24,49 @@ _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 def scramble(values: np.ndarray) -> np.ndarray:
     """64-bit values with their bits mixed, one to one."""
-    mixed = (values ^ values >> 32) * _ODD_MULTIPLIER
-    return mixed ^ mixed >> 29
+    mixed = values * _ODD_MULTIPLIER
+    mixed ^= mixed >> 32
+    return mixed
 
 
 @dataclass(frozen=True)
 class Words:
-    """Texts end to end as `data`, with A-Z in lower case and one kind of blank and of piece end, and their `limits`.
+    """Texts end to end as `data`, with A-Z in lower case and one kind of blank and of piece end.
 
-    Per word: its `starts` and `ends` in the data, its `rows`, the number of its piece in `pieces`, and its
-    `ids` in the `vocabulary`. The words of a row begin at its entry of `firsts`, which has one entry more.
+    Per word: its `starts` and `ends` in the data, and its `ids` in the `vocabulary`, whose entries have 64-bit
+    `hashes`. The words of a text begin at its entry of `firsts`, which has one entry more.
     """
 
     data: np.ndarray
-    limits: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
     firsts: np.ndarray
-    rows: np.ndarray
-    pieces: np.ndarray
     ids: np.ndarray
     vocabulary: pa.Array
+    hashes: np.ndarray
 
     @classmethod
     def of(cls, texts: pa.Array) -> "Words":
         """Split a string or binary column. Null is empty."""
-        raw, limits = flatten_bytes(texts)
         # Each text is closed by a piece end, so that no word or piece runs on into the next.
-        data = np.insert(np.frombuffer(raw.tobytes().translate(_PLAIN_BYTES), np.uint8), limits[1:], _PIECE_END)
-        limits = limits + np.arange(len(limits))
+        closing, nothing = (pa.scalar(value, pa.large_binary()) for value in (PIECE_ENDS[:1], b""))
+        raw, limits = flatten_bytes(
+            pc.binary_join_element_wise(texts.cast(pa.large_binary()).fill_null(b""), closing, nothing)
+        )
+        data = np.frombuffer(raw.tobytes().translate(_PLAIN_BYTES), np.uint8)
         in_word = (data != _BLANK) & (data != _PIECE_END)
-        starts, ends = np.flatnonzero(np.diff(in_word, prepend=False)).reshape(-1, 2).T.copy()
-        firsts = np.searchsorted(starts, limits)
-        opens_piece = np.zeros(len(starts) + 1, np.int32)
-        opens_piece[np.searchsorted(starts, np.flatnonzero(data == _PIECE_END))] = 1
-        encoded = cut_bytes(data[in_word], np.append(0, np.cumsum(ends - starts))).dictionary_encode()
-        rows = np.repeat(np.arange(len(texts), dtype=np.int32), np.diff(firsts))
-        pieces = np.cumsum(opens_piece[:-1], dtype=np.int32)
-        return cls(data, limits, starts, ends, firsts, rows, pieces, encoded.indices.to_numpy(), encoded.dictionary)
+        edges = np.flatnonzero(np.diff(in_word, prepend=False))
+        starts, ends = edges[::2].copy(), edges[1::2]
+        encoded = cut_bytes(data, np.append(edges, len(data))).take(np.arange(0, len(edges), 2)).dictionary_encode()
+        vocabulary = encoded.dictionary
+        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, vocabulary.to_numpy(zero_copy_only=False)), np.uint64)
+        return cls(data, starts, ends, np.searchsorted(starts, limits), encoded.indices.to_numpy(), vocabulary, hashes)
 
-    def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each word."""
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, self.vocabulary.to_pylist()), np.uint64)[self.ids]
+    def ends_piece(self) -> np.ndarray:
+        """Whether each word is the last of its piece."""
+        ends_piece = self.data[self.ends] == _PIECE_END
+        # Where blanks come first, the piece end is found from its own place.
+        late = np.flatnonzero((self.data[1:] == _PIECE_END) & (self.data[:-1] == _BLANK))
+        before = np.searchsorted(self.starts, late) - 1
+        ends_piece[before[before >= 0]] = True
+        return ends_piece

@@ -6,6 +6,8 @@ counted as hashes, length by length, and a phrase is looked at only if both its
 The few that pass are then counted exactly, by their words.
 """
 
+import itertools
+import pickle
 from collections.abc import Iterator, Sequence
 from functools import partial
 
@@ -20,9 +22,10 @@ from gradeflow.llm.chunk_dictionary import PERIOD, chunk_dictionary
 from gradeflow.llm.chunk_words import Words, scramble
 from gradeflow.llm.shared import Shared
 from gradeflow.llm.sieves import Sieve, build_sieve
-from gradeflow.llm.tables import spread_small, stored
+from gradeflow.llm.tables import stored
 from gradeflow.operators.joins import lookup
 from gradeflow.operators.ranking import first_rows
+from gradeflow.storage import materialize
 
 # The score of a phrase whose parts never occur without it.
 FULL_SCORE = 1_000_000
@@ -32,51 +35,71 @@ _PHRASE = ["lang", "phrase"]
 _WIDE = "decimal(28, 0)"
 
 
-def _runs(words: Words, seeds: np.ndarray, sieves: Sequence[Sieve]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Dictionary entries as blocks of word ids, so that the passes over them need not split the text again."""
+    for chunks in joined_batches(batches, _BLOCK_BYTES):
+        words, langs = Words.of(chunks["chunk"]), chunks["lang"].dictionary_encode()
+        block = {name: chunks[name].to_numpy() for name in ("own_words", "frequency", "seed")}
+        block |= {name: getattr(words, name) for name in ("firsts", "ids", "vocabulary", "hashes")}
+        block |= {"langs": langs, "ends_piece": np.packbits(words.ends_piece())}
+        yield pa.record_batch({"n_words": [len(words.ids)], "block": [pickle.dumps(block)]})
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    return (pickle.loads(block.as_buffer()) for batch in batches for block in batch["block"])
+
+
+def _per_word(block: dict, per_chunk: np.ndarray) -> np.ndarray:
+    return np.repeat(per_chunk, np.diff(block["firsts"]))
+
+
+def _weights(block: dict) -> np.ndarray:
+    """What a run that starts at each word weighs: its chunk's frequency, or 0 where the next chunk counts it."""
+    own_words, frequencies = block["own_words"], block["frequency"]
+    lengths = np.column_stack([own_words, np.diff(block["firsts"]) - own_words])
+    return np.repeat(np.column_stack([frequencies, np.zeros_like(frequencies)]), lengths.ravel())
+
+
+def _runs(block: dict, sieves: Sequence[Shared[Sieve]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For 1, 2, 3 and more words, the first words and hashes of the runs within a piece that may be frequent.
 
     `sieves` are those of the runs of two words and up, as far as they are known.
     """
-    word_hashes = words.hashes()
-    places, hashes = np.arange(len(word_hashes)), scramble(seeds[words.rows] + word_hashes)
+    word_hashes, goes_on = block["hashes"][block["ids"]], np.unpackbits(block["ends_piece"]) == 0
+    places, seeds = np.arange(len(word_hashes)), _per_word(block, block["seed"]).view(np.uint64)
+    hashes = scramble(seeds + word_hashes)
     yield places, hashes
     for last, sieve in enumerate([*sieves, None], start=1):
-        overlaps_next = np.flatnonzero((np.diff(places) == 1) & (np.diff(words.pieces[places]) == 0))
+        overlaps_next = np.flatnonzero((np.diff(places) == 1) & goes_on[places[:-1]])
         places = places[overlaps_next]
-        hashes = scramble(hashes[overlaps_next] + word_hashes[places + last])
+        hashes = scramble(hashes[overlaps_next] + word_hashes[last:][places])
         if sieve is not None:
-            passes = sieve.passes(hashes)
-            places, hashes = places[passes], hashes[passes]
+            passed = np.flatnonzero(sieve.value.passes(hashes))
+            places, hashes = places[passed], hashes[passed]
         yield places, hashes
 
 
-def _own_runs(chunks: pa.RecordBatch, words: Words, sieves: Sequence[Shared[Sieve]]) -> Iterator[list[np.ndarray]]:
-    """Those of `_runs` that start at a chunk's own words, and as their weights the chunk's frequency."""
-    own_until, frequencies = words.firsts[:-1] + chunks["own_words"].to_numpy(), chunks["frequency"].to_numpy()
-    for places, hashes in _runs(words, chunks["seed"].to_numpy().view(np.uint64), [sieve.value for sieve in sieves]):
-        rows = words.rows[places]
-        is_own = places < own_until[rows]
-        yield [places[is_own], hashes[is_own], frequencies[rows[is_own]]]
-
-
 def _next_hashes(sieves: Sequence[Shared[Sieve]], batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
-    """The weighted hashes of the shortest runs that have no sieve yet."""
-    for chunks in joined_batches(batches, _BLOCK_BYTES):
-        *_, (_, hashes, weights) = _own_runs(chunks, Words.of(chunks["chunk"]), sieves)
-        yield [hashes, weights]
+    """The hashes and weights of the shortest runs that have no sieve yet."""
+    for block in _blocks(batches):
+        *_, (places, hashes) = _runs(block, sieves)
+        weights = _weights(block)[places]
+        yield [hashes[weights > 0], weights[weights > 0]]
 
 
 def _spell_out(sieves: Sequence[Shared[Sieve]], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per block of chunks, the summed weights of all words and of the phrases that pass their sieve."""
+    """Per block, the summed weights of all words together, of each word, and of the phrases that pass their sieve."""
     blank = pa.scalar(b" ", pa.large_binary())
-    for chunks in joined_batches(batches, _BLOCK_BYTES):
-        words, langs = Words.of(chunks["chunk"]), chunks["lang"].dictionary_encode()
-        for n_words, (places, _, weights) in zip(range(1, len(sieves) + 2), _own_runs(chunks, words, sieves)):
-            ids = {f"word_{step}": words.ids[places + step] for step in range(n_words)}
-            runs = pa.table({"lang": langs.indices.to_numpy()[words.rows[places]], **ids, "n": weights})
+    for block in _blocks(batches):
+        langs, weights = _per_word(block, block["langs"].indices.to_numpy()), _weights(block)
+        starts = [places for places, _ in itertools.islice(_runs(block, sieves), len(sieves) + 1)]
+        for n_words, places in enumerate([starts[0], *starts]):
+            ids = {f"word_{step}": block["ids"][step:][places] for step in range(n_words)}
+            runs = pa.table({"lang": langs[places], **ids, "n": weights[places]})
             sums = runs.group_by(["lang", *ids], use_threads=False).aggregate([("n", "sum")])
-            phrases = pc.binary_join_element_wise(*(words.vocabulary.take(sums[name]) for name in ids), blank)
-            spelled = langs.dictionary.take(sums["lang"]), phrases.cast(pa.binary()), sums["n_sum"]
+            words = [block["vocabulary"].take(sums[name]) for name in ids]
+            phrases = pc.binary_join_element_wise(*words, blank) if words else pa.array([b""] * len(sums))
+            spelled = block["langs"].dictionary.take(sums["lang"]), phrases.cast(pa.binary()), sums["n_sum"]
             yield from pa.table(list(spelled), [*_PHRASE, "count"]).to_batches()
 
 
@@ -91,15 +114,13 @@ def count_phrases(docs: DataFrame, *, max_words: int = 4, min_count: int = 30, p
     """
     if max_words < 2 or min_count < 1 or period < 1:
         raise ValueError("max_words must be at least 2, and min_count and period positive")
-    dictionary = stored(chunk_dictionary(docs, max_words - 1, period), "chunk-dictionary")
-    (n_words,) = dictionary.agg(F.zeroifnull(F.sum("own_words"))).first()
-    chunks, sieves = spread_small(dictionary).withColumn("seed", F.xxhash64("lang")), ()
+    dictionary = chunk_dictionary(docs, max_words - 1, period).withColumn("seed", F.xxhash64("lang"))
+    blocks, sieves = materialize(dictionary.mapInArrow(_encode, "n_words bigint, block binary")), ()
+    (n_words,) = blocks.agg(F.zeroifnull(F.sum("n_words"))).first()
     for _ in range(max_words - 1):
-        sieve = build_sieve(chunks.drop("lang"), partial(_next_hashes, sieves), n_words, min_count)
-        sieves += (Shared(docs.sparkSession, sieve),)
-    spelled = chunks.mapInArrow(partial(_spell_out, sieves), "lang string, phrase binary, count bigint")
-    totals = dictionary.select("lang", F.lit(b""), F.col("own_words") * F.col("frequency"))
-    counts = spelled.union(totals).groupBy(*_PHRASE).agg(F.sum("count").alias("count"))
+        sieves += (Shared(docs.sparkSession, build_sieve(blocks, partial(_next_hashes, sieves), n_words, min_count)),)
+    spelled = blocks.mapInArrow(partial(_spell_out, sieves), "lang string, phrase binary, count bigint")
+    counts = spelled.groupBy(*_PHRASE).agg(F.sum("count").alias("count"))
     return counts.where(F.col("count") >= min_count).withColumn("phrase", F.col("phrase").cast("string"))
 
 

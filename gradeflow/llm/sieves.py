@@ -23,6 +23,7 @@ MAX_SHARDS = 1 << 16
 _COUNTER_BITS = 22
 _COUNT_BITS = 8
 _HASHES_PER_WORD = 4
+_BIT_PATTERNS = np.bitwise_or.reduce(np.uint64(1) << np.random.default_rng(0).integers(0, 64, (5, 1 << 14), np.uint64))
 
 
 def _counters(hashes: np.ndarray, n_shards: int) -> np.ndarray:
@@ -31,10 +32,9 @@ def _counters(hashes: np.ndarray, n_shards: int) -> np.ndarray:
 
 
 def _filter_bits(counters: np.ndarray, n_words: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
-    """For each counter, one of its shard's 64-bit words and four bits in it."""
-    mixed = scramble(scramble(counters))
-    bits = np.bitwise_or.reduce([np.uint64(1) << (mixed >> shift & 63) for shift in (0, 6, 12, 18)])
-    return (mixed >> 32) * np.uint64(n_words) >> 32, bits
+    """For each counter, one of its shard's 64-bit words and five bits in it."""
+    mixed = scramble(counters)
+    return (mixed >> 32) * np.uint64(n_words) >> 32, _BIT_PATTERNS[(mixed & len(_BIT_PATTERNS) - 1).view(np.int64)]
 
 
 @dataclass(frozen=True)
