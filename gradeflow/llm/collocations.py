@@ -14,7 +14,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gradeflow.llm.buffers import joined_batches
@@ -22,7 +22,7 @@ from gradeflow.llm.chunk_dictionary import PERIOD, chunk_dictionary
 from gradeflow.llm.chunk_words import Words, scramble
 from gradeflow.llm.shared import Shared
 from gradeflow.llm.sieves import Sieve, build_sieve
-from gradeflow.llm.tables import stored
+from gradeflow.llm.tables import Summary, stored
 from gradeflow.operators.joins import lookup
 from gradeflow.operators.ranking import first_rows
 from gradeflow.storage import materialize
@@ -31,6 +31,7 @@ from gradeflow.storage import materialize
 FULL_SCORE = 1_000_000
 
 _BLOCK_BYTES = 1 << 22
+_BANDS_PER_DOUBLING = 32
 _PHRASE = ["lang", "phrase"]
 _WIDE = "decimal(28, 0)"
 
@@ -164,6 +165,15 @@ def score_phrases(counts: DataFrame, enclosed_percent: int = 80) -> DataFrame:
     return scored.where(stands_alone).drop("enclosed")
 
 
+def _contenders(scored: DataFrame, top: int) -> DataFrame:
+    """The phrases in the bands of score that reach into a language's `top`. A language has under a thousand bands."""
+    band = F.floor(_BANDS_PER_DOUBLING * F.log2(F.col("score") + 1))
+    banded = stored(scored.withColumn("band", band), "phrase-scores")
+    n_above = F.sum("count").over(Window.partitionBy("lang").orderBy(F.desc("band"))) - F.col("count")
+    bands = banded.groupBy("lang", "band").count().withColumn("n_above", n_above).where(F.col("n_above") < top)
+    return Summary(bands, "lang", "band").attach(banded, "reached", ["phrase"]).dropna(subset="reached")
+
+
 def mine_collocations(
     docs: DataFrame, *, top: int = 2000, max_words: int = 4, min_count: int = 30, enclosed_percent: int = 80
 ) -> DataFrame:
@@ -174,6 +184,6 @@ def mine_collocations(
     """
     counts = stored(count_phrases(docs, max_words=max_words, min_count=min_count), "phrase-counts")
     best_first = [F.desc("score"), F.desc("a"), "phrase"]
-    ranked = first_rows(score_phrases(counts, enclosed_percent), ["lang"], best_first, top, "rank")
+    ranked = first_rows(_contenders(score_phrases(counts, enclosed_percent), top), ["lang"], best_first, top, "rank")
     totals = counts.where(F.col("phrase") == "").select("lang", F.col("count").alias("n"))
     return ranked.join(totals, "lang").select("lang", F.col("rank").cast("long"), "phrase", "a", "l", "r", "n", "score")
