@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gradeflow.operators.joins import fetch_if_small, lookup
+from gradeflow.operators.joins import is_small, lookup
 from gradeflow.sources.tables import table_path
 from gradeflow.storage import join_path, shared_folder
 
@@ -43,15 +43,15 @@ class Summary:
 
     def __init__(self, rows: DataFrame, *key: str):
         self._key, self.rows = key, stored(rows, "summary")
-        self._fetched = fetch_if_small(self.rows)
+        self._is_small = is_small(self.rows)
 
     def attach(self, rows: DataFrame, name: str, spread_by: Sequence[str], on: Sequence[str] = ()) -> DataFrame:
         """The rows, each with the row of this table whose key equals its columns `on` as the struct `name`, or null.
 
         By default those columns are named like the key. Hot keys are dealt out by `spread_by`.
         """
-        table, on = self.rows if self._fetched is None else self._fetched, list(on or self._key)
-        table = table.select(*self._key, F.struct(*table.drop(*self._key).columns)).toDF(*on, name)
-        if self._fetched is None:
-            return lookup(rows, table, on, "left", spread_by=spread_by)
-        return rows.join(F.broadcast(table), on, "left")
+        on = list(on or self._key)
+        table = self.rows.select(*self._key, F.struct(*self.rows.drop(*self._key).columns)).toDF(*on, name)
+        if self._is_small:
+            return rows.join(F.broadcast(table), on, "left")
+        return lookup(rows, table, on, "left", spread_by=spread_by)
