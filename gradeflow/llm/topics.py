@@ -7,7 +7,7 @@ takes part. Centroids are a table with one row per language and term, so a step
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gradeflow.llm.columns import bind, indices, or_empty, unpack
+from gradeflow.llm.columns import indices, or_empty, unpack
 from gradeflow.llm.tables import Summary, spread_small, stored
 
 TERMS = 1 << 15
@@ -26,20 +26,24 @@ def count_words(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_tokens", F.size(_words()).cast("long"))
 
 
-def _profile(words: Column) -> Column:
-    """The number of words as `n_tokens`, and the `vector`: each entry is a term plus `TERMS` times its count."""
+def _profiles(docs: DataFrame, *keep: Column) -> DataFrame:
+    """Each text's number of words as `n_tokens`, and its `vector`: an entry is a term plus `TERMS` times its count."""
+    terms = F.col("terms")
 
-    def count_runs(terms: Column) -> Column:
-        def entries(lasts: Column) -> Column:
-            def entry(last: Column, run: Column) -> Column:
-                return (last - F.coalesce(F.get(lasts, run - 1), F.lit(-1))).cast("long") * TERMS + terms[last]
+    def entry(last: Column, run: Column) -> Column:
+        count = last - F.coalesce(F.get("run_ends", run - 1), F.lit(-1))
+        # Spark sorts an array much faster if it can tell that no value is null.
+        return F.coalesce(count.cast("long") * TERMS + F.get(terms, last), F.lit(0))
 
-            return F.slice(F.reverse(F.sort_array(F.transform(lasts, entry))), 1, TERMS_PER_TEXT)
-
-        return bind(F.filter(indices(F.size(terms)), lambda at: ~terms[at].eqNullSafe(F.get(terms, at + 1))), entries)
-
-    hashed = F.sort_array(F.transform(words, lambda word: F.hash(word).bitwiseAND(TERMS - 1)))
-    return F.struct(F.size(words).cast("long").alias("n_tokens"), bind(hashed, count_runs).alias("vector"))
+    hashed = F.sort_array(F.transform(_words(), lambda word: F.hash(word).bitwiseAND(TERMS - 1)))
+    run_ends = F.filter(indices(F.size(terms)), lambda at: ~F.get(terms, at).eqNullSafe(F.get(terms, at + 1)))
+    commonest = F.slice(F.reverse(F.sort_array(F.transform("run_ends", entry))), 1, TERMS_PER_TEXT)
+    return (
+        docs.select(*keep, hashed.alias("terms"))
+        .withColumn("run_ends", run_ends)
+        .withColumns({"n_tokens": F.size(terms).cast("long"), "vector": commonest})
+        .drop("terms", "run_ends")
+    )
 
 
 def _term_weights(texts: DataFrame, *keep: str) -> DataFrame:
@@ -78,8 +82,7 @@ def describe_documents(docs: DataFrame, topics: int = 8, steps: int = 4) -> Data
     """
     lang, text = or_empty(F.col("lang").cast("string")).alias("lang"), or_empty("text")
     key = F.xxhash64(lang, text).alias("text_hash"), F.octet_length(text).alias("text_bytes")
-    profiled = spread_small(docs).select(*key, lang, F.inline(F.array(bind(_words(), _profile))))
-    texts = spread_small(stored(profiled.distinct(), "term-vectors"))
+    texts = spread_small(stored(_profiles(spread_small(docs), *key, lang).distinct(), "term-vectors"))
     terms = F.sort_array(F.transform("vector", lambda entry: entry % TERMS))
     assigned = texts.withColumn("topic", F.pmod(F.hash(terms), F.lit(topics)))
     for _ in range(steps):
