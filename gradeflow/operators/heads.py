@@ -110,7 +110,7 @@ def head_pages(models: DataFrame) -> Iterator[list[Head]]:
 def apply_heads(vectors: DataFrame, heads: Sequence[Head], keep: Sequence[str]) -> DataFrame:
     """One row per head and usable vector: its `keep` columns, `model_id`, `logits` and `prediction`.
 
-    The heads travel with the tasks, and each batch of vectors takes one matrix product per head.
+    The heads travel with the tasks, and each batch of vectors is multiplied with each head.
     Nothing is joined or shuffled.
     """
     kept = vectors.select(*keep).schema
@@ -120,7 +120,9 @@ def apply_heads(vectors: DataFrame, heads: Sequence[Head], keep: Sequence[str])
         for batch in batches:
             inputs = with_ones(as_matrix(batch["features"]))
             for head in heads:
-                scores = [pa.array(np.full(len(inputs), head.model_id)), as_lists(inputs @ head.coefficients.T)]
+                # Unlike a matrix product, this gives a vector the same last bits in whichever batch it is.
+                logits = np.einsum("ij,kj->ik", inputs, head.coefficients)
+                scores = [pa.array(np.full(len(inputs), head.model_id)), as_lists(logits)]
                 yield pa.record_batch([*batch.select(kept.names).columns, *scores], names=schema.names)
 
     narrow = vectors.select(*dict.fromkeys([*keep, "features"]))

@@ -11,9 +11,9 @@ from gradeflow.operators.ranking import latest
 from gradeflow.sources.output import small_table
 from gradeflow.storage import Journal, SmallFiles, join_path, materialize
 
-# Readers merge at most this many parts of a bucket; the next commit that touches it folds the newest into one.
+# Once a bucket has this many parts, a commit that touches it folds its top tier into one, if that has half as many.
 MAX_PARTS = 16
-# A fold takes in an older part only if that is at most so many times as large as the newer ones together.
+# The top tier ends at a part that is more than so many times as large as all newer ones together.
 TIER_RATIO = 2
 
 _BUCKET = "bucket"
@@ -49,6 +49,7 @@ class KeyedTable:
         self.key = list(key)
         self.columns = StructType.fromDDL(schema).names
         self._spark = spark
+        self._files = SmallFiles(spark)
         self._path = path
         self._stored_schema = f"{schema}, _commit bigint, _deleted boolean"
         self._newest_by = newest_by
@@ -87,6 +88,7 @@ class KeyedTable:
         if full := {bucket for bucket, names in parts.items() if len(names) >= MAX_PARTS}:
             changes = materialize(changes)
             tiers = {bucket: self._top_tier(bucket, parts[bucket]) for bucket in full & self._buckets_of(changes)}
+            tiers = {bucket: tier for bucket, tier in tiers.items() if len(tier) >= MAX_PARTS // 2}
             parts |= {bucket: parts[bucket][: -len(tier)] for bucket, tier in tiers.items()}
             folded = self._merge(changes.unionByName(self._load(tiers, tiers)))
             # A deletion may be forgotten only where no older part is left that could hold the row.
@@ -99,10 +101,10 @@ class KeyedTable:
         self._commits.append(commit)
 
     def _top_tier(self, bucket: str, names: list[str]) -> list[str]:
-        """The newest parts of a bucket that are worth folding; at least one."""
-        files, first, size = SmallFiles(self._spark), len(names), 0
+        """The newest parts of a bucket that are of about one size; at least one."""
+        first, size = len(names), 0
         while first:
-            older = files.size(self._folder(names[first - 1], bucket))
+            older = self._files.size(self._folder(names[first - 1], bucket))
             if size and older > TIER_RATIO * size:
                 break
             first, size = first - 1, size + older
@@ -120,7 +122,7 @@ class KeyedTable:
         divided = rows.withColumn(_BUCKET, self._bucket)
         gathered = divided.hint("rebalance", _BUCKET) if self._buckets > 1 else divided
         gathered.write.parquet(folder, partitionBy=_BUCKET)
-        return [name.partition("=")[2] for name in SmallFiles(self._spark).names(folder) if name.startswith(_BUCKET)]
+        return [name.partition("=")[2] for name in self._files.names(folder) if name.startswith(_BUCKET)]
 
     def _parts(self, before: int) -> Parts:
         earlier = next((commit for commit in reversed(self._commits) if commit < before), None)
