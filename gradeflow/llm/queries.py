@@ -160,8 +160,8 @@ def mixed_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Topics are those of the table if it has the column `topic`, and else found by clustering.
     """
-    docs = read_corpus_table(spark, data_dir, "documents")
-    described = topics.count_words(docs) if "topic" in docs.columns else topics.describe_documents(docs)
+    docs, keep = read_corpus_table(spark, data_dir, "documents"), ["doc_id", "source", "lang"]
+    described = topics.count_words(docs) if "topic" in docs.columns else topics.describe_documents(docs, keep=keep)
     narrow = stored(described.select("doc_id", *MIX_TARGETS, "n_tokens"), "described-documents")
     return mixing.mix_documents(narrow, MIX_TARGETS, keep_share=MIX_KEEP_SHARE)
 

@@ -4,13 +4,17 @@ Words tell languages apart far more than subjects, so each language is clustered
 takes part. Centroids are a table with one row per language and term, so a step is a join and two aggregates.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gradeflow.llm.columns import indices, or_empty, unpack
 from gradeflow.llm.tables import Summary, spread_small, stored
+from gradeflow.operators.joins import lookup
 
-TERMS = 1 << 15
+_TERM_BITS = 15
+TERMS = 1 << _TERM_BITS
 # A text's vector holds its most frequent terms, up to so many.
 TERMS_PER_TEXT = 64
 
@@ -27,42 +31,52 @@ def count_words(docs: DataFrame) -> DataFrame:
 
 
 def _profiles(docs: DataFrame, *keep: Column) -> DataFrame:
-    """Each text's number of words as `n_tokens`, and its `vector`: an entry is a term plus `TERMS` times its count."""
-    terms = F.col("terms")
+    """Each text's number of words as `n_tokens`, and its `vector`: an entry is a term plus `TERMS` times its repeats.
+
+    Lambdas are slow, and most terms occur once. So only the repeats are counted, and single terms fill up the rest.
+    """
+    terms, repeats = F.col("terms"), F.col("repeats")
 
     def entry(last: Column, run: Column) -> Column:
         count = last - F.coalesce(F.get("run_ends", run - 1), F.lit(-1))
         # Spark sorts an array much faster if it can tell that no value is null.
-        return F.coalesce(count.cast("long") * TERMS + F.get(terms, last), F.lit(0))
+        return F.coalesce(count.cast("long") * TERMS + F.get(repeats, last), F.lit(0))
+
+    def ends_run(place: Column) -> Column:
+        return ~F.get(repeats, place).eqNullSafe(F.get(repeats, place + 1))
 
     hashed = F.sort_array(F.transform(_words(), lambda word: F.hash(word).bitwiseAND(TERMS - 1)))
-    run_ends = F.filter(indices(F.size(terms)), lambda at: ~F.get(terms, at).eqNullSafe(F.get(terms, at + 1)))
-    commonest = F.slice(F.reverse(F.sort_array(F.transform("run_ends", entry))), 1, TERMS_PER_TEXT)
+    singles = F.slice(F.array_except(terms, repeats), 1, TERMS_PER_TEXT).cast("array<bigint>")
+    filling = F.when(F.size("run_ends") < TERMS_PER_TEXT, singles).otherwise(F.array().cast("array<bigint>"))
+    commonest = F.slice(F.concat(F.reverse(F.sort_array(F.transform("run_ends", entry))), filling), 1, TERMS_PER_TEXT)
     return (
         docs.select(*keep, hashed.alias("terms"))
-        .withColumn("run_ends", run_ends)
+        .withColumn("repeats", F.filter(terms, lambda term, place: term == F.get(terms, place + 1)))
+        .withColumn("run_ends", F.filter(indices(F.size(repeats)), ends_run))
         .withColumns({"n_tokens": F.size(terms).cast("long"), "vector": commonest})
-        .drop("terms", "run_ends")
+        .drop("terms", "repeats", "run_ends")
     )
 
 
 def _term_weights(texts: DataFrame, *keep: str) -> DataFrame:
-    entries = texts.select(*keep, "lang", F.explode("vector").alias("entry"))
-    damped = 1 + F.log(F.floor(F.col("entry") / TERMS))
-    return entries.select(*keep, "lang", (F.col("entry") % TERMS).alias("term"), damped.alias("weight"))
+    """Per entry of a vector, its damped count as `weight`, and its language and term in one number, the `feature`."""
+    entries, entry = texts.select(*keep, "lang_bits", F.explode("vector").alias("entry")), F.col("entry")
+    feature, damped = F.col("lang_bits") + entry.bitwiseAND(TERMS - 1), F.sqrt(F.shiftright(entry, _TERM_BITS) + 1)
+    return entries.select(*keep, feature.alias("feature"), damped.alias("weight"))
 
 
 def _centroids(assigned: DataFrame, topics: int) -> DataFrame:
-    """Per `lang` and `term`, its IDF times its part in each topic's unit centroid, as the columns `of_<topic>`."""
-    names, in_lang = [f"of_{topic}" for topic in range(topics)], Window.partitionBy("lang")
+    """Per `feature`, its IDF times its part in each topic's unit centroid, as the columns `of_<topic>`."""
+    names, in_lang = [f"of_{topic}" for topic in range(topics)], Window.partitionBy("lang_no")
     sums = [F.sum(F.when(F.col("topic") == topic, F.col("weight"))).alias(name) for topic, name in enumerate(names)]
-    by_term = _term_weights(assigned, "topic").groupBy("lang", "term").agg(F.count("*").alias("n_texts"), *sums)
+    by_feature = _term_weights(assigned, "topic").groupBy("feature").agg(F.count("*").alias("n_texts"), *sums)
+    # A term of a single text would only tie that text to the topic that it is in.
+    shared = by_feature.where("n_texts > 1").withColumn("lang_no", F.shiftright("feature", _TERM_BITS))
     # The commonest term of a language stands for all of its texts.
     idf = F.log((1 + F.max("n_texts").over(in_lang)) / F.col("n_texts"))
     norms = {name: F.sqrt(F.sum((F.col(name) * F.col("idf")) ** 2).over(in_lang)) for name in names}
     scaled = [F.zeroifnull(F.col(name) * F.col("idf") ** 2 / norms[name]).cast("float").alias(name) for name in names]
-    # A term of a single text would only tie that text to the topic that it is in.
-    return by_term.where("n_texts > 1").withColumn("idf", idf).select("lang", "term", *scaled)
+    return shared.withColumn("idf", idf).select("feature", *scaled)
 
 
 def _nearest_topics(texts: DataFrame, centroids: Summary, topics: int) -> DataFrame:
@@ -72,22 +86,24 @@ def _nearest_topics(texts: DataFrame, centroids: Summary, topics: int) -> DataFr
     return matched.groupBy(*_TEXT_KEY).agg((F.array_position(cosines, F.array_max(cosines)) - 1).alias("topic"))
 
 
-def describe_documents(docs: DataFrame, topics: int = 8, steps: int = 4) -> DataFrame:
+def describe_documents(docs: DataFrame, topics: int = 8, steps: int = 4, keep: Sequence[str] = ("*",)) -> DataFrame:
     """Every row with `n_tokens`, its count of words, and as `topic` one of its `lang`'s clusters, such as 'en:3'.
 
-    The clusters start at random and are improved in `steps` passes over the vectors; the texts, of any length,
-    are split into words once. The result depends on a text's words and not on their order. A null or empty
-    text has no tokens and a null topic, and a null lang is empty. Copies count as one text. Other columns
-    pass through unless the result has their name. No rows give no rows.
+    The texts, of any length, are read once. The clusters start at random and are improved in `steps` passes over
+    the vectors. The result depends on a text's words and not on their order. A null or empty text has no tokens
+    and a null topic, and a null lang is empty. Copies count as one text. The `keep` columns, by default all, pass
+    through unless the result has their name. No rows give no rows.
     """
     lang, text = or_empty(F.col("lang").cast("string")).alias("lang"), or_empty("text")
     key = F.xxhash64(lang, text).alias("text_hash"), F.octet_length(text).alias("text_bytes")
-    texts = spread_small(stored(_profiles(spread_small(docs), *key, lang).distinct(), "term-vectors"))
-    terms = F.sort_array(F.transform("vector", lambda entry: entry % TERMS))
-    assigned = texts.withColumn("topic", F.pmod(F.hash(terms), F.lit(topics)))
+    rows = stored(_profiles(spread_small(docs), F.struct(*keep).alias("row"), *key, lang), "profiled-documents")
+    different = rows.drop("row").distinct().withColumn("lang_bits", F.shiftleft(F.xxhash64("lang"), _TERM_BITS))
+    texts = stored(different, "term-vectors")
+    checksum = F.aggregate("vector", F.lit(0).cast("long"), lambda so_far, entry: so_far + entry % TERMS)
+    assigned = texts.withColumn("topic", checksum % topics)
     for _ in range(steps):
-        centroids = Summary(_centroids(assigned, topics), "lang", "term")
+        centroids = Summary(_centroids(assigned, topics), "feature")
         assigned = texts.join(_nearest_topics(texts, centroids, topics), _TEXT_KEY, "left")
-    named = assigned.select(*_TEXT_KEY, "n_tokens", F.concat("lang", F.lit(":"), "topic").alias("topic"))
-    keyed = docs.select(F.struct("*").alias("row"), *key, F.spark_partition_id().alias("split_no"))
-    return unpack(Summary(named, *_TEXT_KEY).attach(keyed, "result", ["split_no"]))
+    result = F.struct("n_tokens", F.concat("lang", F.lit(":"), "topic").alias("topic")).alias("result")
+    keyed = rows.select("row", *_TEXT_KEY, F.spark_partition_id().alias("split_no"))
+    return unpack(lookup(keyed, assigned.select(*_TEXT_KEY, result), _TEXT_KEY, spread_by=["split_no"]))
