@@ -15,8 +15,7 @@ from gradeflow.operators.joins import lookup
 
 _TERM_BITS = 15
 TERMS = 1 << _TERM_BITS
-# A text's vector holds its most frequent terms, up to so many.
-TERMS_PER_TEXT = 64
+QUANTILES = 96
 
 _TEXT_KEY = ["text_hash", "text_bytes"]
 
@@ -31,45 +30,37 @@ def count_words(docs: DataFrame) -> DataFrame:
 
 
 def _profiles(docs: DataFrame, *keep: Column) -> DataFrame:
-    """Each text's number of words as `n_tokens`, and its `vector`: an entry is a term plus `TERMS` times its repeats.
+    """Each text's number of words as `n_tokens`, and as its `vector` the terms at even ranks of all its sorted terms.
 
-    Lambdas are slow, and most terms occur once. So only the repeats are counted, and single terms fill up the rest.
+    A term that fills one of the `QUANTILES` of the whole text is always among them, and a rarer one in proportion
+    to its frequency. Unlike their commonest terms, these are alike for long and short texts on one subject.
     """
-    terms, repeats = F.col("terms"), F.col("repeats")
+    terms, n_words = F.col("terms"), F.size("terms")
+    n_quantiles = F.least(n_words, F.lit(QUANTILES))
 
-    def entry(last: Column, run: Column) -> Column:
-        count = last - F.coalesce(F.get("run_ends", run - 1), F.lit(-1))
-        # Spark sorts an array much faster if it can tell that no value is null.
-        return F.coalesce(count.cast("long") * TERMS + F.get(repeats, last), F.lit(0))
-
-    def ends_run(place: Column) -> Column:
-        return ~F.get(repeats, place).eqNullSafe(F.get(repeats, place + 1))
+    def term_at(quantile: Column) -> Column:
+        return F.get(terms, ((quantile + 0.5) * n_words / n_quantiles).cast("int"))
 
     hashed = F.sort_array(F.transform(_words(), lambda word: F.hash(word).bitwiseAND(TERMS - 1)))
-    singles = F.slice(F.array_except(terms, repeats), 1, TERMS_PER_TEXT).cast("array<bigint>")
-    filling = F.when(F.size("run_ends") < TERMS_PER_TEXT, singles).otherwise(F.array().cast("array<bigint>"))
-    commonest = F.slice(F.concat(F.reverse(F.sort_array(F.transform("run_ends", entry))), filling), 1, TERMS_PER_TEXT)
     return (
         docs.select(*keep, hashed.alias("terms"))
-        .withColumn("repeats", F.filter(terms, lambda term, place: term == F.get(terms, place + 1)))
-        .withColumn("run_ends", F.filter(indices(F.size(repeats)), ends_run))
-        .withColumns({"n_tokens": F.size(terms).cast("long"), "vector": commonest})
-        .drop("terms", "repeats", "run_ends")
+        .withColumn("vector", F.array_distinct(F.transform(indices(n_quantiles), term_at)))
+        .withColumn("n_tokens", n_words.cast("long"))
+        .drop("terms")
     )
 
 
-def _term_weights(texts: DataFrame, *keep: str) -> DataFrame:
-    """Per entry of a vector, its damped count as `weight`, and its language and term in one number, the `feature`."""
-    entries, entry = texts.select(*keep, "lang_bits", F.explode("vector").alias("entry")), F.col("entry")
-    feature, damped = F.col("lang_bits") + entry.bitwiseAND(TERMS - 1), F.sqrt(F.shiftright(entry, _TERM_BITS) + 1)
-    return entries.select(*keep, feature.alias("feature"), damped.alias("weight"))
+def _features(texts: DataFrame, *keep: str) -> DataFrame:
+    """One row per entry of a vector, with its language and term in one number, the `feature`."""
+    entries = texts.select(*keep, "lang_bits", F.explode("vector").alias("term"))
+    return entries.select(*keep, (F.col("lang_bits") + F.col("term")).alias("feature"))
 
 
 def _centroids(assigned: DataFrame, topics: int) -> DataFrame:
     """Per `feature`, its IDF times its part in each topic's unit centroid, as the columns `of_<topic>`."""
     names, in_lang = [f"of_{topic}" for topic in range(topics)], Window.partitionBy("lang_no")
-    sums = [F.sum(F.when(F.col("topic") == topic, F.col("weight"))).alias(name) for topic, name in enumerate(names)]
-    by_feature = _term_weights(assigned, "topic").groupBy("feature").agg(F.count("*").alias("n_texts"), *sums)
+    sums = [F.count_if(F.col("topic") == topic).alias(name) for topic, name in enumerate(names)]
+    by_feature = _features(assigned, "topic").groupBy("feature").agg(F.count("*").alias("n_texts"), *sums)
     # A term of a single text would only tie that text to the topic that it is in.
     shared = by_feature.where("n_texts > 1").withColumn("lang_no", F.shiftright("feature", _TERM_BITS))
     # The commonest term of a language stands for all of its texts.
@@ -81,8 +72,8 @@ def _centroids(assigned: DataFrame, topics: int) -> DataFrame:
 
 def _nearest_topics(texts: DataFrame, centroids: Summary, topics: int) -> DataFrame:
     """The `topic` with the largest cosine, the first among equals, for each text that has a word."""
-    matched = centroids.attach(_term_weights(texts, *_TEXT_KEY), "centroid", _TEXT_KEY)
-    cosines = F.array(*(F.zeroifnull(F.sum(F.col("weight") * F.col(f"centroid.of_{one}"))) for one in range(topics)))
+    matched = centroids.attach(_features(texts, *_TEXT_KEY), "centroid", _TEXT_KEY)
+    cosines = F.array(*(F.zeroifnull(F.sum(f"centroid.of_{one}")) for one in range(topics)))
     return matched.groupBy(*_TEXT_KEY).agg((F.array_position(cosines, F.array_max(cosines)) - 1).alias("topic"))
 
 
@@ -99,8 +90,7 @@ def describe_documents(docs: DataFrame, topics: int = 8, steps: int = 4, keep: S
     rows = stored(_profiles(spread_small(docs), F.struct(*keep).alias("row"), *key, lang), "profiled-documents")
     different = rows.drop("row").distinct().withColumn("lang_bits", F.shiftleft(F.xxhash64("lang"), _TERM_BITS))
     texts = stored(different, "term-vectors")
-    checksum = F.aggregate("vector", F.lit(0).cast("long"), lambda so_far, entry: so_far + entry % TERMS)
-    assigned = texts.withColumn("topic", checksum % topics)
+    assigned = texts.withColumn("topic", F.pmod(F.hash("vector"), F.lit(topics)))
     for _ in range(steps):
         centroids = Summary(_centroids(assigned, topics), "feature")
         assigned = texts.join(_nearest_topics(texts, centroids, topics), _TEXT_KEY, "left")
