@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gradeflow.functions.numeric import ratio_or_zero
 from gradeflow.llm.columns import indices, or_empty, unpack
 from gradeflow.llm.tables import Summary, spread_small, stored
 from gradeflow.operators.joins import lookup
@@ -66,7 +67,7 @@ def _centroids(assigned: DataFrame, topics: int) -> DataFrame:
     # The commonest term of a language stands for all of its texts.
     idf = F.log((1 + F.max("n_texts").over(in_lang)) / F.col("n_texts"))
     norms = {name: F.sqrt(F.sum((F.col(name) * F.col("idf")) ** 2).over(in_lang)) for name in names}
-    scaled = [F.zeroifnull(F.col(name) * F.col("idf") ** 2 / norms[name]).cast("float").alias(name) for name in names]
+    scaled = [ratio_or_zero(F.col(name) * F.col("idf") ** 2, norms[name]).cast("float").alias(name) for name in names]
     return shared.withColumn("idf", idf).select("feature", *scaled)
 
 
