@@ -100,8 +100,8 @@ def build_sieve(
             words = _shard_filter(shard, (block.as_buffer() for _, block in own), enough, max_words)
             yield pa.record_batch({"shard": pa.array([shard], pa.int32()), "words": [words]})
 
-    dealt = rows.mapInArrow(deal_out, "shard int, entries binary").repartition("shard").sortWithinPartitions("shard")
-    by_shard = dict(dealt.mapInArrow(count, "shard int, words binary").collect())
+    dealt = rows.mapInArrow(deal_out, "shard int, entries binary").repartitionById(n_shards, "shard")
+    by_shard = dict(dealt.sortWithinPartitions("shard").mapInArrow(count, "shard int, words binary").collect())
     filters = [by_shard.get(shard, bytes(8)) for shard in range(n_shards)]
     limits = np.cumsum([0, *(len(words) // 8 for words in filters)], dtype=np.uint64)
     return Sieve(np.frombuffer(b"".join(filters), np.uint64), limits)
