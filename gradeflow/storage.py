@@ -9,6 +9,7 @@ from collections import deque
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyarrow import fs
@@ -17,6 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# The folders that `materialize` has made in this thread's block of `SmallFiles.temporary_checkpoints`.
+_TEMPORARY_CHECKPOINTS: ContextVar[list[str] | None] = ContextVar("temporary_checkpoints", default=None)
+
 
 def join_path(folder: str, *names: str) -> str:
     """A path or URI below a folder."""
@@ -53,7 +57,10 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once and keep them in the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    kept = rows.checkpoint()
+    if (made := _TEMPORARY_CHECKPOINTS.get()) is not None:
+        made.append(kept._jdf.queryExecution().logical().rdd().getCheckpointFile().get())
+    return kept
 
 
 def run_together(spark: SparkSession, writes: Iterable[Callable[[], None]], at_once: int) -> None:
@@ -160,6 +167,18 @@ class SmallFiles:
         finally:
             file_system.delete(location, True)
 
+    @contextmanager
+    def temporary_checkpoints(self) -> Iterator[None]:
+        """Let the rows that this thread passes to `materialize` last only as long as the block."""
+        made = []
+        outer = _TEMPORARY_CHECKPOINTS.set(made)
+        try:
+            yield
+        finally:
+            _TEMPORARY_CHECKPOINTS.reset(outer)
+            for file_system, location in map(self._locate, made):
+                file_system.delete(location, True)
+
 
 class Journal:
     """A folder of numbered JSON records, each written once and atomically."""

@@ -65,9 +65,18 @@ def _by_default(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]
 def run_stream(
     stream: DataFrame, apply: Callable[[DataFrame, int], None], output: OutputFolder, options: StreamOptions
 ) -> None:
-    """Hand each batch of new rows to `apply`, with its number. A batch is repeated after a stop."""
+    """Hand each batch of new rows to `apply`, with its number. A batch is repeated after a stop.
+
+    What `apply` materializes is removed when its batch ends, so an endless stream does not fill the shared folder.
+    """
+    files = SmallFiles(stream.sparkSession)
+
+    def apply_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        with files.temporary_checkpoints():
+            apply(batch, batch_id)
+
     trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(apply).trigger(**trigger)
+    writer = stream.writeStream.foreachBatch(apply_and_tidy).trigger(**trigger)
     with _by_default(stream.sparkSession, _STATE_SETTINGS):
         query = writer.start(checkpointLocation=output.path("stream_checkpoint"))
     try:

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gradeflow.jobs import JOBS
 from gradeflow.sources import keyed_table
-from gradeflow.storage import Journal
+from gradeflow.storage import Journal, materialize, shared_folder
 from gradeflow.streaming.intake import DAILY_CONTRAST_SCHEMA
 from gradeflow.streaming.runner import StreamOptions
 from tests.compare import assert_same_rows, keyed, run_sql, sql_of
@@ -108,6 +108,16 @@ def test_a_small_batch_of_scorings_touches_only_its_own_images(spark, tmp_path,
     assert stored == {"counts"} and spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
+def test_a_stream_removes_the_scratch_rows_of_its_batches_and_no_others(spark, awkward_dir):
+    def checkpoints() -> set[Path]:
+        return set(Path(shared_folder(spark)).glob("*/rdd-*"))
+
+    earlier, before = materialize(spark.range(3)), checkpoints()
+    sessions = JOBS["stream_training_sessions"](spark, awkward_dir)
+    assert before and checkpoints() == before and earlier.count() == 3
+    assert_same_rows(sessions, run_sql(sql_of("stream_training_sessions"), awkward_dir))
+
+
 def test_each_upload_is_stored_exactly_once_under_its_day(spark, awkward_dir, tmp_path):
     JOBS["stream_upload_intake"](spark, awkward_dir, str(tmp_path))
     files, rejected = (keyed(spark.read.parquet(str(tmp_path / name)), "upload_id") for name in ("files", "quarantine"))
