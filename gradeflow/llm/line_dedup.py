@@ -23,6 +23,9 @@ from gradeflow.storage import Journal, join_path
 _WHITE_SPACE = " \t\n\x0b\x0c\r"
 # Fewer lines than this are not worth a file of their own in every run.
 _MIN_LINES_PER_BUCKET = 200_000
+# A task keeps the line numbers to drop in a hash table only up to this size, of which a document's entry takes so much.
+HASH_TABLE_BYTES = 64 << 20
+_ENTRY_BYTES = 128
 
 
 def _lines(text: Column) -> Column:
@@ -133,11 +136,18 @@ def _merge(runs: Sequence[DataFrame]) -> DataFrame:
     return reduce(merge_two, reversed(runs))
 
 
+def _join_strategy(drops: DataFrame) -> str:
+    """A hash join if a task's share of the stored drops, which spread evenly, fits in memory; else one that spills."""
+    (n_bytes,) = drops.agg(F.zeroifnull(F.sum(_ENTRY_BYTES + 4 * F.size("dropped").cast("long")))).first()
+    tasks = int(drops.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return "shuffle_hash" if n_bytes <= tasks * HASH_TABLE_BYTES else "merge"
+
+
 def drop_lines(docs: DataFrame, lines: DataFrame, shared: DataFrame) -> DataFrame:
     """The documents without the `shared` lines that others keep. `lines` are their `hash_lines`.
 
     The numbers of the lines to drop are found on hashes alone, so each text is shuffled once and whole.
-    A task holds only those numbers, and the texts stream past them unsorted.
+    Where a task can hold its share of those numbers, the texts stream past them unsorted.
     """
     drops = (
         lookup(lines, shared, ["line_hash"], spread_by=["doc_id", "line_no"])
@@ -145,6 +155,7 @@ def drop_lines(docs: DataFrame, lines: DataFrame, shared: DataFrame) -> DataFram
         .groupBy("doc_id", "text_hash")
         .agg(F.collect_set("line_no").alias("dropped"))
     )
+    drops = stored(drops, "line-drops")
     dropped = F.coalesce("dropped", F.array().cast("array<int>"))
 
     def rewrite(all_lines: Column) -> Column:
@@ -156,7 +167,7 @@ def drop_lines(docs: DataFrame, lines: DataFrame, shared: DataFrame) -> DataFram
         )
 
     keyed = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.struct("*").alias("row"))
-    joined = keyed.join(drops.hint("shuffle_hash"), ["doc_id", "text_hash"], "left")
+    joined = keyed.join(drops.hint(_join_strategy(drops)), ["doc_id", "text_hash"], "left")
     return unpack(joined.select("row", bind(_lines(F.col("row.text")), rewrite).alias("result")))
 
 

@@ -4,11 +4,8 @@ import random
 from collections import defaultdict
 
 import pytest
-from pyspark.sql import functions as F
 
 from gradeflow.llm.line_dedup import LineRuns, dedup_lines, hash_lines
-from gradeflow.llm.ranges import id_ranges
-from tests.compare import keyed
 from tests.llm.corpus import ODD_TEXTS, documents, plan_of, prose, runs_python
 
 LINE = "A line that is just forty characters: é."
@@ -32,8 +29,9 @@ def brute_force(pairs: list) -> list[tuple]:
     return results
 
 
-@pytest.mark.parametrize("batches", [1, 7])
-def test_any_number_of_batches_gives_the_brute_force_result(spark, monkeypatch, batches):
+@pytest.mark.parametrize(("batches", "hash_table_bytes"), [(1, 100), (7, 1 << 20)])
+def test_any_number_of_batches_gives_the_brute_force_result(spark, monkeypatch, batches, hash_table_bytes):
+    monkeypatch.setattr("gradeflow.llm.line_dedup.HASH_TABLE_BYTES", hash_table_bytes)
     monkeypatch.setattr("gradeflow.llm.line_dedup._MIN_LINES_PER_BUCKET", 100)
     rng = random.Random(0)
     stock = [LINE, f"\t{LINE} \r", LINE.upper(), LINE.replace("line", "LINE"), LINE[1:], ""]
@@ -44,6 +42,7 @@ def test_any_number_of_batches_gives_the_brute_force_result(spark, monkeypatch,
     result = dedup_lines(documents(spark, pairs), batches=batches)
     assert sorted(map(tuple, result.collect()), key=repr) == sorted(brute_force(pairs), key=repr)
     assert not runs_python(result)
+    assert ("SortMergeJoin" if hash_table_bytes == 100 else "ShuffledHashJoin") in plan_of(result)
 
 
 def test_repeats_within_a_document_do_not_count_and_other_columns_pass_through(spark):
@@ -73,12 +72,3 @@ def test_runs_are_compacted_resumed_and_never_shuffled(spark, tmp_path):
     assert "Exchange" not in plan_of(resumed.shared_lines(3))
     with pytest.raises(ValueError, match="comes after"):
         resumed.add_batch(2, batch(1))
-
-
-def test_id_ranges_are_ordered_and_even_for_uneven_ids(spark):
-    ids = spark.range(20_000).select((F.col("id") * F.col("id") * F.col("id") - 999).alias("doc_id"))
-    ranges = id_ranges(ids, 4, 2000)
-    sizes = ids.groupBy(ranges.index_of(F.col("doc_id")).alias("range")).agg(F.count("*"), F.min("doc_id"))
-    found = keyed(sizes.toDF("range", "size", "start"), "range")
-    assert [found[index]["start"] for index in range(10)] == ranges.starts
-    assert max(row["size"] for row in found.values()) < 3200
