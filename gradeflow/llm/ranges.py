@@ -4,13 +4,17 @@ import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gradeflow.llm.columns import constant, or_empty
+from gradeflow.llm.tables import stored
 
 # Beyond this many ranges, the ranges grow instead of their number.
 MAX_RANGES = 1 << 17
+# A text weighs as much as one document for every so many bytes, and never less than one.
+BYTES_PER_DOCUMENT = 8 << 10
 _SAMPLED_IDS_PER_RANGE = 32
 
 
@@ -18,8 +22,7 @@ _SAMPLED_IDS_PER_RANGE = 32
 class IdRanges:
     """Consecutive ranges, given by the smallest id that occurs in each.
 
-    Unlike those of `repartitionByRange`, the limits are fixed values. They are the same for every
-    attempt of a task, and finding them reads the id column only.
+    Unlike those of `repartitionByRange`, the limits are fixed values, the same for every attempt of a task.
     """
 
     starts: list[int]
@@ -43,16 +46,40 @@ class IdRanges:
         )
 
 
-def id_ranges(docs: DataFrame, at_least: int, docs_per_range: float = math.inf) -> IdRanges:
-    """Ranges of about `docs_per_range` documents, and `at_least` so many if there are enough different ids."""
-    total, smallest = docs.agg(F.count("doc_id"), F.min("doc_id")).first()
+def _even_ranges(weighed: DataFrame, at_least: int, weight_per_range: float) -> IdRanges:
+    """Ranges of `doc_id` with even sums of `weight`.
+
+    The limits come from a threshold sample: a row enters with the chance weight / stride, and then stands for at
+    least a stride. So the sample has a bounded size, and no heavy row is missed.
+    """
+    weighed = weighed.dropna(subset="doc_id")
+    total, smallest = weighed.agg(F.sum("weight"), F.min("doc_id")).first()
     if not total:
         return IdRanges([0])
-    count = min(max(at_least, math.ceil(total / docs_per_range)), MAX_RANGES)
-    stride = max(1, total // (count * _SAMPLED_IDS_PER_RANGE))
-    (sample,) = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(stride)) == 0).agg(F.collect_set("doc_id")).first()
-    ids = sorted({smallest, *sample})
-    return IdRanges(sorted({ids[index * len(ids) // count] for index in range(count)}))
+    count = min(max(at_least, math.ceil(total / weight_per_range)), MAX_RANGES)
+    stride = max(1, int(total / (count * _SAMPLED_IDS_PER_RANGE)))
+    is_sampled = (F.pmod(F.xxhash64("doc_id"), F.lit(stride)) < F.round("weight")) | (F.col("doc_id") == smallest)
+    sample = weighed.where(is_sampled).groupBy("doc_id").agg(F.sum(F.greatest("weight", F.lit(stride))))
+    ids, weights = (column.to_numpy() for column in sample.toArrow().sort_by("doc_id").columns)
+    _, firsts = np.unique((weights.cumsum() - weights) * count // weights.sum(), return_index=True)
+    return IdRanges(ids[firsts].tolist())
+
+
+def id_ranges(docs: DataFrame, at_least: int, docs_per_range: float = math.inf) -> IdRanges:
+    """Ranges of about `docs_per_range` documents, and about `at_least` so many if there are enough different ids.
+
+    Only the ids are read.
+    """
+    return _even_ranges(docs.select("doc_id", F.lit(1.0).alias("weight")), at_least, docs_per_range)
+
+
+def text_ranges(docs: DataFrame, at_least: int, docs_per_range: float) -> IdRanges:
+    """Like `id_ranges`, but a long text counts as several documents, so that a run of books fills many ranges.
+
+    The texts are scanned once for their sizes.
+    """
+    weight = F.greatest(F.octet_length("text") / BYTES_PER_DOCUMENT, F.lit(1.0))
+    return _even_ranges(stored(docs.select("doc_id", weight.alias("weight")), "text-sizes"), at_least, docs_per_range)
 
 
 def beside_next(docs: DataFrame, derived: Mapping[str, Column], docs_per_range: int = 4096) -> DataFrame:
@@ -62,7 +89,7 @@ def beside_next(docs: DataFrame, derived: Mapping[str, Column], docs_per_range:
     ids. The first document of a range also visits the range before it, so no task needs another's rows. The
     derived columns are computed after that, in their order, and so never shuffled.
     """
-    ranges = id_ranges(docs, 2 * docs.sparkSession.sparkContext.defaultParallelism, docs_per_range)
+    ranges = text_ranges(docs, 2 * docs.sparkSession.sparkContext.defaultParallelism, docs_per_range)
     placed = docs.select("doc_id", or_empty("text").alias("text"), ranges.index_of(F.col("doc_id")).alias("home"))
     is_first = F.col("doc_id").eqNullSafe(ranges.start_of(F.col("home")))
     dealt = (

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gradeflow.llm.buffers import cut_bytes
-from gradeflow.llm.ranges import id_ranges
+from gradeflow.llm.ranges import text_ranges
 from gradeflow.llm.shared import Shared
 from gradeflow.llm.tokenizing import TextEncoder
 from gradeflow.storage import SmallFiles, arrow_location, join_path
@@ -113,7 +113,7 @@ def write_token_files(
 
     The texts are shuffled once, and each task streams one range into its file. Every attempt of a task
     writes under a name of its own, and only the one that Spark accepts enters the manifest. A folder
-    that already has a manifest is refused.
+    that already has a manifest is refused. Towards `docs_per_file`, a long text counts as several documents.
 
     A null or empty text is the end id alone, and a long one runs over as many rows as it needs. Rows
     with the same doc_id are all written, ordered by text; those without one come first. Other columns
@@ -123,7 +123,7 @@ def write_token_files(
     if SmallFiles(spark).exists(join_path(folder, "manifest")):
         raise FileExistsError(f"{folder} already holds token files")
     encoder = Shared(spark, TextEncoder(tokenizer_path, end_id))
-    ranges = id_ranges(docs, min_files, docs_per_file)
+    ranges = text_ranges(docs, min_files, docs_per_file)
 
     def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard, own in itertools.groupby(batches, lambda batch: batch["shard"][0].as_py()):
