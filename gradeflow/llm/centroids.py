@@ -13,7 +13,7 @@ BEAM = 8
 
 _BISECTION_STEPS = 6
 _REFINEMENTS = 4
-_ROWS_AT_ONCE = 1024
+_ROWS_AT_ONCE = 128
 
 
 def lift_vectors(vectors: np.ndarray, max_norm: float) -> np.ndarray:
@@ -29,12 +29,14 @@ def lift_queries(queries: np.ndarray) -> np.ndarray:
 
 def _nearest(points: np.ndarray, centroids: np.ndarray, count: int) -> np.ndarray:
     """The numbers of each point's nearest centroids, nearest first."""
-    count, found = min(count, len(centroids)), []
+    found = np.empty((len(points), min(count, len(centroids))), np.int64)
     for start in range(0, len(points), _ROWS_AT_ONCE):
-        remoteness = -points[start : start + _ROWS_AT_ONCE] @ centroids.T
-        best = np.argpartition(remoteness, count - 1, axis=1)[:, :count]
-        found.append(np.take_along_axis(best, np.take_along_axis(remoteness, best, 1).argsort(axis=1), 1))
-    return np.vstack(found)
+        some = slice(start, start + _ROWS_AT_ONCE)
+        products = points[some] @ centroids.T
+        for rank in range(found.shape[1]):
+            found[some, rank] = products.argmax(axis=1)
+            np.put_along_axis(products, found[some, rank, None], -np.inf, axis=1)
+    return found
 
 
 def _bisect(points: np.ndarray, count: int) -> list[np.ndarray]:
@@ -79,8 +81,7 @@ class CentroidGraph:
 
     def boundary_ratio(self, points: np.ndarray, share: float) -> float:
         """The ratio of the distances to their two nearest centroids that the given share of the points stays within."""
-        near = _nearest(points, self.centroids, 2)
-        nearest, second = (np.linalg.norm(self.centroids[near[:, rank]] - points, axis=1) for rank in (0, -1))
+        _, nearest, second = self._homes(points)
         return max(float(np.quantile(second / np.maximum(nearest, 1e-12), share)), 1.0)
 
     def assign(self, points: np.ndarray, max_replicas: int, boundary_ratio: float) -> tuple[np.ndarray, np.ndarray]:
@@ -89,6 +90,22 @@ class CentroidGraph:
         A point also joins lists whose centroid is within `boundary_ratio` of the nearest one's distance,
         unless that centroid is nearer to one already chosen than to the point: queries reach those together.
         """
+        homes, nearest, second = self._homes(points)
+        on_boundary = second <= boundary_ratio * nearest
+        near, chosen = self._replicas(points[on_boundary], max_replicas, boundary_ratio)
+        counts = np.ones(len(points), np.int64)
+        counts[on_boundary] = chosen.sum(axis=1)
+        lists = np.repeat(homes, counts)
+        lists[np.repeat(on_boundary, counts)] = near[chosen]
+        return lists, counts
+
+    def _homes(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each point's nearest centroid, the distance to it, and the distance to the second nearest."""
+        near = _nearest(points, self.centroids, 2)
+        return near[:, 0], *(np.linalg.norm(self.centroids[near[:, rank]] - points, axis=1) for rank in (0, -1))
+
+    def _replicas(self, points: np.ndarray, max_replicas: int, boundary_ratio: float) -> tuple[np.ndarray, np.ndarray]:
+        """The near centroids of points on a boundary, and which of them each point joins."""
         near = _nearest(points, self.centroids, 2 * max_replicas)
         centroids = self.centroids[near]
         distances = np.linalg.norm(centroids - points[:, None], axis=2)
@@ -97,7 +114,7 @@ class CentroidGraph:
             apart = np.linalg.norm(centroids[:, :rank] - centroids[:, rank, None], axis=2)
             is_covered = (chosen[:, :rank] & (apart <= distances[:, rank, None])).any(axis=1)
             chosen[:, rank] &= ~is_covered & (chosen[:, :rank].sum(axis=1) < max_replicas)
-        return near[chosen], chosen.sum(axis=1)
+        return near, chosen
 
     def probe(self, point: np.ndarray, ratio: float, home_sizes: np.ndarray, at_least: int) -> np.ndarray:
         """The lists to search for a lifted query, found by walking the graph.
@@ -110,13 +127,15 @@ class CentroidGraph:
         while len(fresh):
             is_seen[fresh] = True
             nodes = np.concatenate([nodes, fresh])
-            distances = np.concatenate([distances, np.linalg.norm(self.centroids[fresh] - point, axis=1)])
+            offsets = self.centroids.take(fresh, axis=0) - point
+            distances = np.concatenate([distances, np.sqrt(np.einsum("ij,ij->i", offsets, offsets))])
             order = distances.argsort(kind="stable")
             nodes, distances = nodes[order], distances[order]
             enough = min(home_sizes[nodes].cumsum().searchsorted(at_least), len(nodes) - 1)
             count = distances.searchsorted(ratio * max(distances[enough], 1e-6), side="right")
             frontier = nodes[: count + BEAM][~is_expanded[nodes[: count + BEAM]]]
             is_expanded[frontier] = True
-            reached = self.links[frontier].ravel()
-            fresh = np.unique(reached[~is_seen[reached]])
+            is_reached = is_seen.copy()
+            is_reached[self.links.take(frontier, axis=0)] = True
+            (fresh,) = (is_reached ^ is_seen).nonzero()
         return nodes[:count]

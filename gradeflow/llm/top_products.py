@@ -15,7 +15,7 @@ HITS_SCHEMA = "query_id bigint, slot int, hits array<struct<negated_score: doubl
 # No group of a merge holds the hits of more slots than this.
 MERGE_FAN_IN = 1024
 
-_QUERIES_AT_ONCE, _VECTORS_AT_ONCE = 1024, 2048
+_QUERIES_AT_ONCE, _VECTORS_AT_ONCE, _PAIRS_AT_ONCE = 1024, 2048, 1024
 
 
 def _rank_within(groups: np.ndarray) -> np.ndarray:
@@ -45,7 +45,7 @@ class _Leaders:
 
     def __init__(self, queries: pa.Table, count: int):
         self._ids, self._matrix, self._count = queries["vec_id"].to_numpy(), as_matrix(queries["embedding"]), count
-        self._floors = np.full(len(self._ids), -np.inf)
+        self._floors, self._norms = np.full(len(self._ids), -np.inf), np.linalg.norm(self._matrix, axis=1)
         self._hits = [(np.empty(0, np.int64), np.empty(0), np.empty(0, np.int64))]
         self._unsorted = 0
 
@@ -55,9 +55,9 @@ class _Leaders:
         A matrix product finds the contenders. Its last bits depend on the block, so they are scored again
         component by component, which gives a pair the same score wherever it meets.
         """
-        queries = self._matrix[query_rows]
+        queries = self._matrix.take(query_rows, axis=0)
         rough = queries @ matrix.T
-        slack = 1e-12 * np.linalg.norm(queries, axis=1) * np.linalg.norm(matrix, axis=1).max()
+        slack = 1e-12 * self._norms[query_rows] * np.linalg.norm(matrix, axis=1).max()
         least = self._floors[query_rows] - slack
         # One more than is wanted, since a query may meet itself.
         places = min(self._count + 1, len(ids))
@@ -65,8 +65,9 @@ class _Leaders:
         least[is_crowded] = np.partition(rough[is_crowded], -places, axis=1)[:, -places] - slack[is_crowded]
         rows, columns = np.divmod(np.flatnonzero(rough >= least[:, None]), len(ids))
         negated = np.zeros(len(rows))
-        for query_component, component in zip(queries.T, matrix.T):
-            negated -= query_component[rows] * component[columns]
+        for start in range(0, len(rows), _PAIRS_AT_ONCE):
+            some = slice(start, start + _PAIRS_AT_ONCE)
+            negated[some] -= (queries[rows[some]] * matrix[columns[some]]).cumsum(axis=1)[:, -1]
         self._hits.append((query_rows[rows], negated, ids[columns]))
         self._unsorted += len(rows)
         if self._unsorted > len(self._ids) * self._count:
