@@ -3,6 +3,7 @@
 import math
 from collections.abc import Sequence
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -14,42 +15,70 @@ from gradeflow.operators.labels import B_SPLITS
 from gradeflow.sources.output import OutputFolder
 from gradeflow.training.blocks import Blocks, Sums, rows_of
 from gradeflow.training.epochs import State, run_epochs
-from gradeflow.training.losses import OrdinalLoss, newton_sums, solve_each
+from gradeflow.training.losses import OrdinalLoss
+from gradeflow.training.quasi_newton import LimitedMemorySteps, Measure, NewtonSteps
 
-# A fit has converged when a full Newton step promises less than this.
+# A fit has converged when a full step promises less than this.
 CONVERGED_GAIN = 1e-14
-MAX_PASSES = 200
+MAX_PASSES = 500
+# Up to this width, the Hessians of a task take about 8 MB at most.
+MAX_HESSIAN_WIDTH = 512
+# A fit without Hessians stands only if its gradient proves it to be this near the minimum.
+PROVEN_GAP = 1e-9
 
 
-def _fit_sums(loss: OrdinalLoss, coefficients: np.ndarray, block: pa.Table) -> Sums:
+def _fit_sums(loss: OrdinalLoss, measure: Measure, coefficients: np.ndarray, block: pa.Table) -> Sums:
     inputs = with_ones(as_matrix(block["features"]))
     terms = loss.terms(inputs @ coefficients.T, loss.targets(block["grade"].to_numpy()))
     # The loss averages over the thresholds, but here each threshold is a problem of its own.
     weights = np.full(len(inputs), float(loss.width))
-    return {"n": len(inputs), "cost": weights @ terms.cost, **newton_sums(inputs, terms, weights)}
+    return {"n": len(inputs), "cost": weights @ terms.cost, **measure(inputs, terms, weights)}
 
 
-def fit_to_convergence(blocks: Blocks, loss: OrdinalLoss, weight_decay: float) -> tuple[np.ndarray, np.ndarray]:
-    """The head that minimizes each threshold's mean cost plus weight_decay / 2 x its squared norm, and those minima.
+class _Descent(NamedTuple):
+    coefficients: np.ndarray
+    objective: np.ndarray
+    gradient: np.ndarray
+    is_at_rest: bool
 
-    This is Newton's method on all four thresholds at once, at one pass over the rows per trial. A
-    step that fails to lower a threshold's objective is halved and tried again.
-    """
-    coefficients, step = np.zeros((2, loss.width, blocks.width + 1))
+
+def _descend(
+    blocks: Blocks, loss: OrdinalLoss, weight_decay: float, steps: NewtonSteps | LimitedMemorySteps
+) -> _Descent:
+    """Go downhill from zero. A step that fails to lower a threshold's objective is halved and tried again."""
+    coefficients, best_gradient, step = np.zeros((3, loss.width, blocks.width + 1))
     objective, gain = np.full((2, loss.width), math.inf)
     for _ in range(MAX_PASSES):
         trial = coefficients + step
-        sums = blocks.sum(partial(_fit_sums, loss, trial), blocks.width)
-        value = sums["cost"] / sums["n"] + weight_decay / 2 * (trial**2).sum(axis=1)
-        gradient = sums["gradient"] / sums["n"] + weight_decay * trial
-        newton = -solve_each(sums["hessian"] / sums["n"] + weight_decay * np.eye(blocks.width + 1), gradient)
+        sums = blocks.sum(partial(_fit_sums, loss, steps.measure(), trial), steps.side)
+        means = {name: total / sums["n"] for name, total in sums.items()}
+        value = means["cost"] + weight_decay / 2 * (trial**2).sum(axis=1)
+        gradient = means["gradient"] + weight_decay * trial
         better = value < objective
-        coefficients[better], objective[better] = trial[better], value[better]
-        step = np.where(better[:, None], newton, step / 2)
-        gain = np.where(better, -(newton * gradient).sum(axis=1) / 2, gain / 2)
+        planned = steps.plan(trial, gradient, means, better)
+        coefficients[better], objective[better], best_gradient[better] = trial[better], value[better], gradient[better]
+        step = np.where(better[:, None], planned, step / 2)
+        gain = np.where(better, -(planned * gradient).sum(axis=1) / 2, gain / 2)
         if gain.max() < CONVERGED_GAIN:
-            return coefficients, objective
-    raise ArithmeticError(f"the fit did not converge in {MAX_PASSES} passes")
+            break
+    return _Descent(coefficients, objective, best_gradient, gain.max() < CONVERGED_GAIN)
+
+
+def fit_to_convergence(blocks: Blocks, loss: OrdinalLoss, weight_decay: float) -> tuple[np.ndarray, np.ndarray]:
+    """The head that minimizes each threshold's mean cost plus weight_decay / 2 x its squared norm, and those minima.
+
+    All four thresholds are fitted at once, at one pass over the rows per trial. A narrow head takes Newton steps,
+    and a wide one those of L-BFGS. An objective lies at most |gradient|² / (2 x weight_decay) above its minimum.
+    Where that does not prove a wide fit, as when one huge vector drowns the others, it is repeated with Hessians.
+    """
+    if blocks.width > MAX_HESSIAN_WIDTH:
+        fit = _descend(blocks, loss, weight_decay, LimitedMemorySteps(loss.width, blocks.width, weight_decay))
+        if np.square(fit.gradient).sum(axis=1).max() <= 2 * weight_decay * PROVEN_GAP:
+            return fit.coefficients, fit.objective
+    fit = _descend(blocks, loss, weight_decay, NewtonSteps(blocks.width, weight_decay))
+    if not fit.is_at_rest:
+        raise ArithmeticError(f"the fit did not converge in {MAX_PASSES} passes")
+    return fit.coefficients, fit.objective
 
 
 def _adaptation_sums(coefficients: np.ndarray, block: pa.Table) -> Sums:

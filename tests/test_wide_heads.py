@@ -1,16 +1,20 @@
 """Heads at the width of a real backbone."""
 
 import pickle
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from numpy.testing import assert_allclose
 
 from gradeflow.operators.heads import with_ones
 from gradeflow.plans import graders
+from gradeflow.plans.heads import fit_ordinal_head
 from gradeflow.plans.labels import prepare_training_set
 from gradeflow.sources.tables import read_table
 from gradeflow.training import newton
+from gradeflow.training.heads import fit_to_convergence
 from gradeflow.training.losses import OrdinalLoss, SoftmaxLoss
 from tests import brute
 from tests.compare import records
@@ -102,3 +106,43 @@ def test_a_head_of_2048_features_trains_resumes_and_is_saved(spark, tmp_path):
 
 def test_without_training_rows_there_are_no_epochs(spark, tmp_path):
     assert graders.train_wide_head(spark, tables_of(tmp_path, np.array([2]), np.ones((1, 32)))).isEmpty()
+
+
+def fit_in_memory(grades: np.ndarray, vectors: np.ndarray, weight_decay: float) -> tuple[np.ndarray, list[int]]:
+    """The minima that a fit on one block finds, and the size of each pass's message."""
+    block, sizes = pa.table({"grade": grades, "features": list(vectors)}), []
+
+    def one_pass(function, side: int) -> dict:
+        sums = function(block)
+        sizes.append(len(pickle.dumps(sums)))
+        return sums
+
+    blocks = SimpleNamespace(width=vectors.shape[1], sum=one_pass)
+    return fit_to_convergence(blocks, OrdinalLoss(np.array([0.9, 0.7, 0.6, 0.3])), weight_decay)[1], sizes
+
+
+@pytest.mark.parametrize(("outlier", "needs_hessians"), [(1, False), (1e6, False), (1e12, True)])
+def test_limited_memory_finds_the_minimum_that_whole_hessians_find(monkeypatch, outlier, needs_hessians):
+    grades, vectors = backbone_output(100)
+    vectors[0], vectors[:, 1], vectors[:, 2] = outlier * vectors[0], 0, vectors[:, 3]
+    exact, _ = fit_in_memory(grades, vectors, 1e-5)
+    monkeypatch.setattr("gradeflow.training.heads.MAX_HESSIAN_WIDTH", 99)
+    found, sizes = fit_in_memory(grades, vectors, 1e-5)
+    assert found == pytest.approx(exact, abs=1e-9) and len(sizes) < 100
+    assert (sizes[-1] > sizes[0]) == needs_hessians
+
+
+def test_the_messages_of_an_exact_fit_grow_linearly_with_the_width():
+    narrow, wide = (max(fit_in_memory(*backbone_output(width), 10.0)[1]) for width in (1024, 2048))
+    assert wide < 2 * narrow and wide < 4_500_000
+
+
+def test_a_head_of_2048_features_is_fitted_until_its_gradient_vanishes(spark, tmp_path):
+    grades, vectors = (values[:150] for values in backbone_output(2048))
+    rows = [(key, "A", f"eye{key}", int(grades[key]), vector, START) for key, vector in enumerate(vectors.tolist())]
+    fitted = fit_ordinal_head(spark, write_tables(tmp_path, image_features=rows), weight_decay=1.0, feature_width=2048)
+    fits = records(fitted.orderBy("threshold"))
+    found, inputs = np.array([[*fit["weights"], fit["bias"]] for fit in fits]), with_ones(vectors)
+    passed = 1 / (1 + np.exp(-inputs @ found.T))
+    slopes = np.where(reached(grades), (passed - 1) * [fit["pos_weight"] for fit in fits], passed)
+    assert np.abs(slopes.T @ inputs / len(grades) + found).max() < 1e-6
