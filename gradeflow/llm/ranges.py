@@ -61,12 +61,15 @@ def _even_ranges(weighed: DataFrame, at_least: int, weight_per_range: float) ->
     is_sampled = (F.pmod(F.xxhash64("doc_id"), F.lit(stride)) < F.round("weight")) | (F.col("doc_id") == smallest)
     sample = weighed.where(is_sampled).groupBy("doc_id").agg(F.sum(F.greatest("weight", F.lit(stride))))
     ids, weights = (column.to_numpy() for column in sample.toArrow().sort_by("doc_id").columns)
-    _, firsts = np.unique((weights.cumsum() - weights) * count // weights.sum(), return_index=True)
-    return IdRanges(ids[firsts].tolist())
+    numbers = np.arange(min(count, len(ids)))
+    firsts = np.searchsorted(weights.cumsum() - weights, numbers * weights.sum() / len(numbers))
+    # Limits that fall within the same heavy row move apart, so that no range is lost.
+    shifts = np.minimum(np.maximum.accumulate(firsts - numbers), len(ids) - len(numbers))
+    return IdRanges(ids[numbers + shifts].tolist())
 
 
 def id_ranges(docs: DataFrame, at_least: int, docs_per_range: float = math.inf) -> IdRanges:
-    """Ranges of about `docs_per_range` documents, and about `at_least` so many if there are enough different ids.
+    """Ranges of about `docs_per_range` documents, and `at_least` so many if there are enough different ids.
 
     Only the ids are read.
     """
