@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 
 from gradeflow.llm.columns import or_empty
 from gradeflow.llm.tables import Summary, stored
-from gradeflow.operators.joins import mark_probably_in
+from gradeflow.operators.joins import lookup, mark_probably_in
 from gradeflow.operators.ranking import number_rows
 
 STRETCH_TURNS = 256
@@ -39,6 +39,16 @@ _FIRST_LOOK_AHEAD = 4
 _ROWS_AT_ONCE = 2048
 
 
+def _turns(rows: DataFrame) -> DataFrame:
+    role, text = or_empty("role").alias("role"), or_empty("text").alias("text")
+    return rows.where(F.col("conv_id").isNotNull()).select(F.col("conv_id").cast("long"), "turn", role, text)
+
+
+def _turn_id() -> Column:
+    digest = F.sha2(F.concat_ws(":", F.octet_length("role").cast("string"), "role", "text"), 256)
+    return F.unhex(F.substring(digest, 1, 32)).alias("turn_id")
+
+
 def encode_turns(rows: DataFrame) -> DataFrame:
     """Rows of `conv_id`, `turn`, `role` and `text` as steps: `conv_id`, `depth`, `turn_id` and `n_tokens`.
 
@@ -48,14 +58,12 @@ def encode_turns(rows: DataFrame) -> DataFrame:
     Turns without a number come first, and ties go by role and text; only texts that may tie are shuffled. A null
     role or text is empty. Repeated rows are all turns. Rows without conv_id and other columns are ignored.
     """
-    role, text, place = or_empty("role").alias("role"), or_empty("text").alias("text"), ["conv_id", "turn"]
-    turns = rows.where(F.col("conv_id").isNotNull()).select(F.col("conv_id").cast("long"), "turn", role, text)
+    turns, place = _turns(rows), ["conv_id", "turn"]
     tied = turns.groupBy(*place).count().where("count > 1")
-    digest = F.sha2(F.concat_ws(":", F.octet_length("role").cast("string"), "role", "text"), 256)
     encoded = mark_probably_in(turns, tied, place, "may_tie").select(
         *place,
         F.when(F.col("may_tie"), F.struct("role", "text")).alias("tie_break"),
-        F.unhex(F.substring(digest, 1, 32)).alias("turn_id"),
+        _turn_id(),
         F.octet_length("text").cast("long").alias("n_tokens"),
         # This lets even a flood of identical rows be divided among tasks.
         F.monotonically_increasing_id().alias("serial"),
@@ -276,3 +284,18 @@ def build_trie(
     parts = stored(parts.fillna(0, ["n_children", "n_leaves"]), "trie-parts")
     ends = stretches.where(~F.col("goes_on")).select("conv_id", F.element_at("path", -1).alias("node_id"))
     return Trie(_connect(parts, stretches, stretch_turns), ends)
+
+
+def share_prefixes(rows: DataFrame) -> Trie:
+    """A chat log with every shared opening stored once: its trie, whose nodes also have a `role` and a `text`.
+
+    The turns from the root, which has none, down to a conversation's end are that conversation, so the two tables
+    can replace the log. Odd rows count as `encode_turns` says. Equal texts are merged before they are shuffled, and
+    one that very many nodes hold, such as 'ok', is dealt out among tasks.
+    """
+    steps = stored(encode_turns(rows), "steps")
+    trie = build_trie(steps)
+    nodes = stored(trie.nodes.join(steps.drop("n_tokens"), ["conv_id", "depth"]), "trie-nodes")
+    texts = _turns(rows).select("role", "text").distinct().select(_turn_id(), "role", "text")
+    with_texts = lookup(nodes, texts, ["turn_id"], "left", spread_by=["node_id"])
+    return Trie(with_texts.select(*trie.nodes.columns, "role", "text"), trie.ends)

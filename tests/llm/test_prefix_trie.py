@@ -9,8 +9,9 @@ import pytest
 
 from gradeflow.llm import prefix_trie
 from gradeflow.llm.digests import digest_members
-from gradeflow.llm.prefix_trie import build_trie, encode_turns
+from gradeflow.llm.prefix_trie import build_trie, encode_turns, share_prefixes
 from gradeflow.llm.queries import trie_report
+from gradeflow.operators import joins
 from tests.compare import assert_same_rows, keyed, records
 
 SCHEMA = pa.schema({"conv_id": pa.int64(), "turn": pa.int64(), "role": pa.string(), "text": pa.string()})
@@ -92,6 +93,24 @@ def test_odd_turns(spark):
     assert_same_rows(trie_report(encode_turns(clashing)), plain_trie(rows))
 
 
+def test_every_conversation_is_read_back_from_its_shared_prefixes(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MIN_PIECE_ROWS", 5)
+    rows = [*branching_rows(), (900, None, None, None), (900, 1, "user", "é" * 100_000), *[(900, 2, "user", "hi")] * 2]
+    log = turn_table(spark, [*rows, (None, 0, "user", "lost")]).selectExpr("*", "1 AS turn_id", "2 AS node_id")
+    shared, expected = share_prefixes(log), defaultdict(tuple)
+    nodes = keyed(shared.nodes, "node_id")
+    for conv_id, _, role, text in rows:
+        expected[conv_id] += ((role or "", text or ""),)
+
+    def turns_to(node: dict) -> tuple:
+        return (*turns_to(nodes[node["parent_id"]]), (node["role"], node["text"])) if node["depth"] else ()
+
+    assert {end["conv_id"]: turns_to(nodes[end["node_id"]]) for end in records(shared.ends)} == expected
+    (root,) = (node for node in nodes.values() if node["text"] is None)
+    stored_bytes = sum(len(node["text"].encode()) for node in nodes.values() if node is not root)
+    assert stored_bytes + root["saved_tokens"] == sum(len((text or "").encode()) for *_, text in rows)
+
+
 def test_no_conversations_give_no_nodes(spark):
     assert trie_report(encode_turns(turn_table(spark, []))).isEmpty()
 
