@@ -146,6 +146,19 @@ def test_every_epoch_of_the_recipe_is_stored_and_can_be_read_as_tensors(spark, t
         assert_allclose(brute.pooled(np.array(row["tensor"])), row["pooled"], atol=0.5 / 255 / 0.224)
 
 
+@pytest.mark.parametrize(("side", "most_bytes"), [(30, 30_000), (500, 650_000)])
+def test_stored_epochs_take_the_room_of_one_picture_and_lose_nothing(spark, tmp_path, side, most_bytes):
+    stored = np.random.default_rng(0).integers(20, 256, (side, side, 3))
+    data_dir, out = write_tables(tmp_path, photos=[photo_row("eye.png", stored)]), tmp_path / "out"
+    result = preprocessing.augment_training_photos(spark, data_dir, str(out), prep="pad", keep_tensors=True)
+    assert sum(file.stat().st_size for file in out.glob("**/*.parquet")) < most_bytes
+    (row,), resized = records(result.where("epoch = 15")), brute.resized(brute.pictures(data_dir)["eye.png"])
+    turned = brute.flipped_and_rotated(resized, row["flip_h"], row["flip_v"], row["angle"])
+    tensor = brute.normalized(brute.jittered_and_blurred(turned, row))
+    assert_allclose(row["pooled"], brute.pooled(tensor), atol=1e-4)
+    assert_allclose(row["tensor"], tensor.ravel(), atol=0.501 / 255 / 0.224)
+
+
 def test_augmentation_can_turn_further_and_keep_the_colours(spark, awkward_dir):
     result = preprocessing.augment_training_photos(spark, awkward_dir, last_epoch=2, max_angle=15, keep_colours=True)
     rows = records(result)
