@@ -26,6 +26,7 @@ from gradeflow.sources.tables import read_table
 from gradeflow.storage import materialize
 from gradeflow.training.epochs import epoch_log, load_best_model
 from gradeflow.training.graders import Recipe, train_grader
+from gradeflow.training.layers import ReluLayer
 
 
 def _train_and_predict(screened: DataFrame, features: DataFrame, recipe: Recipe, output: OutputFolder) -> DataFrame:
@@ -90,17 +91,19 @@ def train_wide_head(
     seed: int = SEED,
     feature_width: int | None = None,
     features_dir: str | None = None,
+    layer: ReluLayer | None = None,
 ) -> DataFrame:
     """Train the ordinal head on stored vectors of any width, such as a ResNet's 2,048, and return every epoch's head.
 
     The width is the commonest one unless given. Split and training loss are those of `train_ordinal_grader`,
     but held-out rows all count alike. Writes `epochs`, `quarantine` and checkpoints, and replaces the table
     `saved_models` whenever the held-out loss is strictly lower. Run again on the same folder, it resumes.
+    With a frozen `layer`, the head is trained on that layer's output, which is never stored.
     """
     features = features_of_a(spark, features_dir or data_dir)
     width = feature_width or usual_width(features)
     vectors = LabelledVectors.of(listed_labels_a(spark, data_dir), features, width, seed)
-    return vectors.train_by_epoch(OutputFolder(spark, output_dir, "train_wide_head"), epochs, seed)
+    return vectors.train_by_epoch(OutputFolder(spark, output_dir, "train_wide_head"), epochs, seed, layer)
 
 
 def train_mixup_grader(

@@ -18,6 +18,7 @@ from gradeflow.sources.tables import read_table
 from gradeflow.storage import materialize
 from gradeflow.training.epochs import epoch_heads
 from gradeflow.training.graders import Recipe, train_grader
+from gradeflow.training.layers import ReluLayer
 
 LABEL_COLUMNS = ("dataset", "row_no", "diagnosis", "split")
 STAGE_WEIGHTED = Recipe(10, "val_loss", stage_weighted=True, weight_decay=WEIGHT_DECAY)
@@ -52,13 +53,23 @@ class LabelledVectors:
         matched = materialize(reject_where(matched, F.col("features").isNull(), "no_vector"))
         return cls(accepted(matched), set_aside(screened).unionByName(set_aside(matched)), width)
 
-    def train_by_epoch(self, output: OutputFolder, epochs: int = STAGE_WEIGHTED.epochs, seed: int = SEED) -> DataFrame:
-        """Train the stage-weighted ordinal head, and store and return its `epoch_heads`; none if a split is empty."""
-        recipe = replace(STAGE_WEIGHTED, epochs=epochs, seed=seed, feature_width=self.width, plain_val_loss=True)
+    def train_by_epoch(
+        self,
+        output: OutputFolder,
+        epochs: int = STAGE_WEIGHTED.epochs,
+        seed: int = SEED,
+        layer: ReluLayer | None = None,
+    ) -> DataFrame:
+        """Train the stage-weighted ordinal head, and store and return its `epoch_heads`; none if a split is empty.
+
+        The head sits on the vectors themselves, or on what a frozen `layer` makes of them.
+        """
+        width = layer.width if layer else self.width
+        recipe = replace(STAGE_WEIGHTED, epochs=epochs, seed=seed, feature_width=width, plain_val_loss=True)
         (splits,) = self.examples.agg(F.collect_set("split")).first()
 
         def save_best(coefficients: np.ndarray) -> None:
             save_model(output, Head(NEW_MODEL_ID, coefficients))
 
-        state = train_grader(self.examples, recipe, output, save_best) if {TRAIN, VAL} <= set(splits) else {}
+        state = train_grader(self.examples, recipe, output, save_best, layer) if {TRAIN, VAL} <= set(splits) else {}
         return output.save("epochs", epoch_heads(output, state), quarantine=self.quarantine)

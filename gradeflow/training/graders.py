@@ -23,6 +23,7 @@ from gradeflow.sources.output import OutputFolder
 from gradeflow.training.blocks import Blocks, Census, Sums, rows_of
 from gradeflow.training.epochs import State, log_entry, record_epoch, run_epochs
 from gradeflow.training.examples import Examples
+from gradeflow.training.layers import ReluLayer
 from gradeflow.training.losses import OrdinalLoss, SoftmaxLoss
 from gradeflow.training.mixed_epochs import MixedEpochs
 from gradeflow.training.newton import Optimizer, curvature_sums
@@ -54,14 +55,15 @@ class Objective:
     recipe: Recipe
     loss: OrdinalLoss | SoftmaxLoss
     grade_weights: dict[str, np.ndarray]
+    layer: ReluLayer | None = None
 
     @classmethod
-    def of(cls, recipe: Recipe, counts: dict[str, dict[int, int]]) -> "Objective":
+    def of(cls, recipe: Recipe, counts: dict[str, dict[int, int]], layer: ReluLayer | None = None) -> "Objective":
         """The objective for the given number of rows per split and grade."""
         positive_weights = threshold_weights(counts[TRAIN]) if recipe.stage_weighted and counts[TRAIN] else 1.0
         loss = OrdinalLoss(positive_weights) if recipe.ordinal else SoftmaxLoss()
         weights = {split: class_weights(by_grade) for split, by_grade in counts.items()}
-        return cls(recipe, loss, weights | ({VAL: np.ones(len(GRADES))} if recipe.plain_val_loss else {}))
+        return cls(recipe, loss, weights | ({VAL: np.ones(len(GRADES))} if recipe.plain_val_loss else {}), layer)
 
     def measure(self, coefficients: np.ndarray, directions: np.ndarray, block: pa.Table) -> Sums:
         """A block's loss and accuracy in each split, and its training rows' `curvature_sums`."""
@@ -71,7 +73,8 @@ class Objective:
             if not rows:
                 continue
             grades = rows["grade"].to_numpy()
-            inputs = with_ones(as_matrix(rows["features"]))
+            vectors = as_matrix(rows["features"])
+            inputs = self.layer.head_inputs(vectors) if self.layer else with_ones(vectors)
             if split == TRAIN and self.recipe.mixup:
                 examples = Examples(inputs, as_matrix(rows["targets"]), grades, np.ones(len(grades)))
             else:
@@ -84,11 +87,16 @@ class Objective:
 
 
 def train_grader(
-    examples: DataFrame, recipe: Recipe, output: OutputFolder, on_best: Callable[[np.ndarray], None] | None = None
+    examples: DataFrame,
+    recipe: Recipe,
+    output: OutputFolder,
+    on_best: Callable[[np.ndarray], None] | None = None,
+    layer: ReluLayer | None = None,
 ) -> State:
     """Train on the `features` and `diagnosis` of a `stratified_split`; returns the last checkpoint's state.
 
     Checkpoints and the best model go to `output`, and `on_best` gets the coefficients of each new best model.
+    With a frozen `layer`, the head learns from what that makes of the features, and the recipe has the layer's width.
     """
     rows = examples.select("row_no", "split", F.col("diagnosis").alias("grade"), "features")
     if recipe.mixup:
@@ -96,7 +104,7 @@ def train_grader(
     else:
         source = Blocks(rows, "row_no", recipe.feature_width)
         census = source.census
-    objective = Objective.of(recipe, {split: census.grade_counts(split) for split in (TRAIN, VAL)})
+    objective = Objective.of(recipe, {split: census.grade_counts(split) for split in (TRAIN, VAL)}, layer)
 
     def visit(coefficients: np.ndarray, epoch: int, optimizer: Optimizer) -> tuple[dict, Optimizer]:
         measure = partial(objective.measure, coefficients, optimizer.directions)
@@ -119,4 +127,5 @@ def train_grader(
         recorded = record_epoch(output, state, entry, model, recipe.select_by, on_best)
         return model | {"optimizer": optimizer.to_record()} | recorded
 
-    return run_epochs(output, [recipe.settings(), census.groups], recipe.epochs, start, advance)
+    signature = [recipe.settings(), census.groups, *([layer.digest] if layer else [])]
+    return run_epochs(output, signature, recipe.epochs, start, advance)

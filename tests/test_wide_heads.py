@@ -1,6 +1,7 @@
 """Heads at the width of a real backbone."""
 
 import pickle
+from pathlib import Path
 from types import SimpleNamespace
 
 import numpy as np
@@ -13,8 +14,11 @@ from gradeflow.plans import graders
 from gradeflow.plans.heads import fit_ordinal_head
 from gradeflow.plans.labels import prepare_training_set
 from gradeflow.sources.tables import read_table
+from gradeflow.storage import shared_folder
 from gradeflow.training import newton
+from gradeflow.training.epochs import CheckpointMismatchError
 from gradeflow.training.heads import fit_to_convergence
+from gradeflow.training.layers import ReluLayer
 from gradeflow.training.losses import OrdinalLoss, SoftmaxLoss
 from tests import brute
 from tests.compare import records
@@ -146,3 +150,23 @@ def test_a_head_of_2048_features_is_fitted_until_its_gradient_vanishes(spark, tm
     passed = 1 / (1 + np.exp(-inputs @ found.T))
     slopes = np.where(reached(grades), (passed - 1) * [fit["pos_weight"] for fit in fits], passed)
     assert np.abs(slopes.T @ inputs / len(grades) + found).max() < 1e-6
+
+
+def test_a_head_on_a_frozen_layer_equals_that_on_its_stored_output_which_is_never_written(spark, tmp_path):
+    def shared_bytes() -> int:
+        return sum(file.stat().st_size for file in Path(shared_folder(spark)).glob("*/rdd-*/part-*"))
+
+    # Eighths keep the layer's output exact in the single precision of stored vectors.
+    grades, vectors = backbone_output(16)
+    vectors, layer = np.round(8 * vectors) / 8, ReluLayer(np.random.default_rng(1).integers(-4, 5, (16, 1024)) / 8)
+    narrow_dir, out, before = tables_of(tmp_path / "narrow", grades, vectors), str(tmp_path / "out"), shared_bytes()
+    on_layer = records(graders.train_wide_head(spark, narrow_dir, out, epochs=2, layer=layer))
+    assert shared_bytes() - before < N_ROWS * layer.width
+
+    wide_dir = tables_of(tmp_path / "wide", grades, np.maximum(vectors @ layer.weights, 0))
+    on_stored = records(graders.train_wide_head(spark, wide_dir, epochs=2))
+    assert len(on_layer) == 2
+    for name in ("n_train", "n_val", "weights", "bias", "val_loss", "val_qwk"):
+        assert_allclose([row[name] for row in on_layer], [row[name] for row in on_stored], atol=1e-12)
+    with pytest.raises(CheckpointMismatchError):
+        graders.train_wide_head(spark, narrow_dir, out, epochs=2, layer=ReluLayer(-layer.weights))
