@@ -1,58 +1,94 @@
 """Each image's current scorings in Spark's keyed state store, and the moves between confusion cells that follow."""
 
+import json
+import struct
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from gradeflow.constants import GRADES, IMAGE_KEY
 from gradeflow.functions.logits import prediction
-from gradeflow.operators.outputs import SCORING_KEY, graded
+from gradeflow.operators.outputs import graded
 
-_SCORING = ("model_id", "output_id", "cell")
-_STATE_SCHEMA = "model_ids array<bigint>, output_ids array<bigint>, cells array<int>"
-_MOVES_SCHEMA = "dataset string, moves array<array<bigint>>"
+# Spark makes a pandas Series of every column of every group, which costs far more than the group's own work. So an
+# image travels as two values: its key, and its scorings packed into bytes. These are two views of one scoring.
+_SCORING = np.dtype([("no_model", "?"), ("model_id", "<i8"), ("output_id", "<i8"), ("cell", "i1")])
+_PACKED = "<?qqb"
 
+_MOVE_COLUMNS = pd.Index(["dataset", "left", "entered"])
+_MOVES_SCHEMA = "dataset string, left binary, entered binary"
+_CHANGES_SCHEMA = "model_id bigint, dataset string, cell tinyint, change bigint"
 
-def _latest_of_each_batch(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for frame in frames:
-        yield frame.sort_values("output_id").drop_duplicates(list(SCORING_KEY), keep="last")
+
+def _pack_images(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for each image of an Arrow batch, with the latest scoring of each model."""
+    for batch in filter(len, batches):
+        images = batch["image"].dictionary_encode()
+        fields = [batch[name].to_numpy(zero_copy_only=False) for name in _SCORING.names]
+        order = np.lexsort([*reversed(fields), images.indices.to_numpy()])
+        keys = np.stack([images.indices.to_numpy(), *fields[:2]])[:, order]
+        latest = order[np.append((keys[:, 1:] != keys[:, :-1]).any(axis=0), True)]
+        packed = np.rec.fromarrays([field[latest] for field in fields], _SCORING).tobytes()
+        ends = (np.bincount(images.indices.to_numpy()[latest]).cumsum() * _SCORING.itemsize).tolist()
+        scorings = [packed[start:end] for start, end in zip([0, *ends], ends)]
+        yield pa.record_batch({"image": images.dictionary, "scorings": scorings})
 
 
 def _move_image(image: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Take in an image's new scorings. Each move is a model, a cell, and 1 for entering or -1 for leaving it."""
-    before = {model: scoring for model, *scoring in zip(*state.get)} if state.exists else {}
-    after = dict(before)
+    """Take in an image's new scorings, and tell which ones have left their cells and which have entered."""
+    before = after = set(struct.iter_unpack(_PACKED, state.get[0])) if state.exists else set()
     for frame in frames:
-        for model, *scoring in zip(*(frame[column].tolist() for column in _SCORING)):
-            after[model] = max(scoring, after.get(model, scoring))
-    if changed := [model for model in after if after[model] != before.get(model)]:
-        state.update((list(after), *map(list, zip(*after.values()))))
-        moves = [[model, after[model][1], 1] for model in changed]
-        moves += [[model, before[model][1], -1] for model in changed if model in before]
-        yield pd.DataFrame({"dataset": [image[0]], "moves": [moves]})
+        arrived = struct.iter_unpack(_PACKED, b"".join(frame.to_numpy()[:, 1]))
+        after = set({scoring[:2]: scoring for scoring in sorted([*after, *arrived])}.values())
+    if after != before:
+        parts = after, before - after, after - before
+        current, left, entered = (b"".join([struct.pack(_PACKED, *scoring) for scoring in part]) for part in parts)
+        state.update((current,))
+        moves = np.array([[json.loads(image[0])[0], left, entered]], object)
+        yield pd.DataFrame(moves, columns=_MOVE_COLUMNS, dtype=moves.dtype, copy=False)
+
+
+def _sum_moves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many images of an Arrow batch have left each cell, and how many have entered it."""
+    key = ["model_id", "dataset", "cell"]
+    for batch in batches:
+        for side, change in (("left", -1), ("entered", 1)):
+            scorings = np.frombuffer(b"".join(batch[side].to_pylist()), _SCORING)
+            rows = np.arange(len(batch)).repeat(pc.binary_length(batch[side]).to_numpy() // _SCORING.itemsize)
+            models = pa.array(scorings["model_id"].copy(), mask=scorings["no_model"].copy())
+            columns = [models, batch["dataset"].take(rows), scorings["cell"].copy(), np.full(len(rows), change)]
+            sums = pa.table(columns, [*key, "change"]).group_by(key, use_threads=False).aggregate([("change", "sum")])
+            yield from sums.select([*key, "change_sum"]).rename_columns([*key, "change"]).to_batches()
 
 
 def cell_changes(outputs: DataFrame) -> DataFrame:
-    """For a stream of model outputs, the `change` of 1 or -1 in a confusion cell as images enter and leave it.
+    """For a stream of model outputs, each `change` in the count of a confusion cell as images enter and leave it.
 
     The state has one entry per image, with the highest `output_id` and the cell of each model that scored it, so
     a batch looks up only its own images. Entries never expire, since a scoring counts however late it is. An
-    image that is scored over and over is cut down to a row per model and Arrow batch before the shuffle.
+    image that is scored over and over is cut down to a scoring per model and Arrow batch before the shuffle.
     """
-    cell = F.col("true_grade") * len(GRADES) + prediction(F.col("logits"))
-    scorings = graded(outputs).select(*SCORING_KEY, "output_id", cell.alias("cell"))
-    images = scorings.mapInPandas(_latest_of_each_batch, scorings.schema).groupBy(*IMAGE_KEY)
+    scorings = graded(outputs).select(
+        F.to_json(F.array(*IMAGE_KEY)).alias("image"),
+        F.col("model_id").isNull().alias("no_model"),
+        F.zeroifnull("model_id").alias("model_id"),
+        F.coalesce("output_id", F.lit(-(2**63))).alias("output_id"),
+        (F.col("true_grade") * len(GRADES) + prediction(F.col("logits"))).alias("cell"),
+    )
+    images = scorings.mapInArrow(_pack_images, "image string, scorings binary").groupBy("image")
     moved = images.applyInPandasWithState(
-        _move_image, _MOVES_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+        _move_image, _MOVES_SCHEMA, "scorings binary", "append", GroupStateTimeout.NoTimeout
     )
-    model_id, cell, change = (F.col("move")[place] for place in range(3))
-    return moved.select("dataset", F.explode("moves").alias("move")).select(
-        model_id.alias("model_id"),
+    return moved.mapInArrow(_sum_moves, _CHANGES_SCHEMA).select(
+        "model_id",
         "dataset",
-        F.floor(cell / len(GRADES)).cast("int").alias("true_grade"),
-        (cell % len(GRADES)).cast("int").alias("prediction"),
-        change.alias("change"),
+        F.floor(F.col("cell") / len(GRADES)).cast("int").alias("true_grade"),
+        (F.col("cell") % len(GRADES)).cast("int").alias("prediction"),
+        "change",
     )

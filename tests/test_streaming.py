@@ -2,6 +2,7 @@
 
 import random
 import time
+from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 from pathlib import Path
@@ -14,9 +15,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gradeflow.jobs import JOBS
 from gradeflow.sources import keyed_table
+from gradeflow.sources.output import OutputFolder
+from gradeflow.sources.tables import stream_table
 from gradeflow.storage import Journal, materialize, shared_folder
 from gradeflow.streaming.intake import DAILY_CONTRAST_SCHEMA
-from gradeflow.streaming.runner import StreamOptions
+from gradeflow.streaming.runner import StreamOptions, run_stream
+from gradeflow.streaming.scorings import cell_changes
 from tests.compare import assert_same_rows, keyed, run_sql, sql_of
 from tests.tables import START, as_arrow, awkward_tables, photo_row
 
@@ -108,6 +112,23 @@ def test_a_small_batch_of_scorings_touches_only_its_own_images(spark, tmp_path,
     assert stored == {"counts"} and spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
+def test_moves_leave_their_tasks_summed_by_cell_and_odd_keys_stay_apart(spark, tmp_path):
+    images = [("A", f"eye{key}") for key in range(1000)] + [("A", None), (None, "A"), ("A", ""), ('"é', "null")]
+    rows = [
+        (first_id + key, 2**62 + 1, *image, "pad", 2, [logit] * 4, START)
+        for first_id, logit in ((2**62, 1.0), (-(2**62), -1.0))
+        for key, image in enumerate(images)
+    ]
+    deliver(tmp_path, "model_outputs", rows)
+    stream, changes, totals = cell_changes(stream_table(spark, str(tmp_path), "model_outputs")), [], Counter()
+    output = OutputFolder(spark, None, "changes")
+    run_stream(stream, lambda batch, _: changes.extend(batch.collect()), output, StreamOptions())
+    for *cell, change in changes:
+        totals[tuple(cell)] += change
+    assert totals == {(2**62 + 1, dataset, 2, 4): n for dataset, n in (("A", 1002), (None, 1), ('"é', 1))}
+    assert len(changes) < 20
+
+
 def test_a_stream_removes_the_scratch_rows_of_its_batches_and_no_others(spark, awkward_dir):
     def checkpoints() -> set[Path]:
         return set(Path(shared_folder(spark)).glob("*/rdd-*"))
