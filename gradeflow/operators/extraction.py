@@ -37,7 +37,7 @@ def spot_features(photos: DataFrame, keep: Sequence[str] = PHOTO_KEY) -> DataFra
 def load_network(backbone: str) -> Network:
     """The blob descriptor, or the ONNX network at a path, which needs `onnxruntime`."""
     if backbone == BLOB_DESCRIPTOR:
-        return lambda tensors: np.stack([describe_blobs(tensor) for tensor in tensors])
+        return describe_blobs
     import onnxruntime
 
     file_system, location = arrow_location(backbone)

@@ -64,10 +64,25 @@ def with_augmentation(draws: DataFrame, seed: int = SEED) -> DataFrame:
     return draws.withColumn("augmentation", tensors.augmentation_draws(Draws(seed, "epoch", "draw_no")))
 
 
-def _tensor_of(draw: dict, photo: dict) -> np.ndarray:
-    picture = resize(np.frombuffer(photo["rgb"], np.uint8).reshape(photo["height"], -1, 3), INPUT_SIDE)
-    varied = tensors.augment(picture, **draw["augmentation"]) if "augmentation" in draw else picture
-    return to_tensor(varied.astype(np.float32, copy=False))
+def _make_tensor(draw: dict, photo: dict, out: np.ndarray) -> None:
+    prepared = np.frombuffer(photo["rgb"], np.uint8).reshape(photo["height"], -1, 3)
+    picture = resize(prepared, INPUT_SIDE, np.float32)
+    to_tensor(tensors.augment(picture, **draw["augmentation"]) if "augmentation" in draw else picture, out)
+
+
+def _blend(stack: np.ndarray, partners: Sequence[int], lam: float) -> None:
+    """Blend each tensor with its partner in place, along the cycles of that permutation, so that no batch is copied."""
+    waiting = set(range(len(stack)))
+    while waiting:
+        first = own = min(waiting)
+        share_of_first = stack[first] * (1 - lam)
+        while own in waiting:
+            waiting.remove(own)
+            partner = partners[own]
+            for channel, plane in enumerate(stack[own]):
+                plane *= lam
+                plane += share_of_first[channel] if partner == first else stack[partner, channel] * (1 - lam)
+            own = partner
 
 
 def _blended_batches(photos: Iterable[dict]) -> Iterator[tuple[list[dict], np.ndarray]]:
@@ -75,12 +90,11 @@ def _blended_batches(photos: Iterable[dict]) -> Iterator[tuple[list[dict], np.nd
     drawn = sorted(((draw, photo) for photo in photos for draw in photo["draws"]), key=lambda pair: pair[0]["draw_no"])
     for _, pairs in itertools.groupby(drawn, lambda pair: pair[0]["batch_no"]):
         draws, own_photos = map(list, zip(*pairs))
-        stack = np.stack(list(map(_tensor_of, draws, own_photos)))
+        stack = np.empty((len(draws), 3, INPUT_SIDE, INPUT_SIDE), np.float32)
+        for draw, photo, tensor in zip(draws, own_photos, stack):
+            _make_tensor(draw, photo, tensor)
         if (lam := draws[0]["lam"]) < 1:
-            partners = stack[[draw["partner_draw_no"] - draws[0]["draw_no"] for draw in draws]]
-            partners *= 1 - lam
-            stack *= lam
-            stack += partners
+            _blend(stack, [draw["partner_draw_no"] - draws[0]["draw_no"] for draw in draws], lam)
         yield draws, stack
 
 
@@ -109,7 +123,9 @@ def map_blended(
     pictures = lookup(wanted, prepared.select("file_path", "height", "rgb"), ["file_path"], spread_by=_GROUP)
     # The work is out of all proportion to the bytes, so Spark must not merge these partitions.
     n_tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 2 * spark.sparkContext.defaultParallelism)
-    together = pictures.repartition(n_tasks, *_GROUP).sortWithinPartitions(*_GROUP)
+    # An epoch's groups are dealt out in turn, since a hash would give some tasks far more of them than others.
+    task = F.pmod(F.col("group_no") + F.hash("epoch"), F.lit(n_tasks)).cast("int")
+    together = pictures.repartitionById(n_tasks, task).sortWithinPartitions(*_GROUP)
     return together.mapInArrow(blend, StructType([*kept, StructField(name, ArrayType(FloatType()))]))
 
 

@@ -1,6 +1,7 @@
 """Batches of blended photos, training on them, and grading uploads with what was learned. All files are made up."""
 
 import json
+import tracemalloc
 from collections import Counter
 from pathlib import Path
 
@@ -8,7 +9,10 @@ import numpy as np
 import pytest
 from numpy.testing import assert_allclose
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
+from gradeflow.imaging.colour import to_tensor
+from gradeflow.imaging.spots import describe_blobs
 from gradeflow.operators import photo_batches
 from gradeflow.plans import networks, preprocessing
 from gradeflow.sources.tables import read_table
@@ -49,6 +53,38 @@ def test_every_draw_is_augmented_on_its_own_and_then_blended_without_shuffling_a
     assert "tensor#" in plan[0] and not any("tensor#" in line for line in plan[1:])
 
 
+def test_a_batch_is_made_and_blended_without_a_second_copy_of_it():
+    partners = [0, 2, 1, *range(4, 32), 3]
+    draws = [{"draw_no": own, "batch_no": 0, "lam": 0.75, "partner_draw_no": partners[own]} for own in range(32)]
+    photos = [{"height": 2, "rgb": bytes([8 * draw["draw_no"]] * 12), "draws": [draw]} for draw in draws]
+    tracemalloc.start()
+    ((_, stack),) = photo_batches._blended_batches(photos)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 1.25 * stack.nbytes
+    for own, partner in enumerate(partners):
+        assert_allclose(stack[own], brute.normalized(np.full((224, 224, 3), 6.0 * own + 2 * partner)), atol=1e-5)
+
+
+def test_blobs_are_counted_for_a_whole_batch_at_once_and_each_for_its_own_tensor():
+    cells = np.full((3, 56, 56, 3), 100.0, np.float32)
+    cells[0, 3, 3] = cells[0, 52, 52] = cells[0, 53, 20] = 50
+    cells[2, 20, 30], cells[2, 0, 9] = 110, 200
+    stack = np.stack([to_tensor(picture) for picture in cells.repeat(4, axis=1).repeat(4, axis=2)])
+    expected = [[2, 2, 2, 0, 0, 0, 2, 2, 2] * 2, [0] * 18, [0, 0, 0, 1, 0, 0, 1, 0, 0] * 2]
+    assert_allclose(np.expm1(describe_blobs(stack)), expected)
+
+
+def test_groups_of_batches_are_dealt_evenly_to_the_tasks(spark, monkeypatch):
+    monkeypatch.setattr(photo_batches, "BATCHES_PER_GROUP", 1)
+    pool = spark.range(100).selectExpr("id AS row_no", "0 AS diagnosis", "'eye' AS file_path")
+    prepared = spark.createDataFrame([("eye", 1, bytes(3))], "file_path string, height int, rgb binary")
+    draws = photo_batches.draw_batches(pool, 1, batch_size=1)
+    vectors = photo_batches.map_blended(draws, prepared, lambda: describe_blobs, "features", ["draw_no"])
+    sizes = [size for _, size in vectors.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 100 and max(sizes) - min(sizes) <= 1
+
+
 @pytest.mark.usefixtures("stop_at_third_checkpoint")
 def test_training_through_a_wide_network_resumes_and_logs_the_batches_of_photo_mixup(spark, tinted_dir, tmp_path):
     backbone, out = tmp_path / "backbone.onnx", tmp_path / "out"
