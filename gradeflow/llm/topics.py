@@ -1,7 +1,8 @@
 """Topics for a corpus that comes without them: spherical k-means on hashed TF-IDF vectors, in Spark's own functions.
 
 Words tell languages apart far more than subjects, so each language is clustered on its own. Every different text
-takes part. Centroids are a table with one row per language and term, so a step is a join and two aggregates.
+takes part, with every one of its words. Centroids are a table with one row per language and term, so a step is a
+join and two aggregates.
 """
 
 from collections.abc import Sequence
@@ -16,7 +17,9 @@ from gradeflow.operators.joins import lookup
 
 _TERM_BITS = 15
 TERMS = 1 << _TERM_BITS
-QUANTILES = 96
+
+# The length of a text's vector. Its weights are whole numbers, so that their sums do not depend on the rows' order.
+_UNIT = 1 << 16
 
 _TEXT_KEY = ["text_hash", "text_bytes"]
 
@@ -31,36 +34,46 @@ def count_words(docs: DataFrame) -> DataFrame:
 
 
 def _profiles(docs: DataFrame, *keep: Column) -> DataFrame:
-    """Each text's number of words as `n_tokens`, and as its `vector` the terms at even ranks of all its sorted terms.
+    """Each text's number of words as `n_tokens`, a `term_set_hash`, and all its different terms as its `vector`.
 
-    A term that fills one of the `QUANTILES` of the whole text is always among them, and a rarer one in proportion
-    to its frequency. Unlike their commonest terms, these are alike for long and short texts on one subject.
+    An entry of the vector holds a term in its lowest bits, and above them how often the text has it.
     """
-    terms, n_words = F.col("terms"), F.size("terms")
-    n_quantiles = F.least(n_words, F.lit(QUANTILES))
+    terms, ends = F.col("terms"), F.col("ends")
+
+    def ends_a_run(place: Column) -> Column:
+        return ~F.get(terms, place).eqNullSafe(F.get(terms, place + 1))
 
-    def term_at(quantile: Column) -> Column:
-        return F.get(terms, ((quantile + 0.5) * n_words / n_quantiles).cast("int"))
+    def entry(end: Column, run: Column) -> Column:
+        count = end - F.coalesce(F.get(ends, run - 1), F.lit(-1))
+        return F.shiftleft(count.cast("long"), _TERM_BITS) + F.get(terms, end)
 
     hashed = F.sort_array(F.transform(_words(), lambda word: F.hash(word).bitwiseAND(TERMS - 1)))
     return (
         docs.select(*keep, hashed.alias("terms"))
-        .withColumn("vector", F.array_distinct(F.transform(indices(n_quantiles), term_at)))
-        .withColumn("n_tokens", n_words.cast("long"))
-        .drop("terms")
+        .withColumn("ends", F.filter(indices(F.size(terms)), ends_a_run))
+        .withColumn("vector", F.transform(ends, entry))
+        .withColumn("term_set_hash", F.hash(F.array_distinct(terms)))
+        .withColumn("n_tokens", F.size(terms).cast("long"))
+        .drop("terms", "ends")
     )
 
 
 def _features(texts: DataFrame, *keep: str) -> DataFrame:
-    """One row per entry of a vector, with its language and term in one number, the `feature`."""
-    entries = texts.select(*keep, "lang_bits", F.explode("vector").alias("term"))
-    return entries.select(*keep, (F.col("lang_bits") + F.col("term")).alias("feature"))
+    """One row per entry of a vector, with its language and term in one number, the `feature`, and its `weight`.
+
+    That is the root of the term's share of the words, so long and short texts have vectors of the same length.
+    """
+    entries = texts.select(*keep, "lang_bits", "n_tokens", F.explode("vector").alias("entry"))
+    feature = F.col("lang_bits") + F.col("entry").bitwiseAND(TERMS - 1)
+    weight = F.ceil(_UNIT * F.sqrt(F.shiftright("entry", _TERM_BITS) / F.col("n_tokens")))
+    return entries.select(*keep, feature.alias("feature"), weight.alias("weight"))
 
 
 def _centroids(assigned: DataFrame, topics: int) -> DataFrame:
     """Per `feature`, its IDF times its part in each topic's unit centroid, as the columns `of_<topic>`."""
     names, in_lang = [f"of_{topic}" for topic in range(topics)], Window.partitionBy("lang_no")
-    sums = [F.count_if(F.col("topic") == topic).alias(name) for topic, name in enumerate(names)]
+    in_topic = (F.when(F.col("topic") == topic, F.col("weight")).otherwise(0) for topic in range(topics))
+    sums = [F.sum(weight).alias(name) for weight, name in zip(in_topic, names)]
     by_feature = _features(assigned, "topic").groupBy("feature").agg(F.count("*").alias("n_texts"), *sums)
     # A term of a single text would only tie that text to the topic that it is in.
     shared = by_feature.where("n_texts > 1").withColumn("lang_no", F.shiftright("feature", _TERM_BITS))
@@ -74,7 +87,7 @@ def _centroids(assigned: DataFrame, topics: int) -> DataFrame:
 def _nearest_topics(texts: DataFrame, centroids: Summary, topics: int) -> DataFrame:
     """The `topic` with the largest cosine, the first among equals, for each text that has a word."""
     matched = centroids.attach(_features(texts, *_TEXT_KEY), "centroid", _TEXT_KEY)
-    cosines = F.array(*(F.zeroifnull(F.sum(f"centroid.of_{one}")) for one in range(topics)))
+    cosines = F.array(*(F.zeroifnull(F.sum(F.col(f"centroid.of_{one}") * F.col("weight"))) for one in range(topics)))
     return matched.groupBy(*_TEXT_KEY).agg((F.array_position(cosines, F.array_max(cosines)) - 1).alias("topic"))
 
 
@@ -91,7 +104,7 @@ def describe_documents(docs: DataFrame, topics: int = 8, steps: int = 4, keep: S
     rows = stored(_profiles(spread_small(docs), F.struct(*keep).alias("row"), *key, lang), "profiled-documents")
     different = rows.drop("row").distinct().withColumn("lang_bits", F.shiftleft(F.xxhash64("lang"), _TERM_BITS))
     texts = stored(different, "term-vectors")
-    assigned = texts.withColumn("topic", F.pmod(F.hash("vector"), F.lit(topics)))
+    assigned = texts.withColumn("topic", F.pmod("term_set_hash", F.lit(topics)))
     for _ in range(steps):
         centroids = Summary(_centroids(assigned, topics), "feature")
         assigned = texts.join(_nearest_topics(texts, centroids, topics), _TEXT_KEY, "left")

@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from gradeflow.llm import mixing
+from gradeflow.llm import mixing, topics
 from gradeflow.llm.mixing import Smoothed, mix_documents
 from gradeflow.llm.topics import describe_documents
 from gradeflow.operators import joins
@@ -161,3 +161,18 @@ def test_topics_recover_planted_subjects_in_each_language(spark):
     described = result.toPandas()
     assert (described["topic"].str[:2] == described["lang"]).all() and not runs_python(result)
     assert pd.crosstab(described["topic"], described["subject"]).max(axis=1).sum() > 0.95 * len(planted)
+
+
+def test_rare_words_of_long_texts_decide_their_topic(spark):
+    def text(number: int) -> str:
+        return " ".join(["filler"] * 20_000 + [f"subject{number // 2}x{rank}" for rank in range(20)] + [f"own{number}"])
+
+    docs = documents(spark, {key: text(key) for key in range(24)}, lang=["en"] * 24)
+    assert describe_documents(docs).select("topic").distinct().count() >= 4
+
+
+def test_a_vector_counts_every_word_of_its_text(spark):
+    words = [f"word{rank}" for rank in range(1000) for _ in range(1 + rank % 3)] + ["common"] * 70_000
+    terms = spark.createDataFrame(pd.DataFrame({"word": words})).groupBy(F.pmod(F.hash("word"), F.lit(topics.TERMS)))
+    vector = topics._profiles(documents(spark, {1: " ".join(words)})).first().vector
+    assert {entry % topics.TERMS: entry // topics.TERMS for entry in vector} == dict(terms.count().collect())
