@@ -126,7 +126,10 @@ def domain_classifier(
     training = images.where(F.col("split") == TRAIN)
     if training.select("dataset").distinct().count() == 2:
         model = LogisticRegression(regParam=regularization, family="binomial").fit(training)
-        images = model.transform(images).withColumn("prob_b", vector_to_array("probability")[1])
+        # The model holds its session, which cannot be sent to tasks once any query in it has observed metrics.
+        products = F.zip_with(vector_to_array("features"), F.lit(model.coefficients.toArray()), lambda x, w: x * w)
+        margin = F.aggregate(products, F.lit(0.0), lambda total, product: total + product) + model.intercept
+        images = images.withColumn("prob_b", 1 - 1 / (1 + F.exp(margin)))
     else:
         images = images.withColumn("prob_b", F.lit(None).cast("double"))
 
