@@ -25,6 +25,8 @@ MAX_PASSES = 500
 MAX_HESSIAN_WIDTH = 512
 # A fit without Hessians stands only if its gradient proves it to be this near the minimum.
 PROVEN_GAP = 1e-9
+# It is given up once so many passes in a row have not halved the gap that the gradient proves.
+STALLED_PASSES = 30
 
 
 def _fit_sums(loss: OrdinalLoss, measure: Measure, coefficients: np.ndarray, block: pa.Table) -> Sums:
@@ -48,6 +50,7 @@ def _descend(
     """Go downhill from zero. A step that fails to lower a threshold's objective is halved and tried again."""
     coefficients, best_gradient, step = np.zeros((3, loss.width, blocks.width + 1))
     objective, gain = np.full((2, loss.width), math.inf)
+    gaps = []
     for _ in range(MAX_PASSES):
         trial = coefficients + step
         sums = blocks.sum(partial(_fit_sums, loss, steps.measure(), trial), steps.side)
@@ -59,7 +62,9 @@ def _descend(
         coefficients[better], objective[better], best_gradient[better] = trial[better], value[better], gradient[better]
         step = np.where(better[:, None], planned, step / 2)
         gain = np.where(better, -(planned * gradient).sum(axis=1) / 2, gain / 2)
-        if gain.max() < CONVERGED_GAIN:
+        gaps.append(min([np.square(best_gradient).sum(axis=1).max(), *gaps[-1:]]))
+        has_stalled = len(gaps) > STALLED_PASSES and gaps[-1] > gaps[-1 - STALLED_PASSES] / 2
+        if gain.max() < CONVERGED_GAIN or (has_stalled and isinstance(steps, LimitedMemorySteps)):
             break
     return _Descent(coefficients, objective, best_gradient, gain.max() < CONVERGED_GAIN)
 
