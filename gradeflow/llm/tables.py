@@ -55,3 +55,9 @@ class Summary:
         if self._is_small:
             return rows.join(F.broadcast(table), on, "left")
         return lookup(rows, table, on, "left", spread_by=spread_by)
+
+    def match(self, rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
+        """The rows whose key is in this table, with its other columns. Hot keys are dealt out by `spread_by`."""
+        if self._is_small:
+            return rows.join(F.broadcast(self.rows), list(self._key))
+        return lookup(rows, self.rows, self._key, spread_by=spread_by)

@@ -1,8 +1,8 @@
 """Topics for a corpus that comes without them: spherical k-means on hashed TF-IDF vectors, in Spark's own functions.
 
 Words tell languages apart far more than subjects, so each language is clustered on its own. Every different text
-takes part, with every one of its words. Centroids are a table with one row per language and term, so a step is a
-join and two aggregates.
+takes part, with every one of its words. Centroids are a table with one row per language and term. The vectors are
+shuffled once and then stay where they are: a step scores them all, and updates the centroids by those that moved.
 """
 
 from collections.abc import Sequence
@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gradeflow.functions.numeric import ratio_or_zero
-from gradeflow.llm.columns import indices, or_empty, unpack
+from gradeflow.llm.columns import or_empty, unpack
 from gradeflow.llm.tables import Summary, spread_small, stored
 from gradeflow.operators.joins import lookup
 
@@ -21,7 +21,11 @@ TERMS = 1 << _TERM_BITS
 # The length of a text's vector. Its weights are whole numbers, so that their sums do not depend on the rows' order.
 _UNIT = 1 << 16
 
-_TEXT_KEY = ["text_hash", "text_bytes"]
+# Vectors are sorted by this key, so a task works on the terms of one language at a time.
+_TEXT_KEY = ["lang_bits", "text_hash", "text_bytes"]
+
+# A task hands on a sum for every term that it has met, so it is given far more words than there are terms.
+_WORDS_PER_TASK = 1 << 25
 
 
 def _words() -> Column:
@@ -38,23 +42,28 @@ def _profiles(docs: DataFrame, *keep: Column) -> DataFrame:
 
     An entry of the vector holds a term in its lowest bits, and above them how often the text has it.
     """
-    terms, ends = F.col("terms"), F.col("ends")
+    terms, lasts, ends = F.col("terms"), F.col("lasts"), F.col("ends")
+    # All bits of this mark are set, so it stays as it is when a place is added to it bit by bit.
+    repeated = F.lit(-1).cast("long")
 
-    def ends_a_run(place: Column) -> Column:
-        return ~F.get(terms, place).eqNullSafe(F.get(terms, place + 1))
+    def last_of_its_run(term: Column, following: Column) -> Column:
+        return F.call_function("if", term == following, repeated, term)
 
-    def entry(end: Column, run: Column) -> Column:
-        count = end - F.coalesce(F.get(ends, run - 1), F.lit(-1))
-        return F.shiftleft(count.cast("long"), _TERM_BITS) + F.get(terms, end)
+    def entry(end: Column, end_before: Column) -> Column:
+        return end - end_before.bitwiseAND(F.lit(-TERMS).cast("long"))
 
+    # Spark interprets lambdas, and looking up an element in one is slow, so neighbours are zipped together instead.
     hashed = F.sort_array(F.transform(_words(), lambda word: F.hash(word).bitwiseAND(TERMS - 1)))
+    places = F.sequence(F.lit(0), F.col("n_tokens") * TERMS, F.lit(TERMS))
+    placed = F.zip_with(lasts, places, lambda term, place: term.bitwiseOR(place))
     return (
-        docs.select(*keep, hashed.alias("terms"))
-        .withColumn("ends", F.filter(indices(F.size(terms)), ends_a_run))
-        .withColumn("vector", F.transform(ends, entry))
-        .withColumn("term_set_hash", F.hash(F.array_distinct(terms)))
+        docs.select(*keep, hashed.cast("array<long>").alias("terms"))
         .withColumn("n_tokens", F.size(terms).cast("long"))
-        .drop("terms", "ends")
+        .withColumn("lasts", F.zip_with(F.concat(F.array(repeated), terms), terms, last_of_its_run))
+        .withColumn("term_set_hash", F.hash(F.array_remove(lasts, repeated).cast("array<int>")))
+        .withColumn("ends", F.array_remove(placed, repeated))
+        .withColumn("vector", F.slice(F.zip_with(ends, F.concat(F.array(F.lit(0)), ends), entry), 1, F.size(ends)))
+        .drop("terms", "lasts", "ends")
     )
 
 
@@ -63,20 +72,36 @@ def _features(texts: DataFrame, *keep: str) -> DataFrame:
 
     That is the root of the term's share of the words, so long and short texts have vectors of the same length.
     """
-    entries = texts.select(*keep, "lang_bits", "n_tokens", F.explode("vector").alias("entry"))
-    feature = F.col("lang_bits") + F.col("entry").bitwiseAND(TERMS - 1)
+    feature = F.col("lang_bits").bitwiseOR(F.col("entry").bitwiseAND(TERMS - 1))
     weight = F.ceil(_UNIT * F.sqrt(F.shiftright("entry", _TERM_BITS) / F.col("n_tokens")))
-    return entries.select(*keep, feature.alias("feature"), weight.alias("weight"))
+    entries = texts.withColumn("entry", F.explode("vector"))
+    return entries.select(*keep, feature.alias("feature"), F.zeroifnull(weight).cast("double").alias("weight"))
+
+
+def _term_sums(moved: DataFrame, topics: int, before: DataFrame | None = None) -> DataFrame:
+    """Per `feature`, the `n_texts` that have it, and the sum of its weights in each topic as the columns `of_<topic>`.
+
+    These are the sums `before`, once the texts have moved from their `last_topic`, if they had one, to their `topic`.
+    """
+
+    def is_in(column: str, topic: int) -> Column:
+        return F.col(column).eqNullSafe(topic).cast("double")
+
+    signs = {f"of_{topic}": is_in("topic", topic) - is_in("last_topic", topic) for topic in range(topics)}
+    changes = _features(moved.withColumns(signs), "last_topic", *signs).select(
+        "feature",
+        F.col("last_topic").isNull().cast("long").alias("n_texts"),
+        *((F.col(name) * F.col("weight")).alias(name) for name in signs),
+    )
+    rows = changes if before is None else changes.unionByName(before)
+    return rows.groupBy("feature").agg(*(F.sum(name).alias(name) for name in ["n_texts", *signs]))
 
 
-def _centroids(assigned: DataFrame, topics: int) -> DataFrame:
+def _centroids(sums: DataFrame, topics: int) -> DataFrame:
     """Per `feature`, its IDF times its part in each topic's unit centroid, as the columns `of_<topic>`."""
     names, in_lang = [f"of_{topic}" for topic in range(topics)], Window.partitionBy("lang_no")
-    in_topic = (F.when(F.col("topic") == topic, F.col("weight")).otherwise(0) for topic in range(topics))
-    sums = [F.sum(weight).alias(name) for weight, name in zip(in_topic, names)]
-    by_feature = _features(assigned, "topic").groupBy("feature").agg(F.count("*").alias("n_texts"), *sums)
     # A term of a single text would only tie that text to the topic that it is in.
-    shared = by_feature.where("n_texts > 1").withColumn("lang_no", F.shiftright("feature", _TERM_BITS))
+    shared = sums.where("n_texts > 1").withColumn("lang_no", F.shiftright("feature", _TERM_BITS))
     # The commonest term of a language stands for all of its texts.
     idf = F.log((1 + F.max("n_texts").over(in_lang)) / F.col("n_texts"))
     norms = {name: F.sqrt(F.sum((F.col(name) * F.col("idf")) ** 2).over(in_lang)) for name in names}
@@ -85,29 +110,48 @@ def _centroids(assigned: DataFrame, topics: int) -> DataFrame:
 
 
 def _nearest_topics(texts: DataFrame, centroids: Summary, topics: int) -> DataFrame:
-    """The `topic` with the largest cosine, the first among equals, for each text that has a word."""
-    matched = centroids.attach(_features(texts, *_TEXT_KEY), "centroid", _TEXT_KEY)
-    cosines = F.array(*(F.zeroifnull(F.sum(F.col(f"centroid.of_{one}") * F.col("weight"))) for one in range(topics)))
+    """The `topic` with the largest cosine, the first among equals, for each text that shares a term with another."""
+    matched = centroids.match(_features(texts, *_TEXT_KEY), _TEXT_KEY)
+    cosines = F.array(*(F.sum(F.col(f"of_{topic}") * F.col("weight")) for topic in range(topics)))
     return matched.groupBy(*_TEXT_KEY).agg((F.array_position(cosines, F.array_max(cosines)) - 1).alias("topic"))
 
 
+def _cluster(texts: DataFrame, topics: int, steps: int) -> DataFrame:
+    """The key, `n_tokens` and `topic` of each of the different texts, which are partitioned and sorted by that key."""
+    (n_words,) = texts.agg(F.zeroifnull(F.sum("n_tokens"))).first()
+    tasks = max(texts.sparkSession.sparkContext.defaultParallelism, n_words // _WORDS_PER_TASK)
+    moved = texts.withColumns({"topic": F.pmod("term_set_hash", F.lit(topics)), "last_topic": F.lit(None).cast("int")})
+    assigned, sums = moved.select(*_TEXT_KEY, "n_tokens", "topic"), None
+    for _ in range(steps):
+        sums = stored(_term_sums(moved.coalesce(tasks), topics, sums), "term-sums")
+        nearest = _nearest_topics(texts, Summary(_centroids(sums, topics), "feature"), topics)
+        compared = assigned.withColumnRenamed("topic", "last_topic").join(nearest, _TEXT_KEY, "left")
+        # A text whose terms are all its own is equally far from every topic.
+        topic = F.when(F.col("n_tokens") > 0, F.zeroifnull("topic"))
+        changes = stored(compared.withColumn("topic", topic), "topics")
+        moved = texts.join(changes.where("topic != last_topic").drop("n_tokens"), _TEXT_KEY)
+        assigned = changes.drop("last_topic")
+    return assigned
+
+
 def describe_documents(docs: DataFrame, topics: int = 8, steps: int = 4, keep: Sequence[str] = ("*",)) -> DataFrame:
     """Every row with `n_tokens`, its count of words, and as `topic` one of its `lang`'s clusters, such as 'en:3'.
 
-    The texts, of any length, are read once. The clusters start at random and are improved in `steps` passes over
-    the vectors. The result depends on a text's words and not on their order. A null or empty text has no tokens
-    and a null topic, and a null lang is empty. Copies count as one text. The `keep` columns, by default all, pass
-    through unless the result has their name. No rows give no rows.
+    The texts, of any length, are read twice and split once. The clusters start at random and are improved in `steps`
+    passes over the vectors. The result depends on a text's words and not on their order. A null or empty text has no
+    tokens and a null topic, and a null lang is empty. Copies count as one text. The `keep` columns, by default all,
+    pass through unless the result has their name. No rows give no rows.
     """
-    lang, text = or_empty(F.col("lang").cast("string")).alias("lang"), or_empty("text")
-    key = F.xxhash64(lang, text).alias("text_hash"), F.octet_length(text).alias("text_bytes")
-    rows = stored(_profiles(spread_small(docs), F.struct(*keep).alias("row"), *key, lang), "profiled-documents")
-    different = rows.drop("row").distinct().withColumn("lang_bits", F.shiftleft(F.xxhash64("lang"), _TERM_BITS))
-    texts = stored(different, "term-vectors")
-    assigned = texts.withColumn("topic", F.pmod("term_set_hash", F.lit(topics)))
-    for _ in range(steps):
-        centroids = Summary(_centroids(assigned, topics), "feature")
-        assigned = texts.join(_nearest_topics(texts, centroids, topics), _TEXT_KEY, "left")
+    lang, text = or_empty(F.col("lang").cast("string")), or_empty("text")
+    parts = F.shiftleft(F.xxhash64(lang), _TERM_BITS), F.xxhash64(lang, text), F.octet_length(text)
+    key = [part.alias(name) for part, name in zip(parts, _TEXT_KEY)]
+    rows = stored(docs.select(F.struct(*keep).alias("row"), lang.alias("lang"), *key), "keyed-documents")
+    # Unlike a stored table, a cached one keeps its partitioning and order, so no step shuffles or sorts the vectors.
+    texts = _profiles(spread_small(docs), *key).dropDuplicates(_TEXT_KEY).persist()
+    try:
+        assigned = _cluster(texts, topics, steps)
+    finally:
+        texts.unpersist()
     result = F.struct("n_tokens", F.concat("lang", F.lit(":"), "topic").alias("topic")).alias("result")
-    keyed = rows.select("row", *_TEXT_KEY, F.spark_partition_id().alias("split_no"))
-    return unpack(lookup(keyed, assigned.select(*_TEXT_KEY, result), _TEXT_KEY, spread_by=["split_no"]))
+    keyed = rows.withColumn("split_no", F.spark_partition_id())
+    return unpack(lookup(keyed, assigned, _TEXT_KEY, spread_by=["split_no"]).select("row", result))

@@ -1,6 +1,7 @@
 """Raked sampling meets its marginals, and topics follow subjects."""
 
 import random
+import re
 
 import numpy as np
 import pandas as pd
@@ -12,7 +13,7 @@ from gradeflow.llm.mixing import Smoothed, mix_documents
 from gradeflow.llm.topics import describe_documents
 from gradeflow.operators import joins
 from tests.compare import keyed
-from tests.llm.corpus import ODD_TEXTS, documents, runs_python
+from tests.llm.corpus import ODD_TEXTS, documents, prose, runs_python
 
 SCHEMA = "doc_id long, source string, lang string, n_tokens long"
 
@@ -176,3 +177,40 @@ def test_a_vector_counts_every_word_of_its_text(spark):
     terms = spark.createDataFrame(pd.DataFrame({"word": words})).groupBy(F.pmod(F.hash("word"), F.lit(topics.TERMS)))
     vector = topics._profiles(documents(spark, {1: " ".join(words)})).first().vector
     assert {entry % topics.TERMS: entry // topics.TERMS for entry in vector} == dict(terms.count().collect())
+
+
+def test_vectors_are_not_shuffled_again_while_topics_are_improved(spark, monkeypatch, capsys):
+    store = topics.stored
+
+    def explained(rows, purpose):
+        rows.explain("formatted")
+        return store(rows, purpose)
+
+    monkeypatch.setattr(topics, "stored", explained)
+    describe_documents(documents(spark, {key: prose(key, 40) for key in range(50)}, lang=["en"] * 50), steps=2)
+    shuffled = re.findall(r"\) Exchange\nInput .*", capsys.readouterr().out)
+    assert shuffled and not [columns for columns in shuffled if "vector#" in columns]
+
+
+@pytest.mark.parametrize("broadcast_rows", [joins.BROADCAST_ROWS, 100], ids=["broadcast", "salted"])
+def test_topics_equal_k_means_that_sums_all_texts_in_every_step(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", broadcast_rows)
+    rng, words = random.Random(0), [f"word{rank}" for rank in range(60)]
+    texts = [*(" ".join(rng.choices(words, k=rng.randint(20, 70))) for _ in range(300)), "unheard"]
+    terms = F.transform(F.split("text", " "), lambda word: F.pmod(F.hash(word), F.lit(topics.TERMS)))
+    first = F.pmod(F.hash(F.sort_array(F.array_distinct(terms))), F.lit(8))
+    hashed = documents(spark, dict(enumerate(texts))).orderBy("doc_id").select(terms, first).collect()
+    counts = np.array([np.bincount(own, minlength=topics.TERMS) for own, _ in hashed])
+    weights = np.ceil(65536 * np.sqrt(counts / counts.sum(axis=1, keepdims=True)))[:, (counts > 0).sum(axis=0) > 1]
+    n_texts = (weights > 0).sum(axis=0)
+    weights *= np.log((1 + n_texts.max()) / n_texts)
+    history = [np.array([topic for _, topic in hashed])]
+    for _ in range(3):
+        sums = np.eye(8)[history[-1]].T @ weights
+        history.append(np.argmax(weights @ sums.T / np.linalg.norm(sums, axis=1), axis=1))
+    assert (history[0] != history[1]).any() and (history[1] != history[2]).any()
+
+    expected = [f"en:{topic}" for topic in history[-1]]
+    docs = documents(spark, dict(enumerate([*texts, *texts[:40], None])), lang=["en"] * (len(texts) + 41))
+    described = describe_documents(docs, steps=3).orderBy("doc_id").collect()
+    assert [row.topic for row in described] == [*expected, *expected[:40], None]
