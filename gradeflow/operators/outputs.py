match_outputs_to_labels: shuffle the outputs once

Symptom: Matching 44 MB of outputs and labels wrote and read 155 MB of shuffle.
Evidence: The outputs crossed three shuffles of 51, 51 and 48 MB, to drop copies, to group scorings and to join labels, and hardly shrank in between.
Fix: Partition and sort the outputs by image once, and do all three steps on that order. Hot images are found by an extra scan of the two key columns and counted beforehand by all tasks. No broadcast is added.
Effect: at 1 GB of input CPU 385 -> 312 s, shuffle 1.58 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.36 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 503 -> 311 MB; at 6 GB of input CPU 1317 -> 947 s, shuffle 9.14 -> 2.75 GB, spill 0.00 -> 0.00 GB, read 1.05 -> 2.17 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 805 -> 382 MB; with hot keys, at 1 GB of input CPU 329 -> 334 s, shuffle 1.38 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.36 GB, longest task 6 -> 10 s, peak JVM execution memory of a task 470 -> 244 MB.

@@ -5,14 +5,14 @@ This is the largest table, so everything here cuts a row down to a few numbers b
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gradeflow.constants import GRADES, IMAGE_KEY
 from gradeflow.functions.grades import is_grade
 from gradeflow.functions.logits import CLASS_WIDTH, LOGIT_WIDTHS, class_prediction, confidence, prediction
 from gradeflow.functions.numeric import is_finite_vector, sum_where, total, vector_problem
-from gradeflow.operators.joins import lookup
+from gradeflow.operators.joins import fan_outs, lookup
 from gradeflow.operators.labels import has_id
 from gradeflow.operators.ranking import first_rows, latest
 
@@ -102,11 +102,32 @@ def confidences(outputs: DataFrame) -> DataFrame:
     return logged_confidences(outputs).distinct()
 
 
+def _outputs_by_image(outputs: DataFrame) -> DataFrame:
+    """The distinct outputs, partitioned and sorted by image. A row stands for `n` outputs with its `true_grade`.
+
+    One row of each model and image `is_first`, and all have the number of `times_scored`. The outputs of an image
+    that would overload a task are counted beforehand by all tasks, which leaves a row per model and grade.
+    """
+    logged = outputs.select("output_id", *SCORING_KEY, "true_grade")
+    is_hot = F.xxhash64(*IMAGE_KEY).isin(list(fan_outs(logged, IMAGE_KEY)))
+    counted = logged.where(is_hot).distinct().groupBy(*SCORING_KEY, "true_grade").agg(F.count("*").alias("n"))
+    rows = logged.where(~is_hot).withColumn("n", F.lit(1)).unionByName(counted, allowMissingColumns=True)
+    scoring = Window.partitionBy(*IMAGE_KEY, "model_id")
+    in_order = scoring.orderBy("output_id", "true_grade")
+    place = F.row_number().over(in_order)
+    return (
+        rows.repartition(*IMAGE_KEY)
+        .withColumns({"is_first": place == 1, "is_copy": place > F.rank().over(in_order)})
+        .where(~F.col("is_copy"))
+        .select(*SCORING_KEY, "true_grade", "n", "is_first", F.sum("n").over(scoring).alias("times_scored"))
+    )
+
+
 def reconcile(outputs: DataFrame, labels: DataFrame) -> DataFrame:
     """Per model and dataset, count every way in which outputs and labels fail to pair up one to one.
 
-    Both sides are reduced to one row per image before they meet, so neither an image that is scored
-    over and over nor a repeated label multiplies rows.
+    One shuffle and one sort of the outputs serve to drop copies, to count scorings and to meet the labels. Those are
+    reduced to one row per image first, so a repeated label multiplies no rows.
     """
     labelled = (
         labels.where(has_id() & is_grade(F.col("diagnosis")))
@@ -116,26 +137,19 @@ def reconcile(outputs: DataFrame, labels: DataFrame) -> DataFrame:
             *[F.bool_or(F.col("diagnosis") == grade).alias(f"labelled_{grade}") for grade in GRADES],
         )
     )
-    scored = (
-        outputs.select("output_id", *SCORING_KEY, "true_grade")
-        .distinct()
-        .groupBy(*SCORING_KEY)
-        .agg(
-            F.count("*").alias("n"),
-            *[F.count_if(F.col("true_grade") == grade).alias(f"n_{grade}") for grade in GRADES],
-        )
-    )
-    has_label = F.col("n_labels").isNotNull()
-    n_agreeing = total(F.col(f"n_{grade}") * F.col(f"labelled_{grade}").cast("int") for grade in GRADES)
+    is_first, has_label = F.col("is_first"), F.col("n_labels").isNotNull()
+    matches = [(F.col("true_grade") == grade) & F.col(f"labelled_{grade}") for grade in GRADES]
+    n_agreeing = total(F.when(match, F.col("n")).otherwise(0) for match in matches)
     slices = (
-        scored.join(labelled, list(IMAGE_KEY), "left")
+        _outputs_by_image(outputs)
+        .join(labelled, list(IMAGE_KEY), "left")
         .groupBy(*SLICE_KEY)
         .agg(
             F.sum("n").alias("n_outputs"),
-            F.count("*").alias("n_images"),
-            F.count_if(F.col("n") > 1).alias("n_rescored"),
-            F.count_if(~has_label).alias("n_unlabelled"),
-            F.count_if(F.col("n_labels") > 1).alias("n_ambiguous"),
+            F.count_if(is_first).alias("n_images"),
+            F.count_if(is_first & (F.col("times_scored") > 1)).alias("n_rescored"),
+            F.count_if(is_first & ~has_label).alias("n_unlabelled"),
+            F.count_if(is_first & (F.col("n_labels") > 1)).alias("n_ambiguous"),
             sum_where(has_label, F.col("n") - n_agreeing).alias("n_stale"),
         )
     )

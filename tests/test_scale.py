@@ -9,12 +9,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gradeflow.jobs import JOBS
-from gradeflow.operators import arrow, heads, joins
+from gradeflow.operators import arrow, heads, joins, outputs
 from gradeflow.operators.confusion import kappa
 from gradeflow.operators.ranking import first_rows, number_rows
 from gradeflow.plans import shift
 from gradeflow.sources.tables import read_table
 from tests.compare import assert_same_rows, run_sql, sql_of
+from tests.tables import START, write_tables
 
 
 @contextmanager
@@ -140,6 +141,49 @@ def test_pairwise_and_ranked_measures_need_no_join_and_no_single_task(spark, sam
     assert not re.search("Join|Cartesian|SinglePartition", plan_of(JOBS[name](spark, sample_dir), capsys))
 
 
+def test_outputs_meet_their_labels_after_one_shuffle(spark, sample_dir, like_a_cluster, capsys):
+    plan = plan_of(JOBS["match_outputs_to_labels"](spark, sample_dir), capsys)
+    steps = re.findall(r"\) (Exchange|Sort)\nInput(.*)", plan)
+    assert [step for step, columns in steps if "model_id" in columns and "id_code" in columns] == ["Exchange", "Sort"]
+    assert "Broadcast" not in plan
+
+
+@pytest.mark.parametrize("hot_id", ["testcard", None])
+def test_an_image_with_half_of_the_outputs_overloads_no_task(like_a_cluster, skewed, hot_id):
+    id_code = F.when(F.col("key") == 0, hot_id).otherwise(F.col("key").cast("string"))
+    logged = skewed.selectExpr("key", "id AS output_id", "1 AS model_id", "'A' AS dataset", "2 AS true_grade")
+    rows = outputs._outputs_by_image(logged.withColumn("id_code", id_code))
+    assert largest_task_share(rows) < 0.25 and rows.agg(F.sum("n")).first()[0] == 40_000
+
+
+@pytest.mark.parametrize("copies", [1, 2, 2 * joins.MIN_PIECE_ROWS + 1])
+def test_matching_counts_null_keys_copies_and_repeated_ids_whether_hot_or_not(spark, tmp_path, copies):
+    logged = [
+        (1, 1, "A", "twice", 0),
+        (1, 1, "A", "twice", 2),
+        (2, 1, "A", "twice", 1),
+        (3, 1, "A", "twice", 1),
+        (None, 1, "A", "twice", None),
+        (1, 1, "A", "once", 7),
+        (4, 1, "A", None, 3),
+        (5, 1, "A", None, 3),
+        (6, 1, "A", "", 3),
+        (7, None, "A", "once", 4),
+        (8, 1, None, "once", 4),
+    ]
+    labels = [("twice", 0), ("twice", 1), ("once", 4), ("once", None), ("unscored", 2), (None, 3), ("", 3)]
+    data_dir = write_tables(
+        tmp_path,
+        model_outputs=[(*key, "pad", grade, None, START) for *key, grade in logged] * copies,
+        labels_a=[(row_no, *label) for row_no, label in enumerate(labels)],
+    )
+    assert set(JOBS["match_outputs_to_labels"](spark, data_dir).collect()) == {
+        (1, "A", 9, 4, 2, 2, 1, 1, 3),
+        (None, "A", 1, 1, 0, 0, 0, 2, 0),
+        (1, None, 1, 1, 0, 1, 0, 0, 0),
+    }
+
+
 def test_the_key_filter_loses_no_row_and_lets_few_others_through(spark, skewed, monkeypatch):
     monkeypatch.setattr(joins, "FILTER_WORDS", 512)
     wanted = spark.range(0, 40_000, 40)
